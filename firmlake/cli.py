@@ -13,13 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.config import Settings
 from firmlake.errors import JobError
-from firmlake.jobs import dashboard, exports, harvest, loads, models, rates, register, sample, surveys
+from firmlake.jobs import (
+    dashboard,
+    exports,
+    harvest,
+    loads,
+    models,
+    rates,
+    register,
+    report_text,
+    sample,
+    surveys,
+)
 from firmlake.operators import fetch_status
 from firmlake.plans import named_queries
-from firmlake.registers import COMPANIES, WORKPLACES, Register
+from firmlake.registers import WORKPLACES
 from firmlake.reports import overview
 from firmlake.session import build_session
-from firmlake.sources.landing import ENTITY_DUMP, SUB_ENTITY_DUMP, Landing
+from firmlake.sources.landing import SUB_ENTITY_DUMP, Landing
 from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 from firmlake.streaming import feed as feed_streams
@@ -42,7 +53,6 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL over the tables and views"},
     "name": {"help": "one of the names that the command 'queries' lists"},
     "data_dir": {"help": "a folder of landed and stored tables"},
-    "--workplaces": {"action": "store_true", "help": "the register of workplaces instead"},
     "--reload": {"action": "store_true", "help": "also read dumps that were loaded before"},
     "--extend": {"action": "store_true", "help": "add to the sample instead of replacing it"},
     "--force": {"action": "store_true", "help": "treat every sampled company as due"},
@@ -67,10 +77,6 @@ class Invocation:
     def landing(self) -> Landing:
         return Landing(self.spark, self._folder("landing"))
 
-    @property
-    def register(self) -> Register:
-        return WORKPLACES if self.args.workplaces else COMPANIES
-
     @property
     def due_options(self) -> dict:
         args = self.args
@@ -103,19 +109,25 @@ def _init(call: Invocation) -> None:
     loads.init_store(call.store)
 
 
-@_command("register", "--workplaces", "--reload")
+@_command("register", "--reload")
 def _register(call: Invocation) -> None:
     """Replace the register with the newest sound dump."""
-    after = None if call.args.reload else register.loaded_dump_date(call.store, call.register)
-    dumps = call.landing.dumps(SUB_ENTITY_DUMP if call.args.workplaces else ENTITY_DUMP, after)
-    register.load_register(call.store, dumps, call.args.now, call.register)
+    after = None if call.args.reload else register.loaded_dump_date(call.store)
+    register.load_register(call.store, call.landing.dumps(after=after), call.args.now)
 
 
-@_command("sync", "--workplaces")
+@_command("sync")
 def _sync(call: Invocation) -> None:
     """Apply the change feed to the register, from the saved cursor on."""
-    pages, responses = call.landing.pages(), call.landing.responses()
-    register.sync_register(call.store, pages, responses, call.register)
+    register.sync_register(call.store, call.landing.pages(), call.landing.responses())
+
+
+@_command("workplaces")
+def _workplaces(call: Invocation) -> None:
+    """Load the register of workplaces, apply its feed, and link each to its company."""
+    store, landing = call.store, call.landing
+    dumps = landing.dumps(SUB_ENTITY_DUMP, register.loaded_dump_date(store, WORKPLACES))
+    register.load_sub_entities(store, dumps, landing.pages(), landing.responses(), call.args.now)
 
 
 @_command("sample", "--extend")
@@ -154,6 +166,12 @@ def _role_history(call: Invocation) -> None:
     harvest.rebuild_role_history(call.store)
 
 
+@_command("report-figures")
+def _report_figures(call: Invocation) -> None:
+    """Extend the accounts history with figures read from the text of filed reports."""
+    report_text.extend_accounts_from_reports(call.store, call.landing.report_pages())
+
+
 @_command("rates")
 def _rates(call: Invocation) -> None:
     """Load the downloaded exchange-rate files."""

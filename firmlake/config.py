@@ -4,6 +4,8 @@ import tomllib
 from dataclasses import dataclass
 from pathlib import Path
 
+from firmlake.errors import JobError
+
 
 @dataclass(frozen=True)
 class SampleRule:
@@ -45,10 +47,10 @@ class Settings:
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":
         """Read a settings file. Omitted keys keep their defaults and unknown keys are an error."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         try:
+            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
             if "sample_rules" in values:
                 values["sample_rules"] = tuple(SampleRule(**r) for r in values["sample_rules"])
             return cls(**values)
-        except TypeError as error:
-            raise ValueError(f"bad settings in {path}: {error}") from error
+        except (OSError, TypeError, ValueError) as error:
+            raise JobError(f"cannot use the settings in {path}: {error}") from error

@@ -3,11 +3,11 @@
 from firmlake.functions.json import (
     BIGINT,
     BOOLEAN,
-    CODE,
     DATE,
     DOUBLE,
     INSTANT,
     INT,
+    NAME,
     PRESENT,
     TEXT,
     Field,
@@ -15,13 +15,13 @@ from firmlake.functions.json import (
 
 # A company in the register.
 ENTITY = (
-    Field("org_id", "organisasjonsnummer", CODE),
-    Field("name", "navn", TEXT),
-    Field("legal_form", "organisasjonsform.kode", CODE),
-    Field("industry_code", "naeringskode1.kode", CODE),
+    Field("org_id", "organisasjonsnummer", TEXT),
+    Field("name", "navn", NAME),
+    Field("legal_form", "organisasjonsform.kode", TEXT),
+    Field("industry_code", "naeringskode1.kode", TEXT),
     Field("industry_text", "naeringskode1.beskrivelse", TEXT),
-    Field("sector_code", "institusjonellSektorkode.kode", CODE),
-    Field("municipality_code", "forretningsadresse.kommunenummer", CODE),
+    Field("sector_code", "institusjonellSektorkode.kode", TEXT),
+    Field("municipality_code", "forretningsadresse.kommunenummer", TEXT),
     Field("municipality", "forretningsadresse.kommune", TEXT),
     Field("employees", "antallAnsatte", INT),
     Field("has_employee_count", "harRegistrertAntallAnsatte", BOOLEAN),
@@ -39,11 +39,11 @@ ENTITY = (
 
 # A workplace: one location of a company, with a number of its own.
 SUB_ENTITY = (
-    Field("org_id", "organisasjonsnummer", CODE),
-    Field("name", "navn", TEXT),
-    Field("parent_org_id", "overordnetEnhet", CODE),
-    Field("industry_code", "naeringskode1.kode", CODE),
-    Field("municipality_code", "beliggenhetsadresse.kommunenummer", CODE),
+    Field("org_id", "organisasjonsnummer", TEXT),
+    Field("name", "navn", NAME),
+    Field("parent_org_id", "overordnetEnhet", TEXT),
+    Field("industry_code", "naeringskode1.kode", TEXT),
+    Field("municipality_code", "beliggenhetsadresse.kommunenummer", TEXT),
     Field("employees", "antallAnsatte", INT),
     Field("registered_on", "registreringsdatoEnhetsregisteret", DATE),
 )
@@ -54,16 +54,16 @@ _DEBT = "egenkapitalGjeld.gjeldOversikt"
 
 # An annual statement. "regnkapsprinsipper" and "sumInnskuttEgenkaptial" are misspelt upstream.
 STATEMENT = (
-    Field("accounts_type", "regnskapstype", CODE),
+    Field("accounts_type", "regnskapstype", TEXT),
     Field("accounts_id", "id", BIGINT),
-    Field("journal_no", "journalnr", CODE),
+    Field("journal_no", "journalnr", TEXT),
     Field("period_start", "regnskapsperiode.fraDato", DATE),
     Field("period_end", "regnskapsperiode.tilDato", DATE),
-    Field("currency", "valuta", CODE),
-    Field("layout", "oppstillingsplan", CODE),
+    Field("currency", "valuta", TEXT),
+    Field("layout", "oppstillingsplan", TEXT),
     Field("liquidation_accounts", "avviklingsregnskap", BOOLEAN),
     Field("small_company", "regnkapsprinsipper.smaaForetak", BOOLEAN),
-    Field("accounting_rules", "regnkapsprinsipper.regnskapsregler", CODE),
+    Field("accounting_rules", "regnkapsprinsipper.regnskapsregler", TEXT),
     Field("unaudited", "revisjon.ikkeRevidertAarsregnskap", BOOLEAN),
     Field("is_parent", "virksomhet.morselskap", BOOLEAN),
     Field("revenue", f"{_RESULT}.driftsresultat.driftsinntekter.sumDriftsinntekter", DOUBLE),
@@ -84,14 +84,14 @@ STATEMENT = (
 
 # One role in a role group, held by a person or by a company.
 ROLE = (
-    Field("role_type", "type.kode", CODE),
+    Field("role_type", "type.kode", TEXT),
     Field("position", "rekkefolge", INT),
     Field("first_name", "person.navn.fornavn", TEXT),
     Field("middle_name", "person.navn.mellomnavn", TEXT),
     Field("last_name", "person.navn.etternavn", TEXT),
     Field("person_born_on", "person.fodselsdato", DATE),
     Field("person_deceased", "person.erDoed", BOOLEAN),
-    Field("holder_org_id", "enhet.organisasjonsnummer", CODE),
+    Field("holder_org_id", "enhet.organisasjonsnummer", TEXT),
     Field("resigned", "fratraadt", BOOLEAN),
 )
 
@@ -99,6 +99,6 @@ ROLE = (
 CHANGE = (
     Field("update_id", "oppdateringsid", BIGINT),
     Field("changed_at", "dato", INSTANT),
-    Field("org_id", "organisasjonsnummer", CODE),
-    Field("change_type", "endringstype", CODE),
+    Field("org_id", "organisasjonsnummer", TEXT),
+    Field("change_type", "endringstype", TEXT),
 )

@@ -40,17 +40,18 @@ BOOLEAN = Kind("boolean", "string", "case @ when 'true' then true when 'false' t
 DOUBLE = Kind(
     "double",
     "string",
-    r"if(@ rlike r'^-?\d+(\.\d+)?([eE][+-]?\d+)?\z' and abs(double(@)) < double('inf'),"
-    " double(@), null)",
+    r"if(abs(try_cast(@ as double)) < double('inf') and @ rlike r'^[-+.\deE]+\z',"
+    " try_cast(@ as double), null)",
 )
-# A string leaf receives a nested object or array as JSON text, which is never a code.
-CODE = Kind(
+# A string leaf receives a nested object or array as JSON text, so such text counts as unfit.
+TEXT = Kind(
     "string",
     "string",
     "if((startswith(@, '{') or startswith(@, '[')) and try_parse_json(@) is not null, null, @)",
 )
-# Free text may look like anything, so it takes the slower variant leaf, which knows its type.
-TEXT = Kind(
+# A company may call itself "[1]", and a missing name rejects a whole dump. So names take the
+# slower variant leaf, which knows a string from an array.
+NAME = Kind(
     "string",
     "variant",
     "if(left(string(@), 1) in ('{', '[', 't', 'f') and schema_of_variant(@) <> 'STRING',"

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from firmlake.jobs.common import date_span
 from firmlake.operators import feed
-from firmlake.operators.entities import dump_violations, flatten_entities, of_companies
-from firmlake.registers import COMPANIES, Register
+from firmlake.operators.entities import (
+    dump_violations,
+    flatten_entities,
+    link_workplaces,
+    live_entities,
+    of_companies,
+)
+from firmlake.registers import COMPANIES, WORKPLACES, Register
 from firmlake.store.journal import RunResult
 from firmlake.store.scratch import materialize_measured
 from firmlake.store.store import Store
@@ -96,6 +102,21 @@ def merge_changes(
     return store.merge(register.table, rows), seen["highest"]
 
 
+def load_sub_entities(
+    store: Store, dumps: DataFrame, pages: DataFrame, responses: DataFrame, now: datetime
+) -> DataFrame:
+    """Load the workplaces and apply their feed, then publish and return the live ones.
+
+    Each comes with the name and legal form of its main company.
+    """
+    load_register(store, dumps, now, WORKPLACES)
+    sync_register(store, pages, responses, WORKPLACES)
+    columns = [field.name for field in WORKPLACES.fields]
+    workplaces = live_entities(store.read(WORKPLACES.table)).select(*columns, "last_update_id")
+    linked = link_workplaces(workplaces, live_entities(store.read(COMPANIES.table)))
+    return store.outputs.publish("workplaces", linked).rows
+
+
 def extract_new_changes(store: Store, pages: DataFrame, cursor_name: str) -> DataFrame:
     """Publish the changes beyond a cursor for another system to pick up, then move that cursor.
 

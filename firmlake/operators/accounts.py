@@ -47,8 +47,12 @@ def flatten_accounts(answers: DataFrame, keep_raw: bool = False) -> DataFrame:
     rows = _with_items(answers, document_schema(documents.STATEMENT), "statements")
     raw = []
     if keep_raw:
+        # Most bodies hold one statement, whose text can be had without parsing them again.
+        single = F.size("statements") == 1
+        only_text = F.when(single, F.btrim("body", F.lit("[] \t\r\n")))
+        rows = rows.withColumns({"only_text": only_text, "body": F.when(~single, F.col("body"))})
         rows = _with_items(rows, "string", "texts")
-        raw = [F.get("texts", "item_no").alias("raw")]
+        raw = [F.coalesce("only_text", F.get("texts", "item_no")).alias("raw")]
     values = {field.name: field.read("statement") for field in documents.STATEMENT}
     accounts_type = F.nullif(values.pop("accounts_type"), F.lit(""))
     return (

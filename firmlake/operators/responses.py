@@ -41,4 +41,5 @@ def latest_responses(sample: DataFrame, responses: DataFrame, source: str) -> Da
         F.when(is_http_error(), F.col("http_status")).alias("http_error"),
     )
     newest = latest_per_key(attempts, ["org_id"], RESPONSE_ORDER).drop(*RESPONSE_ORDER)
-    return sample.select("org_id", "stratum").join(newest, "org_id", "left")
+    # JSON is so much larger in memory than on disk that the bodies must never be broadcast.
+    return sample.select("org_id", "stratum").join(newest.hint("merge"), "org_id", "left")

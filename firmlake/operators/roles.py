@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake import documents
 from firmlake.functions.dates import utc_date
-from firmlake.functions.json import CODE, TEXT, document_schema, parse_json
+from firmlake.functions.json import TEXT, document_schema, parse_json
 from firmlake.functions.measures import is_set
 from firmlake.operators.merge import not_superseded, winning_rows
 from firmlake.operators.responses import RESPONSE_ORDER, latest_responses
@@ -55,37 +55,29 @@ def roles_body_schema(role_type: str) -> str:
 
 def flatten_roles(answers: DataFrame) -> DataFrame:
     """One typed row per role in each group of the given answers, dated by the UTC day of fetch."""
-
-    def code(text: Column | str) -> Column:
-        return F.coalesce(F.nullif(text, F.lit("")), F.lit(UNKNOWN_CODE))
-
-    role = document_schema(documents.ROLE, extra={"enhet.navn": f"array<{TEXT.leaf_type}>"})
-    name_parts = (F.nullif(part, F.lit("")) for part in ("first_name", "middle_name", "last_name"))
-    name_lines = F.expr(f"transform(role.enhet.navn, line -> {TEXT.sql('line')})")
-    response = ("response_id", "org_id", "fetched_at")
+    role = document_schema(documents.ROLE, extra={"enhet.navn": "array<string>"})
+    name_parts = "nullif(first_name, ''), nullif(middle_name, ''), nullif(last_name, '')"
+    derived = {
+        "role_group": f"coalesce(nullif({TEXT.sql('grp.type.kode')}, ''), '{UNKNOWN_CODE}')",
+        "role_type": f"coalesce(nullif(role_type, ''), '{UNKNOWN_CODE}')",
+        "is_person": "role.person is not null",
+        "person_name": f"nullif(concat_ws(' ', {name_parts}), '')",
+        "holder_name": "if(size(role.enhet.navn) > 0, array_join(role.enhet.navn, ' '), null)",
+    }
     return (
         parse_json(answers, "body", roles=roles_body_schema(role))
-        .select(*response, F.posexplode("roles.rollegrupper").alias("group_no", "grp"))
-        .select(
-            *response,
-            "group_no",
-            code(F.expr(CODE.sql("grp.type.kode"))).alias("role_group"),
-            F.posexplode("grp.roller").alias("role_no", "role"),
-        )
-        .select("*", *(field.read("role") for field in documents.ROLE))
-        .withColumns(
-            {
-                "snapshot_date": utc_date("fetched_at"),
-                "role_type": code("role_type"),
-                "is_person": F.col("role.person").isNotNull(),
-                "person_name": F.nullif(F.concat_ws(" ", *name_parts), F.lit("")),
-                "holder_name": F.when(F.size("role.enhet.navn") > 0, F.array_join(name_lines, " ")),
-            }
-        )
+        .select("org_id", *RESPONSE_ORDER, F.posexplode("roles.rollegrupper").alias("group_no", "grp"))
+        .select("*", F.posexplode("grp.roller").alias("role_no", "role"))
+        .select("*", _snapshot_date(), *(field.read("role") for field in documents.ROLE))
+        .withColumns({name: F.expr(sql) for name, sql in derived.items()})
         .select("response_id", "group_no", "role_no", *ROLES.columns)
     )
 
 
+def _snapshot_date() -> Column:
+    return utc_date("fetched_at").alias("snapshot_date")
+
+
 def newer_snapshots(roles: DataFrame, roles_raw: DataFrame, answers: DataFrame) -> DataFrame:
     """The answers that become a company's snapshot of a day, as rows of the raw roles table.
 
@@ -95,10 +87,12 @@ def newer_snapshots(roles: DataFrame, roles_raw: DataFrame, answers: DataFrame)
     snapshots = (
         parse_json(answers, "body", roles="struct<rollegrupper:array<struct<>>>")
         .where(F.size("roles.rollegrupper") > 0)
-        .select("org_id", utc_date("fetched_at").alias("snapshot_date"), *RESPONSE_ORDER, "body")
+        .select("org_id", _snapshot_date(), *RESPONSE_ORDER, "body")
     )
-    winners = winning_rows(roles_raw, snapshots, ROLES.key, RESPONSE_ORDER)
-    stored = roles.groupBy(*ROLES.key).agg(F.max("fetched_at").alias("fetched_at"))
+    # Nothing fetched before the oldest answer can beat one, which spares reading the history.
+    rivals = F.col("fetched_at") >= answers.agg(F.min("fetched_at")).scalar()
+    winners = winning_rows(roles_raw.where(rivals), snapshots, ROLES.key, RESPONSE_ORDER)
+    stored = roles.where(rivals).groupBy(*ROLES.key).agg(F.max("fetched_at").alias("fetched_at"))
     return not_superseded(winners, stored, ROLES.key, RESPONSE_ORDER)
 
 
@@ -148,26 +142,25 @@ def summarize_role_responses(sample: DataFrame, responses: DataFrame) -> DataFra
 
     A role is a person's or a company's if it has that key at all, so it can be both or neither.
     """
-
-    def count(items: str) -> Column:
-        return F.coalesce(F.array_size(F.expr(items)), F.lit(0))
-
     schema = roles_body_schema("struct<person:variant,enhet:variant>")
     birth_date = "try_variant_get(r.person, '$.fodselsdato', 'string')"
-    codes = f"transform(groups, g -> coalesce({CODE.sql('g.type.kode')}, '{UNKNOWN_CODE}'))"
+    counted = {
+        "group_count": "groups",
+        "role_count": "roles",
+        "person_roles": "array_compact(roles.person)",
+        "entity_roles": "array_compact(roles.enhet)",
+        "with_birth_date": f"filter(roles, r -> {birth_date} <> '')",
+    }
+    codes = f"transform(groups, g -> coalesce({TEXT.sql('g.type.kode')}, '{UNKNOWN_CODE}'))"
     return (
         parse_json(latest_responses(sample, responses, "roles"), "body", answer=schema)
         .withColumn("groups", F.col("answer.rollegrupper"))
         .withColumn("roles", F.flatten(F.array_compact("groups.roller")))
-        .select(
+        .selectExpr(
             "org_id",
             "stratum",
-            (count("groups") > 0).alias("found"),
-            count("groups").alias("group_count"),
-            count("roles").alias("role_count"),
-            count("array_compact(roles.person)").alias("person_roles"),
-            count("array_compact(roles.enhet)").alias("entity_roles"),
-            count(f"filter(roles, r -> {birth_date} <> '')").alias("with_birth_date"),
-            F.concat_ws(",", F.sort_array(F.expr(codes))).alias("group_codes"),
+            "coalesce(array_size(groups), 0) > 0 as found",
+            *(f"coalesce(array_size({items}), 0) as {name}" for name, items in counted.items()),
+            f"concat_ws(',', sort_array({codes})) as group_codes",
         )
     )

@@ -22,14 +22,20 @@ def company_profiles(
     figures = company_accounts(accounts).select(
         "org_id", "fiscal_year", "currency", "revenue", "net_profit"
     )
-    boards = roles.groupBy("org_id", "snapshot_date").agg(
-        F.count_if(is_board_member()).alias("board_size")
+    newest_boards = (
+        roles.groupBy("org_id", "snapshot_date")
+        .agg(F.count_if(is_board_member()).alias("members"))
+        .groupBy("org_id")
+        .agg(
+            F.max("snapshot_date").alias("snapshot_date"),
+            F.max_by("members", "snapshot_date").alias("board_size"),
+        )
     )
     return (
         entities.select("org_id", "name", "legal_form", "employees")
         .join(sample.select("org_id", "stratum"), "org_id", "left")
         .join(latest_per_key(figures, ["org_id"], ["fiscal_year"]), "org_id", "left")
-        .join(latest_per_key(boards, ["org_id"], ["snapshot_date"]), "org_id", "left")
+        .join(newest_boards, "org_id", "left")
         .join(count_by(filing_years, "org_id", name="filed_years"), "org_id", "left")
         .fillna({"filed_years": 0})
     )
@@ -40,12 +46,18 @@ def roles_at_period_end(accounts: DataFrame, roles: DataFrame) -> DataFrame:
 
     Later snapshots never show in a row, so the result is safe to learn from.
     """
-    auditor = F.when(is_serving() & (F.col("role_group") == AUDITOR), F.col("holder_org_id"))
-    snapshots = roles.groupBy("org_id", "snapshot_date").agg(
+    snapshot = ["org_id", "snapshot_date"]
+    boards = roles.groupBy(*snapshot).agg(
         F.count_if(is_serving() & is_board_member()).alias("board_size"),
         F.bool_or(is_serving() & (F.col("role_group") == MANAGER)).alias("has_manager"),
-        F.min(auditor).alias("auditor_org_id"),
     )
+    # Spark sorts its input to take the least of some text, so only the auditors' rows get that.
+    auditors = (
+        roles.where(is_serving() & (F.col("role_group") == AUDITOR))
+        .groupBy(*snapshot)
+        .agg(F.min("holder_org_id").alias("auditor_org_id"))
+    )
+    snapshots = boards.join(auditors, snapshot, "left")
     statements = company_accounts(accounts).select("org_id", "fiscal_year", "period_end")
     known = asof_join(statements, snapshots, "org_id", at="period_end", since="snapshot_date")
     return known.drop("period_end")

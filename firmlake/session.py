@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _JOB_DEFAULTS = {
     # Split a hot join key over many tasks even when the next step has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, and typing a wide document generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A document that repeats a key is still valid JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The standard Parquet timestamp, which has statistics for filter pushdown.

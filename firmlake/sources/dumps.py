@@ -26,9 +26,10 @@ def read_json_dump(spark: SparkSession, folder: str, after: date | None = None)
 
     A file belongs to the dump of the last date in its path, and is only opened if that is later
     than ``after``. ``*.jsonl`` files, compressed or not, have a document per line, and Spark reads
-    them itself. ``*.json.gz`` files may also be one array of any size, which is streamed through
-    Python; plain ``*.json`` files are read whole. Text that cannot be cut into documents, such as
-    the end of a broken download, gives one unreadable document, so that the dump is rejected.
+    them itself. ``*.json.gz`` (or ``*.txt.gz``) files may also be one array of any size, which is
+    streamed through Python; plain ``*.json`` files are read whole. Text that cannot be cut into
+    documents, such as the end of a broken download, gives one unreadable document, so that the
+    dump is rejected.
     """
     dump_date = F.coalesce(
         F.regexp_extract("file", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date"),
@@ -42,7 +43,7 @@ def read_json_dump(spark: SparkSession, folder: str, after: date | None = None)
 
     lines = read("*.jsonl{,.*}").where(F.col("doc").rlike(r"\S"))
     # Spark never splits a gzip file, so the pieces of one arrive together and in order.
-    pieces = read("*.json.gz", lineSep=_PIECE_END).union(read("*.json", wholetext=True))
+    pieces = read("*.{json,txt}.gz", lineSep=_PIECE_END).union(read("*.json", wholetext=True))
     documents = lines.union(pieces.mapInArrow(_split_files, "file string, doc string"))
     return documents.select(dump_date.alias("dump_date"), "doc")
 

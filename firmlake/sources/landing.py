@@ -13,6 +13,10 @@ from firmlake.store.location import Location
 from firmlake.store.scratch import materialize
 from firmlake.tables import Table
 
+# Parsing costs far more than reading, and Spark sizes tasks by compressed bytes. Input with less
+# than this per core would be parsed by a few tasks, so it is dealt out to all cores first.
+_SPREAD_BELOW_BYTES = 16 * 2**20
+
 ENTITY_DUMP = Table(
     "entity_dump", {"doc_no": "bigint", "dump_date": "date", "doc": "string"}, key=("doc_no",)
 )
@@ -64,6 +68,19 @@ ISSUER_QUOTES = Table(
     key=("ticker",),
 )
 
+REPORT_PAGES = Table(
+    "report_pages",
+    {
+        "org_id": "string",
+        "fiscal_year": "int",
+        "page_no": "int",
+        "fetched_at": "timestamp",
+        "text": "string",
+    },
+    key=("org_id", "fiscal_year", "page_no"),
+    unique=False,
+)
+
 
 def read_fx_csv(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file below ``folder``, named by its path and fetched when last modified."""
@@ -118,6 +135,10 @@ class Landing:
         """The listed shares with their daily prices."""
         return self._read(ISSUER_QUOTES)
 
+    def report_pages(self) -> DataFrame:
+        """The text of each page of the filed annual reports."""
+        return self._read(REPORT_PAGES)
+
     def stream(self, table: Table) -> DataFrame:
         """The responses or pages as a stream that picks up new files as they land."""
         file_format, location = self._find(table)
@@ -126,7 +147,7 @@ class Landing:
         reader = self._spark.readStream.schema(table.schema).format(file_format)
         reader = reader.option("maxBytesPerTrigger", self._batch_bytes)
         # Spark only streams a single file when it is named by a pattern.
-        return reader.load((self._folder / f"{{{location.name}}}").path)
+        return self._spread(reader.load((self._folder / f"{{{location.name}}}").path), location)
 
     def _find(self, table: Table) -> tuple[str | None, Location]:
         if (parquet := self._folder / f"{table.name}.parquet").exists():
@@ -142,4 +163,8 @@ class Landing:
         file_format, location = self._find(table)
         if file_format is None:
             return empty_frame(self._spark, table.columns)
-        return self._spark.read.load(location.path, file_format, table.schema)
+        return self._spread(self._spark.read.load(location.path, file_format, table.schema), location)
+
+    def _spread(self, rows: DataFrame, location: Location) -> DataFrame:
+        cores = self._spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if location.size() < cores * _SPREAD_BELOW_BYTES else rows

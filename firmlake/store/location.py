@@ -32,6 +32,10 @@ class Location:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The number of bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries in this folder; none if it does not exist."""
         if not self.exists():

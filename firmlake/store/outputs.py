@@ -21,6 +21,7 @@ _OPTIONS = {
         **_TEXT_FILES,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

@@ -1,6 +1,7 @@
 """The folder of Parquet tables that the jobs maintain."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Store:
         """Replace every row and return the new number. If the write fails, the old rows stay."""
         rows, written = measured(rows.select(*table.columns))
         version = next_version(self._folder(table), "full")
-        rows.write.partitionBy(*table.partition_by).parquet(version.path)
+        rows.write.parquet(version.path, partitionBy=table.dated_by)
         return written.get["rows"]
 
     def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> int:
@@ -125,4 +126,10 @@ class Store:
         if len(paths) > 1:
             newest = keys.groupBy(*table.key).agg(F.max("_patch").alias("_patch"))
             rows = rows.join(newest, [*table.key, "_patch"], "left_semi")
-        return replace_keys(base, rows.select(*table.columns), keys.select(*table.key))
+        rows, keys = rows.select(*table.columns), keys.select(*table.key)
+        if table.dated_by is None:
+            return replace_keys(base, rows, keys)
+        # Patches are mostly about recent days, so the history before them bypasses the join.
+        first_day = keys.agg(F.coalesce(F.min(table.dated_by), F.lit(date.max))).scalar()
+        is_older = F.col(table.dated_by) < first_day
+        return base.where(is_older).unionByName(replace_keys(base.where(~is_older), rows, keys))

@@ -84,13 +84,17 @@ def stream_role_history(
     A late snapshot can split or join intervals anywhere in a company's past, so the history of each
     company with a new snapshot is worked out again; all others are left alone.
     """
-    if store.read(ROLE_HISTORY).isEmpty():
+    if landing.responses().isEmpty():
         rebuild_role_history(store)
     responses = landing.stream(RESPONSES).where(F.col("source") == "roles")
 
     def merge_batch(batch: DataFrame) -> None:
-        companies = replace_role_snapshots(store, batch).select("org_id").distinct()
+        snapshots = replace_role_snapshots(store, batch)
+        if store.read(ROLE_HISTORY).isEmpty():
+            rebuild_role_history(store)
+            return
+        companies = materialize(snapshots.select("org_id").distinct())
         roles, raw = (of_companies(store.read(table), companies) for table in (ROLES, ROLES_RAW))
-        store.merge(ROLE_HISTORY, role_history(roles, raw), keys=companies)
+        store.merge(ROLE_HISTORY, role_history(materialize(roles), raw), keys=companies)
 
     return start_stream(store, "role_history", responses, merge_batch, interval)

@@ -13,6 +13,7 @@ class Table:
 
     A merge replaces all rows that share a ``key``. Unless the key is ``unique`` those are several,
     such as the roles of one company on one day. The key and ``required`` columns are never null.
+    The files are partitioned by ``dated_by``, a date column of the key, if there is one.
     """
 
     name: str
@@ -20,7 +21,7 @@ class Table:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     unique: bool = True
-    partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -111,7 +112,7 @@ ROLES = Table(
     key=("org_id", "snapshot_date"),
     required=("role_group", "role_type", "is_person", "fetched_at"),
     unique=False,
-    partition_by=("snapshot_date",),
+    dated_by="snapshot_date",
 )
 
 ROLES_RAW = Table(

@@ -1,21 +1,26 @@
 """One local Spark session for all tests, and the folders that they work in."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
+from firmlake.plans.dataset import STORED_FILES
 from firmlake.session import build_session
+from firmlake.sources.landing import API_PAGES, ENTITY_DUMP, FX_FILES, ISSUER_QUOTES, RESPONSES
 from firmlake.store.store import Store
+from tests.made_up import land
 
-# Every example is a Spark job, so the property tests draw few but large ones.
+# Every example is a Spark job, so the property tests draw few but large ones, and do not shrink.
 settings.register_profile(
     "spark",
     max_examples=5,
     deadline=None,
     derandomize=True,
     database=None,
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
@@ -62,3 +67,32 @@ def spark_conf(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> Path:
+    """A data folder in which every table exists and none has a row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in (ENTITY_DUMP, RESPONSES, API_PAGES, FX_FILES, ISSUER_QUOTES, *STORED_FILES):
+        land(folder, table, [], STORED_FILES.get(table))
+    return folder
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which the job is stopped just as it is about to merge into the given table."""
+
+    @contextmanager
+    def stopping(doomed, error=KeyboardInterrupt, surfaces_as=KeyboardInterrupt):
+        merge = Store.merge
+
+        def merge_or_stop(store, table, *args, **kwargs):
+            if table is doomed:
+                raise error("stopped by the test")
+            return merge(store, table, *args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(surfaces_as, match="stopped by the test"):
+            patch.setattr(Store, "merge", merge_or_stop)
+            yield
+
+    return stopping
