@@ -35,7 +35,7 @@ from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 from firmlake.streaming import feed as feed_streams
 from firmlake.streaming import harvest as harvest_streams
-from firmlake.tables import ALL_TABLES, HARVESTED_SOURCES
+from firmlake.tables import ALL_TABLES, ENTITIES, HARVESTED_SOURCES
 
 _STREAMS = {
     "change-counts": feed_streams.stream_change_counts,
@@ -54,6 +54,7 @@ _ARGUMENTS = {
     "name": {"help": "one of the names that the command 'queries' lists"},
     "data_dir": {"help": "a folder of landed and stored tables"},
     "--reload": {"action": "store_true", "help": "also read dumps that were loaded before"},
+    "--cursor": {"type": int, "help": "first move the cursor to this update id"},
     "--extend": {"action": "store_true", "help": "add to the sample instead of replacing it"},
     "--force": {"action": "store_true", "help": "treat every sampled company as due"},
     "--limit": {"type": int, "help": "only the first N due companies, by number"},
@@ -116,9 +117,10 @@ def _register(call: Invocation) -> None:
     register.load_register(call.store, call.landing.dumps(after=after), call.args.now)
 
 
-@_command("sync")
+@_command("sync", "--cursor")
 def _sync(call: Invocation) -> None:
     """Apply the change feed to the register, from the saved cursor on."""
+    call.store.cursors.advance(ENTITIES.name, call.args.cursor)
     register.sync_register(call.store, call.landing.pages(), call.landing.responses())
 
 
@@ -240,9 +242,11 @@ def _check(call: Invocation) -> None:
 
 @_command("compact")
 def _compact(call: Invocation) -> None:
-    """Write each patched table in full, which makes it faster to read."""
+    """Write each patched table in full, and list the folders that are no longer needed."""
     for table in ALL_TABLES:
         call.store.compact(table)
+        for path in call.store.superseded(table):
+            print(path)
 
 
 @_command("sql", "statement")

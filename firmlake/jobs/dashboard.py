@@ -47,7 +47,9 @@ def dashboard_pages(data: Snapshot, today: date) -> dict[str, dict[str, Callable
         "accounts": {
             "harvest_coverage": partial(overview.harvest_coverage, data.sample, data.fetch_status),
             "accounts_kpis": partial(accounts.accounts_kpis, data.accounts),
-            "status_by_stratum": partial(overview.status_by_stratum, data.sample, data.fetch_status),
+            "status_by_stratum": partial(
+                overview.status_by_stratum, data.sample, data.fetch_status
+            ),
             "revenue_magnitudes": partial(accounts.revenue_magnitudes, data.accounts),
             "profit_magnitudes": partial(accounts.profit_magnitudes, data.accounts),
             "equity_ratio_histogram": partial(accounts.equity_ratio_histogram, data.accounts),

@@ -1,17 +1,17 @@
 """Loading the downloaded exchange-rate files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firmlake.jobs.common import date_span
 from firmlake.operators.merge import not_superseded
 from firmlake.operators.rates import daily_rates, parse_rate_files
 from firmlake.store.journal import RunResult
-from firmlake.store.scratch import materialize
+from firmlake.store.scratch import materialize, scratch_scope
 from firmlake.store.store import Store
 from firmlake.tables import FX_RATES
 
 
+@scratch_scope()
 def load_fx_rates(store: Store, files: DataFrame) -> None:
     """Upsert the rates of every accepted file in one merge, and log one run per file.
 
@@ -19,10 +19,10 @@ def load_fx_rates(store: Store, files: DataFrame) -> None:
     """
     with store.journal.run("fx_rates") as results:
         parsed = materialize(parse_rate_files(files))
-        stored = store.read(FX_RATES)
-        store.merge(FX_RATES, not_superseded(daily_rates(parsed), stored, FX_RATES.key, ["fetched_at"]))
+        rates, stored = daily_rates(parsed), store.read(FX_RATES)
+        store.merge(FX_RATES, not_superseded(rates, stored, FX_RATES.key, ["fetched_at"]))
         span = date_span("fx_rates", store.read(FX_RATES))
-        verdicts = parsed.select("fetched_at", "file_id", "accepted", F.size("rates").alias("lines"))
+        verdicts = parsed.selectExpr("fetched_at", "file_id", "accepted", "size(rates) as lines")
         for file in sorted(verdicts.collect()):
             outcome = ("ok", file.lines, 0) if file.accepted else ("failed", 0, 1)
             results.append(RunResult(*outcome, **span, details={"file_id": file.file_id}))

@@ -17,7 +17,7 @@ from firmlake.operators.entities import (
 )
 from firmlake.registers import COMPANIES, WORKPLACES, Register
 from firmlake.store.journal import RunResult
-from firmlake.store.scratch import materialize_measured
+from firmlake.store.scratch import materialize_measured, scratch_scope
 from firmlake.store.store import Store
 
 
@@ -32,7 +32,7 @@ def load_register(
     with store.journal.run(register.table.name) as results:
         audits = audit_dumps(dumps, register)
         if (dump_date := newest_sound_date(audits)) is not None:
-            documents = flatten_entities(dumps.where(F.col("dump_date") == dump_date), register.fields)
+            rows = flatten_entities(dumps.where(F.col("dump_date") == dump_date), register.fields)
             as_loaded = {
                 "raw": F.col("doc"),
                 "fetched_at": F.lit(now),
@@ -40,7 +40,7 @@ def load_register(
                 "deleted": F.lit(False),
                 "deleted_on": F.lit(None).cast("date"),
             }
-            store.replace(register.table, documents.withColumns(as_loaded))
+            store.replace(register.table, rows.withColumns(as_loaded))
             store.cursors.advance(_dump_cursor(register), dump_date.toordinal())
         results.extend(map(_dump_result, audits))
 
@@ -90,6 +90,7 @@ def sync_register(
         results.append(RunResult("ok", rows_written, **date_span(name, store.read(register.table))))
 
 
+@scratch_scope()
 def merge_changes(
     store: Store, changes: DataFrame, responses: DataFrame, register: Register = COMPANIES
 ) -> tuple[int, int | None]:

@@ -1,4 +1,4 @@
-"""Surveys of what each source really delivers. Each writes its extracts and returns its findings."""
+"""Surveys of what each source delivers. Each writes its extracts and returns its findings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -57,7 +57,7 @@ def score_distress(entities: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def distress_accuracy(scores: DataFrame) -> DataFrame:
     """The area under the ROC curve of the held-out companies; null unless both kinds are there."""
-    held_out = scores.where("held_out").select("score", F.col("distressed").cast("int").alias("label"))
+    held_out = scores.where("held_out").selectExpr("score", "int(distressed) as label")
     companies, distressed = held_out.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     area = None
     if 0 < distressed < companies:

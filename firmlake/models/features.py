@@ -24,7 +24,7 @@ def newest_known(value: Column) -> Column:
 def company_table(
     entities: DataFrame, accounts: DataFrame, summaries: Mapping[str, Column]
 ) -> DataFrame:
-    """The companies that have accounts of their own, with ``summaries`` of these and ``held_out``."""
+    """The companies that have their own accounts, with ``summaries`` of them and ``held_out``."""
     named = (summary.alias(name) for name, summary in summaries.items())
     per_company = company_accounts(accounts).groupBy("org_id").agg(*named)
     held_out = F.substring("org_id", -1, 1).isin(*HELD_OUT_DIGITS)
@@ -37,7 +37,7 @@ def fit_linear(
     """Fit a linear model and return its weighted sum as a column. A null feature counts as 0."""
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     vector = array_to_vector(F.array(*values))
-    model = estimator.fit(training.select(label.cast("double").alias("label"), vector.alias("features")))
+    model = estimator.fit(training.select(label.cast("double"), vector).toDF("label", "features"))
     weights = model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
     terms = (value * weight for value, weight in zip(values, weights, strict=True))
     return sum(terms, F.lit(round(model.intercept, _WEIGHT_DECIMALS)))

@@ -113,7 +113,7 @@ def with_county(entities: DataFrame) -> DataFrame:
 
 
 def link_workplaces(workplaces: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add the name and legal form of each workplace's main company; null if it is not registered."""
+    """Add the name and legal form of each workplace's main company, if that is registered."""
     parents = entities.selectExpr(
         "org_id as parent_org_id", "name as parent_name", "legal_form as parent_legal_form"
     )
@@ -132,7 +132,8 @@ def register_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .otherwise("changed")
     )
-    fields = F.when(kind == "changed", F.expr(f"array_compact(array({names}))")).otherwise(F.array())
+    differing = F.expr(f"array_compact(array({names}))")
+    fields = F.when(kind == "changed", differing).otherwise(F.array())
     return (
         old.join(new, "org_id", "full")
         .where("not old <=> new")

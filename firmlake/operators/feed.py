@@ -71,7 +71,8 @@ def apply_changes(entities: DataFrame, changes: DataFrame, lookups: DataFrame) -
     its last change, so a change that arrives late can never undo a newer one.
     """
     looked_up = [name for name in lookups.columns if name != "org_id"]
-    stored = entities.select("org_id", F.struct(*looked_up, "dump_date", "last_update_id").alias("old"))
+    remembered = F.struct(*looked_up, "dump_date", "last_update_id")
+    stored = entities.select("org_id", remembered.alias("old"))
     fresh = lookups.select("org_id", F.struct(*looked_up).alias("new"))
     deleted = F.col("change_type").eqNullSafe(DELETION)
     return (

@@ -33,7 +33,7 @@ def explode_filing_years(lists: DataFrame) -> DataFrame:
 
 
 def filing_depth(sample: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each sampled company, how many years its newest response lists, and the first and last."""
+    """For each sampled company, the number and span of the years in its newest response."""
     return _with_years(latest_responses(sample, responses, "filing_years")).select(
         "org_id",
         "stratum",

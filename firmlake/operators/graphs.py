@@ -28,33 +28,38 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     A task merges ``chunk_edges`` edges at a time, and a hub's edges are split over many tasks.
     """
     levels: list[DataFrame] = []
-    overlaps = True
-    while overlaps:
-        a_rank, b_rank = (F.xxhash64(F.lit(len(levels)), end) for end in ("a", "b"))
-        later_end = F.greatest(a_rank, b_rank)
-        memberships = (
-            edges.select("a", "b", a_rank.alias("a_rank"), b_rank.alias("b_rank"), later_end.alias("at"))
-            .hint("rebalance", "at")
-            .sortWithinPartitions("at")
-            .mapInArrow(partial(_clusters, chunk_edges), "node string, cluster string")
-        )
-        # A node has one membership per chunk that it occurs in, whatever its number of edges.
-        first = F.min_by("cluster", F.xxhash64(F.lit(len(levels)), "cluster"))
-        level, counts = materialize_measured(
-            memberships.withColumn("component", first.over(Window.partitionBy("node"))).distinct(),
-            overlaps=F.count_if(F.col("cluster") != F.col("component")),
+    while True:
+        memberships, counts = materialize_measured(
+            _cluster_memberships(edges, len(levels), chunk_edges),
+            overlaps=F.expr("count_if(cluster <> component)"),
         )
-        overlaps = counts["overlaps"] > 0
-        levels.append(level.where("cluster = component").select("node", "component"))
-        edges = level.where("cluster <> component").select("cluster", "component").toDF("a", "b")
+        levels.append(memberships.where("cluster = component").select("node", "component"))
+        if counts["overlaps"] == 0:
+            break
+        edges = memberships.where("cluster <> component").selectExpr("cluster a", "component b")
 
     components = levels.pop()
     for level in reversed(levels):
         merged = level.join(components.toDF("component", "merged_into"), "component", "left")
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        components = merged.selectExpr("node", "coalesce(merged_into, component) as component")
     return materialize(components) if levels else components
 
 
+def _cluster_memberships(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Each ``node`` with each ``cluster`` that it is in, and the first such as ``component``."""
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    memberships = (
+        ranked.withColumn("later_end", F.greatest("a_rank", "b_rank"))
+        .hint("rebalance", "later_end")
+        # A total order, so that a task that is run again cuts the very same chunks.
+        .sortWithinPartitions("later_end", "a_rank", "b_rank")
+        .mapInArrow(partial(_clusters, chunk_edges), "node string, cluster string")
+    )
+    # A node has one row per chunk that it occurs in, however many edges it has.
+    first = F.min_by("cluster", F.xxhash64(F.lit(seed), "cluster")).over(Window.partitionBy("node"))
+    return memberships.withColumn("component", first).distinct()
+
+
 def _clusters(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk: list[pa.RecordBatch] = []
     size = 0

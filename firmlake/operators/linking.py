@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.frames import count_by
 from firmlake.operators.joins import join_summary
+from firmlake.store.scratch import materialize
 
 # The endings that an exchange adds to a name, in the order in which they are stripped.
 LISTING_SUFFIXES = (" ASA", " S.A.", " plc")
@@ -36,9 +37,9 @@ def exact_links(issuers: DataFrame, entities: DataFrame) -> DataFrame:
     listed = _listed(issuers).where(F.size("wanted") > 0)
     namesakes = (
         _registered(entities)
-        .join(listed, "spelling", "left_semi")
         .groupBy("spelling")
         .agg(F.min("company").alias("company"))
+        .join(listed, "spelling", "left_semi")
     )
     return join_summary(listed, namesakes, ["spelling"]).select("ticker", "company.*")
 
@@ -78,8 +79,8 @@ def _candidates(searches: DataFrame, companies: DataFrame) -> DataFrame:
     """
     asked = searches.withColumn("word", F.explode("wanted"))
     postings = companies.withColumn("word", F.explode_outer("words"))
-    frequencies = count_by(postings.join(asked, "word", "left_semi"), "word", name="frequency")
-    rarest = (
+    frequencies = count_by(postings, "word", name="frequency").join(asked, "word", "left_semi")
+    rarest = materialize(
         join_summary(asked, frequencies, ["word"], "left")
         .groupBy("wanted")
         .agg(F.min(F.struct("frequency", "word"))["word"].alias("word"))

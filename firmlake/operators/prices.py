@@ -13,7 +13,7 @@ BAR_VALUES = ("open", "high", "low", "close", "volume")
 def _with_days(quotes: DataFrame) -> DataFrame:
     """Each ticker's ``days``: its bars that have a date and a value, the last of each date."""
     has_value = " or ".join(f"b.bar.{name} is not null" for name in BAR_VALUES)
-    numbered = "transform(bars, (bar, i) -> struct(bar.trade_date as day, i as position, bar as bar))"
+    numbered = "transform(bars, (bar, i) -> struct(bar.trade_date as day, i as place, bar as bar))"
     ordered = f"sort_array(filter({numbered}, b -> b.day is not null and ({has_value})))"
     return quotes.selectExpr("ticker", f"{ordered} as ordered").selectExpr(
         "ticker", "filter(ordered, (b, i) -> not b.day <=> get(ordered, i + 1).day).bar as days"
@@ -39,11 +39,11 @@ def wide_prices_to_long(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:
 
 
 def price_series_quality(quotes: DataFrame) -> DataFrame:
-    """For each ticker, the span of its series and how much is missing; holidays count as missing."""
+    """For each ticker, the span of its series and its gaps; holidays count as missing."""
     day_count = F.coalesce(F.array_size("days"), F.lit(0))
     first, last = F.array_min("days.trade_date"), F.array_max("days.trade_date")
     shares = (
-        F.try_divide(F.array_size(F.array_compact(f"days.{name}")), day_count).alias(f"{name}_share")
+        F.expr(f"try_divide(array_size(array_compact(days.{name})), size(days)) as {name}_share")
         for name in ("close", "volume")
     )
     return _with_days(quotes).select(

@@ -40,7 +40,7 @@ def _unquote(field: Column) -> Column:
 
 
 def parse_rate_files(files: DataFrame) -> DataFrame:
-    """For each CSV file in ``content``: its ``rates`` in line order, and whether it is ``accepted``.
+    """For each CSV file: its ``rates`` in line order, and whether it is ``accepted``.
 
     Files differ in separator, header case and column order, so each is read by its own header. A
     file is rejected whole for a missing column or a single bad line. Rates are NOK per one unit.

@@ -78,11 +78,12 @@ def _readings(pages: DataFrame) -> DataFrame:
     )
     # The amounts are the last cells of a line; a reference to a note may come before them.
     cell = F.get("cells", F.size("cells") - F.size("years") + F.col("column"))
+    years_to_read = F.when(F.isnotnull("figure"), F.col("years"))
     return (
         tables.select("*", F.posexplode("lines").alias("line_no", "line"))
         .withColumn("cells", F.split(F.trim("line"), _COLUMN_GAP))
         .withColumn("figure", F.when(F.size("cells") > F.size("years"), _figure(F.col("cells")[0])))
-        .select("*", F.posexplode(F.when(F.isnotnull("figure"), F.col("years"))).alias("column", "fiscal_year"))
+        .select("*", F.posexplode(years_to_read).alias("column", "fiscal_year"))
         .withColumn("amount", _amount(cell) * F.col("scale"))
         .where(F.isnotnull("amount"))
     )
@@ -90,16 +91,17 @@ def _readings(pages: DataFrame) -> DataFrame:
 
 def _figure(caption: Column) -> Column:
     """The figure whose caption this is, allowing for misread characters; null if there is none."""
-    read = F.lower(caption)
-    matches = (
-        F.when(F.levenshtein(read, F.lit(text.lower()), len(text) // _CHARACTERS_PER_ERROR) >= 0, figure)
-        for figure, text in CAPTIONS.items()
-    )
-    return F.coalesce(*matches)
+
+    def resembles(text: str) -> Column:
+        allowed = len(text) // _CHARACTERS_PER_ERROR
+        return F.levenshtein(F.lower(caption), F.lit(text.lower()), allowed) >= 0
+
+    return F.coalesce(*(F.when(resembles(text), figure) for figure, text in CAPTIONS.items()))
 
 
 def _amount(cell: Column) -> Column:
     """A number written like ``1 234,5``, ``-1.234`` or, for a loss, ``(1 234)``; else null."""
     signed = F.regexp_replace(F.translate(cell, *_MISREAD_DIGITS), r"^\((.*)\)$|^[−–]", "-$1")
     well_formed = signed.rlike(r"^-?(\d+|\d{1,3}([\h.]\d{3})+)(,\d+)?$")
-    return F.when(well_formed, F.translate(F.regexp_replace(signed, r"[\h.]", ""), ",", ".").cast("double"))
+    plain = F.translate(F.regexp_replace(signed, r"[\h.]", ""), ",", ".")
+    return F.when(well_formed, plain.cast("double"))

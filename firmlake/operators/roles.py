@@ -66,8 +66,8 @@ def flatten_roles(answers: DataFrame) -> DataFrame:
     }
     return (
         parse_json(answers, "body", roles=roles_body_schema(role))
-        .select("org_id", *RESPONSE_ORDER, F.posexplode("roles.rollegrupper").alias("group_no", "grp"))
-        .select("*", F.posexplode("grp.roller").alias("role_no", "role"))
+        .selectExpr("org_id", *RESPONSE_ORDER, "posexplode(roles.rollegrupper) as (group_no, grp)")
+        .selectExpr("*", "posexplode(grp.roller) as (role_no, role)")
         .select("*", _snapshot_date(), *(field.read("role") for field in documents.ROLE))
         .withColumns({name: F.expr(sql) for name, sql in derived.items()})
         .select("response_id", "group_no", "role_no", *ROLES.columns)

@@ -1,5 +1,6 @@
 """A data folder: landed input beside the stored tables, as they stood at one moment."""
 
+import uuid
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cached_property
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake import tables
 from firmlake.operators.rates import daily_rates, parse_rate_files
 from firmlake.sources.landing import Landing
-from firmlake.store.scratch import fresh_location
+from firmlake.store.scratch import shared_folder
 from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 
@@ -43,8 +44,9 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         adopted = {table: f"{data_dir}/{name}.parquet" for table, name in STORED_FILES.items()}
+        root = shared_folder(spark) / f"firmlake-store-{uuid.uuid4().hex}"
         self.landing = Landing(spark, data_dir)
-        self.store = Store(spark, fresh_location(spark, "store").path, adopted)
+        self.store = Store(spark, root.path, adopted)
         self.outputs = self.store.outputs
 
     entities = _stored(tables.ENTITIES)

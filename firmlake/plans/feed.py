@@ -25,14 +25,16 @@ def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after applying the feed, with deleted companies kept as marked rows."""
     data = Dataset(spark, data_dir)
-    register.sync_register(data.store_at_feed_cursor(), data.landing.pages(), data.landing.responses())
+    store = data.store_at_feed_cursor()
+    register.sync_register(store, data.landing.pages(), data.landing.responses())
     return feed.synced_view(data.entities)
 
 
 def accounts_refetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of companies for which the feed brought another last filed year."""
     data = Dataset(spark, data_dir)
-    candidates = feed.accounts_refetch_candidates(data.entities, _changed(data, "last_accounts_year"))
+    changed = _changed(data, "last_accounts_year")
+    candidates = feed.accounts_refetch_candidates(data.entities, changed)
     return data.outputs.publish("accounts_refetch_candidates", candidates).rows
 
 
@@ -45,5 +47,6 @@ def distress_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _changed(data: Dataset, *fields: str) -> DataFrame:
     """Some fields of the rows that a sync would write; no other company can have changed."""
     changes = feed.changes_after(feed.explode_changes(data.landing.pages()), FEED_CURSOR)
-    lookups = feed.latest_lookups(data.landing.responses(), COMPANIES.narrowed(*fields), keep_raw=False)
+    narrowed = COMPANIES.narrowed(*fields)
+    lookups = feed.latest_lookups(data.landing.responses(), narrowed, keep_raw=False)
     return feed.apply_changes(data.entities, feed.latest_changes(changes), lookups)

@@ -16,7 +16,7 @@ WITH lists AS (
     WHERE json_type(s) = 'OBJECT'
 )
 SELECT s, response_id, item_no, org_id,
-    TRY_CAST(regexp_extract(s ->> '$.regnskapsperiode.tilDato', '^\d{4}') AS INTEGER) AS fiscal_year,
+    TRY_CAST(regexp_extract(s ->> '$.regnskapsperiode.tilDato', '^\d{4}') AS INT) AS fiscal_year,
     coalesce(nullif(s ->> '$.regnskapstype', ''), 'SELSKAP') AS accounts_type,
     TRY_CAST(regexp_extract(s ->> '$.id', '^-?\d+$') AS BIGINT) AS accounts_id,
     s ->> '$.journalnr' AS journal_no,

@@ -6,8 +6,8 @@ WITH roles AS (
     LEFT JOIN flatten_roles USING (response_id, org_id, snapshot_date, fetched_at)
 ), snapshots AS (
     SELECT org_id, snapshot_date,
-        list(DISTINCT struct_pack(role_group, role_type, person_name, person_born_on, holder_org_id))
-            AS held
+        list(DISTINCT struct_pack(
+            role_group, role_type, person_name, person_born_on, holder_org_id)) AS held
     FROM roles
     GROUP BY org_id, snapshot_date
 ), sightings AS (

@@ -1,4 +1,4 @@
-"""The quality and spread of the annual statements. Amounts are unconverted unless named ``_nok``."""
+"""The quality and spread of the statements. Amounts are unconverted unless named ``_nok``."""
 
 from collections.abc import Sequence
 
@@ -31,7 +31,7 @@ def flagged_accounts(accounts: DataFrame, sample: DataFrame, entities: DataFrame
 
 
 def accounts_kpis(accounts: DataFrame) -> DataFrame:
-    """The number of statements, and the shares that do not balance or are not known to be in NOK."""
+    """The number of statements, and the shares that are flagged or not known to be in NOK."""
     return flag_balance(accounts).agg(
         F.count("*").alias("statements"),
         share("balance_flag").alias("flagged_share"),
@@ -42,11 +42,12 @@ def accounts_kpis(accounts: DataFrame) -> DataFrame:
 def revenue_magnitudes(accounts: DataFrame) -> DataFrame:
     """Statements by the power of ten of their revenue, if that is positive."""
     magnitude = F.floor(F.log10("revenue")).cast("int").alias("magnitude")
-    return count_by(accounts.where("revenue > 0"), magnitude, name="statements").orderBy("magnitude")
+    counts = count_by(accounts.where("revenue > 0"), magnitude, name="statements")
+    return counts.orderBy("magnitude")
 
 
 def profit_magnitudes(accounts: DataFrame, smallest: float = 1000.0) -> DataFrame:
-    """Statements by the power of ten of their result, negated for a loss; tiny ones are left out."""
+    """Statements by the power of ten of their result, negated for a loss, unless it is tiny."""
     size = F.abs("net_profit")
     magnitude = (F.signum("net_profit") * F.floor(F.log10(size))).cast("int").alias("magnitude")
     counts = count_by(accounts.where(size >= smallest), magnitude, name="statements")

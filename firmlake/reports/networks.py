@@ -49,7 +49,8 @@ def board_networks(roles: DataFrame) -> DataFrame:
         .selectExpr("concat('c', org_id) as a", "concat('p', person_born_on, person_name) as b")
     )
     companies = connected_components(seats).where(F.col("node").startswith("c"))
-    return _describe_components(companies.selectExpr("substr(node, 2) org_id", "component"), "network")
+    members = companies.selectExpr("substr(node, 2) as org_id", "component")
+    return _describe_components(members, "network")
 
 
 def _describe_components(members: DataFrame, noun: str) -> DataFrame:

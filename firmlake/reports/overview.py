@@ -87,7 +87,7 @@ def fetch_status_counts(status: DataFrame) -> DataFrame:
 def permanent_failures(
     status: DataFrame, entities: DataFrame, source: str | None = None
 ) -> DataFrame:
-    """The companies given up on, with the reason: by source and number, or by name for one source."""
+    """The companies given up on and why: by source and number, or by name for one source."""
     failures = (
         status.where("permanent")
         .join(entities, "org_id", "left")

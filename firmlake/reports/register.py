@@ -30,7 +30,20 @@ STAFF_BANDS = (Band("0", 0), Band("1-9", 9), Band("10-49", 49), Band("50-249", 2
 FIRST_FULL_YEAR = 1996
 
 # The legal forms whose populations are sized; private limited companies (AS) also by staff.
-FORMS_OF_INTEREST = ("AS", "ASA", "ENK", "ANS", "DA", "NUF", "SA", "STI", "FLI", "KS", "SAM", "KOMM")
+FORMS_OF_INTEREST = (
+    "AS",
+    "ASA",
+    "ENK",
+    "ANS",
+    "DA",
+    "NUF",
+    "SA",
+    "STI",
+    "FLI",
+    "KS",
+    "SAM",
+    "KOMM",
+)
 
 MAIN_FIELDS = (
     "name",
@@ -153,4 +166,5 @@ def change_type_counts(changes: DataFrame, since: datetime) -> DataFrame:
 def daily_change_counts(changes: DataFrame) -> DataFrame:
     """Register changes by UTC day and type. Works on a stream too."""
     dated = changes.dropna(subset=["changed_at", "change_type"])
-    return count_by(dated, utc_date("changed_at").alias("change_date"), "change_type", name="changes")
+    day = utc_date("changed_at").alias("change_date")
+    return count_by(dated, day, "change_type", name="changes")

@@ -19,6 +19,15 @@ _JOB_DEFAULTS = {
     ),
 }
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One batch of a stream generates more classes than the default of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_job_defaults(spark: SparkSession) -> None:
     """Give a session the settings above, except those that its owner has set already."""
@@ -29,9 +38,7 @@ def apply_job_defaults(spark: SparkSession) -> None:
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("firmlake").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(conf or {})}
-    )
+    builder = SparkSession.builder.appName("firmlake").config(map={**_AT_START, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_job_defaults(spark)
     return spark

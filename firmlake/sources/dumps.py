@@ -55,7 +55,7 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    """Put the pieces of each batch together again, giving consecutive blocks of each file's text."""
+    """Put the pieces of each batch together, giving consecutive blocks of each file's text."""
     previous = None
     for batch in batches:
         start = 0

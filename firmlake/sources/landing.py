@@ -84,7 +84,9 @@ REPORT_PAGES = Table(
 
 def read_fx_csv(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file below ``folder``, named by its path and fetched when last modified."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
     return files.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
@@ -163,7 +165,8 @@ class Landing:
         file_format, location = self._find(table)
         if file_format is None:
             return empty_frame(self._spark, table.columns)
-        return self._spread(self._spark.read.load(location.path, file_format, table.schema), location)
+        rows = self._spark.read.load(location.path, file_format, table.schema)
+        return self._spread(rows, location)
 
     def _spread(self, rows: DataFrame, location: Location) -> DataFrame:
         cores = self._spark.sparkContext.defaultParallelism

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -55,9 +56,16 @@ class Location:
         if not self._file_system.rename(draft._hadoop_path, (self / name)._hadoop_path):
             raise OSError(f"could not add {name} to {self.path}")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and remove it when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A new folder that is removed on request, or at the latest when the application ends."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, f"{parent.path}/firmlake-scratch-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder and what has been written to it."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -5,37 +5,45 @@ size, so that Spark broadcasts it only if it really is below the broadcast thres
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmlake.errors import JobError
 from firmlake.operators.frames import measured
-from firmlake.store.location import Location
+from firmlake.store.location import Location, TemporaryFolder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch cleanup", default=None)
 
 
-def fresh_location(spark: SparkSession, label: str) -> Location:
-    """An unused path in the shared checkpoint folder."""
-    return Location(spark, _shared_folder(spark)) / f"firmlake-{label}-{uuid.uuid4().hex}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Location:
+    """The session's checkpoint folder. Only a local session that lacks one is given its own."""
     context = spark.sparkContext
     if folder := spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir():
-        return folder
+        return Location(spark, folder)
     if context.master.partition("[")[0] != "local":
         raise JobError(f"set {_CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="firmlake-"))
-    return context.getCheckpointDir()
+    return Location(spark, context.getCheckpointDir())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized inside on the way out. Also works as a decorator."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, into a table that lasts until the application ends."""
+    """Compute ``rows`` now, into a table that lasts as long as the scope or the application."""
     spark = rows.sparkSession
-    folder = fresh_location(spark, "scratch")
-    folder.create_temporary()
+    folder = TemporaryFolder(shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     path = (folder / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,8 +21,8 @@ class Store:
     """Tables, outputs, cursors and the run journal under one root folder.
 
     A table is its newest full version plus the patches written since. A merge writes only the keys
-    that it changes, so a small batch costs little however large the table is; once there are more than
-    ``max_patches``, the table is written in full again.
+    that it changes, so a small batch costs little however large the table is; once there are more
+    than ``max_patches``, the table is written in full again.
 
     ``adopted`` gives the paths of existing Parquet tables to start from. They are read in place and
     never changed, and the columns that they lack are null.
@@ -96,6 +96,16 @@ class Store:
         if patches or (full is not None and full == self._adopted.get(table)):
             self.replace(table, self.read(table))
 
+    def superseded(self, table: Table) -> list[str]:
+        """The folders from before the newest full version, which new readers never open.
+
+        The store leaves deleting them to its owner, who knows when the old readers are done.
+        """
+        folder = self._folder(table)
+        paths = [(folder / name).path for name in folder.names()]
+        full, _ = self._versions(table)
+        return paths[: paths.index(full)] if full in paths else []
+
     def runs(self) -> DataFrame:
         """The run log: the runs table and the journal together, each run in its final state."""
         runs, entries = self.read(RUNS), self.journal.entries()

@@ -38,7 +38,8 @@ def stream_sync_register(
     remembers its last change, and a late one applies only if it is that company's newest.
     """
     name = register.table.name
-    changes = changes_after(explode_changes(landing.stream(API_PAGES), register), store.cursors.read(name))
+    landed = explode_changes(landing.stream(API_PAGES), register)
+    changes = changes_after(landed, store.cursors.read(name))
 
     def merge_batch(batch: DataFrame) -> None:
         merge_changes(store, batch, landing.responses(), register)

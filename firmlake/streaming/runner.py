@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.store.scratch import scratch_scope
 from firmlake.store.store import Store
 
 
@@ -29,12 +30,17 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped; without one it
     ends when it has caught up with what has landed.
     """
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            merge_batch(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = working_store(store, stream_name).root / "checkpoint"
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _batch_id: merge_batch(batch))
+        .foreachBatch(process)
         .start()
     )

@@ -30,7 +30,8 @@ settings.load_profile("spark")
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -91,7 +92,7 @@ def stop_at(monkeypatch):
                 raise error("stopped by the test")
             return merge(store, table, *args, **kwargs)
 
-        with monkeypatch.context() as patch, pytest.raises(surfaces_as, match="stopped by the test"):
+        with monkeypatch.context() as patch, pytest.raises(surfaces_as, match="by the test"):
             patch.setattr(Store, "merge", merge_or_stop)
             yield
 

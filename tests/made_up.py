@@ -60,13 +60,20 @@ def _text(body) -> str | None:
 
 
 def entity_doc(org_id: str, name: str = "PRØVE AS", form: str = "AS", **more) -> dict:
-    return {"organisasjonsnummer": org_id, "navn": name, "organisasjonsform": {"kode": form}, **more}
+    return {
+        "organisasjonsnummer": org_id,
+        "navn": name,
+        "organisasjonsform": {"kode": form},
+        **more,
+    }
 
 
 def dump(day: int, *docs) -> list[dict]:
     """The rows of a dump from a day in August 2026."""
     dump_date = date(2026, 8, day)
-    return [{"doc_no": next(_landing_numbers), "dump_date": dump_date, "doc": _text(d)} for d in docs]
+    return [
+        {"doc_no": next(_landing_numbers), "dump_date": dump_date, "doc": _text(d)} for d in docs
+    ]
 
 
 def statement(year: int = 2025, assets=500.0, equity=200.0, debt=300.0, **more) -> dict:
@@ -131,7 +138,10 @@ def feed_page(*changes) -> dict:
 
 
 def search_page(request_id: int, page_no: int, *org_ids: str, total=None, **more) -> dict:
-    body = {"_embedded": {"enheter": list(map(entity_doc, org_ids))}, "page": {"totalElements": total}}
+    body = {
+        "_embedded": {"enheter": list(map(entity_doc, org_ids))},
+        "page": {"totalElements": total},
+    }
     return page("search", body, request_id, page_no, **more)
 
 
@@ -174,5 +184,7 @@ def role(org_id: str, day: date = date(2026, 1, 5), person: str | None = None, *
     }
 
 
-def rate_file(file_id: int, *lines: str, header="BASE_CUR,TIME_PERIOD,OBS_VALUE,UNIT_MULT", when=NOW):
+def rate_file(
+    file_id: int, *lines: str, header="BASE_CUR,TIME_PERIOD,OBS_VALUE,UNIT_MULT", when=NOW
+):
     return {"file_id": file_id, "fetched_at": when, "content": "\n".join([header, *lines])}

@@ -42,12 +42,25 @@ def test_status_works_on_a_new_store(spark, tmp_path, capsys):
 
 def test_all_loads_run_from_downloaded_files(spark, tmp_path, capsys):
     landing = tmp_path / "landing"
-    bodies = {"accounts": statement(), "roles": board("Eva", "Per"), "filing_years": [2023, 2024, 2025]}
-    land(landing, RESPONSES, [response(s, org_id, body) for s, body in bodies.items() for org_id in "12"])
-    docs = [entity_doc("1", form="SA", forretningsadresse={"kommunenummer": "0301"}), entity_doc("2")]
+    bodies = {
+        "accounts": statement(),
+        "roles": board("Eva", "Per"),
+        "filing_years": [2023, 2024, 2025],
+    }
+    land(
+        landing,
+        RESPONSES,
+        [response(s, org_id, body) for s, body in bodies.items() for org_id in "12"],
+    )
+    docs = [
+        entity_doc("1", form="SA", forretningsadresse={"kommunenummer": "0301"}),
+        entity_doc("2"),
+    ]
     for folder in ("entity_dump", "fx_files"):
         (landing / folder).mkdir()
-    (landing / "entity_dump/2026-08-20.json.gz").write_bytes(gzip.compress(json.dumps(docs).encode()))
+    (landing / "entity_dump/2026-08-20.json.gz").write_bytes(
+        gzip.compress(json.dumps(docs).encode())
+    )
     (landing / "fx_files/rates.csv").write_text(rate_file(1, "USD,2026-01-02,10,0")["content"])
     settings = tmp_path / "settings.toml"
     settings.write_text(

@@ -165,7 +165,9 @@ def test_a_sheet_is_flagged_beyond_a_thousandth_of_its_assets(spark):
         (2e6, 5e5, None, None, False),
         (None, 5e5, 1.0, None, False),
     ]
-    sheets = frame(spark, "assets double, equity double, liabilities double", [c[:3] for c in cases])
+    sheets = frame(
+        spark, "assets double, equity double, liabilities double", [c[:3] for c in cases]
+    )
     assert set(values(flag_balance(sheets))) == set(cases)
 
 
@@ -175,7 +177,9 @@ def test_roles_of_persons_and_companies(spark):
     no_middle_name = seat("Per")
     no_middle_name["person"]["navn"]["mellomnavn"] = ""
     firm = {"type": {"kode": ""}, "enhet": {"organisasjonsnummer": "9", "navn": ["TO", "LINJER"]}}
-    body = board(chair, no_middle_name, firm, {"person": {}}, {"person": None, "enhet": {"navn": []}})
+    body = board(
+        chair, no_middle_name, firm, {"person": {}}, {"person": None, "enhet": {"navn": []}}
+    )
     body["rollegrupper"].insert(0, {"roller": []})
     rows = flatten_roles(answered(spark, "roles", body, {}, [], {"rollegrupper": [{}]}))
     columns = ("role_no", "role_type", "is_person", "person_name", "holder_org_id", "holder_name")
@@ -234,8 +238,16 @@ def test_surveys_use_only_the_newest_response(spark):
     sample = frame(spark, SAMPLE, map(sampled, "123"))
     sheet = statement(assets=510.0)
     sheet["egenkapitalGjeld"]["sumEgenkapitalGjeld"] = 503.0
-    groups = [{"type": {"kode": ""}}, {}, *board(seat("A", enhet=None), {"person": None})["rollegrupper"]]
-    bodies = {"accounts": [1, sheet, {}], "roles": {"rollegrupper": groups}, "filing_years": [9, "2020"]}
+    groups = [
+        {"type": {"kode": ""}},
+        {},
+        *board(seat("A", enhet=None), {"person": None})["rollegrupper"],
+    ]
+    bodies = {
+        "accounts": [1, sheet, {}],
+        "roles": {"rollegrupper": groups},
+        "filing_years": [9, "2020"],
+    }
     landed = [response(source, org_id, body) for source, body in bodies.items() for org_id in "12"]
     landed += [response(source, "2", when=at(1), code=500) for source in bodies]
     responses = frame(spark, RESPONSES, landed)

@@ -96,7 +96,9 @@ def test_a_sync_deletes_revives_and_continues_from_its_cursor(spark, store):
     pages += [feed_page(change(14, "2", "Sletting"), change(15, "3", "Sletting"), change(16, None))]
 
     def sync() -> list[tuple]:
-        register.sync_register(store, frame(spark, API_PAGES, pages), frame(spark, RESPONSES, lookups))
+        register.sync_register(
+            store, frame(spark, API_PAGES, pages), frame(spark, RESPONSES, lookups)
+        )
         columns = ("org_id", "name", "employees", "last_update_id", "deleted_on")
         return values(store.read(ENTITIES), *columns)
 
@@ -135,7 +137,11 @@ def test_workplaces_follow_their_own_feed_and_link_to_their_company(spark, store
         frame(spark, RESPONSES, [response("sub_entities", "13", docs[3])]),
         NOW,
     )
-    assert values(linked, "org_id", "parent_name") == [("11", "MOR AS"), ("13", "MOR AS"), ("21", None)]
+    assert values(linked, "org_id", "parent_name") == [
+        ("11", "MOR AS"),
+        ("13", "MOR AS"),
+        ("21", None),
+    ]
     assert (store.cursors.read("sub_entities"), store.cursors.read("entities")) == (2, None)
 
 
@@ -228,7 +234,11 @@ def test_a_shorter_year_list_removes_years_but_an_empty_one_does_not(spark, stor
     lists = [("1", ["2024", 2024, "x"], 0), ("1", [], 1), ("2", [], 0), ("3", ["2024"], 0)]
     landed = [response("filing_years", org_id, years, at(hour)) for org_id, years, hour in lists]
     harvest(store, frame(spark, RESPONSES, landed), "filing_years", NOW)
-    assert values(store.read(FILING_YEARS)) == [("1", 2024, NOW), ("2", 2011, at(-9)), ("3", 2011, at(9))]
+    assert values(store.read(FILING_YEARS)) == [
+        ("1", 2024, NOW),
+        ("2", 2011, at(-9)),
+        ("3", 2011, at(9)),
+    ]
 
 
 def test_closing_runs_again_adds_none(spark, store):
@@ -252,7 +262,12 @@ def test_rates_accumulate_and_old_or_bad_files_change_nothing(spark, store):
     for files in (first, later):
         load_fx_rates(store, frame(spark, FX_FILES, files))
     assert values(store.read(FX_RATES), "rate") == [9.0, 10.0, 12.0]
-    assert logged(store, "status", "rows_written") == [("ok", 2), ("ok", 2), ("ok", 1), ("failed", 0)]
+    assert logged(store, "status", "rows_written") == [
+        ("ok", 2),
+        ("ok", 2),
+        ("ok", 1),
+        ("failed", 0),
+    ]
 
 
 def test_all_loads_equal_their_sql_in_turn_also_after_a_stop(spark, data_root, stop_at):
@@ -298,6 +313,9 @@ def test_the_accounts_survey_lists_errors_and_sizes(spark, store):
     read = store.outputs.read
     errors = read("accounts_http_errors", "org_id string, stratum string, http_error int")
     assert values(errors) == [("2", "as-0", 429)]
-    assert values(read("statements_per_company", "statements int, companies int")) == [(0, 2), (2, 1)]
+    assert values(read("statements_per_company", "statements int, companies int")) == [
+        (0, 2),
+        (2, 1),
+    ]
     paths = read("accounts_paths", "kind string, path string, documents long, share double")
     assert values(paths, "path", "share") == [("id", 0.5)]

@@ -42,7 +42,10 @@ def test_staff_estimates_beat_the_median_on_held_out_companies(data):
 
 @pytest.mark.parametrize(
     ("model", "label", "forged", "prediction"),
-    [(score_distress, "bankrupt", True, "score"), (estimate_employees, "employees", 10**6, "estimate")],
+    [
+        (score_distress, "bankrupt", True, "score"),
+        (estimate_employees, "employees", 10**6, "estimate"),
+    ],
 )
 def test_held_out_labels_change_no_prediction(data, model, label, forged, prediction):
     tampered = F.when(F.col("org_id").rlike("[012]$"), forged).otherwise(F.col(label))
@@ -54,17 +57,34 @@ def test_held_out_labels_change_no_prediction(data, model, label, forged, predic
 
 
 def test_with_nothing_to_learn_from_every_prediction_is_zero(spark, store):
-    companies = [company("10", bankrupt=True, employees=9), company("15"), company("16", employees=-1)]
+    companies = [
+        company("10", bankrupt=True, employees=9),
+        company("15"),
+        company("16", employees=-1),
+    ]
     entities = frame(spark, ENTITIES, [*companies, company("17")])
-    rows = [figures("10", revenue=5.0), figures("15"), figures("16"), figures("17", accounts_type="KONSERN")]
+    rows = [
+        figures("10", revenue=5.0),
+        figures("15"),
+        figures("16"),
+        figures("17", accounts_type="KONSERN"),
+    ]
     accounts = frame(spark, ACCOUNTS, rows)
     assert values(models.score_distress(store.outputs, entities, accounts), "score") == [0.0] * 3
-    assert values(models.estimate_employees(store.outputs, entities, accounts), "estimate") == [0.0] * 3
+    assert values(
+        models.estimate_employees(store.outputs, entities, accounts), "estimate"
+    ) == [0.0] * 3
 
 
 def test_companies_without_any_figure_are_still_predicted(spark):
     companies = [company(f"{n}5", bankrupt=n == 1, employees=n) for n in range(4)]
     entities = frame(spark, ENTITIES, companies)
-    accounts = frame(spark, ACCOUNTS, [figures(each["org_id"], currency=None) for each in companies])
-    assert values(score_distress(entities, accounts), "score") == [pytest.approx(0.25, abs=1e-3)] * 4
-    assert all(0 < guess < 3 for guess in values(estimate_employees(entities, accounts), "estimate"))
+    accounts = frame(
+        spark, ACCOUNTS, [figures(each["org_id"], currency=None) for each in companies]
+    )
+    assert values(score_distress(entities, accounts), "score") == [
+        pytest.approx(0.25, abs=1e-3)
+    ] * 4
+    assert all(
+        0 < guess < 3 for guess in values(estimate_employees(entities, accounts), "estimate")
+    )

@@ -70,9 +70,10 @@ def paths_by_recursion(value, prefix: str = "", top: bool = True) -> set[str]:
     return set() if top else {prefix}
 
 
+JSON_KEYS = st.sampled_from(["a", "B.c", ""])
 JSON_VALUES = st.recursive(
     st.sampled_from([None, 1, "x", [], {}]),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["a", "B.c", ""]), inner),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(JSON_KEYS, inner),
     max_leaves=12,
 )
 
@@ -98,11 +99,19 @@ def test_json_paths_of_empty_deep_and_unreadable_documents(spark):
         '{"a":1} 2': [],
     }
     docs = frame(spark, "text string, doc string", [(text, text) for text in cases])
-    assert values(json_key_paths(docs)) == sorted((t, p) for t, paths in cases.items() for p in paths)
+    assert values(json_key_paths(docs)) == sorted(
+        (t, p) for t, paths in cases.items() for p in paths
+    )
 
 
 def test_coverage_counts_readable_documents_even_without_paths(spark):
-    docs = [("x", '{"a":[{"b":null},{"b":1}]}'), ("x", "{}"), ("x", "{"), ("y", '{"a":1}'), ("z", None)]
+    docs = [
+        ("x", '{"a":[{"b":null},{"b":1}]}'),
+        ("x", "{}"),
+        ("x", "{"),
+        ("y", '{"a":1}'),
+        ("z", None),
+    ]
     coverage = json_path_coverage(frame(spark, "kind string, doc string", docs))
     assert values(coverage) == [("x", "a[].b", 1, 0.5), ("y", "a", 1, 1.0)]
 
@@ -148,7 +157,9 @@ def test_links_equal_a_comparison_of_all_names(spark, random):
         wanted = words_of(re.sub(r"( plc)?( S\.A\.)?( ASA)?$", "", issuer))
         found = [number for number in names if wanted and wanted <= words_of(names[number])]
         exact = [number for number in found if names[number].lower() == issuer.lower()]
-        expected.append((ticker, min(len(found), 5), bool(exact), min(exact or found, default=None)))
+        expected.append(
+            (ticker, min(len(found), 5), bool(exact), min(exact or found, default=None))
+        )
     links = link_issuers(
         frame(spark, "ticker string, issuer_name string", issuers),
         frame(spark, ENTITIES, [company(*each) for each in names.items()]),
@@ -157,8 +168,12 @@ def test_links_equal_a_comparison_of_all_names(spark, random):
 
 
 def test_an_asof_join_never_looks_ahead(spark):
-    left = frame(spark, "key string, day int", [("a", day) for day in (None, 1, 2, 3, 9)] + [("b", 9)])
-    right = frame(spark, "key string, since int, value int", [("a", 2, 20), ("a", 4, None), ("a", None, 0)])
+    left = frame(
+        spark, "key string, day int", [("a", day) for day in (None, 1, 2, 3, 9)] + [("b", 9)]
+    )
+    right = frame(
+        spark, "key string, since int, value int", [("a", 2, 20), ("a", 4, None), ("a", None, 0)]
+    )
     assert values(asof_join(left, right, "key", at="day", since="since")) == [
         ("a", None, None, None),
         ("a", 1, None, None),
@@ -210,8 +225,14 @@ def test_a_wide_price_table_becomes_long(spark):
     tickers, day = ["A.OL", "B"], date(2026, 1, 2)
     fields = ("open", "high", "low", "close", "volume")
     columns = ", ".join(f"`{ticker}_{field}` double" for ticker in tickers for field in fields)
-    wide = frame(spark, f"trade_date date, {columns}", [{"trade_date": day, "A.OL_close": 2.0, "B_open": 1.0}])
-    assert values(wide_prices_to_long(wide, tickers)) == [("A.OL", day, None, None, None, 2.0, None)]
+    wide = frame(
+        spark,
+        f"trade_date date, {columns}",
+        [{"trade_date": day, "A.OL_close": 2.0, "B_open": 1.0}],
+    )
+    assert values(wide_prices_to_long(wide, tickers)) == [
+        ("A.OL", day, None, None, None, 2.0, None)
+    ]
 
 
 def test_weekdays_are_counted_for_every_start_and_length(spark):
@@ -235,7 +256,9 @@ def test_weekdays_are_counted_for_every_start_and_length(spark):
 )
 def test_local_times_and_utc_dates_ignore_the_session_zone(spark, moment, in_oslo):
     rows = frame(spark, "at timestamp", [(moment,), (None,)])
-    found = rows.select(local_minute("at", "Europe/Oslo").alias("text"), utc_date("at").alias("day"))
+    found = rows.select(
+        local_minute("at", "Europe/Oslo").alias("text"), utc_date("at").alias("day")
+    )
     assert values(found) == [(None, None), (in_oslo, moment.date())]
 
 

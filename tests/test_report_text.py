@@ -22,7 +22,9 @@ def test_amounts_are_read_in_their_usual_spellings(spark):
         "ukjent": None,
     }
     pages = [report_page(text, 2015, "2015", f"Årsresultat\t{text}") for text in cases]
-    found = values(extract_report_figures(frame(spark, REPORT_PAGES, pages)), "org_id", "net_profit")
+    found = values(
+        extract_report_figures(frame(spark, REPORT_PAGES, pages)), "org_id", "net_profit"
+    )
     assert dict(found) == {text: amount for text, amount in cases.items() if amount is not None}
 
 
@@ -41,7 +43,12 @@ def test_each_page_says_its_unit_and_currency(spark):
 
 def test_misread_captions_match_but_similar_ones_do_not(spark):
     lines = ["Sum driftskostnader  1", "Sum egenkapital og gjeld  2", "Sum kortsiktig gjeld  3"]
-    lines += ["Surn driftsinntckter  4  10", "SUM EGENKAPITAL  20", "Sum gjeid  30", "Sum eiendeler"]
+    lines += [
+        "Surn driftsinntckter  4  10",
+        "SUM EGENKAPITAL  20",
+        "Sum gjeid  30",
+        "Sum eiendeler",
+    ]
     pages = [
         report_page("1", 2015, "Note  2015", *lines),
         report_page("1", 2015, "Sum eiendeler  99", page_no=1),
@@ -66,7 +73,11 @@ def test_the_comparison_column_fills_only_what_is_missing(spark):
 
 def test_only_missing_years_that_add_up_enter_the_history(spark, store):
     store.replace(ACCOUNTS, frame(spark, ACCOUNTS, [figures("1", 2016, assets=61.0)]))
-    lines = ["Sum eiendeler  60  50  90  30", "Sum egenkapital  10  10  10  ?", "Sum gjeld  50  40  30  20"]
+    lines = [
+        "Sum eiendeler  60  50  90  30",
+        "Sum egenkapital  10  10  10  ?",
+        "Sum gjeld  50  40  30  20",
+    ]
     pages = frame(spark, REPORT_PAGES, [report_page("1", 2016, "2016  2015  2014  2013", *lines)])
     assert extend_accounts_from_reports(store, pages).count() == 4
     assert values(store.read(ACCOUNTS), "fiscal_year", "assets") == [(2015, 50.0), (2016, 61.0)]

@@ -72,7 +72,9 @@ def test_a_dump_file_needs_a_date(spark, tmp_path):
 
 def test_records_may_land_as_json_lines_or_not_at_all(spark, tmp_path):
     row = response("roles", "007", {"rollegrupper": []})
-    write_file(tmp_path, "responses/night-1.jsonl", json.dumps(row, default=lambda t: t.isoformat()))
+    write_file(
+        tmp_path, "responses/night-1.jsonl", json.dumps(row, default=lambda t: t.isoformat())
+    )
     landing = Landing(spark, str(tmp_path))
     assert values(landing.responses(), *row) == [tuple(row.values())]
     assert landing.pages().isEmpty()
@@ -80,7 +82,8 @@ def test_records_may_land_as_json_lines_or_not_at_all(spark, tmp_path):
 
 def test_rate_files_are_read_by_their_own_header(spark, tmp_path):
     files = {
-        "b.csv": 'Label,unit_mult,OBS_VALUE,Time_Period,BASE_CUR\n"a, ""b""\nc",2,95.5,2026-01-02,SEK\n',
+        "b.csv": 'Label,unit_mult,OBS_VALUE,Time_Period,BASE_CUR\n'
+        '"a, ""b""\nc",2,95.5,2026-01-02,SEK\n',
         "a.csv": '\N{BYTE ORDER MARK}"BASE_CUR";TIME_PERIOD;OBS_VALUE;Note;UNIT_MULT\r\n\r\n'
         '"USD";"2026-01-02";"10";5" tall;\r\nSEK;2026-01-02;96;a,b;2\r\nUSD;2026-01-02;11;;""',
     }
@@ -98,7 +101,9 @@ def test_one_bad_line_or_a_missing_column_rejects_a_rate_file(spark):
     bad_lines += ["USD,2026-01-05,,0", "USD,2026-01-05,NaN,0", "USD,2026-01-05,1,x"]
     files = [rate_file(1, good), rate_file(2)]
     files += [rate_file(3, "USD,2026-01-02,10", header="BASE_CUR,TIME_PERIOD,OBS_VALUE")]
-    files += [rate_file(4, header=""), *(rate_file(5 + n, good, bad) for n, bad in enumerate(bad_lines))]
+    files += [
+        rate_file(4, header=""), *(rate_file(5 + n, good, bad) for n, bad in enumerate(bad_lines))
+    ]
     verdicts = values(parse_rate_files(frame(spark, FX_FILES, files)), "file_id", "accepted")
     assert verdicts == [(file["file_id"], file["file_id"] <= 2) for file in files]
 

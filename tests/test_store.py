@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmlake.errors import JobError
+from firmlake.jobs.common import side_by_side
 from firmlake.jobs.exports import export_table
 from firmlake.jobs.loads import check_store, init_store
 from firmlake.operators.merge import insert_missing, upsert
 from firmlake.store.journal import RunResult
-from firmlake.store.scratch import materialize
+from firmlake.store.scratch import materialize, scratch_scope
 from firmlake.store.store import Store
 from firmlake.tables import ALL_TABLES, COUNTIES, ROLES, SAMPLE, SOURCES
 from tests.made_up import frame, land, records, role, sampled, values
@@ -83,6 +84,7 @@ def test_merges_replace_whole_keys_across_patches_and_compaction(spark, tmp_path
         assert values(store.read(ROLES)) == values(frame(spark, ROLES, rows_of(expected)))
     kinds = [path.name[9:] for path in sorted((tmp_path / "store/tables/roles").iterdir())]
     assert kinds == ["patch"] * 4 + ["full", "patch"]
+    assert [path[-7:] for path in store.superseded(ROLES)] == [f"{n}-patch" for n in range(1, 5)]
     assert sorted(adopted.iterdir()) == adopted_files
 
 
@@ -91,7 +93,9 @@ def test_init_can_be_repeated_and_keeps_data(spark, store):
     store.merge(SAMPLE, frame(spark, SAMPLE, [sampled("1")]))
     init_store(store)
     assert all(store.exists(table) for table in ALL_TABLES)
-    assert [store.read(table).count() for table in (SOURCES, COUNTIES, SAMPLE, ROLES)] == [6, 17, 1, 0]
+    assert [
+        store.read(table).count() for table in (SOURCES, COUNTIES, SAMPLE, ROLES)
+    ] == [6, 17, 1, 0]
 
 
 def test_check_finds_repeated_keys_and_missing_values(spark, store):
@@ -127,9 +131,10 @@ def test_runs_are_logged_as_running_and_then_by_how_they_end(store):
 
 AWKWARD_TEXTS = [None, "", " ", "007", '""', '"', "\\", '\\"', "a,b;c", "#x", "null", "\\N", " ø "]
 AWKWARD_TEXTS += ["a\nb", "a\r\nb", "\r", "a\r", "\n", "\t", '"\0', "\N{BYTE ORDER MARK}", "😀"]
+CHARACTERS = st.sampled_from('a" ,\\\n\r#\t\0') | st.characters(codec="utf-8")
 
 
-@given(st.lists(st.text(st.sampled_from('a" ,\\\n\r#\t\0') | st.characters(codec="utf-8")), min_size=40))
+@given(st.lists(st.text(CHARACTERS), min_size=40))
 def test_exports_read_back_exactly_and_replace_earlier_ones(spark, store, texts):
     moment = datetime(2026, 3, 8, 10, 30, 0, 123_456, tzinfo=UTC)
     rows = [(text, moment, date(1801, 2, 3), 0.1, False, text) for text in AWKWARD_TEXTS + texts]
@@ -146,10 +151,15 @@ def test_reading_an_unpublished_output_is_an_error(store):
         store.outputs.read("nothing", "a int")
 
 
-def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
+def test_intermediate_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     rows = materialize(session.range(3))
     assert values(rows, "id") == [0, 1, 2]
     assert all(str(tmp_path) in path for path in rows.inputFiles())
+    with scratch_scope():
+        side_by_side(session, lambda: materialize(rows), lambda: materialize(rows))
+        assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 1
+    assert rows.count() == 3

@@ -47,7 +47,9 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(
         pq.write_table(pq.read_table(folder / "responses.parquet"), tmp_path / "responses.parquet")
 
     def land_part(number: int) -> None:
-        pq.write_table(rows.take(order[number::3]), tmp_path / f"{streamed}.parquet/{number}.parquet")
+        pq.write_table(
+            rows.take(order[number::3]), tmp_path / f"{streamed}.parquet/{number}.parquet"
+        )
 
     store = Dataset(spark, str(folder)).store_at_feed_cursor()
     file_by_file = Landing(spark, str(tmp_path), batch_bytes=1)
@@ -80,7 +82,9 @@ def after_each(store, folder, start, table, columns, *batches) -> list[list]:
 
 
 def test_a_late_success_cancels_only_the_failures_before_it(spark, store, tmp_path):
-    store.replace(FETCH_STATUS, frame(spark, FETCH_STATUS, [status("1", "roles", "failed", failures=1)]))
+    store.replace(
+        FETCH_STATUS, frame(spark, FETCH_STATUS, [status("1", "roles", "failed", failures=1)])
+    )
 
     def outcomes(code: int, *hours: int) -> list[dict]:
         return [response("roles", "1", when=at(hour), code=code) for hour in hours]
@@ -96,7 +100,9 @@ def test_a_late_success_cancels_only_the_failures_before_it(spark, store, tmp_pa
 
 def test_the_landing_number_breaks_a_tie_across_batches(store, tmp_path):
     lower, higher = (response("accounts", "1", statement(assets=amount)) for amount in (1.0, 2.0))
-    states = after_each(store, tmp_path, stream_accounts_upsert, ACCOUNTS, ["assets"], [higher], [lower])
+    states = after_each(
+        store, tmp_path, stream_accounts_upsert, ACCOUNTS, ["assets"], [higher], [lower]
+    )
     assert states == [[2.0], [2.0]]
 
 
