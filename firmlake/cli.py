@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.config import Settings
 from firmlake.errors import JobError
 from firmlake.jobs import (
+    analyses,
     dashboard,
     exports,
     harvest,
@@ -52,9 +53,11 @@ _ARGUMENTS = {
     "table": {"choices": _TABLES},
     "statement": {"help": "Spark SQL over the tables and views"},
     "name": {"help": "one of the names that the command 'queries' lists"},
+    "report": {"help": "a dashboard report or an analysis; a wrong name lists them"},
     "data_dir": {"help": "a folder of landed and stored tables"},
     "--reload": {"action": "store_true", "help": "also read dumps that were loaded before"},
     "--cursor": {"type": int, "help": "first move the cursor to this update id"},
+    "--report-changes": {"action": "store_true", "help": "publish what changed in the register"},
     "--extend": {"action": "store_true", "help": "add to the sample instead of replacing it"},
     "--force": {"action": "store_true", "help": "treat every sampled company as due"},
     "--limit": {"type": int, "help": "only the first N due companies, by number"},
@@ -110,18 +113,24 @@ def _init(call: Invocation) -> None:
     loads.init_store(call.store)
 
 
-@_command("register", "--reload")
+@_command("register", "--reload", "--report-changes")
 def _register(call: Invocation) -> None:
     """Replace the register with the newest sound dump."""
-    after = None if call.args.reload else register.loaded_dump_date(call.store)
-    register.load_register(call.store, call.landing.dumps(after=after), call.args.now)
+    store, before = call.store, call.store.read(ENTITIES)
+    loaded = None if call.args.reload else register.loaded_dump_date(store)
+    register.load_register(store, call.landing.dumps(after=loaded), call.args.now)
+    if call.args.report_changes:
+        analyses.publish_register_changes(store.outputs, before, store.read(ENTITIES))
 
 
-@_command("sync", "--cursor")
+@_command("sync", "--cursor", "--report-changes")
 def _sync(call: Invocation) -> None:
     """Apply the change feed to the register, from the saved cursor on."""
-    call.store.cursors.advance(ENTITIES.name, call.args.cursor)
-    register.sync_register(call.store, call.landing.pages(), call.landing.responses())
+    store, before = call.store, call.store.read(ENTITIES)
+    store.cursors.advance(ENTITIES.name, call.args.cursor)
+    register.sync_register(store, call.landing.pages(), call.landing.responses())
+    if call.args.report_changes:
+        analyses.publish_register_changes(store.outputs, before, store.read(ENTITIES))
 
 
 @_command("workplaces")
@@ -209,6 +218,18 @@ def _dashboard(call: Invocation) -> None:
     call.show(dashboard.publish_dashboard(data, call.store.outputs, today))
 
 
+@_command("report", "report")
+def _report(call: Invocation) -> None:
+    """Publish and show one report or analysis."""
+    data, name = Snapshot.of(call.store), call.args.report
+    reports = analyses.analyses(data, call.landing)
+    for page in dashboard.dashboard_pages(data, call.args.now.date()).values():
+        reports |= page
+    if name not in reports:
+        raise JobError(f"there is no report called {name}; choose from {', '.join(reports)}")
+    call.show(call.store.outputs.publish(name, reports[name]()).rows)
+
+
 @_command("survey")
 def _survey(call: Invocation) -> None:
     """Publish extracts that show what each source really delivers."""

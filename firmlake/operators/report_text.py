@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.accounts import COMPANY_ACCOUNTS, flag_balance
+from firmlake.operators.merge import latest_per_key
 from firmlake.operators.rates import HOME_CURRENCY
 
 # The captions of the totals in the standard Norwegian income statement and balance sheet.
@@ -26,7 +27,7 @@ _CHARACTERS_PER_ERROR = 6
 # The letters that OCR takes digits for, and the digits that they stand for.
 _MISREAD_DIGITS = ("OoIl|SB", "0011158")
 
-_COLUMN_GAP = r"\s*\t\s*|\s{2,}"
+_COLUMN_GAP = r"\s{2,}|\t"
 _YEAR_HEADING = r"(?im)^\h*(?:note\h+)?((?:(?:19|20)\d\d\b\h*)+)$"
 _UNIT_NOTE = r"(?i)\b(?:bel.p|tall) i\b(.*)"
 
@@ -36,72 +37,88 @@ def extract_report_figures(pages: DataFrame) -> DataFrame:
 
     A report also shows the year before for comparison. That column supplies years that have no
     report, and figures that are illegible in a year's own report, which otherwise goes first.
-    A figure that cannot be read is null; one that is misread usually shows in ``balance_flag``.
+    Amounts in different currencies are never mixed. A figure that cannot be read is null, and one
+    that is misread usually shows in ``balance_flag``.
     """
-    precedence = F.struct("report_year", "page_no", "line_no")
+    place = F.when(F.isnotnull("amount"), F.col("place"))
 
     def first_reading(figure: str) -> Column:
-        return F.min_by("amount", F.when(F.col("figure") == figure, precedence)).alias(figure)
+        return F.min_by("amount", F.when(F.col("figure") == figure, place)).alias(figure)
 
-    statements = (
+    per_currency = (
         _readings(pages)
-        .groupBy("org_id", "fiscal_year")
+        .groupBy(
+            "org_id", "fiscal_year", F.lit(COMPANY_ACCOUNTS).alias("accounts_type"), "currency"
+        )
         .agg(
-            F.lit(COMPANY_ACCOUNTS).alias("accounts_type"),
-            F.min_by("currency", precedence).alias("currency"),
             *map(first_reading, CAPTIONS),
             F.max("fetched_at").alias("fetched_at"),
+            F.max(-place).alias("precedence"),
         )
+        .where(F.isnotnull("precedence"))
     )
-    return flag_balance(statements)
+    statements = latest_per_key(per_currency, ["org_id", "fiscal_year"], ["precedence", "currency"])
+    return flag_balance(statements.drop("precedence"))
 
 
 def _readings(pages: DataFrame) -> DataFrame:
-    """One row per legible amount that stands under a year and beside a known caption."""
+    """One row per cell that stands under a year and beside a known caption.
+
+    ``place`` orders the cells by report, page and line.
+    """
     heading = F.regexp_extract("text", _YEAR_HEADING, 1)
-    unit_note = F.regexp_extract("text", _UNIT_NOTE, 1)
+    unit_note = F.col("unit_note")
     currency = F.nullif(F.regexp_extract(unit_note, r"\b[TM]?([A-Z]{3})\b", 1), F.lit(""))
     scale = (
         F.when(unit_note.rlike(r"(?i:mill)|\bM[A-Z]{3}\b"), 1e6)
         .when(unit_note.rlike(r"(?i:tusen)|1\h?000|\bT[A-Z]{3}\b"), 1e3)
         .otherwise(1.0)
     )
-    tables = pages.select(
-        "org_id",
-        F.col("fiscal_year").alias("report_year"),
-        "page_no",
-        "fetched_at",
+    layout = F.struct(
         F.regexp_extract_all(heading, F.lit(r"\d{4}"), 0).cast("array<int>").alias("years"),
         F.coalesce(currency, F.lit(HOME_CURRENCY)).alias("currency"),
         scale.alias("scale"),
-        F.split("text", r"\R").alias("lines"),
     )
-    # The amounts are the last cells of a line; a reference to a note may come before them.
-    cell = F.get("cells", F.size("cells") - F.size("years") + F.col("column"))
-    years_to_read = F.when(F.isnotnull("figure"), F.col("years"))
+    # The amounts are the last cells of a line; the number of a note may come before them.
+    cell = F.expr("get(cells, size(cells) - size(years) + year_no)")
     return (
-        tables.select("*", F.posexplode("lines").alias("line_no", "line"))
+        pages.withColumn("unit_note", F.regexp_extract("text", _UNIT_NOTE, 1))
+        # A generator, so that a page's layout is worked out once rather than for each of its lines.
+        .select("*", F.inline(F.array(layout)))
+        .select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
         .withColumn("cells", F.split(F.trim("line"), _COLUMN_GAP))
         .withColumn("figure", F.when(F.size("cells") > F.size("years"), _figure(F.col("cells")[0])))
-        .select("*", F.posexplode(years_to_read).alias("column", "fiscal_year"))
-        .withColumn("amount", _amount(cell) * F.col("scale"))
-        .where(F.isnotnull("amount"))
+        .selectExpr("*", "posexplode(if(figure is null, null, years)) as (year_no, year)")
+        .select(
+            "org_id",
+            F.col("year").alias("fiscal_year"),
+            "currency",
+            "figure",
+            (_amount(cell) * F.col("scale")).alias("amount"),
+            F.expr("(fiscal_year * 100000L + page_no) * 10000 + line_no").alias("place"),
+            "fetched_at",
+        )
     )
 
 
 def _figure(caption: Column) -> Column:
     """The figure whose caption this is, allowing for misread characters; null if there is none."""
+    known = {text.lower(): figure for figure, text in CAPTIONS.items()}
+    read = F.lower(caption)
 
     def resembles(text: str) -> Column:
-        allowed = len(text) // _CHARACTERS_PER_ERROR
-        return F.levenshtein(F.lower(caption), F.lit(text.lower()), allowed) >= 0
+        return F.levenshtein(read, F.lit(text), len(text) // _CHARACTERS_PER_ERROR) >= 0
 
-    return F.coalesce(*(F.when(resembles(text), figure) for figure, text in CAPTIONS.items()))
+    return F.coalesce(
+        *(F.when(read == text, figure) for text, figure in known.items()),
+        *(F.when(resembles(text), figure) for text, figure in known.items()),
+    )
 
 
 def _amount(cell: Column) -> Column:
     """A number written like ``1 234,5``, ``-1.234`` or, for a loss, ``(1 234)``; else null."""
-    signed = F.regexp_replace(F.translate(cell, *_MISREAD_DIGITS), r"^\((.*)\)$|^[−–]", "-$1")
-    well_formed = signed.rlike(r"^-?(\d+|\d{1,3}([\h.]\d{3})+)(,\d+)?$")
-    plain = F.translate(F.regexp_replace(signed, r"[\h.]", ""), ",", ".")
-    return F.when(well_formed, plain.cast("double"))
+    number = r"^[-−–(]?((?:\d+|\d{1,3}(?:[\h.]\d{3})+)(?:,\d+)?)\)?$"
+    digits = F.regexp_extract(F.translate(cell, *_MISREAD_DIGITS), number, 1)
+    plain = F.replace(F.regexp_replace(digits, r"[\h.]", ""), F.lit(","), F.lit("."))
+    is_negative = F.left(cell, F.lit(1)).isin(*"-−–(")
+    return plain.try_cast("double") * F.when(is_negative, -1).otherwise(1)

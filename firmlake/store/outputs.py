@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from firmlake.errors import JobError
-from firmlake.operators.frames import measured
 from firmlake.store.location import Location
-from firmlake.store.versions import complete_versions, next_version
+from firmlake.store.versions import complete_versions, label_of, write_version
 
 _TEXT_FILES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "lineSep": "\n"}
 
@@ -47,10 +46,9 @@ class Outputs:
         """Write ``rows`` as the new content of ``name``. Format ``text`` takes a single column."""
         if file_format not in _OPTIONS:
             raise ValueError(f"unknown format {file_format!r}; choose from {sorted(_OPTIONS)}")
-        rows, observation = measured(rows, **measures)
-        version = next_version(self._folder / name, file_format)
-        rows.write.save(version.path, file_format, **_OPTIONS[file_format])
-        return Published(_read(version, rows.schema), observation.get)
+        options = {"format": file_format, **_OPTIONS[file_format]}
+        measured = write_version(self._folder / name, file_format, rows, measures, **options)
+        return Published(self.read(name, rows.schema), measured)
 
     def location(self, name: str) -> Location:
         """The folder that holds the current files of ``name``."""
@@ -60,16 +58,11 @@ class Outputs:
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The current content of ``name``, in whichever format it was published."""
-        return _read(self.location(name), schema)
-
-
-def _read(version: Location, schema: StructType | str) -> DataFrame:
-    file_format = version.name.partition("-")[2]
-    options = dict(_OPTIONS[file_format])
-    if file_format == "csv":
-        # Null is written as nothing and empty text as "". The reader only keeps the two apart if
-        # its own spelling of null is something else, so it gets one that no value can have.
-        options.update(multiLine="true", nullValue=uuid.uuid4().hex)
-    if file_format == "text":
-        schema = None
-    return version.spark.read.load(version.path, file_format, schema, **options)
+        version = self.location(name)
+        file_format = label_of(version)
+        options = dict(_OPTIONS[file_format])
+        if file_format == "csv":
+            # Null is written as nothing and empty text as "". The reader only keeps the two apart
+            # if its own spelling of null is something else, so it gets one that no value can have.
+            options.update(multiLine="true", nullValue=uuid.uuid4().hex)
+        return version.spark.read.load(version.path, file_format, schema, **options)

@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.operators.frames import empty_frame, measured, union_all
+from firmlake.operators.frames import empty_frame, union_all
 from firmlake.operators.merge import latest_per_key, replace_keys
 from firmlake.session import apply_job_defaults
 from firmlake.store.cursors import Cursors
 from firmlake.store.journal import Journal
 from firmlake.store.location import Location
 from firmlake.store.outputs import Outputs
-from firmlake.store.versions import SUCCESS_MARKER, complete_versions, next_version
+from firmlake.store.versions import complete_versions, label_of, write_empty_version, write_version
 from firmlake.tables import RUNS, Table
 
 
@@ -46,28 +46,26 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, written or adopted."""
-        return any(self._versions(table))
+        return table in self._adopted or any(complete_versions(self._folder(table)))
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists(table):
-            next_version(self._folder(table), "full").add_file(SUCCESS_MARKER)
+            write_empty_version(self._folder(table), "empty")
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, empty if it does not exist. Later writes do not show in it."""
         full, patches = self._versions(table)
         if full is None:
-            rows = empty_frame(self.spark, table.columns)
-        else:
-            rows = self.spark.read.schema(table.schema).parquet(full).select(*table.columns)
+            return empty_frame(self.spark, table.columns)
+        rows = self.spark.read.schema(table.schema).parquet(full).selectExpr(*table.columns)
         return self._patched(table, rows, patches) if patches else rows
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace every row and return the new number. If the write fails, the old rows stay."""
-        rows, written = measured(rows.select(*table.columns))
-        version = next_version(self._folder(table), "full")
-        rows.write.parquet(version.path, partitionBy=table.dated_by)
-        return written.get["rows"]
+        rows = rows.select(*table.columns)
+        options = {"format": "parquet", "partitionBy": table.dated_by}
+        return write_version(self._folder(table), "full", rows, {}, **options)["rows"]
 
     def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> int:
         """Replace the stored rows of some keys with ``rows``, whole or not at all.
@@ -78,22 +76,22 @@ class Store:
         if table.unique != (keys is None):
             raise ValueError("give keys if, and only if, the table's key is not unique")
         full, patches = self._versions(table)
-        if full is None and not patches:
+        if full is None:
             return self.replace(table, rows)
-        patch = rows.select(*table.columns, F.lit(True).alias("_is_row"))
+        patch = rows.selectExpr(*table.columns, "true as _is_row")
         if keys is not None:
-            markers = keys.select(*table.key, F.lit(False).alias("_is_row"))
+            markers = keys.selectExpr(*table.key, "false as _is_row")
             patch = patch.unionByName(markers, allowMissingColumns=True)
-        patch, written = measured(patch, merged=F.count_if("_is_row"))
-        patch.write.parquet(next_version(self._folder(table), "patch").path)
+        merged = {"merged": F.count_if("_is_row")}
+        written = write_version(self._folder(table), "patch", patch, merged, format="parquet")
         if len(patches) >= self._max_patches:
             self.compact(table)
-        return written.get["merged"]
+        return written["merged"]
 
     def compact(self, table: Table) -> None:
         """Write the table in full if it has patches or is only adopted."""
         full, patches = self._versions(table)
-        if patches or (full is not None and full == self._adopted.get(table)):
+        if patches or full in self._adopted.values():
             self.replace(table, self.read(table))
 
     def superseded(self, table: Table) -> list[str]:
@@ -120,9 +118,11 @@ class Store:
         """The path of the newest full version, and those of the later patches, oldest first."""
         patches: list[str] = []
         for version in complete_versions(self._folder(table)):
-            if version.name.endswith("-full"):
-                return version.path, patches
-            patches.insert(0, version.path)
+            match label_of(version):
+                case "full":
+                    return version.path, patches
+                case "patch":
+                    patches.insert(0, version.path)
         return self._adopted.get(table), patches
 
     def _patched(self, table: Table, base: DataFrame, paths: list[str]) -> DataFrame:

@@ -6,27 +6,55 @@ changes nothing, and a job may read the very table that it is replacing. There i
 folder at a time, and any number of readers.
 """
 
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
-from firmlake.store.location import Location
+from pyspark.sql import Column, DataFrame
 
-SUCCESS_MARKER = "_SUCCESS"
-_VERSION_NAME = re.compile(r"\d{8}-\w+")
+from firmlake.operators.frames import measured
+from firmlake.store.location import Location
 
+_log = logging.getLogger(__name__)
 
-def _version_names(folder: Location) -> list[str]:
-    return [name for name in folder.names() if _VERSION_NAME.fullmatch(name)]
+_SUCCESS_MARKER = "_SUCCESS"
+_ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_VERSION_NAME = re.compile(r"\d{8}-\w+")
 
 
 def complete_versions(folder: Location) -> Iterator[Location]:
     """The versions in ``folder`` that were written to the end, newest first."""
     for name in reversed(_version_names(folder)):
-        if (folder / name / SUCCESS_MARKER).exists():
+        if (folder / name / _SUCCESS_MARKER).exists():
             yield folder / name
 
 
-def next_version(folder: Location, label: str) -> Location:
+def label_of(version: Location) -> str:
+    """The label that a version was written with."""
+    return version.name.partition("-")[2]
+
+
+def write_version(
+    folder: Location, label: str, rows: DataFrame, measures: Mapping[str, Column], **save_options
+) -> dict:
+    """Write the next version, and return its number of ``rows`` and the given aggregates."""
+    version = _next_version(folder, label)
+    rows, observation = measured(rows, **measures)
+    rows.write.save(version.path, **save_options, **_ALWAYS_MARK)
+    _log.info("wrote %s", version.path)
+    return observation.get
+
+
+def write_empty_version(folder: Location, label: str) -> None:
+    """Add a version that has no files, which takes no Spark job."""
+    _next_version(folder, label).add_file(_SUCCESS_MARKER)
+
+
+def _version_names(folder: Location) -> list[str]:
+    return [name for name in folder.names() if _VERSION_NAME.fullmatch(name)]
+
+
+def _next_version(folder: Location, label: str) -> Location:
     """Where the next write goes: after every earlier attempt, complete or not."""
     names = _version_names(folder)
     number = int(names[-1].partition("-")[0]) + 1 if names else 1

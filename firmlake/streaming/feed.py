@@ -1,5 +1,8 @@
 """Streams over the pages of the change feed, which may land in any order and more than once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +24,7 @@ def stream_change_counts(
     No change may be dropped for being late, so there is no watermark: the state holds every update
     id seen, spread over the executors by id. Each batch writes only the counts that moved.
     """
-    changes = explode_changes(landing.stream(API_PAGES)).dropDuplicates(["update_id"])
+    changes = _thinned(explode_changes(landing.stream(API_PAGES))).dropDuplicates(["update_id"])
 
     def merge_batch(counts: DataFrame) -> None:
         store.merge(CHANGE_COUNTS, counts)
@@ -29,6 +32,21 @@ def stream_change_counts(
     return start_stream(store, "change_counts", daily_change_counts(changes), merge_batch, interval)
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together.
+
+    Deduplication in a stream shuffles every row, so a page that is redelivered over and over would
+    otherwise flood the few tasks that own its changes.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def stream_sync_register(
     store: Store, landing: Landing, interval: str | None = None, register: Register = COMPANIES
 ) -> StreamingQuery:

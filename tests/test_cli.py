@@ -9,8 +9,23 @@ import pytest
 from firmlake import cli
 from firmlake.config import Settings
 from firmlake.errors import JobError
-from firmlake.sources.landing import RESPONSES
-from tests.made_up import board, entity_doc, land, rate_file, response, statement
+from firmlake.jobs.analyses import analyses
+from firmlake.sources.landing import API_PAGES, RESPONSES, Landing
+from firmlake.store.snapshot import Snapshot
+from firmlake.tables import ENTITIES
+from tests.made_up import (
+    board,
+    change,
+    company,
+    entity_doc,
+    feed_page,
+    frame,
+    land,
+    rate_file,
+    response,
+    statement,
+    values,
+)
 
 
 def cells(printed: str) -> list[list[str]]:
@@ -88,6 +103,25 @@ def test_all_loads_run_from_downloaded_files(spark, tmp_path, capsys):
     assert work_list.read_text().split()[1:] == ["accounts,1,", "filing_years,1,", "roles,1,"]
 
 
+def test_a_sync_can_publish_what_it_changed(spark, store, tmp_path):
+    store.replace(ENTITIES, frame(spark, ENTITIES, [company("1", has_website=False), company("2")]))
+    land(tmp_path, API_PAGES, [feed_page(change(5, "2", "Sletting"), change(6, "1"))])
+    lookup = entity_doc("1", konkurs=True, sisteInnsendteAarsregnskap="2025")
+    land(tmp_path, RESPONSES, [response("entities", "1", lookup)])
+    folders = ["--store", store.root.path, "--landing", str(tmp_path)]
+    cli.run([*folders, "sync", "--cursor", "5", "--report-changes"], spark)
+    assert values(store.outputs.read("register_diff", "changed_fields array<string>")) == [
+        (["bankrupt", "last_accounts_year"],)
+    ]
+    for output in ("distress_events", "accounts_refetch_candidates"):
+        assert values(store.outputs.read(output, "org_id string"), "org_id") == ["1"]
+
+
+def test_every_analysis_runs_on_an_empty_store(spark, store, tmp_path):
+    for name, analysis in analyses(Snapshot.of(store), Landing(spark, str(tmp_path))).items():
+        assert analysis().count() == (17 if name == "population_by_stratum" else 0)
+
+
 def test_named_queries_can_be_listed_and_run(spark, data_root, capsys):
     cli.run(["queries"], spark)
     assert "top_legal_forms" in capsys.readouterr().out
