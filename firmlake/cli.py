@@ -222,7 +222,7 @@ def _dashboard(call: Invocation) -> None:
 def _report(call: Invocation) -> None:
     """Publish and show one report or analysis."""
     data, name = Snapshot.of(call.store), call.args.report
-    reports = analyses.analyses(data, call.landing)
+    reports = analyses.analyses(data, lambda: call.landing.quotes())
     for page in dashboard.dashboard_pages(data, call.args.now.date()).values():
         reports |= page
     if name not in reports:
@@ -320,17 +320,27 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     settings = replace(
         settings, store=args.store or settings.store, landing=args.landing or settings.landing
     )
-    call = Invocation(spark or build_session(), settings, args)
-    args.run(call)
+    args.run(Invocation(spark or _stoppable_session(), settings, args))
+
+
+def _stoppable_session() -> SparkSession:
+    """A session in which Ctrl+C and a scheduler's SIGTERM both raise a plain interrupt.
+
+    That is the one exception after which the JVM can still be called, to log the run as aborted.
+    """
+    spark = build_session()
+    for stop in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop, signal.default_int_handler)
+    return spark
 
 
 def main() -> None:
     """Run the command in ``sys.argv`` as a program, with its log and exit status."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("firmlake").setLevel(logging.INFO)
-    # Schedulers stop a job with SIGTERM; leaving by an exception lets the run be logged as aborted.
-    signal.signal(signal.SIGTERM, lambda number, _frame: sys.exit(128 + number))
     try:
         run()
     except JobError as error:
         sys.exit(f"firmlake: {error}")
+    except KeyboardInterrupt:
+        sys.exit("firmlake: stopped")

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 
 from firmlake.operators import feed, linking, prices, rates
 from firmlake.operators.entities import live_entities, register_diff
-from firmlake.reports import accounts, companies, networks, register, roles
-from firmlake.sources.landing import Landing
+from firmlake.reports import accounts, companies, filings, networks, register, roles
 from firmlake.store.outputs import Outputs
 from firmlake.store.snapshot import Snapshot
 
 
-def analyses(data: Snapshot, landing: Landing) -> dict[str, Callable[[], DataFrame]]:
-    """Each analysis by name. Nothing is computed until one is called."""
+def analyses(data: Snapshot, quotes: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Each analysis by name. Nothing is computed, and no quotes are read, until one is called."""
     return {
         "population_by_stratum": lambda: register.population_by_stratum(data.entities),
         "company_profiles": lambda: companies.company_profiles(
@@ -25,16 +24,19 @@ def analyses(data: Snapshot, landing: Landing) -> dict[str, Callable[[], DataFra
             data.accounts, data.entities, data.fx_rates
         ),
         "approx_key_figure_quantiles": lambda: accounts.approx_key_figure_quantiles(data.accounts),
+        "reports_to_read": lambda: filings.reports_to_read(
+            data.filing_years, data.sample, data.accounts
+        ),
         "roles_at_period_end": lambda: companies.roles_at_period_end(data.accounts, data.roles),
         "auditor_portfolios": lambda: roles.auditor_portfolios(data.roles, data.entities),
         "approx_distinct_persons": lambda: roles.approx_distinct_persons(data.roles),
         "company_groups": lambda: networks.company_groups(data.roles),
         "holder_chains": lambda: networks.holder_chains(data.roles),
         "board_networks": lambda: networks.board_networks(data.roles),
-        "link_issuers": lambda: linking.link_issuers(landing.quotes(), data.entities),
+        "link_issuers": lambda: linking.link_issuers(quotes(), data.entities),
         "issuer_fundamentals": lambda: companies.issuer_fundamentals(
-            linking.exact_links(landing.quotes(), data.entities),
-            prices.prices_to_long(landing.quotes()),
+            linking.exact_links(quotes(), data.entities),
+            prices.prices_to_long(quotes()),
             data.accounts,
             data.fx_rates,
         ),

@@ -22,7 +22,8 @@ def load_fx_rates(store: Store, files: DataFrame) -> None:
         rates, stored = daily_rates(parsed), store.read(FX_RATES)
         store.merge(FX_RATES, not_superseded(rates, stored, FX_RATES.key, ["fetched_at"]))
         span = date_span("fx_rates", store.read(FX_RATES))
-        verdicts = parsed.selectExpr("fetched_at", "file_id", "accepted", "size(rates) as lines")
+        verdicts = parsed.selectExpr("fetched_at", "file_id", "problem", "size(rates) as lines")
         for file in sorted(verdicts.collect()):
-            outcome = ("ok", file.lines, 0) if file.accepted else ("failed", 0, 1)
-            results.append(RunResult(*outcome, **span, details={"file_id": file.file_id}))
+            outcome = ("failed", 0, 1) if file.problem else ("ok", file.lines, 0)
+            details = {"file_id": file.file_id, "error": file.problem}
+            results.append(RunResult(*outcome, **span, details=details))

@@ -99,7 +99,7 @@ def merge_changes(
     if seen["highest"] is None:
         return 0, None
     lookups = feed.latest_lookups(of_companies(responses, latest), register)
-    rows = feed.apply_changes(store.read(register.table), latest, lookups)
+    rows = feed.apply_changes(store.read_for(register.table, latest), latest, lookups)
     return store.merge(register.table, rows), seen["highest"]
 
 

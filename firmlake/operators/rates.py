@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.functions.csv import parse_csv
 from firmlake.functions.json import DATE, DOUBLE
 from firmlake.operators.accounts import KEY_FIGURES
 from firmlake.operators.merge import latest_per_key
@@ -13,85 +14,36 @@ from firmlake.tables import FX_RATES
 HOME_CURRENCY = "NOK"
 
 # The columns used from a rate file. OBS_VALUE is the price of 10 ** UNIT_MULT units.
-_HEADERS = {
-    "currency": "BASE_CUR",
-    "day": "TIME_PERIOD",
-    "price": "OBS_VALUE",
-    "exponent": "UNIT_MULT",
-}
-
-_QUOTED = r'"(?:[^"]++|"")*+"'
-# A record runs to the next line end that is not inside a quoted field.
-_RECORD = rf'(?:(?<![^,;\n]){_QUOTED}|[^"\r\n]++|")++'
-
-
-def _field_pattern(separator: str) -> Column:
-    return F.lit(f"{separator}({_QUOTED}(?![^{separator}])|[^{separator}]*+)")
-
-
-def _split(record: Column, separator: Column) -> Column:
-    pattern = F.when(separator == ",", _field_pattern(",")).otherwise(_field_pattern(";"))
-    return F.regexp_extract_all(F.concat(separator, record), pattern, 1)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+_FILE_COLUMNS = ("BASE_CUR", "TIME_PERIOD", "OBS_VALUE", "UNIT_MULT")
 
 
 def parse_rate_files(files: DataFrame) -> DataFrame:
-    """For each CSV file: its ``rates`` in line order, and whether it is ``accepted``.
+    """For each CSV file: its ``rates`` in line order, as NOK per one unit, and any ``problem``.
 
-    Files differ in separator, header case and column order, so each is read by its own header. A
-    file is rejected whole for a missing column or a single bad line. Rates are NOK per one unit.
+    A missing column or a single bad line is a problem that rejects the file whole.
     """
-    text = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    header = F.get("records", 0)
-    separator = F.when(F.size(_split(header, F.lit(","))) > 1, ",").otherwise(";")
-
-    def position(name: str) -> Column:
-        matches = F.transform("titles", lambda title: title.rlike(rf'(?i)^\s*"?{name}"?\s*$'))
-        return F.array_position(matches, True).cast("int") - 1
-
-    def pick(fields: Column) -> Column:
-        return F.struct(*(_unquote(F.get(fields, f"{n}_at")).alias(n) for n in _HEADERS))
-
-    exponent = f"if(coalesce(trim(l.exponent), '') = '', 0, {DOUBLE.sql('trim(l.exponent)')})"
-    rates = F.expr(
-        "transform(lines, l -> struct("
-        "if(trim(l.currency) = '', null, l.currency) as currency,"
-        f"{DATE.sql('l.day')} as rate_date,"
-        f"try_divide({DOUBLE.sql('trim(l.price)')}, power(10, {exponent})) as rate))"
-    )
-    data = F.slice("records", 2, F.size("records"))
-    has_columns = F.forall(F.array(*(f"{name}_at" for name in _HEADERS)), lambda at: at >= 0)
-    all_readable = F.expr(
-        "forall(rates, r -> r.currency is not null and r.rate_date is not null"
-        " and r.rate is not null)"
-    )
+    price = DOUBLE.sql("trim(l.OBS_VALUE)")
+    exponent = f"if(coalesce(trim(l.UNIT_MULT), '') = '', 0, {DOUBLE.sql('trim(l.UNIT_MULT)')})"
+    rates = f"""transform(lines, l -> struct(
+        if(trim(l.BASE_CUR) = '', null, l.BASE_CUR) as currency,
+        {DATE.sql("l.TIME_PERIOD")} as rate_date,
+        try_divide({price}, power(10, {exponent})) as rate))"""
+    is_bad = "transform(rates, r -> r.currency is null or r.rate_date is null or r.rate is null)"
+    problem = f"""coalesce(
+        concat('no column ', get(missing_columns, 0)),
+        concat('bad value on data line ', nullif(array_position({is_bad}, true), 0)))"""
     return (
-        files.withColumn("records", F.filter(records, lambda record: record.rlike(r"\S")))
-        .withColumn("separator", separator)
-        .withColumn("titles", _split(header, F.col("separator")))
-        .withColumns({f"{name}_at": position(title) for name, title in _HEADERS.items()})
-        .withColumn("fields", F.transform(data, lambda record: _split(record, F.col("separator"))))
-        .withColumn("lines", F.transform("fields", pick))
-        # A generator, so that a filter on the verdict cannot make Spark parse the file again.
-        .withColumn("rates", F.explode(F.array(rates)))
-        .select(
-            "file_id",
-            "fetched_at",
-            F.coalesce(has_columns & all_readable, F.lit(False)).alias("accepted"),
-            "rates",
-        )
+        parse_csv(files, "content", _FILE_COLUMNS)
+        # A generator, so that a filter on the problem cannot make Spark parse the file again.
+        .selectExpr("*", f"explode(array({rates})) as rates")
+        .selectExpr("file_id", "fetched_at", f"{problem} as problem", "rates")
     )
 
 
 def daily_rates(parsed_files: DataFrame) -> DataFrame:
-    """One rate per currency and day from the accepted files: the newest file's last line wins."""
+    """One rate per currency and day from the sound files: the newest file's last line wins."""
     lines = (
-        parsed_files.where("accepted")
+        parsed_files.where("problem is null")
         .select("fetched_at", "file_id", F.posexplode("rates").alias("line_no", "line"))
         .select("line.*", "fetched_at", "file_id", "line_no")
     )

@@ -35,3 +35,9 @@ def filing_years_for(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each report that can be fetched for a sampled company."""
     data = Dataset(spark, data_dir)
     return filings.filing_years_for(data.filing_years, data.sample)
+
+
+def reports_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of filed reports whose figures would extend the accounts history."""
+    data = Dataset(spark, data_dir)
+    return filings.reports_to_read(data.filing_years, data.sample, data.accounts)

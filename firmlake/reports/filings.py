@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.measures import share
+from firmlake.operators.accounts import company_accounts
 from firmlake.operators.entities import of_companies
 from firmlake.operators.frames import count_by
 
@@ -67,6 +68,15 @@ def filing_years_for(filing_years: DataFrame, companies: DataFrame) -> DataFrame
     return years.orderBy("org_id", F.desc("fiscal_year"))
 
 
+def reports_to_read(filing_years: DataFrame, sample: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The sampled companies' filed reports for years that the accounts history lacks.
+
+    Fetching and scanning reports is costly, and only these can add a statement.
+    """
+    unread = filing_years.join(company_accounts(accounts), ["org_id", "fiscal_year"], "left_anti")
+    return unread.join(sample, "org_id").select("org_id", "fiscal_year", "stratum")
+
+
 def filing_depth_by_stratum(depths: DataFrame) -> DataFrame:
     """Per stratum, how many companies have filings and how far back these go."""
     return depths.groupBy("stratum").agg(

@@ -108,6 +108,8 @@ class Landing:
         self._spark = spark
         self._folder = Location(spark, folder)
         self._batch_bytes = batch_bytes
+        if not self._folder.exists():
+            raise JobError(f"the landing folder {folder} does not exist")
 
     def dumps(self, table: Table = ENTITY_DUMP, after: date | None = None) -> DataFrame:
         """The documents of the full dumps, or of those dated later than ``after``.

@@ -1,7 +1,7 @@
 """The record that each job keeps of its own run.
 
 Entries are small JSON files written without a Spark job, so a run can still be marked failed or
-aborted when Spark itself is what stopped.
+aborted when no executor is left. A run whose JVM is killed outright stays ``running``.
 """
 
 import json
@@ -62,12 +62,11 @@ class Journal:
         results: list[RunResult] = []
         try:
             yield results
-        except (KeyboardInterrupt, SystemExit):
-            record("end", [RunResult("aborted")])
-            raise
-        except Exception as error:
-            reason = f"{type(error).__name__}: {error}"
-            record("end", [RunResult("failed", error_count=1, details={"error": reason})])
+        except BaseException as error:
+            try:
+                record("end", [_result_of(error)])
+            except Exception:
+                _log.warning("could not log the end of run %s", run_id)
             raise
         record("end", results or [RunResult()])
 
@@ -78,5 +77,11 @@ class Journal:
         return self._folder.spark.read.schema(RUNS.schema).json(self._folder.path)
 
 
+def _result_of(error: BaseException) -> RunResult:
+    if not isinstance(error, Exception):
+        return RunResult("aborted")
+    return RunResult("failed", error_count=1, details={"error": f"{type(error).__name__}: {error}"})
+
+
 def _to_json(values: dict) -> str:
     return json.dumps(values, ensure_ascii=False, default=lambda moment: moment.isoformat())

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.operators.entities import of_companies
 from firmlake.operators.frames import empty_frame, union_all
 from firmlake.operators.merge import latest_per_key, replace_keys
 from firmlake.session import apply_job_defaults
@@ -48,6 +49,10 @@ class Store:
         """Whether the table has been created, written or adopted."""
         return table in self._adopted or any(complete_versions(self._folder(table)))
 
+    def is_written(self, table: Table) -> bool:
+        """Whether the table has been written or adopted, as opposed to just created."""
+        return self._versions(table)[0] is not None
+
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists(table):
@@ -61,6 +66,10 @@ class Store:
         rows = self.spark.read.schema(table.schema).parquet(full).selectExpr(*table.columns)
         return self._patched(table, rows, patches) if patches else rows
 
+    def read_for(self, table: Table, companies: DataFrame) -> DataFrame:
+        """The rows of some companies. If they are few, the table is filtered, not shuffled."""
+        return of_companies(self.read(table), companies)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace every row and return the new number. If the write fails, the old rows stay."""
         rows = rows.select(*table.columns)

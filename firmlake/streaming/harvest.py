@@ -1,7 +1,7 @@
 """Streams over harvest responses, which may land in any order and more than once.
 
-Each batch is first saved as a table of known size. The stored tables are then narrowed to its
-companies, so that the work of a batch follows the batch rather than the whole history.
+The stored tables are narrowed to the companies of each batch before anything is shuffled, so that
+the work of a batch follows the batch rather than the whole history.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.jobs.harvest import merge_accounts, rebuild_role_history, replace_role_snapshots
-from firmlake.operators.entities import of_companies
 from firmlake.operators.fetch_status import advance_fetch_status, decisive_outcomes
 from firmlake.operators.outcomes import classify_responses
 from firmlake.operators.roles import role_history
@@ -45,7 +44,7 @@ def stream_accounts_upsert(
     responses = landing.stream(RESPONSES).where(F.col("source") == "accounts")
 
     def merge_batch(batch: DataFrame) -> None:
-        merge_accounts(store, batch)
+        merge_accounts(store, batch, _companies_in(batch))
 
     return start_stream(store, "accounts", responses, merge_batch, interval)
 
@@ -60,7 +59,7 @@ def stream_fetch_status(
     and works out the status of a batch's pairs from those again.
     """
     state = working_store(store, "fetch_status")
-    if not state.exists(FETCH_STATUS):
+    if not state.is_written(FETCH_STATUS):
         state.replace(FETCH_STATUS, store.read(FETCH_STATUS))
 
     def merge_batch(batch: DataFrame) -> None:
@@ -68,9 +67,9 @@ def stream_fetch_status(
         pairs = arrived.select(*FETCH_STATUS.key).distinct()
         earlier = state.read(_DECISIVE_OUTCOMES).join(pairs, pairs.columns, "left_semi")
         outcomes = materialize(decisive_outcomes(arrived.unionByName(earlier)).distinct())
-        start = of_companies(state.read(FETCH_STATUS), pairs)
-        entities = of_companies(store.read(ENTITIES), pairs)
         state.merge(_DECISIVE_OUTCOMES, outcomes, keys=pairs)
+        start = state.read(FETCH_STATUS).join(pairs, pairs.columns, "left_semi")
+        entities = store.read_for(ENTITIES, pairs)
         store.merge(FETCH_STATUS, advance_fetch_status(start, outcomes, entities))
 
     return start_stream(store, "fetch_status", landing.stream(RESPONSES), merge_batch, interval)
@@ -82,19 +81,25 @@ def stream_role_history(
     """Store role snapshots as they land, and keep the validity intervals current.
 
     A late snapshot can split or join intervals anywhere in a company's past, so the history of each
-    company with a new snapshot is worked out again; all others are left alone.
+    company in a batch is worked out again; all others are left alone. If there is no history yet,
+    the first batch builds it whole, or the start of the stream does if nothing has landed.
     """
     if landing.responses().isEmpty():
         rebuild_role_history(store)
     responses = landing.stream(RESPONSES).where(F.col("source") == "roles")
 
     def merge_batch(batch: DataFrame) -> None:
-        snapshots = replace_role_snapshots(store, batch)
-        if store.read(ROLE_HISTORY).isEmpty():
+        companies = _companies_in(batch)
+        replace_role_snapshots(store, batch, companies)
+        if not store.is_written(ROLE_HISTORY):
             rebuild_role_history(store)
-            return
-        companies = materialize(snapshots.select("org_id").distinct())
-        roles, raw = (of_companies(store.read(table), companies) for table in (ROLES, ROLES_RAW))
-        store.merge(ROLE_HISTORY, role_history(materialize(roles), raw), keys=companies)
+        else:
+            roles = materialize(store.read_for(ROLES, companies))
+            history = role_history(roles, store.read_for(ROLES_RAW, companies))
+            store.merge(ROLE_HISTORY, history, keys=companies)
 
     return start_stream(store, "role_history", responses, merge_batch, interval)
+
+
+def _companies_in(batch: DataFrame) -> DataFrame:
+    return materialize(batch.select("org_id").distinct())

@@ -118,7 +118,8 @@ def test_a_sync_can_publish_what_it_changed(spark, store, tmp_path):
 
 
 def test_every_analysis_runs_on_an_empty_store(spark, store, tmp_path):
-    for name, analysis in analyses(Snapshot.of(store), Landing(spark, str(tmp_path))).items():
+    landing = Landing(spark, str(tmp_path))
+    for name, analysis in analyses(Snapshot.of(store), landing.quotes).items():
         assert analysis().count() == (17 if name == "population_by_stratum" else 0)
 
 

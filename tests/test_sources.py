@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from firmlake.errors import JobError
 from firmlake.operators.entities import flatten_entities
 from firmlake.operators.rates import daily_rates, parse_rate_files
 from firmlake.operators.search import unwrap_search_pages
@@ -78,6 +79,8 @@ def test_records_may_land_as_json_lines_or_not_at_all(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     assert values(landing.responses(), *row) == [tuple(row.values())]
     assert landing.pages().isEmpty()
+    with pytest.raises(JobError, match="does not exist"):
+        Landing(spark, str(tmp_path / "misspelt"))
 
 
 def test_rate_files_are_read_by_their_own_header(spark, tmp_path):
@@ -104,8 +107,14 @@ def test_one_bad_line_or_a_missing_column_rejects_a_rate_file(spark):
     files += [
         rate_file(4, header=""), *(rate_file(5 + n, good, bad) for n, bad in enumerate(bad_lines))
     ]
-    verdicts = values(parse_rate_files(frame(spark, FX_FILES, files)), "file_id", "accepted")
-    assert verdicts == [(file["file_id"], file["file_id"] <= 2) for file in files]
+    problems = values(parse_rate_files(frame(spark, FX_FILES, files)), "file_id", "problem")
+    assert [problem for _, problem in problems] == [
+        None,
+        None,
+        "no column UNIT_MULT",
+        "no column BASE_CUR",
+        *["bad value on data line 2"] * len(bad_lines),
+    ]
 
 
 def test_the_newest_delivery_of_a_search_page_counts_even_if_it_is_broken(spark):
