@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.measures import total
 from firmlake.functions.shipping import ship_with_tasks
+from firmlake.operators.frames import union_all
 from firmlake.operators.joins import join_summary
 from firmlake.store.scratch import materialize, materialize_measured
 
@@ -93,42 +94,50 @@ def _merge_edges(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "cluster": nodes.take(root)})
 
 
-def distances_to_sinks(edges: DataFrame) -> DataFrame:
+def distances_to_sinks(edges: DataFrame, max_branches: int = 8) -> DataFrame:
     """For directed edges from ``a`` to ``b``: each ``node``, each ``sink`` it reaches, and how far.
 
-    A sink is a node that no edge leaves. Every pass extends each unfinished path by what its end
-    already knows. Where that end has a single way on, the path skips ahead along it, which halves
-    a plain chain per pass and never adds rows. Paths never fan out through a hub, and the search
-    stops when a pass improves nothing, so rings end it too.
+    A sink is a node that no edge leaves. Every pass joins each unfinished path to the paths that
+    start at its end, which doubles their length, so a chain takes a logarithmic number of passes.
+    The search stops when a pass improves nothing, so rings end it too.
+
+    Doubling through a hub would pair all its ways in with all its ways out. A path therefore waits
+    at a node with more than ``max_branches`` ways on, and takes over its results as they come; once
+    the paths have grown to twice the edges, they wait at every fork. Waiting only costs passes.
     """
-    starts = edges.select(F.col("a").alias("b"), F.lit(False).alias("done")).distinct()
-    paths = join_summary(edges, starts, ["b"], "left").select(
-        "a", "b", F.coalesce("done", F.lit(True)).alias("done"), F.lit(1).alias("distance")
+    edges = materialize(edges)
+    starts = edges.selectExpr("a as b", "false as done").distinct()
+    steps = join_summary(edges, starts, ["b"], "left")
+    paths, counts = _shortest(steps.selectExpr("a", "b", "done is null as done", "1 as distance"))
+    budget, improved = 2 * counts["rows"], True
+    while improved and counts["unfinished"] > 0:
+        branches = max_branches if counts["unfinished"] <= budget else 1
+        before = counts["finished"], counts["length"]
+        paths, counts = _shortest(_extended(paths, branches))
+        improved = (counts["finished"], counts["length"]) != before
+    return paths.where("done").selectExpr("a as node", "b as sink", "distance")
+
+
+def _shortest(paths: DataFrame) -> tuple[DataFrame, dict]:
+    """Write the shortest path between each pair of ends, and measure how far the search has got."""
+    return materialize_measured(
+        paths.groupBy("a", "b", "done").agg(F.min("distance").alias("distance")),
+        unfinished=F.count_if(~F.col("done")),
+        finished=F.count_if("done"),
+        length=total(F.when(F.col("done"), F.col("distance"))),
     )
-    progress = None
-    while True:
-        paths, counts = materialize_measured(
-            paths.groupBy("a", "b", "done").agg(F.min("distance").alias("distance")),
-            unfinished=F.count_if(~F.col("done")),
-            finished=F.count_if("done"),
-            length=total(F.when(F.col("done"), F.col("distance"))),
-        )
-        finished, unfinished = paths.where("done"), paths.where("not done")
-        previous, progress = progress, (counts["finished"], counts["length"])
-        if counts["unfinished"] == 0 or progress == previous:
-            return finished.select("a", "b", "distance").toDF("node", "sink", "distance")
-
-        single = F.count("*") == 1
-        next_stop = unfinished.groupBy("a").agg(
-            F.when(single, F.min("b")).otherwise(F.col("a")).alias("b"),
-            F.lit(False).alias("done"),
-            F.when(single, F.min("distance")).otherwise(0).alias("distance"),
-        )
-        onward = finished.unionByName(next_stop).toDF("via", "b", "done", "rest")
-        extended = (
-            unfinished.select("a", F.col("b").alias("via"), "distance")
-            .join(onward, "via")
-            .where("a <> b")
-            .selectExpr("a", "b", "done", "distance + rest as distance")
-        )
-        paths = finished.unionByName(extended)
+
+
+def _extended(paths: DataFrame, branches: int) -> DataFrame:
+    """The finished paths, and the others continued by those that start where they end."""
+    finished, unfinished = paths.where("done"), paths.where("not done")
+    hubs = unfinished.groupBy("a").count().where(F.col("count") > branches)
+    waiting = hubs.selectExpr("a", "a as b", "false as done", "0 as distance")
+    onward = union_all([finished, waiting, join_summary(unfinished, hubs, ["a"], "left_anti")])
+    continued = (
+        unfinished.selectExpr("a as start", "b as a", "distance as so_far")
+        .join(onward, "a")
+        .where("start <> b")
+        .selectExpr("start as a", "b", "done", "so_far + distance as distance")
+    )
+    return finished.unionByName(continued)

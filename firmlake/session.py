@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 _JOB_DEFAULTS = {
     # Split a hot join key over many tasks even when the next step has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Equal keys compress well, so a hot partition has far more rows than its size suggests.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM never compiles longer methods, and typing a wide document generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A document that repeats a key is still valid JSON; its last value counts.

@@ -43,12 +43,13 @@ def members(components) -> set[frozenset]:
 
 @pytest.fixture
 def passes(monkeypatch) -> list:
-    """Grows by one for each pass that an algorithm writes."""
+    """The number of rows in each pass that an algorithm writes."""
     written, write = [], graphs.materialize_measured
 
     def counted(*args, **measures):
-        written.append(None)
-        return write(*args, **measures)
+        rows, counts = write(*args, **measures)
+        written.append(counts["rows"])
+        return rows, counts
 
     monkeypatch.setattr(graphs, "materialize_measured", counted)
     return written
@@ -72,8 +73,9 @@ def test_a_long_chain_is_one_component_after_few_passes(spark, spark_conf, passe
     assert 1 < len(passes) < 25
 
 
-@given(st.randoms(use_true_random=True))
-def test_distances_equal_search(spark, random):
+@pytest.mark.parametrize("max_branches", [1, 8])
+@given(random=st.randoms(use_true_random=True))
+def test_distances_equal_search(spark, max_branches, random):
     edges = random_edges(random, 70, random.randint(60, 120))
     starts = {a for a, _ in edges}
     expected = [
@@ -82,7 +84,8 @@ def test_distances_equal_search(spark, random):
         for reached, distance in distances_from(node, edges).items()
         if reached not in starts
     ]
-    assert values(graphs.distances_to_sinks(frame(spark, EDGES, edges))) == sorted(expected)
+    found = graphs.distances_to_sinks(frame(spark, EDGES, edges), max_branches)
+    assert values(found) == sorted(expected)
 
 
 def test_a_long_chain_is_climbed_by_doubling(spark, passes):
@@ -93,6 +96,20 @@ def test_a_long_chain_is_climbed_by_doubling(spark, passes):
     assert len(passes) <= 12
 
 
+def test_a_ladder_of_joint_holders_is_climbed_by_doubling(spark, passes):
+    ladder = [(f"{low}{n + 1}", f"{high}{n}") for n in range(100) for low in "lr" for high in "lr"]
+    found = values(graphs.distances_to_sinks(frame(spark, EDGES, ladder)))
+    assert found == sorted((a, top, int(a[1:])) for a in dict(ladder) for top in ("l0", "r0"))
+    assert len(passes) <= 9
+
+
+def test_paths_do_not_multiply_through_a_hub(spark, passes):
+    edges = [(f"in{n}", "hub") for n in range(200)]
+    edges += [edge for n in range(200) for edge in (("hub", f"out{n}"), (f"out{n}", "top"))]
+    assert graphs.distances_to_sinks(frame(spark, EDGES, edges)).count() == 401
+    assert max(passes) <= 2 * len(edges)
+
+
 def test_only_current_roles_of_relatives_link_companies(spark):
     roles = [
         role("2", holder_org_id="10"),
