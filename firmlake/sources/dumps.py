@@ -7,6 +7,7 @@ from datetime import date
 from itertools import batched, chain, groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def read_json_dump(spark: SparkSession, folder: str, after: date | None = None)
     # Spark never splits a gzip file, so the pieces of one arrive together and in order.
     pieces = read("*.{json,txt}.gz", lineSep=_PIECE_END).union(read("*.json", wholetext=True))
     documents = lines.union(pieces.mapInArrow(_split_files, "file string, doc string"))
-    return documents.select(dump_date.alias("dump_date"), "doc")
+    return documents.hint("rebalance").select(dump_date.alias("dump_date"), "doc")
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,11 +59,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
     """Put the pieces of each batch together, giving consecutive blocks of each file's text."""
     previous = None
     for batch in batches:
-        start = 0
-        for run in batch["file"].value_counts().to_pylist():
-            file, pieces = run["values"], batch["doc"].slice(start, run["counts"]).to_pylist()
-            yield file, _PIECE_END.join([""] + pieces if file == previous else pieces)
-            previous, start = file, start + len(pieces)
+        runs = pc.run_end_encode(batch["file"])
+        pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["doc"])
+        texts = pc.binary_join(pieces, _PIECE_END).to_pylist()
+        for file, text in zip(runs.values.to_pylist(), texts, strict=True):
+            yield file, _PIECE_END + text if file == previous else text
+            previous = file
 
 
 def _documents(blocks: Iterator[str]) -> Iterator[str]:

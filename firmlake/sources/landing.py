@@ -117,7 +117,7 @@ class Landing:
         A gzip file can only be read by one task, so files are unpacked once and spread evenly.
         """
         if downloads := self._downloads(table):
-            return materialize(read_json_dump(self._spark, downloads, after).hint("rebalance"))
+            return materialize(read_json_dump(self._spark, downloads, after))
         dumps = self._read(table)
         return dumps if after is None else dumps.where(F.col("dump_date") > after)
 
