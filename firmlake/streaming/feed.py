@@ -21,10 +21,10 @@ def stream_change_counts(
 ) -> StreamingQuery:
     """Keep daily counts of changes by type in the table ``change_counts``.
 
-    No change may be dropped for being late, so there is no watermark: the state holds every update
-    id seen, spread over the executors by id. Each batch writes only the counts that moved.
+    No change may be dropped for being late, so there is no watermark: the state holds every change
+    seen, spread over the executors. Each batch writes only the counts that moved.
     """
-    changes = _thinned(explode_changes(landing.stream(API_PAGES))).dropDuplicates(["update_id"])
+    changes = _thinned(explode_changes(landing.stream(API_PAGES))).distinct()
 
     def merge_batch(counts: DataFrame) -> None:
         store.merge(CHANGE_COUNTS, counts)
