@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 
 class Kind(NamedTuple):
-    """How a JSON leaf becomes a column: its type, the type it is parsed as, and the SQL between."""
+    """How a JSON leaf becomes a column: its type, the type it is parsed as, and the SQL between.
+
+    In ``reader``, ``@`` stands for the parsed leaf.
+    """
 
     column_type: str
     leaf_type: str
@@ -24,13 +27,24 @@ class Kind(NamedTuple):
         return self.reader.replace("@", leaf)
 
 
-def _matching(column_type: str, pattern: str, value: str = "@") -> Kind:
-    reader = rf"if(@ rlike r'^{pattern}\z', try_cast({value} as {column_type}), null)"
+def _matching(column_type: str, pattern: str) -> Kind:
+    reader = rf"if(@ rlike r'^{pattern}\z', try_cast(@ as {column_type}), null)"
+    return Kind(column_type, "string", reader)
+
+
+def _whole_number(column_type: str) -> Kind:
+    # The parser hands 12345678.0 over as 1.2345678E7. Up to 15 digits, that loses nothing.
+    reader = rf"""case
+        when @ rlike r'^-?\d+(\.0+)?\z'
+            then try_cast(substring_index(@, '.', 1) as {column_type})
+        when @ rlike r'^-?\d\.\d+E(\d|1[0-4])\z' and try_cast(@ as double) % 1 = 0
+            then try_cast(try_cast(@ as double) as {column_type})
+        end"""
     return Kind(column_type, "string", reader)
 
 
-INT = _matching("int", r"-?\d+(\.0+)?", "substring_index(@, '.', 1)")
-BIGINT = _matching("bigint", r"-?\d+(\.0+)?", "substring_index(@, '.', 1)")
+INT = _whole_number("int")
+BIGINT = _whole_number("bigint")
 YEAR = _matching("int", r"\d{1,4}")
 DATE = _matching("date", r"(?!0000)\d{4}-\d\d-\d\d")
 INSTANT = _matching(
@@ -43,19 +57,12 @@ DOUBLE = Kind(
     r"if(abs(try_cast(@ as double)) < double('inf') and @ rlike r'^[-+.\deE]+\z',"
     " try_cast(@ as double), null)",
 )
-# A string leaf receives a nested object or array as JSON text, so such text counts as unfit.
+# A string or a number. The leaf is a variant, since only that knows the text "[1]" from an array.
 TEXT = Kind(
-    "string",
-    "string",
-    "if((startswith(@, '{') or startswith(@, '[')) and try_parse_json(@) is not null, null, @)",
-)
-# A company may call itself "[1]", and a missing name rejects a whole dump. So names take the
-# slower variant leaf, which knows a string from an array.
-NAME = Kind(
     "string",
     "variant",
-    "if(left(string(@), 1) in ('{', '[', 't', 'f') and schema_of_variant(@) <> 'STRING',"
-    " null, string(@))",
+    "if((string(@) in ('true', 'false') or left(string(@), 1) in ('{', '['))"
+    " and schema_of_variant(@) <> 'STRING', null, string(@))",
 )
 # True if the key exists at all: a variant leaf tells a JSON null from a missing key.
 PRESENT = Kind("boolean", "variant", "@ is not null")

@@ -7,7 +7,7 @@ from firmlake.functions.json import document_schema, parse_json
 from firmlake.operators.accounts import PERIOD_END_PATH, fiscal_year_sql, is_lone_statement
 from firmlake.operators.filings import YEAR_LIST_SCHEMA, valid_years
 from firmlake.operators.responses import NOT_FOUND_CODES, is_answered, is_http_error
-from firmlake.operators.roles import roles_body_schema
+from firmlake.operators.roles import ROLES_OUTLINE_SCHEMA
 from firmlake.tables import HARVESTED_SOURCES
 
 OK = "ok"
@@ -62,7 +62,7 @@ def _with_content(responses: DataFrame) -> DataFrame:
         shape=F.when(is_lone, "statement").otherwise(F.col("source")),
         statement=statement,
         accounts=f"array<{statement}>",
-        roles=roles_body_schema("struct<>"),
+        roles=ROLES_OUTLINE_SCHEMA,
         filing_years=YEAR_LIST_SCHEMA,
     )
     statements = F.expr(

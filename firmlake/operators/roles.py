@@ -20,6 +20,9 @@ DEPUTY = "VARA"
 
 UNKNOWN_CODE = "?"
 
+# Just enough of a roles body to count its groups and roles.
+ROLES_OUTLINE_SCHEMA = "struct<rollegrupper:array<struct<roller:array<struct<>>>>>"
+
 # What makes a role the same role from one snapshot to the next.
 ROLE_IDENTITY = (
     "org_id",
@@ -49,7 +52,7 @@ def is_known_person() -> Column:
 
 def roles_body_schema(role_type: str) -> str:
     """The schema of a roles body in which each role is parsed as ``role_type``."""
-    group = document_schema(extra={"type.kode": "string", "roller": f"array<{role_type}>"})
+    group = document_schema(extra={"type.kode": TEXT.leaf_type, "roller": f"array<{role_type}>"})
     return document_schema(extra={"rollegrupper": f"array<{group}>"})
 
 
@@ -85,7 +88,7 @@ def newer_snapshots(roles: DataFrame, roles_raw: DataFrame, answers: DataFrame)
     The newest of a day wins, unless either table already holds something later for that day.
     """
     snapshots = (
-        parse_json(answers, "body", roles="struct<rollegrupper:array<struct<>>>")
+        parse_json(answers, "body", roles=ROLES_OUTLINE_SCHEMA)
         .where(F.size("roles.rollegrupper") > 0)
         .select("org_id", _snapshot_date(), *RESPONSE_ORDER, "body")
     )

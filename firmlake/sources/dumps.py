@@ -1,20 +1,30 @@
 """Reading register dumps from JSON files, one row per document and with no schema inference."""
 
 import json
+import logging
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from itertools import batched, chain, groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.shipping import ship_with_tasks
+from firmlake.operators.frames import literal_frame
+from firmlake.store.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_log = logging.getLogger(__name__)
+
+_LAST_DATE = r".*(\d{4}-\d\d-\d\d)"
+_DATE_OF_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE\b.*? file \S*(\d{4}-\d\d-\d\d)")
+
 # A whole array may be on one line, so such files are read in pieces that end at this character.
 _PIECE_END = "{"
 _BLANK = re.compile(r"\s*")
@@ -22,25 +32,53 @@ _DOCUMENTS_PER_BATCH = 5_000
 _LONGEST_DOCUMENT = 64 * 2**20
 
 
-def read_json_dump(spark: SparkSession, folder: str, after: date | None = None) -> DataFrame:
+def unpack_dumps(spark: SparkSession, folder: str, after: date | None = None) -> DataFrame:
+    """Unpack the dumps of :func:`read_json_dump` once, into a table that many tasks can read.
+
+    A dump with a file that cannot be read at all, such as a gzip download that was cut off, gives
+    nothing but one unreadable document. It is thus rejected without holding up the other dumps.
+    """
+    broken: list[str] = []
+    while True:
+        try:
+            documents = materialize(read_json_dump(spark, folder, after, skipped=broken))
+        except (Py4JJavaError, PySparkException) as error:
+            culprit = _DATE_OF_UNREADABLE_FILE.search(str(error))
+            if culprit is None or culprit[1] in broken:
+                raise
+            _log.warning("cannot read a file of the dump of %s in %s", culprit[1], folder)
+            broken.append(culprit[1])
+        else:
+            if not broken:
+                return documents
+            stand_ins = [(day, "") for day in broken]
+            return documents.union(literal_frame(spark, stand_ins, dict(documents.dtypes)))
+
+
+def read_json_dump(
+    spark: SparkSession, folder: str, after: date | None = None, skipped: Collection[str] = ()
+) -> DataFrame:
     """The ``dump_date`` and JSON text (``doc``) of every document in the files below ``folder``.
 
     A file belongs to the dump of the last date in its path, and is only opened if that is later
-    than ``after``. ``*.jsonl`` files, compressed or not, have a document per line, and Spark reads
-    them itself. ``*.json.gz`` (or ``*.txt.gz``) files may also be one array of any size, which is
-    streamed through Python; plain ``*.json`` files are read whole. Text that cannot be cut into
-    documents, such as the end of a broken download, gives one unreadable document, so that the
-    dump is rejected.
+    than ``after`` and not one of the ``skipped`` dates.
+
+    ``*.jsonl`` files, compressed or not, have a document per line, and Spark reads them itself.
+    ``*.json.gz`` (or ``*.txt.gz``) files may also be one array of any size, which is streamed
+    through Python; plain ``*.json`` files are read whole. Text that cannot be cut into documents
+    gives one unreadable document, so that the dump is rejected.
     """
     dump_date = F.coalesce(
-        F.regexp_extract("file", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date"),
+        F.regexp_extract("file", _LAST_DATE, 1).try_cast("date"),
         F.raise_error(F.concat(F.lit("no dump date in the path "), "file")),
     )
+    wanted = ~dump_date.cast("string").isin(list(skipped))
+    if after is not None:
+        wanted &= dump_date > after
 
     def read(pattern: str, **options) -> DataFrame:
         text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
-        text = text.selectExpr("_metadata.file_path as file", "value as doc")
-        return text if after is None else text.where(dump_date > after)
+        return text.selectExpr("_metadata.file_path as file", "value as doc").where(wanted)
 
     lines = read("*.jsonl{,.*}").where(F.col("doc").rlike(r"\S"))
     # Spark never splits a gzip file, so the pieces of one arrive together and in order.

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from firmlake.errors import JobError
 from firmlake.operators.frames import empty_frame
 from firmlake.session import apply_job_defaults
-from firmlake.sources.dumps import read_json_dump
+from firmlake.sources.dumps import unpack_dumps
 from firmlake.store.location import Location
-from firmlake.store.scratch import materialize
 from firmlake.tables import Table
 
 # Parsing costs far more than reading, and Spark sizes tasks by compressed bytes. Input with less
@@ -112,12 +111,9 @@ class Landing:
             raise JobError(f"the landing folder {folder} does not exist")
 
     def dumps(self, table: Table = ENTITY_DUMP, after: date | None = None) -> DataFrame:
-        """The documents of the full dumps, or of those dated later than ``after``.
-
-        A gzip file can only be read by one task, so files are unpacked once and spread evenly.
-        """
+        """The documents of the full dumps, or of those dated later than ``after``."""
         if downloads := self._downloads(table):
-            return materialize(read_json_dump(self._spark, downloads, after))
+            return unpack_dumps(self._spark, downloads, after)
         dumps = self._read(table)
         return dumps if after is None else dumps.where(F.col("dump_date") > after)
 

@@ -17,13 +17,16 @@ from firmlake.store.outputs import Outputs
 from firmlake.store.versions import complete_versions, label_of, write_empty_version, write_version
 from firmlake.tables import RUNS, Table
 
+# A table is worth writing in full again once its patches have grown to this share of its size.
+_REWRITE_AT_SHARE = 0.1
+
 
 class Store:
     """Tables, outputs, cursors and the run journal under one root folder.
 
     A table is its newest full version plus the patches written since. A merge writes only the keys
-    that it changes, so a small batch costs little however large the table is; once there are more
-    than ``max_patches``, the table is written in full again.
+    that it changes, so a small batch costs little however large the table is. Once there are more
+    than ``max_patches`` they are folded into one, or into the table if they have grown large.
 
     ``adopted`` gives the paths of existing Parquet tables to start from. They are read in place and
     never changed, and the columns that they lack are null.
@@ -94,7 +97,7 @@ class Store:
         merged = {"merged": F.count_if("_is_row")}
         written = write_version(self._folder(table), "patch", patch, merged, format="parquet")
         if len(patches) >= self._max_patches:
-            self.compact(table)
+            self._fold_patches(table)
         return written["merged"]
 
     def compact(self, table: Table) -> None:
@@ -104,14 +107,15 @@ class Store:
             self.replace(table, self.read(table))
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders from before the newest full version, which new readers never open.
+        """The folders that later versions have replaced, which new readers never open.
 
         The store leaves deleting them to its owner, who knows when the old readers are done.
         """
         folder = self._folder(table)
         paths = [(folder / name).path for name in folder.names()]
-        full, _ = self._versions(table)
-        return paths[: paths.index(full)] if full in paths else []
+        full, patches = self._versions(table)
+        in_use = [path for path in paths if path == full or path in patches]
+        return [path for path in paths if path not in in_use and path < max(in_use, default="")]
 
     def runs(self) -> DataFrame:
         """The run log: the runs table and the journal together, each run in its final state."""
@@ -124,28 +128,46 @@ class Store:
         return self.root / "tables" / table.name
 
     def _versions(self, table: Table) -> tuple[str | None, list[str]]:
-        """The path of the newest full version, and those of the later patches, oldest first."""
+        """The path of the newest full version, and those of the patches on it, oldest first."""
         patches: list[str] = []
+        folded = False
         for version in complete_versions(self._folder(table)):
-            match label_of(version):
-                case "full":
-                    return version.path, patches
-                case "patch":
-                    patches.insert(0, version.path)
+            label = label_of(version)
+            if label == "full":
+                return version.path, patches
+            if label in ("patch", "folded") and not folded:
+                patches.insert(0, version.path)
+                folded = label == "folded"
         return self._adopted.get(table), patches
 
-    def _patched(self, table: Table, base: DataFrame, paths: list[str]) -> DataFrame:
+    def _fold_patches(self, table: Table) -> None:
+        full, patches = self._versions(table)
+        table_size, *patch_sizes = (Location(self.spark, path).size() for path in (full, *patches))
+        if sum(patch_sizes) >= _REWRITE_AT_SHARE * table_size:
+            self.compact(table)
+        else:
+            folded = self._last_writes(table, self._read_patches(table, patches)).hint("rebalance")
+            write_version(self._folder(table), "folded", folded, {}, format="parquet")
+
+    def _read_patches(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows and key markers of some patches, numbered by age in ``_patch``."""
         schema = f"{table.schema}, _is_row boolean"
-        patches = union_all(
+        return union_all(
             self.spark.read.schema(schema).parquet(path).withColumn("_patch", F.lit(number))
             for number, path in enumerate(paths)
         )
-        rows = patches.where("_is_row")
-        keys = patches if table.unique else patches.where("not _is_row")
-        if len(paths) > 1:
-            newest = keys.groupBy(*table.key).agg(F.max("_patch").alias("_patch"))
-            rows = rows.join(newest, [*table.key, "_patch"], "left_semi")
-        rows, keys = rows.select(*table.columns), keys.select(*table.key)
+
+    @staticmethod
+    def _last_writes(table: Table, patches: DataFrame) -> DataFrame:
+        """For each key, what the newest patch that touches it holds."""
+        newest = patches.groupBy(*table.key).agg(F.max("_patch").alias("_patch"))
+        return patches.join(newest, [*table.key, "_patch"], "left_semi").drop("_patch")
+
+    def _patched(self, table: Table, base: DataFrame, paths: list[str]) -> DataFrame:
+        patches = self._read_patches(table, paths)
+        current = patches if len(paths) == 1 else self._last_writes(table, patches)
+        rows = current.where("_is_row").select(*table.columns)
+        keys = (patches if table.unique else patches.where("not _is_row")).select(*table.key)
         if table.dated_by is None:
             return replace_keys(base, rows, keys)
         # Patches are mostly about recent days, so the history before them bypasses the join.

@@ -193,10 +193,10 @@ SOURCES = Table(
 )
 
 COUNTIES = Table(
-    "counties", {
-        "county_code": "string",
-        "name": "string",
-    }, key=("county_code",), required=("name",)
+    "counties",
+    {"county_code": "string", "name": "string"},
+    key=("county_code",),
+    required=("name",),
 )
 
 ALL_TABLES = (

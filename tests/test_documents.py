@@ -3,6 +3,8 @@
 import json
 from datetime import UTC, date, datetime
 
+import pytest
+
 from firmlake.operators.accounts import flag_balance, flatten_accounts, reconcile_accounts
 from firmlake.operators.entities import ENTITY_COLUMNS, dump_violations, flatten_entities
 from firmlake.operators.feed import read_change_feed
@@ -47,8 +49,9 @@ def answered(spark, source: str, *bodies):
 
 
 def test_whole_numbers_may_be_quoted_but_must_fit(spark):
-    fit = [(7, 7), ("7", 7), (-3, -3), (12.0, 12), (2**31 - 1, 2**31 - 1)]
+    fit = [(7, 7), ("7", 7), (-3, -3), (12.0, 12), (12345678.0, 12345678), (2**31 - 1, 2**31 - 1)]
     unfit = [2**31, 10**40, 12.7, "many", "", " 7", "7\n", True, [7], {"n": 7}, None]
+    unfit += [12345678.5, 2.0**31, 1e300]
     assert_reads(spark, "antallAnsatte", "employees", fit + [(raw, None) for raw in unfit])
 
 
@@ -63,11 +66,25 @@ def test_flags_are_true_or_false_and_nothing_else(spark):
     assert_reads(spark, "konkurs", "bankrupt", cases)
 
 
-def test_names_stay_unchanged_whatever_they_look_like(spark):
+@pytest.mark.parametrize(
+    ("key", "column", "wrap"),
+    [
+        ("navn", "name", lambda raw: raw),
+        ("naeringskode1", "industry_text", lambda raw: {"beskrivelse": raw}),
+    ],
+)
+def test_text_stays_unchanged_whatever_it_looks_like(spark, key, column, wrap):
     kept = ["", " A\n", '"Q" \\ Ø', "[1]", '{"a":1}', "true"]
     unfit = [[1], {"a": 1}, True, None]
     cases = [(raw, raw) for raw in kept] + [(42, "42")] + [(raw, None) for raw in unfit]
-    assert_reads(spark, "navn", "name", cases)
+    assert_reads(spark, key, column, [(wrap(raw), expected) for raw, expected in cases])
+
+
+def test_text_is_read_alike_beside_an_item_of_the_wrong_shape(spark):
+    seats = [seat("{}", "[]"), seat({}, True)]
+    rows = flatten_roles(answered(spark, "roles", board(*seats), board(*seats, 7)))
+    found = values(rows.where("is_person"), "role_type", "person_name")
+    assert found == [("?", "Dikt")] * 2 + [("[]", "{} Dikt")] * 2
 
 
 def test_a_wrong_shape_spoils_only_its_own_columns(spark):

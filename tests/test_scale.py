@@ -51,10 +51,9 @@ def skewed(spark, spark_conf) -> DataFrame:
 
 
 def largest_task_share(rows: DataFrame) -> float:
-    per_task = rows.groupBy(F.spark_partition_id()).agg(
-        F.count("*"), F.max("person_name")
-    ).collect()
-    return max(row[1] for row in per_task) / sum(row[1] for row in per_task)
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("person_name"))
+    sizes = [row[1] for row in per_task.collect()]
+    return max(sizes) / sum(sizes)
 
 
 def as_roles(rows: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from firmlake.errors import JobError
+from firmlake.jobs.register import load_register
 from firmlake.operators.entities import flatten_entities
 from firmlake.operators.rates import daily_rates, parse_rate_files
 from firmlake.operators.search import unwrap_search_pages
 from firmlake.sources.dumps import read_json_dump
 from firmlake.sources.landing import API_PAGES, FX_FILES, Landing
-from tests.made_up import at, entity_doc, frame, page, rate_file, response, search_page, values
+from firmlake.tables import ENTITIES
+from tests.made_up import NOW, at, entity_doc, frame, page, rate_file, response, search_page, values
 
 DOCS = [entity_doc(str(n), name=f'{{"Å{n}"}}, ]\n\\', extra=[{}, {"deep": [n]}]) for n in range(40)]
 AS_LINES = "\r\n\n".join(map(json.dumps, DOCS))
@@ -65,6 +67,19 @@ def test_dumps_that_are_loaded_already_are_not_opened(spark, tmp_path):
     assert Landing(spark, str(tmp_path)).dumps(after=date(2026, 8, 1)).count() == len(DOCS)
 
 
+def test_a_download_that_was_cut_off_rejects_only_its_own_dump(spark, store, tmp_path):
+    folder = tmp_path / "landing/entity_dump"
+    write_file(folder, "2026-08-02.json.gz", json.dumps(DOCS))
+    write_file(folder, "2026-08-03/first.jsonl", json.dumps(entity_doc("alone")))
+    cut_off = {"2026-08-01.json.gz": json.dumps(DOCS), "2026-08-03/rest.jsonl.gz": AS_LINES}
+    for name, text in cut_off.items():
+        (folder / name).write_bytes(gzip.compress(text.encode())[:-20])
+    load_register(store, Landing(spark, str(folder.parent)).dumps(), NOW)
+    assert store.read(ENTITIES).count() == len(DOCS)
+    runs = values(store.runs(), "run_id", "status")
+    assert [status for _, status in runs] == ["failed", "ok", "failed"]
+
+
 def test_a_dump_file_needs_a_date(spark, tmp_path):
     write_file(tmp_path, "latest.jsonl", AS_LINES)
     with pytest.raises(PySparkException, match="no dump date"):
@@ -104,9 +119,8 @@ def test_one_bad_line_or_a_missing_column_rejects_a_rate_file(spark):
     bad_lines += ["USD,2026-01-05,,0", "USD,2026-01-05,NaN,0", "USD,2026-01-05,1,x"]
     files = [rate_file(1, good), rate_file(2)]
     files += [rate_file(3, "USD,2026-01-02,10", header="BASE_CUR,TIME_PERIOD,OBS_VALUE")]
-    files += [
-        rate_file(4, header=""), *(rate_file(5 + n, good, bad) for n, bad in enumerate(bad_lines))
-    ]
+    files += [rate_file(4, header="")]
+    files += [rate_file(file_id, good, bad) for file_id, bad in enumerate(bad_lines, 5)]
     problems = values(parse_rate_files(frame(spark, FX_FILES, files)), "file_id", "problem")
     assert [problem for _, problem in problems] == [
         None,

@@ -88,14 +88,33 @@ def test_merges_replace_whole_keys_across_patches_and_compaction(spark, tmp_path
     assert sorted(adopted.iterdir()) == adopted_files
 
 
+def test_small_patches_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    store, day = Store(spark, str(tmp_path), max_patches=2), date(2026, 1, 5)
+    many = frame(spark, ROLES, [role(str(number), day) for number in range(1, 20_000)])
+    store.replace(ROLES, many.withColumn("holder_name", F.sha2("org_id", 256)))
+    merges = [("1", ["A", "A"]), ("2", ["B"]), ("2", []), ("3", []), ("3", ["C"]), ("4", ["D"])]
+    for org_id, persons in merges:
+        rows = frame(spark, ROLES, [role(org_id, day, person) for person in persons])
+        store.merge(ROLES, rows, keys=frame(spark, ROLES, [role(org_id, day)]))
+    assert values(store.read(ROLES).where("int(org_id) <= 5"), "org_id", "person_name") == [
+        ("1", "A Dikt"),
+        ("1", "A Dikt"),
+        ("3", "C Dikt"),
+        ("4", "D Dikt"),
+        ("5", None),
+    ]
+    folders = sorted(map(str, (tmp_path / "tables/roles").iterdir()))
+    in_use = [path.rpartition("0")[2] for path in folders if path not in store.superseded(ROLES)]
+    assert in_use == ["1-full", "8-folded", "9-patch"]
+
+
 def test_init_can_be_repeated_and_keeps_data(spark, store):
     init_store(store)
     store.merge(SAMPLE, frame(spark, SAMPLE, [sampled("1")]))
     init_store(store)
     assert all(store.exists(table) for table in ALL_TABLES)
-    assert [
-        store.read(table).count() for table in (SOURCES, COUNTIES, SAMPLE, ROLES)
-    ] == [6, 17, 1, 0]
+    sizes = [store.read(table).count() for table in (SOURCES, COUNTIES, SAMPLE, ROLES)]
+    assert sizes == [6, 17, 1, 0]
 
 
 def test_check_finds_repeated_keys_and_missing_values(spark, store):
