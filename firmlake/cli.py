@@ -23,20 +23,22 @@ from firmlake.jobs import (
     rates,
     register,
     report_text,
+    roles,
     sample,
+    shares,
     surveys,
 )
+from firmlake.jobs.common import loaded_dump_date
 from firmlake.operators import fetch_status
 from firmlake.plans import named_queries
-from firmlake.registers import WORKPLACES
 from firmlake.reports import overview
 from firmlake.session import build_session
-from firmlake.sources.landing import SUB_ENTITY_DUMP, Landing
+from firmlake.sources.landing import ROLE_DUMP, SUB_ENTITY_DUMP, Landing
 from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 from firmlake.streaming import feed as feed_streams
 from firmlake.streaming import harvest as harvest_streams
-from firmlake.tables import ALL_TABLES, ENTITIES, HARVESTED_SOURCES
+from firmlake.tables import ALL_TABLES, ENTITIES, HARVESTED_SOURCES, ROLES, SUB_ENTITIES
 
 _STREAMS = {
     "change-counts": feed_streams.stream_change_counts,
@@ -117,12 +119,20 @@ def _init(call: Invocation) -> None:
 def _register(call: Invocation) -> None:
     """Replace the register with the newest sound dump."""
     store, before = call.store, call.store.read(ENTITIES)
-    loaded = None if call.args.reload else register.loaded_dump_date(store)
+    loaded = None if call.args.reload else loaded_dump_date(store, ENTITIES)
     register.load_register(store, call.landing.dumps(after=loaded), call.args.now)
     if call.args.report_changes:
         analyses.publish_register_changes(store.outputs, before, store.read(ENTITIES))
 
 
+@_command("lookups", "--cursor")
+def _lookups(call: Invocation) -> None:
+    """Publish the changed companies that the fetcher should look up before the next sync."""
+    call.store.cursors.advance(ENTITIES.name, call.args.cursor)
+    register.publish_lookups_due(call.store, call.landing.pages(), call.landing.responses())
+    print(call.store.outputs.location("lookups_due").path)
+
+
 @_command("sync", "--cursor", "--report-changes")
 def _sync(call: Invocation) -> None:
     """Apply the change feed to the register, from the saved cursor on."""
@@ -137,7 +147,7 @@ def _sync(call: Invocation) -> None:
 def _workplaces(call: Invocation) -> None:
     """Load the register of workplaces, apply its feed, and link each to its company."""
     store, landing = call.store, call.landing
-    dumps = landing.dumps(SUB_ENTITY_DUMP, register.loaded_dump_date(store, WORKPLACES))
+    dumps = landing.dumps(SUB_ENTITY_DUMP, loaded_dump_date(store, SUB_ENTITIES))
     register.load_sub_entities(store, dumps, landing.pages(), landing.responses(), call.args.now)
 
 
@@ -171,10 +181,17 @@ def _close_runs(call: Invocation) -> None:
     call.show(harvest.close_harvest_runs(call.store, call.landing.responses()))
 
 
+@_command("role-dumps", "--reload")
+def _role_dumps(call: Invocation) -> None:
+    """Store the bulk dumps of all companies' roles as snapshots."""
+    loaded = None if call.args.reload else loaded_dump_date(call.store, ROLES)
+    roles.load_role_dumps(call.store, call.landing.dumps(ROLE_DUMP, loaded))
+
+
 @_command("role-history")
 def _role_history(call: Invocation) -> None:
     """Rebuild the validity intervals of roles from the snapshots."""
-    harvest.rebuild_role_history(call.store)
+    roles.rebuild_role_history(call.store)
 
 
 @_command("report-figures")
@@ -189,6 +206,12 @@ def _rates(call: Invocation) -> None:
     rates.load_fx_rates(call.store, call.landing.rate_files())
 
 
+@_command("shares")
+def _shares(call: Invocation) -> None:
+    """Load the listed shares with their companies and daily prices."""
+    shares.load_shares(call.store, call.landing.quotes(), call.landing.verified_links())
+
+
 @_command("all")
 def _all(call: Invocation) -> None:
     """Run init, register, sample, the three harvests and rates, then show the status."""
@@ -222,7 +245,7 @@ def _dashboard(call: Invocation) -> None:
 def _report(call: Invocation) -> None:
     """Publish and show one report or analysis."""
     data, name = Snapshot.of(call.store), call.args.report
-    reports = analyses.analyses(data, lambda: call.landing.quotes())
+    reports = analyses.analyses(call.store)
     for page in dashboard.dashboard_pages(data, call.args.now.date()).values():
         reports |= page
     if name not in reports:

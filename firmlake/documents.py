@@ -12,9 +12,12 @@ from firmlake.functions.json import (
     Field,
 )
 
+# The number of the company or workplace that a document is about.
+ORG_ID = Field("org_id", "organisasjonsnummer", TEXT)
+
 # A company in the register.
 ENTITY = (
-    Field("org_id", "organisasjonsnummer", TEXT),
+    ORG_ID,
     Field("name", "navn", TEXT),
     Field("legal_form", "organisasjonsform.kode", TEXT),
     Field("industry_code", "naeringskode1.kode", TEXT),
@@ -38,7 +41,7 @@ ENTITY = (
 
 # A workplace: one location of a company, with a number of its own.
 SUB_ENTITY = (
-    Field("org_id", "organisasjonsnummer", TEXT),
+    ORG_ID,
     Field("name", "navn", TEXT),
     Field("parent_org_id", "overordnetEnhet", TEXT),
     Field("industry_code", "naeringskode1.kode", TEXT),
@@ -98,6 +101,6 @@ ROLE = (
 CHANGE = (
     Field("update_id", "oppdateringsid", BIGINT),
     Field("changed_at", "dato", INSTANT),
-    Field("org_id", "organisasjonsnummer", TEXT),
+    ORG_ID,
     Field("change_type", "endringstype", TEXT),
 )

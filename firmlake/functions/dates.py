@@ -11,6 +11,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a UTC calendar date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+
+
 def local_minute(instant: Column | str, zone: str) -> Column:
     """A timestamp as wall-clock text in ``zone``, like ``21.08.2026 14:05``."""
     epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")

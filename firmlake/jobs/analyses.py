@@ -4,20 +4,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from firmlake.operators import feed, linking, prices, rates
+from firmlake.operators import feed, linking, rates
 from firmlake.operators.entities import live_entities, register_diff
-from firmlake.reports import accounts, companies, filings, networks, register, roles
+from firmlake.reports import accounts, companies, filings, networks, overview, register, roles
 from firmlake.store.outputs import Outputs
 from firmlake.store.snapshot import Snapshot
+from firmlake.store.store import Store
+from firmlake.tables import ISSUERS, SHARE_PRICES
 
 
-def analyses(data: Snapshot, quotes: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """Each analysis by name. Nothing is computed, and no quotes are read, until one is called."""
+def analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
+    """Each analysis of a store by name. Nothing is computed until one is called."""
+    data, issuers, prices = Snapshot.of(store), store.read(ISSUERS), store.read(SHARE_PRICES)
     return {
+        "failures_by_industry": lambda: overview.failures_by_industry(
+            data.fetch_status, data.entities
+        ),
         "population_by_stratum": lambda: register.population_by_stratum(data.entities),
         "company_profiles": lambda: companies.company_profiles(
             data.entities, data.sample, data.accounts, data.roles, data.filing_years
         ),
+        "balance_diagnosis": lambda: accounts.balance_diagnosis(data.accounts),
         "accounts_in_nok": lambda: rates.accounts_in_nok(data.accounts.drop("raw"), data.fx_rates),
         "accounts_growth": lambda: accounts.accounts_growth(data.accounts, data.fx_rates),
         "industry_financials": lambda: accounts.industry_financials(
@@ -33,12 +40,9 @@ def analyses(data: Snapshot, quotes: Callable[[], DataFrame]) -> dict[str, Calla
         "company_groups": lambda: networks.company_groups(data.roles),
         "holder_chains": lambda: networks.holder_chains(data.roles),
         "board_networks": lambda: networks.board_networks(data.roles),
-        "link_issuers": lambda: linking.link_issuers(quotes(), data.entities),
+        "link_issuers": lambda: linking.link_issuers(issuers, data.entities),
         "issuer_fundamentals": lambda: companies.issuer_fundamentals(
-            linking.exact_links(quotes(), data.entities),
-            prices.prices_to_long(quotes()),
-            data.accounts,
-            data.fx_rates,
+            issuers, prices, data.accounts, data.fx_rates
         ),
     }
 

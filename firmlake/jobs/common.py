@@ -1,13 +1,16 @@
-"""What several jobs need: measuring a table for the run log, and running writes side by side."""
+"""What several jobs need: a table's date span, its last dump, and running writes side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
 from firmlake.reports.overview import source_stats
+from firmlake.store.store import Store
+from firmlake.tables import Table
 
 _CONCURRENT_ACTIONS = 8
 
@@ -18,6 +21,17 @@ def date_span(source: str, rows: DataFrame) -> dict:
     return {"min_date": stats.date_from, "max_date": stats.date_to}
 
 
+def loaded_dump_date(store: Store, table: Table) -> date | None:
+    """The date of the newest dump loaded into a table. Earlier dumps need not be read again."""
+    ordinal = store.cursors.read(f"{table.name}_dump")
+    return None if ordinal is None else date.fromordinal(ordinal)
+
+
+def mark_dump_loaded(store: Store, table: Table, dump_date: date) -> None:
+    """Remember that the dump of a date has been loaded into a table."""
+    store.cursors.advance(f"{table.name}_dump", dump_date.toordinal())
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that their stages share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmlake.jobs.common import date_span
+from firmlake.jobs.common import date_span, mark_dump_loaded
 from firmlake.operators import feed
 from firmlake.operators.entities import (
     dump_violations,
@@ -41,7 +41,7 @@ def load_register(
                 "deleted_on": F.lit(None).cast("date"),
             }
             store.replace(register.table, rows.withColumns(as_loaded))
-            store.cursors.advance(_dump_cursor(register), dump_date.toordinal())
+            mark_dump_loaded(store, register.table, dump_date)
         results.extend(map(_dump_result, audits))
 
 
@@ -55,16 +55,6 @@ def newest_sound_date(audits: Iterable[Row]) -> date | None:
     return max((audit.dump_date for audit in audits if audit.sound), default=None)
 
 
-def loaded_dump_date(store: Store, register: Register = COMPANIES) -> date | None:
-    """The date of the newest dump loaded so far. Earlier dumps need not be read again."""
-    ordinal = store.cursors.read(_dump_cursor(register))
-    return None if ordinal is None else date.fromordinal(ordinal)
-
-
-def _dump_cursor(register: Register) -> str:
-    return f"{register.table.name}_dump"
-
-
 def _dump_result(audit: Row) -> RunResult:
     details = audit.asDict()
     span = {"min_date": details.pop("min_date"), "max_date": details.pop("max_date")}
@@ -74,6 +64,14 @@ def _dump_result(audit: Row) -> RunResult:
     return RunResult("failed", 0, missing + audit.surplus_rows, **span, details=details)
 
 
+def publish_lookups_due(store: Store, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Publish and return the companies that the fetcher should look up before the next sync."""
+    cursor = store.cursors.read(COMPANIES.table.name)
+    changes = feed.latest_changes(feed.changes_after(feed.explode_changes(pages), cursor))
+    lookups = feed.latest_lookups(responses, COMPANIES.narrowed(), keep_raw=False)
+    return store.outputs.publish("lookups_due", feed.lookups_due(changes, lookups), "csv").rows
+
+
 def sync_register(
     store: Store, pages: DataFrame, responses: DataFrame, register: Register = COMPANIES
 ) -> None:

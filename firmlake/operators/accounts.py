@@ -88,16 +88,19 @@ def company_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("accounts_type") == COMPANY_ACCOUNTS)
 
 
+def is_material(gap: Column, tolerance: float = BALANCE_TOLERANCE) -> Column:
+    """Whether a gap in a balance sheet is more than rounding explains; false for a null gap."""
+    share_of_assets = F.abs(gap) / F.greatest(F.abs("assets"), F.lit(1.0))
+    return F.coalesce(share_of_assets > tolerance, F.lit(False))
+
+
 def flag_balance(accounts: DataFrame, tolerance: float = BALANCE_TOLERANCE) -> DataFrame:
     """Add ``balance_gap``, assets less equity and liabilities, and whether it is too large.
 
     A sheet that lacks one of the three amounts has no gap and is not flagged.
     """
     gap = F.col("assets") - (F.col("equity") + F.col("liabilities"))
-    too_large = F.abs(gap) / F.greatest(F.abs("assets"), F.lit(1.0)) > tolerance
-    return accounts.withColumns(
-        {"balance_gap": gap, "balance_flag": F.coalesce(too_large, F.lit(False))}
-    )
+    return accounts.withColumns({"balance_gap": gap, "balance_flag": is_material(gap, tolerance)})
 
 
 def checked_view(accounts: DataFrame) -> DataFrame:

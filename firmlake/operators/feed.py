@@ -63,6 +63,16 @@ def latest_lookups(
     return latest_per_key(usable, ["org_id"], RESPONSE_ORDER).drop("response_id")
 
 
+def lookups_due(changes: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The companies' latest ``changes`` that no lookup has followed. A deletion needs none."""
+    looked_up = lookups.select("org_id", F.col("fetched_at").alias("last_lookup_at"))
+    return (
+        changes.where(F.isnotnull("org_id") & ~F.col("change_type").eqNullSafe(DELETION))
+        .join(looked_up, "org_id", "left")
+        .where("last_lookup_at is null or last_lookup_at < changed_at")
+    )
+
+
 def apply_changes(entities: DataFrame, changes: DataFrame, lookups: DataFrame) -> DataFrame:
     """The new register rows of the companies in ``changes``, which has one row for each.
 

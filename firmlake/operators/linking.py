@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.frames import count_by
 from firmlake.operators.joins import join_summary
+from firmlake.operators.merge import latest_per_key
 from firmlake.store.scratch import materialize
 
 # The endings that an exchange adds to a name, in the order in which they are stripped.
@@ -44,6 +45,25 @@ def exact_links(issuers: DataFrame, entities: DataFrame) -> DataFrame:
     return join_summary(listed, namesakes, ["spelling"]).select("ticker", "company.*")
 
 
+def trusted_links(issuers: DataFrame, entities: DataFrame, verified: DataFrame) -> DataFrame:
+    """Each issuer with the ``org_id`` that it is safe to link it to, or null if there is none.
+
+    The newest ``verified`` link of a ticker overrules its name, also when it says that the issuer
+    is not in the register, as for a foreign company with a namesake here. Guesses are never used.
+    """
+    by_hand = latest_per_key(verified, ["ticker"], ["verified_at", "org_id"])
+    return (
+        issuers.join(exact_links(issuers, entities), "ticker", "left")
+        .join(by_hand.select("ticker", F.struct("org_id").alias("by_hand")), "ticker", "left")
+        .selectExpr(
+            "ticker",
+            "issuer_name",
+            "if(by_hand is null, org_id, by_hand.org_id) as org_id",
+            "by_hand is not null as verified",
+        )
+    )
+
+
 def link_issuers(issuers: DataFrame, entities: DataFrame, max_reported: int = 5) -> DataFrame:
     """Link each ticker to a company whose name holds every word of the issuer's stripped name.
 

@@ -42,6 +42,16 @@ def not_superseded(
     )
 
 
+def changed_rows(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key is new, or that differ from its current row in any column."""
+    payload = F.struct(*(name for name in incoming.columns if name not in key))
+    return (
+        incoming.join(current.select(*key, payload.alias("_stored")), list(key), "left")
+        .where(~payload.eqNullSafe(F.col("_stored")))
+        .select(*incoming.columns)
+    )
+
+
 def replace_keys(current: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``current`` without the rows that match ``keys`` on all of its columns, plus ``rows``."""
     kept = current.join(keys, keys.columns, "left_anti")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake import documents
-from firmlake.functions.dates import utc_date
+from firmlake.functions.dates import utc_date, utc_midnight
 from firmlake.functions.json import TEXT, document_schema, parse_json
 from firmlake.functions.measures import is_set
 from firmlake.operators.merge import not_superseded, winning_rows
@@ -81,6 +81,21 @@ def _snapshot_date() -> Column:
     return utc_date("fetched_at").alias("snapshot_date")
 
 
+def dumped_answers(dumps: DataFrame) -> DataFrame:
+    """Each document of some bulk role dumps as an answer from the first instant of its day.
+
+    Anything fetched later that day thus wins. A hash stands in for the landing number, to pick the
+    same document each time if a company is listed twice. An unreadable one has no ``org_id``.
+    """
+    return parse_json(dumps, "doc", company=document_schema([documents.ORG_ID])).select(
+        "dump_date",
+        F.xxhash64("doc").alias("response_id"),
+        documents.ORG_ID.read("company"),
+        utc_midnight("dump_date").alias("fetched_at"),
+        F.col("doc").alias("body"),
+    )
+
+
 def newer_snapshots(roles: DataFrame, roles_raw: DataFrame, answers: DataFrame) -> DataFrame:
     """The answers that become a company's snapshot of a day, as rows of the raw roles table.
 

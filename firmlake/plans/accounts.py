@@ -29,6 +29,11 @@ def accounts_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.accounts_kpis(Dataset(spark, data_dir).accounts)
 
 
+def balance_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many statements balance exactly, nearly or not at all, and which totals are at fault."""
+    return accounts.balance_diagnosis(Dataset(spark, data_dir).accounts)
+
+
 def revenue_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements by the order of magnitude of their revenue."""
     return accounts.revenue_magnitudes(Dataset(spark, data_dir).accounts)

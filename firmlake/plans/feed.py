@@ -22,6 +22,13 @@ def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.extract_new_changes(store, data.landing.pages(), COMPANIES.table.name)
 
 
+def lookups_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of changed companies whose new document has not been fetched yet."""
+    data = Dataset(spark, data_dir)
+    store = data.store_at_feed_cursor()
+    return register.publish_lookups_due(store, data.landing.pages(), data.landing.responses())
+
+
 def sync_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after applying the feed, with deleted companies kept as marked rows."""
     data = Dataset(spark, data_dir)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.jobs.dashboard import CHARTED_CURRENCIES, CHARTED_YEARS
+from firmlake.jobs.shares import load_shares
 from firmlake.operators import linking, prices
 from firmlake.plans.dataset import NOW, Dataset
 from firmlake.reports import companies, rates
 from firmlake.sources.landing import Landing
+from firmlake.tables import ISSUERS, SHARE_PRICES
 
 
 def latest_fx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,14 @@ def prices_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.prices_to_long(Landing(spark, data_dir).quotes())
 
 
+def load_share_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table after loading the landed quotes, with each share's company if it is known."""
+    data = Dataset(spark, data_dir)
+    load_shares(data.store, data.landing.quotes(), data.landing.verified_links())
+    links = data.store.read(ISSUERS).select("ticker", "org_id")
+    return data.store.read(SHARE_PRICES).join(links, "ticker")
+
+
 def link_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's registered company, also written as CSV so that guesses can be checked."""
     data = Dataset(spark, data_dir)

@@ -43,6 +43,12 @@ def permanent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.permanent_failures(data.fetch_status, data.entities)
 
 
+def failures_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The industries in which each source fails most often."""
+    data = Dataset(spark, data_dir)
+    return overview.failures_by_industry(data.fetch_status, data.entities)
+
+
 def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the sample each harvested source covers."""
     data = Dataset(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.measures import share, share_of_known
-from firmlake.operators.accounts import company_accounts, enrich_accounts, flag_balance
+from firmlake.operators.accounts import company_accounts, enrich_accounts, flag_balance, is_material
 from firmlake.operators.entities import industry_division
 from firmlake.operators.frames import count_by
 from firmlake.operators.profiling import value_counts
@@ -18,6 +18,14 @@ HIGHEST_EQUITY_RATIO = 1.5
 
 HEADLINE_FIGURES = ("revenue", "net_profit", "assets")
 
+# The totals of a balance sheet, each with the two amounts that should add up to it.
+_PARTS_OF_TOTALS = {
+    "assets": ("fixed_assets", "current_assets"),
+    "equity": ("paid_in_equity", "retained_equity"),
+    "liabilities": ("current_liabilities", "long_term_liabilities"),
+    "equity_and_liabilities": ("equity", "liabilities"),
+}
+
 
 def flagged_accounts(accounts: DataFrame, sample: DataFrame, entities: DataFrame) -> DataFrame:
     """The statements that do not balance, with company and stratum, largest gap first."""
@@ -39,6 +47,29 @@ def accounts_kpis(accounts: DataFrame) -> DataFrame:
     )
 
 
+def balance_diagnosis(accounts: DataFrame, rounding: float = 1.0) -> DataFrame:
+    """Statements by how well they balance, with how many have a total that its parts contradict.
+
+    The ``verdict`` is ``material`` if flagged, ``exact`` if within ``rounding``, ``rounded`` in
+    between, and ``incomplete`` without a gap. The other counts show which total not to trust.
+    """
+    verdict = (
+        F.when(F.isnull("balance_gap"), "incomplete")
+        .when(F.col("balance_flag"), "material")
+        .when(F.abs("balance_gap") <= rounding, "exact")
+        .otherwise("rounded")
+    )
+    contradicted = (
+        F.count_if(is_material(F.col(whole) - (F.col(one) + F.col(other)))).alias(f"{whole}_off")
+        for whole, (one, other) in _PARTS_OF_TOTALS.items()
+    )
+    return (
+        flag_balance(accounts)
+        .groupBy(verdict.alias("verdict"))
+        .agg(F.count("*").alias("statements"), *contradicted)
+    )
+
+
 def revenue_magnitudes(accounts: DataFrame) -> DataFrame:
     """Statements by the power of ten of their revenue, if that is positive."""
     magnitude = F.floor(F.log10("revenue")).cast("int").alias("magnitude")

@@ -6,14 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import local_minute, utc_date
+from firmlake.functions.measures import share
+from firmlake.operators.entities import industry_division
+from firmlake.operators.fetch_status import with_industry
 from firmlake.operators.frames import count_by, literal_frame, union_all
 from firmlake.operators.merge import latest_per_key
-from firmlake.operators.outcomes import OK
+from firmlake.operators.outcomes import FAILED, OK
 from firmlake.operators.ranking import top_ranked
 from firmlake.tables import HARVESTED_SOURCES, SOURCE_CATALOG, SOURCES
 
 LOCAL_ZONE = "Europe/Oslo"
 
+# The sources whose span is that of a single date column.
+_DATED_BY = {
+    "entities": "registered_on",
+    "sub_entities": "registered_on",
+    "roles": "snapshot_date",
+    "fx_rates": "rate_date",
+    "share_prices": "trade_date",
+}
+
 
 def source_catalog(spark: SparkSession) -> DataFrame:
     """The sources with their descriptions and licences."""
@@ -32,8 +44,7 @@ def _date_span(source: str) -> tuple[Column, Column]:
             )
         case "sample":
             return utc_date(F.min("selected_at")), utc_date(F.max("selected_at"))
-    day = {"roles": "snapshot_date", "fx_rates": "rate_date"}.get(source, "registered_on")
-    return F.min(day), F.max(day)
+    return F.min(_DATED_BY[source]), F.max(_DATED_BY[source])
 
 
 def source_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -98,6 +109,23 @@ def permanent_failures(
     return failures.where(F.col("source") == source).orderBy(F.asc_nulls_last("name"), "org_id")
 
 
+def failures_by_industry(status: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each source's failures by industry division, worst first, to show whom it cannot serve."""
+    failed = F.col("status") == FAILED
+    division = F.coalesce(industry_division(), F.lit("unknown")).alias("division")
+    return (
+        with_industry(status, entities)
+        .groupBy("source", division)
+        .agg(
+            F.count("*").alias("attempted"),
+            F.count_if(failed).alias("failed"),
+            F.count_if("permanent").alias("given_up"),
+            share(failed).alias("failed_share"),
+        )
+        .orderBy("source", F.desc("failed_share"), "division")
+    )
+
+
 def harvest_coverage(sample: DataFrame, status: DataFrame) -> DataFrame:
     """For each harvested source, the share of the sample that it has data on, untried included."""
     asked = sample.select("org_id", F.explode(F.lit(list(HARVESTED_SOURCES))).alias("source"))

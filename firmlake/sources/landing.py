@@ -22,6 +22,8 @@ ENTITY_DUMP = Table(
 
 SUB_ENTITY_DUMP = Table("sub_entity_dump", ENTITY_DUMP.columns, ENTITY_DUMP.key)
 
+ROLE_DUMP = Table("role_dump", ENTITY_DUMP.columns, ENTITY_DUMP.key)
+
 RESPONSES = Table(
     "responses",
     {
@@ -67,6 +69,13 @@ ISSUER_QUOTES = Table(
     key=("ticker",),
 )
 
+VERIFIED_LINKS = Table(
+    "verified_links",
+    {"ticker": "string", "org_id": "string", "verified_at": "timestamp"},
+    key=("ticker",),
+    unique=False,
+)
+
 REPORT_PAGES = Table(
     "report_pages",
     {
@@ -135,6 +144,10 @@ class Landing:
         """The listed shares with their daily prices."""
         return self._read(ISSUER_QUOTES)
 
+    def verified_links(self) -> DataFrame:
+        """The tickers whose company someone has checked by hand; null means that it has none."""
+        return self._read(VERIFIED_LINKS)
+
     def report_pages(self) -> DataFrame:
         """The text of each page of the filed annual reports."""
         return self._read(REPORT_PAGES)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.jobs.harvest import merge_accounts, rebuild_role_history, replace_role_snapshots
+from firmlake.jobs.harvest import merge_accounts
+from firmlake.jobs.roles import rebuild_role_history, replace_role_snapshots
 from firmlake.operators.fetch_status import advance_fetch_status, decisive_outcomes
 from firmlake.operators.outcomes import classify_responses
 from firmlake.operators.roles import role_history

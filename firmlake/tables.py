@@ -160,6 +160,28 @@ FX_RATES = Table(
     required=("rate", "fetched_at"),
 )
 
+ISSUERS = Table(
+    "issuers",
+    {"ticker": "string", "issuer_name": "string", "org_id": "string", "verified": "boolean"},
+    key=("ticker",),
+    required=("issuer_name", "verified"),
+)
+
+SHARE_PRICES = Table(
+    "share_prices",
+    {
+        "ticker": "string",
+        "trade_date": "date",
+        "open": "double",
+        "high": "double",
+        "low": "double",
+        "close": "double",
+        "volume": "bigint",
+    },
+    key=("ticker", "trade_date"),
+    required=("close",),
+)
+
 CHANGE_COUNTS = Table(
     "change_counts",
     {"change_date": "date", "change_type": "string", "changes": "bigint"},
@@ -210,6 +232,8 @@ ALL_TABLES = (
     ROLE_HISTORY,
     FILING_YEARS,
     FX_RATES,
+    ISSUERS,
+    SHARE_PRICES,
     CHANGE_COUNTS,
     RUNS,
     SOURCES,

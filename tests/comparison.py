@@ -1,13 +1,38 @@
 """Comparing a Spark result with what DuckDB makes of the same data folder."""
 
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
+
+from firmlake.plans import named_queries
+
+
+def run_selected_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: Path
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """The body of a fixture: start the query ``name`` of each selected test that uses it.
+
+    A small query leaves most cores idle, so several run at once while the tests await them in turn.
+    """
+    queries = named_queries()
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in users]
+
+    def result_of(name: str) -> pa.Table:
+        return queries[name](spark, str(data_dir)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        in_session = inheritable_thread_target(spark)
+        yield {name: pool.submit(in_session(result_of), name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 def run_sql(text: str, data_dir: Path) -> pa.Table:
@@ -20,9 +45,9 @@ def run_sql(text: str, data_dir: Path) -> pa.Table:
         return connection.sql(text).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _types(found) == _types(expected)
     found_rows, expected_rows = _rows(found), _rows(expected.select(found.column_names))
     surplus = sorted((found_rows - expected_rows).elements(), key=_without_doubles)

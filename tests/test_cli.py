@@ -10,8 +10,7 @@ from firmlake import cli
 from firmlake.config import Settings
 from firmlake.errors import JobError
 from firmlake.jobs.analyses import analyses
-from firmlake.sources.landing import API_PAGES, RESPONSES, Landing
-from firmlake.store.snapshot import Snapshot
+from firmlake.sources.landing import API_PAGES, RESPONSES
 from firmlake.tables import ENTITIES
 from tests.made_up import (
     board,
@@ -117,9 +116,8 @@ def test_a_sync_can_publish_what_it_changed(spark, store, tmp_path):
         assert values(store.outputs.read(output, "org_id string"), "org_id") == ["1"]
 
 
-def test_every_analysis_runs_on_an_empty_store(spark, store, tmp_path):
-    landing = Landing(spark, str(tmp_path))
-    for name, analysis in analyses(Snapshot.of(store), landing.quotes).items():
+def test_every_analysis_runs_on_an_empty_store(store):
+    for name, analysis in analyses(store).items():
         assert analysis().count() == (17 if name == "population_by_stratum" else 0)
 
 

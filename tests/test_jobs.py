@@ -8,14 +8,25 @@ import pytest
 from firmlake.config import SampleRule, Settings
 from firmlake.errors import JobError
 from firmlake.jobs import register, surveys
+from firmlake.jobs.common import loaded_dump_date
 from firmlake.jobs.harvest import close_harvest_runs, harvest
 from firmlake.jobs.loads import run_all_loads
 from firmlake.jobs.rates import load_fx_rates
+from firmlake.jobs.roles import load_role_dumps
 from firmlake.jobs.sample import draw_sample, extend_sample
+from firmlake.jobs.shares import load_shares
 from firmlake.plans.dataset import Dataset
 from firmlake.plans.sql import statement as sql_statement
 from firmlake.reports.overview import source_stats
-from firmlake.sources.landing import API_PAGES, ENTITY_DUMP, FX_FILES, RESPONSES
+from firmlake.sources.landing import (
+    API_PAGES,
+    ENTITY_DUMP,
+    FX_FILES,
+    ISSUER_QUOTES,
+    RESPONSES,
+    ROLE_DUMP,
+    VERIFIED_LINKS,
+)
 from firmlake.store.snapshot import Snapshot
 from firmlake.tables import (
     ACCOUNTS,
@@ -23,10 +34,12 @@ from firmlake.tables import (
     FETCH_STATUS,
     FILING_YEARS,
     FX_RATES,
+    ISSUERS,
     ROLES,
     ROLES_RAW,
     RUNS,
     SAMPLE,
+    SHARE_PRICES,
 )
 from tests.comparison import assert_same_table, run_sql
 from tests.made_up import (
@@ -69,7 +82,7 @@ def test_the_newest_sound_dump_replaces_the_register(spark, store):
     register.load_register(store, frame(spark, ENTITY_DUMP, dumps), NOW)
     first, second = records(store.read(ENTITIES).orderBy("org_id"))
     assert (json.loads(first["raw"]), first["fetched_at"], second["org_id"]) == (dated, NOW, "3")
-    assert register.loaded_dump_date(store) == date(2026, 8, 19)
+    assert loaded_dump_date(store, ENTITIES) == date(2026, 8, 19)
     assert logged(store, "status", "rows_written", "error_count", "max_date") == [
         ("ok", 1, 0, None),
         ("ok", 2, 0, date(2001, 2, 3)),
@@ -117,6 +130,25 @@ def test_a_sync_deletes_revives_and_continues_from_its_cursor(spark, store):
     assert values(Snapshot.of(store).entities, "org_id") == ["1", "3", "4", "5"]
 
 
+def test_a_lookup_is_due_until_one_follows_the_latest_change(spark, store):
+    store.cursors.advance("entities", 1)
+    noon = "2026-08-21T12:00:00Z"
+    names = ["synced", "never", "stale", "fresh", "failed", "deleted", None]
+    changes = [change(number, name, time=noon) for number, name in enumerate(names, 1)]
+    pages = frame(spark, API_PAGES, [feed_page(*changes, change(9, "deleted", "Sletting"))])
+    lookups = [
+        response("entities", "stale", entity_doc("stale"), at(-1)),
+        response("entities", "fresh", entity_doc("fresh"), at(1)),
+        response("entities", "failed", when=at(1), code=503),
+    ]
+    due = register.publish_lookups_due(store, pages, frame(spark, RESPONSES, lookups))
+    assert values(due, "org_id", "last_lookup_at") == [
+        ("failed", None),
+        ("never", None),
+        ("stale", at(-1)),
+    ]
+
+
 def test_an_extract_of_changes_continues_where_the_last_ended(spark, store):
     pages = frame(spark, API_PAGES, [feed_page(change(1, "1"), change(5, None))])
     first, second = (register.extract_new_changes(store, pages, "partner") for _ in range(2))
@@ -228,6 +260,27 @@ def test_a_roles_answer_replaces_only_its_own_day(spark, store):
     assert raw == [("1", landed[0]["body"]), ("2", landed[2]["body"])]
 
 
+def test_role_dumps_are_snapshots_that_later_fetches_overrule(spark, store):
+    def listed(org_id: str, *seats: str) -> dict:
+        return {"organisasjonsnummer": org_id, **board(*seats)}
+
+    first, second = date(2026, 8, 19), date(2026, 8, 20)
+    fill(store, ROLES, [role("2", second, "Fetched")])
+    dumps = dump(19, listed("1", "Eva", "Per"), listed("1", "Eva", "Per"), listed("3", "Liv"))
+    dumps += dump(20, listed("1", "Eva"), listed("2", "Dumped"), board("Nobody's"), '{"cut')
+    for _ in range(2):
+        load_role_dumps(store, frame(spark, ROLE_DUMP, dumps))
+        assert values(store.read(ROLES), "org_id", "snapshot_date", "person_name") == [
+            ("1", first, "Eva Dikt"),
+            ("1", first, "Per Dikt"),
+            ("1", second, "Eva Dikt"),
+            ("2", second, "Fetched Dikt"),
+            ("3", first, "Liv Dikt"),
+        ]
+    assert logged(store, "rows_written", "error_count", "max_date") == [(4, 2, second)] * 2
+    assert loaded_dump_date(store, ROLES) == first
+
+
 def test_a_shorter_year_list_removes_years_but_an_empty_one_does_not(spark, store):
     fill(store, SAMPLE, map(sampled, "123"))
     fill(store, FILING_YEARS, [("1", 2011, at(-9)), ("2", 2011, at(-9)), ("3", 2011, at(9))])
@@ -270,6 +323,29 @@ def test_rates_accumulate_and_old_or_bad_files_change_nothing(spark, store):
     ]
 
 
+def test_prices_accumulate_and_only_new_or_revised_days_are_written(spark, store):
+    for closes in ({5: 10.0, 6: 11.0, 7: 12.0}, {6: 11.0, 7: 12.5, 8: 13.0}):
+        bars = [{"trade_date": date(2026, 1, day), "close": close} for day, close in closes.items()]
+        quotes = frame(spark, ISSUER_QUOTES, [("HAV", "Hav ASA", bars)])
+        load_shares(store, quotes, frame(spark, VERIFIED_LINKS))
+    assert values(store.read(SHARE_PRICES), "close") == [10.0, 11.0, 12.5, 13.0]
+    assert logged(store, "rows_written") == [(3,), (2,)]
+
+
+def test_a_verified_link_overrules_the_name_and_a_guess_is_not_stored(spark, store):
+    fill(store, ENTITIES, [company("1", "HAV ASA"), company("2", "FJELL DRIFT AS")])
+    names = {"exact": "Hav ASA", "foreign": "Hav ASA", "guess": "Fjell ASA", "renamed": "Fjell ASA"}
+    verified = [("foreign", "1", at(-1)), ("foreign", None, NOW), ("renamed", "2", NOW)]
+    quotes = frame(spark, ISSUER_QUOTES, [(ticker, name, None) for ticker, name in names.items()])
+    load_shares(store, quotes, frame(spark, VERIFIED_LINKS, verified))
+    assert values(store.read(ISSUERS), "ticker", "org_id", "verified") == [
+        ("exact", "1", False),
+        ("foreign", None, True),
+        ("guess", None, False),
+        ("renamed", "2", True),
+    ]
+
+
 def test_all_loads_equal_their_sql_in_turn_also_after_a_stop(spark, data_root, stop_at):
     folder = data_root / "sf0.001"
     steps = {

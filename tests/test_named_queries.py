@@ -4,17 +4,21 @@ import pytest
 
 from firmlake.plans import named_queries
 from firmlake.plans.sql import stated_names, statement
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, run_selected_queries, run_sql
 from tests.made_up import records, values
 
 QUERIES = named_queries()
 STATED = [name for name in stated_names() if name in QUERIES]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_root):
+    yield from run_selected_queries(request, spark, data_root / "sf0.01")
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_same_table(QUERIES[name](spark, str(folder)), run_sql(statement(name), folder))
+def test_query_equals_its_sql(results, data_root, name):
+    assert_same_table(results[name].result(), run_sql(statement(name), data_root / "sf0.01"))
 
 
 def test_the_comparison_notices_a_wrong_row(spark, data_root):

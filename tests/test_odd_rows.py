@@ -14,7 +14,7 @@ from firmlake.plans import named_queries
 from firmlake.plans.dataset import STORED_FILES
 from firmlake.plans.sql import stated_names, statement
 from firmlake.sources.landing import FX_FILES, ISSUER_QUOTES
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, run_selected_queries, run_sql
 from tests.made_up import at, land, rate_file
 
 ORG_IDS = ["", "007", "7", "Å", *map(str, range(10, 46))]
@@ -100,8 +100,13 @@ def odd_data(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_data):
+    yield from run_selected_queries(request, spark, odd_data)
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_equals_its_sql_on_odd_rows(spark, odd_data, name):
+def test_report_equals_its_sql_on_odd_rows(odd_results, odd_data, name):
     expected = run_sql(statement(name), odd_data)
     assert expected.num_rows > 0
-    assert_same_table(REPORTS[name](spark, str(odd_data)), expected)
+    assert_same_table(odd_results[name].result(), expected)
