@@ -69,11 +69,15 @@ _ARGUMENTS = {
 
 @dataclass
 class Invocation:
-    """What a command has to work with."""
+    """What a command has to work with. Spark is not started until it is needed."""
 
-    spark: SparkSession
     settings: Settings
     args: argparse.Namespace
+    given_session: SparkSession | None
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return self.given_session or _stoppable_session()
 
     @cached_property
     def store(self) -> Store:
@@ -343,7 +347,7 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     settings = replace(
         settings, store=args.store or settings.store, landing=args.landing or settings.landing
     )
-    args.run(Invocation(spark or _stoppable_session(), settings, args))
+    args.run(Invocation(settings, args, spark))
 
 
 def _stoppable_session() -> SparkSession:

@@ -106,19 +106,28 @@ _STRICT_SYNTAX = {
 }
 
 
+def _envelope(text: str, key: Column) -> Column:
+    """An object with ``text`` under ``key``, whose last key is only reached if the text is whole.
+
+    Spark's parsers ignore whatever follows the first value, so they cannot be given the bare text.
+    The array check rules out text like ``1, "more": 2``, which would pass inside an object.
+    """
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.concat(F.lit('{"'), key, F.lit('":'), text, F.lit(',"readable":true}'))
+    return F.when(is_one_value, wrapped)
+
+
 def parse_json(rows: DataFrame, text: str, shape: Column | None = None, **shapes: str) -> DataFrame:
     """Parse the column ``text``, adding ``readable`` and one column per named schema in ``shapes``.
 
     ``readable`` says whether the text is one complete JSON value; if not, nothing of it is kept.
     With several schemas, ``shape`` names the one that applies to each row, and the rest are null.
 
-    ``from_json`` ignores whatever follows the first value, so the text is put in an envelope whose
-    closing key is only reached if the text is whole. It also gives up on an entire array for one
-    item of the wrong type; those rare rows are read again as a variant, which loses only the item.
-    Both steps are generators so that later filters cannot copy the parse and run it again.
+    ``from_json`` gives up on an entire array for one item of the wrong type. Those rare rows are
+    read again as a variant, which loses only the item. Both steps are generators so that later
+    filters cannot copy the parse and run it again.
     """
-    key = F.lit(next(iter(shapes))) if shape is None else shape
-    envelope = F.concat(F.lit('{"'), key, F.lit('":'), text, F.lit(',"readable":true}'))
+    envelope = _envelope(text, key=F.lit(next(iter(shapes))) if shape is None else shape)
     schema = _nest({**shapes, "readable": "boolean", "_misfit": "string"})
     first_try = F.explode(F.array(F.from_json(envelope, schema, _STRICT_SYNTAX)))
     outcome = F.expr(

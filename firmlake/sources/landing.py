@@ -1,5 +1,6 @@
 """The folder in which fetchers leave raw input for the jobs."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,10 @@ from firmlake.store.location import Location
 from firmlake.tables import Table
 
 # Parsing costs far more than reading, and Spark sizes tasks by compressed bytes. Input with less
-# than this per core would be parsed by a few tasks, so it is dealt out to all cores first.
+# than this per core would be parsed by a few tasks, so it is dealt out to the cores first.
 _SPREAD_BELOW_BYTES = 16 * 2**20
+# A task takes longer to set up than to parse less than this.
+_LEAST_TASK_BYTES = 128 * 2**10
 
 ENTITY_DUMP = Table(
     "entity_dump", {"doc_no": "bigint", "dump_date": "date", "doc": "string"}, key=("doc_no",)
@@ -116,6 +119,7 @@ class Landing:
         self._spark = spark
         self._folder = Location(spark, folder)
         self._batch_bytes = batch_bytes
+        self._cores = spark.sparkContext.defaultParallelism
         if not self._folder.exists():
             raise JobError(f"the landing folder {folder} does not exist")
 
@@ -160,7 +164,9 @@ class Landing:
         reader = self._spark.readStream.schema(table.schema).format(file_format)
         reader = reader.option("maxBytesPerTrigger", self._batch_bytes)
         # Spark only streams a single file when it is named by a pattern.
-        return self._spread(reader.load((self._folder / f"{{{location.name}}}").path), location)
+        rows = reader.load((self._folder / f"{{{location.name}}}").path)
+        # Later batches may be of any size, so a stream is never dealt out to only some cores.
+        return rows.repartition(self._cores) if self._is_small(location.size()) else rows
 
     def _find(self, table: Table) -> tuple[str | None, Location]:
         if (parquet := self._folder / f"{table.name}.parquet").exists():
@@ -177,8 +183,9 @@ class Landing:
         if file_format is None:
             return empty_frame(self._spark, table.columns)
         rows = self._spark.read.load(location.path, file_format, table.schema)
-        return self._spread(rows, location)
+        size = location.size()
+        tasks = min(self._cores, math.ceil(size / _LEAST_TASK_BYTES))
+        return rows.repartition(tasks) if tasks > 1 and self._is_small(size) else rows
 
-    def _spread(self, rows: DataFrame, location: Location) -> DataFrame:
-        cores = self._spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if location.size() < cores * _SPREAD_BELOW_BYTES else rows
+    def _is_small(self, size: int) -> bool:
+        return size < self._cores * _SPREAD_BELOW_BYTES

@@ -11,13 +11,14 @@ from firmlake.config import Settings
 from firmlake.errors import JobError
 from firmlake.jobs.analyses import analyses
 from firmlake.sources.landing import API_PAGES, RESPONSES
-from firmlake.tables import ENTITIES
+from firmlake.tables import ACCOUNTS, ENTITIES, ROLES
 from tests.made_up import (
     board,
     change,
     company,
     entity_doc,
     feed_page,
+    figures,
     frame,
     land,
     rate_file,
@@ -116,6 +117,23 @@ def test_a_sync_can_publish_what_it_changed(spark, store, tmp_path):
         assert values(store.outputs.read(output, "org_id string"), "org_id") == ["1"]
 
 
+def test_role_dumps_and_shares_load_from_downloaded_files(spark, store, tmp_path):
+    store.replace(ENTITIES, frame(spark, ENTITIES, [company("1", "HAV ASA")]))
+    store.replace(ACCOUNTS, frame(spark, ACCOUNTS, [figures("1", 2025)]))
+    listed = [{"organisasjonsnummer": "1", **board("Eva", "Per")}]
+    (tmp_path / "role_dump").mkdir()
+    (tmp_path / "role_dump/2026-08-20.json").write_text(json.dumps(listed))
+    bars = [{"trade_date": "2025-12-30", "close": 4.5}, {"trade_date": "2026-01-02", "close": 5}]
+    quote = {"ticker": "HAV", "issuer_name": "Hav ASA", "bars": bars}
+    (tmp_path / "issuer_quotes").mkdir()
+    (tmp_path / "issuer_quotes/today.jsonl").write_text(json.dumps(quote))
+    for command in ("role-dumps", "shares", "report issuer_fundamentals"):
+        cli.run(["--store", store.root.path, "--landing", str(tmp_path), *command.split()], spark)
+    assert values(store.read(ROLES), "person_name") == ["Eva Dikt", "Per Dikt"]
+    fundamentals = store.outputs.read("issuer_fundamentals", "ticker string, close double")
+    assert values(fundamentals) == [("HAV", 4.5)]
+
+
 def test_every_analysis_runs_on_an_empty_store(store):
     for name, analysis in analyses(store).items():
         assert analysis().count() == (17 if name == "population_by_stratum" else 0)

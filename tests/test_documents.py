@@ -101,6 +101,7 @@ def test_text_that_is_not_one_object_gives_a_row_of_nulls(spark):
     whole = json.dumps(entity_doc("1"))
     broken = [whole[:-1], whole[:30], whole + "}", whole + " x", whole + whole, f"[{whole}]"]
     broken += ["", "null", "7", "<html>", "{'navn': 'A'}", '{"navn": NaN}', '{"navn": "A",}']
+    broken += [whole + ending for ending in (',"more":1', ',"readable":true}', "]", "," + whole)]
     rows = flat_entities(spark, *broken)
     assert len(rows) == len(broken)
     assert {row[column] for row in rows for column in ENTITY_COLUMNS} == {None}
