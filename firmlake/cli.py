@@ -6,8 +6,8 @@ import signal
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
-from functools import cached_property
+from datetime import UTC, datetime, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,9 @@ from firmlake.jobs import (
 )
 from firmlake.jobs.common import loaded_dump_date
 from firmlake.operators import fetch_status
+from firmlake.operators.sampling import head_per_stratum
 from firmlake.plans import named_queries
+from firmlake.registers import WORKPLACES
 from firmlake.reports import overview
 from firmlake.session import build_session
 from firmlake.sources.landing import ROLE_DUMP, SUB_ENTITY_DUMP, Landing
@@ -38,17 +40,24 @@ from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 from firmlake.streaming import feed as feed_streams
 from firmlake.streaming import harvest as harvest_streams
-from firmlake.tables import ALL_TABLES, ENTITIES, HARVESTED_SOURCES, ROLES, SUB_ENTITIES
+from firmlake.tables import ALL_TABLES, ENTITIES, HARVESTED_SOURCES, ROLES, SAMPLE, SUB_ENTITIES
 
 _STREAMS = {
     "change-counts": feed_streams.stream_change_counts,
     "register": feed_streams.stream_sync_register,
+    "workplaces": partial(feed_streams.stream_sync_register, register=WORKPLACES),
     "accounts": harvest_streams.stream_accounts_upsert,
     "fetch-status": harvest_streams.stream_fetch_status,
     "role-history": harvest_streams.stream_role_history,
 }
 _TABLES = {table.name: table for table in ALL_TABLES}
 
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _ARGUMENTS = {
     "source": {"choices": HARVESTED_SOURCES},
     "stream": {"choices": _STREAMS},
@@ -63,6 +72,10 @@ _ARGUMENTS = {
     "--extend": {"action": "store_true", "help": "add to the sample instead of replacing it"},
     "--force": {"action": "store_true", "help": "treat every sampled company as due"},
     "--limit": {"type": int, "help": "only the first N due companies, by number"},
+    "--refetch": {"action": "store_true", "help": "add the new filers of --report-changes"},
+    "--format": {"choices": exports.EXPORT_FORMATS, "default": "parquet", "help": "of the files"},
+    "--per-stratum": {"type": int, "help": "only the first N companies of each stratum"},
+    "--since": {"type": _instant, "help": "count changes from then on, not for the last day"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'"},
 }
 
@@ -89,8 +102,12 @@ class Invocation:
 
     @property
     def due_options(self) -> dict:
-        args = self.args
-        return {"fresh_days": self.settings.fresh_days, "force": args.force, "limit": args.limit}
+        return {
+            "fresh_days": self.settings.fresh_days,
+            "force": self.args.force,
+            "limit": self.args.limit,
+            "newly_filed": analyses.newly_filed(self.store.outputs) if self.args.refetch else None,
+        }
 
     def show(self, rows: DataFrame) -> None:
         rows.show(self.args.rows, truncate=False)
@@ -162,7 +179,7 @@ def _sample(call: Invocation) -> None:
     job(call.store, call.settings.sample_rules, call.args.now)
 
 
-@_command("due", "--force", "--limit")
+@_command("due", "--force", "--limit", "--refetch")
 def _due(call: Invocation) -> None:
     """Publish the work list of companies that the fetcher should ask each source about."""
     data = Snapshot.of(call.store)
@@ -172,7 +189,7 @@ def _due(call: Invocation) -> None:
     print(call.store.outputs.location("due").path)
 
 
-@_command("harvest", "source", "--force", "--limit")
+@_command("harvest", "source", "--force", "--limit", "--refetch")
 def _harvest(call: Invocation) -> None:
     """Merge one source's landed responses about the companies that are due."""
     responses = call.landing.responses()
@@ -245,7 +262,7 @@ def _dashboard(call: Invocation) -> None:
     call.show(dashboard.publish_dashboard(data, call.store.outputs, today))
 
 
-@_command("report", "report")
+@_command("report", "report", "--format")
 def _report(call: Invocation) -> None:
     """Publish and show one report or analysis."""
     data, name = Snapshot.of(call.store), call.args.report
@@ -254,17 +271,20 @@ def _report(call: Invocation) -> None:
         reports |= page
     if name not in reports:
         raise JobError(f"there is no report called {name}; choose from {', '.join(reports)}")
-    call.show(call.store.outputs.publish(name, reports[name]()).rows)
+    call.show(call.store.outputs.publish(name, reports[name](), call.args.format).rows)
 
 
-@_command("survey")
+@_command("survey", "--per-stratum", "--since")
 def _survey(call: Invocation) -> None:
-    """Publish extracts that show what each source really delivers."""
-    outputs, landing, sampled = call.store.outputs, call.landing, Snapshot.of(call.store).sample
-    for survey in (surveys.survey_accounts, surveys.survey_roles, surveys.survey_filings):
-        survey(outputs, sampled, landing.responses())
-    call.show(surveys.survey_register(outputs, landing.pages()))
-    call.show(surveys.survey_share_prices(outputs, landing.quotes()))
+    """Publish extracts of what each source really delivers, and show how good that is."""
+    args, sampled = call.args, call.store.read(SAMPLE)
+    if args.per_stratum is not None:
+        sampled = head_per_stratum(sampled, args.per_stratum)
+    since = args.since or args.now - timedelta(days=1)
+    findings = surveys.survey_sources(call.store.outputs, call.landing, sampled, since)
+    for name, rows in findings.items():
+        print(name)
+        call.show(rows)
 
 
 @_command("models")
@@ -319,11 +339,6 @@ def _query(call: Invocation) -> None:
     call.show(query(call.spark, call.args.data_dir))
 
 
-def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmlake", description="Company-register jobs on Spark.")
     parser.add_argument("--settings", help="a TOML settings file")

@@ -136,6 +136,7 @@ def parse_json(rows: DataFrame, text: str, shape: Column | None = None, **shapes
     )
     return (
         rows.select("*", first_try.alias("_json"))
-        .select(*rows.columns, outcome)
-        .select(*rows.columns, *shapes, F.expr("readable is not null as readable"))
+        .select("*", outcome)
+        .drop("_json", "_misfit")
+        .withColumn("readable", F.isnotnull("readable"))
     )

@@ -20,6 +20,7 @@ def analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
         "failures_by_industry": lambda: overview.failures_by_industry(
             data.fetch_status, data.entities
         ),
+        "sample_sizes": lambda: overview.sample_sizes(data.sample),
         "population_by_stratum": lambda: register.population_by_stratum(data.entities),
         "company_profiles": lambda: companies.company_profiles(
             data.entities, data.sample, data.accounts, data.roles, data.filing_years
@@ -31,9 +32,13 @@ def analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
             data.accounts, data.entities, data.fx_rates
         ),
         "approx_key_figure_quantiles": lambda: accounts.approx_key_figure_quantiles(data.accounts),
+        "filings_by_stratum_year": lambda: filings.filings_by_stratum_year(
+            data.filing_years, data.sample
+        ),
         "reports_to_read": lambda: filings.reports_to_read(
             data.filing_years, data.sample, data.accounts
         ),
+        "role_holder_kinds": lambda: roles.role_holder_kinds(data.roles),
         "roles_at_period_end": lambda: companies.roles_at_period_end(data.accounts, data.roles),
         "auditor_portfolios": lambda: roles.auditor_portfolios(data.roles, data.entities),
         "approx_distinct_persons": lambda: roles.approx_distinct_persons(data.roles),
@@ -52,3 +57,8 @@ def publish_register_changes(outputs: Outputs, before: DataFrame, after: DataFra
     outputs.publish("register_diff", register_diff(live_entities(before), live_entities(after)))
     outputs.publish("distress_events", feed.distress_events(before, after))
     outputs.publish("accounts_refetch_candidates", feed.accounts_refetch_candidates(before, after))
+
+
+def newly_filed(outputs: Outputs) -> DataFrame:
+    """The companies whose accounts the last published register changes say to fetch again."""
+    return outputs.read("accounts_refetch_candidates", "org_id string")

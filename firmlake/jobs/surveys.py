@@ -1,11 +1,14 @@
 """Surveys of what each source delivers. Each writes its extracts and returns its findings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.jobs.common import side_by_side
 from firmlake.operators.accounts import reconcile_accounts, statement_documents
 from firmlake.operators.entities import flatten_entities
+from firmlake.operators.feed import read_change_feed
 from firmlake.operators.filings import filing_depth
 from firmlake.operators.frames import count_by
 from firmlake.operators.prices import price_series_quality, prices_to_long
@@ -13,10 +16,36 @@ from firmlake.operators.profiling import json_path_coverage
 from firmlake.operators.responses import latest_responses
 from firmlake.operators.roles import summarize_role_responses
 from firmlake.operators.search import unwrap_search_pages
-from firmlake.reports.register import stratum_profile
+from firmlake.reports import accounts, filings, register, roles
+from firmlake.sources.landing import Landing
 from firmlake.store.outputs import Outputs
 
 
+def survey_sources(
+    outputs: Outputs, landing: Landing, sample: DataFrame, changes_since: datetime
+) -> dict[str, DataFrame]:
+    """Save the extracts of every source, and return by name what they say about its quality."""
+    responses, pages = landing.responses(), landing.pages()
+    reconciled, role_summaries, depths, strata, price_gaps = side_by_side(
+        sample.sparkSession,
+        lambda: survey_accounts(outputs, sample, responses),
+        lambda: survey_roles(outputs, sample, responses),
+        lambda: survey_filings(outputs, sample, responses),
+        lambda: survey_register(outputs, pages),
+        lambda: survey_share_prices(outputs, landing.quotes()),
+    )
+    return {
+        "stratum_profile": strata,
+        "accounts_hit_rate": accounts.accounts_hit_rate(reconciled),
+        "balance_summary": accounts.balance_summary(reconciled),
+        "roles_hit_rate": roles.roles_hit_rate(role_summaries),
+        "top_role_combinations": roles.top_role_combinations(role_summaries),
+        "filing_depth_by_stratum": filings.filing_depth_by_stratum(depths),
+        "change_type_counts": register.change_type_counts(read_change_feed(pages), changes_since),
+        "price_series_quality": price_gaps,
+    }
+
+
 def survey_register(outputs: Outputs, pages: DataFrame) -> DataFrame:
     """Save the search hits flat and raw, with their JSON paths, and profile each stratum."""
     hits = unwrap_search_pages(pages).where(F.col("stratum").isNotNull())
@@ -26,7 +55,7 @@ def survey_register(outputs: Outputs, pages: DataFrame) -> DataFrame:
         lambda: outputs.publish("search_documents", hits.select("doc").dropna(), "text"),
         lambda: _publish_paths(outputs, "search_paths", "entities", hits),
     )
-    return stratum_profile(flat.rows)
+    return register.stratum_profile(flat.rows)
 
 
 def survey_accounts(outputs: Outputs, sample: DataFrame, responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from firmlake.config import Settings
 from firmlake.errors import JobError
 from firmlake.jobs.analyses import analyses
 from firmlake.sources.landing import API_PAGES, RESPONSES
-from firmlake.tables import ACCOUNTS, ENTITIES, ROLES
+from firmlake.tables import ACCOUNTS, ENTITIES, FETCH_STATUS, ROLES, SAMPLE
 from tests.made_up import (
     board,
     change,
@@ -23,7 +23,9 @@ from tests.made_up import (
     land,
     rate_file,
     response,
+    sampled,
     statement,
+    status,
     values,
 )
 
@@ -117,6 +119,27 @@ def test_a_sync_can_publish_what_it_changed(spark, store, tmp_path):
         assert values(store.outputs.read(output, "org_id string"), "org_id") == ["1"]
 
 
+def test_new_filers_are_harvested_although_fresh_or_not_sampled(spark, store, tmp_path):
+    store.replace(SAMPLE, frame(spark, SAMPLE, map(sampled, "12")))
+    store.replace(FETCH_STATUS, frame(spark, FETCH_STATUS, map(status, "12")))
+    store.outputs.publish("accounts_refetch_candidates", frame(spark, "org_id string", zip("13")))
+    land(tmp_path, RESPONSES, [response("accounts", org_id, statement()) for org_id in "1234"])
+    options = ["--store", store.root.path, "--landing", str(tmp_path), "--now", "2026-08-22"]
+    cli.run([*options, "harvest", "accounts", "--refetch"], spark)
+    assert values(store.read(ACCOUNTS), "org_id") == ["1", "3"]
+
+
+def test_a_survey_shows_its_findings_for_the_head_of_each_stratum(spark, store, tmp_path, capsys):
+    store.replace(SAMPLE, frame(spark, SAMPLE, map(sampled, "123")))
+    land(tmp_path, RESPONSES, [response("accounts", org_id, statement()) for org_id in "13"])
+    land(tmp_path, API_PAGES, [feed_page(change(1, "1", "Ny"))])
+    folders = ["--store", store.root.path, "--landing", str(tmp_path)]
+    cli.run([*folders, "survey", "--per-stratum", "2", "--since", "2026-06-01"], spark)
+    printed = cells(capsys.readouterr().out)
+    assert ["as-0", "2", "0.5", "0"] in printed
+    assert ["Ny", "1"] in printed
+
+
 def test_role_dumps_and_shares_load_from_downloaded_files(spark, store, tmp_path):
     store.replace(ENTITIES, frame(spark, ENTITIES, [company("1", "HAV ASA")]))
     store.replace(ACCOUNTS, frame(spark, ACCOUNTS, [figures("1", 2025)]))
