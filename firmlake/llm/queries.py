@@ -1,11 +1,19 @@
 """Each corpus operator, wired to a data folder with its production parameters."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm.chats import format_chats
+from firmlake.llm.decontamination import flag_contamination
 from firmlake.llm.html_text import extract_main_text
+from firmlake.llm.licenses import scan_licenses
+from firmlake.llm.packing import pack_documents
 from firmlake.llm.pii import BASE_RECOGNIZERS, find_pii
+from firmlake.llm.quality import judge_quality
+
+END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The standard vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its counts, whether it is kept, and how far it is from its peers."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its spans as ``kind:start:end``, and counts and a digest of the base kinds."""
 
@@ -42,3 +62,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: its place in a sequence of 4096 tokens, and its ids' checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
+    own = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*own, "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether and where it repeats items of the benchmark."""
+    docs = read_table(spark, data_dir, "documents")
+    return flag_contamination(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licence that it declares, if any, and where."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))

@@ -13,7 +13,9 @@ from firmlake.store.location import TemporaryFolder
 from firmlake.store.scratch import shared_folder
 
 BROADCAST_BYTES = 64 << 20
-_SALTS = 16
+_SALT = "pmod(hash(doc_id), 64)"
+_SALTS_SEEN = "bit_or(shiftleft(1L, salt)) as salts"
+_EACH_SALT = "explode(filter(sequence(0, 63), salt -> bit_get(salts, salt) = 1))"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -79,14 +81,36 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(cleanup)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
-    """The inner join of rows about documents with a table, on a ``key`` that may be hot in them.
+def with_group_measures(
+    rows: DataFrame, key: str, /, having: str = "true", **measures: str
+) -> DataFrame:
+    """Rows about documents, each with SQL aggregates over all rows of its ``key``.
 
-    The table is broadcast if its measured ``table_bytes`` allow. Otherwise the rows of each key are
-    salted by ``doc_id``, and adaptive execution splits what is still too large.
+    Only groups that meet ``having`` stay. Unlike a window, this never brings a hot key into one
+    task: the aggregates shrink before the shuffle, and the join is salted 64 ways by ``doc_id``.
+    Adaptive execution splits what is then still too large.
     """
+    salted = rows.withColumn("salt", F.expr(_SALT))
+    named = (F.expr(measure).alias(name) for name, measure in measures.items())
+    groups = salted.groupBy(key).agg(F.expr(_SALTS_SEEN), *named).where(having)
+    return _join_by_salt(salted, groups, [key])
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """The inner join of rows about documents with a table, on ``keys`` that may be hot in them."""
+    salted = rows.withColumn("salt", F.expr(_SALT))
+    wanted = table.join(salted.groupBy(keys).agg(F.expr(_SALTS_SEEN)), keys)
+    return _join_by_salt(salted, wanted, keys)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
+    """A broadcast join if the measured ``table_bytes`` allow it, and else a :func:`salted_join`."""
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key)
-    salted = rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
-    copies = table.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+    return salted_join(rows, table, [key])
+
+
+def _join_by_salt(salted: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of the table is copied only for the salts that occur with its key."""
+    copies = table.withColumn("salt", F.expr(_EACH_SALT)).drop("salts")
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
