@@ -87,6 +87,16 @@ def binary_column(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def without_ranges(
+    data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
+    """The values of a :func:`byte_view` less some ordered ranges, each within one of them."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
+    stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+    gone_before = bounds_of(ends - starts)[np.searchsorted(starts, bounds)]
+    return binary_column(data[stays], bounds - gone_before)
+
+
 def list_column(items: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """One list for each consecutive range of ``items``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)

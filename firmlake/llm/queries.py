@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.chats import format_chats
 from firmlake.llm.decontamination import flag_contamination
+from firmlake.llm.exact_repeats import remove_exact_repeats
+from firmlake.llm.fuzzy_repeats import remove_fuzzy_repeats
 from firmlake.llm.html_text import extract_main_text
+from firmlake.llm.jaccard import near_copy_groups
 from firmlake.llm.licenses import scan_licenses
 from firmlake.llm.packing import pack_documents
 from firmlake.llm.pii import BASE_RECOGNIZERS, find_pii
@@ -64,6 +67,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles and its group at a similarity of 0.75."""
+    return near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def fuzzy_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the passages of 50 words or more that it repeats, and its text without them."""
+    return remove_fuzzy_repeats(read_table(spark, data_dir, "documents"))
+
+
+def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left without every copy of any repeated string of 200 bytes."""
+    remains = remove_exact_repeats(read_table(spark, data_dir, "documents"), keep_first=False)
+    return remains.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) as n_removed",
+        "bigint(size(removed)) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: its place in a sequence of 4096 tokens, and its ids' checksum."""
     docs = read_table(spark, data_dir, "documents")
