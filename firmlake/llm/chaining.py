@@ -169,7 +169,7 @@ def _extension(a: list, b: list) -> tuple[int, int, int]:
             if score > best_score:
                 best_score, best = score, (i, i + diagonal, edits)
         hopeless = min(len(a), len(b)) - _EDIT_COST * (edits + 1) <= best_score
-        if hopeless or edits - best[2] >= _MAX_BREAK // 2:
+        if hopeless or edits - best[2] >= _MAX_BREAK:
             break
     return best
 

@@ -24,7 +24,6 @@ _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 _PART = ["conv_id", "part"]
 _ORDER = ["turn", "speaker", "digest"]
 _PREFIX = ["length", "hash_a", "hash_b"]
-_LAST_TURN = 2**63 - 1
 
 
 def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -62,8 +61,8 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     conversations the one with the least id stays, and ``n_copies`` counts them all.
 
     A repeated row counts once. Turns with one number go system, user, assistant, others, and then
-    by their hash; those without a number come last. A null text is empty, a null role ``unknown``,
-    and a row without ``conv_id`` is left out. Other columns are ignored; no rows give no rows.
+    by their hash. A null number counts as -1, a null text as empty and a null role as ``unknown``.
+    A row without ``conv_id`` is left out. Other columns are ignored; no rows give no rows.
     """
     with workspace(turns.sparkSession) as work:
         digests = _normalized(turns, part_turns).select(*_PART, *_ORDER).distinct()
@@ -97,7 +96,7 @@ def _normalized(turns: DataFrame, part_turns: int) -> DataFrame:
     """The turns without nulls, each with its ``part`` and the columns that order it."""
     filled = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )

@@ -24,6 +24,7 @@ from firmlake.llm.staging import Staged, Workspace, look_up
 
 ship_with_tasks(__name__)
 
+_PICKED_STARTS = 3
 _SHELLS_PER_DOUBLING = 16
 _REWEIGHTED_COVERAGE = 0.975
 _LEAST_GAIN = 0.01
@@ -56,19 +57,21 @@ def robust_estimates(
 ) -> Staged:
     """The ``center`` and ``precision`` of each ``population`` whose points meet ``having``.
 
-    Concentration on a share ``coverage`` of the points starts from a ball around the mean and from
-    one around the median, and goes on until no determinant falls by a percent. The lesser of the
-    two is then refitted to all the points that it finds plausible. Coordinates should be rounded
-    to binary fractions: the median then needs little memory, and sums do not depend on order.
+    The search starts from small balls around the median and around a few points picked by hash.
+    Each is concentrated twice on a share ``coverage`` of the points, and the best of them until no
+    determinant falls by a percent. That is then refitted to all the points that it finds plausible.
+
+    Coordinates should be rounded to binary fractions: the median then needs little memory, and sums
+    do not depend on their order.
     """
     dimensions = len(coordinates)
-    centers = (", ".join(f"{middle}({x})" for x in coordinates) for middle in ("avg", "median"))
-    estimates = work.stage(
+    centers = [f"array({', '.join(f'median({x})' for x in coordinates)})"] + [
+        f"min_by(array({', '.join(coordinates)}), xxhash64(doc_id, {pick}))"
+        for pick in range(_PICKED_STARTS)
+    ]
+    balls = work.stage(
         points.groupBy("population")
-        .agg(
-            F.array(*(F.expr(f"array({center})") for center in centers)).alias("centers"),
-            F.expr(having).alias("wanted"),
-        )
+        .agg(F.array(*map(F.expr, centers)).alias("centers"), F.expr(having).alias("wanted"))
         .where("wanted")
         .select(
             "population",
@@ -77,13 +80,19 @@ def robust_estimates(
             F.lit(math.inf).alias("log_determinant"),
         )
     )
-    while estimates.measures.get("unsettled", estimates.size):
-        concentrated = _refit(with_distances(points, estimates, coordinates), coordinates, coverage)
-        estimates = work.stage(concentrated, unsettled=F.count_if(F.col("gain") > _LEAST_GAIN))
 
-    least = F.expr("min(struct(log_determinant, start, center, precision)) as best")
-    best = estimates.rows.groupBy("population").agg(least).select("population", "best.*")
-    plausible = with_distances(points, estimates._replace(rows=best), coordinates).where(
+    def concentrated(estimates: Staged, share: float = coverage) -> DataFrame:
+        return _refit(with_distances(points, estimates, coordinates), coordinates, share)
+
+    small = concentrated(balls, coverage / 3).withColumn("log_determinant", F.lit(math.inf))
+    refined = concentrated(work.stage(concentrated(work.stage(small))))
+    least = F.expr("min(struct(log_determinant, start, center, precision, gain)) as best")
+    refined = refined.groupBy("population").agg(least).select("population", "best.*")
+    unsettled = F.count_if(F.col("gain") > _LEAST_GAIN)
+    while (best := work.stage(refined, unsettled=unsettled)).measures["unsettled"]:
+        refined = concentrated(best)
+
+    plausible = with_distances(points, best, coordinates).where(
         F.col("squared_distance") <= chi_square_quantile(_REWEIGHTED_COVERAGE, dimensions)
     )
     return work.stage(_refit(plausible, coordinates, _REWEIGHTED_COVERAGE, trimmed=True))
