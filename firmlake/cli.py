@@ -6,7 +6,7 @@ import signal
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +28,18 @@ from firmlake.jobs import (
     shares,
     surveys,
 )
-from firmlake.jobs.common import loaded_dump_date
 from firmlake.operators import fetch_status
 from firmlake.operators.sampling import head_per_stratum
 from firmlake.plans import named_queries
 from firmlake.registers import WORKPLACES
 from firmlake.reports import overview
 from firmlake.session import build_session
-from firmlake.sources.landing import ROLE_DUMP, SUB_ENTITY_DUMP, Landing
+from firmlake.sources.landing import Landing
 from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 from firmlake.streaming import feed as feed_streams
 from firmlake.streaming import harvest as harvest_streams
-from firmlake.tables import ALL_TABLES, ENTITIES, HARVESTED_SOURCES, ROLES, SAMPLE, SUB_ENTITIES
+from firmlake.tables import ACCOUNTS_TO_FETCH, ALL_TABLES, ENTITIES, HARVESTED_SOURCES, SAMPLE
 
 _STREAMS = {
     "change-counts": feed_streams.stream_change_counts,
@@ -72,7 +71,7 @@ _ARGUMENTS = {
     "--extend": {"action": "store_true", "help": "add to the sample instead of replacing it"},
     "--force": {"action": "store_true", "help": "treat every sampled company as due"},
     "--limit": {"type": int, "help": "only the first N due companies, by number"},
-    "--refetch": {"action": "store_true", "help": "add the new filers of --report-changes"},
+    "--refetch": {"action": "store_true", "help": "add the companies that have filed anew"},
     "--format": {"choices": exports.EXPORT_FORMATS, "default": "parquet", "help": "of the files"},
     "--per-stratum": {"type": int, "help": "only the first N companies of each stratum"},
     "--since": {"type": _instant, "help": "count changes from then on, not for the last day"},
@@ -98,7 +97,7 @@ class Invocation:
 
     @cached_property
     def landing(self) -> Landing:
-        return Landing(self.spark, self._folder("landing"))
+        return Landing(self.spark, self._folder("landing"), undated=self.args.dump_date)
 
     @property
     def due_options(self) -> dict:
@@ -106,7 +105,7 @@ class Invocation:
             "fresh_days": self.settings.fresh_days,
             "force": self.args.force,
             "limit": self.args.limit,
-            "newly_filed": analyses.newly_filed(self.store.outputs) if self.args.refetch else None,
+            "newly_filed": self.store.read(ACCOUNTS_TO_FETCH) if self.args.refetch else None,
         }
 
     def show(self, rows: DataFrame) -> None:
@@ -140,8 +139,7 @@ def _init(call: Invocation) -> None:
 def _register(call: Invocation) -> None:
     """Replace the register with the newest sound dump."""
     store, before = call.store, call.store.read(ENTITIES)
-    loaded = None if call.args.reload else loaded_dump_date(store, ENTITIES)
-    register.load_register(store, call.landing.dumps(after=loaded), call.args.now)
+    register.load_register(store, call.landing, call.args.now, reload=call.args.reload)
     if call.args.report_changes:
         analyses.publish_register_changes(store.outputs, before, store.read(ENTITIES))
 
@@ -150,7 +148,7 @@ def _register(call: Invocation) -> None:
 def _lookups(call: Invocation) -> None:
     """Publish the changed companies that the fetcher should look up before the next sync."""
     call.store.cursors.advance(ENTITIES.name, call.args.cursor)
-    register.publish_lookups_due(call.store, call.landing.pages(), call.landing.responses())
+    register.publish_lookups_due(call.store, call.landing)
     print(call.store.outputs.location("lookups_due").path)
 
 
@@ -159,17 +157,16 @@ def _sync(call: Invocation) -> None:
     """Apply the change feed to the register, from the saved cursor on."""
     store, before = call.store, call.store.read(ENTITIES)
     store.cursors.advance(ENTITIES.name, call.args.cursor)
-    register.sync_register(store, call.landing.pages(), call.landing.responses())
+    register.sync_register(store, call.landing)
     if call.args.report_changes:
         analyses.publish_register_changes(store.outputs, before, store.read(ENTITIES))
 
 
 @_command("workplaces")
 def _workplaces(call: Invocation) -> None:
-    """Load the register of workplaces, apply its feed, and link each to its company."""
-    store, landing = call.store, call.landing
-    dumps = landing.dumps(SUB_ENTITY_DUMP, loaded_dump_date(store, SUB_ENTITIES))
-    register.load_sub_entities(store, dumps, landing.pages(), landing.responses(), call.args.now)
+    """Load the register of workplaces, apply its feed, and publish where people work."""
+    register.load_sub_entities(call.store, call.landing, call.args.now)
+    analyses.publish_workplace_employment(call.store)
 
 
 @_command("sample", "--extend")
@@ -196,6 +193,12 @@ def _harvest(call: Invocation) -> None:
     harvest.harvest(call.store, responses, call.args.source, call.args.now, **call.due_options)
 
 
+@_command("refresh")
+def _refresh(call: Invocation) -> None:
+    """Sync the register, and merge the accounts of the companies that have filed anew."""
+    call.show(harvest.refresh_changed_accounts(call.store, call.landing))
+
+
 @_command("close-runs")
 def _close_runs(call: Invocation) -> None:
     """Close the fetcher's open runs in the run log."""
@@ -205,8 +208,7 @@ def _close_runs(call: Invocation) -> None:
 @_command("role-dumps", "--reload")
 def _role_dumps(call: Invocation) -> None:
     """Store the bulk dumps of all companies' roles as snapshots."""
-    loaded = None if call.args.reload else loaded_dump_date(call.store, ROLES)
-    roles.load_role_dumps(call.store, call.landing.dumps(ROLE_DUMP, loaded))
+    roles.load_role_dumps(call.store, call.landing, call.args.reload)
 
 
 @_command("role-history")
@@ -345,6 +347,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", help="the store's folder, instead of the one in the settings")
     parser.add_argument("--landing", help="the landing folder, instead of the one in the settings")
     parser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the clock, in UTC")
+    parser.add_argument("--dump-date", type=date.fromisoformat, help="of dump files that name none")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for name, (run, arguments) in _COMMANDS.items():

@@ -45,9 +45,11 @@ SUB_ENTITY = (
     Field("name", "navn", TEXT),
     Field("parent_org_id", "overordnetEnhet", TEXT),
     Field("industry_code", "naeringskode1.kode", TEXT),
-    Field("municipality_code", "beliggenhetsadresse.kommunenummer", TEXT),
     Field("employees", "antallAnsatte", INT),
-    Field("registered_on", "registreringsdatoEnhetsregisteret", DATE),
+    Field("started_on", "oppstartsdato", DATE),
+    Field("postal_code", "beliggenhetsadresse.postnummer", TEXT),
+    Field("municipality_code", "beliggenhetsadresse.kommunenummer", TEXT),
+    Field("municipality", "beliggenhetsadresse.kommune", TEXT),
 )
 
 _RESULT = "resultatregnskapResultat"

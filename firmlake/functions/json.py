@@ -5,12 +5,15 @@ JSON value is unreadable as a whole. A single unfit value in a readable document
 column null. So documents are parsed with untyped leaves, and each leaf is then checked on its own.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.expressions import let, quoted, running
+
 
 class Kind(NamedTuple):
     """How a JSON leaf becomes a column: its type, the type it is parsed as, and the SQL between.
@@ -105,16 +108,51 @@ _STRICT_SYNTAX = {
     "columnNameOfCorruptRecord": "_misfit",
 }
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_TOKEN = rf'''(?s)"(?:[^"\\]++|\\.)*+"?(?:[ \t\r\n]*+:)?|{_NUMBER}|.'''
+# The JVM's parser refuses longer numbers and deeper nesting than about this, and very long keys.
+_PARSER_LIMIT = 900
+
+
+def _within_limits(text: str) -> str:
+    """SQL for the same document, changed only where it is beyond the JVM's parser.
 
-def _envelope(text: str, key: Column) -> Column:
+    A long number is quoted, a long key emptied, and whatever lies too deep becomes null.
+    """
+    level = "depths[i] + int(token in (']', '}'))"
+    each = f"""case
+        when {level} > {_PARSER_LIMIT}
+            then if(depths[i] = {_PARSER_LIMIT} + 1 and token in ('[', '{{'), 'null', '')
+        when length(token) <= {_PARSER_LIMIT} then token
+        when endswith(token, ':') then '"":'
+        else if(startswith(token, '"'), token, '"' || token || '"')
+    end"""
+    steps = "transform(tokens, token -> int(token in ('[', '{')) - int(token in (']', '}')))"
+    return let(
+        f"array_join(transform(tokens, (token, i) -> {each}), '')",
+        tokens=f"regexp_extract_all({text}, {quoted(_TOKEN)}, 0)",
+        depths=running(steps, "a + b"),
+    )
+
+
+def _envelope(text: str, key: Column, schema: str) -> Column:
     """An object with ``text`` under ``key``, whose last key is only reached if the text is whole.
 
     Spark's parsers ignore whatever follows the first value, so they cannot be given the bare text.
-    The array check rules out text like ``1, "more": 2``, which would pass inside an object.
+    The array check rules out text like ``1, "more": 2``, which would pass inside an object. Only
+    text that fails it is tried again within the parser's limits.
     """
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    wrapped = F.concat(F.lit('{"'), key, F.lit('":'), text, F.lit(',"readable":true}'))
-    return F.when(is_one_value, wrapped)
+
+    def if_one_value(name: str) -> str:
+        return f"if(json_array_length('[' || {name} || ']') = 1, {name}, null)"
+
+    retried = let(if_one_value("eased"), eased=_within_limits(text))
+    value = f"coalesce({if_one_value(text)}, if(length({text}) > {_PARSER_LIMIT}, {retried}, null))"
+    wrapped = F.concat(F.lit('{"'), key, F.lit('":'), F.expr(value), F.lit(',"readable":true}'))
+    # A number under a text's key is quoted, or the parser would turn 68.100 into 68.1.
+    if text_keys := "|".join(sorted(set(re.findall(r"`(\w+)`:variant", schema)))):
+        return F.regexp_replace(wrapped, rf'("(?:{text_keys})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+    return wrapped
 
 
 def parse_json(rows: DataFrame, text: str, shape: Column | None = None, **shapes: str) -> DataFrame:
@@ -127,8 +165,8 @@ def parse_json(rows: DataFrame, text: str, shape: Column | None = None, **shapes
     read again as a variant, which loses only the item. Both steps are generators so that later
     filters cannot copy the parse and run it again.
     """
-    envelope = _envelope(text, key=F.lit(next(iter(shapes))) if shape is None else shape)
     schema = _nest({**shapes, "readable": "boolean", "_misfit": "string"})
+    envelope = _envelope(text, F.lit(next(iter(shapes))) if shape is None else shape, schema)
     first_try = F.explode(F.array(F.from_json(envelope, schema, _STRICT_SYNTAX)))
     outcome = F.expr(
         "inline(array(if(_json._misfit is null and _json.readable, _json,"

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from firmlake.operators import feed, linking, rates
 from firmlake.operators.entities import live_entities, register_diff
+from firmlake.operators.frames import literal_frame
 from firmlake.reports import accounts, companies, filings, networks, overview, register, roles
 from firmlake.store.outputs import Outputs
 from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
-from firmlake.tables import ISSUERS, SHARE_PRICES
+from firmlake.tables import ENTITIES, ISSUERS, REGISTER_CREDIT, SHARE_PRICES, SUB_ENTITIES
 
 
 def analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
@@ -59,6 +60,11 @@ def publish_register_changes(outputs: Outputs, before: DataFrame, after: DataFra
     outputs.publish("accounts_refetch_candidates", feed.accounts_refetch_candidates(before, after))
 
 
-def newly_filed(outputs: Outputs) -> DataFrame:
-    """The companies whose accounts the last published register changes say to fetch again."""
-    return outputs.read("accounts_refetch_candidates", "org_id string")
+def publish_workplace_employment(store: Store) -> DataFrame:
+    """Publish and return where people work, with the credit that the source's licence asks for."""
+    workplaces, entities = (live_entities(store.read(table)) for table in (SUB_ENTITIES, ENTITIES))
+    columns = {"url": "string", "attribution": "string"}
+    credit = literal_frame(store.spark, [REGISTER_CREDIT], columns)
+    store.outputs.publish("workplace_employment_source", credit, "csv")
+    report = register.workplace_employment(workplaces, entities)
+    return store.outputs.publish("workplace_employment", report).rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.config import Settings
-from firmlake.jobs.common import loaded_dump_date, side_by_side
+from firmlake.jobs.common import side_by_side
 from firmlake.jobs.harvest import harvest
 from firmlake.jobs.rates import load_fx_rates
 from firmlake.jobs.register import load_register
@@ -16,7 +16,7 @@ from firmlake.operators.frames import literal_frame, union_all
 from firmlake.reports.overview import source_catalog
 from firmlake.sources.landing import Landing
 from firmlake.store.store import Store
-from firmlake.tables import ALL_TABLES, COUNTIES, COUNTY_NAMES, ENTITIES, HARVESTED_SOURCES, SOURCES
+from firmlake.tables import ALL_TABLES, COUNTIES, COUNTY_NAMES, HARVESTED_SOURCES, SOURCES
 
 
 def init_store(store: Store) -> None:
@@ -38,7 +38,7 @@ def run_all_loads(store: Store, landing: Landing, settings: Settings, now: datet
     stop is to start again from the top.
     """
     init_store(store)
-    load_register(store, landing.dumps(after=loaded_dump_date(store, ENTITIES)), now)
+    load_register(store, landing, now)
     draw_sample(store, settings.sample_rules, now)
     for source in HARVESTED_SOURCES:
         harvest(store, landing.responses(), source, now, settings.fresh_days)

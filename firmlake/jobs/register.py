@@ -1,53 +1,65 @@
-"""Loading a register from full dumps, and keeping it current from its change feed."""
+"""Loading a register from full dumps, and keeping it current from its change feed.
+
+Feed pages and lookups are read once, into two tables that hold the latest of each per company. A
+sync writes the rows that do not reflect these yet. It thus makes no difference in which order dumps,
+pages and lookups land, or where a job was stopped.
+"""
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmlake.jobs.common import date_span, mark_dump_loaded
+from firmlake.jobs.common import date_span, load_new_dumps, side_by_side, unread
 from firmlake.operators import feed
 from firmlake.operators.entities import (
-    dump_violations,
+    flat_dump_violations,
     flatten_entities,
     link_workplaces,
     live_entities,
     of_companies,
 )
+from firmlake.operators.merge import not_superseded
+from firmlake.operators.responses import RESPONSE_ORDER
 from firmlake.registers import COMPANIES, WORKPLACES, Register
+from firmlake.sources.landing import API_PAGES, Landing
 from firmlake.store.journal import RunResult
-from firmlake.store.scratch import materialize_measured, scratch_scope
+from firmlake.store.scratch import materialize, materialize_measured, scratch_scope
 from firmlake.store.store import Store
+from firmlake.tables import ACCOUNTS_TO_FETCH, ENTITIES
 
 
 def load_register(
-    store: Store, dumps: DataFrame, now: datetime, register: Register = COMPANIES
+    store: Store,
+    landing: Landing,
+    now: datetime,
+    register: Register = COMPANIES,
+    reload: bool = False,
 ) -> None:
-    """Replace the register with the newest sound dump, and log one run per dump.
+    """Replace the register with the newest sound dump, and log one run per dump that is new.
 
     A dump with a repeated company or a missing mandatory field is rejected whole. Since each sound
-    dump would replace the one before, all are checked in one pass and only the last is written.
+    dump would replace the one before, all are parsed and checked in one pass and only the last is
+    written. A dump of which more files land is loaded again, unless a newer one is in place.
     """
-    with store.journal.run(register.table.name) as results:
-        audits = audit_dumps(dumps, register)
-        if (dump_date := newest_sound_date(audits)) is not None:
-            rows = flatten_entities(dumps.where(F.col("dump_date") == dump_date), register.fields)
-            as_loaded = {
-                "raw": F.col("doc"),
-                "fetched_at": F.lit(now),
-                "last_update_id": F.lit(None).cast("bigint"),
-                "deleted": F.lit(False),
-                "deleted_on": F.lit(None).cast("date"),
-            }
-            store.replace(register.table, rows.withColumns(as_loaded))
-            mark_dump_loaded(store, register.table, dump_date)
-        results.extend(map(_dump_result, audits))
-
-
-def audit_dumps(dumps: DataFrame, register: Register = COMPANIES) -> list[Row]:
-    """The violations and span of registration dates of each dump, oldest first: a row per day."""
-    return sorted(dump_violations(dumps, register).collect())
+
+    def load(dumps: DataFrame) -> list[RunResult]:
+        flat = materialize(flatten_entities(dumps, register.fields))
+        audits = sorted(flat_dump_violations(flat, register).collect())
+        newest = newest_sound_date(audits)
+        if newest is not None and newest >= (loaded_dump_date(store, register) or newest):
+            _replace_register(store, flat.where(F.col("dump_date") == newest), now, register)
+            store.cursors.advance(f"{register.table.name}_dump", newest.toordinal())
+        return list(map(_dump_result, audits))
+
+    load_new_dumps(store, landing, register.landed_dumps, register.table.name, load, reload)
+
+
+def loaded_dump_date(store: Store, register: Register = COMPANIES) -> date | None:
+    """The date of the dump that the register was last loaded from."""
+    ordinal = store.cursors.read(f"{register.table.name}_dump")
+    return None if ordinal is None else date.fromordinal(ordinal)
 
 
 def newest_sound_date(audits: Iterable[Row]) -> date | None:
@@ -55,6 +67,29 @@ def newest_sound_date(audits: Iterable[Row]) -> date | None:
     return max((audit.dump_date for audit in audits if audit.sound), default=None)
 
 
+def _replace_register(store: Store, rows: DataFrame, now: datetime, register: Register) -> None:
+    as_loaded = {
+        "raw": F.col("doc"),
+        "fetched_at": F.lit(now),
+        "response_id": F.lit(None).cast("bigint"),
+        "last_update_id": F.lit(None).cast("bigint"),
+        "deleted": F.lit(False),
+        "deleted_on": F.lit(None).cast("date"),
+    }
+    rows = rows.withColumns(as_loaded)
+    # Before the first sync nobody is keeping the accounts current, so no work list is wanted.
+    if store.is_written(register.changes):
+        _list_new_filers(store, rows, register)
+    store.replace(register.table, rows)
+
+
+def _list_new_filers(store: Store, rows: DataFrame, register: Register) -> None:
+    """Must come before ``rows`` are written, since after that nothing shows who has filed anew."""
+    if register.table is ENTITIES:
+        before = store.read_for(ENTITIES, rows)
+        store.merge(ACCOUNTS_TO_FETCH, feed.accounts_refetch_candidates(before, rows))
+
+
 def _dump_result(audit: Row) -> RunResult:
     details = audit.asDict()
     span = {"min_date": details.pop("min_date"), "max_date": details.pop("max_date")}
@@ -64,65 +99,113 @@ def _dump_result(audit: Row) -> RunResult:
     return RunResult("failed", 0, missing + audit.surplus_rows, **span, details=details)
 
 
-def publish_lookups_due(store: Store, pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Publish and return the companies that the fetcher should look up before the next sync."""
-    cursor = store.cursors.read(COMPANIES.table.name)
-    changes = feed.latest_changes(feed.changes_after(feed.explode_changes(pages), cursor))
-    lookups = feed.latest_lookups(responses, COMPANIES.narrowed(), keep_raw=False)
-    return store.outputs.publish("lookups_due", feed.lookups_due(changes, lookups), "csv").rows
+@scratch_scope()
+def publish_lookups_due(store: Store, landing: Landing) -> DataFrame:
+    """Publish and return the changed companies that the fetcher has yet to look up.
 
+    A company stays on the list, through any number of syncs, until a usable lookup has landed.
+    """
+    _take_in_feed(store, landing, COMPANIES)
+    due = feed.lookups_due(*_since_dump(store, COMPANIES))
+    return store.outputs.publish("lookups_due", due, "csv").rows
 
-def sync_register(
-    store: Store, pages: DataFrame, responses: DataFrame, register: Register = COMPANIES
-) -> None:
-    """Apply the feed's changes since the saved cursor, then move the cursor past them.
 
-    The cursor is saved last, so a job that stops early applies the same changes again, harmlessly.
-    """
+@scratch_scope()
+def sync_register(store: Store, landing: Landing, register: Register = COMPANIES) -> None:
+    """Take in the pages and lookups that have landed, apply them, and then move the cursor."""
     name = register.table.name
-    cursor = store.cursors.read(name)
-    with store.journal.run(name, cursor=cursor) as results:
-        changes = feed.changes_after(feed.explode_changes(pages, register), cursor)
-        rows_written, highest_id = merge_changes(store, changes, responses, register)
-        store.cursors.advance(name, highest_id)
+    with store.journal.run(name, cursor=store.cursors.read(name)) as results:
+        _take_in_feed(store, landing, register)
+        rows_written = apply_feed(store, register)
+        store.cursors.advance(name, store.cursors.read(f"{name}_taken_in"))
         results.append(RunResult("ok", rows_written, **date_span(name, store.read(register.table))))
 
 
-@scratch_scope()
-def merge_changes(
-    store: Store, changes: DataFrame, responses: DataFrame, register: Register = COMPANIES
-) -> tuple[int, int | None]:
-    """Write the rows of the changed companies. Returns their number and the highest update id."""
-    latest, seen = materialize_measured(feed.latest_changes(changes), highest=F.max("update_id"))
-    if seen["highest"] is None:
-        return 0, None
-    lookups = feed.latest_lookups(of_companies(responses, latest), register)
-    rows = feed.apply_changes(store.read_for(register.table, latest), latest, lookups)
-    return store.merge(register.table, rows), seen["highest"]
+def feed_start(store: Store, register: Register) -> int | None:
+    """The update id up to which changes are known to be in the register without being read.
 
+    That is where the cursor was last put from outside. Where a sync has put it does not count,
+    since a page from before that may still land.
+    """
+    name = register.table.name
+    cursor, taken_in = store.cursors.read(name), store.cursors.read(f"{name}_taken_in")
+    if taken_in is None or cursor is not None and cursor > taken_in:
+        store.cursors.advance(f"{name}_start", cursor)
+    return store.cursors.read(f"{name}_start")
 
-def load_sub_entities(
-    store: Store, dumps: DataFrame, pages: DataFrame, responses: DataFrame, now: datetime
-) -> DataFrame:
-    """Load the workplaces and apply their feed, then publish and return the live ones.
 
-    Each comes with the name and legal form of its main company.
+def take_in_changes(store: Store, changes: DataFrame, register: Register) -> None:
+    """Remember each company's latest change."""
+    latest, seen = materialize_measured(feed.latest_changes(changes), highest=F.max("update_id"))
+    if seen["rows"]:
+        known = store.read_for(register.changes, latest)
+        named = latest.where(F.isnotnull("org_id"))
+        store.merge(register.changes, not_superseded(named, known, ["org_id"], ["update_id"]))
+        store.cursors.advance(f"{register.table.name}_taken_in", seen["highest"])
+
+
+def take_in_lookups(store: Store, landing: Landing, register: Register) -> None:
+    """Remember each company's newest usable lookup from the files that are new."""
+    with unread(store, landing, register.landed_responses, register.lookups.name) as responses:
+        latest, seen = materialize_measured(feed.latest_lookups(responses, register))
+        if seen["rows"]:
+            known = store.read_for(register.lookups, latest)
+            store.merge(register.lookups, not_superseded(latest, known, ["org_id"], RESPONSE_ORDER))
+
+
+def apply_feed(store: Store, register: Register) -> int:
+    """Write the rows that lack their latest change or lookup, and return their number."""
+    changes, lookups = _since_dump(store, register)
+    stored = store.read_for(register.table, changes)
+    behind = materialize(feed.unreflected_changes(stored, changes, lookups))
+    stored, lookups = store.read_for(register.table, behind), of_companies(lookups, behind)
+    rows, counts = materialize_measured(feed.apply_changes(stored, behind, lookups))
+    if counts["rows"]:
+        _list_new_filers(store, rows, register)
+        store.merge(register.table, rows)
+    return counts["rows"]
+
+
+def _take_in_feed(store: Store, landing: Landing, register: Register) -> None:
+    def take_in_pages() -> None:
+        with unread(store, landing, register.landed_pages, register.changes.name) as pages:
+            landed = feed.explode_changes(pages, register)
+            take_in_changes(store, feed.changes_after(landed, start), register)
+
+    start = feed_start(store, register)
+    side_by_side(store.spark, take_in_pages, lambda: take_in_lookups(store, landing, register))
+
+
+def _since_dump(store: Store, register: Register) -> tuple[DataFrame, DataFrame]:
+    """The latest changes and lookups, less those from before the day of the loaded dump."""
+    changes, lookups = store.read(register.changes), store.read(register.lookups)
+    if (dump_date := loaded_dump_date(store, register)) is None:
+        return changes, lookups
+    midnight = datetime.combine(dump_date, time(), UTC)
+    maybe_later = F.isnull("changed_at") | (F.col("changed_at") >= midnight)
+    return changes.where(maybe_later), lookups.where(F.col("fetched_at") >= midnight)
+
+
+def load_sub_entities(store: Store, landing: Landing, now: datetime) -> DataFrame:
+    """Load the workplaces and apply their feed, then publish and return them.
+
+    Each comes with the name and legal form of its main company. Deleted ones stay, marked.
     """
-    load_register(store, dumps, now, WORKPLACES)
-    sync_register(store, pages, responses, WORKPLACES)
-    columns = [field.name for field in WORKPLACES.fields]
-    workplaces = live_entities(store.read(WORKPLACES.table)).select(*columns, "last_update_id")
-    linked = link_workplaces(workplaces, live_entities(store.read(COMPANIES.table)))
+    load_register(store, landing, now, WORKPLACES)
+    sync_register(store, landing, WORKPLACES)
+    workplaces = feed.synced_view(store.read(WORKPLACES.table), WORKPLACES)
+    linked = link_workplaces(workplaces, live_entities(store.read(ENTITIES)))
     return store.outputs.publish("workplaces", linked).rows
 
 
-def extract_new_changes(store: Store, pages: DataFrame, cursor_name: str) -> DataFrame:
+def extract_new_changes(store: Store, landing: Landing, cursor_name: str) -> DataFrame:
     """Publish the changes beyond a cursor for another system to pick up, then move that cursor.
 
     Every row carries ``next_cursor``, the id from which the next extract continues.
     """
-    unseen = feed.changes_after(feed.read_change_feed(pages), store.cursors.read(cursor_name))
-    published = store.outputs.publish("new_changes", unseen, highest=F.max("update_id"))
-    next_cursor = published.measures["highest"]
-    store.cursors.advance(cursor_name, next_cursor)
+    with unread(store, landing, API_PAGES, f"extract_{cursor_name}") as pages:
+        unseen = feed.changes_after(feed.read_change_feed(pages), store.cursors.read(cursor_name))
+        published = store.outputs.publish("new_changes", unseen, highest=F.max("update_id"))
+        next_cursor = published.measures["highest"]
+        store.cursors.advance(cursor_name, next_cursor)
     return published.rows.withColumn("next_cursor", F.lit(next_cursor).cast("bigint"))

@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame
 
 from firmlake.jobs.common import date_span
 from firmlake.operators.frames import empty_frame
-from firmlake.operators.report_text import extract_report_figures
+from firmlake.operators.report_text import PAGE_KEY, newest_pages, page_readings, statements_of
 from firmlake.store.journal import RunResult
+from firmlake.store.scratch import materialize, scratch_scope
 from firmlake.store.store import Store
 from firmlake.tables import ACCOUNTS
 
 
+@scratch_scope()
 def extend_accounts_from_reports(store: Store, pages: DataFrame) -> DataFrame:
     """Publish and return the figures read from ``pages``, and add the trustworthy ones to accounts.
 
     A reading is trusted if its balance sheet is complete and adds up. It only ever fills a year
-    that the history lacks, since a statement from the accounts source is exact.
+    that the history lacks, since a statement from the accounts source is exact. The run counts the
+    pages that gave nothing, so that a layout which is not understood shows in the log.
     """
     with store.journal.run("accounts", origin="filed reports") as results:
-        figures = store.outputs.publish("report_figures", extract_report_figures(pages)).rows
+        readings = materialize(page_readings(newest_pages(pages)))
+        figures = store.outputs.publish("report_figures", statements_of(readings)).rows
         new = figures.where("balance_gap is not null and not balance_flag").join(
             store.read(ACCOUNTS), list(ACCOUNTS.key), "left_anti"
         )
         rows = empty_frame(store.spark, ACCOUNTS.columns).unionByName(new, allowMissingColumns=True)
         rows_written = store.merge(ACCOUNTS, rows)
-        results.append(RunResult("ok", rows_written, **date_span("accounts", store.read(ACCOUNTS))))
+        barren = pages.select(*PAGE_KEY).distinct().join(readings, list(PAGE_KEY), "left_anti")
+        span = date_span("accounts", store.read(ACCOUNTS))
+        details = {"pages_without_figures": barren.count()}
+        results.append(RunResult("ok", rows_written, **span, details=details))
     return figures

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.jobs.common import side_by_side
-from firmlake.operators.accounts import reconcile_accounts, statement_documents
+from firmlake.operators.accounts import reconcile_latest, statement_documents
 from firmlake.operators.entities import flatten_entities
 from firmlake.operators.feed import read_change_feed
 from firmlake.operators.filings import filing_depth
@@ -19,6 +19,7 @@ from firmlake.operators.search import unwrap_search_pages
 from firmlake.reports import accounts, filings, register, roles
 from firmlake.sources.landing import Landing
 from firmlake.store.outputs import Outputs
+from firmlake.store.scratch import materialize, scratch_scope
 
 
 def survey_sources(
@@ -58,16 +59,18 @@ def survey_register(outputs: Outputs, pages: DataFrame) -> DataFrame:
     return register.stratum_profile(flat.rows)
 
 
+@scratch_scope()
 def survey_accounts(outputs: Outputs, sample: DataFrame, responses: DataFrame) -> DataFrame:
     """Save what the accounts source gave for each sampled company, and whether it adds up.
 
     Also saves the statements' JSON paths, the companies with an HTTP error, and how many companies
     gave each number of statements.
     """
-    statements = statement_documents(latest_responses(sample, responses, "accounts"))
+    newest = materialize(latest_responses(sample, responses, "accounts"))
+    statements = statement_documents(newest)
     extract, _ = side_by_side(
         sample.sparkSession,
-        lambda: outputs.publish("accounts_extract", reconcile_accounts(sample, responses)),
+        lambda: outputs.publish("accounts_extract", reconcile_latest(newest)),
         lambda: _publish_paths(outputs, "accounts_paths", "accounts", statements),
     )
     errors = extract.rows.select("org_id", "stratum", "http_error").dropna()

@@ -5,13 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.models.features import company_table, fit_linear, newest_known
-from firmlake.operators.frames import count_by
-from firmlake.store.scratch import materialize_measured
+from firmlake.store.scratch import materialize, materialize_measured
 
 # Natural logarithms of revenue at which the fitted line may bend; small firms are all near zero.
 _BENDS = (12, 14, 16, 18)
-# The most common currencies each get a weight of their own, which stands in for their rate.
-_CURRENCY_WEIGHTS = 20
+# A currency's offset is shrunk as if this many more companies had shown none.
+_PRIOR_COMPANIES = 2
 
 
 def _is_known() -> Column:
@@ -23,6 +22,7 @@ def estimate_employees(entities: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The model is a ridge regression of log staff on log revenue and assets, trained on the companies
     with a known number that are not held out. Without any of those, every estimate is 0.
+    Each currency then gets the mean residual of its companies, which stands in for its rate.
     """
     summaries = {
         "log_revenue": F.avg(F.ln("revenue")),
@@ -41,14 +41,15 @@ def estimate_employees(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     if known["fewest"] != known["most"]:
         training = companies.where(is_training)
         regression = LinearRegression(solver="normal", regParam=0.003)
-        log_staff = fit_linear(regression, training, F.log1p("employees"), _features(training))
-        estimate = F.least(F.greatest(F.expm1(log_staff), F.lit(0.0)), estimate)
+        log_staff = fit_linear(regression, training, F.log1p("employees"), _features())
+        offset = F.sum(F.log1p("employees") - log_staff) / (F.count("*") + _PRIOR_COMPANIES)
+        offsets = materialize(training.groupBy("currency").agg(F.round(offset, 6).alias("offset")))
+        companies = companies.join(offsets, "currency", "left").fillna({"offset": 0})
+        estimate = F.least(F.greatest(F.expm1(log_staff + F.col("offset")), F.lit(0.0)), estimate)
     return companies.select("org_id", "employees", "held_out", estimate.alias("estimate"))
 
 
-def _features(training: DataFrame) -> list[Column]:
-    counts = count_by(training, "currency", name="companies")
-    currencies = counts.orderBy(F.desc("companies"), "currency").take(_CURRENCY_WEIGHTS)
+def _features() -> list[Column]:
     size = F.coalesce("log_revenue", "log_assets")
     return [
         size,
@@ -56,7 +57,6 @@ def _features(training: DataFrame) -> list[Column]:
         F.col("log_assets") - size,
         F.col("newest_log_revenue") - size,
         *map(F.isnull, ("log_revenue", "log_assets", size)),
-        *(F.col("currency").eqNullSafe(row.currency) for row in currencies),
     ]
 
 

@@ -4,16 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake import documents
+from firmlake.functions.balance import flag_balance
 from firmlake.functions.json import document_schema, parse_json
 from firmlake.operators.merge import winning_rows
 from firmlake.operators.responses import RESPONSE_ORDER, latest_responses
 from firmlake.tables import ACCOUNTS
 
-# The type of a company's own accounts, as opposed to those of its group.
+# The types of a company's own accounts and of those of its group.
 COMPANY_ACCOUNTS = "SELSKAP"
-
-# A balance sheet may be off by this share of its assets, since amounts are rounded when filed.
-BALANCE_TOLERANCE = 0.001
+GROUP_ACCOUNTS = "KONSERN"
 
 KEY_FIGURES = ("revenue", "operating_profit", "net_profit", "assets", "equity", "liabilities")
 STATEMENT_ORDER = (*RESPONSE_ORDER, "item_no")
@@ -32,10 +31,19 @@ def fiscal_year_sql(statement: str) -> str:
 
 
 def _with_items(rows: DataFrame, item_type: str, name: str) -> DataFrame:
-    """Add the array of items in ``body``, where a lone object is an array of one."""
+    """Add ``readable`` and the items in ``body``, where a lone object is an array of one."""
+    rows = rows.drop("readable")
     shape = F.when(is_lone_statement(), "one").otherwise("many")
     parsed = parse_json(rows, "body", shape, one=item_type, many=f"array<{item_type}>")
-    return parsed.select(*rows.columns, F.expr("if(one is null, many, array(one))").alias(name))
+    items = F.expr("if(one is null, many, array(one))").alias(name)
+    return parsed.select(*rows.columns, "readable", items)
+
+
+def with_statements(answers: DataFrame) -> DataFrame:
+    """Add ``readable`` and the parsed ``statements``, unless the answers have them already."""
+    if "statements" in answers.columns:
+        return answers
+    return _with_items(answers, document_schema(documents.STATEMENT), "statements")
 
 
 def flatten_accounts(answers: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -44,7 +52,7 @@ def flatten_accounts(answers: DataFrame, keep_raw: bool = False) -> DataFrame:
     A statement without a fiscal year is dropped, and one without a type is a company's own. The
     company is the one that was asked for, whichever the statement names.
     """
-    rows = _with_items(answers, document_schema(documents.STATEMENT), "statements")
+    rows = with_statements(answers)
     raw = []
     if keep_raw:
         # Most bodies hold one statement, whose text can be had without parsing them again.
@@ -88,21 +96,6 @@ def company_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("accounts_type") == COMPANY_ACCOUNTS)
 
 
-def is_material(gap: Column, tolerance: float = BALANCE_TOLERANCE) -> Column:
-    """Whether a gap in a balance sheet is more than rounding explains; false for a null gap."""
-    share_of_assets = F.abs(gap) / F.greatest(F.abs("assets"), F.lit(1.0))
-    return F.coalesce(share_of_assets > tolerance, F.lit(False))
-
-
-def flag_balance(accounts: DataFrame, tolerance: float = BALANCE_TOLERANCE) -> DataFrame:
-    """Add ``balance_gap``, assets less equity and liabilities, and whether it is too large.
-
-    A sheet that lacks one of the three amounts has no gap and is not flagged.
-    """
-    gap = F.col("assets") - (F.col("equity") + F.col("liabilities"))
-    return accounts.withColumns({"balance_gap": gap, "balance_flag": is_material(gap, tolerance)})
-
-
 def checked_view(accounts: DataFrame) -> DataFrame:
     """The stored statements with their balance check, and without the record of their origin."""
     return flag_balance(accounts.drop("response_id", "item_no", "raw"))
@@ -118,14 +111,18 @@ def enrich_accounts(accounts: DataFrame, sample: DataFrame, entities: DataFrame)
 
 
 def reconcile_accounts(sample: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each sampled company, what its newest accounts response holds and whether it adds up.
+    """For each sampled company, what its newest accounts response holds and whether it adds up."""
+    return reconcile_latest(latest_responses(sample, responses, "accounts"))
+
+
+def reconcile_latest(newest: DataFrame) -> DataFrame:
+    """What each of the ``latest_responses`` of the accounts source holds, and whether it adds up.
 
     The figures are those of the first statement. ``assets_gap`` compares the two stated totals of
     the balance sheet, and ``sum_gap`` the second total with its parts.
     """
     figures = ("period_end", "currency", *KEY_FIGURES, "equity_and_liabilities")
     fields = [field for field in documents.STATEMENT if field.name in figures]
-    newest = latest_responses(sample, responses, "accounts")
     statements = F.array_compact("items")
     count = F.coalesce(F.array_size(statements), F.lit(0))
     stated_total = F.col("equity_and_liabilities")

@@ -37,15 +37,20 @@ def flatten_entities(rows: DataFrame, fields: Sequence[Field] = documents.ENTITY
 
 
 def dump_violations(dumps: DataFrame, register: Register = COMPANIES) -> DataFrame:
-    """For each ``dump_date``, count the documents that could not go into the table.
+    """The :func:`flat_dump_violations` of raw dumps, parsing no more than those need."""
+    fields = register.narrowed(register.dated_by).fields
+    return flat_dump_violations(flatten_entities(dumps, fields), register)
+
+
+def flat_dump_violations(rows: DataFrame, register: Register = COMPANIES) -> DataFrame:
+    """For each ``dump_date``, count the flattened documents that could not go into the table.
 
     A dump is ``sound`` if every document has the mandatory fields and a number of its own.
     ``min_date`` and ``max_date`` span its registration dates.
     """
     key, required = register.table.key, register.table.required
     faults = {"unreadable": ~F.col("is_object"), **missing_values([*key, *required])}
-    rows = flatten_entities(dumps, register.narrowed("registered_on").fields)
-    counts = constraint_violations(rows, key, faults, by=["dump_date"], dated_by="registered_on")
+    counts = constraint_violations(rows, key, faults, ["dump_date"], register.dated_by)
     return counts.withColumnRenamed("row_count", "documents")
 
 

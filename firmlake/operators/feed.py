@@ -11,9 +11,9 @@ from firmlake import documents
 from firmlake.functions.dates import utc_date
 from firmlake.functions.json import document_schema, parse_json
 from firmlake.functions.measures import is_set
-from firmlake.operators.entities import DISTRESS_FLAGS, ENTITY_COLUMNS, flatten_entities
+from firmlake.operators.entities import DISTRESS_FLAGS, flatten_entities
 from firmlake.operators.merge import latest_per_key
-from firmlake.operators.responses import RESPONSE_ORDER, answers
+from firmlake.operators.responses import RESPONSE_ORDER, is_answered
 from firmlake.registers import COMPANIES, Register
 
 # The feed's type for a company that was struck off the register.
@@ -23,7 +23,7 @@ DELETION = "Sletting"
 def explode_changes(pages: DataFrame, register: Register = COMPANIES) -> DataFrame:
     """One row per change on each readable feed page, repeats included. Works on a stream too."""
     items = f"array<{document_schema(documents.CHANGE)}>"
-    bodies = pages.where(F.col("endpoint") == register.feed_endpoint).select("body")
+    bodies = pages.where(F.col("endpoint") == "changes").select("body")
     return (
         parse_json(bodies, "body", page=document_schema(extra={register.feed_path: items}))
         .select(F.explode(f"page.{register.feed_path}").alias("change"))
@@ -51,16 +51,16 @@ def latest_lookups(
     responses: DataFrame, register: Register = COMPANIES, keep_raw: bool = True
 ) -> DataFrame:
     """Each company's newest looked-up document that is complete and really is about it."""
-    lookups = answers(responses.where(F.col("http_status") == 200), register.table.name)
-    asked = lookups.withColumnsRenamed({"org_id": "asked_for", "body": "doc"})
+    lookups = responses.where(register.is_lookup).where(is_answered()).where("http_status = 200")
+    asked = lookups.selectExpr("org_id as asked_for", "body as doc", *RESPONSE_ORDER)
     raw = [F.col("doc").alias("raw")] if keep_raw else []
     usable = (
         flatten_entities(asked, register.fields)
         .where(F.col("org_id") == F.col("asked_for"))
-        .dropna(subset=register.table.required)
+        .dropna(subset=["org_id", *register.table.required])
         .select(*(field.name for field in register.fields), *raw, *RESPONSE_ORDER)
     )
-    return latest_per_key(usable, ["org_id"], RESPONSE_ORDER).drop("response_id")
+    return latest_per_key(usable, ["org_id"], RESPONSE_ORDER)
 
 
 def lookups_due(changes: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -73,6 +73,18 @@ def lookups_due(changes: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def unreflected_changes(entities: DataFrame, changes: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The companies' latest ``changes`` whose row lacks that change or their newest lookup."""
+    version = F.struct(*RESPONSE_ORDER)
+    stored = entities.select("org_id", "last_update_id", version.alias("applied"))
+    return (
+        changes.join(lookups.select("org_id", version.alias("newest")), "org_id", "left")
+        .join(stored, "org_id", "left")
+        .where("not update_id <=> last_update_id or newest is not null and not newest <=> applied")
+        .select(*changes.columns)
+    )
+
+
 def apply_changes(entities: DataFrame, changes: DataFrame, lookups: DataFrame) -> DataFrame:
     """The new register rows of the companies in ``changes``, which has one row for each.
 
@@ -101,10 +113,11 @@ def apply_changes(entities: DataFrame, changes: DataFrame, lookups: DataFrame) -
     )
 
 
-def synced_view(entities: DataFrame) -> DataFrame:
+def synced_view(entities: DataFrame, register: Register = COMPANIES) -> DataFrame:
     """The register's own columns, with each company's last change and whether that deleted it."""
     deleted = is_set("deleted").alias("deleted")
-    return entities.select(*ENTITY_COLUMNS, "last_update_id", deleted, "deleted_on")
+    own = (field.name for field in register.fields)
+    return entities.select(*own, "last_update_id", deleted, "deleted_on")
 
 
 def accounts_refetch_candidates(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -15,14 +15,17 @@ def valid_years(items: str) -> Column:
     return F.array_distinct(F.array_compact(F.expr(f"transform({items}, y -> {YEAR.sql('y')})")))
 
 
-def _with_years(rows: DataFrame) -> DataFrame:
+def with_years(rows: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``readable`` and its valid ``years``, unless that is done already."""
+    if "years" in rows.columns:
+        return rows
     parsed = parse_json(rows, "body", items=YEAR_LIST_SCHEMA)
-    return parsed.select(*rows.columns, valid_years("items").alias("years")).drop("body")
+    return parsed.withColumn("years", valid_years("items")).drop("body", "items")
 
 
 def newer_year_lists(filing_years: DataFrame, answers: DataFrame) -> DataFrame:
     """Each company's newest non-empty list of ``years``, unless its stored years are newer."""
-    lists = _with_years(answers).where(F.size("years") > 0)
+    lists = with_years(answers).where(F.size("years") > 0)
     stored = filing_years.groupBy("org_id").agg(F.max("fetched_at").alias("fetched_at"))
     return winning_rows(stored, lists, ["org_id"], RESPONSE_ORDER)
 
@@ -34,7 +37,7 @@ def explode_filing_years(lists: DataFrame) -> DataFrame:
 
 def filing_depth(sample: DataFrame, responses: DataFrame) -> DataFrame:
     """For each sampled company, the number and span of the years in its newest response."""
-    return _with_years(latest_responses(sample, responses, "filing_years")).select(
+    return with_years(latest_responses(sample, responses, "filing_years")).select(
         "org_id",
         "stratum",
         F.coalesce(F.array_size("years"), F.lit(0)).alias("year_count"),

@@ -58,14 +58,6 @@ def replace_keys(current: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFr
     return kept.select(*current.columns).unionByName(rows)
 
 
-def upsert(
-    current: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Insert or replace whole rows by key, the latest in ``order`` winning. Other keys stay."""
-    winners = winning_rows(current, incoming, key, order).select(*current.columns)
-    return replace_keys(current, winners, winners.select(*key))
-
-
 def insert_missing(
     current: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -4,19 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.json import document_schema, parse_json
-from firmlake.operators.accounts import PERIOD_END_PATH, fiscal_year_sql, is_lone_statement
-from firmlake.operators.filings import YEAR_LIST_SCHEMA, valid_years
+from firmlake.operators.accounts import (
+    PERIOD_END_PATH,
+    fiscal_year_sql,
+    is_lone_statement,
+    with_statements,
+)
+from firmlake.operators.filings import YEAR_LIST_SCHEMA, valid_years, with_years
 from firmlake.operators.responses import NOT_FOUND_CODES, is_answered, is_http_error
-from firmlake.operators.roles import ROLES_OUTLINE_SCHEMA
+from firmlake.operators.roles import ROLES_OUTLINE_SCHEMA, with_role_groups
 from firmlake.tables import HARVESTED_SOURCES
 
 OK = "ok"
 EMPTY = "empty"
 FAILED = "failed"
 
+_PARSERS = {"accounts": with_statements, "roles": with_role_groups, "filing_years": with_years}
+
+
+def parse_responses(responses: DataFrame, source: str) -> DataFrame:
+    """One source's responses parsed in full, for both :func:`outcomes_of` and the merges."""
+    own = responses.where(F.col("source") == source)
+    return _PARSERS[source](own.withColumn("body", F.when(is_answered(), F.col("body"))))
+
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """One outcome per harvest response: its ``status``, why it failed, and the rows that it gives.
+    """The :func:`outcomes_of` all harvest responses, parsing no more than those need."""
+    return outcomes_of(_outlined(responses.where(F.col("source").isin(*HARVESTED_SOURCES))))
+
+
+def outcomes_of(parsed: DataFrame) -> DataFrame:
+    """One outcome per parsed response: its ``status``, why it failed, and the rows that it gives.
 
     ``empty`` means that the source has nothing on the company, which is an answer like any other.
     ``failed`` means no answer, an HTTP error or an unreadable body, and calls for another try.
@@ -36,7 +54,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(is_answered() & ~F.col("readable"), "bad body")
     )
     return (
-        _with_content(responses.where(F.col("source").isin(*HARVESTED_SOURCES)))
+        _with_content(parsed)
         .select(
             "response_id",
             "source",
@@ -52,8 +70,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _with_content(responses: DataFrame) -> DataFrame:
-    """Add ``readable``, ``row_count`` and ``has_content``, parsing no more than these need."""
+def _outlined(responses: DataFrame) -> DataFrame:
     statement = document_schema(extra={PERIOD_END_PATH: "string"})
     is_lone = (F.col("source") == "accounts") & is_lone_statement()
     parsed = parse_json(
@@ -65,11 +82,18 @@ def _with_content(responses: DataFrame) -> DataFrame:
         roles=ROLES_OUTLINE_SCHEMA,
         filing_years=YEAR_LIST_SCHEMA,
     )
-    statements = F.expr(
-        f"filter(coalesce(accounts, array(statement)), s -> {fiscal_year_sql('s')} is not null)"
-    )
-    roles = F.flatten(F.array_compact("roles.rollegrupper.roller"))
-    row_count = F.coalesce(*map(F.array_size, (roles, valid_years("filing_years"), statements)))
-    return parsed.withColumn("row_count", row_count).withColumn(
-        "has_content", (F.col("row_count") > 0) | (F.size("roles.rollegrupper") > 0)
-    )
+    statements = F.coalesce("accounts", F.array("statement"))
+    return parsed.withColumns({"statements": statements, "years": valid_years("filing_years")})
+
+
+def _with_content(parsed: DataFrame) -> DataFrame:
+    """Add ``row_count`` and ``has_content``, from whichever kinds of body have been parsed."""
+    items = {
+        "roles": "flatten(array_compact(roles.rollegrupper.roller))",
+        "years": "years",
+        "statements": f"filter(statements, s -> {fiscal_year_sql('s')} is not null)",
+    }
+    sizes = (F.expr(f"array_size({items[name]})") for name in items if name in parsed.columns)
+    groups = F.array_size("roles.rollegrupper") if "roles" in parsed.columns else F.lit(0)
+    counted = parsed.withColumn("row_count", F.coalesce(*sizes, F.lit(0)))
+    return counted.withColumn("has_content", F.greatest("row_count", groups) > 0)

@@ -1,7 +1,5 @@
 """Daily share prices, which land as one list of bars per ticker and so need no shuffle."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +23,6 @@ def prices_to_long(quotes: DataFrame) -> DataFrame:
     return _with_days(quotes).select("ticker", F.inline_outer("days")).where("close is not null")
 
 
-def wide_prices_to_long(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    """Like :func:`prices_to_long`, for a row per ``trade_date`` with columns like ``ABC_close``."""
-    bars = [
-        F.struct(*(F.col(f"`{ticker}_{name}`").alias(name) for name in BAR_VALUES)).alias(ticker)
-        for ticker in tickers
-    ]
-    return (
-        wide.unpivot("trade_date", bars, "ticker", "bar")
-        .select("ticker", "trade_date", "bar.*")
-        .where("close is not null")
-    )
-
-
 def price_series_quality(quotes: DataFrame) -> DataFrame:
     """For each ticker, the span of its series and its gaps; holidays count as missing."""
     day_count = F.coalesce(F.array_size("days"), F.lit(0))

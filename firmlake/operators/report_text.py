@@ -2,123 +2,180 @@
 
 The accounts source only gives a company's newest year, while its filed reports go back much
 further. They land as one row of text per page: the text layer of a PDF, or what OCR made of a scan,
-with the columns of a table set apart by tabs or by two or more spaces.
+with the cells of a table set apart by tabs or by two or more spaces. A statement has a title,
+perhaps a unit, a heading with its years, and then a line for each figure.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.operators.accounts import COMPANY_ACCOUNTS, flag_balance
+from firmlake.functions.balance import flag_balance
+from firmlake.operators.accounts import COMPANY_ACCOUNTS, GROUP_ACCOUNTS
 from firmlake.operators.merge import latest_per_key
 from firmlake.operators.rates import HOME_CURRENCY
-
-# The captions of the totals in the standard Norwegian income statement and balance sheet.
-CAPTIONS = {
-    "revenue": "Sum driftsinntekter",
-    "operating_profit": "Driftsresultat",
-    "net_profit": "Årsresultat",
-    "assets": "Sum eiendeler",
-    "equity": "Sum egenkapital",
-    "liabilities": "Sum gjeld",
+from firmlake.tables import ACCOUNTS
+
+PAGE_KEY = ("org_id", "fiscal_year", "page_no")
+_READING = ("year", "accounts_type", "currency", "figure", "amount")
+
+# The titles and the captions of the totals in Norwegian income statements and balance sheets.
+_TITLES = {
+    "Resultatregnskap": COMPANY_ACCOUNTS,
+    "Balanse": COMPANY_ACCOUNTS,
+    "Konsernresultatregnskap": GROUP_ACCOUNTS,
+    "Konsernbalanse": GROUP_ACCOUNTS,
+    "Resultatregnskap konsern": GROUP_ACCOUNTS,
+    "Balanse konsern": GROUP_ACCOUNTS,
 }
+_CAPTIONS = {
+    "Sum driftsinntekter": "revenue",
+    "Sum inntekter": "revenue",
+    "Driftsresultat": "operating_profit",
+    "Resultat før skattekostnad": "pretax_profit",
+    "Ordinært resultat før skattekostnad": "pretax_profit",
+    "Årsresultat": "net_profit",
+    "Sum eiendeler": "assets",
+    "Sum anleggsmidler": "fixed_assets",
+    "Sum omløpsmidler": "current_assets",
+    "Sum egenkapital": "equity",
+    "Sum innskutt egenkapital": "paid_in_equity",
+    "Sum opptjent egenkapital": "retained_equity",
+    "Sum gjeld": "liabilities",
+    "Sum kortsiktig gjeld": "current_liabilities",
+    "Sum langsiktig gjeld": "long_term_liabilities",
+    "Sum egenkapital og gjeld": "equity_and_liabilities",
+}
+FIGURES = tuple(dict.fromkeys(_CAPTIONS.values()))
+
+# How a unit names its power of ten and its currency.
+_EXPONENTS = {"": 0, "hele": 0, "tusen": 3, "1000": 3, "t": 3, "mill": 6, "mill.": 6, "m": 6}
+_CURRENCY_CODES = ("NOK", "USD", "EUR", "SEK", "DKK", "GBP", "CAD", "CHF")
+_CURRENCIES = {**dict(zip(_CURRENCY_CODES, _CURRENCY_CODES)), "kroner": HOME_CURRENCY}
+
+# Characters that OCR confuses, and blanks, with the one that each is read as.
+_LOOK_ALIKES = ("oøliå\r\N{NO-BREAK SPACE}\N{MINUS SIGN}", "0011a  -")
+
+
+def _folded(text: str) -> str:
+    """Text as it is compared: in lower case, and with one character for all that look alike."""
+    return text.lower().replace("rn", "m").translate(str.maketrans(*_LOOK_ALIKES))
 
-# A caption may have one misread character in every so many.
-_CHARACTERS_PER_ERROR = 6
-# The letters that OCR takes digits for, and the digits that they stand for.
-_MISREAD_DIGITS = ("OoIl|SB", "0011158")
 
-_COLUMN_GAP = r"\s{2,}|\t"
-_YEAR_HEADING = r"(?im)^\h*(?:note\h+)?((?:(?:19|20)\d\d\b\h*)+)$"
-_UNIT_NOTE = r"(?i)\b(?:bel.p|tall) i\b(.*)"
+_UNIT_START = rf"\(?(?:{_folded('beløp i|tall i')}):? "
+_YEAR = r"(?:\d\d\.\d\d\.)?\d{4}"
+_HEADING = rf"^(?:{_UNIT_START}[^\t]*\t)?((?:{_folded('note')}\t)?{_YEAR}(?:\t{_YEAR})*+)$"
+_NUMBER = r"(?:\d{1,3}(?:[ .]\d{3})++|\d+)(?:,\d+)?"
+
+
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The delivery of each page that was fetched last."""
+    return latest_per_key(pages, PAGE_KEY, ["fetched_at", "page_id"])
 
 
 def extract_report_figures(pages: DataFrame) -> DataFrame:
-    """One statement per company and year that the pages show, with its balance check.
+    """The :func:`statements_of` the :func:`page_readings` of the newest delivery of each page."""
+    return statements_of(page_readings(newest_pages(pages)))
+
+
+def page_readings(pages: DataFrame) -> DataFrame:
+    """One row per ``amount`` that is sure to be a ``figure`` of a ``year``; the rest are left out.
+
+    A line counts only below a title, so notes and prose give nothing. Its heading's years must
+    follow each other or be just the report's own, and a unit, if there is one, must be legible.
+    A line with too few or too many cells, or whose first amount could be the number of a note, is
+    ambiguous.
+    """
+    folded = F.translate(F.replace(F.lower("text"), F.lit("rn"), F.lit("m")), *_LOOK_ALIKES)
+    line = F.regexp_replace(F.btrim("raw_line", F.lit(" \t")), r"[ \t]{2,}+", "\t")
+    first_cell = F.substring_index("line", "\t", 1)
+    announced = {
+        "accounts_type": _looked_up(first_cell, _TITLES),
+        "unit": F.when(F.col("line").rlike(f"^{_UNIT_START}"), _unit(first_cell)),
+        "heading": F.nullif(F.regexp_extract("line", _HEADING, 1), F.lit("")),
+    }
+    above = Window.partitionBy(*PAGE_KEY).orderBy("line_no")
+    years = F.regexp_extract_all("heading", F.lit(r"\d{4}"), 0).cast("array<int>")
+    sure_years = """size(array_distinct(years)) = size(years)
+        and array_max(years) - array_min(years) = size(years) - 1
+        and (size(years) > 1 or get(years, 0) = fiscal_year)"""
+    has_note = f"startswith(heading, '{_folded('note')}')"
+    unambiguous = f"""case size(cells) - size(years)
+        when 1 then not ({has_note} and get(cells, 1) rlike '^[1-9][0-9]?$')
+        when 2 then {has_note}
+    end"""
+    plain_unit = F.struct(F.lit(HOME_CURRENCY).alias("currency"), F.lit(0).alias("exponent"))
+    cell = F.expr("get(cells, size(cells) - size(years) + column)")
+    return (
+        pages.select("*", F.posexplode(F.split(folded, "\n")).alias("line_no", "raw_line"))
+        .select(*PAGE_KEY, "fetched_at", "line_no", line.alias("line"))
+        .withColumns({name: F.last(announced[name], True).over(above) for name in announced})
+        .withColumns({"cells": F.split("line", "\t"), "years": years})
+        .withColumns({"figure": _figure(first_cell), "unit": F.coalesce("unit", plain_unit)})
+        .where(f"{sure_years} and {unambiguous}")
+        .select("*", F.posexplode("years").alias("column", "year"))
+        .withColumn("amount", _amount(cell, F.col("unit.exponent")))
+        .withColumn("currency", F.col("unit.currency"))
+        .select(*PAGE_KEY, "fetched_at", "line_no", *_READING)
+        .dropna(subset=_READING)
+    )
+
+
+def statements_of(readings: DataFrame) -> DataFrame:
+    """One statement per company, year and type of accounts, with its balance check.
 
     A report also shows the year before for comparison. That column supplies years that have no
     report, and figures that are illegible in a year's own report, which otherwise goes first.
     Amounts in different currencies are never mixed. A figure that cannot be read is null, and one
     that is misread usually shows in ``balance_flag``.
     """
-    place = F.when(F.isnotnull("amount"), F.col("place"))
+    place = F.expr("struct(abs(fiscal_year - year) as distance, fiscal_year, page_no, line_no)")
 
     def first_reading(figure: str) -> Column:
         return F.min_by("amount", F.when(F.col("figure") == figure, place)).alias(figure)
 
     per_currency = (
-        _readings(pages)
-        .groupBy(
-            "org_id", "fiscal_year", F.lit(COMPANY_ACCOUNTS).alias("accounts_type"), "currency"
-        )
+        readings.groupBy("org_id", "year", "accounts_type", "currency")
         .agg(
-            *map(first_reading, CAPTIONS),
+            *map(first_reading, FIGURES),
             F.max("fetched_at").alias("fetched_at"),
-            F.max(-place).alias("precedence"),
+            F.struct(-F.min(place)["distance"], F.count("*")).alias("precedence"),
         )
-        .where(F.isnotnull("precedence"))
+        .withColumnRenamed("year", "fiscal_year")
     )
-    statements = latest_per_key(per_currency, ["org_id", "fiscal_year"], ["precedence", "currency"])
+    statements = latest_per_key(per_currency, ACCOUNTS.key, ["precedence", "currency"])
     return flag_balance(statements.drop("precedence"))
 
 
-def _readings(pages: DataFrame) -> DataFrame:
-    """One row per cell that stands under a year and beside a known caption.
+def _looked_up(cell: Column, meanings: Mapping[str, object]) -> Column:
+    forms, values = F.lit(list(map(_folded, meanings))), F.lit(list(meanings.values()))
+    return F.try_element_at(F.map_from_arrays(forms, values), cell)
 
-    ``place`` orders the cells by report, page and line.
-    """
-    heading = F.regexp_extract("text", _YEAR_HEADING, 1)
-    unit_note = F.col("unit_note")
-    currency = F.nullif(F.regexp_extract(unit_note, r"\b[TM]?([A-Z]{3})\b", 1), F.lit(""))
-    scale = (
-        F.when(unit_note.rlike(r"(?i:mill)|\bM[A-Z]{3}\b"), 1e6)
-        .when(unit_note.rlike(r"(?i:tusen)|1\h?000|\bT[A-Z]{3}\b"), 1e3)
-        .otherwise(1.0)
-    )
-    layout = F.struct(
-        F.regexp_extract_all(heading, F.lit(r"\d{4}"), 0).cast("array<int>").alias("years"),
-        F.coalesce(currency, F.lit(HOME_CURRENCY)).alias("currency"),
-        scale.alias("scale"),
-    )
-    # The amounts are the last cells of a line; the number of a note may come before them.
-    cell = F.expr("get(cells, size(cells) - size(years) + year_no)")
-    return (
-        pages.withColumn("unit_note", F.regexp_extract("text", _UNIT_NOTE, 1))
-        # A generator, so that a page's layout is worked out once rather than for each of its lines.
-        .select("*", F.inline(F.array(layout)))
-        .select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
-        .withColumn("cells", F.split(F.trim("line"), _COLUMN_GAP))
-        .withColumn("figure", F.when(F.size("cells") > F.size("years"), _figure(F.col("cells")[0])))
-        .selectExpr("*", "posexplode(if(figure is null, null, years)) as (year_no, year)")
-        .select(
-            "org_id",
-            F.col("year").alias("fiscal_year"),
-            "currency",
-            "figure",
-            (_amount(cell) * F.col("scale")).alias("amount"),
-            F.expr("(fiscal_year * 100000L + page_no) * 10000 + line_no").alias("place"),
-            "fetched_at",
-        )
+
+def _unit(cell: Column) -> Column:
+    """The currency that a unit names, and the power of ten that the rest of it stands for."""
+    words = F.regexp_replace(cell, rf"^{_UNIT_START}|\)$", "")
+    currency = "|".join(map(_folded, _CURRENCIES))
+    return F.struct(
+        _looked_up(F.regexp_extract(words, currency, 0), _CURRENCIES).alias("currency"),
+        _looked_up(F.regexp_replace(words, f"{currency}| ", ""), _EXPONENTS).alias("exponent"),
     )
 
 
 def _figure(caption: Column) -> Column:
-    """The figure whose caption this is, allowing for misread characters; null if there is none."""
-    known = {text.lower(): figure for figure, text in CAPTIONS.items()}
-    read = F.lower(caption)
-
-    def resembles(text: str) -> Column:
-        return F.levenshtein(read, F.lit(text), len(text) // _CHARACTERS_PER_ERROR) >= 0
-
+    """The figure whose caption this is, allowing for one misread character; else null."""
     return F.coalesce(
-        *(F.when(read == text, figure) for text, figure in known.items()),
-        *(F.when(resembles(text), figure) for text, figure in known.items()),
+        *(
+            F.when(F.levenshtein(caption, F.lit(_folded(text)), 1) >= 0, figure)
+            for text, figure in _CAPTIONS.items()
+        )
     )
 
 
-def _amount(cell: Column) -> Column:
-    """A number written like ``1 234,5``, ``-1.234`` or, for a loss, ``(1 234)``; else null."""
-    number = r"^[-−–(]?((?:\d+|\d{1,3}(?:[\h.]\d{3})+)(?:,\d+)?)\)?$"
-    digits = F.regexp_extract(F.translate(cell, *_MISREAD_DIGITS), number, 1)
-    plain = F.replace(F.regexp_replace(digits, r"[\h.]", ""), F.lit(","), F.lit("."))
-    is_negative = F.left(cell, F.lit(1)).isin(*"-−–(")
-    return plain.try_cast("double") * F.when(is_negative, -1).otherwise(1)
+def _amount(cell: Column, exponent: Column) -> Column:
+    """A number written like ``1 234,5``, ``-1.234``, ``(1 234)`` or, for zero, ``-``; else null."""
+    digits = F.translate(cell, ",( .)", ".-")
+    scaled = F.concat(F.when(cell == "-", "0").otherwise(digits), F.lit("e"), exponent)
+    amount = F.when(cell.rlike(rf"^(?:-|-?{_NUMBER}|\({_NUMBER}\))$"), scaled.try_cast("double"))
+    return F.when(F.abs(amount) < float("inf"), amount)

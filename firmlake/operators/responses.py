@@ -34,7 +34,8 @@ def latest_responses(sample: DataFrame, responses: DataFrame, source: str) -> Da
 
     A newest response that failed has no body; an older one is not used instead.
     """
-    attempts = responses.where(F.col("source") == source).select(
+    sampled = responses.where(F.col("source") == source).join(sample, "org_id", "left_semi")
+    attempts = sampled.select(
         "org_id",
         *RESPONSE_ORDER,
         F.when(is_answered(), F.col("body")).alias("body"),

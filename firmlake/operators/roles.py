@@ -1,11 +1,13 @@
 """Roles: reading them from responses, and keeping them as one snapshot per company and day."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake import documents
 from firmlake.functions.dates import utc_date, utc_midnight
-from firmlake.functions.json import TEXT, document_schema, parse_json
+from firmlake.functions.json import TEXT, Field, document_schema, parse_json
 from firmlake.functions.measures import is_set
 from firmlake.operators.merge import not_superseded, winning_rows
 from firmlake.operators.responses import RESPONSE_ORDER, latest_responses
@@ -50,25 +52,38 @@ def is_known_person() -> Column:
     return F.col("is_person") & named
 
 
-def roles_body_schema(role_type: str) -> str:
+def roles_body_schema(role_type: str, fields: Iterable[Field] = ()) -> str:
     """The schema of a roles body in which each role is parsed as ``role_type``."""
     group = document_schema(extra={"type.kode": TEXT.leaf_type, "roller": f"array<{role_type}>"})
-    return document_schema(extra={"rollegrupper": f"array<{group}>"})
+    return document_schema(fields, extra={"rollegrupper": f"array<{group}>"})
+
+
+def roles_schema(*fields: Field) -> str:
+    """The schema of a whole roles body, with any further ``fields`` at its top."""
+    role = document_schema(documents.ROLE, extra={"enhet.navn": f"array<{TEXT.leaf_type}>"})
+    return roles_body_schema(role, fields)
+
+
+def with_role_groups(answers: DataFrame) -> DataFrame:
+    """Add ``readable`` and the parsed body, ``roles``, unless the answers have them already."""
+    if "roles" in answers.columns:
+        return answers
+    return parse_json(answers, "body", roles=roles_schema())
 
 
 def flatten_roles(answers: DataFrame) -> DataFrame:
     """One typed row per role in each group of the given answers, dated by the UTC day of fetch."""
-    role = document_schema(documents.ROLE, extra={"enhet.navn": "array<string>"})
+    lines = f"array_compact(transform(role.enhet.navn, line -> {TEXT.sql('line')}))"
     name_parts = "nullif(first_name, ''), nullif(middle_name, ''), nullif(last_name, '')"
     derived = {
         "role_group": f"coalesce(nullif({TEXT.sql('grp.type.kode')}, ''), '{UNKNOWN_CODE}')",
         "role_type": f"coalesce(nullif(role_type, ''), '{UNKNOWN_CODE}')",
         "is_person": "role.person is not null",
         "person_name": f"nullif(concat_ws(' ', {name_parts}), '')",
-        "holder_name": "if(size(role.enhet.navn) > 0, array_join(role.enhet.navn, ' '), null)",
+        "holder_name": f"if(size({lines}) > 0, array_join({lines}, ' '), null)",
     }
     return (
-        parse_json(answers, "body", roles=roles_body_schema(role))
+        with_role_groups(answers)
         .selectExpr("org_id", *RESPONSE_ORDER, "posexplode(roles.rollegrupper) as (group_no, grp)")
         .selectExpr("*", "posexplode(grp.roller) as (role_no, role)")
         .select("*", _snapshot_date(), *(field.read("role") for field in documents.ROLE))
@@ -82,17 +97,17 @@ def _snapshot_date() -> Column:
 
 
 def dumped_answers(dumps: DataFrame) -> DataFrame:
-    """Each document of some bulk role dumps as an answer from the first instant of its day.
+    """Each document of some bulk role dumps as a parsed answer. An unreadable one has no company.
 
-    Anything fetched later that day thus wins. A hash stands in for the landing number, to pick the
-    same document each time if a company is listed twice. An unreadable one has no ``org_id``.
+    A document without a time is from the first instant of its dump's day, so anything fetched later
+    that day wins. Without a ``doc_no``, a hash decides between documents of the same time.
     """
-    return parse_json(dumps, "doc", company=document_schema([documents.ORG_ID])).select(
-        "dump_date",
-        F.xxhash64("doc").alias("response_id"),
-        documents.ORG_ID.read("company"),
-        utc_midnight("dump_date").alias("fetched_at"),
+    return parse_json(dumps, "doc", roles=roles_schema(documents.ORG_ID)).select(
+        F.coalesce("doc_no", F.xxhash64("doc")).alias("response_id"),
+        documents.ORG_ID.read("roles"),
+        F.coalesce("fetched_at", utc_midnight("dump_date")).alias("fetched_at"),
         F.col("doc").alias("body"),
+        F.struct("roles.rollegrupper").alias("roles"),
     )
 
 
@@ -103,9 +118,9 @@ def newer_snapshots(roles: DataFrame, roles_raw: DataFrame, answers: DataFrame)
     The newest of a day wins, unless either table already holds something later for that day.
     """
     snapshots = (
-        parse_json(answers, "body", roles=ROLES_OUTLINE_SCHEMA)
+        with_role_groups(answers)
         .where(F.size("roles.rollegrupper") > 0)
-        .select("org_id", _snapshot_date(), *RESPONSE_ORDER, "body")
+        .select("org_id", _snapshot_date(), *RESPONSE_ORDER, "body", "roles")
     )
     # Nothing fetched before the oldest answer can beat one, which spares reading the history.
     rivals = F.col("fetched_at") >= answers.agg(F.min("fetched_at")).scalar()

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.jobs.report_text import extend_accounts_from_reports
+from firmlake.operators import report_text
 from firmlake.plans.dataset import NOW, Dataset
 from firmlake.reports import filings
 
@@ -41,3 +43,17 @@ def reports_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of filed reports whose figures would extend the accounts history."""
     data = Dataset(spark, data_dir)
     return filings.reports_to_read(data.filing_years, data.sample, data.accounts)
+
+
+def extract_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key figures read from the filed reports; those that add up extend the accounts."""
+    data = Dataset(spark, data_dir)
+    return extend_accounts_from_reports(data.store, data.landing.report_pages())
+
+
+def audit_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each figure of the filed reports adds to the accounts, and how often they agree."""
+    data = Dataset(spark, data_dir)
+    pages = data.landing.report_pages()
+    extracted = report_text.extract_report_figures(pages)
+    return filings.audit_report_figures(extracted, pages, data.accounts)

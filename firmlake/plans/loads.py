@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake import tables
 from firmlake.config import DEFAULT_SAMPLE_RULES, Settings
-from firmlake.jobs import dashboard, exports, loads, rates, register, sample
+from firmlake.jobs import analyses, dashboard, exports, loads, rates, register, roles, sample
 from firmlake.operators import entities, sampling
 from firmlake.operators.entities import ENTITY_COLUMNS
 from firmlake.plans.dataset import NOW, Dataset
@@ -27,7 +27,7 @@ _EXPORTED_COLUMNS = (
 def load_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after loading the dumps: the newest sound one, or else the stored register."""
     data = Dataset(spark, data_dir)
-    register.load_register(data.store, data.landing.dumps(), NOW)
+    register.load_register(data.store, data.landing, NOW)
     return data.entities.select(*ENTITY_COLUMNS, "dump_date")
 
 
@@ -35,13 +35,33 @@ def register_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the dumps would add to, remove from or change in the register."""
     data = Dataset(spark, data_dir)
     dumps = data.landing.dumps()
-    dump_date = register.newest_sound_date(register.audit_dumps(dumps))
+    dump_date = register.newest_sound_date(entities.dump_violations(dumps).collect())
     loaded = data.entities
     if dump_date is not None:
         loaded = entities.flatten_entities(dumps.where(dumps.dump_date == dump_date))
     return entities.register_diff(data.entities, loaded)
 
 
+def load_sub_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workplaces after their dumps and their feed, each with its main company."""
+    data = Dataset(spark, data_dir)
+    return register.load_sub_entities(data.store, data.landing, NOW)
+
+
+def workplace_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workplaces and staff by county and industry, and the staff of companies seated elsewhere."""
+    data = Dataset(spark, data_dir)
+    register.load_sub_entities(data.store, data.landing, NOW)
+    return analyses.publish_workplace_employment(data.store)
+
+
+def load_role_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roles table after storing every bulk dump as that day's snapshots."""
+    data = Dataset(spark, data_dir)
+    roles.load_role_dumps(data.store, data.landing)
+    return data.roles
+
+
 def draw_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample that the standard rules draw from the stored register."""
     data = Dataset(spark, data_dir)

@@ -1,10 +1,4 @@
--- Norway's official county numbers and names.
-WITH counties (code, county) AS (VALUES
-    ('03', 'Oslo'), ('11', 'Rogaland'), ('15', 'Møre og Romsdal'), ('18', 'Nordland'),
-    ('21', 'Svalbard'), ('22', 'Jan Mayen'), ('31', 'Østfold'), ('32', 'Akershus'),
-    ('33', 'Buskerud'), ('34', 'Innlandet'), ('39', 'Vestfold'), ('40', 'Telemark'),
-    ('42', 'Agder'), ('46', 'Vestland'), ('50', 'Trøndelag'), ('55', 'Troms'), ('56', 'Finnmark')
-)
+-- Builds on: counties
 SELECT org_id, name, municipality_code, municipality, coalesce(county, 'Unknown') AS county
 FROM stored_entities
 LEFT JOIN counties ON code = municipality_code[:2]

@@ -2,22 +2,31 @@
 
 from dataclasses import dataclass, replace
 
-from firmlake import documents
+from firmlake import documents, tables
 from firmlake.functions.json import Field
-from firmlake.tables import ENTITIES, SUB_ENTITIES, Table
+from firmlake.sources import landing
+from firmlake.tables import Table
 
 
 @dataclass(frozen=True)
 class Register:
-    """A register's table, the fields of its documents, and where its feed pages keep the changes.
+    """A register's stored tables, the fields of its documents, and where its input lands.
 
-    The table's name is also the register's source among the responses, and the name of its cursor.
+    The table's name is also the name of the register's cursor. ``dated_by`` is the field whose span
+    is logged, ``feed_path`` is where a feed page keeps its changes, and ``is_lookup`` is the SQL
+    condition that picks the register's own from the landed responses.
     """
 
     table: Table
+    changes: Table
+    lookups: Table
     fields: tuple[Field, ...]
-    feed_endpoint: str
+    dated_by: str
+    landed_dumps: Table
+    landed_pages: Table
+    landed_responses: Table
     feed_path: str
+    is_lookup: str
 
     def narrowed(self, *names: str) -> "Register":
         """The same register with only its mandatory fields and ``names``, to parse less."""
@@ -25,8 +34,28 @@ class Register:
         return replace(self, fields=tuple(f for f in self.fields if f.name in wanted))
 
 
-COMPANIES = Register(ENTITIES, documents.ENTITY, "changes", "_embedded.oppdaterteEnheter")
+COMPANIES = Register(
+    table=tables.ENTITIES,
+    changes=tables.ENTITY_CHANGES,
+    lookups=tables.ENTITY_LOOKUPS,
+    fields=documents.ENTITY,
+    dated_by="registered_on",
+    landed_dumps=landing.ENTITY_DUMP,
+    landed_pages=landing.API_PAGES,
+    landed_responses=landing.RESPONSES,
+    feed_path="_embedded.oppdaterteEnheter",
+    is_lookup="source = 'entities'",
+)
 
 WORKPLACES = Register(
-    SUB_ENTITIES, documents.SUB_ENTITY, "sub_entity_changes", "_embedded.oppdaterteUnderenheter"
+    table=tables.SUB_ENTITIES,
+    changes=tables.SUB_ENTITY_CHANGES,
+    lookups=tables.SUB_ENTITY_LOOKUPS,
+    fields=documents.SUB_ENTITY,
+    dated_by="started_on",
+    landed_dumps=landing.SUB_ENTITY_DUMP,
+    landed_pages=landing.SUB_ENTITY_RESPONSES,
+    landed_responses=landing.SUB_ENTITY_RESPONSES,
+    feed_path="_embedded.oppdaterteUnderenheter",
+    is_lookup="endpoint = 'lookup'",
 )

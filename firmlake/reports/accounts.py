@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.functions.balance import flag_balance, is_material
 from firmlake.functions.measures import share, share_of_known
-from firmlake.operators.accounts import company_accounts, enrich_accounts, flag_balance, is_material
+from firmlake.operators.accounts import company_accounts, enrich_accounts
 from firmlake.operators.entities import industry_division
 from firmlake.operators.frames import count_by
 from firmlake.operators.profiling import value_counts

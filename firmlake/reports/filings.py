@@ -5,10 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.balance import BALANCE_TOLERANCE
 from firmlake.functions.measures import share
 from firmlake.operators.accounts import company_accounts
 from firmlake.operators.entities import of_companies
 from firmlake.operators.frames import count_by
+from firmlake.operators.report_text import FIGURES, newest_pages
+from firmlake.tables import ACCOUNTS
 
 # The archive holds no reports from before this year.
 FIRST_ARCHIVED_YEAR = 2011
@@ -86,3 +89,35 @@ def filing_depth_by_stratum(depths: DataFrame) -> DataFrame:
         F.max("year_count").alias("max_years"),
         F.min("first_year").alias("oldest_year"),
     )
+
+
+def audit_report_figures(extracted: DataFrame, pages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per figure, for scanned reports and others: what reading them adds, and how well it agrees.
+
+    A figure is gained where the harvested accounts lack it, and compared where they have it in the
+    same currency. It agrees if it is within the tolerance of a balance sheet.
+    """
+    report = ["org_id", "fiscal_year"]
+    scans = newest_pages(pages.drop("text")).groupBy(report).agg(F.max("scanned").alias("scanned"))
+    partners = accounts.select(*ACCOUNTS.key, F.struct("currency", *FIGURES).alias("partner"))
+    pairs = ", ".join(f"'{name}', {name}, partner.{name}" for name in FIGURES)
+    compared = "read is not null and known is not null and same_currency"
+    close = f"abs(read - known) / greatest(abs(known), 1) <= {BALANCE_TOLERANCE}"
+    return (
+        extracted.join(scans, report, "left")
+        .join(partners, list(ACCOUNTS.key), "left")
+        .selectExpr(
+            "coalesce(scanned, false) as scanned",
+            "upper(currency) = upper(partner.currency) as same_currency",
+            f"stack({len(FIGURES)}, {pairs}) as (figure, read, known)",
+        )
+        .groupBy("scanned", "figure")
+        .agg(
+            F.count("*").alias("statements"),
+            F.count("read").alias("extracted"),
+            F.expr("count_if(read is not null and known is null) as gained"),
+            F.expr(f"count_if({compared}) as compared"),
+            F.expr(f"count_if({compared} and {close}) as agreeing"),
+        )
+        .withColumn("agreement", F.try_divide("agreeing", "compared"))
+    )

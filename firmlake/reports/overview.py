@@ -20,7 +20,7 @@ LOCAL_ZONE = "Europe/Oslo"
 # The sources whose span is that of a single date column.
 _DATED_BY = {
     "entities": "registered_on",
-    "sub_entities": "registered_on",
+    "sub_entities": "started_on",
     "roles": "snapshot_date",
     "fx_rates": "rate_date",
     "share_prices": "trade_date",

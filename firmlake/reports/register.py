@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import utc_date
-from firmlake.functions.measures import Band, band_index, band_label, share, share_of_known
+from firmlake.functions.measures import Band, band_index, band_label, share, share_of_known, total
 from firmlake.operators.accounts import KEY_FIGURES
 from firmlake.operators.entities import industry_division, with_county
 from firmlake.operators.frames import count_by, union_all
@@ -168,3 +168,32 @@ def daily_change_counts(changes: DataFrame) -> DataFrame:
     dated = changes.dropna(subset=["changed_at", "change_type"])
     day = utc_date("changed_at").alias("change_date")
     return count_by(dated, day, "change_type", name="changes")
+
+
+def workplace_employment(workplaces: DataFrame, entities: DataFrame) -> DataFrame:
+    """Workplaces and their staff by county and industry division.
+
+    A null or negative number of employees is unknown. Staff are seated elsewhere if both the
+    workplace's county and that of its company are known, and differ.
+    """
+    staff = F.when(F.col("employees") >= 0, F.col("employees"))
+    division = F.coalesce(industry_division(), F.lit("Unknown")).alias("division")
+    # Summing per company first leaves even the largest chain few rows to join.
+    per_company = (
+        with_county(workplaces)
+        .groupBy("county", division, "parent_org_id")
+        .agg(F.count("*").alias("sites"), F.count(staff).alias("known"), F.sum(staff).alias("staff"))
+    )
+    seats = with_county(entities).selectExpr("org_id as parent_org_id", "county as seat")
+    elsewhere = F.expr("county <> seat and 'Unknown' not in (county, seat)")
+    return (
+        per_company.join(seats, "parent_org_id", "left")
+        .groupBy("county", "division")
+        .agg(
+            total("sites").alias("workplaces"),
+            total("known").alias("counted"),
+            total("staff").alias("employees"),
+            F.count("seat").alias("companies"),
+            total(F.when(elsewhere, F.col("staff"))).alias("employees_seated_elsewhere"),
+        )
+    )

@@ -1,141 +1,138 @@
 """Reading register dumps from JSON files, one row per document and with no schema inference."""
 
-import json
 import logging
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from datetime import date
-from itertools import batched, chain, groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.dates import utc_date
 from firmlake.functions.shipping import ship_with_tasks
-from firmlake.operators.frames import literal_frame
+from firmlake.operators.frames import empty_frame, literal_frame, union_all
+from firmlake.sources.json_blocks import cut_documents, with_outline
 from firmlake.store.scratch import materialize
 
 ship_with_tasks(__name__)
 
 _log = logging.getLogger(__name__)
 
+FILE_RECEIPT = (
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+)
+
+_DOCUMENT = {"dump_date": "date", "doc": "string"}
 _LAST_DATE = r".*(\d{4}-\d\d-\d\d)"
-_DATE_OF_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE\b.*? file \S*(\d{4}-\d\d-\d\d)")
+_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE\b.*? file \w+:/*(/\S+)\.\s")
+_LINE_FILES, _OTHER_FILES = "*.jsonl{,.*}", "*.{json,json.gz,txt.gz}"
 
 # A whole array may be on one line, so such files are read in pieces that end at this character.
-_PIECE_END = "{"
-_BLANK = re.compile(r"\s*")
-_DOCUMENTS_PER_BATCH = 5_000
-_LONGEST_DOCUMENT = 64 * 2**20
+_PIECE_END = b"{"
+_PIECES_PER_BLOCK = 128
 
 
-def unpack_dumps(spark: SparkSession, folder: str, after: date | None = None) -> DataFrame:
-    """Unpack the dumps of :func:`read_json_dump` once, into a table that many tasks can read.
+def dump_files(spark: SparkSession, folder: str, undated: date | None = None) -> DataFrame:
+    """The ``path``, ``receipt`` and ``dump_date`` of each dump file below a folder, unopened.
 
-    A dump with a file that cannot be read at all, such as a gzip download that was cut off, gives
-    nothing but one unreadable document. It is thus rejected without holding up the other dumps.
+    A file belongs to the dump of the last date in its path. One without a date belongs to the dump
+    of ``undated``, or else of the UTC day on which it was last modified.
     """
-    broken: list[str] = []
-    while True:
-        try:
-            documents = materialize(read_json_dump(spark, folder, after, skipped=broken))
-        except (Py4JJavaError, PySparkException) as error:
-            culprit = _DATE_OF_UNREADABLE_FILE.search(str(error))
-            if culprit is None or culprit[1] in broken:
-                raise
-            _log.warning("cannot read a file of the dump of %s in %s", culprit[1], folder)
-            broken.append(culprit[1])
-        else:
-            if not broken:
-                return documents
-            stand_ins = [(day, "") for day in broken]
-            return documents.union(literal_frame(spark, stand_ins, dict(documents.dtypes)))
+    pattern = f"{{{_LINE_FILES},{_OTHER_FILES}}}"
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select("_metadata.file_path", F.expr(FILE_RECEIPT), _dump_date(undated)).toDF(
+        "path", "receipt", "dump_date"
+    )
 
 
 def read_json_dump(
-    spark: SparkSession, folder: str, after: date | None = None, skipped: Collection[str] = ()
+    spark: SparkSession,
+    folder: str,
+    dates: Collection[date] | None = None,
+    undated: date | None = None,
 ) -> DataFrame:
-    """The ``dump_date`` and JSON text (``doc``) of every document in the files below ``folder``.
+    """The ``dump_date`` and JSON text (``doc``) of every document in the :func:`dump_files`.
 
-    A file belongs to the dump of the last date in its path, and is only opened if that is later
-    than ``after`` and not one of the ``skipped`` dates.
+    Only the files of ``dates`` are opened, if these are given. They are unpacked once, into tables
+    that many tasks can read. ``*.jsonl`` files, compressed or not, have a document per line.
+    ``*.json``, ``*.json.gz`` and ``*.txt.gz`` may also be one array of any size. Inflating a gzip
+    file is the only step that takes a single task.
 
-    ``*.jsonl`` files, compressed or not, have a document per line, and Spark reads them itself.
-    ``*.json.gz`` (or ``*.txt.gz``) files may also be one array of any size, which is streamed
-    through Python; plain ``*.json`` files are read whole. Text that cannot be cut into documents
-    gives one unreadable document, so that the dump is rejected.
+    Text that cannot be cut into documents gives an unreadable one. A dump with a file that cannot
+    be read at all, such as a download that was cut off, gives nothing else. It is thus rejected
+    without holding up the other dumps.
     """
-    dump_date = F.coalesce(
-        F.regexp_extract("file", _LAST_DATE, 1).try_cast("date"),
-        F.raise_error(F.concat(F.lit("no dump date in the path "), "file")),
-    )
-    wanted = ~dump_date.cast("string").isin(list(skipped))
-    if after is not None:
-        wanted &= dump_date > after
+    files = dump_files(spark, folder, undated)
+    has_lines = F.col("path").rlike(r"\.jsonl(\.[^/]*)?$").alias("has_lines")
+    layouts = files.select("dump_date", has_lines).distinct().collect()
+    wanted = {row.dump_date for row in layouts} if dates is None else set(dates)
+    broken: set[date] = set()
+
+    def unpack(has_lines: bool) -> DataFrame:
+        days = {row.dump_date for row in layouts if row.has_lines == has_lines} & wanted - broken
+        if not days:
+            return empty_frame(spark, _DOCUMENT)
+        pattern, end = (_LINE_FILES, None) if has_lines else (_OTHER_FILES, _PIECE_END.decode())
+        text = spark.read.text(folder, lineSep=end, recursiveFileLookup=True, pathGlobFilter=pattern)
+        dated = text.withColumn("dump_date", _dump_date(undated))
+        return (_of_lines if has_lines else _of_pieces)(dated.where(F.col("dump_date").isin(days)))
 
-    def read(pattern: str, **options) -> DataFrame:
-        text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
-        return text.selectExpr("_metadata.file_path as file", "value as doc").where(wanted)
+    while True:
+        try:
+            documents = [unpack(has_lines) for has_lines in (True, False)]
+        except (Py4JJavaError, PySparkException) as error:
+            path = _UNREADABLE_FILE.search(str(error))
+            culprit = path and files.where(F.col("path").endswith(path[1])).first()
+            if not culprit or culprit.dump_date in broken:
+                raise
+            _log.warning("cannot read %s", culprit.path)
+            broken.add(culprit.dump_date)
+        else:
+            stand_ins = literal_frame(spark, [(str(day), "") for day in broken], _DOCUMENT)
+            return union_all([*documents, stand_ins])
 
-    lines = read("*.jsonl{,.*}").where(F.col("doc").rlike(r"\S"))
-    # Spark never splits a gzip file, so the pieces of one arrive together and in order.
-    pieces = read("*.{json,txt}.gz", lineSep=_PIECE_END).union(read("*.json", wholetext=True))
-    documents = lines.union(pieces.mapInArrow(_split_files, "file string, doc string"))
-    return documents.hint("rebalance").select(dump_date.alias("dump_date"), "doc")
 
+def _dump_date(undated: date | None) -> Column:
+    named = F.regexp_extract("_metadata.file_path", _LAST_DATE, 1).try_cast("date")
+    return F.coalesce(named, F.lit(undated), utc_date("_metadata.file_modification_time"))
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file, blocks in groupby(_blocks(batches), key=lambda block: block[0]):
-        for docs in batched(_documents(text for _, text in blocks), _DOCUMENTS_PER_BATCH):
-            yield pa.record_batch({"file": pa.repeat(file, len(docs)), "doc": pa.array(docs)})
+
+def _of_lines(lines: DataFrame) -> DataFrame:
+    documents = lines.where(F.col("value").rlike(r"\S")).selectExpr("dump_date", "value as doc")
+    return materialize(documents.hint("rebalance"))
+
+
+def _of_pieces(pieces: DataFrame) -> DataFrame:
+    located = pieces.selectExpr(
+        "dump_date",
+        "xxhash64(_metadata.file_path) as file",
+        "_metadata.file_block_start as split",
+        "binary(value) as text",
+    )
+    schema = "dump_date date, file long, split long, block_no long, text binary"
+    blocks = materialize(with_outline(located.mapInArrow(_blocks, schema).hint("rebalance")))
+    return cut_documents(blocks, ["dump_date", "file"], ["split", "block_no"]).drop("file")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    """Put the pieces of each batch together, giving consecutive blocks of each file's text."""
-    previous = None
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the pieces of each split of a file, which arrive in order, together in blocks."""
+    made, last_split = 0, None
     for batch in batches:
-        runs = pc.run_end_encode(batch["file"])
-        pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["doc"])
-        texts = pc.binary_join(pieces, _PIECE_END).to_pylist()
-        for file, text in zip(runs.values.to_pylist(), texts, strict=True):
-            yield file, _PIECE_END + text if file == previous else text
-            previous = file
-
-
-def _documents(blocks: Iterator[str]) -> Iterator[str]:
-    """The documents of one file, in whichever of the two layouts it has."""
-    opening = next((text for block in blocks if (text := block.lstrip())), "")
-    if opening.startswith("["):
-        return _array_items(chain([opening[1:]], blocks))
-    return _lines(chain([opening], blocks))
-
-
-def _lines(blocks: Iterable[str]) -> Iterator[str]:
-    rest = ""
-    for block in chain(blocks, ["\n"]):
-        *lines, rest = (rest + block).split("\n")
-        yield from (text for line in lines if (text := line.strip()))
-
-
-def _array_items(blocks: Iterable[str]) -> Iterator[str]:
-    """The items of a JSON array whose opening bracket has been read."""
-    decoder = json.JSONDecoder()
-    rest, separator = "", ""
-    for block in blocks:
-        rest, done = rest + block, 0
-        while rest.startswith(separator, start := _BLANK.match(rest, done).end()):
-            start = _BLANK.match(rest, start + len(separator)).end()
-            try:
-                _, done = decoder.raw_decode(rest, start)
-            except ValueError:
-                break
-            yield rest[start:done]
-            separator = ","
-        rest = rest[done:]
-        if len(rest) > _LONGEST_DOCUMENT:
-            break
-    if rest.strip() != "]":
-        yield "[" + rest
+        splits = np.column_stack([batch["file"], batch["split"]])
+        opens_split = np.append(tuple(splits[0]) != last_split, np.diff(splits, axis=0).any(axis=1))
+        starts = np.flatnonzero(opens_split | (np.arange(len(batch)) % _PIECES_PER_BLOCK == 0))
+        # The reader took the end off the piece before, which every piece but a file's first has.
+        opens_file = (opens_split & (splits[:, 1] == 0))[starts]
+        pieces = pa.ListArray.from_arrays([*starts, len(batch)], batch["text"].cast(pa.binary()))
+        text = pc.binary_join_element_wise(
+            pc.if_else(opens_file, b"", _PIECE_END), pc.binary_join(pieces, _PIECE_END), b""
+        )
+        numbers = pa.array(made + np.arange(len(starts)))
+        heads = batch.drop_columns("text").take(starts)
+        yield heads.append_column("block_no", numbers).append_column("text", text)
+        made, last_split = made + len(starts), tuple(splits[-1])

@@ -1,31 +1,27 @@
 """The folder in which fetchers leave raw input for the jobs."""
 
-import math
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.errors import JobError
+from firmlake.functions.dates import utc_date
 from firmlake.operators.frames import empty_frame
 from firmlake.session import apply_job_defaults
-from firmlake.sources.dumps import unpack_dumps
+from firmlake.sources.dumps import FILE_RECEIPT, dump_files, read_json_dump
 from firmlake.store.location import Location
 from firmlake.tables import Table
 
-# Parsing costs far more than reading, and Spark sizes tasks by compressed bytes. Input with less
-# than this per core would be parsed by a few tasks, so it is dealt out to the cores first.
-_SPREAD_BELOW_BYTES = 16 * 2**20
-# A task takes longer to set up than to parse less than this.
-_LEAST_TASK_BYTES = 128 * 2**10
-
 ENTITY_DUMP = Table(
     "entity_dump", {"doc_no": "bigint", "dump_date": "date", "doc": "string"}, key=("doc_no",)
 )
 
 SUB_ENTITY_DUMP = Table("sub_entity_dump", ENTITY_DUMP.columns, ENTITY_DUMP.key)
 
-ROLE_DUMP = Table("role_dump", ENTITY_DUMP.columns, ENTITY_DUMP.key)
+# A role dump may give the time at which each file was downloaded instead of its date.
+ROLE_DUMP = Table("role_dump", {**ENTITY_DUMP.columns, "fetched_at": "timestamp"}, ENTITY_DUMP.key)
 
 RESPONSES = Table(
     "responses",
@@ -58,6 +54,22 @@ API_PAGES = Table(
     unique=False,
 )
 
+# The workplaces' feed pages and lookups land together, told apart by their endpoint.
+SUB_ENTITY_RESPONSES = Table(
+    "sub_entity_responses",
+    {
+        "response_id": "bigint",
+        "endpoint": "string",
+        "org_id": "string",
+        "fetched_at": "timestamp",
+        "http_status": "int",
+        "body": "string",
+        "transport_error": "string",
+    },
+    key=("response_id",),
+    unique=False,
+)
+
 FX_FILES = Table(
     "fx_files",
     {"file_id": "bigint", "fetched_at": "timestamp", "content": "string"},
@@ -87,6 +99,8 @@ REPORT_PAGES = Table(
         "page_no": "int",
         "fetched_at": "timestamp",
         "text": "string",
+        "page_id": "bigint",
+        "scanned": "boolean",
     },
     key=("org_id", "fiscal_year", "page_no"),
     unique=False,
@@ -111,50 +125,85 @@ class Landing:
     Each input is either the Parquet file or folder ``NAME.parquet``, or the folder ``NAME`` of
     files as downloaded: JSON for dumps, CSV for rates, and JSON Lines records for the rest. Input
     that has not landed yet is empty. A stream takes up to ``batch_bytes`` of files per batch, and
-    at least one file.
+    at least one file. ``undated`` is the date of the dump files that have none in their path.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, batch_bytes: int = 64 * 2**30) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        batch_bytes: int = 64 * 2**30,
+        undated: date | None = None,
+    ) -> None:
         apply_job_defaults(spark)
         self._spark = spark
         self._folder = Location(spark, folder)
         self._batch_bytes = batch_bytes
-        self._cores = spark.sparkContext.defaultParallelism
+        self._undated = undated
         if not self._folder.exists():
             raise JobError(f"the landing folder {folder} does not exist")
 
-    def dumps(self, table: Table = ENTITY_DUMP, after: date | None = None) -> DataFrame:
-        """The documents of the full dumps, or of those dated later than ``after``."""
+    def read(self, table: Table, receipts: Collection[int] | None = None) -> DataFrame:
+        """The records of all files of an input, or of those with the given receipts."""
+        file_format, location = self._find(table)
+        if file_format is None or receipts is not None and not receipts:
+            return empty_frame(self._spark, table.columns)
+        rows = self._spark.read.load(location.path, file_format, table.schema)
+        if receipts is None:
+            return rows
+        return rows.where(f"{FILE_RECEIPT} in ({', '.join(f'{each}L' for each in receipts)})")
+
+    def file_receipts(self, table: Table) -> DataFrame:
+        """The ``receipt`` of each file of an input. No file is opened."""
+        file_format, location = self._find(table)
+        if file_format is None:
+            return empty_frame(self._spark, {"receipt": "bigint"})
+        files = self._spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr(f"{FILE_RECEIPT} as receipt")
+
+    def dumps(self, table: Table = ENTITY_DUMP, dates: Collection[date] | None = None) -> DataFrame:
+        """The documents of all full dumps, or of those of the given dates."""
         if downloads := self._downloads(table):
-            return unpack_dumps(self._spark, downloads, after)
-        dumps = self._read(table)
-        return dumps if after is None else dumps.where(F.col("dump_date") > after)
+            return read_json_dump(self._spark, downloads, dates, self._undated)
+        dumps = self.read(table)
+        if "fetched_at" in table.columns:
+            dumps = dumps.withColumn("dump_date", F.coalesce("dump_date", utc_date("fetched_at")))
+        return dumps if dates is None else dumps.where(F.col("dump_date").isin(list(dates)))
+
+    def dump_receipts(self, table: Table) -> DataFrame:
+        """Each ``dump_date``, with a ``receipt`` that changes whenever more of that dump lands."""
+        if downloads := self._downloads(table):
+            parts = dump_files(self._spark, downloads, self._undated)
+        else:
+            parts = self.dumps(table).withColumn("receipt", F.xxhash64("doc_no"))
+        whole = F.xxhash64("dump_date", F.count("*"), F.bit_xor("receipt"))
+        return parts.groupBy("dump_date").agg(whole.alias("receipt"))
 
     def rate_files(self) -> DataFrame:
         """The downloaded exchange-rate files."""
         if downloads := self._downloads(FX_FILES):
             return read_fx_csv(self._spark, downloads)
-        return self._read(FX_FILES)
+        return self.read(FX_FILES)
 
     def responses(self) -> DataFrame:
         """Every delivery of an answer about one company."""
-        return self._read(RESPONSES)
+        return self.read(RESPONSES)
 
     def pages(self) -> DataFrame:
         """Every delivery of a page of search hits or feed changes."""
-        return self._read(API_PAGES)
+        return self.read(API_PAGES)
 
     def quotes(self) -> DataFrame:
         """The listed shares with their daily prices."""
-        return self._read(ISSUER_QUOTES)
+        return self.read(ISSUER_QUOTES)
 
     def verified_links(self) -> DataFrame:
         """The tickers whose company someone has checked by hand; null means that it has none."""
-        return self._read(VERIFIED_LINKS)
+        return self.read(VERIFIED_LINKS)
 
     def report_pages(self) -> DataFrame:
         """The text of each page of the filed annual reports."""
-        return self._read(REPORT_PAGES)
+        return self.read(REPORT_PAGES)
 
     def stream(self, table: Table) -> DataFrame:
         """The responses or pages as a stream that picks up new files as they land."""
@@ -164,9 +213,7 @@ class Landing:
         reader = self._spark.readStream.schema(table.schema).format(file_format)
         reader = reader.option("maxBytesPerTrigger", self._batch_bytes)
         # Spark only streams a single file when it is named by a pattern.
-        rows = reader.load((self._folder / f"{{{location.name}}}").path)
-        # Later batches may be of any size, so a stream is never dealt out to only some cores.
-        return rows.repartition(self._cores) if self._is_small(location.size()) else rows
+        return reader.load((self._folder / f"{{{location.name}}}").path)
 
     def _find(self, table: Table) -> tuple[str | None, Location]:
         if (parquet := self._folder / f"{table.name}.parquet").exists():
@@ -177,15 +224,3 @@ class Landing:
     def _downloads(self, table: Table) -> str | None:
         file_format, location = self._find(table)
         return location.path if file_format == "json" else None
-
-    def _read(self, table: Table) -> DataFrame:
-        file_format, location = self._find(table)
-        if file_format is None:
-            return empty_frame(self._spark, table.columns)
-        rows = self._spark.read.load(location.path, file_format, table.schema)
-        size = location.size()
-        tasks = min(self._cores, math.ceil(size / _LEAST_TASK_BYTES))
-        return rows.repartition(tasks) if tasks > 1 and self._is_small(size) else rows
-
-    def _is_small(self, size: int) -> bool:
-        return size < self._cores * _SPREAD_BELOW_BYTES

@@ -1,0 +1,32 @@
+"""Which landed input each job has dealt with.
+
+A receipt is a hash of what identifies a file, or all the files of a dump. Input that lands late or
+in parts thus gets a new receipt, whatever its date is.
+"""
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row
+
+from firmlake.store.location import Location
+
+
+class Receipts:
+    """A folder per job, with a file of receipts for each run that finished."""
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+
+    def unseen(self, job: str, inputs: DataFrame) -> list[Row]:
+        """The ``inputs``, a row per file or dump, whose ``receipt`` the job does not have yet."""
+        folder = self._folder / job
+        if folder.exists():
+            seen = folder.spark.read.text(folder.path).selectExpr("bigint(value) as receipt")
+            inputs = inputs.join(seen, "receipt", "left_anti")
+        return inputs.collect()
+
+    def add(self, job: str, inputs: Iterable[Row]) -> None:
+        """Record that the job is done with some inputs."""
+        if lines := "".join(f"{row.receipt}\n" for row in inputs):
+            (self._folder / job).add_file(uuid.uuid4().hex, lines)

@@ -14,19 +14,23 @@ from firmlake.store.cursors import Cursors
 from firmlake.store.journal import Journal
 from firmlake.store.location import Location
 from firmlake.store.outputs import Outputs
+from firmlake.store.receipts import Receipts
 from firmlake.store.versions import complete_versions, label_of, write_empty_version, write_version
 from firmlake.tables import RUNS, Table
 
 # A table is worth writing in full again once its patches have grown to this share of its size.
 _REWRITE_AT_SHARE = 0.1
+# The keys of a patch with more rows are too many to broadcast, so each read would shuffle the table.
+_LARGE_PATCH_ROWS = 1_000_000
 
 
 class Store:
-    """Tables, outputs, cursors and the run journal under one root folder.
+    """Tables, outputs, cursors, receipts and the run journal under one root folder.
 
     A table is its newest full version plus the patches written since. A merge writes only the keys
     that it changes, so a small batch costs little however large the table is. Once there are more
     than ``max_patches`` they are folded into one, or into the table if they have grown large.
+    A very large merge is written into the table at once.
 
     ``adopted`` gives the paths of existing Parquet tables to start from. They are read in place and
     never changed, and the columns that they lack are null.
@@ -44,6 +48,7 @@ class Store:
         self.root = Location(spark, root)
         self.outputs = Outputs(self.root / "outputs")
         self.cursors = Cursors(self.root / "cursors")
+        self.receipts = Receipts(self.root / "receipts")
         self.journal = Journal(self.root / "journal")
         self._adopted = adopted or {}
         self._max_patches = max_patches
@@ -67,6 +72,8 @@ class Store:
         if full is None:
             return empty_frame(self.spark, table.columns)
         rows = self.spark.read.schema(table.schema).parquet(full).selectExpr(*table.columns)
+        if full == self._adopted.get(table):
+            rows = table.derive(rows)
         return self._patched(table, rows, patches) if patches else rows
 
     def read_for(self, table: Table, companies: DataFrame) -> DataFrame:
@@ -75,7 +82,10 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace every row and return the new number. If the write fails, the old rows stay."""
-        rows = rows.select(*table.columns)
+        rows = table.derive(rows).select(*table.columns)
+        if table.dated_by:
+            # Otherwise every task would write a file for every date.
+            rows = rows.hint("rebalance", table.dated_by)
         options = {"format": "parquet", "partitionBy": table.dated_by}
         return write_version(self._folder(table), "full", rows, {}, **options)["rows"]
 
@@ -90,13 +100,15 @@ class Store:
         full, patches = self._versions(table)
         if full is None:
             return self.replace(table, rows)
-        patch = rows.selectExpr(*table.columns, "true as _is_row")
+        patch = table.derive(rows).selectExpr(*table.columns, "true as _is_row")
         if keys is not None:
             markers = keys.selectExpr(*table.key, "false as _is_row")
             patch = patch.unionByName(markers, allowMissingColumns=True)
         merged = {"merged": F.count_if("_is_row")}
         written = write_version(self._folder(table), "patch", patch, merged, format="parquet")
-        if len(patches) >= self._max_patches:
+        if written["rows"] > _LARGE_PATCH_ROWS:
+            self.compact(table)
+        elif len(patches) >= self._max_patches:
             self._fold_patches(table)
         return written["merged"]
 

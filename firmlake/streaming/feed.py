@@ -1,12 +1,10 @@
 """Streams over the pages of the change feed, which may land in any order and more than once."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.jobs.register import merge_changes
+from firmlake.jobs.register import apply_feed, feed_start, take_in_changes, take_in_lookups
 from firmlake.operators.feed import changes_after, explode_changes
 from firmlake.registers import COMPANIES, Register
 from firmlake.reports.register import daily_change_counts
@@ -21,10 +19,11 @@ def stream_change_counts(
 ) -> StreamingQuery:
     """Keep daily counts of changes by type in the table ``change_counts``.
 
-    No change may be dropped for being late, so there is no watermark: the state holds every change
-    seen, spread over the executors. Each batch writes only the counts that moved.
+    No change may be dropped for being late, so there is no watermark: the state holds every update
+    id seen, spread over the executors. Each batch writes only the counts that moved.
     """
-    changes = _thinned(explode_changes(landing.stream(API_PAGES))).distinct()
+    pages = _thinned(landing.stream(API_PAGES).where("endpoint = 'changes'"))
+    changes = explode_changes(pages).dropDuplicates(["update_id"])
 
     def merge_batch(counts: DataFrame) -> None:
         store.merge(CHANGE_COUNTS, counts)
@@ -32,19 +31,14 @@ def stream_change_counts(
     return start_stream(store, "change_counts", daily_change_counts(changes), merge_batch, interval)
 
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together.
+def _thinned(pages: DataFrame) -> DataFrame:
+    """Let each page through only once for each task that reads it, before it is parsed.
 
     Deduplication in a stream shuffles every row, so a page that is redelivered over and over would
     otherwise flood the few tasks that own its changes.
     """
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_per_batch, rows.schema)
+    keys = {"digest": F.md5("body"), "reader": F.spark_partition_id()}
+    return pages.select("endpoint", "body").withColumns(keys).dropDuplicates(list(keys))
 
 
 def stream_sync_register(
@@ -52,14 +46,15 @@ def stream_sync_register(
 ) -> StreamingQuery:
     """Apply the changes beyond the saved cursor to the register as they land.
 
-    The cursor is not moved, since a page from far back may still arrive. Instead each company's row
-    remembers its last change, and a late one applies only if it is that company's newest.
+    Each batch is a sync: it also takes in the lookups that have landed, and brings back the changes
+    that a dump has undone meanwhile.
     """
-    name = register.table.name
-    landed = explode_changes(landing.stream(API_PAGES), register)
-    changes = changes_after(landed, store.cursors.read(name))
+    landed = explode_changes(landing.stream(register.landed_pages), register)
+    changes = changes_after(landed, feed_start(store, register))
 
     def merge_batch(batch: DataFrame) -> None:
-        merge_changes(store, batch, landing.responses(), register)
+        take_in_changes(store, batch, register)
+        take_in_lookups(store, landing, register)
+        apply_feed(store, register)
 
-    return start_stream(store, f"sync_{name}", changes, merge_batch, interval)
+    return start_stream(store, f"sync_{register.table.name}", changes, merge_batch, interval)

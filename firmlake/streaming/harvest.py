@@ -12,6 +12,7 @@ from firmlake.jobs.harvest import merge_accounts
 from firmlake.jobs.roles import rebuild_role_history, replace_role_snapshots
 from firmlake.operators.fetch_status import advance_fetch_status, decisive_outcomes
 from firmlake.operators.outcomes import classify_responses
+from firmlake.operators.responses import answers
 from firmlake.operators.roles import role_history
 from firmlake.sources.landing import RESPONSES, Landing
 from firmlake.store.scratch import materialize
@@ -45,7 +46,7 @@ def stream_accounts_upsert(
     responses = landing.stream(RESPONSES).where(F.col("source") == "accounts")
 
     def merge_batch(batch: DataFrame) -> None:
-        merge_accounts(store, batch, _companies_in(batch))
+        merge_accounts(store, answers(batch, "accounts"), _companies_in(batch))
 
     return start_stream(store, "accounts", responses, merge_batch, interval)
 
@@ -91,7 +92,7 @@ def stream_role_history(
 
     def merge_batch(batch: DataFrame) -> None:
         companies = _companies_in(batch)
-        replace_role_snapshots(store, batch, companies)
+        replace_role_snapshots(store, answers(batch, "roles"), companies)
         if not store.is_written(ROLE_HISTORY):
             rebuild_role_history(store)
         else:

@@ -1,9 +1,12 @@
 """The tables of a store: their columns, keys and fixed contents."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from firmlake import documents
+from firmlake.functions.balance import flag_balance
 from firmlake.functions.json import column_types
 
 
@@ -14,6 +17,7 @@ class Table:
     A merge replaces all rows that share a ``key``. Unless the key is ``unique`` those are several,
     such as the roles of one company on one day. The key and ``required`` columns are never null.
     The files are partitioned by ``dated_by``, a date column of the key, if there is one.
+    ``derive`` fills the columns that follow from the others, in every row written or adopted.
     """
 
     name: str
@@ -22,6 +26,7 @@ class Table:
     required: tuple[str, ...] = ()
     unique: bool = True
     dated_by: str | None = None
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def schema(self) -> str:
@@ -30,9 +35,9 @@ class Table:
 
 
 # What a register row remembers of the dump and the feed changes that produced it.
+_LOOKUP = {"raw": "string", "fetched_at": "timestamp", "response_id": "bigint"}
 _PROVENANCE = {
-    "raw": "string",
-    "fetched_at": "timestamp",
+    **_LOOKUP,
     "dump_date": "date",
     "last_update_id": "bigint",
     "deleted": "boolean",
@@ -50,9 +55,26 @@ SUB_ENTITIES = Table(
     "sub_entities",
     {**column_types(documents.SUB_ENTITY), **_PROVENANCE},
     key=("org_id",),
-    required=("name",),
 )
 
+# All that a register needs of its feed: each company's latest change and newest usable lookup.
+ENTITY_CHANGES = Table("entity_changes", column_types(documents.CHANGE), key=("org_id",))
+SUB_ENTITY_CHANGES = Table("sub_entity_changes", ENTITY_CHANGES.columns, key=("org_id",))
+ENTITY_LOOKUPS = Table(
+    "entity_lookups", {**column_types(documents.ENTITY), **_LOOKUP}, key=("org_id",)
+)
+SUB_ENTITY_LOOKUPS = Table(
+    "sub_entity_lookups", {**column_types(documents.SUB_ENTITY), **_LOOKUP}, key=("org_id",)
+)
+
+# The companies that have filed accounts which are not harvested yet.
+ACCOUNTS_TO_FETCH = Table(
+    "accounts_to_fetch", {"org_id": "string", "year_after": "int"}, key=("org_id",)
+)
+
+# The responses that a harvest is done with.
+HANDLED_RESPONSES = Table("handled_responses", {"response_id": "bigint"}, key=("response_id",))
+
 SAMPLE = Table(
     "sample",
     {"org_id": "string", "stratum": "string", "rule": "string", "selected_at": "timestamp"},
@@ -87,9 +109,12 @@ ACCOUNTS = Table(
         "response_id": "bigint",
         "item_no": "int",
         "raw": "string",
+        "balance_gap": "double",
+        "balance_flag": "boolean",
     },
     key=("org_id", "fiscal_year", "accounts_type"),
     required=("fetched_at",),
+    derive=flag_balance,
 )
 
 ROLES = Table(
@@ -209,7 +234,7 @@ RUNS = Table(
 
 SOURCES = Table(
     "sources",
-    {"source": "string", "name": "string", "description": "string", "licence": "string"},
+    dict.fromkeys(("source", "name", "description", "licence", "url", "attribution"), "string"),
     key=("source",),
     required=("name", "description", "licence"),
 )
@@ -224,6 +249,12 @@ COUNTIES = Table(
 ALL_TABLES = (
     ENTITIES,
     SUB_ENTITIES,
+    ENTITY_CHANGES,
+    SUB_ENTITY_CHANGES,
+    ENTITY_LOOKUPS,
+    SUB_ENTITY_LOOKUPS,
+    ACCOUNTS_TO_FETCH,
+    HANDLED_RESPONSES,
     SAMPLE,
     FETCH_STATUS,
     ACCOUNTS,
@@ -248,14 +279,25 @@ SOURCE_TABLES = {
 # The sources that are fetched one company at a time.
 HARVESTED_SOURCES = ("accounts", "roles", "filing_years")
 
+# Where the data is published, and the attribution that must go with anything made from it.
+REGISTER_CREDIT = (
+    "https://data.brreg.no",
+    "Contains data under the Norwegian Licence for Open Government Data (NLOD), "
+    "made available by the Brønnøysund Register Centre.",
+)
+BANK_CREDIT = ("https://data.norges-bank.no", "Source: Norges Bank.")
+
 # The rows of the sources table.
-SOURCE_CATALOG = (
-    ("entities", "Company register", "Every registered company, from the nightly dump", "NLOD 2.0"),
-    ("sample", "Harvest sample", "The companies that are fetched one by one", "NLOD 2.0"),
-    ("accounts", "Annual accounts", "Key figures, accumulated year by year", "NLOD"),
-    ("roles", "Roles", "Boards, managers and auditors, as dated snapshots", "NLOD 2.0"),
-    ("filing_years", "Filed annual reports", "The years with a report in the archive", "NLOD"),
-    ("fx_rates", "Exchange rates", "Daily middle rates in NOK", "Free use with attribution"),
+SOURCE_CATALOG = tuple(
+    (*source, *(BANK_CREDIT if source[0] == FX_RATES.name else REGISTER_CREDIT))
+    for source in (
+        ("entities", "Company register", "Every company, from the nightly dump", "NLOD 2.0"),
+        ("sample", "Harvest sample", "The companies that are fetched one by one", "NLOD 2.0"),
+        ("accounts", "Annual accounts", "Key figures, accumulated year by year", "NLOD"),
+        ("roles", "Roles", "Boards, managers and auditors, as dated snapshots", "NLOD 2.0"),
+        ("filing_years", "Filed annual reports", "The years with a report in the archive", "NLOD"),
+        ("fx_rates", "Exchange rates", "Daily middle rates in NOK", "Free use with attribution"),
+    )
 )
 
 # Norway's official county numbers, which are the first two digits of a municipality number.

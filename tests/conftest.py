@@ -9,7 +9,14 @@ from hypothesis import HealthCheck, Phase, settings
 
 from firmlake.plans.dataset import STORED_FILES
 from firmlake.session import build_session
-from firmlake.sources.landing import API_PAGES, ENTITY_DUMP, FX_FILES, ISSUER_QUOTES, RESPONSES
+from firmlake.sources.landing import (
+    API_PAGES,
+    ENTITY_DUMP,
+    FX_FILES,
+    ISSUER_QUOTES,
+    RESPONSES,
+    Landing,
+)
 from firmlake.store.store import Store
 from tests.made_up import land
 
@@ -55,6 +62,12 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def landing(spark, tmp_path) -> Landing:
+    """The test's own folder as a landing folder."""
+    return Landing(spark, str(tmp_path))
+
+
 @pytest.fixture
 def spark_conf(spark):
     """A function that changes session settings until the end of the test."""

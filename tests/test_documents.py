@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from firmlake.operators.accounts import flag_balance, flatten_accounts, reconcile_accounts
+from firmlake.functions.balance import flag_balance
+from firmlake.operators.accounts import flatten_accounts, reconcile_accounts
 from firmlake.operators.entities import ENTITY_COLUMNS, dump_violations, flatten_entities
 from firmlake.operators.feed import read_change_feed
 from firmlake.operators.filings import filing_depth

@@ -8,7 +8,6 @@ import pytest
 from firmlake.config import SampleRule, Settings
 from firmlake.errors import JobError
 from firmlake.jobs import register, surveys
-from firmlake.jobs.common import loaded_dump_date
 from firmlake.jobs.harvest import close_harvest_runs, harvest
 from firmlake.jobs.loads import run_all_loads
 from firmlake.jobs.rates import load_fx_rates
@@ -25,6 +24,8 @@ from firmlake.sources.landing import (
     ISSUER_QUOTES,
     RESPONSES,
     ROLE_DUMP,
+    SUB_ENTITY_DUMP,
+    SUB_ENTITY_RESPONSES,
     VERIFIED_LINKS,
 )
 from firmlake.store.snapshot import Snapshot
@@ -53,6 +54,7 @@ from tests.made_up import (
     feed_page,
     figures,
     frame,
+    land,
     page,
     rate_file,
     records,
@@ -74,15 +76,16 @@ def logged(store, *columns: str) -> list[tuple]:
     return [row[1:] for row in values(store.runs(), "run_id", *columns)]
 
 
-def test_the_newest_sound_dump_replaces_the_register(spark, store):
+def test_the_newest_sound_dump_replaces_the_register(store, landing, tmp_path):
     fill(store, ENTITIES, [company("old")])
     dated = entity_doc("2", registreringsdatoEnhetsregisteret="2001-02-03", antallAnsatte="many")
     dumps = dump(18, entity_doc("1")) + dump(19, dated, entity_doc("3"))
     dumps += dump(20, entity_doc("4"), entity_doc("4"))
-    register.load_register(store, frame(spark, ENTITY_DUMP, dumps), NOW)
+    land(tmp_path, ENTITY_DUMP, dumps)
+    register.load_register(store, landing, NOW)
     first, second = records(store.read(ENTITIES).orderBy("org_id"))
     assert (json.loads(first["raw"]), first["fetched_at"], second["org_id"]) == (dated, NOW, "3")
-    assert loaded_dump_date(store, ENTITIES) == date(2026, 8, 19)
+    assert register.loaded_dump_date(store) == date(2026, 8, 19)
     assert logged(store, "status", "rows_written", "error_count", "max_date") == [
         ("ok", 1, 0, None),
         ("ok", 2, 0, date(2001, 2, 3)),
@@ -90,13 +93,14 @@ def test_the_newest_sound_dump_replaces_the_register(spark, store):
     ]
 
 
-def test_rejected_dumps_leave_the_register_alone(spark, store):
+def test_rejected_dumps_leave_the_register_alone(store, landing, tmp_path):
     fill(store, ENTITIES, [company("old")])
-    register.load_register(store, frame(spark, ENTITY_DUMP, dump(20, entity_doc("1"), {})), NOW)
+    land(tmp_path, ENTITY_DUMP, dump(20, entity_doc("1"), {}))
+    register.load_register(store, landing, NOW)
     assert values(store.read(ENTITIES), "org_id", "dump_date") == [("old", None)]
 
 
-def test_a_sync_deletes_revives_and_continues_from_its_cursor(spark, store):
+def test_a_sync_deletes_revives_and_continues_from_its_cursor(store, landing, tmp_path):
     fill(store, ENTITIES, [company(org_id, employees=5) for org_id in "1234"])
     store.cursors.advance("entities", 10)
     lookups = [response("entities", org_id, entity_doc(org_id, "NY")) for org_id in "145"]
@@ -107,11 +111,11 @@ def test_a_sync_deletes_revives_and_continues_from_its_cursor(spark, store):
     ]
     pages = [feed_page(change(10, "4"), change(11, "1"), change(12, "5", "Ny"), change(13, "6"))]
     pages += [feed_page(change(14, "2", "Sletting"), change(15, "3", "Sletting"), change(16, None))]
+    land(tmp_path, API_PAGES, pages)
+    land(tmp_path, RESPONSES, lookups)
 
     def sync() -> list[tuple]:
-        register.sync_register(
-            store, frame(spark, API_PAGES, pages), frame(spark, RESPONSES, lookups)
-        )
+        register.sync_register(store, landing)
         columns = ("org_id", "name", "employees", "last_update_id", "deleted_on")
         return values(store.read(ENTITIES), *columns)
 
@@ -124,24 +128,25 @@ def test_a_sync_deletes_revives_and_continues_from_its_cursor(spark, store):
     ]
     assert sync() == sync() == expected
     assert store.cursors.read("entities") == 16
-    pages.append(feed_page(change(17, "3")))
+    land(tmp_path, API_PAGES, [feed_page(change(17, "3"))])
     assert sync()[2] == ("3", "PRØVE AS", 5, 17, None)
     assert logged(store, "rows_written") == [(4,), (0,), (1,)]
     assert values(Snapshot.of(store).entities, "org_id") == ["1", "3", "4", "5"]
 
 
-def test_a_lookup_is_due_until_one_follows_the_latest_change(spark, store):
+def test_a_lookup_is_due_until_one_follows_the_latest_change(store, landing, tmp_path):
     store.cursors.advance("entities", 1)
     noon = "2026-08-21T12:00:00Z"
     names = ["synced", "never", "stale", "fresh", "failed", "deleted", None]
     changes = [change(number, name, time=noon) for number, name in enumerate(names, 1)]
-    pages = frame(spark, API_PAGES, [feed_page(*changes, change(9, "deleted", "Sletting"))])
+    land(tmp_path, API_PAGES, [feed_page(*changes, change(9, "deleted", "Sletting"))])
     lookups = [
         response("entities", "stale", entity_doc("stale"), at(-1)),
         response("entities", "fresh", entity_doc("fresh"), at(1)),
         response("entities", "failed", when=at(1), code=503),
     ]
-    due = register.publish_lookups_due(store, pages, frame(spark, RESPONSES, lookups))
+    land(tmp_path, RESPONSES, lookups)
+    due = register.publish_lookups_due(store, landing)
     assert values(due, "org_id", "last_lookup_at") == [
         ("failed", None),
         ("never", None),
@@ -149,30 +154,34 @@ def test_a_lookup_is_due_until_one_follows_the_latest_change(spark, store):
     ]
 
 
-def test_an_extract_of_changes_continues_where_the_last_ended(spark, store):
-    pages = frame(spark, API_PAGES, [feed_page(change(1, "1"), change(5, None))])
-    first, second = (register.extract_new_changes(store, pages, "partner") for _ in range(2))
+def test_an_extract_of_changes_continues_where_the_last_ended(store, landing, tmp_path):
+    land(tmp_path, API_PAGES, [feed_page(change(1, "1"), change(5, None))])
+    first, second = (register.extract_new_changes(store, landing, "partner") for _ in range(2))
     assert values(first, "update_id", "next_cursor") == [(1, 5), (5, 5)]
     assert second.isEmpty()
     assert store.cursors.read("partner") == 5
 
 
-def test_workplaces_follow_their_own_feed_and_link_to_their_company(spark, store):
+def test_workplaces_follow_their_own_feed_and_link_to_their_company(store, landing, tmp_path):
     fill(store, ENTITIES, [company("1", "MOR AS")])
     docs = [entity_doc(number, overordnetEnhet=number[0]) for number in ("11", "12", "21", "13")]
-    items = [change(1, "12", "Sletting"), change(2, "13", "Ny")]
-    pages = [page("sub_entity_changes", {"_embedded": {"oppdaterteUnderenheter": items}})]
-    linked = register.load_sub_entities(
-        store,
-        frame(spark, ENTITY_DUMP, dump(20, *docs[:3])),
-        frame(spark, API_PAGES, [*pages, feed_page(change(3, "11", "Sletting"))]),
-        frame(spark, RESPONSES, [response("sub_entities", "13", docs[3])]),
-        NOW,
-    )
-    assert values(linked, "org_id", "parent_name") == [
-        ("11", "MOR AS"),
-        ("13", "MOR AS"),
-        ("21", None),
+    before, after = "2026-08-19T23:59:59Z", "2026-08-20T00:00:00Z"
+    items = [change(0, "21", "Sletting", before), change(1, "12", "Sletting", after)]
+    items.append(change(2, "13", "Ny", after))
+    landed = [
+        page("changes", {"_embedded": {"oppdaterteUnderenheter": items}}),
+        response(None, "13", docs[3], endpoint="lookup"),
+        response(None, "12", entity_doc("12"), at(days=-5), endpoint="lookup"),
+    ]
+    land(tmp_path, SUB_ENTITY_DUMP, dump(20, *docs[:3]))
+    land(tmp_path, SUB_ENTITY_RESPONSES, landed)
+    land(tmp_path, API_PAGES, [feed_page(change(3, "11", "Sletting", after))])
+    linked = register.load_sub_entities(store, landing, NOW)
+    assert values(linked, "org_id", "parent_name", "deleted") == [
+        ("11", "MOR AS", False),
+        ("12", "MOR AS", True),
+        ("13", "MOR AS", False),
+        ("21", None, False),
     ]
     assert (store.cursors.read("sub_entities"), store.cursors.read("entities")) == (2, None)
 
@@ -260,7 +269,7 @@ def test_a_roles_answer_replaces_only_its_own_day(spark, store):
     assert raw == [("1", landed[0]["body"]), ("2", landed[2]["body"])]
 
 
-def test_role_dumps_are_snapshots_that_later_fetches_overrule(spark, store):
+def test_role_dumps_are_snapshots_that_later_fetches_overrule(store, landing, tmp_path):
     def listed(org_id: str, *seats: str) -> dict:
         return {"organisasjonsnummer": org_id, **board(*seats)}
 
@@ -268,8 +277,9 @@ def test_role_dumps_are_snapshots_that_later_fetches_overrule(spark, store):
     fill(store, ROLES, [role("2", second, "Fetched")])
     dumps = dump(19, listed("1", "Eva", "Per"), listed("1", "Eva", "Per"), listed("3", "Liv"))
     dumps += dump(20, listed("1", "Eva"), listed("2", "Dumped"), board("Nobody's"), '{"cut')
-    for _ in range(2):
-        load_role_dumps(store, frame(spark, ROLE_DUMP, dumps))
+    land(tmp_path, ROLE_DUMP, dumps)
+    for reload in (False, False, True):
+        load_role_dumps(store, landing, reload)
         assert values(store.read(ROLES), "org_id", "snapshot_date", "person_name") == [
             ("1", first, "Eva Dikt"),
             ("1", first, "Per Dikt"),
@@ -278,7 +288,6 @@ def test_role_dumps_are_snapshots_that_later_fetches_overrule(spark, store):
             ("3", first, "Liv Dikt"),
         ]
     assert logged(store, "rows_written", "error_count", "max_date") == [(4, 2, second)] * 2
-    assert loaded_dump_date(store, ROLES) == first
 
 
 def test_a_shorter_year_list_removes_years_but_an_empty_one_does_not(spark, store):

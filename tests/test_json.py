@@ -7,8 +7,11 @@ import pytest
 
 from firmlake import documents
 from firmlake.functions.json import document_schema, parse_json
-from firmlake.operators.roles import roles_body_schema
-from tests.made_up import board, entity_doc, frame, statement, values
+from firmlake.operators.entities import flatten_entities
+from firmlake.operators.profiling import json_key_paths, json_path_coverage
+from firmlake.operators.roles import flatten_roles, roles_body_schema
+from firmlake.sources.landing import RESPONSES
+from tests.made_up import board, entity_doc, frame, response, statement, values
 
 NOISE = [*'{}[]",:\\ \n\t0-.e\0', "null", "tru", "NaN", "1e999", "\\u12", "//", "{}", "[]", '""']
 
@@ -47,3 +50,40 @@ def test_text_is_readable_exactly_when_it_is_json(spark, document, schema):
     assert len(verdicts) == len(texts)
     assert [text for text, readable in verdicts if readable != is_json(text)] == []
     assert 50 < sum(readable for _, readable in verdicts) < len(texts)
+
+
+DEEP = "[" * 30_000 + '{"leaf":"]"}' + "]" * 30_000
+EXTREMES = [
+    f'"antallAnsatte": {"7" * 5000}',
+    f'"other": 0.{"7" * 1001}',
+    f'"{"k" * 50_001}" : 1',
+    f'"other": {DEEP}',
+]
+
+
+def test_values_beyond_the_parsers_limits_cost_no_other_column(spark):
+    docs = [f'{{{extreme}, "navn": "Å [1]"}}' for extreme in EXTREMES]
+    rows = frame(spark, "doc string", zip(docs + [doc[:-1] for doc in docs]))
+    found = values(flatten_entities(rows), "is_object", "name", "employees")
+    assert found == [(False, None, None)] * 4 + [(True, "Å [1]", None)] * 4
+
+
+def test_a_number_in_a_text_column_keeps_its_digits(spark):
+    numbers = ["-0", "10.000", "1" * 40, "1" * 2000, "68.100"]
+    docs = [f'{{"navn": "\\"kode\\": 1.0", "naeringskode1": {{"kode" : {n}}}}}' for n in numbers]
+    found = values(flatten_entities(frame(spark, "doc string", zip(docs))), "industry_code", "name")
+    assert found == [(number, '"kode": 1.0') for number in numbers]
+
+
+def test_paths_are_found_in_any_valid_document(spark):
+    docs = ['{"a\\ud800":1}', f'{{"n":{"7" * 5000}}}', f'{{"d":{DEEP},"e":[]}}', f"[{DEEP},]"]
+    rows = frame(spark, "kind string, doc string", [("any", doc) for doc in docs])
+    paths = ["a\ufffd", "d" + "[]" * 30_000 + ".leaf", "e[]", "n"]
+    assert values(json_key_paths(rows), "path") == paths
+    assert values(json_path_coverage(rows), "path", "share") == [(path, 1 / 3) for path in paths]
+
+
+def test_unfit_lines_of_a_holders_name_are_left_out(spark):
+    seats = [{"enhet": {"navn": lines}} for lines in (["A", {"x": 1}, None, True, 7], [False])]
+    answers = frame(spark, RESPONSES, [response("roles", "1", board(*seats))])
+    assert values(flatten_roles(answers), "holder_name") == [None, "A 7"]

@@ -1,14 +1,22 @@
 """Reading figures from report pages. The pages and their OCR errors are made up for the tests."""
 
+import json
+
 from firmlake.jobs.report_text import extend_accounts_from_reports
 from firmlake.operators.report_text import extract_report_figures
+from firmlake.reports.filings import audit_report_figures
 from firmlake.sources.landing import REPORT_PAGES
 from firmlake.tables import ACCOUNTS
-from tests.made_up import NOW, figures, frame, values
+from tests.made_up import NOW, at, figures, frame, values
+
+
+def report_page(org_id: str, year: int, *lines: str, title: str = "Balanse", **more) -> dict:
+    page = {"org_id": org_id, "fiscal_year": year, "page_no": 0, "fetched_at": NOW}
+    return {**page, "text": "\r\n".join([title, *lines]), **more}
 
 
-def report_page(org_id: str, year: int, *lines: str, page_no: int = 0) -> tuple:
-    return org_id, year, page_no, NOW, "\r\n".join(lines)
+def read(spark, pages: list[dict], *columns: str) -> list:
+    return values(extract_report_figures(frame(spark, REPORT_PAGES, pages)), *columns)
 
 
 def test_amounts_are_read_in_their_usual_spellings(spark):
@@ -45,17 +53,17 @@ def test_misread_captions_match_but_similar_ones_do_not(spark):
     lines = ["Sum driftskostnader  1", "Sum egenkapital og gjeld  2", "Sum kortsiktig gjeld  3"]
     lines += [
         "Surn driftsinntckter  4  10",
-        "SUM EGENKAPITAL  20",
-        "Sum gjeid  30",
+        "SUM EGENKAPITAL  200",
+        "Sum gjeid  300",
         "Sum eiendeler",
     ]
     pages = [
         report_page("1", 2015, "Note  2015", *lines),
         report_page("1", 2015, "Sum eiendeler  99", page_no=1),
-        ("2", 2015, 0, NOW, None),
+        report_page("2", 2015, text=None),
     ]
     found = extract_report_figures(frame(spark, REPORT_PAGES, pages))
-    assert values(found, "revenue", "equity", "liabilities", "assets") == [(10.0, 20.0, 30.0, None)]
+    assert values(found, "revenue", "equity", "liabilities", "assets") == [(10.0, 200.0, 300.0, None)]
 
 
 def test_the_comparison_column_fills_only_what_is_missing(spark):
@@ -81,3 +89,60 @@ def test_only_missing_years_that_add_up_enter_the_history(spark, store):
     pages = frame(spark, REPORT_PAGES, [report_page("1", 2016, "2016  2015  2014  2013", *lines)])
     assert extend_accounts_from_reports(store, pages).count() == 4
     assert values(store.read(ACCOUNTS), "fiscal_year", "assets") == [(2015, 50.0), (2016, 61.0)]
+
+
+def test_group_pages_are_told_from_the_companys_own(spark):
+    pages = [
+        report_page("1", 2023, "2023", "Sum eiendeler  900", title="KONSEMBA1ANSE"),
+        report_page("1", 2023, "2023", "Sum eiendeler  9", page_no=1),
+        report_page("1", 2023, "2023", "Sum gjeld  5", title="Note 4", page_no=2),
+    ]
+    found = read(spark, pages, "accounts_type", "assets", "liabilities")
+    assert found == [("KONSERN", 900.0, None), ("SELSKAP", 9.0, None)]
+
+
+def test_headings_units_and_ambiguous_lines(spark):
+    cases = {
+        ("Note  2023  2022", "7  500"): [],
+        ("2023  2022", "7  500  400"): [],
+        ("2023  2028", "500  400"): [],
+        ("Beløp i: XYZ  2023  2022", "500  400"): [],
+        ("Note  2023  2022", "7  5  -"): [(2022, "NOK", 0.0), (2023, "NOK", 5.0)],
+        ("Beløp i: USD  Note  2023", "700"): [(2023, "USD", 700.0)],
+        ("Note  31.12.2022  31.12.2O23", "100  2"): [(2022, "NOK", 100.0), (2023, "NOK", 2.0)],
+        ("BELØP I MILL NOK\n2023", "1,1"): [(2023, "NOK", 1_100_000.0)],
+    }
+    pages = [
+        report_page(str(number), 2023, heading, f"Sum driftsinntekter  {cells}")
+        for number, (heading, cells) in enumerate(cases)
+    ]
+    expected = [(str(number), *row) for number, rows in enumerate(cases.values()) for row in rows]
+    assert read(spark, pages, "org_id", "fiscal_year", "currency", "revenue") == expected
+
+
+def test_the_newest_reading_of_a_page_counts_and_barren_pages_are_logged(spark, store):
+    pages = [
+        report_page("1", 2023, "2023", f"Sum gjeld  {debt}", fetched_at=at(hour), page_id=page_id)
+        for debt, hour, page_id in ((1, 0, 9), (2, 1, 5), (3, 1, 4))
+    ]
+    pages += [report_page("1", 2023, "Prose", page_no=1)] * 2
+    found = extend_accounts_from_reports(store, frame(spark, REPORT_PAGES, pages))
+    assert values(found, "liabilities") == [2.0]
+    assert json.loads(store.runs().first().details)["pages_without_figures"] == 1
+
+
+def test_the_audit_counts_gains_and_agreement(spark):
+    pages = [report_page(org_id, 2023, "2023", "Sum gjeld  1001") for org_id in "12345"]
+    pages = frame(spark, REPORT_PAGES, [*pages, report_page("5", 2023, page_no=1, scanned=True)])
+    stored = [
+        figures("1", 2023, liabilities=1000.0, currency="nok"),
+        figures("2", 2023, liabilities=999.0),
+        figures("3", 2023, liabilities=1001.0, currency="USD"),
+        figures("4", 2023),
+    ]
+    audit = audit_report_figures(extract_report_figures(pages), pages, frame(spark, ACCOUNTS, stored))
+    found = {row[:2]: row[2:] for row in values(audit)}
+    assert len(found) == 28
+    assert found[False, "liabilities"] == (4, 4, 1, 2, 1, 0.5)
+    assert found[True, "liabilities"] == (1, 1, 1, 0, 0, None)
+    assert found[True, "assets"] == (1, 0, 0, 0, 0, None)

@@ -11,8 +11,10 @@ from firmlake.operators.frames import count_by, empty_frame
 from firmlake.operators.joins import join_summary
 from firmlake.operators.roles import newest_roles, role_history
 from firmlake.plans import named_queries
+from firmlake.sources.landing import API_PAGES
+from firmlake.streaming.feed import stream_change_counts
 from firmlake.tables import ENTITIES, FETCH_STATUS, ROLES
-from tests.made_up import frame, role, status
+from tests.made_up import change, feed_page, frame, land, role, status
 
 QUERIES = named_queries()
 ROWS = 60_000
@@ -123,3 +125,28 @@ def test_groups_are_cut_down_before_they_are_shuffled(plan_of):
 )
 def test_no_join_compares_all_pairs(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(name))
+
+
+def test_small_input_is_not_shuffled_either(plan_of):
+    assert "Exchange" not in plan_of("flatten_entities")
+
+
+def test_only_sampled_bodies_are_aggregated(plan_of):
+    plan = plan_of("roles_hit_rate")
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
+def test_the_change_counts_stay_inside_the_jvm(store, landing, tmp_path, capsys):
+    land(tmp_path, API_PAGES, [feed_page(change(1, "1"))])
+    query = stream_change_counts(store, landing)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"StreamingDeduplicate \[update_id#\d+L\]", plan)
+    assert not re.search("Python|Arrow", plan)
+
+
+def test_a_dated_table_has_a_file_per_date_however_many_tasks_write(spark, store):
+    days = spark.range(240, numPartitions=8).selectExpr("date_add('2026-01-01', int(id % 6))")
+    store.replace(ROLES, as_roles(days.toDF("snapshot_date")))
+    assert len(store.read(ROLES).inputFiles()) == 6

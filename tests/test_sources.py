@@ -8,17 +8,28 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
 from firmlake.errors import JobError
 from firmlake.jobs.register import load_register
+from firmlake.jobs.roles import load_role_dumps
 from firmlake.operators.entities import flatten_entities
 from firmlake.operators.rates import daily_rates, parse_rate_files
 from firmlake.operators.search import unwrap_search_pages
 from firmlake.sources.dumps import read_json_dump
 from firmlake.sources.landing import API_PAGES, FX_FILES, Landing
-from firmlake.tables import ENTITIES
-from tests.made_up import NOW, at, entity_doc, frame, page, rate_file, response, search_page, values
+from firmlake.tables import ENTITIES, ROLES
+from tests.made_up import (
+    NOW,
+    at,
+    board,
+    entity_doc,
+    frame,
+    page,
+    rate_file,
+    response,
+    search_page,
+    values,
+)
 
 DOCS = [entity_doc(str(n), name=f'{{"Å{n}"}}, ]\n\\', extra=[{}, {"deep": [n]}]) for n in range(40)]
 AS_LINES = "\r\n\n".join(map(json.dumps, DOCS))
@@ -58,13 +69,13 @@ def test_a_broken_array_always_shows_as_an_unreadable_document(spark, tmp_path):
     for day, text in enumerate(broken, 1):
         write_file(tmp_path, f"2026-08-0{day}.json.gz", text)
     unreadable = flatten_entities(read_json_dump(spark, str(tmp_path))).where("not is_object")
-    assert [day.day for day in values(unreadable, "dump_date")] == list(range(1, len(broken) + 1))
+    assert {day.day for day in values(unreadable, "dump_date")} == set(range(1, len(broken) + 1))
 
 
 def test_dumps_that_are_loaded_already_are_not_opened(spark, tmp_path):
     write_file(tmp_path, "entity_dump/2026-08-02.json.gz", json.dumps(DOCS))
     (tmp_path / "entity_dump/2026-08-01.json.gz").write_bytes(b"not even gzip")
-    assert Landing(spark, str(tmp_path)).dumps(after=date(2026, 8, 1)).count() == len(DOCS)
+    assert Landing(spark, str(tmp_path)).dumps(dates=[date(2026, 8, 2)]).count() == len(DOCS)
 
 
 def test_a_download_that_was_cut_off_rejects_only_its_own_dump(spark, store, tmp_path):
@@ -74,16 +85,65 @@ def test_a_download_that_was_cut_off_rejects_only_its_own_dump(spark, store, tmp
     cut_off = {"2026-08-01.json.gz": json.dumps(DOCS), "2026-08-03/rest.jsonl.gz": AS_LINES}
     for name, text in cut_off.items():
         (folder / name).write_bytes(gzip.compress(text.encode())[:-20])
-    load_register(store, Landing(spark, str(folder.parent)).dumps(), NOW)
+    load_register(store, Landing(spark, str(folder.parent)), NOW)
     assert store.read(ENTITIES).count() == len(DOCS)
     runs = values(store.runs(), "run_id", "status")
     assert [status for _, status in runs] == ["failed", "ok", "failed"]
 
 
-def test_a_dump_file_needs_a_date(spark, tmp_path):
+def test_a_file_without_a_date_takes_the_given_one_or_that_of_its_download(spark, tmp_path):
     write_file(tmp_path, "latest.jsonl", AS_LINES)
-    with pytest.raises(PySparkException, match="no dump date"):
-        read_json_dump(spark, str(tmp_path)).collect()
+    os.utime(tmp_path / "latest.jsonl", (at(11.5).timestamp(),) * 2)
+    for given, expected in ((None, NOW.date()), (date(2026, 1, 2), date(2026, 1, 2))):
+        assert read_json_dump(spark, str(tmp_path), undated=given).first().dump_date == expected
+
+
+def test_plain_files_are_split_wherever_a_brace_happens_to_be(spark, spark_conf, tmp_path):
+    spark_conf({"spark.sql.files.maxPartitionBytes": 997})
+    write_file(tmp_path, "2026-08-01/array.json", json.dumps(DOCS))
+    write_file(tmp_path, "2026-08-01/lines.json", AS_LINES)
+    found = values(read_json_dump(spark, str(tmp_path)), "doc")
+    assert found == sorted(map(json.dumps, DOCS * 2))
+
+
+def test_no_document_is_too_large_or_too_deep_for_an_array(spark, tmp_path):
+    large = json.dumps(entity_doc("large", extra=[{"note": "x" * 2**14}] * 4200))
+    docs = [large, '{"deep":' + "[" * 20_000 + "]" * 20_000 + "}", '{"n":' + "7" * 5000 + "}"]
+    write_file(tmp_path, "2026-08-01.json.gz", f"[{','.join(docs)}]")
+    assert values(read_json_dump(spark, str(tmp_path)), "doc") == sorted(docs)
+
+
+def test_a_dump_that_lands_in_parts_ends_up_whole(store, landing, tmp_path):
+    parts = {"2026-08-20/a": DOCS[:15], "2026-08-20/b": DOCS[15:], "2026-08-19/late": DOCS[:1]}
+    sizes = []
+    for name, docs in parts.items():
+        write_file(tmp_path, f"entity_dump/{name}.jsonl", "\n".join(map(json.dumps, docs)))
+        for _ in range(2):
+            load_register(store, landing, NOW)
+        sizes.append(store.read(ENTITIES).count())
+    assert sizes == [15, 40, 40]
+    assert [rows for _, rows in values(store.runs(), "run_id", "rows_written")] == [15, 40, 1]
+
+
+def test_a_role_dump_that_lands_late_is_stored(store, landing, tmp_path):
+    for day in ("2026-08-20", "2026-08-19"):
+        doc = {"organisasjonsnummer": "1", **board("Eva")}
+        write_file(tmp_path, f"role_dump/{day}.jsonl", json.dumps(doc))
+        load_role_dumps(store, landing)
+    assert values(store.read(ROLES), "snapshot_date") == [date(2026, 8, 19), date(2026, 8, 20)]
+
+
+def test_no_dump_logs_no_run_and_a_failed_unpacking_does(store, landing, tmp_path, monkeypatch):
+    def fail(*args):
+        raise OSError("disk full")
+
+    load_register(store, landing, NOW)
+    assert store.runs().isEmpty()
+    write_file(tmp_path, "entity_dump/2026-08-20.jsonl", AS_LINES)
+    monkeypatch.setattr("firmlake.sources.dumps.materialize", fail)
+    with pytest.raises(OSError, match="disk full"):
+        load_register(store, landing, NOW)
+    assert values(store.runs(), "status") == ["failed"]
 
 
 def test_records_may_land_as_json_lines_or_not_at_all(spark, tmp_path):

@@ -13,22 +13,23 @@ from firmlake.errors import JobError
 from firmlake.jobs.common import side_by_side
 from firmlake.jobs.exports import export_table
 from firmlake.jobs.loads import check_store, init_store
-from firmlake.operators.merge import insert_missing, upsert
+from firmlake.operators.merge import insert_missing, winning_rows
 from firmlake.store.journal import RunResult
 from firmlake.store.scratch import materialize, scratch_scope
 from firmlake.store.store import Store
-from firmlake.tables import ALL_TABLES, COUNTIES, ROLES, SAMPLE, SOURCES
+from firmlake.tables import ALL_TABLES, COUNTIES, ROLES, SAMPLE, SOURCES, Table
 from tests.made_up import frame, land, records, role, sampled, values
 
 
-def test_upsert_keeps_the_latest_of_each_key_and_can_be_repeated(spark):
-    schema = "key string, version int, value string"
-    current = frame(spark, schema, [("kept", 1, "a"), ("newer", 5, "a"), ("tie", 2, "a")])
+def test_upsert_keeps_the_latest_of_each_key_and_can_be_repeated(spark, store):
+    table = Table("values", {"key": "string", "version": "int", "value": "string"}, key=("key",))
+    store.replace(table, frame(spark, table, [("kept", 1, "a"), ("newer", 5, "a"), ("tie", 2, "a")]))
     incoming = [("newer", 4, "b"), ("tie", 2, None), ("new", 1, "b"), ("new", 2, "c")]
     expected = [("kept", 1, "a"), ("new", 2, "c"), ("newer", 5, "a"), ("tie", 2, None)]
     for _ in range(2):
-        current = upsert(current, frame(spark, schema, incoming), ["key"], ["version"])
-        assert values(current) == expected
+        rows = frame(spark, table, incoming)
+        store.merge(table, winning_rows(store.read(table), rows, table.key, ["version"]))
+        assert values(store.read(table)) == expected
 
 
 def test_the_first_writer_wins_an_insert(spark):
