@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.expressions import gram_hashes, let, plain_words
+from firmlake.functions.expressions import let
+from firmlake.llm.expressions import gram_hashes, plain_words
 from firmlake.llm.staging import look_up, texts_of, workspace
 from firmlake.store.scratch import materialize
 

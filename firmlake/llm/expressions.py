@@ -1,42 +1,8 @@
-"""Spark SQL expressions over arrays, for the operators that stay inside the JVM.
-
-They are composed as text, which reaches the JVM in one call however deeply the lambdas nest.
-"""
+"""Spark SQL expressions over words, for the operators that stay inside the JVM."""
 
 from collections.abc import Sequence
 
-
-def quoted(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def let(body: str, /, **values: str) -> str:
-    """``body`` with named values, each computed once even if a loop uses it.
-
-    A value may refer to those named before it.
-    """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
-def indexes(count: str) -> str:
-    """The numbers from 0 up to but not including ``count``."""
-    return f"if({count} > 0, sequence(0, {count} - 1), array())"
-
-
-def running(values: str, combined: str) -> str:
-    """Each value combined with all before it, by an associative expression in ``a`` and ``b``.
-
-    Appending to an array copies it, so this doubles the reach of all elements in log n sweeps.
-    """
-    step = f"if(i < shiftleft(1, sweep), b, {let(combined, a='so_far[i - shiftleft(1, sweep)]')})"
-    sweeps = indexes("int(ceil(log2(size(terms))))")
-    return let(
-        f"aggregate({sweeps}, terms, (so_far, sweep) -> transform(so_far, (b, i) -> {step}))",
-        terms=values,
-    )
+from firmlake.functions.expressions import indexes, let
 
 
 def plain_words(text: str) -> str:

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.expressions import gram_hashes, indexes, let, plain_words, running
+from firmlake.functions.expressions import indexes, let, running
+from firmlake.llm.expressions import gram_hashes, plain_words
 from firmlake.llm.license_texts import TEMPLATES, Template
 from firmlake.llm.staging import look_up, texts_of
 from firmlake.operators.frames import literal_frame
