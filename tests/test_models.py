@@ -88,3 +88,11 @@ def test_companies_without_any_figure_are_still_predicted(spark):
     assert all(
         0 < guess < 3 for guess in values(estimate_employees(entities, accounts), "estimate")
     )
+
+
+def test_every_currency_counts_however_many_there_are(spark):
+    cases = [(f"{n}-{i}-9", f"C{n}", 100 if n % 2 else 1) for n in range(30) for i in range(20)]
+    entities = frame(spark, ENTITIES, [company(org_id, employees=n) for org_id, _, n in cases])
+    sheets = [figures(org_id, currency=currency, revenue=1e6) for org_id, currency, _ in cases]
+    estimates = estimate_employees(entities, frame(spark, ACCOUNTS, sheets))
+    assert all(0.5 < guess / n < 2 for n, guess in values(estimates, "employees", "estimate"))
