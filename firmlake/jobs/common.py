@@ -1,4 +1,4 @@
-"""What several jobs need: a table's date span, input that is new, and running writes side by side."""
+"""What several jobs need: a table's date span, new input, and running writes side by side."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor

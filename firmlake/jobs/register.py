@@ -1,8 +1,8 @@
 """Loading a register from full dumps, and keeping it current from its change feed.
 
 Feed pages and lookups are read once, into two tables that hold the latest of each per company. A
-sync writes the rows that do not reflect these yet. It thus makes no difference in which order dumps,
-pages and lookups land, or where a job was stopped.
+sync writes the rows that do not reflect these yet. It thus makes no difference in which order
+dumps, pages and lookups land, or where a job was stopped.
 """
 
 from collections.abc import Iterable

@@ -17,7 +17,9 @@ from firmlake.store.scratch import materialize, materialize_measured
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, chunk_edges: int = 2_000_000, edge_count: int | None = None
+) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) the id of its ``component``.
 
     The id is that of an arbitrary member. Each pass orders the nodes by a new hash, merges the
@@ -27,17 +29,19 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     Components at Scale via Local Contractions", 2018).
 
     A task merges ``chunk_edges`` edges at a time, and a hub's edges are split over many tasks.
+    The fuller the chunks, the fewer the passes, so give the ``edge_count`` if it is known.
     """
     levels: list[DataFrame] = []
     while True:
         memberships, counts = materialize_measured(
-            _cluster_memberships(edges, len(levels), chunk_edges),
+            _cluster_memberships(edges, len(levels), chunk_edges, edge_count),
             overlaps=F.expr("count_if(cluster <> component)"),
         )
         levels.append(memberships.where("cluster = component").select("node", "component"))
         if counts["overlaps"] == 0:
             break
         edges = memberships.where("cluster <> component").selectExpr("cluster a", "component b")
+        edge_count = counts["overlaps"]
 
     components = levels.pop()
     for level in reversed(levels):
@@ -46,12 +50,15 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     return materialize(components) if levels else components
 
 
-def _cluster_memberships(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+def _cluster_memberships(
+    edges: DataFrame, seed: int, chunk_edges: int, edge_count: int | None
+) -> DataFrame:
     """Each ``node`` with each ``cluster`` that it is in, and the first such as ``component``."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    dealt = ranked.withColumn("later_end", F.greatest("a_rank", "b_rank"))
+    dealt = dealt.hint("rebalance", "later_end")
     memberships = (
-        ranked.withColumn("later_end", F.greatest("a_rank", "b_rank"))
-        .hint("rebalance", "later_end")
+        (dealt if edge_count is None else dealt.coalesce(edge_count // chunk_edges + 1))
         # A total order, so that a task that is run again cuts the very same chunks.
         .sortWithinPartitions("later_end", "a_rank", "b_rank")
         .mapInArrow(partial(_clusters, chunk_edges), "node string, cluster string")

@@ -182,7 +182,9 @@ def workplace_employment(workplaces: DataFrame, entities: DataFrame) -> DataFram
     per_company = (
         with_county(workplaces)
         .groupBy("county", division, "parent_org_id")
-        .agg(F.count("*").alias("sites"), F.count(staff).alias("known"), F.sum(staff).alias("staff"))
+        .agg(
+            F.count("*").alias("sites"), F.count(staff).alias("known"), F.sum(staff).alias("staff")
+        )
     )
     seats = with_county(entities).selectExpr("org_id as parent_org_id", "county as seat")
     elsewhere = F.expr("county <> seat and 'Unknown' not in (county, seat)")

@@ -78,8 +78,8 @@ def read_json_dump(
         if not days:
             return empty_frame(spark, _DOCUMENT)
         pattern, end = (_LINE_FILES, None) if has_lines else (_OTHER_FILES, _PIECE_END.decode())
-        text = spark.read.text(folder, lineSep=end, recursiveFileLookup=True, pathGlobFilter=pattern)
-        dated = text.withColumn("dump_date", _dump_date(undated))
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        dated = reader.text(folder, lineSep=end).withColumn("dump_date", _dump_date(undated))
         return (_of_lines if has_lines else _of_pieces)(dated.where(F.col("dump_date").isin(days)))
 
     while True:

@@ -64,6 +64,7 @@ def cut_documents(blocks: DataFrame, file: list[str], order: list[str]) -> DataF
     """
     in_file = Window.partitionBy(*file).orderBy(*order)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    has_separator = "if(is_array, depth + low[inside] <= 1, has_newline)"
     opening = F.expr("first(nullif(opening, ''), true)")
 
     def total_before(term: str) -> Column:
@@ -74,7 +75,7 @@ def cut_documents(blocks: DataFrame, file: list[str], order: list[str]) -> DataF
         .withColumn("is_array", opening.over(in_file).eqNullSafe("["))
         .withColumn("inside", (total_before("quotes") % 2).cast("int"))
         .withColumn("depth", total_before("rise[inside]"))
-        .withColumn("item", total_before("int(if(is_array, depth + low[inside] <= 1, has_newline))"))
+        .withColumn("item", total_before(f"int({has_separator})"))
         .withColumn("is_last", F.lead("quotes").over(in_file).isNull())
     )
     placed = blocks.join(starts, [*file, *order]).select(

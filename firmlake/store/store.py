@@ -20,7 +20,7 @@ from firmlake.tables import RUNS, Table
 
 # A table is worth writing in full again once its patches have grown to this share of its size.
 _REWRITE_AT_SHARE = 0.1
-# The keys of a patch with more rows are too many to broadcast, so each read would shuffle the table.
+# The keys of a larger patch are too many to broadcast, so each read would shuffle the table.
 _LARGE_PATCH_ROWS = 1_000_000
 
 

@@ -62,8 +62,8 @@ def test_misread_captions_match_but_similar_ones_do_not(spark):
         report_page("1", 2015, "Sum eiendeler  99", page_no=1),
         report_page("2", 2015, text=None),
     ]
-    found = extract_report_figures(frame(spark, REPORT_PAGES, pages))
-    assert values(found, "revenue", "equity", "liabilities", "assets") == [(10.0, 200.0, 300.0, None)]
+    found = read(spark, pages, "revenue", "equity", "liabilities", "assets")
+    assert found == [(10.0, 200.0, 300.0, None)]
 
 
 def test_the_comparison_column_fills_only_what_is_missing(spark):
@@ -140,7 +140,8 @@ def test_the_audit_counts_gains_and_agreement(spark):
         figures("3", 2023, liabilities=1001.0, currency="USD"),
         figures("4", 2023),
     ]
-    audit = audit_report_figures(extract_report_figures(pages), pages, frame(spark, ACCOUNTS, stored))
+    extracted = extract_report_figures(pages)
+    audit = audit_report_figures(extracted, pages, frame(spark, ACCOUNTS, stored))
     found = {row[:2]: row[2:] for row in values(audit)}
     assert len(found) == 28
     assert found[False, "liabilities"] == (4, 4, 1, 2, 1, 0.5)

@@ -52,7 +52,8 @@ def test_register_totals(spark):
 
 def test_ties_in_a_ranking_go_to_the_lesser_code(spark):
     industries = companies_with(spark, "industry_code", "68.1", "68.2", "47.1", "46.9", None)
-    assert values(register.top_industries(industries, 2)) == [("46", 2, 1, None), ("68", 1, 2, None)]
+    top = register.top_industries(industries, 2)
+    assert values(top) == [("46", 2, 1, None), ("68", 1, 2, None)]
     forms = companies_with(spark, "legal_form", "SA", "AS", "ENK", "ENK")
     assert values(register.top_legal_forms(forms, 2)) == [("AS", 2, 1), ("ENK", 1, 2)]
 
@@ -74,7 +75,8 @@ def test_magnitudes_change_at_the_power_of_ten(spark):
 
 def test_the_outer_equity_bins_take_the_extremes(spark):
     rows = accounts_with(spark, "equity", -900.0, -100.0, 0.0, 150.0, 900.0, None, assets=100.0)
-    found = accounts.equity_ratio_histogram(rows.union(accounts_with(spark, "assets", 0.0, equity=1)))
+    without_assets = accounts_with(spark, "assets", 0.0, equity=1.0)
+    found = accounts.equity_ratio_histogram(rows.union(without_assets))
     assert values(found) == [(0, -1, -0.95, 2), (20, 0, 0.05, 1), (49, 1.45, 1.5, 2)]
 
 

@@ -23,7 +23,8 @@ from tests.made_up import frame, land, records, role, sampled, values
 
 def test_upsert_keeps_the_latest_of_each_key_and_can_be_repeated(spark, store):
     table = Table("values", {"key": "string", "version": "int", "value": "string"}, key=("key",))
-    store.replace(table, frame(spark, table, [("kept", 1, "a"), ("newer", 5, "a"), ("tie", 2, "a")]))
+    current = [("kept", 1, "a"), ("newer", 5, "a"), ("tie", 2, "a")]
+    store.replace(table, frame(spark, table, current))
     incoming = [("newer", 4, "b"), ("tie", 2, None), ("new", 1, "b"), ("new", 2, "c")]
     expected = [("kept", 1, "a"), ("new", 2, "c"), ("newer", 5, "a"), ("tie", 2, None)]
     for _ in range(2):
