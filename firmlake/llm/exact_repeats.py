@@ -216,11 +216,12 @@ def _remains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_text = np.searchsorted(starts, apart)
         rows = owners(per_text)
         edges = [starts - apart[rows], ends - apart[rows]]
+        removed = pa.StructArray.from_arrays(edges, ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": texts["doc_id"],
                 "n_bytes": np.diff(bounds),
-                "removed": list_column(pa.StructArray.from_arrays(edges, ["start", "end"]), per_text),
+                "removed": list_column(removed, per_text),
                 "kept": without_ranges(data, bounds, starts - rows, ends - rows),
             }
         )

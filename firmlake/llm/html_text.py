@@ -9,7 +9,6 @@ Based on the Line Block Distribution Function", 2010).
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, groupby
 from typing import NamedTuple

@@ -36,6 +36,7 @@ ship_with_tasks(__name__)
 
 _LEAST_BUCKETS = 256
 _LOAD_PROBES_PER_BUCKET = 256
+_SIZES = "doc_id long, size long, load array<long>"
 _TOKENS = "doc_id long, token long, holders long, first_holder long, weight long"
 
 
@@ -52,10 +53,8 @@ def shared_tokens(
     and aggregated, with the same result.
     """
     stride = max(bucket_shingles // _LOAD_PROBES_PER_BUCKET, 1)
-    sized = work.stage(
-        texts.mapInArrow(partial(_sizes, width, stride), "doc_id long, size long, load array<long>"),
-        shingles=F.sum("size"),
-    )
+    sizes = texts.mapInArrow(partial(_sizes, width, stride), _SIZES)
+    sized = work.stage(sizes, shingles=F.sum("size"))
     buckets = max(_LEAST_BUCKETS, (sized.measures["shingles"] or 0) // bucket_shingles + 1)
     loads = sized.rows.select(F.explode("load")).groupBy(F.pmod("col", F.lit(buckets))).count()
     overfull = loads.where(F.col("count") * stride > 2 * bucket_shingles)
@@ -107,7 +106,7 @@ def _shingles(texts: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _sizes(width: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of shingles, and one in ``stride`` of them to foresee the buckets' load."""
+    """Each text's number of shingles, and one in ``stride`` to foresee the buckets' load."""
     for texts in text_portions(batches):
         shingles, rows = _shingles(texts, width)
         probes = mix(shingles + texts["doc_id"].to_numpy()[rows]) % np.uint64(stride) == 0

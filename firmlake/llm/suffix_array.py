@@ -18,7 +18,7 @@ _ROWS_COMPARED_AT_ONCE = 2048
 def longest_previous_factors(
     data: np.ndarray, starts: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For the suffix at each of ``starts``: the most bytes it shares with an earlier one, and which.
+    """For each suffix in ``starts``: the most bytes that it shares with an earlier one, and which.
 
     Suffixes are earlier by their index in ``starts``. They are sorted and compared to ``depth``
     bytes, which each must have. Where nothing is shared, the second value means nothing.
@@ -27,7 +27,7 @@ def longest_previous_factors(
     suffix_array = np.argsort(prefixes.view(f"S{depth}").ravel(), kind="stable").astype(np.int32)
     common = _common_prefixes(prefixes, suffix_array)
     before, shared_before = _previous_smaller(suffix_array, common[:-1])
-    after, shared_after = (each[::-1] for each in _previous_smaller(suffix_array[::-1], common[:0:-1]))
+    after, shared_after = map(np.flip, _previous_smaller(suffix_array[::-1], common[:0:-1]))
 
     lengths, sources = np.empty((2, len(starts)), np.int32)
     lengths[suffix_array] = np.maximum(shared_before, shared_after)

@@ -36,7 +36,8 @@ def test_round_trip_with_little_padding(spark):
     encode = Tokenizer.from_file(tokenizer_file()).encode
     assert ids == {i: [*encode(texts[i] or "", add_special_tokens=False).ids, 2] for i in texts}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) == 512
     assert sum(size < 508 for size in filled.values()) <= len({key >> 32 for key in filled}) == 2
@@ -50,6 +51,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name):
     vocabulary = writer.words(40)
     for _ in range(30):
         texts = [*ODD_TEXTS, " ".join(writer.choices(vocabulary, k=30) + writer.words(5))]
+        texts += writer.choice([[], ["a \x01 b"]])
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected

@@ -1,4 +1,4 @@
-"""Finding and redacting personal data. All addresses, numbers and keys are made up for the tests."""
+"""Finding and redacting personal data. Addresses, numbers and keys are made up for the tests."""
 
 import random
 

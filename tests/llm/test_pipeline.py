@@ -28,7 +28,12 @@ def data_dir(spark, tmp_path) -> str:
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("quality_rules", JUNK), ("near_duplicates", COPIES), ("decontamination", LEAKED), ("pii", {})],
+    [
+        ("quality_rules", JUNK),
+        ("near_duplicates", COPIES),
+        ("decontamination", LEAKED),
+        ("pii", {}),
+    ],
 )
 def test_each_stage_drops_only_its_own_cases(spark, data_dir, name, dropped):
     docs = odd_documents(spark, TEXTS).selectExpr("*", "bigint(null) as n_chars")

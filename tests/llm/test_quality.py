@@ -16,7 +16,8 @@ def test_counts_equal_brute_force_on_odd_rows(spark):
     noise = ["".join(writer.choices(pieces, k=writer.randint(1, 80))) for _ in range(200)]
     half, other = writer.words(15), writer.words(30)
     at_limit = " ".join([*half, *other, *half])
-    edges = [None, "", " \n ", "x\nx\nx \n\n\n", "a a a a", at_limit, at_limit.replace(other[0], "")]
+    edges = [None, "", " \n ", "x\nx\nx \n\n\n", "a a a a", at_limit]
+    edges.append(at_limit.replace(other[0], ""))
     sized = [writer.prose(49), writer.prose(50), writer.prose(150_000)]
     texts = dict(enumerate(noise + edges + sized, -3))
 
