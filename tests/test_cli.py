@@ -11,7 +11,7 @@ from firmlake.config import Settings
 from firmlake.errors import JobError
 from firmlake.jobs.analyses import analyses
 from firmlake.sources.landing import API_PAGES, RESPONSES
-from firmlake.tables import ACCOUNTS, ENTITIES, FETCH_STATUS, ROLES, SAMPLE
+from firmlake.tables import ACCOUNTS, ACCOUNTS_TO_FETCH, ENTITIES, FETCH_STATUS, ROLES, SAMPLE
 from tests.made_up import (
     board,
     change,
@@ -122,11 +122,13 @@ def test_a_sync_can_publish_what_it_changed(spark, store, tmp_path):
 def test_new_filers_are_harvested_although_fresh_or_not_sampled(spark, store, tmp_path):
     store.replace(SAMPLE, frame(spark, SAMPLE, map(sampled, "12")))
     store.replace(FETCH_STATUS, frame(spark, FETCH_STATUS, map(status, "12")))
-    store.outputs.publish("accounts_refetch_candidates", frame(spark, "org_id string", zip("13")))
+    filers = [("1", 2025), ("3", 2025), ("5", 2025)]
+    store.replace(ACCOUNTS_TO_FETCH, frame(spark, ACCOUNTS_TO_FETCH, filers))
     land(tmp_path, RESPONSES, [response("accounts", org_id, statement()) for org_id in "1234"])
     options = ["--store", store.root.path, "--landing", str(tmp_path), "--now", "2026-08-22"]
     cli.run([*options, "harvest", "accounts", "--refetch"], spark)
     assert values(store.read(ACCOUNTS), "org_id") == ["1", "3"]
+    assert values(store.read(ACCOUNTS_TO_FETCH), "org_id") == ["5"]
 
 
 def test_a_survey_shows_its_findings_for_the_head_of_each_stratum(spark, store, tmp_path, capsys):

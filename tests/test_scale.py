@@ -132,7 +132,7 @@ def test_small_input_is_not_shuffled_either(plan_of):
 
 
 def test_only_sampled_bodies_are_aggregated(plan_of):
-    plan = plan_of("roles_hit_rate")
+    plan = plan_of("birth_date_coverage")
     assert plan.index("partial_max_by") < plan.index("LeftSemi")
 
 
