@@ -33,7 +33,7 @@ from firmlake.llm.arrays import (
     window_minima,
     without_ranges,
 )
-from firmlake.llm.staging import texts_of, with_group_measures, workspace
+from firmlake.llm.staging import prefiltered, texts_of, with_group_measures, workspace
 from firmlake.llm.suffix_array import longest_previous_factors
 from firmlake.operators.frames import union_all
 from firmlake.store.scratch import materialize
@@ -70,9 +70,11 @@ def remove_exact_repeats(
         in_doubt = work.stage(texts.mapInArrow(cut, _FRAGMENT)).rows
         repeats = []
         while True:
-            sliced = work.stage(_with_shared_anchor(in_doubt, block_suffixes)).rows
+            sliced = work.stage(_with_shared_anchor(in_doubt, block_suffixes))
+            # A further pass mostly concerns few texts, and should not shuffle them all again.
+            holders = prefiltered(texts, sliced) if repeats else texts
             judged = work.stage(
-                _with_bytes(sliced, texts, min_bytes)
+                _with_bytes(sliced.rows, holders, min_bytes)
                 .repartition("anchor", "slice")
                 .sortWithinPartitions("anchor", "slice")
                 .mapInArrow(partial(_judge_blocks, min_bytes, keep_first), _FRAGMENT),

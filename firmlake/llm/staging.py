@@ -110,6 +110,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> Da
     return salted_join(rows, table, [key])
 
 
+def prefiltered(texts: DataFrame, wanted: Staged) -> DataFrame:
+    """Only the texts that a table names, if it is small enough to broadcast its ids; else all."""
+    if 16 * wanted.size > BROADCAST_BYTES:
+        return texts
+    return texts.join(F.broadcast(wanted.rows.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _join_by_salt(salted: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """Each row of the table is copied only for the salts that occur with its key."""
     copies = table.withColumn("salt", F.expr(_EACH_SALT)).drop("salts")
