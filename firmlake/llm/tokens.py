@@ -13,6 +13,8 @@ from firmlake.llm.arrays import Words, bounds_of, spread
 ship_with_tasks(__name__)
 
 _PROBE = "One, two\n three's\t4 "
+_DIVIDER = " \x01 "
+_WORDS_PER_CALL = 64
 
 
 class Encoder:
@@ -29,6 +31,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = np.array_equal(self._ids([_PROBE])[0], self._ids(_PROBE.split())[0])
+        self._divider_id = self._ids([_DIVIDER])[0]
         self._table = np.zeros(slots, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
         self._pool = np.zeros(4 * slots, np.uint32)
         self._used = 0
@@ -55,13 +58,27 @@ class Encoder:
         """Add the ids of some words to the pool, and return their entries for the table."""
         data = words.data.tobytes()
         places = zip(words.starts[new].tolist(), words.ends[new].tolist())
-        ids, bounds = self._ids([data[start:end].decode(errors="replace") for start, end in places])
+        spelt = [data[start:end].decode(errors="replace") for start, end in places]
+        ids, bounds = self._word_ids(spelt)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
         self._pool[start : self._used] = ids
         return np.rec.fromarrays([hashes, start + bounds[:-1], np.diff(bounds)], self._table.dtype)
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_ids``, but many words to a text, since each text costs as much as a word or two.
+
+        A divider after each word shows where its ids end, unless that id occurs elsewhere too.
+        """
+        if len(self._divider_id) == 1:
+            texts = [_DIVIDER.join([*some, ""]) for some in batched(words, _WORDS_PER_CALL)]
+            ids, _ = self._ids(texts)
+            dividers = np.flatnonzero(ids == self._divider_id)
+            if len(dividers) == len(words):
+                return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
+        return self._ids(words)
+
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
             encoding.ids
