@@ -21,6 +21,7 @@ from firmlake.llm.arrays import bounds_of, whole_groups
 from firmlake.llm.shingles import shared_tokens
 from firmlake.llm.signature_tree import Node, spanning_links
 from firmlake.llm.staging import Staged, Workspace, texts_of, with_group_measures, workspace
+from firmlake.operators.frames import union_all
 from firmlake.operators.graphs import connected_components
 from firmlake.store.scratch import materialize, scratch_scope
 
@@ -53,20 +54,18 @@ def near_copy_groups(
     with workspace(docs.sparkSession) as work:
         sizes, tokens = shared_tokens(work, texts_of(docs), shingle_words, bucket_shingles)
         sets = work.stage(tokens.join(sizes, "doc_id").where(f"100 * shared >= {percent} * size"))
-        twins = work.stage(_equal_sets(sets.rows)).rows
-        distinct = sets.rows.join(twins.selectExpr("a as doc_id"), "doc_id", "left_anti")
         members = work.stage(
-            _tree_members(distinct, percent, block_shingles), split=F.expr("count_if(blocks > 1)")
+            _tree_members(sets.rows, percent, block_shingles), split=F.expr("count_if(blocks > 1)")
         )
 
         links = _links(work, _overlapping_blocks(members.rows), sets.rows, percent)
-        labels = _components(work, links.rows.union(twins))
+        labels = _components(work, links)
         if members.measures["split"]:
-            blocks = _blocks_for_strays(work, members.rows, labels, block_shingles)
+            blocks = _blocks_for_strays(work, members.rows, labels.rows, block_shingles)
             if (links := _links(work, blocks, sets.rows, percent)).size:
-                labels = _components(work, links.rows.union(labels))
+                labels = _components(work, links, labels)
 
-        least = with_group_measures(labels, "label", least_id="min(doc_id)")
+        least = with_group_measures(labels.rows, "label", least_id="min(doc_id)")
         return materialize(
             sizes.join(least, "doc_id", "left").selectExpr(
                 "doc_id", "size as n_shingles", "coalesce(least_id, doc_id) as component_id"
@@ -74,15 +73,11 @@ def near_copy_groups(
         )
 
 
-def _equal_sets(sets: DataFrame) -> DataFrame:
-    """Links from each set to the first equal one, which stands for it in the trees."""
-    whole = sets.where("shared = size").selectExpr("doc_id", "md5(string(tokens.token)) as digest")
-    equal = with_group_measures(whole, "digest", first_id="min(doc_id)")
-    return equal.where("doc_id <> first_id").selectExpr("doc_id as a", "first_id as b")
-
-
 def _tree_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """The documents of each ``tree`` whose root allows a link, and its number of ``blocks``."""
+    """The documents of each ``tree`` whose root allows a link, and its number of ``blocks``.
+
+    Documents with equal sets have the same ``identity``.
+    """
     prefix_tokens = f"""aggregate(
         tokens,
         named_struct('tokens', 0, 'left', shared),
@@ -93,8 +88,9 @@ def _tree_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFra
         )
     ).tokens"""
     trees = f"explode(array_distinct(slice(tokens.first_holder, 1, {prefix_tokens}))) as tree"
+    identity = "if(shared = size, md5(string(tokens.token)), string(doc_id)) as identity"
     return with_group_measures(
-        sets.selectExpr("doc_id", "size", "shared", trees),
+        sets.selectExpr("doc_id", "size", "shared", identity, trees),
         "tree",
         having="may_link",
         may_link=(
@@ -102,7 +98,7 @@ def _tree_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFra
             f">= {percent} * min(size)"
         ),
         blocks=f"ceil(sum({_LOAD}) / {block_shingles})",
-    ).select("tree", "blocks", "doc_id", "shared")
+    ).select("tree", "blocks", "doc_id", "shared", "identity")
 
 
 def _overlapping_blocks(members: DataFrame) -> DataFrame:
@@ -114,12 +110,16 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
 def _blocks_for_strays(
     work: Workspace, members: DataFrame, labels: DataFrame, block_shingles: int
 ) -> DataFrame:
-    """Blocks in which each member outside a split tree's largest group meets every other member."""
-    labelled = (
+    """Blocks in which each member outside a split tree's largest group meets every other member.
+
+    Equal sets with one label take part as one.
+    """
+    labelled = work.stage(
         members.where("blocks > 1")
         .join(labels, "doc_id", "left")
-        .withColumn("label", F.coalesce("label", "doc_id"))
-    )
+        .groupBy("tree", "blocks", "identity", "shared", F.expr("coalesce(label, doc_id) as label"))
+        .agg(F.min("doc_id").alias("doc_id"))
+    ).rows
     groups = labelled.groupBy("tree", "label").agg(F.expr(f"sum({_LOAD}) as load"))
     trees = groups.groupBy("tree").agg(
         F.expr("max(struct(load, label)).label as largest"),
@@ -135,7 +135,7 @@ def _blocks_for_strays(
             others -> xxhash64(tree, pmod(xxhash64(doc_id), stray_blocks), others)
         ))
     )"""
-    return work.stage(placed.join(by_block, ["tree", "own"])).rows.selectExpr(
+    return placed.join(by_block, ["tree", "own"]).selectExpr(
         "doc_id", "label", f"explode(array_distinct({meetings})) as block"
     )
 
@@ -150,11 +150,15 @@ def _links(work: Workspace, blocks: DataFrame, sets: DataFrame, percent: int) ->
     )
 
 
-def _components(work: Workspace, links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` with the id of some member of its group as ``label``."""
+def _components(work: Workspace, *links: Staged) -> Staged:
+    """Each ``doc_id`` in some tables of pairs, with the id of one in its group as ``label``."""
+    pairs = union_all(table.rows.toDF("a", "b") for table in links)
     with scratch_scope():
-        found = connected_components(links.selectExpr("string(a) as a", "string(b) as b"))
-        return work.stage(found.selectExpr("bigint(node) doc_id", "bigint(component) label")).rows
+        found = connected_components(
+            pairs.selectExpr("string(a) as a", "string(b) as b"),
+            edge_count=sum(table.size for table in links),
+        )
+        return work.stage(found.selectExpr("bigint(node) doc_id", "bigint(component) label"))
 
 
 def _traverse_blocks(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
