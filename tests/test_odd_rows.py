@@ -4,6 +4,7 @@ Every value is drawn at random from a short list of awkward ones, all made up fo
 """
 
 import random
+from dataclasses import replace
 from datetime import date
 from itertools import product
 
@@ -86,7 +87,8 @@ def odd_data(spark, tmp_path_factory):
     contents[tables.RUNS] = [row(tables.RUNS) | {"run_id": number} for number in range(50)]
     contents[tables.ROLES] = chance.choices([row(tables.ROLES) for _ in range(700)], k=1200)
     for table, rows in contents.items():
-        land(folder, table, rows, STORED_FILES[table])
+        given = {name: kind for name, kind in table.columns.items() if "balance" not in name}
+        land(folder, replace(table, columns=given), rows, STORED_FILES[table])
 
     lines = [f"{currency},{day},{day.day},1" for currency in ("USD", "EUR") for day in DAYS[2:4]]
     land(folder, FX_FILES, [rate_file(1, *lines), rate_file(2, "USD,2021-06-06,3,"), rate_file(3)])
