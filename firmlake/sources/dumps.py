@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.dates import utc_date
 from firmlake.functions.shipping import ship_with_tasks
-from firmlake.operators.frames import empty_frame, literal_frame, union_all
+from firmlake.operators.frames import empty_frame, literal_frame
 from firmlake.sources.json_blocks import cut_documents, with_outline
 from firmlake.store.scratch import materialize
 
@@ -30,6 +30,7 @@ FILE_RECEIPT = (
 _DOCUMENT = {"dump_date": "date", "doc": "string"}
 _LAST_DATE = r".*(\d{4}-\d\d-\d\d)"
 _UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE\b.*? file \w+:/*(/\S+)\.\s")
+_HAS_LINES = re.compile(r"\.jsonl(\.[^/]*)?$")
 _LINE_FILES, _OTHER_FILES = "*.jsonl{,.*}", "*.{json,json.gz,txt.gz}"
 
 # A whole array may be on one line, so such files are read in pieces that end at this character.
@@ -67,34 +68,44 @@ def read_json_dump(
     be read at all, such as a download that was cut off, gives nothing else. It is thus rejected
     without holding up the other dumps.
     """
-    files = dump_files(spark, folder, undated)
-    has_lines = F.col("path").rlike(r"\.jsonl(\.[^/]*)?$").alias("has_lines")
-    layouts = files.select("dump_date", has_lines).distinct().collect()
-    wanted = {row.dump_date for row in layouts} if dates is None else set(dates)
+    listed = dump_files(spark, folder, undated)
+    files = (listed if dates is None else listed.where(F.col("dump_date").isin(*dates))).collect()
     broken: set[date] = set()
 
     def unpack(has_lines: bool) -> DataFrame:
-        days = {row.dump_date for row in layouts if row.has_lines == has_lines} & wanted - broken
-        if not days:
-            return empty_frame(spark, _DOCUMENT)
+        receipts = [
+            file.receipt
+            for file in files
+            if bool(_HAS_LINES.search(file.path)) == has_lines and file.dump_date not in broken
+        ]
+        if not receipts:
+            return empty_frame(spark, {"receipt": "bigint", "doc": "string"})
         pattern, end = (_LINE_FILES, None) if has_lines else (_OTHER_FILES, _PIECE_END.decode())
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        dated = reader.text(folder, lineSep=end).withColumn("dump_date", _dump_date(undated))
-        return (_of_lines if has_lines else _of_pieces)(dated.where(F.col("dump_date").isin(days)))
+        text = of_files(reader.text(folder, lineSep=end), receipts)
+        return _of_lines(text) if has_lines else _of_pieces(text)
 
     while True:
         try:
-            documents = [unpack(has_lines) for has_lines in (True, False)]
+            documents = unpack(has_lines=True).union(unpack(has_lines=False))
+            break
         except (Py4JJavaError, PySparkException) as error:
             path = _UNREADABLE_FILE.search(str(error))
-            culprit = path and files.where(F.col("path").endswith(path[1])).first()
-            if not culprit or culprit.dump_date in broken:
+            culprit = next((file for file in files if path and file.path.endswith(path[1])), None)
+            if culprit is None or culprit.dump_date in broken:
                 raise
             _log.warning("cannot read %s", culprit.path)
             broken.add(culprit.dump_date)
-        else:
-            stand_ins = literal_frame(spark, [(str(day), "") for day in broken], _DOCUMENT)
-            return union_all([*documents, stand_ins])
+
+    days = [(file.receipt, str(file.dump_date)) for file in files]
+    dated = literal_frame(spark, days, {"receipt": "bigint", "dump_date": "date"})
+    stand_ins = literal_frame(spark, [(str(day), "") for day in broken], _DOCUMENT)
+    return documents.join(dated, "receipt").select(*_DOCUMENT).union(stand_ins)
+
+
+def of_files(rows: DataFrame, receipts: Collection[int]) -> DataFrame:
+    """What a file source holds in the files with the given receipts; the others are not opened."""
+    return rows.where(f"{FILE_RECEIPT} in ({', '.join(f'{each}L' for each in receipts)})")
 
 
 def _dump_date(undated: date | None) -> Column:
@@ -103,27 +114,24 @@ def _dump_date(undated: date | None) -> Column:
 
 
 def _of_lines(lines: DataFrame) -> DataFrame:
-    documents = lines.where(F.col("value").rlike(r"\S")).selectExpr("dump_date", "value as doc")
-    return materialize(documents.hint("rebalance"))
+    documents = lines.selectExpr(f"{FILE_RECEIPT} as receipt", "value as doc")
+    return materialize(documents.where(F.col("doc").rlike(r"\S")).hint("rebalance"))
 
 
 def _of_pieces(pieces: DataFrame) -> DataFrame:
     located = pieces.selectExpr(
-        "dump_date",
-        "xxhash64(_metadata.file_path) as file",
-        "_metadata.file_block_start as split",
-        "binary(value) as text",
+        f"{FILE_RECEIPT} as receipt", "_metadata.file_block_start as split", "binary(value) as text"
     )
-    schema = "dump_date date, file long, split long, block_no long, text binary"
+    schema = "receipt long, split long, block_no long, text binary"
     blocks = materialize(with_outline(located.mapInArrow(_blocks, schema).hint("rebalance")))
-    return cut_documents(blocks, ["dump_date", "file"], ["split", "block_no"]).drop("file")
+    return cut_documents(blocks, ["receipt"], ["split", "block_no"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the pieces of each split of a file, which arrive in order, together in blocks."""
     made, last_split = 0, None
     for batch in batches:
-        splits = np.column_stack([batch["file"], batch["split"]])
+        splits = np.column_stack([batch["receipt"], batch["split"]])
         opens_split = np.append(tuple(splits[0]) != last_split, np.diff(splits, axis=0).any(axis=1))
         starts = np.flatnonzero(opens_split | (np.arange(len(batch)) % _PIECES_PER_BLOCK == 0))
         # The reader took the end off the piece before, which every piece but a file's first has.

@@ -10,7 +10,7 @@ from firmlake.errors import JobError
 from firmlake.functions.dates import utc_date
 from firmlake.operators.frames import empty_frame
 from firmlake.session import apply_job_defaults
-from firmlake.sources.dumps import FILE_RECEIPT, dump_files, read_json_dump
+from firmlake.sources.dumps import FILE_RECEIPT, dump_files, of_files, read_json_dump
 from firmlake.store.location import Location
 from firmlake.tables import Table
 
@@ -149,9 +149,7 @@ class Landing:
         if file_format is None or receipts is not None and not receipts:
             return empty_frame(self._spark, table.columns)
         rows = self._spark.read.load(location.path, file_format, table.schema)
-        if receipts is None:
-            return rows
-        return rows.where(f"{FILE_RECEIPT} in ({', '.join(f'{each}L' for each in receipts)})")
+        return rows if receipts is None else of_files(rows, receipts)
 
     def file_receipts(self, table: Table) -> DataFrame:
         """The ``receipt`` of each file of an input. No file is opened."""
