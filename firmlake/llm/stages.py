@@ -65,5 +65,6 @@ def run_stages(
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = rejected.select("doc_id")
+    # The rejected ids grow with the corpus, so they are never broadcast.
+    ids = rejected.select("doc_id").hint("merge")
     return one_per_id(docs).join(ids, "doc_id", "left_anti").to(docs.schema.toNullable())
