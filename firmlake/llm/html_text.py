@@ -8,6 +8,7 @@ Based on the Line Block Distribution Function", 2010).
 
 import html
 import re
+import string
 from collections import Counter
 from functools import partial
 from itertools import accumulate, groupby
@@ -25,6 +26,7 @@ ship_with_tasks(__name__)
 _RAW = "script style title textarea noscript noframes iframe".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LAYOUT = frozenset("html body div section center table".split())
+_BOXES = frozenset("div section center table td".split())
 _LANDMARKS = frozenset("article main nav header footer aside form dialog menu".split())
 _BLOCKS = _LAYOUT.union(
     _LANDMARKS,
@@ -32,19 +34,25 @@ _BLOCKS = _LAYOUT.union(
     "blockquote pre figure figcaption address details summary fieldset".split(),
 )
 _NOT_NESTING = frozenset("p li dt dd tr td th option a".split())
-_FURNITURE = frozenset(
-    "nav header footer aside form dialog menu button select svg template object".split()
-)
+_FURNITURE = frozenset("header footer aside dialog menu button select svg template object".split())
+# Furniture too, but some sites wrap the whole page in a form, or never close their menu.
+_WRAPPING_FURNITURE = frozenset(["form", "nav"])
 
 # The words by which classes, ids and roles name page furniture.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|nav|navbar|navigation|menu"
-    r"|breadcrumbs?|masthead|footer|contentinfo|sidebar|complementary|related|share|social"
-    r"|comments?|replies|cookies?|consent|notice|alert|dialog|popup|modal|newsletter|subscribe)"
-    r"(?![a-z])"
+    r"(?<![a-z])(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|breadcrumbs?|masthead|footer"
+    r"|contentinfo|copyright|pagination|complementary|related|share|social|comments?|replies"
+    r"|cookies?|consent|notice|alert|dialog|popup|modal|newsletter|subscribe)(?![a-z])"
 )
+# These also name the layout of a whole page, as in "sidebar-right".
+_WRAPPING_NAME = re.compile(r"(?<![a-z])(?:nav|navbar|navigation|menu|side-?bar)(?![a-z])")
+_HEADER_NAME = re.compile(r"(?<!\S)(?:(?:site|main|global)[-_]?)?(?:header|top-?bar)(?!\S)")
 # A class such as "has-sidebar" describes what is beside an element, not the element itself.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*"
+    r"|(?<![a-z])[a-z]++[-_](?:open|closed|enabled|disabled)(?![a-z])"
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Markup that is never closed runs to the end of the page, which also keeps the scan linear.
 _MARKUP = re.compile(
@@ -55,31 +63,49 @@ _MARKUP = re.compile(
 # Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+_CONTENT, _LIKELY_FURNITURE, _SURE_FURNITURE = range(3)
+
 
 class _Context(NamedTuple):
-    """An open element, and what it and the elements around it make of the text inside."""
+    """An open element, and what it and the elements around it make of the text inside.
+
+    ``label`` is its class or id without a final number, and ``depth`` the number of open blocks.
+    Prominence is 2 in an article, 1 in the main part, else 0.
+    """
 
     name: str = ""
-    furniture: bool = False
+    label: str = ""
+    depth: int = 0
+    furniture: int = _CONTENT
     link: bool = False
     prominence: int = 0
 
 
 class _Line(NamedTuple):
+    """A block of text, whose ``weight`` is its number of characters outside links."""
+
     text: str = ""
     weight: int = 0
     prominence: int = 0
+    headline: bool = False
 
 
 class _Stripper:
-    """Turns a page into lines: one for each block of text, and blank ones where layout was."""
+    """Turns a page into lines: one for each block of text, and blank ones where layout was.
+
+    With ``unwrap``, likely furniture counts as content from an article or headline inside it on.
+    """
 
-    def __init__(self, window: int) -> None:
-        self._window = window
+    def __init__(self, window: int, unwrap: bool = False) -> None:
+        self._window, self._unwrap = window, unwrap
         self._open = [_Context()]
         self._open_names = Counter()
         self._lines: list[_Line] = []
         self._pieces: list[tuple[str, _Context]] = []
+        # The depth of the last line, the outermost box that it ended, and the box that came next.
+        self._depth = 0
+        self._left: _Context | None = None
+        self._entered: _Context | None = None
 
     def lines(self, page: str) -> list[_Line]:
         position = 0
@@ -90,7 +116,7 @@ class _Stripper:
             if closing:
                 self._close(name.lower())
             elif name:
-                self._enter(name.lower(), attributes.lower())
+                self._enter(name.lower(), attributes)
         self._add_text(page[position:])
         self._end_line()
         return self._lines
@@ -105,12 +131,22 @@ class _Stripper:
             self._close("p")
         elif name in _NOT_NESTING and self._open[-1].name == name:
             self._close(name)
+        if self._unwrap and name in ("article", "h1"):
+            self._clear_wrappers()
         outer = inner = self._open[-1]
         if name not in _VOID and (name in _BLOCKS or not attributes.endswith("/")):
             inner = _inside(outer, name, attributes)
             self._open.append(inner)
             self._open_names[name] += 1
         self._cross(name, outer, inner)
+        if self._left and inner.depth == self._left.depth and name in _BLOCKS:
+            self._entered = inner
+
+    def _clear_wrappers(self) -> None:
+        level = -1
+        while self._open[level].furniture == _LIKELY_FURNITURE:
+            self._open[level] = self._open[level]._replace(furniture=_CONTENT)
+            level -= 1
 
     def _close(self, name: str) -> None:
         inner = self._open[-1]
@@ -120,39 +156,70 @@ class _Stripper:
             if inner.name == name:
                 break
         self._cross(name, self._open[-1], inner)
+        deepest = self._left.depth - 1 if self._left else self._depth
+        if name in _BOXES and inner.name == name and inner.depth <= deepest:
+            self._left, self._entered = inner, None
 
     def _cross(self, name: str, outer: _Context, inner: _Context) -> None:
         """Note the edge of an element. Markup within an article leaves no blank lines."""
         if name not in _BLOCKS or outer.furniture and inner.furniture:
             return
-        self._end_line()
+        self._end_line(headline=name == "h1" and inner is not self._open[-1])
         if outer.prominence < 2:
             apart = name in _LANDMARKS or inner.prominence > outer.prominence
             blanks = self._window if apart else name in _LAYOUT and not inner.furniture
             self._lines += [_Line()] * blanks
 
-    def _end_line(self) -> None:
+    def _end_line(self, headline: bool = False) -> None:
         pieces, self._pieces = self._pieces, []
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
-            # A line of nothing but links has the least weight that still holds a text together.
             plain = sum(len(word) for piece, at in pieces if not at.link for word in piece.split())
-            self._lines.append(_Line(text, max(plain, 1), max(at.prominence for _, at in pieces)))
+            depth, prominence = pieces[-1][1].depth, max(at.prominence for _, at in pieces)
+            if not prominence and self._changes_box(depth):
+                self._lines += [_Line()] * self._window
+            self._lines.append(_Line(text, plain, prominence, headline))
+            self._depth, self._left, self._entered = depth, None, None
+
+    def _changes_box(self, depth: int) -> bool:
+        """Whether a line lies in a box of another kind than the last, and either holds blocks."""
+        left, entered = self._left, self._entered
+        if not entered or entered.name not in _BOXES:
+            return False
+        alike = (left.name, left.label) == (entered.name, entered.label) and left.name != "td"
+        return not alike and max(self._depth, depth) > left.depth
 
 
 def _inside(outer: _Context, name: str, attributes: str) -> _Context:
-    """The context within an element. Prominence is 2 in an article, 1 in the main part, else 0."""
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    if name == "main" or values.get("role") == "main":
-        return _Context(name, prominence=max(outer.prominence, 1))
-    is_article = name == "article" or values.get("itemprop") == "articlebody"
-    is_headline = name == "header" and outer.prominence == 2
-    furniture = outer.furniture or name in _FURNITURE and not is_headline
-    if values and not furniture and name not in ("html", "body"):
+    """The context within an element."""
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    depth = outer.depth + (name in _BLOCKS)
+    if name == "main" or values.get("role", "").lower() == "main":
+        return _Context(name, depth=depth, prominence=max(outer.prominence, 1))
+    is_article = name == "article" or values.get("itemprop", "").lower() == "articlebody"
+    return _Context(
+        name,
+        (values.get("class") or values.get("id", "")).rstrip(string.digits),
+        depth,
+        max(outer.furniture, _furniture(name, values, outer.prominence)),
+        outer.link or name == "a" and "href" in values,
+        2 if is_article else outer.prominence,
+    )
+
+
+def _furniture(name: str, values: dict[str, str], prominence: int) -> int:
+    """How surely an element is furniture. In an article or main part, a header is the headline."""
+    if name in _FURNITURE and not (name == "header" and prominence):
+        return _SURE_FURNITURE
+    if values and name not in ("html", "body"):
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        furniture = hidden or bool(_FURNITURE_NAME.search(_DESCRIPTIVE_NAME.sub("", names)))
-    link = outer.link or name == "a" and "href" in values
-    return _Context(name, furniture, link, 2 if is_article else outer.prominence)
+        names = _DESCRIPTIVE_NAME.sub("", _CAMEL_HUMP.sub("-", names).lower())
+        style = values.get("style", "").lower().replace(" ", "")
+        hidden = "hidden" in values or "display:none" in style
+        if hidden or _FURNITURE_NAME.search(names) or not prominence and _HEADER_NAME.search(names):
+            return _SURE_FURNITURE
+        if _WRAPPING_NAME.search(names):
+            return _LIKELY_FURNITURE
+    return _LIKELY_FURNITURE if name in _WRAPPING_FURNITURE else _CONTENT
 
 
 def dense_stretches(weights: list[int], window: int, surge: int, min_share: float) -> list[range]:
@@ -180,12 +247,39 @@ def dense_stretches(weights: list[int], window: int, surge: int, min_share: floa
 
 
 def main_text(page: str, window: int = 3, surge: int = 80, min_share: float = 0.5) -> str:
-    """The main text of one page. Where it marks an article, the lines outside weigh nothing."""
+    """The main text of one page. Where it marks an article, the lines outside weigh nothing.
+
+    A light article that opens with a link only advertises another page, and does not count as one.
+    A page with neither an article nor a surge is read again, for text in a mistaken wrapper.
+    """
+    dense = partial(_dense_lines, window=window, surge=surge, min_share=min_share)
     lines = _Stripper(window).lines(page)
+    kept = dense(lines)
+    if kept and kept[0].prominence == 2 and not kept[0].weight:
+        outside = dense([_Line() if line.prominence == 2 else line for line in lines])
+        kept = outside if _weight(kept) < min_share * _weight(outside) else kept
+    elif _weight(kept) < surge and not any(line.prominence for line in kept):
+        kept = max(kept, dense(_Stripper(window, unwrap=True).lines(page)), key=_weight)
+    return "\n".join(line.text for line in kept)
+
+
+def _dense_lines(lines: list[_Line], window: int, surge: int, min_share: float) -> list[_Line]:
+    """The most prominent lines from the first surge to the last dive, under their headline."""
     top = max((line.prominence for line in lines), default=0)
-    weights = [line.weight if line.prominence == top else 0 for line in lines]
-    stretches = dense_stretches(weights, window, surge, min_share)
-    return "\n".join(lines[i].text for stretch in stretches for i in stretch if weights[i])
+    lines = [line if line.prominence == top else _Line() for line in lines]
+    # Lines of links hold an article together; elsewhere a run of them is a menu, and a dive.
+    weights = [line.weight or int(top == 2 and bool(line.text)) for line in lines]
+    if not (stretches := dense_stretches(weights, window, surge, min_share)):
+        return []
+    kept = [line for line in lines[stretches[0].start : stretches[-1].stop] if line.text]
+    before = [line for line in lines[: stretches[0].start] if line.text][-1:]
+    if before and before[0].headline and not any(line.headline for line in kept):
+        return before + kept
+    return kept
+
+
+def _weight(lines: list[_Line]) -> int:
+    return sum(line.weight for line in lines)
 
 
 def extract_main_text(
