@@ -5,6 +5,7 @@ import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial
@@ -138,10 +139,8 @@ def _init(call: Invocation) -> None:
 @_command("register", "--reload", "--report-changes")
 def _register(call: Invocation) -> None:
     """Replace the register with the newest sound dump."""
-    store, before = call.store, call.store.read(ENTITIES)
-    register.load_register(store, call.landing, call.args.now, reload=call.args.reload)
-    if call.args.report_changes:
-        analyses.publish_register_changes(store.outputs, before, store.read(ENTITIES))
+    with analyses.reporting_changes(call.store) if call.args.report_changes else nullcontext():
+        register.load_register(call.store, call.landing, call.args.now, reload=call.args.reload)
 
 
 @_command("lookups", "--cursor")
@@ -155,11 +154,9 @@ def _lookups(call: Invocation) -> None:
 @_command("sync", "--cursor", "--report-changes")
 def _sync(call: Invocation) -> None:
     """Apply the change feed to the register, from the saved cursor on."""
-    store, before = call.store, call.store.read(ENTITIES)
-    store.cursors.advance(ENTITIES.name, call.args.cursor)
-    register.sync_register(store, call.landing)
-    if call.args.report_changes:
-        analyses.publish_register_changes(store.outputs, before, store.read(ENTITIES))
+    call.store.cursors.advance(ENTITIES.name, call.args.cursor)
+    with analyses.reporting_changes(call.store) if call.args.report_changes else nullcontext():
+        register.sync_register(call.store, call.landing)
 
 
 @_command("workplaces")

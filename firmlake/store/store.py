@@ -15,7 +15,13 @@ from firmlake.store.journal import Journal
 from firmlake.store.location import Location
 from firmlake.store.outputs import Outputs
 from firmlake.store.receipts import Receipts
-from firmlake.store.versions import complete_versions, label_of, write_empty_version, write_version
+from firmlake.store.versions import (
+    complete_versions,
+    label_of,
+    number_of,
+    write_empty_version,
+    write_version,
+)
 from firmlake.tables import RUNS, Table
 
 # A table is worth writing in full again once its patches have grown to this share of its size.
@@ -66,9 +72,13 @@ class Store:
         if not self.exists(table):
             write_empty_version(self._folder(table), "empty")
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now, empty if it does not exist. Later writes do not show in it."""
-        full, patches = self._versions(table)
+    def version(self, table: Table) -> int:
+        """The number of the table's last write, or 0 if there has been none."""
+        return next(map(number_of, complete_versions(self._folder(table))), 0)
+
+    def read(self, table: Table, as_of: int | None = None) -> DataFrame:
+        """The table now or ``as_of`` a version, empty if there is none. No later write shows."""
+        full, patches = self._versions(table, as_of)
         if full is None:
             return empty_frame(self.spark, table.columns)
         rows = self.spark.read.schema(table.schema).parquet(full).selectExpr(*table.columns)
@@ -139,11 +149,13 @@ class Store:
     def _folder(self, table: Table) -> Location:
         return self.root / "tables" / table.name
 
-    def _versions(self, table: Table) -> tuple[str | None, list[str]]:
+    def _versions(self, table: Table, as_of: int | None = None) -> tuple[str | None, list[str]]:
         """The path of the newest full version, and those of the patches on it, oldest first."""
         patches: list[str] = []
         folded = False
         for version in complete_versions(self._folder(table)):
+            if as_of is not None and number_of(version) > as_of:
+                continue
             label = label_of(version)
             if label == "full":
                 return version.path, patches

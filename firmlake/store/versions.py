@@ -34,6 +34,11 @@ def label_of(version: Location) -> str:
     return version.name.partition("-")[2]
 
 
+def number_of(version: Location) -> int:
+    """The place of a version among those of its folder, from 1."""
+    return int(version.name.partition("-")[0])
+
+
 def write_version(
     folder: Location, label: str, rows: DataFrame, measures: Mapping[str, Column], **save_options
 ) -> dict:
@@ -57,5 +62,5 @@ def _version_names(folder: Location) -> list[str]:
 def _next_version(folder: Location, label: str) -> Location:
     """Where the next write goes: after every earlier attempt, complete or not."""
     names = _version_names(folder)
-    number = int(names[-1].partition("-")[0]) + 1 if names else 1
+    number = number_of(folder / names[-1]) + 1 if names else 1
     return folder / f"{number:08d}-{label}"

@@ -119,6 +119,26 @@ def test_a_sync_can_publish_what_it_changed(spark, store, tmp_path):
         assert values(store.outputs.read(output, "org_id string"), "org_id") == ["1"]
 
 
+def test_changes_of_a_stopped_sync_are_in_the_next_report(spark, store, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def reported() -> list[str]:
+        cli.run(sync, spark)
+        return values(store.outputs.read("distress_events", "org_id string"), "org_id")
+
+    store.replace(ENTITIES, frame(spark, ENTITIES, [company("1")]))
+    land(tmp_path, API_PAGES, [feed_page(change(6, "1"))])
+    land(tmp_path, RESPONSES, [response("entities", "1", entity_doc("1", konkurs=True))])
+    sync = ["--store", store.root.path, "--landing", str(tmp_path), "sync", "--report-changes"]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("firmlake.jobs.analyses.publish_register_changes", stop)
+        cli.run(sync, spark)
+
+    assert reported() == ["1"]
+    assert reported() == []
+
+
 def test_new_filers_are_harvested_although_fresh_or_not_sampled(spark, store, tmp_path):
     store.replace(SAMPLE, frame(spark, SAMPLE, map(sampled, "12")))
     store.replace(FETCH_STATUS, frame(spark, FETCH_STATUS, map(status, "12")))
