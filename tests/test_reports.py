@@ -153,3 +153,28 @@ def test_each_currency_has_its_own_latest_rate_and_years_are_inclusive(spark):
         ("USD", NEW, 2.0, 2024, 2026, at(1)),
     ]
     assert values(rates.fx_series(known, ["USD", "EUR"], 2025, 2025)) == [("EUR", OLD, 3.0)]
+
+
+def test_a_survey_takes_a_gap_of_one_as_rounding(spark):
+    rows = [("a", True, None, gap) for gap in (1.0, -1.5, None)]
+    rows += [("a", False, 500, None), ("b", False, None, 9.0)]
+    found = frame(spark, "stratum string, found boolean, http_error int, assets_gap double", rows)
+    assert values(accounts.accounts_hit_rate(found)) == [("a", 4, 0.75, 1), ("b", 1, 0, 0)]
+    assert values(accounts.balance_summary(found)) == [(3, 2, 0.5, 1.5)]
+
+
+def test_birth_dates_are_shared_out_over_persons_not_companies(spark):
+    counts = "role_count long, person_roles long, with_birth_date long"
+    rows = [("a", True, "STYR", 4, 3, 3), ("a", True, "DAGL", 2, 1, 0), ("b", False, "", 0, 0, 0)]
+    found = frame(spark, f"stratum string, found boolean, group_codes string, {counts}", rows)
+    expected = [("a", 2, 1, 3, 0.75, 0.75), ("b", 1, 0, 0, None, 0.75)]
+    assert values(roles.roles_hit_rate(found)) == expected
+    assert values(roles.birth_date_coverage(found)) == [(4, 3, 0.75)]
+    assert values(roles.top_role_combinations(found)) == [("DAGL", 1, 1), ("STYR", 2, 1)]
+
+
+def test_companies_without_filings_lower_the_mean_depth(spark):
+    rows = [("a", 3, 2019), ("a", 0, None), ("b", 0, None)]
+    depths = frame(spark, "stratum string, year_count long, first_year int", rows)
+    expected = [("a", 2, 0.5, 1.5, 3, 2019), ("b", 1, 0, 0, 0, None)]
+    assert values(filings.filing_depth_by_stratum(depths)) == expected
