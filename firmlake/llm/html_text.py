@@ -164,7 +164,7 @@ class _Stripper:
         """Note the edge of an element. Markup within an article leaves no blank lines."""
         if name not in _BLOCKS or outer.furniture and inner.furniture:
             return
-        self._end_line(headline=name == "h1" and inner is not self._open[-1])
+        self._end_line(headline=name in ("h1", "h2") and inner is not self._open[-1])
         if outer.prominence < 2:
             apart = name in _LANDMARKS or inner.prominence > outer.prominence
             blanks = self._window if apart else name in _LAYOUT and not inner.furniture
@@ -273,7 +273,7 @@ def _dense_lines(lines: list[_Line], window: int, surge: int, min_share: float)
         return []
     kept = [line for line in lines[stretches[0].start : stretches[-1].stop] if line.text]
     before = [line for line in lines[: stretches[0].start] if line.text][-1:]
-    if before and before[0].headline and not any(line.headline for line in kept):
+    if before and before[0].headline and not kept[0].headline:
         return before + kept
     return kept
 
