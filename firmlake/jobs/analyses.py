@@ -14,8 +14,6 @@ from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 from firmlake.tables import ENTITIES, ISSUERS, REGISTER_CREDIT, SHARE_PRICES, SUB_ENTITIES
 
-_REPORTED = f"{ENTITIES.name}_reported"
-
 
 def analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
     """Each analysis of a store by name. Nothing is computed until one is called."""
@@ -61,14 +59,14 @@ def reporting_changes(store: Store) -> Iterator[None]:
     """After the enclosed job, publish how the register has changed since the last such report.
 
     The first report starts from the register as the job finds it. The version that was reported is
-    saved only afterwards, so what a stopped job has written is in the next report.
+    pinned only afterwards, so what a stopped job has written is in the next report.
     """
-    if store.cursors.read(_REPORTED) is None:
-        store.cursors.advance(_REPORTED, store.version(ENTITIES))
+    if store.pinned(ENTITIES) is None:
+        store.pin(ENTITIES, store.version(ENTITIES))
     yield
-    before, version = store.read(ENTITIES, store.cursors.read(_REPORTED)), store.version(ENTITIES)
+    before, version = store.read(ENTITIES, store.pinned(ENTITIES)), store.version(ENTITIES)
     publish_register_changes(store.outputs, before, store.read(ENTITIES, version))
-    store.cursors.advance(_REPORTED, version)
+    store.pin(ENTITIES, version)
 
 
 def publish_register_changes(outputs: Outputs, before: DataFrame, after: DataFrame) -> None:

@@ -76,6 +76,14 @@ class Store:
         """The number of the table's last write, or 0 if there has been none."""
         return next(map(number_of, complete_versions(self._folder(table))), 0)
 
+    def pin(self, table: Table, version: int) -> None:
+        """Keep a version from being listed as superseded, until a later one is pinned."""
+        self.cursors.advance(f"{table.name}_pinned", version)
+
+    def pinned(self, table: Table) -> int | None:
+        """The version that was last pinned, if any."""
+        return self.cursors.read(f"{table.name}_pinned")
+
     def read(self, table: Table, as_of: int | None = None) -> DataFrame:
         """The table now or ``as_of`` a version, empty if there is none. No later write shows."""
         full, patches = self._versions(table, as_of)
@@ -135,8 +143,8 @@ class Store:
         """
         folder = self._folder(table)
         paths = [(folder / name).path for name in folder.names()]
-        full, patches = self._versions(table)
-        in_use = [path for path in paths if path == full or path in patches]
+        states = self._versions(table), self._versions(table, self.pinned(table))
+        in_use = {path for full, patches in states for path in (full, *patches) if path in paths}
         return [path for path in paths if path not in in_use and path < max(in_use, default="")]
 
     def runs(self) -> DataFrame:

@@ -17,8 +17,8 @@ from firmlake.operators.merge import insert_missing, winning_rows
 from firmlake.store.journal import RunResult
 from firmlake.store.scratch import materialize, scratch_scope
 from firmlake.store.store import Store
-from firmlake.tables import ALL_TABLES, COUNTIES, ROLES, SAMPLE, SOURCES, Table
-from tests.made_up import frame, land, records, role, sampled, values
+from firmlake.tables import ALL_TABLES, COUNTIES, ENTITIES, ROLES, SAMPLE, SOURCES, Table
+from tests.made_up import company, frame, land, records, role, sampled, values
 
 
 def test_upsert_keeps_the_latest_of_each_key_and_can_be_repeated(spark, store):
@@ -184,3 +184,11 @@ def test_intermediate_tables_live_in_the_checkpoint_folder_until_their_scope_end
         assert len(list(tmp_path.iterdir())) == 3
     assert len(list(tmp_path.iterdir())) == 1
     assert rows.count() == 3
+
+
+def test_a_pinned_version_stays_readable_and_is_not_superseded(spark, store):
+    for org_id in "123":
+        store.replace(ENTITIES, frame(spark, ENTITIES, [company(org_id)]))
+    store.pin(ENTITIES, 2)
+    assert values(store.read(ENTITIES, as_of=2), "org_id") == ["2"]
+    assert [path.rpartition("/")[2] for path in store.superseded(ENTITIES)] == ["00000001-full"]
