@@ -20,7 +20,14 @@ from firmlake.functions.shipping import ship_with_tasks
 from firmlake.llm.arrays import bounds_of, whole_groups
 from firmlake.llm.shingles import shared_tokens
 from firmlake.llm.signature_tree import Node, spanning_links
-from firmlake.llm.staging import Staged, Workspace, texts_of, with_group_measures, workspace
+from firmlake.llm.staging import (
+    Staged,
+    Workspace,
+    salted_join,
+    texts_of,
+    with_group_measures,
+    workspace,
+)
 from firmlake.operators.frames import union_all
 from firmlake.operators.graphs import connected_components
 from firmlake.store.scratch import materialize, scratch_scope
@@ -46,7 +53,8 @@ def near_copy_groups(
 
     The last two parameters only bound the memory of a task. A tree beyond ``block_shingles`` is
     first traversed in overlapping blocks. Those of its documents that are then outside its largest
-    group are compared with all of its blocks.
+    group are compared with all of its blocks, unless they are in a large group themselves and the
+    signatures of the other large groups rule out a link.
 
     A null text or one without words has no shingles and no links. Long texts count whole. For null
     and repeated ids see ``one_per_id``. Other columns are ignored.
@@ -61,7 +69,9 @@ def near_copy_groups(
         links = _links(work, _overlapping_blocks(members.rows), sets.rows, percent)
         labels = _components(work, links)
         if members.measures["split"]:
-            blocks = _blocks_for_strays(work, members.rows, labels.rows, block_shingles)
+            labelled = work.stage(_members_of_split_trees(members.rows, labels.rows)).rows
+            labelled = _with_settled(work, labelled, sets.rows, percent, block_shingles)
+            blocks = _blocks_for_strays(labelled, block_shingles)
             if (links := _links(work, blocks, sets.rows, percent)).size:
                 labels = _components(work, links, labels)
 
@@ -107,30 +117,69 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
     return members.selectExpr("doc_id", "doc_id label", f"explode(array_distinct({twice})) block")
 
 
-def _blocks_for_strays(
-    work: Workspace, members: DataFrame, labels: DataFrame, block_shingles: int
-) -> DataFrame:
-    """Blocks in which each member outside a split tree's largest group meets every other member.
-
-    Equal sets with one label take part as one.
-    """
-    labelled = work.stage(
+def _members_of_split_trees(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each member with the ``label`` of its group. Equal sets with one label take part as one."""
+    return (
         members.where("blocks > 1")
         .join(labels, "doc_id", "left")
         .groupBy("tree", "blocks", "identity", "shared", F.expr("coalesce(label, doc_id) as label"))
         .agg(F.min("doc_id").alias("doc_id"))
-    ).rows
-    groups = labelled.groupBy("tree", "label").agg(F.expr(f"sum({_LOAD}) as load"))
+        .drop("identity")
+    )
+
+
+def _with_settled(
+    work: Workspace, labelled: DataFrame, sets: DataFrame, percent: int, block_shingles: int
+) -> DataFrame:
+    """Mark as ``settled`` the members of large groups that can link with no other large group.
+
+    The other large groups of a tree act as one node, which no task has to hold: the tokens that
+    any of them has bound a member's overlap, and their smallest holder bounds the union.
+    """
+    large = labelled.groupBy("tree", "label").agg(F.expr(f"sum({_LOAD}) as load"))
+    large = large.where(f"load > {block_shingles}").drop("load")
+    with_several = large.groupBy("tree").count().where("count > 1")
+    rivals = work.stage(large.join(with_several, "tree", "left_semi"))
+    if not rivals.size:
+        return labelled.withColumn("settled", F.lit(False))
+
+    held = (
+        salted_join(labelled, rivals.rows, ["tree", "label"])
+        .join(sets, "doc_id")
+        .selectExpr("tree", "label", "doc_id", "size", "inline(tokens)")
+        .withColumn("bit", F.xxhash64("tree", "token"))
+    )
+    smallest_rival = "if(min(label) <> max(label), min(size), null)"
+    bounds = (
+        with_group_measures(held, "bit", smallest=smallest_rival)
+        .groupBy("tree", "doc_id", "size")
+        .agg(F.expr("sum(nvl2(smallest, weight, 0)) overlap"), F.expr("min(smallest) smallest"))
+    )
+    too_little = f"100 * overlap < {percent} * (size + greatest(smallest, overlap) - overlap)"
+    verdicts = bounds.selectExpr("tree", "doc_id", f"{too_little} as settled")
+    marked = labelled.join(verdicts, ["tree", "doc_id"], "left").fillna({"settled": False})
+    return work.stage(marked).rows
+
+
+def _blocks_for_strays(labelled: DataFrame, block_shingles: int) -> DataFrame:
+    """Blocks in which each stray of a split tree meets every other member.
+
+    A stray is neither in the tree's largest group nor settled, so each missing link has one.
+    """
+    groups = labelled.groupBy("tree", "label").agg(
+        F.expr(f"sum({_LOAD}) as load"), F.expr(f"sum(if(settled, 0, {_LOAD})) as unsettled")
+    )
+    largest = "max(struct(load, label, unsettled))"
     trees = groups.groupBy("tree").agg(
-        F.expr("max(struct(load, label)).label as largest"),
-        F.expr(f"ceil((sum(load) - max(load)) / {block_shingles}) as stray_blocks"),
+        F.expr(f"{largest}.label as largest"),
+        F.expr(f"ceil((sum(unsettled) - {largest}.unsettled) / {block_shingles}) as stray_blocks"),
     )
     # Joining by block keeps a huge tree from becoming a hot key.
     placed = labelled.withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
     by_block = trees.where("stray_blocks > 0").join(placed.select("tree", "own").distinct(), "tree")
     meetings = """concat(
         transform(sequence(0, stray_blocks - 1), strays -> xxhash64(tree, strays, own)),
-        if(label = largest, array(), transform(
+        if(label = largest or settled, array(), transform(
             sequence(0, blocks - 1),
             others -> xxhash64(tree, pmod(xxhash64(doc_id), stray_blocks), others)
         ))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from firmlake.llm import jaccard
 from firmlake.llm.jaccard import near_copy_groups
 from firmlake.llm.signature_tree import Node, spanning_links
 from tests.llm import brute_force
@@ -44,6 +45,55 @@ def test_split_trees_and_crowded_buckets_lose_no_link(spark, without_broadcasts)
     assert 10 < len({component for _, component in found.values()}) < 200
 
 
+def family(writer: Writer, template: list[str], size: int) -> list[list[str]]:
+    return [template + writer.words(2) for _ in range(size)]
+
+
+@pytest.mark.parametrize("common_words", [0, 80])
+def test_large_groups_that_cannot_link_do_not_meet(spark, monkeypatch, common_words):
+    writer = Writer(8)
+    common = writer.words(common_words)
+    one, other = (common + writer.words(100 - common_words) for _ in range(2))
+    # The first document holds both templates, which puts both families into its tree.
+    sequences = [one + other, *family(writer, one, 150), *family(writer, other, 150)]
+    texts = dict(enumerate(map(" ".join, sequences)))
+    shuffled, links = [], jaccard._links
+
+    def counting_links(work, blocks, *more):
+        shuffled.append(blocks.count())
+        return links(work, blocks, *more)
+
+    monkeypatch.setattr(jaccard, "_links", counting_links)
+    found = groups_of(documents(spark, texts), block_shingles=2000)
+
+    assert found == brute_force.near_copy_groups(texts)
+    assert max(shuffled) < 3 * len(texts)
+
+
+def test_a_single_link_between_large_groups_is_found(spark, monkeypatch, without_broadcasts):
+    writer = Writer(9)
+    common, left, right = writer.words(80), writer.words(20), writer.words(20)
+    one, other = left + common, common + right
+    sequences = [
+        one + right + writer.words(200),
+        *family(writer, one, 59),
+        one + right[:6],
+        left[-6:] + other,
+        *family(writer, other, 59),
+    ]
+    texts = dict(enumerate(map(" ".join, sequences)))
+    # The first pass is made to miss the link, as it mostly does in a tree of very many blocks.
+    apart = ("doc_id", "doc_id as label", "bigint(doc_id > 60) as block")
+    monkeypatch.setattr(
+        jaccard, "_overlapping_blocks", lambda members: members.selectExpr(*apart).distinct()
+    )
+
+    found = groups_of(documents(spark, texts), block_shingles=2000)
+
+    assert found == brute_force.near_copy_groups(texts)
+    assert {component for _, component in found.values()} == {0, 1}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_traversal_connects_what_all_pairs_do(seed):
     generator = random.Random(seed)
