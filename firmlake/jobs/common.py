@@ -8,7 +8,7 @@ from contextvars import copy_context
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-from firmlake.reports.overview import source_stats
+from firmlake.reports.overview import at_either_end, source_stats
 from firmlake.sources.landing import Landing
 from firmlake.store.journal import RunResult
 from firmlake.store.scratch import scratch_scope
@@ -18,10 +18,24 @@ from firmlake.tables import Table
 _CONCURRENT_ACTIONS = 8
 
 
-def date_span(source: str, rows: DataFrame) -> dict:
-    """The first and last day that a source's table covers, as the run log names them."""
-    stats = source_stats({source: rows}).first()
-    return {"min_date": stats.date_from, "max_date": stats.date_to}
+def date_span(store: Store, table: Table) -> dict:
+    """The first and last day that a source's table covers, as the run log names them.
+
+    Only the rows at or beyond the ends that were last logged can matter, so the scan skips the
+    partitions and row groups between them. All rows are read only if an end has moved inwards.
+    """
+
+    def span_of(rows: DataFrame) -> dict:
+        stats = source_stats({table.name: rows}).first()
+        return {"min_date": stats.date_from, "max_date": stats.date_to}
+
+    stored = store.read(table)
+    if logged := store.journal.last_span(table.name):
+        first, last = logged
+        span = span_of(stored.where(at_either_end(table.name, first, last)))
+        if all(span.values()) and span["min_date"] <= first and span["max_date"] >= last:
+            return span
+    return span_of(stored)
 
 
 @contextmanager

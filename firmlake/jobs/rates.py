@@ -21,7 +21,7 @@ def load_fx_rates(store: Store, files: DataFrame) -> None:
         parsed = materialize(parse_rate_files(files))
         rates, stored = daily_rates(parsed), store.read(FX_RATES)
         store.merge(FX_RATES, not_superseded(rates, stored, FX_RATES.key, ["fetched_at"]))
-        span = date_span("fx_rates", store.read(FX_RATES))
+        span = date_span(store, FX_RATES)
         verdicts = parsed.selectExpr("fetched_at", "file_id", "problem", "size(rates) as lines")
         for file in sorted(verdicts.collect()):
             outcome = ("failed", 0, 1) if file.problem else ("ok", file.lines, 0)

@@ -118,7 +118,7 @@ def sync_register(store: Store, landing: Landing, register: Register = COMPANIES
         _take_in_feed(store, landing, register)
         rows_written = apply_feed(store, register)
         store.cursors.advance(name, store.cursors.read(f"{name}_taken_in"))
-        results.append(RunResult("ok", rows_written, **date_span(name, store.read(register.table))))
+        results.append(RunResult("ok", rows_written, **date_span(store, register.table)))
 
 
 def feed_start(store: Store, register: Register) -> int | None:

@@ -28,7 +28,7 @@ def extend_accounts_from_reports(store: Store, pages: DataFrame) -> DataFrame:
         rows = empty_frame(store.spark, ACCOUNTS.columns).unionByName(new, allowMissingColumns=True)
         rows_written = store.merge(ACCOUNTS, rows)
         barren = pages.select(*PAGE_KEY).distinct().join(readings, list(PAGE_KEY), "left_anti")
-        span = date_span("accounts", store.read(ACCOUNTS))
+        span = date_span(store, ACCOUNTS)
         details = {"pages_without_figures": barren.count()}
         results.append(RunResult("ok", rows_written, **span, details=details))
     return figures

@@ -29,5 +29,5 @@ def load_shares(store: Store, quotes: DataFrame, verified_links: DataFrame) -> N
             lambda: upsert(ISSUERS, trusted_links(quotes, entities, verified_links)),
             lambda: upsert(SHARE_PRICES, prices_to_long(quotes)),
         )
-        span = date_span(SHARE_PRICES.name, store.read(SHARE_PRICES))
+        span = date_span(store, SHARE_PRICES)
         results.append(RunResult("ok", rows_written, **span))

@@ -1,6 +1,7 @@
 """What each source holds, and how its loads and harvests are doing."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ def _date_span(source: str) -> tuple[Column, Column]:
     return F.min(_DATED_BY[source]), F.max(_DATED_BY[source])
 
 
+def at_either_end(source: str, first: date, last: date) -> Column:
+    """Whether a row of a loaded source's table lies on or beyond an end of the given span."""
+    if source == "filing_years":
+        return F.expr(f"fiscal_year <= {first.year} or fiscal_year >= {last.year}")
+    start, end = ("period_start", "period_end") if source == "accounts" else [_DATED_BY[source]] * 2
+    return F.expr(f"{start} <= date'{first}' or {end} >= date'{last}'")
+
+
 def source_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row count and date span of each table, given by the name of its source."""
 

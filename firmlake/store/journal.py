@@ -37,6 +37,7 @@ class Journal:
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
+        self._spans = folder / "_spans"
 
     @contextmanager
     def run(self, source: str, **details) -> Iterator[list[RunResult]]:
@@ -69,6 +70,14 @@ class Journal:
                 _log.warning("could not log the end of run %s", run_id)
             raise
         record("end", results or [RunResult()])
+        dated = [run for run in results if run.status == "ok" and run.min_date and run.max_date]
+        if dated:
+            (self._spans / source).add_file(f"{run_id}_{dated[-1].min_date}_{dated[-1].max_date}")
+
+    def last_span(self, source: str) -> tuple[date, ...] | None:
+        """The first and last day that a source's latest good run logged. Takes no Spark job."""
+        markers = (self._spans / source).names()
+        return tuple(map(date.fromisoformat, markers[-1].split("_")[1:])) if markers else None
 
     def entries(self) -> DataFrame | None:
         """Every entry in the columns of the runs table, or None if no job has run."""
