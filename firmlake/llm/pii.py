@@ -19,6 +19,41 @@ _CONTEXT_POINTS = 30
 # The weights of the two check digits of a Norwegian national identity number.
 _IDENTITY_WEIGHTS = (3, 7, 6, 1, 8, 9, 4, 5, 2, 1, 0), (5, 4, 3, 2, 7, 6, 5, 4, 3, 2, 1)
 
+# The countries of ISO 13616, by the length of their bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# The prefixes by which widely used services mark their access keys.
+_KEY_PREFIX = "AKIA|AIza|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|xox[abp]-"
+
+
+def _iban_pattern() -> str:
+    """A known country's length tells where the number ends, whatever amount or code follows."""
+    known = "|".join(
+        rf"(?:{countries.replace(' ', '|')})..(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = "....(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{known}|{other})\b"
+
 
 def _digit_sum(digits: str, term: str) -> str:
     """The sum of a term in each digit ``d`` and its index ``k``."""
@@ -61,7 +96,11 @@ class Recognizer:
 
 
 _PHONE_WORDS = ("phone", "tel", "mobile", "call", "fax", "telefon", "téléphone", "teléfono")
+_CARD_WORDS = ("card", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta")
 _ARTICLE_WORDS = ("order", "invoice", "tracking", "serial", "isbn", "sku")
+# A card number in one piece, or in the groups in which it is printed.
+_PRINTED_CARD = "[3-6][0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
+_KEY_LABEL = "[A-Z ]{1,20}PRIVATE KEY(?: BLOCK)?-----"
 
 # Possessive quantifiers and look-behinds keep the patterns linear, and off the JVM's stack, on long
 # runs of letters or digits. They do not change what is matched.
@@ -86,7 +125,7 @@ BASE_RECOGNIZERS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         score=80,
         confirm=f"length(digits) between 14 and 19 and {LUHN}",
-        supporting=("card", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"),
+        supporting=_CARD_WORDS,
         contrary=_ARTICLE_WORDS,
     ),
     Recognizer(
@@ -101,9 +140,18 @@ BASE_RECOGNIZERS = (
 
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # Beside an expiry date or another card, the base pattern proposes both as one long number.
+    Recognizer(
+        "listed_card",
+        f"(?<=[0-9][ -]){_PRINTED_CARD}(?![0-9])|(?<![0-9]){_PRINTED_CARD}(?=[ -][0-9])",
+        score=60,
+        confirm=LUHN,
+        supporting=_CARD_WORDS,
+        contrary=_ARTICLE_WORDS,
+    ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        _iban_pattern(),
         score=80,
         confirm=f"length(replace(candidate, ' ')) between 15 and 34 and {MOD_97}",
         supporting=("iban", "account", "bank", "konto", "compte", "cuenta"),
@@ -140,6 +188,18 @@ RECOGNIZERS = (
         supporting=("token", "secret", "key", "apikey", "password", "bearer"),
         contrary=("commit", "checksum", "public"),
     ),
+    Recognizer(
+        "access_key",
+        f"(?<![A-Za-z0-9_-])(?:{_KEY_PREFIX})[A-Za-z0-9_-]{{16,}}+",
+        score=80,
+        needs=_KEY_PREFIX,
+    ),
+    Recognizer(
+        "private_key",
+        f"-----BEGIN{_KEY_LABEL}(?:[^-]++|-(?!----))++-----END{_KEY_LABEL}",
+        score=100,
+        needs="PRIVATE KEY",
+    ),
 )
 
 

@@ -55,6 +55,38 @@ def test_checksums_confirm_and_context_decides(spark):
     assert dict(zip(expected, found)) == expected
 
 
+def redacted(spark, texts) -> dict[str, str]:
+    rows = sorted(redact_pii(documents(spark, dict(enumerate(texts)))).collect())
+    return {text: row.text for text, row in zip(texts, rows, strict=True)}
+
+
+def test_accounts_and_cards_are_told_from_what_stands_beside_them(spark):
+    expected = {
+        "BE68 5390 0754 7034 2024": "[IBAN] 2024",
+        "ES91 2100 0418 4502 0005 1332 BANK": "[IBAN] BANK",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "[IBAN]",
+        "NO93 8601 11 17947, DE89 3704 0044 0532 0130 00": "[IBAN], [IBAN]",
+        "BE69 5390 0754 7034 2024": "BE69 5390 0754 7034 2024",
+        "4111 1111 1111 1111 12 26": "[LISTED_CARD] 12 26",
+        "4111111111111112 5555555555554444": "4111111111111112 [LISTED_CARD]",
+        "3782 822463 10005 12 2026": "[LISTED_CARD] 12 2026",
+        "order 4111 1111 1111 1111 12 26": "order 4111 1111 1111 1111 12 26",
+    }
+    assert redacted(spark, expected) == expected
+
+
+def test_keys_that_name_themselves_need_no_context(spark):
+    label = " RSA PRIVATE KEY-----"
+    expected = {
+        f"x=ghp_{KEY};": "x=[ACCESS_KEY];",
+        "AKIA" + "X" * 16: "[ACCESS_KEY]",
+        "AKIA is short": "AKIA is short",
+        f"a -----BEGIN{label}\nProc-Type: 4\n{KEY}\n-----END{label} b": "a [PRIVATE_KEY] b",
+        f"opens with -----BEGIN{label} and so on": f"opens with -----BEGIN{label} and so on",
+    }
+    assert redacted(spark, expected) == expected
+
+
 def test_long_runs_and_many_spans(spark):
     texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "x@" + "a." * 100_000 + "b"]
     texts.append("é 10.0.0.1, " * 10_000)
