@@ -56,6 +56,38 @@ def test_exact_repeats(result, texts):
     assert result(queries.exact_repeats) == expected
 
 
+def windows(text: str, width: int, word: str = r"\S+") -> set[tuple[str, ...]]:
+    words = re.findall(word, text.lower())
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
+
+def test_fuzzy_repeats(result, texts):
+    removed = {doc_id: row[1] for doc_id, row in result(queries.fuzzy_repeats).items()}
+    seen, later_copies = set(), []
+    for doc_id in sorted(texts):
+        passages = windows(texts[doc_id], 50)
+        if passages & seen:
+            later_copies.append(doc_id)
+        seen |= passages
+    assert later_copies and all(removed[doc_id] >= 50 for doc_id in later_copies)
+
+
+def test_benchmark_leaks(result, folder, texts):
+    items = pq.read_table(folder / "benchmark.parquet")["text"].to_pylist()
+
+    def sharing(width: int) -> set[int]:
+        tested = set().union(*(windows(item, width, r"[^\W_]+") for item in items))
+        return {i for i, text in texts.items() if tested & windows(text, width, r"[^\W_]+")}
+
+    flagged = {doc_id for doc_id, row in result(queries.benchmark_leaks).items() if row[0]}
+    assert set() < sharing(13) <= flagged <= sharing(6)
+
+
+def test_declared_licenses(result, texts):
+    declared = {doc_id for doc_id, row in result(queries.declared_licenses).items() if row[0]}
+    assert declared == {i for i in texts if re.search("(?i)license|rights reserved", texts[i])}
+
+
 def test_packed_sequences(spark, folder, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
     ids = {i: np.array([*tokenizer.encode(texts[i]).ids, 2], "<u4") for i in texts}
