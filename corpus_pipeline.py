@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.llm import stages
+from firmlake.llm import cli, stages
 
 STAGES = [
     ("quality_rules", stages.drop_low_quality),
@@ -16,3 +16,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the ``documents`` of a data folder."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    cli.run_job(run)
