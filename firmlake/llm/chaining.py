@@ -106,7 +106,8 @@ def align(
     """The passages along a chain that are long and similar enough.
 
     The gaps are aligned by edit distance and the ends extended as far as that pays. A stretch that
-    is too dissimilar, or has a gap of too many edits, is split at its worst gap.
+    is too dissimilar, or has a gap of too many edits, is split at its worst gap. A single match
+    that only its extensions make too dissimilar counts without them.
     """
     gaps = [
         edit_distance(
@@ -128,6 +129,9 @@ def align(
         elif inner:
             worst = first + inner.index(max(inner)) + 1
             stretches += [(first, worst), (worst, last)]
+        elif chain[first].length >= min_words:
+            at, source_at, length = chain[first]
+            yield Passage(at, at + length, source_at, source_at + length, 0)
 
 
 def edit_distance(a: list, b: list, limit: int) -> int:
