@@ -109,6 +109,10 @@ def align(
     is too dissimilar, or has a gap of too many edits, is split at its worst gap. A single match
     that only its extensions make too dissimilar counts without them.
     """
+    # An edit spoils at most two bigrams, which rules out most chance matches without aligning them.
+    shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
+    if shared < int((2 * min_identity - 1) * min_words) - 1:
+        return
     gaps = [
         edit_distance(
             words[a.at + a.length : b.at], source[a.source_at + a.length : b.source_at], _MAX_BREAK
