@@ -1,11 +1,13 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in functions only.
 
-The passages of a text are its lines, its paragraphs, the whole of it, and each stretch that opens
-like a template and is as long. Their bigrams are looked up in an index of the templates' bigrams.
+The passages of a text are its lines, its paragraphs, the whole of it, and each stretch that a
+template would fill around one of its anchors: so many of its bigrams that no match can lack them
+all. The bigrams of the passages are looked up in an index of the templates' bigrams.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ def license_matches(
 
     A row has ``doc_id``, the ``start`` and ``end`` of the passage in words, ``license``,
     ``category``, ``dice`` and ``evidence``: the shared bigrams less those that only one side has.
-    Of matches that overlap, the one with the most evidence stays; ties go by the licence's name.
+    Of matches that overlap in more than their unmatched ends, the one with the most evidence stays;
+    ties go by the licence's name.
 
     Case, punctuation, comment markers and the spelling of "licence" make no difference. Null and
     empty texts match nothing, and long ones are searched whole. For null and repeated ids see
@@ -34,21 +37,22 @@ def license_matches(
     numbered = ((number, *template) for number, template in enumerate(templates))
     known = (
         literal_frame(docs.sparkSession, numbered, columns)
-        .withColumn("bigrams", F.expr(gram_hashes(_words("text"), (0, 1))))
+        .withColumn("words", F.expr(_words("text")))
+        .withColumn("bigrams", F.expr(gram_hashes("words", (0, 1))))
         .withColumn("template_size", F.size(F.array_distinct("bigrams")))
     )
-    shapes = known.selectExpr("get(bigrams, 0) opening", "size(bigrams) + 1 words", "template_size")
-    outlines = shapes.collect()
+    outlines = known.select("words", "bigrams", "template_size").collect()
     sizes = [outline.template_size for outline in outlines]
     if min(sizes, default=0) == 0:
         raise ValueError("there must be templates, each of at least two words")
 
     fits_any = _sizes_allow("size(passage.bigrams)", min(sizes), max(sizes), min_percent)
+    passages = _passages(outlines, min_percent)
     bigrams = (
         texts_of(docs)
-        .selectExpr("doc_id", f"inline(filter({_passages(outlines)}, passage -> {fits_any}))")
+        .selectExpr("doc_id", f"inline(filter({passages}, passage -> {fits_any}))")
         .withColumn("size", F.size("bigrams"))
-        .selectExpr("doc_id", "start", "end", "size", "explode_outer(bigrams) as bigram")
+        .selectExpr("doc_id", "start", "end", "size", "posexplode_outer(bigrams) as (nth, bigram)")
     )
     described = ["template", "license", "category", "template_size"]
     index = known.select(*described, F.explode(F.array_distinct("bigrams")).alias("bigram"))
@@ -56,7 +60,7 @@ def license_matches(
         look_up(bigrams, index, "bigram", 128 * sum(sizes))
         .where(_sizes_allow("size", "template_size", "template_size", min_percent))
         .groupBy("doc_id", "start", "end", "size", *described)
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), F.min("nth").alias("head"), F.max("nth").alias("tail"))
         .where(f"200 * shared >= {min_percent} * (size + template_size)")
         .withColumn("dice", F.expr("2 * shared / (size + template_size)"))
         .withColumn("evidence", F.expr("3 * shared - size - template_size"))
@@ -104,24 +108,39 @@ def _sizes_allow(size: str, smallest: int | str, largest: int | str, percent: in
     )
 
 
-def _passages(outlines: list[Row]) -> str:
+def _anchors(outline: Row, percent: int) -> set[int]:
+    """A template's opening, and one more of its bigrams than a match can lack.
+
+    Those of the longest words are taken, since they are the rarest in other text.
+    """
+    least_shared = -(-percent * outline.template_size // (200 - percent))
+    letters = {key: len(a + b) for key, (a, b) in zip(outline.bigrams, pairwise(outline.words))}
+    rarest = sorted(letters, key=letters.get, reverse=True)
+    return {outline.bigrams[0], *rarest[: outline.template_size - least_shared + 1]}
+
+
+def _passages(outlines: list[Row], percent: int) -> str:
     """The ``start``, ``end`` and distinct ``bigrams`` of each passage of ``text``."""
-    lengths = defaultdict(set)
+    reaches = defaultdict(set)
     for outline in outlines:
-        lengths[f"{outline.opening}L"].add(str(outline.words))
-    by_opening = ", ".join(f"{key}, array({', '.join(sorted(lengths[key]))})" for key in lengths)
+        anchors = _anchors(outline, percent)
+        for offset, bigram in enumerate(outline.bigrams):
+            if bigram in anchors:
+                reaches[f"{bigram}L"].add(f"array({offset}, {len(outline.words) - offset})")
+    by_anchor = ", ".join(f"{key}, array({', '.join(sorted(reaches[key]))})" for key in reaches)
 
     # A range of words is packed into one number, since only numbers are made distinct by hashing.
     def packed(start: str, end: str) -> str:
         return f"shiftleft(bigint({start}), 32) + {end}"
 
+    around = packed("greatest(i - reach[0], 0)", "least(i + reach[1], total)")
     ranges = f"""array_distinct(concat(
         transform(lines, (line, i) -> {packed("ends[i] - size(line)", "ends[i]")}),
         transform(breaks, (last, i) -> {packed("coalesce(get(breaks, i - 1), 0)", "last")}),
         array({packed("0", "total")}),
         flatten(transform(
-            filter({indexes("size(pairs)")}, i -> pairs[i] in ({", ".join(lengths)})),
-            i -> transform(map({by_opening})[pairs[i]], n -> {packed("i", "least(i + n, total)")})
+            filter({indexes("size(pairs)")}, i -> pairs[i] in ({", ".join(reaches)})),
+            i -> transform(map({by_anchor})[pairs[i]], reach -> {around})
         ))
     ))"""
     passage = let(
@@ -144,12 +163,24 @@ def _passages(outlines: list[Row]) -> str:
 
 
 def _best_where_overlapping(matches: DataFrame) -> DataFrame:
+    """The matches, best first, that overlap none taken before. A dropped one displaces nothing."""
+    match = """struct(
+        evidence, license, category, dice, start, end,
+        start + head as core_start, end - (size - 1 - tail) as core_end
+    )"""
+    overlaps = "other.core_start < next.core_end and next.core_start < other.core_end"
+    winners = f"""aggregate(
+        ranked,
+        slice(ranked, 1, 0),
+        (taken, next) -> if(exists(taken, other -> {overlaps}), taken, concat(taken, array(next)))
+    )"""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end", "template")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         matches.withColumn("apart", F.col("start") >= reached)
         .withColumn("place", F.count_if("apart").over(in_order))
         .groupBy("doc_id", "place")
-        .agg(F.expr("max(struct(evidence, license, category, dice, start, end)) as best"))
-        .select("doc_id", "best.*")
+        .agg(F.expr(f"sort_array(collect_list({match}), false) as ranked"))
+        .selectExpr("doc_id", f"inline({winners})")
+        .drop("core_start", "core_end")
     )
