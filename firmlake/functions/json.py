@@ -6,11 +6,14 @@ column null. So documents are parsed with untyped leaves, and each leaf is then
 """
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from firmlake.functions.expressions import let, quoted, running
 
@@ -109,72 +112,136 @@ _STRICT_SYNTAX = {
 }
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_TOKEN = rf'''(?s)"(?:[^"\\]++|\\.)*+"?(?:[ \t\r\n]*+:)?|{_NUMBER}|.'''
+_TOKEN = rf"""(?s)(?:"(?:[^"\\]++|\\.)*+"?|{_NUMBER})(?:[ \t\r\n]*+:)?|."""
+_VALID_KEY = r"""^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"[ \t\r\n]*+:"""
+
 # The JVM's parser refuses longer numbers and deeper nesting than about this, and very long keys.
 _PARSER_LIMIT = 900
+_LONGEST_KEY = 50_000
 
 
-def _within_limits(text: str) -> str:
-    """SQL for the same document, changed only where it is beyond the JVM's parser.
+def parse_json(rows: DataFrame, text: str, shape: Column | None = None, **shapes: str) -> DataFrame:
+    """Parse the column ``text``, adding ``readable`` and one column per named schema in ``shapes``.
 
-    A long number is quoted, a long key emptied, and whatever lies too deep becomes null.
+    ``readable`` says whether the text is one complete JSON value; if not, nothing of it is kept.
+    With several schemas, ``shape`` names the one that applies to each row, and the rest are null.
+
+    An ordinary document is tokenised once. Only a row for which that pass cannot vouch is read
+    again, by :func:`_careful_reading`. Both steps are generators so that later filters cannot copy
+    the parse and run it again.
     """
-    level = "depths[i] + int(token in (']', '}'))"
-    each = f"""case
-        when {level} > {_PARSER_LIMIT}
-            then if(depths[i] = {_PARSER_LIMIT} + 1 and token in ('[', '{{'), 'null', '')
-        when length(token) <= {_PARSER_LIMIT} then token
-        when endswith(token, ':') then '"":'
-        else if(startswith(token, '"'), token, '"' || token || '"')
-    end"""
-    steps = "transform(tokens, token -> int(token in ('[', '{')) - int(token in (']', '}')))"
-    return let(
-        f"array_join(transform(tokens, (token, i) -> {each}), '')",
-        tokens=f"regexp_extract_all({text}, {quoted(_TOKEN)}, 0)",
-        depths=running(steps, "a + b"),
+    shape = F.lit(next(iter(shapes))) if shape is None else shape
+    seals = uuid.uuid4().hex, uuid.uuid4().hex
+    sealed = {name: f"map<string,{schema}>" for name, schema in shapes.items()}
+    first_pass = F.from_json(
+        _envelope(text, shape, *seals), _nest({**sealed, "_misfit": "string"}), _STRICT_SYNTAX
+    )
+
+    values = {name: f"get(map_values(_json.{name}), 0)" for name in shapes}
+    keys = ", ".join(f"map_keys(_json.{name})" for name in shapes)
+    respelt = (_respells_number(values[name], _parsed_type(shapes[name])) for name in shapes)
+    is_sound = (
+        f"_json._misfit is null and coalesce({keys}) = array{seals}"
+        f" and ({' or '.join(filter(None, respelt)) or 'false'}) is not true"
+    )
+    members = "".join(f"{value} as {name}, " for name, value in values.items())
+    outcome = F.when(F.expr(is_sound), F.expr(f"struct({members}true as readable)")).otherwise(
+        _careful_reading(text, shape, _nest({**shapes, "readable": "boolean"}))
+    )
+    return (
+        rows.select("*", F.explode(F.array(first_pass)).alias("_json"))
+        .select("*", F.inline(F.array(outcome)))
+        .drop("_json")
+        .withColumn("readable", F.isnotnull("readable"))
     )
 
 
-def _envelope(text: str, key: Column, schema: str) -> Column:
-    """An object with ``text`` under ``key``, whose last key is only reached if the text is whole.
+def _envelope(text: str, shape: Column, first_seal: str, last_seal: str) -> Column:
+    """A map that has exactly two keys, which no document can know, if ``text`` is one whole value.
 
     Spark's parsers ignore whatever follows the first value, so they cannot be given the bare text.
-    The array check rules out text like ``1, "more": 2``, which would pass inside an object. Only
-    text that fails it is tried again within the parser's limits.
+    Text like ``1, "more": 2`` adds a key to the map, and text that closes it loses the last one.
+    """
+    before, after = f'":{{"{first_seal}":', f',"{last_seal}":null}}}}'
+    return F.concat(F.lit('{"'), shape, F.lit(before), text, F.lit(after))
+
+
+@cache
+def _parsed_type(schema: str) -> DataType:
+    return DataType.fromDDL(schema)
+
+
+def _respells_number(value: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for whether a text leaf in ``value`` is a number that may have lost its spelling.
+
+    The parser turns 68.100 into 68.1, and -0 into 0. Empty if the type has no text leaves.
+    """
+    match kind:
+        case VariantType():
+            return f"""case schema_of_variant({value})
+                when 'STRING' then false
+                when 'BIGINT' then string({value}) = '0'
+                else schema_of_variant({value}) rlike '^(DECIMAL|DOUBLE)'
+            end"""
+        case StructType():
+            members = (_respells_number(f"{value}.`{f.name}`", f.dataType, depth) for f in kind)
+            return " or ".join(filter(None, members))
+        case ArrayType():
+            item = f"item{depth}"
+            in_item = _respells_number(item, kind.elementType, depth + 1)
+            return in_item and f"exists({value}, {item} -> {in_item})"
+    return ""
+
+
+def _careful_reading(text: str, shape: Column, schema: str) -> Column:
+    """The ``schema`` read from a variant of the text; null unless that is one whole value.
+
+    Where ``from_json`` gives up on an entire array for one item of the wrong type, a variant loses
+    only the item. Numbers under the keys of text leaves are quoted first, to keep their spelling.
     """
 
     def if_one_value(name: str) -> str:
         return f"if(json_array_length('[' || {name} || ']') = 1, {name}, null)"
 
-    retried = let(if_one_value("eased"), eased=_within_limits(text))
-    value = f"coalesce({if_one_value(text)}, if(length({text}) > {_PARSER_LIMIT}, {retried}, null))"
-    wrapped = F.concat(F.lit('{"'), key, F.lit('":'), F.expr(value), F.lit(',"readable":true}'))
-    # A number under a text's key is quoted, or the parser would turn 68.100 into 68.1.
+    may_exceed_limits = (
+        rf"length({text}) > {_LONGEST_KEY} or {text} rlike r'\d{{{_PARSER_LIMIT // 3}}}'"
+        rf" or regexp_count({text}, r'[\[{{]') > {_PARSER_LIMIT}"
+    )
+    eased = let(if_one_value("eased"), eased=_within_limits(text))
+    value = F.expr(f"coalesce({if_one_value(text)}, if({may_exceed_limits}, {eased}, null))")
+    wrapped = F.concat(F.lit('{"'), shape, F.lit('":'), value, F.lit(',"readable":true}'))
     if text_keys := "|".join(sorted(set(re.findall(r"`(\w+)`:variant", schema)))):
-        return F.regexp_replace(wrapped, rf'("(?:{text_keys})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
-    return wrapped
+        wrapped = F.regexp_replace(wrapped, rf'("(?:{text_keys})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(wrapped), "$", schema)
 
 
-def parse_json(rows: DataFrame, text: str, shape: Column | None = None, **shapes: str) -> DataFrame:
-    """Parse the column ``text``, adding ``readable`` and one column per named schema in ``shapes``.
-
-    ``readable`` says whether the text is one complete JSON value; if not, nothing of it is kept.
-    With several schemas, ``shape`` names the one that applies to each row, and the rest are null.
+def _within_limits(text: str) -> str:
+    """SQL for the same document, changed only where it is beyond the JVM's parser.
 
-    ``from_json`` gives up on an entire array for one item of the wrong type. Those rare rows are
-    read again as a variant, which loses only the item. Both steps are generators so that later
-    filters cannot copy the parse and run it again.
+    A long number is quoted, a long key emptied, and whatever lies too deep becomes null. What is
+    taken out is checked too, and the result is null if any of it is invalid. For that the levels
+    are cut into bands that the parser can manage. A container that opens a band leaves a null in
+    the band above, so sorting the tokens by band lays all such containers out side by side.
     """
-    schema = _nest({**shapes, "readable": "boolean", "_misfit": "string"})
-    envelope = _envelope(text, F.lit(next(iter(shapes))) if shape is None else shape, schema)
-    first_try = F.explode(F.array(F.from_json(envelope, schema, _STRICT_SYNTAX)))
-    outcome = F.expr(
-        "inline(array(if(_json._misfit is null and _json.readable, _json,"
-        f" try_variant_get(try_parse_json(_json._misfit), '$', '{schema}'))))"
-    )
-    return (
-        rows.select("*", first_try.alias("_json"))
-        .select("*", outcome)
-        .drop("_json", "_misfit")
-        .withColumn("readable", F.isnotnull("readable"))
+    opens, closes = "token in ('[', '{')", "token in (']', '}')"
+    shortened = f"""case
+        when length(token) <= {_PARSER_LIMIT} then token
+        when endswith(token, ':') then if(token rlike {quoted(_VALID_KEY)}, '"":', ':')
+        else if(startswith(token, '"'), token, '"' || token || '"')
+    end"""
+    band = f"int((depths[i] + int({closes}) - 1) div {_PARSER_LIMIT})"
+
+    def piece(in_band: str, spelling: str) -> str:
+        return f"struct({in_band} as band, i as place, {spelling} as text)"
+
+    in_bands = f"""if({opens} and band > 0 and depths[i] = band * {_PARSER_LIMIT} + 1,
+        array({piece("band - 1", "'null'")}, {piece("band", "',' || token")}),
+        array({piece("band", shortened)}))"""
+    top = "array_join(filter(pieces, piece -> piece.band <= 0).text, '')"
+    deeper = "array_join(sort_array(filter(pieces, piece -> piece.band > 0)).text, '')"
+    return let(
+        f"if(try_parse_json('[0' || {deeper} || ']') is null, null, {top})",
+        tokens=f"regexp_extract_all({text}, {quoted(_TOKEN)}, 0)",
+        depths=running(f"transform(tokens, token -> int({opens}) - int({closes}))", "a + b"),
+        pieces=f"flatten(transform(tokens, (token, i) -> {let(in_bands, band=band)}))",
     )

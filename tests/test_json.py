@@ -4,8 +4,10 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake import documents
+from firmlake.functions import json as json_reader
 from firmlake.functions.json import document_schema, parse_json
 from firmlake.operators.entities import flatten_entities
 from firmlake.operators.profiling import json_key_paths, json_path_coverage
@@ -68,6 +70,44 @@ def test_values_beyond_the_parsers_limits_cost_no_other_column(spark):
     assert found == [(False, None, None)] * 4 + [(True, "Å [1]", None)] * 4
 
 
+def test_a_fault_is_found_at_any_depth(spark):
+    chance, inner = random.Random(2), json.dumps({"a": [1, {"b": "]"}, []], "c": {"d": [None]}})
+    texts = {damaged(inner, chance) for _ in range(60)} | {inner, "oops nonsense", "[{]}", "'a'"}
+    # Each text is put where the parser's limit cuts through it, and far below that.
+    cases = [
+        ('{"navn":"A","deep":' + '{"k":' * depth + text + "}" * depth + "}", is_json(text))
+        for text in sorted(texts)
+        for depth in (897, 1900)
+    ]
+    rows = frame(spark, "doc string, valid boolean", cases).repartition(8)
+    found = values(flatten_entities(rows), "valid", "is_object", "name")
+    assert set(found) == {(False, False, None), (True, True, "A")}
+
+
+def test_a_fault_in_an_oversized_token_is_found_too(spark):
+    key, number = "k" * 50_001, "7" * 1001
+    faults = [f'"{key}\\x": 1', f'"{key}\t": 1', f"{number}: 1"]
+    faults += [f'"n": 0{number}', f'"n": {number}.']
+    rows = frame(spark, "doc string", [(f'{{{fault}, "navn": "A"}}',) for fault in faults])
+    assert values(flatten_entities(rows), "is_object", "name") == [(False, None)] * len(faults)
+
+
+def test_text_that_is_only_valid_inside_another_document_is_unreadable(spark):
+    texts = ['{}, "more": {}', '{}}, "entity": {"k": {}', '{},"readable":true}', "{}}}", "{}],[{}"]
+    found = flatten_entities(frame(spark, "doc string", zip(texts)))
+    assert values(found, "is_object") == [False] * len(texts)
+
+
+def test_an_ordinary_document_is_not_read_a_second_time(spark, monkeypatch):
+    def no_reading(text, shape, schema):
+        return F.lit(None).cast(schema)
+
+    monkeypatch.setattr(json_reader, "_careful_reading", no_reading)
+    docs = [entity_doc(7, antallAnsatte=1.5, hjemmeside=None), entity_doc("8", other=[0.10]), {}]
+    found = flatten_entities(frame(spark, "doc string", zip(map(json.dumps, docs))))
+    assert values(found, "org_id", "is_object") == [(None, True), ("7", True), ("8", True)]
+
+
 def test_a_number_in_a_text_column_keeps_its_digits(spark):
     numbers = ["-0", "10.000", "1" * 40, "1" * 2000, "68.100"]
     docs = [f'{{"navn": "\\"kode\\": 1.0", "naeringskode1": {{"kode" : {n}}}}}' for n in numbers]
