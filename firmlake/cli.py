@@ -17,6 +17,7 @@ from firmlake.errors import JobError
 from firmlake.jobs import (
     analyses,
     dashboard,
+    erasure,
     exports,
     harvest,
     loads,
@@ -24,23 +25,33 @@ from firmlake.jobs import (
     rates,
     register,
     report_text,
+    role_sync,
     roles,
     sample,
     shares,
     surveys,
+    sync,
 )
 from firmlake.operators import fetch_status
 from firmlake.operators.sampling import head_per_stratum
 from firmlake.plans import named_queries
 from firmlake.registers import WORKPLACES
-from firmlake.reports import overview
+from firmlake.reports import estimates, overview
 from firmlake.session import build_session
-from firmlake.sources.landing import Landing
+from firmlake.sources.landing import RESPONSES, Landing
 from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
 from firmlake.streaming import feed as feed_streams
 from firmlake.streaming import harvest as harvest_streams
-from firmlake.tables import ACCOUNTS_TO_FETCH, ALL_TABLES, ENTITIES, HARVESTED_SOURCES, SAMPLE
+from firmlake.tables import (
+    ACCOUNTS_TO_FETCH,
+    ALL_TABLES,
+    ENTITIES,
+    HARVESTED_SOURCES,
+    ROLES,
+    ROLES_TO_FETCH,
+    SAMPLE,
+)
 
 _STREAMS = {
     "change-counts": feed_streams.stream_change_counts,
@@ -66,6 +77,9 @@ _ARGUMENTS = {
     "name": {"help": "one of the names that the command 'queries' lists"},
     "report": {"help": "a dashboard report or an analysis; a wrong name lists them"},
     "data_dir": {"help": "a folder of landed and stored tables"},
+    "persons": {"help": "a CSV file with the columns person_name and person_born_on"},
+    "folder": {"help": "a new folder for the clean tables and input"},
+    "year": {"type": int, "help": "the fiscal year"},
     "--reload": {"action": "store_true", "help": "also read dumps that were loaded before"},
     "--cursor": {"type": int, "help": "first move the cursor to this update id"},
     "--report-changes": {"action": "store_true", "help": "publish what changed in the register"},
@@ -94,7 +108,7 @@ class Invocation:
 
     @cached_property
     def store(self) -> Store:
-        return Store(self.spark, self._folder("store"))
+        return Store(self.spark, self._folder("store"), buckets=self.settings.company_buckets)
 
     @cached_property
     def landing(self) -> Landing:
@@ -143,11 +157,17 @@ def _register(call: Invocation) -> None:
         register.load_register(call.store, call.landing, call.args.now, reload=call.args.reload)
 
 
+@_command("dumps")
+def _dumps(call: Invocation) -> None:
+    """Show which dumps are still landing, unchecked, rejected, superseded or loaded."""
+    call.show(register.dump_states(call.store, call.landing))
+
+
 @_command("lookups", "--cursor")
 def _lookups(call: Invocation) -> None:
     """Publish the changed companies that the fetcher should look up before the next sync."""
     call.store.cursors.advance(ENTITIES.name, call.args.cursor)
-    register.publish_lookups_due(call.store, call.landing)
+    sync.publish_lookups_due(call.store, call.landing)
     print(call.store.outputs.location("lookups_due").path)
 
 
@@ -156,7 +176,7 @@ def _sync(call: Invocation) -> None:
     """Apply the change feed to the register, from the saved cursor on."""
     call.store.cursors.advance(ENTITIES.name, call.args.cursor)
     with analyses.reporting_changes(call.store) if call.args.report_changes else nullcontext():
-        register.sync_register(call.store, call.landing)
+        sync.sync_register(call.store, call.landing)
 
 
 @_command("workplaces")
@@ -186,10 +206,16 @@ def _due(call: Invocation) -> None:
 @_command("harvest", "source", "--force", "--limit", "--refetch")
 def _harvest(call: Invocation) -> None:
     """Merge one source's landed responses about the companies that are due."""
-    responses = call.landing.responses()
+    responses = call.landing.stream(RESPONSES)
     harvest.harvest(call.store, responses, call.args.source, call.args.now, **call.due_options)
 
 
+@_command("inbox")
+def _inbox(call: Invocation) -> None:
+    """Show the responses that wait for their company to fall due, oldest first."""
+    call.show(harvest.waiting_responses(call.store).orderBy("first_fetched_at"))
+
+
 @_command("refresh")
 def _refresh(call: Invocation) -> None:
     """Sync the register, and merge the accounts of the companies that have filed anew."""
@@ -214,6 +240,25 @@ def _role_history(call: Invocation) -> None:
     roles.rebuild_role_history(call.store)
 
 
+@_command("sync-roles", "--cursor")
+def _sync_roles(call: Invocation) -> None:
+    """Update the role history from dumps and the feed, and publish whose roles to fetch."""
+    call.store.cursors.advance(ROLES.name, call.args.cursor)
+    role_sync.sync_roles(call.store, call.landing)
+    call.store.outputs.publish(ROLES_TO_FETCH.name, call.store.read(ROLES_TO_FETCH), "csv")
+    print(call.store.outputs.location(ROLES_TO_FETCH.name).path)
+
+
+@_command("erase", "persons", "folder")
+def _erase(call: Invocation) -> None:
+    """Write everything that holds persons again, without the listed ones, into a new folder."""
+    columns = "person_name string, person_born_on date"
+    # A line that is misread would leave its person in the data, so any doubt is an error.
+    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
+    persons = call.spark.read.csv(call.args.persons, columns, **strictly)
+    erasure.erase_persons(call.store, call.landing, persons, call.args.folder)
+
+
 @_command("report-figures")
 def _report_figures(call: Invocation) -> None:
     """Extend the accounts history with figures read from the text of filed reports."""
@@ -273,6 +318,16 @@ def _report(call: Invocation) -> None:
     call.show(call.store.outputs.publish(name, reports[name](), call.args.format).rows)
 
 
+@_command("totals", "year", "--format")
+def _totals(call: Invocation) -> None:
+    """Publish and show each stratum's totals for a year, as estimated from the sample."""
+    data, args = Snapshot.of(call.store), call.args
+    totals = estimates.weighted_register_totals(
+        data.entities, data.sample, data.accounts, data.fx_rates, args.year
+    )
+    call.show(call.store.outputs.publish("weighted_register_totals", totals, args.format).rows)
+
+
 @_command("survey", "--per-stratum", "--since")
 def _survey(call: Invocation) -> None:
     """Publish extracts of what each source really delivers, and show how good that is."""
@@ -309,7 +364,7 @@ def _check(call: Invocation) -> None:
 
 @_command("compact")
 def _compact(call: Invocation) -> None:
-    """Write each patched table in full, and list the folders that are no longer needed."""
+    """Write each table into one folder, and list the folders that are no longer needed."""
     for table in ALL_TABLES:
         call.store.compact(table)
         for path in call.store.superseded(table):

@@ -33,6 +33,7 @@ DEFAULT_SAMPLE_RULES = (
 )
 
 DEFAULT_FRESH_DAYS = 30
+DEFAULT_COMPANY_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ class Settings:
     landing: str | None = None
     fresh_days: int = DEFAULT_FRESH_DAYS
     sample_rules: tuple[SampleRule, ...] = DEFAULT_SAMPLE_RULES
+    company_buckets: int = DEFAULT_COMPANY_BUCKETS
+
+    def __post_init__(self) -> None:
+        if self.company_buckets < 1:
+            raise ValueError("company_buckets must be at least 1")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":

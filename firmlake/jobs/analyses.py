@@ -12,7 +12,14 @@ from firmlake.reports import accounts, companies, filings, networks, overview, r
 from firmlake.store.outputs import Outputs
 from firmlake.store.snapshot import Snapshot
 from firmlake.store.store import Store
-from firmlake.tables import ENTITIES, ISSUERS, REGISTER_CREDIT, SHARE_PRICES, SUB_ENTITIES
+from firmlake.tables import (
+    ENTITIES,
+    ISSUERS,
+    REGISTER_CREDIT,
+    REPORTED_ENTITIES,
+    SHARE_PRICES,
+    SUB_ENTITIES,
+)
 
 
 def analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
@@ -58,15 +65,15 @@ def analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
 def reporting_changes(store: Store) -> Iterator[None]:
     """After the enclosed job, publish how the register has changed since the last such report.
 
-    The first report starts from the register as the job finds it. The version that was reported is
-    pinned only afterwards, so what a stopped job has written is in the next report.
+    The first report starts from the register as the job finds it. The register that was reported is
+    saved only afterwards, so what a stopped job has written is in the next report.
     """
-    if store.pinned(ENTITIES) is None:
-        store.pin(ENTITIES, store.version(ENTITIES))
+    if not store.is_written(REPORTED_ENTITIES):
+        store.replace(REPORTED_ENTITIES, store.read(ENTITIES))
     yield
-    before, version = store.read(ENTITIES, store.pinned(ENTITIES)), store.version(ENTITIES)
-    publish_register_changes(store.outputs, before, store.read(ENTITIES, version))
-    store.pin(ENTITIES, version)
+    after = store.read(ENTITIES)
+    publish_register_changes(store.outputs, store.read(REPORTED_ENTITIES), after)
+    store.replace(REPORTED_ENTITIES, after)
 
 
 def publish_register_changes(outputs: Outputs, before: DataFrame, after: DataFrame) -> None:

@@ -1,17 +1,13 @@
-"""What several jobs need: a table's date span, new input, and running writes side by side."""
+"""What several jobs need: a table's date span, and running writes side by side."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
 from firmlake.reports.overview import at_either_end, source_stats
-from firmlake.sources.landing import Landing
-from firmlake.store.journal import RunResult
-from firmlake.store.scratch import scratch_scope
 from firmlake.store.store import Store
 from firmlake.tables import Table
 
@@ -38,33 +34,6 @@ def date_span(store: Store, table: Table) -> dict:
     return span_of(stored)
 
 
-@contextmanager
-def unread(store: Store, landing: Landing, table: Table, job: str) -> Iterator[DataFrame]:
-    """The records in the files that a job has not read. They count as read if nothing is raised."""
-    files = store.receipts.unseen(job, landing.file_receipts(table))
-    yield landing.read(table, [file.receipt for file in files])
-    store.receipts.add(job, files)
-
-
-def load_new_dumps(
-    store: Store,
-    landing: Landing,
-    table: Table,
-    source: str,
-    load: Callable[[DataFrame], list[RunResult]],
-    reload: bool = False,
-) -> None:
-    """Pass ``load`` the whole of each dump of which anything has landed since the last time.
-
-    The run is logged from before the files are unpacked. With nothing new there is no run.
-    """
-    landed = landing.dump_receipts(table)
-    if dumps := landed.collect() if reload else store.receipts.unseen(table.name, landed):
-        with scratch_scope(), store.journal.run(source, origin=table.name) as results:
-            results += load(landing.dumps(table, [dump.dump_date for dump in dumps]))
-        store.receipts.add(table.name, dumps)
-
-
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that their stages share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -14,7 +14,7 @@ from firmlake.jobs.sample import draw_sample
 from firmlake.operators.constraints import constraint_violations, missing_values
 from firmlake.operators.frames import literal_frame, union_all
 from firmlake.reports.overview import source_catalog
-from firmlake.sources.landing import Landing
+from firmlake.sources.landing import RESPONSES, Landing
 from firmlake.store.store import Store
 from firmlake.tables import ALL_TABLES, COUNTIES, COUNTY_NAMES, HARVESTED_SOURCES, SOURCES
 
@@ -41,7 +41,7 @@ def run_all_loads(store: Store, landing: Landing, settings: Settings, now: datet
     load_register(store, landing, now)
     draw_sample(store, settings.sample_rules, now)
     for source in HARVESTED_SOURCES:
-        harvest(store, landing.responses(), source, now, settings.fresh_days)
+        harvest(store, landing.stream(RESPONSES), source, now, settings.fresh_days)
     load_fx_rates(store, landing.rate_files())
 
 

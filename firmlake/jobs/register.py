@@ -1,35 +1,40 @@
-"""Loading a register from full dumps, and keeping it current from its change feed.
+"""Loading a register from full dumps.
 
-Feed pages and lookups are read once, into two tables that hold the latest of each per company. A
-sync writes the rows that do not reflect these yet. It thus makes no difference in which order
-dumps, pages and lookups land, or where a job was stopped.
+The register follows from what has landed, not from the order of landings and loads: it holds the
+newest dump that is complete and sound, or what it held before any dump if there is none.
 """
 
+import logging
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmlake.jobs.common import date_span, load_new_dumps, side_by_side, unread
-from firmlake.operators import feed
+from firmlake.jobs.sync import replace_register, sync_register
 from firmlake.operators.entities import (
     flat_dump_violations,
     flatten_entities,
     link_workplaces,
     live_entities,
-    of_companies,
 )
-from firmlake.operators.merge import not_superseded
-from firmlake.operators.responses import RESPONSE_ORDER
+from firmlake.operators.feed import synced_view
+from firmlake.operators.frames import literal_frame
 from firmlake.registers import COMPANIES, WORKPLACES, Register
-from firmlake.sources.landing import API_PAGES, Landing
+from firmlake.sources.deliveries import Delivery
+from firmlake.sources.landing import Landing
 from firmlake.store.journal import RunResult
-from firmlake.store.scratch import materialize, materialize_measured, scratch_scope
+from firmlake.store.ledger import Ledger, Verdict
+from firmlake.store.scratch import materialize, scratch_scope
 from firmlake.store.store import Store
-from firmlake.tables import ACCOUNTS_TO_FETCH, ENTITIES
+from firmlake.tables import ENTITIES
 
+_log = logging.getLogger(__name__)
 
+_DUMP_STATE = {"register": "string", "dump_date": "date", "state": "string", "documents": "bigint"}
+
+
+@scratch_scope()
 def load_register(
     store: Store,
     landing: Landing,
@@ -39,27 +44,52 @@ def load_register(
 ) -> None:
     """Replace the register with the newest sound dump, and log one run per dump that is new.
 
-    A dump with a repeated company or a missing mandatory field is rejected whole. Since each sound
-    dump would replace the one before, all are parsed and checked in one pass and only the last is
-    written. A dump of which more files land is loaded again, unless a newer one is in place.
-    """
-
-    def load(dumps: DataFrame) -> list[RunResult]:
-        flat = materialize(flatten_entities(dumps, register.fields))
-        audits = sorted(flat_dump_violations(flat, register).collect())
-        newest = newest_sound_date(audits)
-        if newest is not None and newest >= (loaded_dump_date(store, register) or newest):
-            _replace_register(store, flat.where(F.col("dump_date") == newest), now, register)
-            store.cursors.advance(f"{register.table.name}_dump", newest.toordinal())
-        return list(map(_dump_result, audits))
+    A dump is not opened until it is complete. One with a repeated company, a missing mandatory
+    field or another number of documents than its manifest gives is rejected whole. Since each sound
+    dump would replace the one before, all are checked in one pass and only the last is written.
 
-    load_new_dumps(store, landing, register.landed_dumps, register.table.name, load, reload)
-
-
-def loaded_dump_date(store: Store, register: Register = COMPANIES) -> date | None:
-    """The date of the dump that the register was last loaded from."""
-    ordinal = store.cursors.read(f"{register.table.name}_dump")
-    return None if ordinal is None else date.fromordinal(ordinal)
+    A dump of which more lands is checked again. If the loaded one then fails, it is withdrawn: the
+    register goes back to the newest sound dump that is still landed, and the run names the date as
+    ``withdrawn``. With nothing new, nothing is written or logged.
+    """
+    ledger = store.ledger(register.landed_dumps)
+    deliveries, read = landing.landed_dumps(register.landed_dumps)
+    new = {
+        dump.dump_date: dump
+        for dump in deliveries
+        if dump.complete and (reload or not ledger.verdict(dump.dump_date, dump.receipt))
+    }
+    for dump in deliveries:
+        if not dump.complete:
+            _log.warning("the dump of %s is not known to be complete, and waits", dump.dump_date)
+    if not new and not ledger.unsettled and _newest_sound(ledger, deliveries) == ledger.loaded:
+        return
+
+    with store.journal.run(register.table.name, origin=register.landed_dumps.name) as results:
+        if new:
+            checked = materialize(flatten_entities(read(new), register.fields))
+            for audit in sorted(flat_dump_violations(checked, register).collect()):
+                dump = new[audit.dump_date]
+                results.append(_dump_result(audit, dump))
+                is_sound = results[-1].status == "ok"
+                ledger.add([Verdict(dump.dump_date, dump.receipt, is_sound, audit.documents)])
+
+        loaded, wanted = ledger.loaded, _newest_sound(ledger, deliveries)
+        is_new = wanted is not None and wanted.dump_date in new
+        if is_new or wanted != loaded or ledger.unsettled:
+            if wanted is None:
+                rows = _before_dumps(store, register)
+            elif is_new:
+                rows = _as_loaded(checked.where(F.col("dump_date") == wanted.dump_date), now)
+            else:
+                rows = _as_loaded(flatten_entities(read([wanted.dump_date]), register.fields), now)
+            rows_written = _put_in_place(store, ledger, wanted, rows, register)
+            details = {"dump_date": wanted and wanted.dump_date}
+            if loaded and (wanted is None or wanted.dump_date < loaded.dump_date):
+                details["withdrawn"] = loaded.dump_date
+            if not is_new or "withdrawn" in details:
+                results.append(RunResult("ok", rows_written, details=details))
+    ledger.save(dump.dump_date for dump in deliveries)
 
 
 def newest_sound_date(audits: Iterable[Row]) -> date | None:
@@ -67,145 +97,95 @@ def newest_sound_date(audits: Iterable[Row]) -> date | None:
     return max((audit.dump_date for audit in audits if audit.sound), default=None)
 
 
-def _replace_register(store: Store, rows: DataFrame, now: datetime, register: Register) -> None:
-    as_loaded = {
-        "raw": F.col("doc"),
-        "fetched_at": F.lit(now),
-        "response_id": F.lit(None).cast("bigint"),
-        "last_update_id": F.lit(None).cast("bigint"),
-        "deleted": F.lit(False),
-        "deleted_on": F.lit(None).cast("date"),
-    }
-    rows = rows.withColumns(as_loaded)
-    # Before the first sync nobody is keeping the accounts current, so no work list is wanted.
-    if store.is_written(register.changes):
-        _list_new_filers(store, rows, register)
-    store.replace(register.table, rows)
-
-
-def _list_new_filers(store: Store, rows: DataFrame, register: Register) -> None:
-    """Must come before ``rows`` are written, since after that nothing shows who has filed anew."""
-    if register.table is ENTITIES:
-        before = store.read_for(ENTITIES, rows)
-        store.merge(ACCOUNTS_TO_FETCH, feed.accounts_refetch_candidates(before, rows))
-
-
-def _dump_result(audit: Row) -> RunResult:
-    details = audit.asDict()
-    span = {"min_date": details.pop("min_date"), "max_date": details.pop("max_date")}
-    if details.pop("sound"):
-        return RunResult("ok", audit.documents, **span, details=details)
-    missing = sum(count for name, count in details.items() if name.startswith("missing_"))
-    return RunResult("failed", 0, missing + audit.surplus_rows, **span, details=details)
-
-
-@scratch_scope()
-def publish_lookups_due(store: Store, landing: Landing) -> DataFrame:
-    """Publish and return the changed companies that the fetcher has yet to look up.
-
-    A company stays on the list, through any number of syncs, until a usable lookup has landed.
-    """
-    _take_in_feed(store, landing, COMPANIES)
-    due = feed.lookups_due(*_since_dump(store, COMPANIES))
-    return store.outputs.publish("lookups_due", due, "csv").rows
-
-
-@scratch_scope()
-def sync_register(store: Store, landing: Landing, register: Register = COMPANIES) -> None:
-    """Take in the pages and lookups that have landed, apply them, and then move the cursor."""
-    name = register.table.name
-    with store.journal.run(name, cursor=store.cursors.read(name)) as results:
-        _take_in_feed(store, landing, register)
-        rows_written = apply_feed(store, register)
-        store.cursors.advance(name, store.cursors.read(f"{name}_taken_in"))
-        results.append(RunResult("ok", rows_written, **date_span(store, register.table)))
-
-
-def feed_start(store: Store, register: Register) -> int | None:
-    """The update id up to which changes are known to be in the register without being read.
+def dump_states(store: Store, landing: Landing) -> DataFrame:
+    """Where each landed dump of the two registers stands, and its ``documents`` if it was read.
 
-    That is where the cursor was last put from outside. Where a sync has put it does not count,
-    since a page from before that may still land.
+    It is ``landing`` until it is complete, ``unchecked`` until the next load, and then
+    ``rejected``, ``loaded`` or, if it is sound but not the newest, ``superseded``.
     """
-    name = register.table.name
-    cursor, taken_in = store.cursors.read(name), store.cursors.read(f"{name}_taken_in")
-    if taken_in is None or cursor is not None and cursor > taken_in:
-        store.cursors.advance(f"{name}_start", cursor)
-    return store.cursors.read(f"{name}_start")
-
-
-def take_in_changes(store: Store, changes: DataFrame, register: Register) -> None:
-    """Remember each company's latest change."""
-    latest, seen = materialize_measured(feed.latest_changes(changes), highest=F.max("update_id"))
-    if seen["rows"]:
-        known = store.read_for(register.changes, latest)
-        named = latest.where(F.isnotnull("org_id"))
-        store.merge(register.changes, not_superseded(named, known, ["org_id"], ["update_id"]))
-        store.cursors.advance(f"{register.table.name}_taken_in", seen["highest"])
-
-
-def take_in_lookups(store: Store, landing: Landing, register: Register) -> None:
-    """Remember each company's newest usable lookup from the files that are new."""
-    with unread(store, landing, register.landed_responses, register.lookups.name) as responses:
-        latest, seen = materialize_measured(feed.latest_lookups(responses, register))
-        if seen["rows"]:
-            known = store.read_for(register.lookups, latest)
-            store.merge(register.lookups, not_superseded(latest, known, ["org_id"], RESPONSE_ORDER))
-
-
-def apply_feed(store: Store, register: Register) -> int:
-    """Write the rows that lack their latest change or lookup, and return their number."""
-    changes, lookups = _since_dump(store, register)
-    stored = store.read_for(register.table, changes)
-    behind = materialize(feed.unreflected_changes(stored, changes, lookups))
-    stored, lookups = store.read_for(register.table, behind), of_companies(lookups, behind)
-    rows, counts = materialize_measured(feed.apply_changes(stored, behind, lookups))
-    if counts["rows"]:
-        _list_new_filers(store, rows, register)
-        store.merge(register.table, rows)
-    return counts["rows"]
-
-
-def _take_in_feed(store: Store, landing: Landing, register: Register) -> None:
-    def take_in_pages() -> None:
-        with unread(store, landing, register.landed_pages, register.changes.name) as pages:
-            landed = feed.explode_changes(pages, register)
-            take_in_changes(store, feed.changes_after(landed, start), register)
-
-    start = feed_start(store, register)
-    side_by_side(store.spark, take_in_pages, lambda: take_in_lookups(store, landing, register))
-
-
-def _since_dump(store: Store, register: Register) -> tuple[DataFrame, DataFrame]:
-    """The latest changes and lookups, less those from before the day of the loaded dump."""
-    changes, lookups = store.read(register.changes), store.read(register.lookups)
-    if (dump_date := loaded_dump_date(store, register)) is None:
-        return changes, lookups
-    midnight = datetime.combine(dump_date, time(), UTC)
-    maybe_later = F.isnull("changed_at") | (F.col("changed_at") >= midnight)
-    return changes.where(maybe_later), lookups.where(F.col("fetched_at") >= midnight)
+    rows = []
+    for register in (COMPANIES, WORKPLACES):
+        ledger = store.ledger(register.landed_dumps)
+        for dump in landing.landed_dumps(register.landed_dumps).deliveries:
+            verdict = ledger.verdict(dump.dump_date, dump.receipt)
+            if not dump.complete:
+                state = "landing"
+            elif verdict is None:
+                state = "unchecked"
+            elif not verdict.sound:
+                state = "rejected"
+            else:
+                state = "loaded" if verdict == ledger.loaded else "superseded"
+            documents = verdict and verdict.documents
+            rows.append((register.table.name, str(dump.dump_date), state, documents))
+    return literal_frame(store.spark, rows, _DUMP_STATE)
 
 
 def load_sub_entities(store: Store, landing: Landing, now: datetime) -> DataFrame:
     """Load the workplaces and apply their feed, then publish and return them.
 
-    Each comes with the name and legal form of its main company. Deleted ones stay, marked.
+    Each comes with the name of its main company. Deleted ones stay, marked.
     """
     load_register(store, landing, now, WORKPLACES)
     sync_register(store, landing, WORKPLACES)
-    workplaces = feed.synced_view(store.read(WORKPLACES.table), WORKPLACES)
+    workplaces = synced_view(store.read(WORKPLACES.table), WORKPLACES)
     linked = link_workplaces(workplaces, live_entities(store.read(ENTITIES)))
-    return store.outputs.publish("workplaces", linked).rows
-
-
-def extract_new_changes(store: Store, landing: Landing, cursor_name: str) -> DataFrame:
-    """Publish the changes beyond a cursor for another system to pick up, then move that cursor.
-
-    Every row carries ``next_cursor``, the id from which the next extract continues.
-    """
-    with unread(store, landing, API_PAGES, f"extract_{cursor_name}") as pages:
-        unseen = feed.changes_after(feed.read_change_feed(pages), store.cursors.read(cursor_name))
-        published = store.outputs.publish("new_changes", unseen, highest=F.max("update_id"))
-        next_cursor = published.measures["highest"]
-        store.cursors.advance(cursor_name, next_cursor)
-    return published.rows.withColumn("next_cursor", F.lit(next_cursor).cast("bigint"))
+    last_change = ["last_update_id", "deleted", "deleted_on"]
+    ordered = linked.select(*linked.drop(*last_change).columns, *last_change)
+    return store.outputs.publish("workplaces", ordered).rows
+
+
+def _newest_sound(ledger: Ledger, deliveries: list[Delivery]) -> Verdict | None:
+    """The dump that the register should hold. The loaded one need not stay in the landing."""
+    known = [ledger.verdict(dump.dump_date, dump.receipt) for dump in deliveries if dump.complete]
+    landed = {dump.dump_date for dump in deliveries}
+    if ledger.loaded and ledger.loaded.dump_date not in landed and not ledger.unsettled:
+        known.append(ledger.loaded)
+    return max((verdict for verdict in known if verdict and verdict.sound), default=None)
+
+
+def _put_in_place(
+    store: Store, ledger: Ledger, dump: Verdict | None, rows: DataFrame, register: Register
+) -> int:
+    """Replace the register by the rows of a dump, or by those from before any dump."""
+    table = register.table
+    is_first = ledger.loaded is None and not ledger.unsettled
+    if is_first and store.is_written(table) and not store.is_adopted(table):
+        store.replace(register.before_dumps, store.read(table))
+    ledger.unsettle()
+    rows_written = replace_register(store, rows, dump and dump.dump_date, register)
+    ledger.loaded, ledger.unsettled = dump, False
+    return rows_written
+
+
+def _before_dumps(store: Store, register: Register) -> DataFrame:
+    if store.is_written(register.before_dumps):
+        return store.read(register.before_dumps)
+    return store.read_adopted(register.table)
+
+
+def _as_loaded(documents: DataFrame, now: datetime) -> DataFrame:
+    return documents.withColumns(
+        {
+            "raw": F.col("doc"),
+            "fetched_at": F.lit(now),
+            "response_id": F.lit(None).cast("bigint"),
+            "last_update_id": F.lit(None).cast("bigint"),
+            "deleted": F.lit(False),
+            "deleted_on": F.lit(None).cast("date"),
+        }
+    )
+
+
+def _dump_result(audit: Row, dump: Delivery) -> RunResult:
+    details = audit.asDict()
+    span = {"min_date": details.pop("min_date"), "max_date": details.pop("max_date")}
+    missing = sum(count for name, count in details.items() if name.startswith("missing_"))
+    miscounted = 0
+    if dump.documents is not None:
+        details["promised_documents"] = dump.documents
+        miscounted = abs(dump.documents - audit.documents)
+    if details.pop("sound") and not miscounted:
+        return RunResult("ok", audit.documents, **span, details=details)
+    errors = missing + audit.surplus_rows + miscounted
+    return RunResult("failed", 0, errors, **span, details=details)

@@ -1,6 +1,7 @@
 """Extending the accounts history backwards from filed annual reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmlake.jobs.common import date_span
 from firmlake.operators.frames import empty_frame
@@ -13,16 +14,16 @@ from firmlake.tables import ACCOUNTS
 
 @scratch_scope()
 def extend_accounts_from_reports(store: Store, pages: DataFrame) -> DataFrame:
-    """Publish and return the figures read from ``pages``, and add the trustworthy ones to accounts.
+    """Publish and return the figures read from ``pages``, and add them to the accounts history.
 
-    A reading is trusted if its balance sheet is complete and adds up. It only ever fills a year
-    that the history lacks, since a statement from the accounts source is exact. The run counts the
-    pages that gave nothing, so that a layout which is not understood shows in the log.
+    They only ever fill a year that the history lacks, marked ``from_report``, and give way when the
+    accounts source delivers that year, since its statements are exact. The run counts the pages
+    that gave nothing, so that a layout which is not understood shows in the log.
     """
     with store.journal.run("accounts", origin="filed reports") as results:
         readings = materialize(page_readings(newest_pages(pages)))
         figures = store.outputs.publish("report_figures", statements_of(readings)).rows
-        new = figures.where("balance_gap is not null and not balance_flag").join(
+        new = figures.withColumn("from_report", F.lit(True)).join(
             store.read(ACCOUNTS), list(ACCOUNTS.key), "left_anti"
         )
         rows = empty_frame(store.spark, ACCOUNTS.columns).unionByName(new, allowMissingColumns=True)

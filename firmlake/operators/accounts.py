@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmlake import documents
 from firmlake.functions.balance import flag_balance
 from firmlake.functions.json import document_schema, parse_json
+from firmlake.functions.measures import is_set
 from firmlake.operators.merge import winning_rows
 from firmlake.operators.responses import RESPONSE_ORDER, latest_responses
 from firmlake.tables import ACCOUNTS
@@ -87,8 +88,9 @@ def statement_documents(answers: DataFrame) -> DataFrame:
 
 def newer_statements(accounts: DataFrame, answers: DataFrame) -> DataFrame:
     """The statements in ``answers`` that are new to ``accounts`` or replace one of its rows."""
-    statements = flatten_accounts(answers, keep_raw=True)
-    return winning_rows(accounts, statements, ACCOUNTS.key, STATEMENT_ORDER)
+    statements = flatten_accounts(answers, keep_raw=True).withColumn("from_report", F.lit(False))
+    exact = accounts.where(~is_set("from_report"))
+    return winning_rows(exact, statements, ACCOUNTS.key, STATEMENT_ORDER)
 
 
 def company_accounts(accounts: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def company_accounts(accounts: DataFrame) -> DataFrame:
 
 def checked_view(accounts: DataFrame) -> DataFrame:
     """The stored statements with their balance check, and without the record of their origin."""
-    return flag_balance(accounts.drop("response_id", "item_no", "raw"))
+    return flag_balance(accounts.drop("response_id", "item_no", "raw", "from_report"))
 
 
 def enrich_accounts(accounts: DataFrame, sample: DataFrame, entities: DataFrame) -> DataFrame:

@@ -118,12 +118,10 @@ def with_county(entities: DataFrame) -> DataFrame:
 
 
 def link_workplaces(workplaces: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add the name and legal form of each workplace's main company, if that is registered."""
-    parents = entities.selectExpr(
-        "org_id as parent_org_id", "name as parent_name", "legal_form as parent_legal_form"
-    )
+    """Add the name of each workplace's main company; without such a company it is an ``orphan``."""
+    parents = entities.selectExpr("org_id as parent_org_id", "name as parent_name", "true as found")
     linked = workplaces.join(parents, "parent_org_id", "left")
-    return linked.select(*workplaces.columns, "parent_name", "parent_legal_form")
+    return linked.select(*workplaces.columns, "parent_name", F.isnull("found").alias("orphan"))
 
 
 def register_diff(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The feed only says that a company changed. Its new values come from a lookup of
 lands among the responses.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake import documents
@@ -47,20 +47,58 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, ["org_id"], ["update_id"])
 
 
-def latest_lookups(
+def decisive_changes(changes: DataFrame) -> DataFrame:
+    """The changes that are a company's latest once those before some day are left out.
+
+    A dump makes the changes before its day void, and one without a time is never void. Ids rise
+    with time, so a company has one or two such changes however often it changes.
+    """
+    dated = changes.withColumn("day", utc_date("changed_at"))
+    from_then_on = Window.partitionBy("org_id").orderBy(F.desc_nulls_first("day"))
+    return (
+        latest_per_key(dated, ["org_id", "day"], ["update_id"])
+        .withColumn("highest", F.max("update_id").over(from_then_on))
+        .where("update_id = highest")
+        .select(*changes.columns)
+    )
+
+
+def usable_lookups(
     responses: DataFrame, register: Register = COMPANIES, keep_raw: bool = True
 ) -> DataFrame:
-    """Each company's newest looked-up document that is complete and really is about it."""
+    """The looked-up documents that are complete and about the right company. Works on a stream."""
     lookups = responses.where(register.is_lookup).where(is_answered()).where("http_status = 200")
     asked = lookups.selectExpr("org_id as asked_for", "body as doc", *RESPONSE_ORDER)
     raw = [F.col("doc").alias("raw")] if keep_raw else []
-    usable = (
+    return (
         flatten_entities(asked, register.fields)
         .where(F.col("org_id") == F.col("asked_for"))
         .dropna(subset=["org_id", *register.table.required])
         .select(*(field.name for field in register.fields), *raw, *RESPONSE_ORDER)
     )
-    return latest_per_key(usable, ["org_id"], RESPONSE_ORDER)
+
+
+def latest_lookups(
+    responses: DataFrame, register: Register = COMPANIES, keep_raw: bool = True
+) -> DataFrame:
+    """The newest of each company's :func:`usable_lookups`."""
+    return latest_per_key(usable_lookups(responses, register, keep_raw), ["org_id"], RESPONSE_ORDER)
+
+
+def as_news(changes: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Changes and lookups as one table or stream, each row with a ``change`` or a ``lookup``."""
+    changed = changes.select("org_id", F.struct("*").alias("change"))
+    looked_up = lookups.select("org_id", F.struct("*").alias("lookup"))
+    return changed.unionByName(looked_up, allowMissingColumns=True)
+
+
+def condensed_news(news: DataFrame) -> DataFrame:
+    """Of some :func:`as_news`, each company's newest lookup and its last change of each day."""
+    newest = F.struct(*(f"lookup.{name}" for name in RESPONSE_ORDER))
+    return news.groupBy("org_id", utc_date("change.changed_at").alias("day")).agg(
+        F.max_by("change", "change.update_id").alias("change"),
+        F.max_by("lookup", F.when(F.isnotnull("lookup"), newest)).alias("lookup"),
+    )
 
 
 def lookups_due(changes: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -73,35 +111,26 @@ def lookups_due(changes: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def unreflected_changes(entities: DataFrame, changes: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The companies' latest ``changes`` whose row lacks that change or their newest lookup."""
-    version = F.struct(*RESPONSE_ORDER)
-    stored = entities.select("org_id", "last_update_id", version.alias("applied"))
-    return (
-        changes.join(lookups.select("org_id", version.alias("newest")), "org_id", "left")
-        .join(stored, "org_id", "left")
-        .where("not update_id <=> last_update_id or newest is not null and not newest <=> applied")
-        .select(*changes.columns)
-    )
-
-
 def apply_changes(entities: DataFrame, changes: DataFrame, lookups: DataFrame) -> DataFrame:
     """The new register rows of the companies in ``changes``, which has one row for each.
 
     A company takes every column of its lookup if it has one, and otherwise keeps its stored values;
-    with neither it gives no row. A deleted company stays as a marked row that remembers the id of
-    its last change, so a change that arrives late can never undo a newer one.
+    with neither it gives no row, nor does one whose row shows both the change and the lookup
+    already. A deleted company stays as a marked row that remembers the id of its last change, so a
+    change that arrives late can never undo a newer one.
     """
     looked_up = [name for name in lookups.columns if name != "org_id"]
     remembered = F.struct(*looked_up, "dump_date", "last_update_id")
     stored = entities.select("org_id", remembered.alias("old"))
     fresh = lookups.select("org_id", F.struct(*looked_up).alias("new"))
     deleted = F.col("change_type").eqNullSafe(DELETION)
+    same_lookup = " and ".join(f"new.{name} <=> old.{name}" for name in RESPONSE_ORDER)
     return (
         changes.join(fresh, "org_id", "left")
         .join(stored, "org_id", "left")
         .where("new is not null or old is not null")
         .where("old.last_update_id is null or update_id >= old.last_update_id")
+        .where(f"not (update_id <=> old.last_update_id and (new is null or {same_lookup}))")
         .select(
             "org_id",
             *(F.expr(f"if(new is null, old.{name}, new.{name})").alias(name) for name in looked_up),

@@ -14,6 +14,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, key, order, F.max_by)
 
 
+def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_per_key`, but the row with the least ``order``."""
+    return _pick_per_key(rows, key, order, F.min_by)
+
+
 def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     payload = F.struct(*(name for name in rows.columns if name not in key))
     picked = rows.groupBy(*key).agg(pick(payload, F.struct(*order)).alias("_row"))
@@ -54,14 +59,13 @@ def changed_rows(current: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
 
 def replace_keys(current: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``current`` without the rows that match ``keys`` on all of its columns, plus ``rows``."""
-    kept = current.join(keys, keys.columns, "left_anti")
-    return kept.select(*current.columns).unionByName(rows)
+    return rows.unionByName(current.join(keys, keys.columns, "left_anti"))
 
 
 def insert_missing(
     current: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the earliest incoming row of each unseen key, and mark it in the column ``added``."""
-    unseen = _pick_per_key(incoming, key, order, F.min_by).join(current, list(key), "left_anti")
+    unseen = earliest_per_key(incoming, key, order).join(current, list(key), "left_anti")
     added = unseen.select(*current.columns, F.lit(True).alias("added"))
     return current.withColumn("added", F.lit(False)).unionByName(added)

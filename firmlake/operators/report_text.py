@@ -6,19 +6,20 @@ with the cells of a table set apart by tabs or by two or more spaces. A statemen
 perhaps a unit, a heading with its years, and then a line for each figure.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.balance import flag_balance
 from firmlake.operators.accounts import COMPANY_ACCOUNTS, GROUP_ACCOUNTS
-from firmlake.operators.merge import latest_per_key
+from firmlake.operators.merge import earliest_per_key, latest_per_key
 from firmlake.operators.rates import HOME_CURRENCY
 from firmlake.tables import ACCOUNTS
 
 PAGE_KEY = ("org_id", "fiscal_year", "page_no")
-_READING = ("year", "accounts_type", "currency", "figure", "amount")
+_READING = ("year", "accounts_type", "figure", "amount")
 
 # The titles and the captions of the totals in Norwegian income statements and balance sheets.
 _TITLES = {
@@ -50,7 +51,7 @@ _CAPTIONS = {
 FIGURES = tuple(dict.fromkeys(_CAPTIONS.values()))
 
 # How a unit names its power of ten and its currency.
-_EXPONENTS = {"": 0, "hele": 0, "tusen": 3, "1000": 3, "t": 3, "mill": 6, "mill.": 6, "m": 6}
+_EXPONENTS = {"": 0, "hele": 0, "tusen": 3, "1000": 3, "mill": 6, "mill.": 6}
 _CURRENCY_CODES = ("NOK", "USD", "EUR", "SEK", "DKK", "GBP", "CAD", "CHF")
 _CURRENCIES = {**dict(zip(_CURRENCY_CODES, _CURRENCY_CODES)), "kroner": HOME_CURRENCY}
 
@@ -63,9 +64,13 @@ def _folded(text: str) -> str:
     return text.lower().replace("rn", "m").translate(str.maketrans(*_LOOK_ALIKES))
 
 
-_UNIT_START = rf"\(?(?:{_folded('beløp i|tall i')}):? "
+def _any_of(forms: Iterable[str]) -> str:
+    return "|".join(re.escape(_folded(form)) for form in forms if form)
+
+
+_UNIT = f"{_folded('Beløp i')}:? (?:({_any_of(_EXPONENTS)}) )?({_any_of(_CURRENCIES)})"
 _YEAR = r"(?:\d\d\.\d\d\.)?\d{4}"
-_HEADING = rf"^(?:{_UNIT_START}[^\t]*\t)?((?:{_folded('note')}\t)?{_YEAR}(?:\t{_YEAR})*+)$"
+_HEADING = rf"^(?:{_UNIT}\t)?((?:{_folded('Note')}\t)?{_YEAR}(?:\t{_YEAR})*+)\z"
 _NUMBER = r"(?:\d{1,3}(?:[ .]\d{3})++|\d+)(?:,\d+)?"
 
 
@@ -82,42 +87,38 @@ def extract_report_figures(pages: DataFrame) -> DataFrame:
 def page_readings(pages: DataFrame) -> DataFrame:
     """One row per ``amount`` that is sure to be a ``figure`` of a ``year``; the rest are left out.
 
-    A line counts only below a title, so notes and prose give nothing. Its heading's years must
-    follow each other or be just the report's own, and a unit, if there is one, must be legible.
-    A line with too few or too many cells, or whose first amount could be the number of a note, is
-    ambiguous.
+    A line takes the nearest title, heading and unit above it on its page. It counts only below a
+    title, so notes and prose give nothing, and only if its heading has the report's own year; later
+    years are left out. Without a unit, amounts are unscaled and their ``currency`` is null. A line
+    with too few or too many cells, or whose first amount could be a note's number, is ambiguous.
     """
     folded = F.translate(F.replace(F.lower("text"), F.lit("rn"), F.lit("m")), *_LOOK_ALIKES)
     line = F.regexp_replace(F.btrim("raw_line", F.lit(" \t")), r"[ \t]{2,}+", "\t")
     first_cell = F.substring_index("line", "\t", 1)
     announced = {
         "accounts_type": _looked_up(first_cell, _TITLES),
-        "unit": F.when(F.col("line").rlike(f"^{_UNIT_START}"), _unit(first_cell)),
-        "heading": F.nullif(F.regexp_extract("line", _HEADING, 1), F.lit("")),
+        "unit": _unit(first_cell),
+        "heading": F.nullif(F.regexp_extract("line", _HEADING, 3), F.lit("")),
     }
     above = Window.partitionBy(*PAGE_KEY).orderBy("line_no")
     years = F.regexp_extract_all("heading", F.lit(r"\d{4}"), 0).cast("array<int>")
-    sure_years = """size(array_distinct(years)) = size(years)
-        and array_max(years) - array_min(years) = size(years) - 1
-        and (size(years) > 1 or get(years, 0) = fiscal_year)"""
     has_note = f"startswith(heading, '{_folded('note')}')"
-    unambiguous = f"""case size(cells) - size(years)
-        when 1 then not ({has_note} and get(cells, 1) rlike '^[1-9][0-9]?$')
+    unambiguous = rf"""case size(cells) - size(years)
+        when 1 then not ({has_note} and get(cells, 1) rlike r'^[1-9][0-9]?\z')
         when 2 then {has_note}
     end"""
-    plain_unit = F.struct(F.lit(HOME_CURRENCY).alias("currency"), F.lit(0).alias("exponent"))
     cell = F.expr("get(cells, size(cells) - size(years) + column)")
     return (
         pages.select("*", F.posexplode(F.split(folded, "\n")).alias("line_no", "raw_line"))
         .select(*PAGE_KEY, "fetched_at", "line_no", line.alias("line"))
         .withColumns({name: F.last(announced[name], True).over(above) for name in announced})
         .withColumns({"cells": F.split("line", "\t"), "years": years})
-        .withColumns({"figure": _figure(first_cell), "unit": F.coalesce("unit", plain_unit)})
-        .where(f"{sure_years} and {unambiguous}")
+        .withColumn("figure", _looked_up(first_cell, _CAPTIONS))
+        .where(f"array_contains(years, fiscal_year) and {unambiguous}")
         .select("*", F.posexplode("years").alias("column", "year"))
-        .withColumn("amount", _amount(cell, F.col("unit.exponent")))
-        .withColumn("currency", F.col("unit.currency"))
-        .select(*PAGE_KEY, "fetched_at", "line_no", *_READING)
+        .where("year <= fiscal_year")
+        .withColumn("amount", _amount(cell, F.coalesce("unit.exponent", F.lit(0))))
+        .select(*PAGE_KEY, "fetched_at", "line_no", "column", "unit.currency", *_READING)
         .dropna(subset=_READING)
     )
 
@@ -127,10 +128,11 @@ def statements_of(readings: DataFrame) -> DataFrame:
 
     A report also shows the year before for comparison. That column supplies years that have no
     report, and figures that are illegible in a year's own report, which otherwise goes first.
-    Amounts in different currencies are never mixed. A figure that cannot be read is null, and one
-    that is misread usually shows in ``balance_flag``.
+    A statement is in the first currency that is named, and amounts in another or in none are not
+    mixed in. A figure that cannot be read is null, and one that is misread usually shows in
+    ``balance_flag``.
     """
-    place = F.expr("struct(abs(fiscal_year - year) as distance, fiscal_year, page_no, line_no)")
+    place = F.struct("fiscal_year", "page_no", "line_no", "column")
 
     def first_reading(figure: str) -> Column:
         return F.min_by("amount", F.when(F.col("figure") == figure, place)).alias(figure)
@@ -140,11 +142,11 @@ def statements_of(readings: DataFrame) -> DataFrame:
         .agg(
             *map(first_reading, FIGURES),
             F.max("fetched_at").alias("fetched_at"),
-            F.struct(-F.min(place)["distance"], F.count("*")).alias("precedence"),
+            F.struct(F.isnull("currency"), F.min(place)).alias("precedence"),
         )
         .withColumnRenamed("year", "fiscal_year")
     )
-    statements = latest_per_key(per_currency, ACCOUNTS.key, ["precedence", "currency"])
+    statements = earliest_per_key(per_currency, ACCOUNTS.key, ["precedence"])
     return flag_balance(statements.drop("precedence"))
 
 
@@ -154,23 +156,13 @@ def _looked_up(cell: Column, meanings: Mapping[str, object]) -> Column:
 
 
 def _unit(cell: Column) -> Column:
-    """The currency that a unit names, and the power of ten that the rest of it stands for."""
-    words = F.regexp_replace(cell, rf"^{_UNIT_START}|\)$", "")
-    currency = "|".join(map(_folded, _CURRENCIES))
-    return F.struct(
-        _looked_up(F.regexp_extract(words, currency, 0), _CURRENCIES).alias("currency"),
-        _looked_up(F.regexp_replace(words, f"{currency}| ", ""), _EXPONENTS).alias("exponent"),
-    )
-
-
-def _figure(caption: Column) -> Column:
-    """The figure whose caption this is, allowing for one misread character; else null."""
-    return F.coalesce(
-        *(
-            F.when(F.levenshtein(caption, F.lit(_folded(text)), 1) >= 0, figure)
-            for text, figure in _CAPTIONS.items()
-        )
+    """The currency and the power of ten that a cell names, or null if it is no unit."""
+    whole = rf"^{_UNIT}\z"
+    named = F.struct(
+        _looked_up(F.regexp_extract(cell, whole, 1), _EXPONENTS).alias("exponent"),
+        _looked_up(F.regexp_extract(cell, whole, 2), _CURRENCIES).alias("currency"),
     )
+    return F.when(cell.rlike(whole), named)
 
 
 def _amount(cell: Column, exponent: Column) -> Column:

@@ -22,6 +22,8 @@ DEPUTY = "VARA"
 
 UNKNOWN_CODE = "?"
 
+_SNAPSHOT_ORDER = ("fetched_at", "answered", "response_id")
+
 # Just enough of a roles body to count its groups and roles.
 ROLES_OUTLINE_SCHEMA = "struct<rollegrupper:array<struct<roller:array<struct<>>>>>"
 
@@ -111,20 +113,24 @@ def dumped_answers(dumps: DataFrame) -> DataFrame:
     )
 
 
-def newer_snapshots(roles: DataFrame, roles_raw: DataFrame, answers: DataFrame) -> DataFrame:
+def newer_snapshots(
+    roles: DataFrame, roles_raw: DataFrame, answers: DataFrame, answered: bool = True
+) -> DataFrame:
     """The answers that become a company's snapshot of a day, as rows of the raw roles table.
 
     An answer is a snapshot if it has a role group, even one without roles: that clears the day.
-    The newest of a day wins, unless either table already holds something later for that day.
+    The newest of a day wins, unless either table already holds something later for that day. At the
+    same time, one that was ``answered`` to a request beats one from a dump, and then the higher id.
     """
     snapshots = (
         with_role_groups(answers)
         .where(F.size("roles.rollegrupper") > 0)
         .select("org_id", _snapshot_date(), *RESPONSE_ORDER, "body", "roles")
+        .withColumn("answered", F.lit(answered))
     )
     # Nothing fetched before the oldest answer can beat one, which spares reading the history.
     rivals = F.col("fetched_at") >= answers.agg(F.min("fetched_at")).scalar()
-    winners = winning_rows(roles_raw.where(rivals), snapshots, ROLES.key, RESPONSE_ORDER)
+    winners = winning_rows(roles_raw.where(rivals), snapshots, ROLES.key, _SNAPSHOT_ORDER)
     stored = roles.where(rivals).groupBy(*ROLES.key).agg(F.max("fetched_at").alias("fetched_at"))
     return not_superseded(winners, stored, ROLES.key, RESPONSE_ORDER)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.operators import accounts as statements
 from firmlake.operators import rates
 from firmlake.plans.dataset import Dataset
-from firmlake.reports import accounts
+from firmlake.reports import accounts, estimates
 from firmlake.tables import ACCOUNTS
 
 
@@ -82,3 +82,12 @@ def accounts_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's change from one year to the next, in NOK."""
     data = Dataset(spark, data_dir)
     return accounts.accounts_growth(data.accounts, data.fx_rates)
+
+
+def weighted_register_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stratum's totals for 2024 in NOK, as estimated from the sample."""
+    data = Dataset(spark, data_dir)
+    totals = estimates.weighted_register_totals(
+        data.entities, data.sample, data.accounts, data.fx_rates, 2024
+    )
+    return data.outputs.publish("weighted_register_totals", totals).rows

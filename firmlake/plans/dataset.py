@@ -46,7 +46,7 @@ class Dataset:
         adopted = {table: f"{data_dir}/{name}.parquet" for table, name in STORED_FILES.items()}
         root = shared_folder(spark) / f"firmlake-store-{uuid.uuid4().hex}"
         self.landing = Landing(spark, data_dir)
-        self.store = Store(spark, root.path, adopted)
+        self.store = Store(spark, root.path, adopted, buckets=None)
         self.outputs = self.store.outputs
 
     entities = _stored(tables.ENTITIES)
@@ -66,7 +66,7 @@ class Dataset:
         """The stored tables together with the landed rates."""
         return replace(Snapshot.of(self.store), fx_rates=self.fx_rates)
 
-    def store_at_feed_cursor(self) -> Store:
-        """The store, with its cursor where the feed stood when the register was loaded."""
-        self.store.cursors.advance(tables.ENTITIES.name, FEED_CURSOR)
+    def store_at_feed_cursor(self, table: tables.Table = tables.ENTITIES) -> Store:
+        """The store, with a table's cursor where the feed stood when the register was loaded."""
+        self.store.cursors.advance(table.name, FEED_CURSOR)
         return self.store

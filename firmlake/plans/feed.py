@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.jobs import register
+from firmlake.jobs import sync
 from firmlake.operators import feed
 from firmlake.operators.entities import DISTRESS_FLAGS
 from firmlake.plans.dataset import FEED_CURSOR, Dataset
@@ -19,21 +19,21 @@ def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that the stored register has not seen, and the cursor that follows them."""
     data = Dataset(spark, data_dir)
     store = data.store_at_feed_cursor()
-    return register.extract_new_changes(store, data.landing, COMPANIES.table.name)
+    return sync.extract_new_changes(store, data.landing, COMPANIES.table.name)
 
 
 def lookups_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of changed companies whose new document has not been fetched yet."""
     data = Dataset(spark, data_dir)
     store = data.store_at_feed_cursor()
-    return register.publish_lookups_due(store, data.landing)
+    return sync.publish_lookups_due(store, data.landing)
 
 
 def sync_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after applying the feed, with deleted companies kept as marked rows."""
     data = Dataset(spark, data_dir)
     store = data.store_at_feed_cursor()
-    register.sync_register(store, data.landing)
+    sync.sync_register(store, data.landing)
     return feed.synced_view(data.entities)
 
 

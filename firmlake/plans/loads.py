@@ -8,6 +8,7 @@ from firmlake.jobs import analyses, dashboard, exports, loads, rates, register,
 from firmlake.operators import entities, sampling
 from firmlake.operators.entities import ENTITY_COLUMNS
 from firmlake.plans.dataset import NOW, Dataset
+from firmlake.registers import COMPANIES, WORKPLACES
 from firmlake.reports.overview import source_stats
 from firmlake.store.snapshot import Snapshot
 
@@ -31,6 +32,14 @@ def load_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.entities.select(*ENTITY_COLUMNS, "dump_date")
 
 
+def dump_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dumps of companies and workplaces a load rejects, passes over and ends up with."""
+    data = Dataset(spark, data_dir)
+    for each in (COMPANIES, WORKPLACES):
+        register.load_register(data.store, data.landing, NOW, each)
+    return register.dump_states(data.store, data.landing)
+
+
 def register_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the dumps would add to, remove from or change in the register."""
     data = Dataset(spark, data_dir)

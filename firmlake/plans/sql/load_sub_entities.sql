@@ -26,9 +26,9 @@ WITH texts AS (
         TRY_CAST(c ->> '$.oppdateringsid' AS BIGINT) AS last_update_id,
         TRY_CAST(regexp_extract(c ->> '$.dato', '^\d{4}-.*T.*Z$') AS TIMESTAMPTZ) AS changed_at,
         (c ->> '$.endringstype') = 'Sletting' AS is_deletion
-    FROM items WHERE last_update_id IS NOT NULL
+    FROM items
+    WHERE last_update_id IS NOT NULL AND coalesce(changed_at >= (SELECT since FROM loaded), true)
     QUALIFY row_number() OVER (PARTITION BY org_id ORDER BY last_update_id DESC) = 1
-        AND coalesce(changed_at >= (SELECT since FROM loaded), true)
 ), workplaces AS (
     SELECT flat.* EXCLUDE (dump_date, asked_for, fetched_at, response_id) FROM flat, loaded
     WHERE dump_date = day
@@ -38,7 +38,7 @@ WITH texts AS (
 )
 SELECT w.*, last_update_id, coalesce(is_deletion, false) AS deleted,
     CASE WHEN is_deletion THEN timezone('UTC', changed_at)::DATE END AS deleted_on,
-    e.name AS parent_name, e.legal_form AS parent_legal_form
+    e.name AS parent_name, e.org_id IS NULL AS orphan
 FROM workplaces w
 LEFT JOIN changed USING (org_id)
 LEFT JOIN stored_entities e ON e.org_id = parent_org_id

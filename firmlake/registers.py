@@ -20,6 +20,8 @@ class Register:
     table: Table
     changes: Table
     lookups: Table
+    behind: Table
+    before_dumps: Table
     fields: tuple[Field, ...]
     dated_by: str
     landed_dumps: Table
@@ -38,6 +40,8 @@ COMPANIES = Register(
     table=tables.ENTITIES,
     changes=tables.ENTITY_CHANGES,
     lookups=tables.ENTITY_LOOKUPS,
+    behind=tables.ENTITIES_BEHIND,
+    before_dumps=tables.ENTITIES_BEFORE_DUMPS,
     fields=documents.ENTITY,
     dated_by="registered_on",
     landed_dumps=landing.ENTITY_DUMP,
@@ -51,6 +55,8 @@ WORKPLACES = Register(
     table=tables.SUB_ENTITIES,
     changes=tables.SUB_ENTITY_CHANGES,
     lookups=tables.SUB_ENTITY_LOOKUPS,
+    behind=tables.SUB_ENTITIES_BEHIND,
+    before_dumps=tables.SUB_ENTITIES_BEFORE_DUMPS,
     fields=documents.SUB_ENTITY,
     dated_by="started_on",
     landed_dumps=landing.SUB_ENTITY_DUMP,

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.dates import utc_date
 from firmlake.functions.measures import Band, band_index, band_label, share, share_of_known, total
 from firmlake.operators.accounts import KEY_FIGURES
 from firmlake.operators.entities import industry_division, with_county
@@ -137,6 +136,12 @@ def population_by_stratum(
     return sizes.unpivot([], None, "stratum", "entities")
 
 
+def current_stratum(banded_form: str = "AS") -> Column:
+    """A company's finest stratum as :func:`population_by_stratum` names it, like ``AS 1-9``."""
+    banded = F.concat_ws(" ", "legal_form", band_label(_staff_band(), STAFF_BANDS))
+    return F.when(F.col("legal_form") == banded_form, banded).otherwise(F.col("legal_form"))
+
+
 def main_field_completeness(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     """How well the main register fields and the key figures are filled."""
     datasets = {"entities": (entities, MAIN_FIELDS), "accounts": (accounts, KEY_FIGURES)}
@@ -163,13 +168,6 @@ def change_type_counts(changes: DataFrame, since: datetime) -> DataFrame:
     return count_by(recent, "change_type", name="changes").orderBy(F.desc("changes"), "change_type")
 
 
-def daily_change_counts(changes: DataFrame) -> DataFrame:
-    """Register changes by UTC day and type. Works on a stream too."""
-    dated = changes.dropna(subset=["changed_at", "change_type"])
-    day = utc_date("changed_at").alias("change_date")
-    return count_by(dated, day, "change_type", name="changes")
-
-
 def workplace_employment(workplaces: DataFrame, entities: DataFrame) -> DataFrame:
     """Workplaces and their staff by county and industry division.
 

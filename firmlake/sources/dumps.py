@@ -1,6 +1,5 @@
 """Reading register dumps from JSON files, one row per document and with no schema inference."""
 
-import logging
 import re
 from collections.abc import Collection, Iterator
 from datetime import date
@@ -8,47 +7,98 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import utc_date
 from firmlake.functions.shipping import ship_with_tasks
-from firmlake.operators.frames import empty_frame, literal_frame
+from firmlake.operators.frames import empty_frame, union_all
 from firmlake.sources.json_blocks import cut_documents, with_outline
 from firmlake.store.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_log = logging.getLogger(__name__)
+DATE_PATTERN = r"\d{4}-\d\d-\d\d"
 
-FILE_RECEIPT = (
-    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+_FILE_ID = (
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) as file"
 )
-
-_DOCUMENT = {"dump_date": "date", "doc": "string"}
-_LAST_DATE = r".*(\d{4}-\d\d-\d\d)"
-_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE\b.*? file \w+:/*(/\S+)\.\s")
-_HAS_LINES = re.compile(r"\.jsonl(\.[^/]*)?$")
-_LINE_FILES, _OTHER_FILES = "*.jsonl{,.*}", "*.{json,json.gz,txt.gz}"
-
-# A whole array may be on one line, so such files are read in pieces that end at this character.
-_PIECE_END = b"{"
+_DUMP_FILES = "*.{json,jsonl,jsonl.*,json.gz,txt.gz}"
+_LINES, _PLAIN, _GZIP = "lines", "plain", "gzip"
+_FORM = f"""case
+    when endswith(_metadata.file_name, '.gz') then '{_GZIP}'
+    when endswith(_metadata.file_name, '.json') then '{_PLAIN}'
+    else '{_LINES}'
+end"""
+
+# A whole array may be on one line, so such files are read in pieces that end at this letter. Every
+# document has it in the key of its number, and it cannot stand between documents. A file that
+# breaks off loses its unfinished piece, so what is left always ends in the middle of a document.
+_PIECE_END = b"j"
 _PIECES_PER_BLOCK = 128
+# No gzip file without content is larger than this, whatever name its header holds.
+_EMPTY_GZIP_BYTES = 1024
 
 
-def dump_files(spark: SparkSession, folder: str, undated: date | None = None) -> DataFrame:
-    """The ``path``, ``receipt`` and ``dump_date`` of each dump file below a folder, unopened.
+class DumpFiles:
+    """The dump files below a folder, listed once. A file that lands later is not read.
 
     A file belongs to the dump of the last date in its path. One without a date belongs to the dump
     of ``undated``, or else of the UTC day on which it was last modified.
+
+    ``listing`` has a row per file, none of which has been opened: ``file``, a hash that changes
+    with it, ``dump_date``, and the ``dated_folder`` that holds it, if there is one.
     """
-    pattern = f"{{{_LINE_FILES},{_OTHER_FILES}}}"
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select("_metadata.file_path", F.expr(FILE_RECEIPT), _dump_date(undated)).toDF(
-        "path", "receipt", "dump_date"
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, undated: date | None = None) -> None:
+        self._spark, self._folder = spark, folder.rstrip("/")
+        modified = utc_date("_metadata.file_modification_time")
+        self._dump_date = F.coalesce(date_in_path(), F.lit(undated), modified)
+        own_name = re.escape(self._folder.rpartition("/")[2])
+        dated = F.regexp_extract("path", rf"^(.*/{own_name}/.*{DATE_PATTERN}[^/]*)/", 1)
+        self.listing = self._open("binaryFile").select(
+            F.expr(_FILE_ID),
+            self._dump_date.alias("dump_date"),
+            F.nullif(dated, F.lit("")).alias("dated_folder"),
+            F.expr(_FORM).alias("form"),
+        )
+
+    def documents(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The ``dump_date`` and JSON text (``doc``) of every document, or of those of ``dates``.
+
+        The files are unpacked once, into tables that many tasks can read, and no others are opened.
+        ``*.jsonl`` files, compressed or not, have a document per line. ``*.json``, ``*.json.gz``
+        and ``*.txt.gz`` may also be one array of any size. Inflating a gzip file is the only step
+        that takes a single task.
+
+        Text that cannot be cut into documents gives an unreadable one. So does a gzip file that
+        cannot be read to its end, wherever it breaks off, and it holds up no other file.
+        """
+
+        def is_wanted(dump_date: Column) -> Column:
+            return F.lit(True) if dates is None else dump_date.isin(list(dates))
+
+        def text_of(form: str, **options) -> DataFrame:
+            # Only a file that one task reads may be left off: a split would leave a hole instead.
+            text = self._open("text", ignoreCorruptFiles=form == _GZIP, **options)
+            return text.where(is_wanted(self._dump_date) & (F.expr(_FORM) == form))
+
+        listed = self.listing.where(is_wanted(F.col("dump_date")))
+        forms = listed.agg(F.collect_set("form")).first()[0]
+        found = [empty_frame(self._spark, {"file": "bigint", "doc": "string"})]
+        if _LINES in forms:
+            found.append(_of_lines(text_of(_LINES)))
+        if in_pieces := [form for form in forms if form != _LINES]:
+            blocks = _in_blocks([text_of(form, lineSep=_PIECE_END.decode()) for form in in_pieces])
+            found.append(cut_documents(blocks, ["file"], ["split", "block_no"]))
+            if _GZIP in forms:
+                zipped = listed.where(F.col("form") == _GZIP)
+                found.append(_broken_at_once(zipped, blocks, text_of(_GZIP, wholetext=True)))
+        return union_all(found).join(listed, "file").select("dump_date", "doc")
+
+    def _open(self, file_format: str, **options) -> DataFrame:
+        options |= {"recursiveFileLookup": True, "pathGlobFilter": _DUMP_FILES}
+        return self._spark.read.load(self._folder, file_format, **options)
 
 
 def read_json_dump(
@@ -57,81 +107,39 @@ def read_json_dump(
     dates: Collection[date] | None = None,
     undated: date | None = None,
 ) -> DataFrame:
-    """The ``dump_date`` and JSON text (``doc``) of every document in the :func:`dump_files`.
+    """The :meth:`DumpFiles.documents` of the files that are below a folder now."""
+    return DumpFiles(spark, folder, undated).documents(dates)
 
-    Only the files of ``dates`` are opened, if these are given. They are unpacked once, into tables
-    that many tasks can read. ``*.jsonl`` files, compressed or not, have a document per line.
-    ``*.json``, ``*.json.gz`` and ``*.txt.gz`` may also be one array of any size. Inflating a gzip
-    file is the only step that takes a single task.
 
-    Text that cannot be cut into documents gives an unreadable one. A dump with a file that cannot
-    be read at all, such as a download that was cut off, gives nothing else. It is thus rejected
-    without holding up the other dumps.
-    """
-    listed = dump_files(spark, folder, undated)
-    files = (listed if dates is None else listed.where(F.col("dump_date").isin(*dates))).collect()
-    broken: set[date] = set()
-
-    def unpack(has_lines: bool) -> DataFrame:
-        receipts = [
-            file.receipt
-            for file in files
-            if bool(_HAS_LINES.search(file.path)) == has_lines and file.dump_date not in broken
-        ]
-        if not receipts:
-            return empty_frame(spark, {"receipt": "bigint", "doc": "string"})
-        pattern, end = (_LINE_FILES, None) if has_lines else (_OTHER_FILES, _PIECE_END.decode())
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        text = of_files(reader.text(folder, lineSep=end), receipts)
-        return _of_lines(text) if has_lines else _of_pieces(text)
-
-    while True:
-        try:
-            documents = unpack(has_lines=True).union(unpack(has_lines=False))
-            break
-        except (Py4JJavaError, PySparkException) as error:
-            path = _UNREADABLE_FILE.search(str(error))
-            culprit = next((file for file in files if path and file.path.endswith(path[1])), None)
-            if culprit is None or culprit.dump_date in broken:
-                raise
-            _log.warning("cannot read %s", culprit.path)
-            broken.add(culprit.dump_date)
-
-    days = [(file.receipt, str(file.dump_date)) for file in files]
-    dated = literal_frame(spark, days, {"receipt": "bigint", "dump_date": "date"})
-    stand_ins = literal_frame(spark, [(str(day), "") for day in broken], _DOCUMENT)
-    return documents.join(dated, "receipt").select(*_DOCUMENT).union(stand_ins)
-
-
-def of_files(rows: DataFrame, receipts: Collection[int]) -> DataFrame:
-    """What a file source holds in the files with the given receipts; the others are not opened."""
-    return rows.where(f"{FILE_RECEIPT} in ({', '.join(f'{each}L' for each in receipts)})")
-
-
-def _dump_date(undated: date | None) -> Column:
-    named = F.regexp_extract("_metadata.file_path", _LAST_DATE, 1).try_cast("date")
-    return F.coalesce(named, F.lit(undated), utc_date("_metadata.file_modification_time"))
+def date_in_path() -> Column:
+    """The last date in the path of the file that a row comes from, or null."""
+    return F.regexp_extract("_metadata.file_path", f".*({DATE_PATTERN})", 1).try_cast("date")
 
 
 def _of_lines(lines: DataFrame) -> DataFrame:
-    documents = lines.selectExpr(f"{FILE_RECEIPT} as receipt", "value as doc")
+    documents = lines.selectExpr(_FILE_ID, "value as doc")
     return materialize(documents.where(F.col("doc").rlike(r"\S")).hint("rebalance"))
 
 
-def _of_pieces(pieces: DataFrame) -> DataFrame:
-    located = pieces.selectExpr(
-        f"{FILE_RECEIPT} as receipt", "_metadata.file_block_start as split", "binary(value) as text"
-    )
-    schema = "receipt long, split long, block_no long, text binary"
-    blocks = materialize(with_outline(located.mapInArrow(_blocks, schema).hint("rebalance")))
-    return cut_documents(blocks, ["receipt"], ["split", "block_no"])
+def _broken_at_once(files: DataFrame, blocks: DataFrame, whole_texts: DataFrame) -> DataFrame:
+    """An unreadable document for each of the files that gave no piece, unless it is just empty."""
+    readable = whole_texts.where(f"_metadata.file_size <= {_EMPTY_GZIP_BYTES}").selectExpr(_FILE_ID)
+    accounted_for = blocks.select("file").union(readable).distinct()
+    return files.join(accounted_for, "file", "left_anti").selectExpr("file", "'' as doc")
+
+
+def _in_blocks(scans: list[DataFrame]) -> DataFrame:
+    columns = _FILE_ID, "_metadata.file_block_start as split", "binary(value) as text"
+    pieces = union_all(scan.selectExpr(*columns) for scan in scans)
+    blocks = pieces.mapInArrow(_blocks, "file long, split long, block_no long, text binary")
+    return materialize(with_outline(blocks.hint("rebalance")))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the pieces of each split of a file, which arrive in order, together in blocks."""
     made, last_split = 0, None
     for batch in batches:
-        splits = np.column_stack([batch["receipt"], batch["split"]])
+        splits = np.column_stack([batch["file"], batch["split"]])
         opens_split = np.append(tuple(splits[0]) != last_split, np.diff(splits, axis=0).any(axis=1))
         starts = np.flatnonzero(opens_split | (np.arange(len(batch)) % _PIECES_PER_BLOCK == 0))
         # The reader took the end off the piece before, which every piece but a file's first has.

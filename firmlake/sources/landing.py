@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from firmlake.errors import JobError
 from firmlake.functions.dates import utc_date
-from firmlake.operators.frames import empty_frame
+from firmlake.operators.frames import empty_frame, union_all
 from firmlake.session import apply_job_defaults
-from firmlake.sources.dumps import FILE_RECEIPT, dump_files, of_files, read_json_dump
+from firmlake.sources.deliveries import LandedDumps, dumps_in_files, dumps_in_table
+from firmlake.sources.dumps import read_json_dump
 from firmlake.store.location import Location
-from firmlake.tables import Table
+from firmlake.tables import RESPONSE_COLUMNS, Table
+
+# Spark would otherwise pass over a file that is a week older than the newest that it has read.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 ENTITY_DUMP = Table(
     "entity_dump", {"doc_no": "bigint", "dump_date": "date", "doc": "string"}, key=("doc_no",)
@@ -23,21 +27,7 @@ SUB_ENTITY_DUMP = Table("sub_entity_dump", ENTITY_DUMP.columns, ENTITY_DUMP.key)
 # A role dump may give the time at which each file was downloaded instead of its date.
 ROLE_DUMP = Table("role_dump", {**ENTITY_DUMP.columns, "fetched_at": "timestamp"}, ENTITY_DUMP.key)
 
-RESPONSES = Table(
-    "responses",
-    {
-        "response_id": "bigint",
-        "source": "string",
-        "org_id": "string",
-        "run_id": "bigint",
-        "fetched_at": "timestamp",
-        "http_status": "int",
-        "body": "string",
-        "transport_error": "string",
-    },
-    key=("response_id",),
-    unique=False,
-)
+RESPONSES = Table("responses", RESPONSE_COLUMNS, key=("response_id",), unique=False)
 
 API_PAGES = Table(
     "api_pages",
@@ -122,10 +112,12 @@ def read_fx_csv(spark: SparkSession, folder: str) -> DataFrame:
 class Landing:
     """Landed input, always read with a fixed schema.
 
-    Each input is either the Parquet file or folder ``NAME.parquet``, or the folder ``NAME`` of
-    files as downloaded: JSON for dumps, CSV for rates, and JSON Lines records for the rest. Input
-    that has not landed yet is empty. A stream takes up to ``batch_bytes`` of files per batch, and
-    at least one file. ``undated`` is the date of the dump files that have none in their path.
+    An input is the Parquet file or folder ``NAME.parquet``, or the folder ``NAME`` of files as
+    downloaded: JSON for dumps, CSV for rates, and JSON Lines records for the rest. Records may land
+    in both forms, and any file may be in a subfolder. Input that has not landed yet is empty.
+
+    A stream takes up to ``batch_bytes`` of files per batch, and at least one file. ``undated`` is
+    the date of the dump files that have none in their path.
     """
 
     def __init__(
@@ -143,21 +135,31 @@ class Landing:
         if not self._folder.exists():
             raise JobError(f"the landing folder {folder} does not exist")
 
-    def read(self, table: Table, receipts: Collection[int] | None = None) -> DataFrame:
-        """The records of all files of an input, or of those with the given receipts."""
-        file_format, location = self._find(table)
-        if file_format is None or receipts is not None and not receipts:
-            return empty_frame(self._spark, table.columns)
-        rows = self._spark.read.load(location.path, file_format, table.schema)
-        return rows if receipts is None else of_files(rows, receipts)
-
-    def file_receipts(self, table: Table) -> DataFrame:
-        """The ``receipt`` of each file of an input. No file is opened."""
-        file_format, location = self._find(table)
-        if file_format is None:
-            return empty_frame(self._spark, {"receipt": "bigint"})
-        files = self._spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
-        return files.selectExpr(f"{FILE_RECEIPT} as receipt")
+    def read(self, table: Table) -> DataFrame:
+        """The records of all files of an input."""
+        scans = []
+        for file_format, location in self._forms(table).items():
+            if location.exists():
+                reader = self._spark.read.option("recursiveFileLookup", True)
+                rows = reader.load(location.path, file_format, table.schema)
+                scans.append(_with_folder_values(rows, location, table))
+        return union_all(scans) if scans else empty_frame(self._spark, table.columns)
+
+    def stream(self, table: Table) -> DataFrame:
+        """The records of an input as a stream that picks up files as they land, in either form.
+
+        Spark knows a file by its path, so new content must come under a new name.
+        """
+        scans = []
+        for file_format, location in self._forms(table).items():
+            reader = self._spark.readStream.options(
+                recursiveFileLookup=True, maxBytesPerTrigger=self._batch_bytes, **_ANY_AGE
+            )
+            # Named by a pattern, the input may be a single file, or not be there yet.
+            pattern = self._folder / f"{{{location.name}}}"
+            rows = reader.load(pattern.path, file_format, table.schema)
+            scans.append(_with_folder_values(rows, location, table))
+        return union_all(scans)
 
     def dumps(self, table: Table = ENTITY_DUMP, dates: Collection[date] | None = None) -> DataFrame:
         """The documents of all full dumps, or of those of the given dates."""
@@ -168,14 +170,11 @@ class Landing:
             dumps = dumps.withColumn("dump_date", F.coalesce("dump_date", utc_date("fetched_at")))
         return dumps if dates is None else dumps.where(F.col("dump_date").isin(list(dates)))
 
-    def dump_receipts(self, table: Table) -> DataFrame:
-        """Each ``dump_date``, with a ``receipt`` that changes whenever more of that dump lands."""
-        if downloads := self._downloads(table):
-            parts = dump_files(self._spark, downloads, self._undated)
-        else:
-            parts = self.dumps(table).withColumn("receipt", F.xxhash64("doc_no"))
-        whole = F.xxhash64("dump_date", F.count("*"), F.bit_xor("receipt"))
-        return parts.groupBy("dump_date").agg(whole.alias("receipt"))
+    def landed_dumps(self, table: Table) -> LandedDumps:
+        """The dumps of one kind that are there now, complete or not."""
+        if self._downloads(table):
+            return dumps_in_files(self._folder / table.name, self._undated)
+        return dumps_in_table(self.dumps(table), self._folder / table.name)
 
     def rate_files(self) -> DataFrame:
         """The downloaded exchange-rate files."""
@@ -203,22 +202,25 @@ class Landing:
         """The text of each page of the filed annual reports."""
         return self.read(REPORT_PAGES)
 
-    def stream(self, table: Table) -> DataFrame:
-        """The responses or pages as a stream that picks up new files as they land."""
-        file_format, location = self._find(table)
-        if file_format is None:
-            raise JobError(f"nothing to stream: {location.path} does not exist")
-        reader = self._spark.readStream.schema(table.schema).format(file_format)
-        reader = reader.option("maxBytesPerTrigger", self._batch_bytes)
-        # Spark only streams a single file when it is named by a pattern.
-        return reader.load((self._folder / f"{{{location.name}}}").path)
-
-    def _find(self, table: Table) -> tuple[str | None, Location]:
-        if (parquet := self._folder / f"{table.name}.parquet").exists():
-            return "parquet", parquet
-        downloads = self._folder / table.name
-        return "json" if downloads.exists() else None, downloads
+    def _forms(self, table: Table) -> dict[str, Location]:
+        return {
+            "parquet": self._folder / f"{table.name}.parquet",
+            "json": self._folder / table.name,
+        }
 
     def _downloads(self, table: Table) -> str | None:
-        file_format, location = self._find(table)
-        return location.path if file_format == "json" else None
+        """The folder of downloaded dumps or rates, unless they have landed as a table."""
+        as_table, downloads = self._forms(table).values()
+        return downloads.path if downloads.exists() and not as_table.exists() else None
+
+
+def _with_folder_values(rows: DataFrame, folder: Location, table: Table) -> DataFrame:
+    """Fill the columns that a partitioned input has in its folder names, like ``source=roles``."""
+    values = {}
+    while folder := folder.first_match(f"{{{','.join(table.columns)}}}=*"):
+        name = folder.name.partition("=")[0]
+        named = F.regexp_substr("_metadata.file_path", F.lit(f"(?<=/{name}=)[^/]*(?=/)"))
+        # The value is escaped once in the folder's name, and once more in the file's address.
+        value = F.url_decode(F.url_decode(named)).try_cast(table.columns[name])
+        values[name] = F.coalesce(name, value)
+    return rows.withColumns(values) if values else rows

@@ -18,3 +18,22 @@ class Cursors:
         saved = self.read(name)
         if position is not None and (saved is None or position > saved):
             (self._folder / name).add_file(str(position))
+
+    def start_of_feed(self, name: str) -> int | None:
+        """The id up to which a feed's changes are known to be applied without being read.
+
+        That is where the cursor was last put from outside. Where a job has put it does not count,
+        since a page from before that may still land.
+        """
+        cursor, highest_read = self.read(name), self.read(f"{name}_read")
+        if highest_read is None or cursor is not None and cursor > highest_read:
+            self.advance(f"{name}_start", cursor)
+        return self.read(f"{name}_start")
+
+    def note_read(self, name: str, position: int | None) -> None:
+        """Remember how far a feed has been read, without moving its cursor yet."""
+        self.advance(f"{name}_read", position)
+
+    def catch_up(self, name: str) -> None:
+        """Move a feed's cursor as far as it has been read, once all of that is applied."""
+        self.advance(name, self.read(f"{name}_read"))

@@ -5,6 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The file by which Spark, and many other writers, say that a folder is complete.
+SUCCESS_MARKER = "_SUCCESS"
+
 
 class Location:
     """A file or folder, with the few metadata operations that DataFrames do not offer."""
@@ -45,6 +48,19 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def first_match(self, pattern: str) -> "Location | None":
+        """An entry of this folder whose name fits a glob pattern, if there is one."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return self / entries[0].getPath().getName() if entries else None
+
+    def read_text(self) -> str:
+        """The content of this small file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def add_file(self, name: str, text: str = "") -> None:
         """Add a small file to this folder. Readers see all of it or nothing."""
         draft = self / f".{name}.draft"

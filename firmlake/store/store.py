@@ -1,45 +1,57 @@
 """The folder of Parquet tables that the jobs maintain."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Iterable, Mapping
+from functools import cached_property, lru_cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.config import DEFAULT_COMPANY_BUCKETS
+from firmlake.functions.expressions import quoted
 from firmlake.operators.entities import of_companies
-from firmlake.operators.frames import empty_frame, union_all
+from firmlake.operators.frames import empty_frame
 from firmlake.operators.merge import latest_per_key, replace_keys
 from firmlake.session import apply_job_defaults
 from firmlake.store.cursors import Cursors
 from firmlake.store.journal import Journal
+from firmlake.store.ledger import Ledger
 from firmlake.store.location import Location
 from firmlake.store.outputs import Outputs
-from firmlake.store.receipts import Receipts
+from firmlake.store.scratch import materialize_measured, scratch_scope
 from firmlake.store.versions import (
     complete_versions,
     label_of,
-    number_of,
+    note_of,
     write_empty_version,
     write_version,
 )
 from firmlake.tables import RUNS, Table
 
-# A table is worth writing in full again once its patches have grown to this share of its size.
-_REWRITE_AT_SHARE = 0.1
-# The keys of a larger patch are too many to broadcast, so each read would shuffle the table.
-_LARGE_PATCH_ROWS = 1_000_000
+BUCKET = "company_bucket"
+_BYTES_PER_BUCKET = 2**30
+_MAX_BUCKETS = 256
+
+
+class _Folders(NamedTuple):
+    """Where a table is: its last ``whole`` version, and the version of each later partition."""
+
+    whole: str | None
+    rewritten: dict[str, Location]
+    buckets: int
 
 
 class Store:
-    """Tables, outputs, cursors, receipts and the run journal under one root folder.
+    """Tables, outputs, cursors and the run journal under one root folder.
 
-    A table is its newest full version plus the patches written since. A merge writes only the keys
-    that it changes, so a small batch costs little however large the table is. Once there are more
-    than ``max_patches`` they are folded into one, or into the table if they have grown large.
-    A very large merge is written into the table at once.
+    A large table is partitioned into ``buckets`` by a hash of its company, and a dated one by its
+    date. A merge is an anti-join and a union over the partitions that it touches, written to a new
+    folder; the other partitions are neither read nor written. A table keeps its number of buckets
+    until it is next written whole.
 
     ``adopted`` gives the paths of existing Parquet tables to start from. They are read in place and
-    never changed, and the columns that they lack are null.
+    never changed, and the columns that they lack are null. If ``buckets`` is None, it follows from
+    their size.
     """
 
     def __init__(
@@ -47,93 +59,105 @@ class Store:
         spark: SparkSession,
         root: str,
         adopted: Mapping[Table, str] | None = None,
-        max_patches: int = 16,
+        buckets: int | None = DEFAULT_COMPANY_BUCKETS,
     ) -> None:
         apply_job_defaults(spark)
         self.spark = spark
         self.root = Location(spark, root)
         self.outputs = Outputs(self.root / "outputs")
         self.cursors = Cursors(self.root / "cursors")
-        self.receipts = Receipts(self.root / "receipts")
         self.journal = Journal(self.root / "journal")
         self._adopted = adopted or {}
-        self._max_patches = max_patches
+        self._buckets = buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets of a table that is written whole."""
+        if self._buckets is not None:
+            return self._buckets
+        paths = (Location(self.spark, path) for path in self._adopted.values())
+        largest = max((path.size() for path in paths if path.exists()), default=0)
+        return min(largest // _BYTES_PER_BUCKET + 1, _MAX_BUCKETS)
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, written or adopted."""
         return table in self._adopted or any(complete_versions(self._folder(table)))
 
     def is_written(self, table: Table) -> bool:
-        """Whether the table has been written or adopted, as opposed to just created."""
-        return self._versions(table)[0] is not None
+        """Whether the table has been written or adopted, as opposed to just created or cleared."""
+        return self._find(table).whole is not None
+
+    def is_adopted(self, table: Table) -> bool:
+        """Whether the table is still just as it was adopted."""
+        return table in self._adopted and not any(complete_versions(self._folder(table)))
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists(table):
-            write_empty_version(self._folder(table), "empty")
-
-    def version(self, table: Table) -> int:
-        """The number of the table's last write, or 0 if there has been none."""
-        return next(map(number_of, complete_versions(self._folder(table))), 0)
+            self.clear(table)
 
-    def pin(self, table: Table, version: int) -> None:
-        """Keep a version from being listed as superseded, until a later one is pinned."""
-        self.cursors.advance(f"{table.name}_pinned", version)
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows, which takes no Spark job."""
+        write_empty_version(self._folder(table), "empty")
 
-    def pinned(self, table: Table) -> int | None:
-        """The version that was last pinned, if any."""
-        return self.cursors.read(f"{table.name}_pinned")
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now, empty if there is none. No later write shows."""
+        return self._scan(table, self._find(table)).selectExpr(*table.columns)
 
-    def read(self, table: Table, as_of: int | None = None) -> DataFrame:
-        """The table now or ``as_of`` a version, empty if there is none. No later write shows."""
-        full, patches = self._versions(table, as_of)
-        if full is None:
-            return empty_frame(self.spark, table.columns)
-        rows = self.spark.read.schema(table.schema).parquet(full).selectExpr(*table.columns)
-        if full == self._adopted.get(table):
-            rows = table.derive(rows)
-        return self._patched(table, rows, patches) if patches else rows
+    def read_adopted(self, table: Table) -> DataFrame:
+        """The table as it was adopted, empty if it was not."""
+        folders = _Folders(self._adopted.get(table), {}, 1)
+        return self._scan(table, folders).selectExpr(*table.columns)
 
     def read_for(self, table: Table, companies: DataFrame) -> DataFrame:
-        """The rows of some companies. If they are few, the table is filtered, not shuffled."""
-        return of_companies(self.read(table), companies)
+        """The rows of some companies.
+
+        Only their buckets are opened. The files are sorted by company, so for a few companies most
+        of each file is skipped as well.
+        """
+        folders = self._find(table)
+        rows = self._scan(table, folders)
+        if folders.buckets > 1:
+            buckets, first, last = _whereabouts(companies, folders.buckets)
+            rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("org_id").between(first, last))
+        return of_companies(rows.selectExpr(*table.columns), companies)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace every row and return the new number. If the write fails, the old rows stay."""
-        rows = table.derive(rows).select(*table.columns)
-        if table.dated_by:
-            # Otherwise every task would write a file for every date.
-            rows = rows.hint("rebalance", table.dated_by)
-        options = {"format": "parquet", "partitionBy": table.dated_by}
-        return write_version(self._folder(table), "full", rows, {}, **options)["rows"]
+        rows = table.derive(rows).selectExpr(*table.columns)
+        return self._write(table, rows, self.buckets if table.by_company else 1)
 
     def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> int:
         """Replace the stored rows of some keys with ``rows``, whole or not at all.
 
-        A table whose key is not unique also needs the distinct ``keys`` to replace, since a key
-        may be left with no rows. Returns the number of ``rows``.
+        ``keys`` are those to replace, if some may be left with no rows. A table whose key is not
+        unique always needs them. Returns the number of ``rows``.
         """
-        if table.unique != (keys is None):
-            raise ValueError("give keys if, and only if, the table's key is not unique")
-        full, patches = self._versions(table)
-        if full is None:
+        if keys is None and not table.unique:
+            raise ValueError(f"the key of {table.name} is not unique, so give the keys to replace")
+        if not self.is_written(table):
             return self.replace(table, rows)
-        patch = table.derive(rows).selectExpr(*table.columns, "true as _is_row")
-        if keys is not None:
-            markers = keys.selectExpr(*table.key, "false as _is_row")
-            patch = patch.unionByName(markers, allowMissingColumns=True)
-        merged = {"merged": F.count_if("_is_row")}
-        written = write_version(self._folder(table), "patch", patch, merged, format="parquet")
-        if written["rows"] > _LARGE_PATCH_ROWS:
-            self.compact(table)
-        elif len(patches) >= self._max_patches:
-            self._fold_patches(table)
-        return written["merged"]
+        folders = self._find_to_rewrite(table)
+        rows = _with_bucket(table.derive(rows).selectExpr(*table.columns), folders.buckets)
+        with scratch_scope():
+            rows, seen = materialize_measured(rows, touched=_partitions(table, folders.buckets))
+            touched = seen["touched"] if keys is None else _touched(table, folders.buckets, keys)
+            keys = (rows if keys is None else keys).selectExpr(*table.key)
+            self._rewrite(table, folders, touched, rows.drop(BUCKET), keys)
+        return seen["rows"]
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows that match ``keys`` on all of its columns."""
+        if self.is_written(table):
+            folders = self._find_to_rewrite(table)
+            touched = _touched(table, folders.buckets, keys)
+            self._rewrite(table, folders, touched, empty_frame(self.spark, table.columns), keys)
 
     def compact(self, table: Table) -> None:
-        """Write the table in full if it has patches or is only adopted."""
-        full, patches = self._versions(table)
-        if patches or full in self._adopted.values():
+        """Write the table whole, unless it is in one folder with the store's number of buckets."""
+        whole, rewritten, buckets = self._find(table)
+        outdated = table.by_company and buckets != self.buckets
+        if whole is not None and (rewritten or outdated or self.is_adopted(table)):
             self.replace(table, self.read(table))
 
     def superseded(self, table: Table) -> list[str]:
@@ -141,11 +165,15 @@ class Store:
 
         The store leaves deleting them to its owner, who knows when the old readers are done.
         """
-        folder = self._folder(table)
-        paths = [(folder / name).path for name in folder.names()]
-        states = self._versions(table), self._versions(table, self.pinned(table))
-        in_use = {path for full, patches in states for path in (full, *patches) if path in paths}
-        return [path for path in paths if path not in in_use and path < max(in_use, default="")]
+        folder, (whole, rewritten, _) = self._folder(table), self._find(table)
+        newest = next((version.path for version in complete_versions(folder)), "")
+        in_use = {whole, *(version.path for version in rewritten.values())}
+        paths = ((folder / name).path for name in folder.names())
+        return [path for path in paths if path < newest and path not in in_use]
+
+    def ledger(self, dumps: Table) -> Ledger:
+        """What is known now about the landed dumps of one kind."""
+        return Ledger(self.root / "dumps" / dumps.name)
 
     def runs(self) -> DataFrame:
         """The run log: the runs table and the journal together, each run in its final state."""
@@ -157,52 +185,102 @@ class Store:
     def _folder(self, table: Table) -> Location:
         return self.root / "tables" / table.name
 
-    def _versions(self, table: Table, as_of: int | None = None) -> tuple[str | None, list[str]]:
-        """The path of the newest full version, and those of the patches on it, oldest first."""
-        patches: list[str] = []
-        folded = False
+    def _find(self, table: Table) -> _Folders:
+        rewritten: dict[str, Location] = {}
+        buckets = "1"
         for version in complete_versions(self._folder(table)):
-            if as_of is not None and number_of(version) > as_of:
-                continue
-            label = label_of(version)
-            if label == "full":
-                return version.path, patches
-            if label in ("patch", "folded") and not folded:
-                patches.insert(0, version.path)
-                folded = label == "folded"
-        return self._adopted.get(table), patches
-
-    def _fold_patches(self, table: Table) -> None:
-        full, patches = self._versions(table)
-        table_size, *patch_sizes = (Location(self.spark, path).size() for path in (full, *patches))
-        if sum(patch_sizes) >= _REWRITE_AT_SHARE * table_size:
-            self.compact(table)
+            if label_of(version) == "empty":
+                return _Folders(None, {}, 1)
+            extent, buckets = label_of(version).split("_")
+            if extent == "whole":
+                return _Folders(version.path, rewritten, int(buckets))
+            rewritten = dict.fromkeys(note_of(version).split(), version) | rewritten
+        return _Folders(self._adopted.get(table), rewritten, int(buckets))
+
+    def _scan(self, table: Table, folders: _Folders) -> DataFrame:
+        """The table's rows, with their bucket if there are several."""
+        if folders.whole is None:
+            return empty_frame(self.spark, table.columns)
+        schema = table.schema + (f", {BUCKET} int" if folders.buckets > 1 else "")
+        if folders.whole == self._adopted.get(table):
+            adopted = self.spark.read.schema(table.schema).parquet(folders.whole)
+            rows = _with_bucket(table.derive(adopted), folders.buckets)
         else:
-            folded = self._last_writes(table, self._read_patches(table, patches)).hint("rebalance")
-            write_version(self._folder(table), "folded", folded, {}, format="parquet")
-
-    def _read_patches(self, table: Table, paths: list[str]) -> DataFrame:
-        """The rows and key markers of some patches, numbered by age in ``_patch``."""
-        schema = f"{table.schema}, _is_row boolean"
-        return union_all(
-            self.spark.read.schema(schema).parquet(path).withColumn("_patch", F.lit(number))
-            for number, path in enumerate(paths)
+            rows = self.spark.read.schema(schema).parquet(folders.whole)
+        if not folders.rewritten:
+            return rows
+        partition = _partition_name(table, folders.buckets)
+        versions = sorted({version.path for version in folders.rewritten.values()})
+        current = (f"{version.name}/{name}" for name, version in folders.rewritten.items())
+        later = (
+            self.spark.read.schema(f"{schema}, version string")
+            .option("basePath", self._folder(table).path)
+            .parquet(*versions)
+            .where(_among(f"concat('version=', version, '/', {partition})", current))
         )
+        return rows.where(~_among(partition, folders.rewritten)).unionByName(later.drop("version"))
+
+    def _find_to_rewrite(self, table: Table) -> _Folders:
+        folders = self._find(table)
+        is_first = table.by_company and self.is_adopted(table)
+        return folders._replace(buckets=self.buckets) if is_first else folders
+
+    def _rewrite(
+        self, table: Table, folders: _Folders, touched: list[str], rows: DataFrame, keys: DataFrame
+    ) -> None:
+        """Write the ``touched`` partitions again, with ``rows`` for those that match ``keys``."""
+        if touched:
+            is_touched = _among(_partition_name(table, folders.buckets), touched)
+            stored = self._scan(table, folders).where(is_touched).selectExpr(*table.columns)
+            only = [] if table.dated_by is None and len(touched) == folders.buckets else touched
+            self._write(table, replace_keys(stored, rows, keys), folders.buckets, only)
+
+    def _write(self, table: Table, rows: DataFrame, buckets: int, only: Iterable[str] = ()) -> int:
+        """Write the next version: the whole table, or ``only`` the named partitions."""
+        rows, columns = _with_bucket(rows, buckets), _partition_columns(table, buckets)
+        if columns:
+            # Otherwise every task would write a file for every partition.
+            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *table.key)
+        note = "\n".join(sorted(only))
+        label = f"{'partitions' if note else 'whole'}_{buckets}"
+        options = {"format": "parquet", "partitionBy": columns}
+        return write_version(self._folder(table), label, rows, {}, note, **options)["rows"]
+
+
+def _bucket(buckets: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64(org_id), {buckets}))")
+
+
+@lru_cache(maxsize=8)
+def _whereabouts(companies: DataFrame, buckets: int) -> Row:
+    """The buckets of some companies and their first and last number, for all tables of a job."""
+    return companies.agg(F.collect_set(_bucket(buckets)), F.min("org_id"), F.max("org_id")).first()
+
+
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, _bucket(buckets)) if buckets > 1 else rows
+
+
+def _partition_columns(table: Table, buckets: int) -> list[str]:
+    return [name for name in (table.dated_by, BUCKET if buckets > 1 else None) if name]
+
+
+def _partition_name(table: Table, buckets: int) -> str:
+    """SQL for the path of a row's partition within a version; empty if there are no partitions."""
+    levels = "".join(f", '{name}=' || {name}" for name in _partition_columns(table, buckets))
+    return f"concat_ws('/'{levels})"
+
+
+def _partitions(table: Table, buckets: int) -> Column:
+    """The aggregate that names the partitions of some rows. Dates and buckets bound its size."""
+    return F.expr(f"collect_set({_partition_name(table, buckets)})")
+
+
+def _touched(table: Table, buckets: int, keys: DataFrame) -> list[str]:
+    if not _partition_columns(table, buckets):
+        return [""]
+    return _with_bucket(keys, buckets).agg(_partitions(table, buckets)).first()[0]
+
 
-    @staticmethod
-    def _last_writes(table: Table, patches: DataFrame) -> DataFrame:
-        """For each key, what the newest patch that touches it holds."""
-        newest = patches.groupBy(*table.key).agg(F.max("_patch").alias("_patch"))
-        return patches.join(newest, [*table.key, "_patch"], "left_semi").drop("_patch")
-
-    def _patched(self, table: Table, base: DataFrame, paths: list[str]) -> DataFrame:
-        patches = self._read_patches(table, paths)
-        current = patches if len(paths) == 1 else self._last_writes(table, patches)
-        rows = current.where("_is_row").select(*table.columns)
-        keys = (patches if table.unique else patches.where("not _is_row")).select(*table.key)
-        if table.dated_by is None:
-            return replace_keys(base, rows, keys)
-        # Patches are mostly about recent days, so the history before them bypasses the join.
-        first_day = keys.agg(F.coalesce(F.min(table.dated_by), F.lit(date.max))).scalar()
-        is_older = F.col(table.dated_by) < first_day
-        return base.where(is_older).unionByName(replace_keys(base.where(~is_older), rows, keys))
+def _among(value: str, names: Iterable[str]) -> Column:
+    return F.expr(f"{value} in ({', '.join(map(quoted, names))})")

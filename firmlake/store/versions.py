@@ -13,54 +13,63 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame
 
 from firmlake.operators.frames import measured
-from firmlake.store.location import Location
+from firmlake.store.location import SUCCESS_MARKER, Location
 
 _log = logging.getLogger(__name__)
 
-_SUCCESS_MARKER = "_SUCCESS"
+_NOTE = "_NOTE"
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_VERSION_NAME = re.compile(r"\d{8}-\w+")
+# Named like a partition, so that one scan can read from several versions.
+_VERSION_NAME = re.compile(r"version=(?P<number>\d{8})-(?P<label>\w+)")
 
 
 def complete_versions(folder: Location) -> Iterator[Location]:
     """The versions in ``folder`` that were written to the end, newest first."""
     for name in reversed(_version_names(folder)):
-        if (folder / name / _SUCCESS_MARKER).exists():
+        if (folder / name / SUCCESS_MARKER).exists():
             yield folder / name
 
 
 def label_of(version: Location) -> str:
     """The label that a version was written with."""
-    return version.name.partition("-")[2]
+    return _VERSION_NAME.fullmatch(version.name)["label"]
 
 
-def number_of(version: Location) -> int:
-    """The place of a version among those of its folder, from 1."""
-    return int(version.name.partition("-")[0])
+def note_of(version: Location) -> str:
+    """The note that a version was written with."""
+    return (version / _NOTE).read_text()
 
 
 def write_version(
-    folder: Location, label: str, rows: DataFrame, measures: Mapping[str, Column], **save_options
+    folder: Location,
+    label: str,
+    rows: DataFrame,
+    measures: Mapping[str, Column],
+    note: str = "",
+    **save_options,
 ) -> dict:
     """Write the next version, and return its number of ``rows`` and the given aggregates."""
-    version = _next_version(folder, label)
+    version = _begin_version(folder, label, note)
     rows, observation = measured(rows, **measures)
-    rows.write.save(version.path, **save_options, **_ALWAYS_MARK)
+    rows.write.save(version.path, mode="append" if note else None, **save_options, **_ALWAYS_MARK)
     _log.info("wrote %s", version.path)
     return observation.get
 
 
-def write_empty_version(folder: Location, label: str) -> None:
-    """Add a version that has no files, which takes no Spark job."""
-    _next_version(folder, label).add_file(_SUCCESS_MARKER)
+def write_empty_version(folder: Location, label: str, note: str = "") -> None:
+    """Add a version that has no rows, which takes no Spark job."""
+    _begin_version(folder, label, note).add_file(SUCCESS_MARKER)
 
 
 def _version_names(folder: Location) -> list[str]:
     return [name for name in folder.names() if _VERSION_NAME.fullmatch(name)]
 
 
-def _next_version(folder: Location, label: str) -> Location:
+def _begin_version(folder: Location, label: str, note: str) -> Location:
     """Where the next write goes: after every earlier attempt, complete or not."""
     names = _version_names(folder)
-    number = number_of(folder / names[-1]) + 1 if names else 1
-    return folder / f"{number:08d}-{label}"
+    number = int(_VERSION_NAME.fullmatch(names[-1])["number"]) + 1 if names else 1
+    version = folder / f"version={number:08d}-{label}"
+    if note:
+        version.add_file(_NOTE, note)
+    return version

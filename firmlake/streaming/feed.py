@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.jobs.register import apply_feed, feed_start, take_in_changes, take_in_lookups
-from firmlake.operators.feed import changes_after, explode_changes
+from firmlake.jobs.sync import apply_feed, news_stream, take_in_news
+from firmlake.operators.bitmaps import change_bitmaps, combined, daily_counts
+from firmlake.operators.feed import explode_changes
 from firmlake.registers import COMPANIES, Register
-from firmlake.reports.register import daily_change_counts
 from firmlake.sources.landing import API_PAGES, Landing
+from firmlake.store.scratch import materialize_measured
 from firmlake.store.store import Store
 from firmlake.streaming.runner import start_stream
-from firmlake.tables import CHANGE_COUNTS
+from firmlake.tables import CHANGE_BITMAPS, CHANGE_COUNTS
 
 
 def stream_change_counts(
@@ -19,42 +20,37 @@ def stream_change_counts(
 ) -> StreamingQuery:
     """Keep daily counts of changes by type in the table ``change_counts``.
 
-    No change may be dropped for being late, so there is no watermark: the state holds every update
-    id seen, spread over the executors. Each batch writes only the counts that moved.
+    No change may be dropped for being late, so there is no watermark. The only state is the table
+    ``change_bitmaps``, with a bit for each id seen. A batch reads and writes it for the weeks that
+    it has changes from. Setting a bit again changes nothing, so copies and replays do no harm.
     """
-    pages = _thinned(landing.stream(API_PAGES).where("endpoint = 'changes'"))
-    changes = explode_changes(pages).dropDuplicates(["update_id"])
 
-    def merge_batch(counts: DataFrame) -> None:
-        store.merge(CHANGE_COUNTS, counts)
+    def merge_batch(changes: DataFrame) -> None:
+        arrived, seen = materialize_measured(change_bitmaps(changes), weeks=F.collect_set("week"))
+        if seen["rows"]:
+            touched = F.col("week").isin(seen["weeks"])
+            known = store.read(CHANGE_BITMAPS).where(touched)
+            shared = known.join(arrived, list(CHANGE_BITMAPS.key), "left_semi")
+            store.merge(CHANGE_BITMAPS, combined(arrived.unionByName(shared)))
+            store.merge(CHANGE_COUNTS, daily_counts(store.read(CHANGE_BITMAPS).where(touched)))
 
-    return start_stream(store, "change_counts", daily_change_counts(changes), merge_batch, interval)
-
-
-def _thinned(pages: DataFrame) -> DataFrame:
-    """Let each page through only once for each task that reads it, before it is parsed.
-
-    Deduplication in a stream shuffles every row, so a page that is redelivered over and over would
-    otherwise flood the few tasks that own its changes.
-    """
-    keys = {"digest": F.md5("body"), "reader": F.spark_partition_id()}
-    return pages.select("endpoint", "body").withColumns(keys).dropDuplicates(list(keys))
+    changes = explode_changes(landing.stream(API_PAGES))
+    return start_stream(store, "change_counts", changes.drop("org_id"), merge_batch, interval)
 
 
 def stream_sync_register(
     store: Store, landing: Landing, interval: str | None = None, register: Register = COMPANIES
 ) -> StreamingQuery:
-    """Apply the changes beyond the saved cursor to the register as they land.
+    """Apply changes beyond the saved cursor, and lookups, to the register as they land.
 
-    Each batch is a sync: it also takes in the lookups that have landed, and brings back the changes
-    that a dump has undone meanwhile.
+    Each batch is a sync, so it also brings back the changes that a dump has undone meanwhile.
     """
-    landed = explode_changes(landing.stream(register.landed_pages), register)
-    changes = changes_after(landed, feed_start(store, register))
 
-    def merge_batch(batch: DataFrame) -> None:
-        take_in_changes(store, batch, register)
-        take_in_lookups(store, landing, register)
+    def merge_batch(news: DataFrame) -> None:
+        take_in_news(store, news, register)
         apply_feed(store, register)
 
-    return start_stream(store, f"sync_{register.table.name}", changes, merge_batch, interval)
+    stream_name, news = news_stream(store, landing, register)
+    # Another job may have read files and left companies behind, for which no batch would come.
+    apply_feed(store, register)
+    return start_stream(store, stream_name, news, merge_batch, interval)

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.jobs.harvest import merge_accounts
-from firmlake.jobs.roles import rebuild_role_history, replace_role_snapshots
+from firmlake.jobs.roles import replace_role_snapshots, update_role_history
 from firmlake.operators.fetch_status import advance_fetch_status, decisive_outcomes
 from firmlake.operators.outcomes import classify_responses
 from firmlake.operators.responses import answers
-from firmlake.operators.roles import role_history
 from firmlake.sources.landing import RESPONSES, Landing
 from firmlake.store.scratch import materialize
 from firmlake.store.store import Store
 from firmlake.streaming.runner import start_stream, working_store
-from firmlake.tables import ENTITIES, FETCH_STATUS, ROLE_HISTORY, ROLES, ROLES_RAW, Table
+from firmlake.tables import ENTITIES, FETCH_STATUS, ROLES, Table
 
 _DECISIVE_OUTCOMES = Table(
     "decisive_outcomes",
@@ -33,6 +32,7 @@ _DECISIVE_OUTCOMES = Table(
     },
     key=FETCH_STATUS.key,
     unique=False,
+    by_company=True,
 )
 
 
@@ -67,10 +67,10 @@ def stream_fetch_status(
     def merge_batch(batch: DataFrame) -> None:
         arrived = materialize(classify_responses(batch).select(*_DECISIVE_OUTCOMES.columns))
         pairs = arrived.select(*FETCH_STATUS.key).distinct()
-        earlier = state.read(_DECISIVE_OUTCOMES).join(pairs, pairs.columns, "left_semi")
+        earlier = state.read_for(_DECISIVE_OUTCOMES, pairs).join(pairs, pairs.columns, "left_semi")
         outcomes = materialize(decisive_outcomes(arrived.unionByName(earlier)).distinct())
         state.merge(_DECISIVE_OUTCOMES, outcomes, keys=pairs)
-        start = state.read(FETCH_STATUS).join(pairs, pairs.columns, "left_semi")
+        start = state.read_for(FETCH_STATUS, pairs).join(pairs, pairs.columns, "left_semi")
         entities = store.read_for(ENTITIES, pairs)
         store.merge(FETCH_STATUS, advance_fetch_status(start, outcomes, entities))
 
@@ -82,23 +82,19 @@ def stream_role_history(
 ) -> StreamingQuery:
     """Store role snapshots as they land, and keep the validity intervals current.
 
-    A late snapshot can split or join intervals anywhere in a company's past, so the history of each
-    company in a batch is worked out again; all others are left alone. If there is no history yet,
-    the first batch builds it whole, or the start of the stream does if nothing has landed.
+    A batch reads and writes only the buckets of its own companies, so an adopted roles table is
+    first written in buckets. If there is no history yet, the first batch builds it whole, or the
+    start of the stream does if nothing has landed.
     """
+    if store.is_adopted(ROLES) and store.buckets > 1:
+        store.compact(ROLES)
     if landing.responses().isEmpty():
-        rebuild_role_history(store)
+        update_role_history(store)
     responses = landing.stream(RESPONSES).where(F.col("source") == "roles")
 
     def merge_batch(batch: DataFrame) -> None:
-        companies = _companies_in(batch)
-        replace_role_snapshots(store, answers(batch, "roles"), companies)
-        if not store.is_written(ROLE_HISTORY):
-            rebuild_role_history(store)
-        else:
-            roles = materialize(store.read_for(ROLES, companies))
-            history = role_history(roles, store.read_for(ROLES_RAW, companies))
-            store.merge(ROLE_HISTORY, history, keys=companies)
+        replace_role_snapshots(store, answers(batch, "roles"), _companies_in(batch))
+        update_role_history(store)
 
     return start_stream(store, "role_history", responses, merge_batch, interval)
 

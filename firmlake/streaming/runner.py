@@ -1,21 +1,24 @@
-"""Starting a stream whose batches are merged into a store.
+"""Running a stream whose batches are merged into a store.
 
 Spark's checkpoint hands each landed file to exactly one batch, and repeats the last batch after a
-stop. Every merge here is safe to repeat, so no input is lost or counted twice.
+stop. Every merge here is safe to repeat, so no input is lost or counted twice. Batch jobs find
+their new input in the same way, so a file counts as read only once its rows have been dealt with.
 """
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.store.location import Location
 from firmlake.store.scratch import scratch_scope
 from firmlake.store.store import Store
 
 
 def working_store(store: Store, stream_name: str) -> Store:
     """The place, beside its checkpoint, for what a stream must remember between batches."""
-    return Store(store.spark, (store.root / "streams" / stream_name).path)
+    return Store(store.spark, _folder(store, stream_name).path, buckets=store.buckets)
 
 
 def start_stream(
@@ -25,7 +28,7 @@ def start_stream(
     merge_batch: Callable[[DataFrame], object],
     interval: str | None,
 ) -> StreamingQuery:
-    """Pass each batch of new or updated ``rows`` to ``merge_batch``.
+    """Pass each batch of new ``rows`` to ``merge_batch``.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped; without one it
     ends when it has caught up with what has landed.
@@ -36,11 +39,46 @@ def start_stream(
             merge_batch(batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = working_store(store, stream_name).root / "checkpoint"
+    checkpoint = _folder(store, stream_name) / "checkpoint"
     return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint.path)
+        rows.writeStream.option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(process)
         .start()
     )
+
+
+def catch_up(
+    store: Store, stream_name: str, rows: DataFrame, merge_batch: Callable[[DataFrame], object]
+) -> None:
+    """Pass ``merge_batch`` whatever is new in a stream, and raise what it raises.
+
+    ``rows`` that are not a stream are passed as a single batch.
+    """
+    if not rows.isStreaming:
+        with scratch_scope():
+            merge_batch(rows)
+        return
+    raised: list[BaseException] = []
+
+    def merge_or_remember(batch: DataFrame) -> None:
+        try:
+            merge_batch(batch)
+        except BaseException as error:
+            raised.append(error)
+            raise RuntimeError(f"a batch of {stream_name} failed") from error
+
+    query = start_stream(store, stream_name, rows, merge_or_remember, None)
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not raised:
+            raise
+    finally:
+        query.stop()
+    if raised:
+        raise raised[0]
+
+
+def _folder(store: Store, stream_name: str) -> Location:
+    return store.root / "streams" / stream_name

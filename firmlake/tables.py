@@ -1,7 +1,7 @@
 """The tables of a store: their columns, keys and fixed contents."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,8 @@ class Table:
 
     A merge replaces all rows that share a ``key``. Unless the key is ``unique`` those are several,
     such as the roles of one company on one day. The key and ``required`` columns are never null.
-    The files are partitioned by ``dated_by``, a date column of the key, if there is one.
+    The files are partitioned by ``dated_by``, a date column of the key, if there is one, and with
+    ``by_company`` also by a hash of ``org_id``.
     ``derive`` fills the columns that follow from the others, in every row written or adopted.
     """
 
@@ -26,6 +27,7 @@ class Table:
     required: tuple[str, ...] = ()
     unique: bool = True
     dated_by: str | None = None
+    by_company: bool = False
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
@@ -49,31 +51,78 @@ ENTITIES = Table(
     {**column_types(documents.ENTITY), **_PROVENANCE},
     key=("org_id",),
     required=("name", "legal_form"),
+    by_company=True,
 )
 
 SUB_ENTITIES = Table(
     "sub_entities",
     {**column_types(documents.SUB_ENTITY), **_PROVENANCE},
     key=("org_id",),
+    by_company=True,
 )
 
-# All that a register needs of its feed: each company's latest change and newest usable lookup.
-ENTITY_CHANGES = Table("entity_changes", column_types(documents.CHANGE), key=("org_id",))
-SUB_ENTITY_CHANGES = Table("sub_entity_changes", ENTITY_CHANGES.columns, key=("org_id",))
+# What a register held before its first dump, to return to if no dump turns out to be sound.
+ENTITIES_BEFORE_DUMPS = replace(ENTITIES, name="entities_before_dumps", by_company=False)
+SUB_ENTITIES_BEFORE_DUMPS = replace(
+    SUB_ENTITIES, name="sub_entities_before_dumps", by_company=False
+)
+
+# The register as it was when its changes were last reported.
+REPORTED_ENTITIES = Table(
+    "reported_entities", {**column_types(documents.ENTITY), "deleted": "boolean"}, key=("org_id",)
+)
+
+# All that a register needs of its feed: each company's decisive changes and newest usable lookup.
+ENTITY_CHANGES = Table(
+    "entity_changes", column_types(documents.CHANGE), key=("org_id",), unique=False, by_company=True
+)
+SUB_ENTITY_CHANGES = replace(ENTITY_CHANGES, name="sub_entity_changes")
 ENTITY_LOOKUPS = Table(
-    "entity_lookups", {**column_types(documents.ENTITY), **_LOOKUP}, key=("org_id",)
+    "entity_lookups",
+    {**column_types(documents.ENTITY), **_LOOKUP},
+    key=("org_id",),
+    by_company=True,
 )
 SUB_ENTITY_LOOKUPS = Table(
-    "sub_entity_lookups", {**column_types(documents.SUB_ENTITY), **_LOOKUP}, key=("org_id",)
+    "sub_entity_lookups",
+    {**column_types(documents.SUB_ENTITY), **_LOOKUP},
+    key=("org_id",),
+    by_company=True,
 )
 
+# The companies and workplaces with a change or a lookup that their row may not show yet.
+ENTITIES_BEHIND = Table("entities_behind", {"org_id": "string"}, key=("org_id",))
+SUB_ENTITIES_BEHIND = replace(ENTITIES_BEHIND, name="sub_entities_behind")
+
 # The companies that have filed accounts which are not harvested yet.
 ACCOUNTS_TO_FETCH = Table(
     "accounts_to_fetch", {"org_id": "string", "year_after": "int"}, key=("org_id",)
 )
 
-# The responses that a harvest is done with.
-HANDLED_RESPONSES = Table("handled_responses", {"response_id": "bigint"}, key=("response_id",))
+# The sources that are fetched one company at a time, and what a fetcher lands of each answer.
+HARVESTED_SOURCES = ("accounts", "roles", "filing_years")
+RESPONSE_COLUMNS = {
+    "response_id": "bigint",
+    "source": "string",
+    "org_id": "string",
+    "run_id": "bigint",
+    "fetched_at": "timestamp",
+    "http_status": "int",
+    "body": "string",
+    "transport_error": "string",
+}
+
+# Each source's responses that have landed and wait for their company to fall due.
+INBOXES = {
+    source: Table(
+        f"{source}_inbox",
+        RESPONSE_COLUMNS,
+        key=("org_id", "response_id"),
+        unique=False,
+        by_company=True,
+    )
+    for source in HARVESTED_SOURCES
+}
 
 SAMPLE = Table(
     "sample",
@@ -97,6 +146,7 @@ FETCH_STATUS = Table(
     },
     key=("org_id", "source"),
     required=("status", "failures", "permanent", "last_attempt_at"),
+    by_company=True,
 )
 
 ACCOUNTS = Table(
@@ -109,11 +159,13 @@ ACCOUNTS = Table(
         "response_id": "bigint",
         "item_no": "int",
         "raw": "string",
+        "from_report": "boolean",
         "balance_gap": "double",
         "balance_flag": "boolean",
     },
     key=("org_id", "fiscal_year", "accounts_type"),
     required=("fetched_at",),
+    by_company=True,
     derive=flag_balance,
 )
 
@@ -138,19 +190,24 @@ ROLES = Table(
     required=("role_group", "role_type", "is_person", "fetched_at"),
     unique=False,
     dated_by="snapshot_date",
+    by_company=True,
 )
 
+# The document behind each snapshot, which was either ``answered`` to a request or part of a dump.
 ROLES_RAW = Table(
     "roles_raw",
     {
         "org_id": "string",
         "snapshot_date": "date",
         "fetched_at": "timestamp",
+        "answered": "boolean",
         "response_id": "bigint",
         "body": "string",
     },
     key=("org_id", "snapshot_date"),
     required=("fetched_at", "body"),
+    dated_by="snapshot_date",
+    by_company=True,
 )
 
 ROLE_HISTORY = Table(
@@ -168,6 +225,26 @@ ROLE_HISTORY = Table(
     key=("org_id",),
     required=("role_group", "role_type", "valid_from"),
     unique=False,
+    by_company=True,
+)
+
+# Each company's last change in the feed that the roles follow.
+ROLE_CHANGES = Table("role_changes", ENTITY_CHANGES.columns, key=("org_id",), by_company=True)
+
+# The companies with a snapshot or a change that their role history does not show yet.
+ROLE_HISTORIES_BEHIND = replace(ENTITIES_BEHIND, name="role_histories_behind")
+
+# The companies that have changed since their roles were last seen.
+ROLES_TO_FETCH = Table(
+    "roles_to_fetch",
+    {
+        "org_id": "string",
+        "update_id": "bigint",
+        "changed_at": "timestamp",
+        "last_snapshot_at": "timestamp",
+    },
+    key=("org_id",),
+    required=("update_id",),
 )
 
 FILING_YEARS = Table(
@@ -176,6 +253,7 @@ FILING_YEARS = Table(
     key=("org_id",),
     required=("fiscal_year", "fetched_at"),
     unique=False,
+    by_company=True,
 )
 
 FX_RATES = Table(
@@ -207,6 +285,21 @@ SHARE_PRICES = Table(
     required=("close",),
 )
 
+# The update ids that have been counted: one bit each, in blocks of 64.
+CHANGE_BITMAPS = Table(
+    "change_bitmaps",
+    {
+        "week": "date",
+        "change_date": "date",
+        "change_type": "string",
+        "block": "bigint",
+        "ids": "bigint",
+    },
+    key=("week", "change_date", "change_type", "block"),
+    required=("ids",),
+    dated_by="week",
+)
+
 CHANGE_COUNTS = Table(
     "change_counts",
     {"change_date": "date", "change_type": "string", "changes": "bigint"},
@@ -253,18 +346,27 @@ ALL_TABLES = (
     SUB_ENTITY_CHANGES,
     ENTITY_LOOKUPS,
     SUB_ENTITY_LOOKUPS,
+    ENTITIES_BEHIND,
+    SUB_ENTITIES_BEHIND,
+    ENTITIES_BEFORE_DUMPS,
+    SUB_ENTITIES_BEFORE_DUMPS,
+    REPORTED_ENTITIES,
     ACCOUNTS_TO_FETCH,
-    HANDLED_RESPONSES,
+    *INBOXES.values(),
     SAMPLE,
     FETCH_STATUS,
     ACCOUNTS,
     ROLES,
     ROLES_RAW,
     ROLE_HISTORY,
+    ROLE_CHANGES,
+    ROLE_HISTORIES_BEHIND,
+    ROLES_TO_FETCH,
     FILING_YEARS,
     FX_RATES,
     ISSUERS,
     SHARE_PRICES,
+    CHANGE_BITMAPS,
     CHANGE_COUNTS,
     RUNS,
     SOURCES,
@@ -276,9 +378,6 @@ SOURCE_TABLES = {
     table.name: table for table in (ENTITIES, SAMPLE, ACCOUNTS, ROLES, FILING_YEARS, FX_RATES)
 }
 
-# The sources that are fetched one company at a time.
-HARVESTED_SOURCES = ("accounts", "roles", "filing_years")
-
 # Where the data is published, and the attribution that must go with anything made from it.
 REGISTER_CREDIT = (
     "https://data.brreg.no",

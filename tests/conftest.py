@@ -59,7 +59,13 @@ def data_root() -> Path:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    """A store with a single bucket, whose jobs take the fewest steps."""
+    return Store(spark, str(tmp_path / "store"), buckets=1)
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"), buckets=16)
 
 
 @pytest.fixture

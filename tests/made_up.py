@@ -1,5 +1,6 @@
 """Builders for test input. Every company, person and amount here is made up for the tests."""
 
+import gzip
 import json
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
@@ -35,12 +36,31 @@ def frame(spark: SparkSession, schema: Table | str, rows: Iterable[dict | tuple]
     return spark.createDataFrame(to_arrow(schema, rows))
 
 
-def land(folder: Path, table: Table, rows: Iterable[dict | tuple], name: str | None = None) -> None:
-    """Add one Parquet file to a table in a landing or data folder."""
-    files = folder / f"{name or table.name}.parquet"
+def land(
+    folder: Path,
+    table: Table,
+    rows: Iterable[dict | tuple],
+    name: str | None = None,
+    below: str = "",
+) -> Path:
+    """Add one Parquet file to a table in a landing or data folder, perhaps in a subfolder."""
+    files = folder / f"{name or table.name}.parquet" / below
     files.mkdir(parents=True, exist_ok=True)
     pq.write_table(to_arrow(table, rows), files / ".unfinished")
-    (files / ".unfinished").rename(files / f"{next(_landing_numbers):06d}.parquet")
+    return (files / ".unfinished").rename(files / f"{next(_landing_numbers):06d}.parquet")
+
+
+def write_file(folder: Path, name: str, text: str) -> None:
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+
+
+def spoil(*files: Path) -> None:
+    """Corrupt some files on purpose, so that a job which opens one of them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"not a table")
 
 
 def records(rows: DataFrame) -> list[dict]:

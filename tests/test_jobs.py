@@ -14,6 +14,12 @@ from firmlake.jobs.rates import load_fx_rates
 from firmlake.jobs.roles import load_role_dumps
 from firmlake.jobs.sample import draw_sample, extend_sample
 from firmlake.jobs.shares import load_shares
+from firmlake.jobs.sync import (
+    extract_new_changes,
+    loaded_dump_date,
+    publish_lookups_due,
+    sync_register,
+)
 from firmlake.plans.dataset import Dataset
 from firmlake.plans.sql import statement as sql_statement
 from firmlake.reports.overview import source_stats
@@ -85,7 +91,7 @@ def test_the_newest_sound_dump_replaces_the_register(store, landing, tmp_path):
     register.load_register(store, landing, NOW)
     first, second = records(store.read(ENTITIES).orderBy("org_id"))
     assert (json.loads(first["raw"]), first["fetched_at"], second["org_id"]) == (dated, NOW, "3")
-    assert register.loaded_dump_date(store) == date(2026, 8, 19)
+    assert loaded_dump_date(store) == date(2026, 8, 19)
     assert logged(store, "status", "rows_written", "error_count", "max_date") == [
         ("ok", 1, 0, None),
         ("ok", 2, 0, date(2001, 2, 3)),
@@ -115,7 +121,7 @@ def test_a_sync_deletes_revives_and_continues_from_its_cursor(store, landing, tm
     land(tmp_path, RESPONSES, lookups)
 
     def sync() -> list[tuple]:
-        register.sync_register(store, landing)
+        sync_register(store, landing)
         columns = ("org_id", "name", "employees", "last_update_id", "deleted_on")
         return values(store.read(ENTITIES), *columns)
 
@@ -146,7 +152,7 @@ def test_a_lookup_is_due_until_one_follows_the_latest_change(store, landing, tmp
         response("entities", "failed", when=at(1), code=503),
     ]
     land(tmp_path, RESPONSES, lookups)
-    due = register.publish_lookups_due(store, landing)
+    due = publish_lookups_due(store, landing)
     assert values(due, "org_id", "last_lookup_at") == [
         ("failed", None),
         ("never", None),
@@ -156,7 +162,7 @@ def test_a_lookup_is_due_until_one_follows_the_latest_change(store, landing, tmp
 
 def test_an_extract_of_changes_continues_where_the_last_ended(store, landing, tmp_path):
     land(tmp_path, API_PAGES, [feed_page(change(1, "1"), change(5, None))])
-    first, second = (register.extract_new_changes(store, landing, "partner") for _ in range(2))
+    first, second = (extract_new_changes(store, landing, "partner") for _ in range(2))
     assert values(first, "update_id", "next_cursor") == [(1, 5), (5, 5)]
     assert second.isEmpty()
     assert store.cursors.read("partner") == 5
@@ -167,7 +173,7 @@ def test_workplaces_follow_their_own_feed_and_link_to_their_company(store, landi
     docs = [entity_doc(number, overordnetEnhet=number[0]) for number in ("11", "12", "21", "13")]
     before, after = "2026-08-19T23:59:59Z", "2026-08-20T00:00:00Z"
     items = [change(0, "21", "Sletting", before), change(1, "12", "Sletting", after)]
-    items.append(change(2, "13", "Ny", after))
+    items += [change(2, "13", "Ny", after), change(-1, "21", time=None)]
     landed = [
         page("changes", {"_embedded": {"oppdaterteUnderenheter": items}}),
         response(None, "13", docs[3], endpoint="lookup"),
@@ -177,11 +183,11 @@ def test_workplaces_follow_their_own_feed_and_link_to_their_company(store, landi
     land(tmp_path, SUB_ENTITY_RESPONSES, landed)
     land(tmp_path, API_PAGES, [feed_page(change(3, "11", "Sletting", after))])
     linked = register.load_sub_entities(store, landing, NOW)
-    assert values(linked, "org_id", "parent_name", "deleted") == [
-        ("11", "MOR AS", False),
-        ("12", "MOR AS", True),
-        ("13", "MOR AS", False),
-        ("21", None, False),
+    assert values(linked, "org_id", "parent_name", "orphan", "last_update_id", "deleted") == [
+        ("11", "MOR AS", False, None, False),
+        ("12", "MOR AS", False, 1, True),
+        ("13", "MOR AS", False, 2, False),
+        ("21", None, True, -1, False),
     ]
     assert (store.cursors.read("sub_entities"), store.cursors.read("entities")) == (2, None)
 

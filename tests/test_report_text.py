@@ -2,12 +2,13 @@
 
 import json
 
+from firmlake.jobs.harvest import merge_accounts
 from firmlake.jobs.report_text import extend_accounts_from_reports
 from firmlake.operators.report_text import extract_report_figures
 from firmlake.reports.filings import audit_report_figures
-from firmlake.sources.landing import REPORT_PAGES
+from firmlake.sources.landing import REPORT_PAGES, RESPONSES
 from firmlake.tables import ACCOUNTS
-from tests.made_up import NOW, at, figures, frame, values
+from tests.made_up import NOW, at, figures, frame, response, statement, values
 
 
 def report_page(org_id: str, year: int, *lines: str, title: str = "Balanse", **more) -> dict:
@@ -38,21 +39,23 @@ def test_amounts_are_read_in_their_usual_spellings(spark):
 
 def test_each_page_says_its_unit_and_currency(spark):
     cases = {
-        "": ("NOK", 2.0),
+        "": (None, 2.0),
         "Beløp i: USD": ("USD", 2.0),
-        "TALL I TEUR": ("EUR", 2e3),
-        "Belop i 1 000 kroner": ("NOK", 2e3),
-        "(Tall i NOK mill.)": ("NOK", 2e6),
+        "BELØP I TUSEN EUR": ("EUR", 2e3),
+        "Belop i 1OOO kroner": ("NOK", 2e3),
+        "Beløp i mill. NOK": ("NOK", 2e6),
+        "Beløp i tusen NOK er avrundet": (None, 2.0),
     }
     pages = [report_page(note, 2015, note, "2015", "Sum driftsinntekter  2") for note in cases]
     found = extract_report_figures(frame(spark, REPORT_PAGES, pages))
     assert {row[0]: row[1:] for row in values(found, "org_id", "currency", "revenue")} == cases
 
 
-def test_misread_captions_match_but_similar_ones_do_not(spark):
+def test_captions_match_with_look_alikes_but_similar_ones_do_not(spark):
     lines = ["Sum driftskostnader  1", "Sum egenkapital og gjeld  2", "Sum kortsiktig gjeld  3"]
     lines += [
-        "Surn driftsinntckter  4  10",
+        "Sum driftsinntckter  4  11",
+        "Surn dr1ftslnntekter  4  10",
         "SUM EGENKAPITAL  200",
         "Sum gjeid  300",
         "Sum eiendeler",
@@ -79,7 +82,18 @@ def test_the_comparison_column_fills_only_what_is_missing(spark):
     ]
 
 
-def test_only_missing_years_that_add_up_enter_the_history(spark, store):
+def test_a_statement_keeps_to_the_first_currency_that_is_named(spark):
+    pages = [
+        report_page("1", 2015, "2015", "Sum eiendeler  1", "Sum gjeld  1"),
+        report_page("1", 2016, "Beløp i EUR  2016  2015", "Sum gjeld  ?  2"),
+        report_page("1", 2017, "Beløp i USD  2017  2015", "Sum egenkapital  ?  3"),
+    ]
+    assert read(spark, pages, "currency", "assets", "liabilities", "equity") == [
+        ("EUR", None, 2.0, None)
+    ]
+
+
+def test_missing_years_enter_the_history_marked_and_give_way_to_exact_ones(spark, store):
     store.replace(ACCOUNTS, frame(spark, ACCOUNTS, [figures("1", 2016, assets=61.0)]))
     lines = [
         "Sum eiendeler  60  50  90  30",
@@ -88,7 +102,15 @@ def test_only_missing_years_that_add_up_enter_the_history(spark, store):
     ]
     pages = frame(spark, REPORT_PAGES, [report_page("1", 2016, "2016  2015  2014  2013", *lines)])
     assert extend_accounts_from_reports(store, pages).count() == 4
-    assert values(store.read(ACCOUNTS), "fiscal_year", "assets") == [(2015, 50.0), (2016, 61.0)]
+    exact = frame(spark, RESPONSES, [response("accounts", "1", statement(2013), at(days=-9))])
+    merge_accounts(store, exact, exact)
+    extend_accounts_from_reports(store, pages)
+    assert values(store.read(ACCOUNTS), "fiscal_year", "assets", "from_report", "balance_flag") == [
+        (2013, 500.0, False, False),
+        (2014, 90.0, True, True),
+        (2015, 50.0, True, False),
+        (2016, 61.0, None, False),
+    ]
 
 
 def test_group_pages_are_told_from_the_companys_own(spark):
@@ -105,11 +127,12 @@ def test_headings_units_and_ambiguous_lines(spark):
     cases = {
         ("Note  2023  2022", "7  500"): [],
         ("2023  2022", "7  500  400"): [],
-        ("2023  2028", "500  400"): [],
+        ("2023  2028", "500  400"): [(2023, None, 500.0)],
+        ("2022  2021", "500  400"): [],
         ("Beløp i: XYZ  2023  2022", "500  400"): [],
-        ("Note  2023  2022", "7  5  -"): [(2022, "NOK", 0.0), (2023, "NOK", 5.0)],
+        ("Note  2023  2022", "7  5  -"): [(2022, None, 0.0), (2023, None, 5.0)],
         ("Beløp i: USD  Note  2023", "700"): [(2023, "USD", 700.0)],
-        ("Note  31.12.2022  31.12.2O23", "100  2"): [(2022, "NOK", 100.0), (2023, "NOK", 2.0)],
+        ("Note  31.12.2022  31.12.2O23", "100  2"): [(2022, None, 100.0), (2023, None, 2.0)],
         ("BELØP I MILL NOK\n2023", "1,1"): [(2023, "NOK", 1_100_000.0)],
     }
     pages = [
@@ -132,7 +155,8 @@ def test_the_newest_reading_of_a_page_counts_and_barren_pages_are_logged(spark,
 
 
 def test_the_audit_counts_gains_and_agreement(spark):
-    pages = [report_page(org_id, 2023, "2023", "Sum gjeld  1001") for org_id in "12345"]
+    lines = "Beløp i NOK  2023", "Sum gjeld  1001"
+    pages = [report_page(org_id, 2023, *lines) for org_id in "12345"]
     pages = frame(spark, REPORT_PAGES, [*pages, report_page("5", 2023, page_no=1, scanned=True)])
     stored = [
         figures("1", 2023, liabilities=1000.0, currency="nok"),

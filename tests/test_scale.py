@@ -1,20 +1,37 @@
 """The properties of the physical plans on which running at a large scale depends."""
 
 import re
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.jobs.roles import rebuild_role_history
 from firmlake.operators.fetch_status import advance_fetch_status
 from firmlake.operators.frames import count_by, empty_frame
 from firmlake.operators.joins import join_summary
 from firmlake.operators.roles import newest_roles, role_history
 from firmlake.plans import named_queries
-from firmlake.sources.landing import API_PAGES
+from firmlake.sources.landing import API_PAGES, RESPONSES
+from firmlake.store.store import Store
 from firmlake.streaming.feed import stream_change_counts
-from firmlake.tables import ENTITIES, FETCH_STATUS, ROLES
-from tests.made_up import change, feed_page, frame, land, role, status
+from firmlake.streaming.harvest import stream_role_history
+from firmlake.streaming.runner import catch_up
+from firmlake.tables import ENTITIES, FETCH_STATUS, ROLE_HISTORY, ROLES
+from tests.made_up import (
+    board,
+    change,
+    feed_page,
+    frame,
+    land,
+    response,
+    role,
+    spoil,
+    status,
+    values,
+)
 
 QUERIES = named_queries()
 ROWS = 60_000
@@ -76,11 +93,51 @@ def test_a_huge_snapshot_is_split_in_the_role_history(skewed):
     assert "skew=true" in executed_plan(role_history(as_roles(skewed)))
 
 
-def test_a_huge_snapshot_is_split_when_reading_a_patched_table(spark, store, skewed):
+def test_a_huge_snapshot_is_split_when_its_partition_is_rewritten(spark, tmp_path, skewed):
+    store = Store(spark, str(tmp_path), buckets=1)
     store.replace(ROLES, as_roles(skewed))
-    patch = frame(spark, ROLES, [role("1")])
-    store.merge(ROLES, patch, keys=patch)
-    assert largest_task_share(store.read(ROLES)) < 0.2
+    snapshot = frame(spark, ROLES, [role("1")])
+    store.merge(ROLES, snapshot, keys=snapshot)
+    rewritten = tmp_path.glob("tables/roles/*partitions*/*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in rewritten) < 0.2 * ROWS
+
+
+def test_a_batch_of_one_company_reads_a_small_share_of_the_roles(
+    spark, bucketed, landing, tmp_path
+):
+    days = [date(2026, month, 5) for month in (1, 2, 3)]
+    snapshots = [role(str(number), day, "Eva") for number in range(800) for day in days]
+    bucketed.replace(ROLES, frame(spark, ROLES, snapshots))
+    rebuild_role_history(bucketed)
+
+    plan = executed_plan(bucketed.read_for(ROLES, frame(spark, "org_id string", [("7",)])))
+    [bucket] = re.findall(r"PartitionFilters: \[.*\(company_bucket#\d+ = (\d+)\)\]", plan)
+    assert "GreaterThanOrEqual(org_id,7), LessThanOrEqual(org_id,7)" in plan
+    files = list(tmp_path.glob("store/tables/**/part-*.parquet"))
+    others = {f: f.read_bytes() for f in files if f.parent.name != f"company_bucket={bucket}"}
+    assert len(others) / len(files) == 15 / 16
+
+    spoil(*others)
+    land(tmp_path, RESPONSES, [response("roles", "7", board("Per"))])
+    stream_role_history(bucketed, landing).awaitTermination()
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    history = bucketed.read(ROLE_HISTORY)
+    assert history.count() == 801
+    assert values(history.where("valid_to is not null"), "org_id") == ["7"]
+
+
+def test_a_hot_key_is_split_within_the_batch_of_a_stream(store, landing, tmp_path, skewed):
+    def join_in(batch: DataFrame) -> None:
+        rows = batch.select("org_id").unionByName(skewed, allowMissingColumns=True)
+        sizes = count_by(rows, "org_id", name="size")
+        shares.append(largest_task_share(join_summary(rows, sizes, ["org_id"])))
+
+    shares = []
+    land(tmp_path, RESPONSES, [response("roles", "1")])
+    catch_up(store, "any", landing.stream(RESPONSES), join_in)
+    assert shares[0] < 0.1
 
 
 def test_a_company_with_most_outcomes_is_split_in_both_status_joins(spark, skewed):
@@ -142,8 +199,8 @@ def test_the_change_counts_stay_inside_the_jvm(store, landing, tmp_path, capsys)
     query.awaitTermination()
     query.explain()
     plan = capsys.readouterr().out
-    assert re.search(r"StreamingDeduplicate \[update_id#\d+L\]", plan)
-    assert not re.search("Python|Arrow", plan)
+    assert "from_json(" in plan
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_a_dated_table_has_a_file_per_date_however_many_tasks_write(spark, store):

@@ -16,7 +16,7 @@ from firmlake.operators.entities import flatten_entities
 from firmlake.operators.rates import daily_rates, parse_rate_files
 from firmlake.operators.search import unwrap_search_pages
 from firmlake.sources.dumps import read_json_dump
-from firmlake.sources.landing import API_PAGES, FX_FILES, Landing
+from firmlake.sources.landing import API_PAGES, FX_FILES, RESPONSES, Landing
 from firmlake.tables import ENTITIES, ROLES
 from tests.made_up import (
     NOW,
@@ -24,23 +24,19 @@ from tests.made_up import (
     board,
     entity_doc,
     frame,
+    land,
     page,
     rate_file,
     response,
     search_page,
     values,
+    write_file,
 )
 
 DOCS = [entity_doc(str(n), name=f'{{"Å{n}"}}, ]\n\\', extra=[{}, {"deep": [n]}]) for n in range(40)]
 AS_LINES = "\r\n\n".join(map(json.dumps, DOCS))
 
 
-def write_file(folder, name: str, text: str) -> None:
-    path = folder / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
-
-
 @pytest.mark.parametrize("batch_rows", [3, 10_000])
 def test_every_dump_layout_gives_the_same_documents(spark, spark_conf, tmp_path, batch_rows):
     spark_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
@@ -82,6 +78,7 @@ def test_a_download_that_was_cut_off_rejects_only_its_own_dump(spark, store, tmp
     folder = tmp_path / "landing/entity_dump"
     write_file(folder, "2026-08-02.json.gz", json.dumps(DOCS))
     write_file(folder, "2026-08-03/first.jsonl", json.dumps(entity_doc("alone")))
+    write_file(folder, "2026-08-03/_SUCCESS", "")
     cut_off = {"2026-08-01.json.gz": json.dumps(DOCS), "2026-08-03/rest.jsonl.gz": AS_LINES}
     for name, text in cut_off.items():
         (folder / name).write_bytes(gzip.compress(text.encode())[:-20])
@@ -98,7 +95,7 @@ def test_a_file_without_a_date_takes_the_given_one_or_that_of_its_download(spark
         assert read_json_dump(spark, str(tmp_path), undated=given).first().dump_date == expected
 
 
-def test_plain_files_are_split_wherever_a_brace_happens_to_be(spark, spark_conf, tmp_path):
+def test_plain_files_are_split_wherever_a_piece_happens_to_end(spark, spark_conf, tmp_path):
     spark_conf({"spark.sql.files.maxPartitionBytes": 997})
     write_file(tmp_path, "2026-08-01/array.json", json.dumps(DOCS))
     write_file(tmp_path, "2026-08-01/lines.json", AS_LINES)
@@ -113,18 +110,6 @@ def test_no_document_is_too_large_or_too_deep_for_an_array(spark, tmp_path):
     assert values(read_json_dump(spark, str(tmp_path)), "doc") == sorted(docs)
 
 
-def test_a_dump_that_lands_in_parts_ends_up_whole(store, landing, tmp_path):
-    parts = {"2026-08-20/a": DOCS[:15], "2026-08-20/b": DOCS[15:], "2026-08-19/late": DOCS[:1]}
-    sizes = []
-    for name, docs in parts.items():
-        write_file(tmp_path, f"entity_dump/{name}.jsonl", "\n".join(map(json.dumps, docs)))
-        for _ in range(2):
-            load_register(store, landing, NOW)
-        sizes.append(store.read(ENTITIES).count())
-    assert sizes == [15, 40, 40]
-    assert [rows for _, rows in values(store.runs(), "run_id", "rows_written")] == [15, 40, 1]
-
-
 def test_a_role_dump_that_lands_late_is_stored(store, landing, tmp_path):
     for day in ("2026-08-20", "2026-08-19"):
         doc = {"organisasjonsnummer": "1", **board("Eva")}
@@ -158,6 +143,17 @@ def test_records_may_land_as_json_lines_or_not_at_all(spark, tmp_path):
         Landing(spark, str(tmp_path / "misspelt"))
 
 
+def test_records_are_found_in_both_forms_and_in_any_subfolder(landing, tmp_path):
+    land(tmp_path, RESPONSES, [response("accounts", "flat")])
+    land(tmp_path, RESPONSES, [response(None, "partitioned")], below="source=roles/run_id=7")
+    write_file(tmp_path, "responses/2026/08/night.jsonl", '{"org_id": "nested"}')
+    assert values(landing.responses(), "org_id", "source", "run_id") == [
+        ("flat", "accounts", None),
+        ("nested", None, None),
+        ("partitioned", "roles", 7),
+    ]
+
+
 def test_rate_files_are_read_by_their_own_header(spark, tmp_path):
     files = {
         "b.csv": 'Label,unit_mult,OBS_VALUE,Time_Period,BASE_CUR\n'

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -18,7 +19,7 @@ from firmlake.store.journal import RunResult
 from firmlake.store.scratch import materialize, scratch_scope
 from firmlake.store.store import Store
 from firmlake.tables import ALL_TABLES, COUNTIES, ENTITIES, ROLES, SAMPLE, SOURCES, Table
-from tests.made_up import company, frame, land, records, role, sampled, values
+from tests.made_up import company, frame, land, records, role, sampled, spoil, values
 
 
 def test_upsert_keeps_the_latest_of_each_key_and_can_be_repeated(spark, store):
@@ -62,7 +63,10 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, store):
     assert values(store.read(SAMPLE), "org_id") == ["2"]
 
 
-def test_merges_replace_whole_keys_across_patches_and_compaction(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_merges_replace_whole_keys_in_an_adopted_table_and_after_compaction(
+    spark, tmp_path, buckets
+):
     old, new = date(2025, 1, 1), date(2026, 1, 1)
     expected = {("1", old): ["A", "A"], ("1", new): ["A"], ("2", new): ["B"]}
 
@@ -72,42 +76,58 @@ def test_merges_replace_whole_keys_across_patches_and_compaction(spark, tmp_path
     land(tmp_path, ROLES, rows_of(expected))
     adopted = tmp_path / "roles.parquet"
     adopted_files = sorted(adopted.iterdir())
-    store = Store(spark, str(tmp_path / "store"), {ROLES: str(adopted)}, max_patches=3)
-    for patch in (
+    store = Store(spark, str(tmp_path / "store"), {ROLES: str(adopted)}, buckets)
+    merges = [
         {},
         {("1", new): ["C", "C"], ("3", new): ["D"]},
         {("1", new): [], ("2", new): ["E"]},
         {("1", new): ["F"]},
         {("1", old): []},
-    ):
-        keys = frame(spark, "org_id string, snapshot_date date", patch)
-        store.merge(ROLES, frame(spark, ROLES, rows_of(patch)), keys)
-        expected |= patch
+    ]
+    for number, snapshots in enumerate(merges):
+        keys = frame(spark, "org_id string, snapshot_date date", snapshots)
+        store.merge(ROLES, frame(spark, ROLES, rows_of(snapshots)), keys)
+        expected |= snapshots
         assert values(store.read(ROLES)) == values(frame(spark, ROLES, rows_of(expected)))
-    kinds = [path.name[9:] for path in sorted((tmp_path / "store/tables/roles").iterdir())]
-    assert kinds == ["patch"] * 4 + ["full", "patch"]
-    assert [path[-7:] for path in store.superseded(ROLES)] == [f"{n}-patch" for n in range(1, 5)]
+        if number == 3:
+            store.compact(ROLES)
+    versions = sorted(map(str, (tmp_path / "store/tables/roles").iterdir()))
+    assert (len(versions), store.superseded(ROLES)) == (5, versions[:3])
     assert sorted(adopted.iterdir()) == adopted_files
 
 
-def test_small_patches_are_folded_without_rewriting_a_large_table(spark, tmp_path):
-    store, day = Store(spark, str(tmp_path), max_patches=2), date(2026, 1, 5)
-    many = frame(spark, ROLES, [role(str(number), day) for number in range(1, 20_000)])
-    store.replace(ROLES, many.withColumn("holder_name", F.sha2("org_id", 256)))
-    merges = [("1", ["A", "A"]), ("2", ["B"]), ("2", []), ("3", []), ("3", ["C"]), ("4", ["D"])]
-    for org_id, persons in merges:
-        rows = frame(spark, ROLES, [role(org_id, day, person) for person in persons])
-        store.merge(ROLES, rows, keys=frame(spark, ROLES, [role(org_id, day)]))
-    assert values(store.read(ROLES).where("int(org_id) <= 5"), "org_id", "person_name") == [
-        ("1", "A Dikt"),
-        ("1", "A Dikt"),
-        ("3", "C Dikt"),
-        ("4", "D Dikt"),
-        ("5", None),
+def test_a_merge_opens_only_the_dates_and_buckets_that_it_touches(spark, bucketed, tmp_path):
+    days = date(2026, 1, 5), date(2026, 1, 6)
+    bucketed.replace(ROLES, frame(spark, ROLES, [role(str(n), d) for n in range(200) for d in days]))
+    files = {file: file.read_bytes() for file in tmp_path.rglob("part-*.parquet")}
+    [touched] = [
+        file
+        for file in files
+        if str(days[1]) in str(file) and "7" in pq.ParquetFile(file).read()["org_id"].to_pylist()
     ]
-    folders = sorted(map(str, (tmp_path / "tables/roles").iterdir()))
-    in_use = [path.rpartition("0")[2] for path in folders if path not in store.superseded(ROLES)]
-    assert in_use == ["1-full", "8-folded", "9-patch"]
+    spoil(*files.keys() - {touched})
+
+    rows = frame(spark, ROLES, [role("7", days[1], "Eva")] * 2)
+    assert bucketed.merge(ROLES, rows, keys=rows) == 2
+
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == len(files) + 1
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert bucketed.read(ROLES).count() == 401
+    assert values(bucketed.read_for(ROLES, rows), "person_name") == [None, "Eva Dikt", "Eva Dikt"]
+
+
+def test_a_table_keeps_its_buckets_until_it_is_written_whole(spark, bucketed):
+    bucketed.replace(ENTITIES, frame(spark, ENTITIES, [company(str(n)) for n in range(40)]))
+    reopened = Store(spark, bucketed.root.path, buckets=3)
+    reopened.merge(ENTITIES, frame(spark, ENTITIES, [company("7", "NY")]))
+    reopened.delete(ENTITIES, frame(spark, "org_id string", [("8",)]))
+    reopened.compact(ENTITIES)
+    assert len(bucketed.read(ENTITIES).inputFiles()) == 3
+    expected = [("7", "NY")] + [(str(n), "PRØVE AS") for n in range(40) if n not in (7, 8)]
+    assert values(bucketed.read(ENTITIES), "org_id", "name") == sorted(expected)
+    bucketed.clear(ENTITIES)
+    assert bucketed.exists(ENTITIES) and bucketed.read(ENTITIES).isEmpty()
 
 
 def test_init_can_be_repeated_and_keeps_data(spark, store):
@@ -184,11 +204,3 @@ def test_intermediate_tables_live_in_the_checkpoint_folder_until_their_scope_end
         assert len(list(tmp_path.iterdir())) == 3
     assert len(list(tmp_path.iterdir())) == 1
     assert rows.count() == 3
-
-
-def test_a_pinned_version_stays_readable_and_is_not_superseded(spark, store):
-    for org_id in "123":
-        store.replace(ENTITIES, frame(spark, ENTITIES, [company(org_id)]))
-    store.pin(ENTITIES, 2)
-    assert values(store.read(ENTITIES, as_of=2), "org_id") == ["2"]
-    assert [path.rpartition("/")[2] for path in store.superseded(ENTITIES)] == ["00000001-full"]

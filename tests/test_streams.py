@@ -7,21 +7,42 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firmlake.errors import JobError
+from firmlake.jobs.sync import publish_lookups_due
 from firmlake.operators.accounts import checked_view
 from firmlake.operators.feed import synced_view
 from firmlake.plans.dataset import Dataset
 from firmlake.plans.sql import statement as sql_statement
-from firmlake.sources.landing import RESPONSES, Landing
+from firmlake.sources.landing import API_PAGES, RESPONSES, Landing
 from firmlake.streaming.feed import stream_change_counts, stream_sync_register
 from firmlake.streaming.harvest import (
     stream_accounts_upsert,
     stream_fetch_status,
     stream_role_history,
 )
-from firmlake.tables import ACCOUNTS, CHANGE_COUNTS, ENTITIES, FETCH_STATUS, ROLE_HISTORY, ROLES
+from firmlake.tables import (
+    ACCOUNTS,
+    CHANGE_BITMAPS,
+    CHANGE_COUNTS,
+    ENTITIES,
+    FETCH_STATUS,
+    ROLE_HISTORY,
+    ROLES,
+)
 from tests.comparison import assert_same_table, run_sql
-from tests.made_up import at, board, frame, land, response, role, statement, status, values
+from tests.made_up import (
+    at,
+    board,
+    change,
+    company,
+    feed_page,
+    frame,
+    land,
+    response,
+    role,
+    statement,
+    status,
+    values,
+)
 
 
 @pytest.mark.parametrize(
@@ -121,6 +142,23 @@ def test_a_late_snapshot_splits_an_interval_and_a_newer_one_joins_it(spark, stor
     assert states == [unbroken, split, split, unbroken]
 
 
-def test_a_stream_needs_its_folder(spark, store, tmp_path):
-    with pytest.raises(JobError, match="nothing to stream"):
-        stream_change_counts(store, Landing(spark, str(tmp_path)))
+def test_the_counts_keep_one_row_of_state_per_block_of_ids(store, landing, tmp_path):
+    query = stream_change_counts(store, landing, "0 seconds")
+    try:
+        extremes = [-(2**63), -1, 2**63 - 1]
+        for ids in (range(400), [*range(200, 640), *extremes], range(100)):
+            land(tmp_path, API_PAGES, [feed_page(*(change(each, "1") for each in ids))] * 2)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(store.read(CHANGE_COUNTS)) == [(date(2026, 6, 1), "Endring", 643)]
+    assert store.read(CHANGE_BITMAPS).count() == 640 // 64 + len(extremes)
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+
+
+def test_the_register_stream_applies_what_another_job_has_read(spark, store, landing, tmp_path):
+    store.replace(ENTITIES, frame(spark, ENTITIES, [company("1")]))
+    land(tmp_path, API_PAGES, [feed_page(change(1, "1", "Sletting"))])
+    publish_lookups_due(store, landing)
+    stream_sync_register(store, landing).awaitTermination()
+    assert values(store.read(ENTITIES), "deleted") == [True]

@@ -1,15 +1,26 @@
 """The daily upkeep loses nothing, and does nothing twice, whatever goes wrong on the way."""
 
 import json
+import os
 
 from firmlake.functions import json as json_reader
 from firmlake.jobs import harvest as harvest_jobs
-from firmlake.jobs.harvest import harvest, refresh_changed_accounts
-from firmlake.jobs.register import load_register, publish_lookups_due, sync_register
+from firmlake.jobs.harvest import harvest, refresh_changed_accounts, waiting_responses
+from firmlake.jobs.register import load_register
+from firmlake.jobs.sync import extract_new_changes, publish_lookups_due, sync_register
+from firmlake.operators import feed
 from firmlake.operators.feed import synced_view
 from firmlake.sources.landing import API_PAGES, ENTITY_DUMP, RESPONSES
 from firmlake.store.store import Store
-from firmlake.tables import ACCOUNTS, ACCOUNTS_TO_FETCH, ENTITIES, FETCH_STATUS, ROLES, SAMPLE
+from firmlake.tables import (
+    ACCOUNTS,
+    ACCOUNTS_TO_FETCH,
+    ENTITIES,
+    ENTITIES_BEHIND,
+    FETCH_STATUS,
+    ROLES,
+    SAMPLE,
+)
 from tests.made_up import (
     NOW,
     at,
@@ -24,9 +35,11 @@ from tests.made_up import (
     land,
     response,
     sampled,
+    spoil,
     statement,
     status,
     values,
+    write_file,
 )
 
 MORNING = "2026-08-20T08:00:00Z"
@@ -66,20 +79,79 @@ def test_a_troubled_day_ends_like_a_clean_one(spark, store, landing, tmp_path, s
     assert values(store.read(ENTITIES).where("deleted"), "org_id") == ["deleted"]
 
 
-def test_a_sync_does_not_open_the_files_that_it_has_read(store, landing, tmp_path, monkeypatch):
-    records_read, read = [], landing.read
+def test_a_sync_opens_each_file_once_wherever_and_however_late_it_lands(store, landing, tmp_path):
+    read = [
+        land(tmp_path, API_PAGES, [feed_page(change(2, "1"))]),
+        land(tmp_path, RESPONSES, [lookup("1")]),
+    ]
+    sync_register(store, landing)
+    assert values(extract_new_changes(store, landing, "partner"), "update_id") == [2]
+
+    spoil(*read)
+    old = land(tmp_path, API_PAGES, [feed_page(change(1, "2"))], below="2026/08")
+    os.utime(old, (0, 0))
+    land(tmp_path, RESPONSES, [lookup("2")], below="retries")
+    deletion = feed_page(change(3, "1", "Sletting"))
+    write_file(tmp_path, "api_pages/2026-08-20/b.jsonl", json.dumps(deletion, default=str))
+    sync_register(store, landing)
 
-    def counting_read(*args):
-        records_read.append(read(*args).count())
-        return read(*args)
+    assert values(store.read(ENTITIES), "org_id", "deleted") == [("1", True), ("2", False)]
+    assert values(extract_new_changes(store, landing, "partner"), "update_id") == [3]
 
-    monkeypatch.setattr(landing, "read", counting_read)
-    for number in (1, 2):
-        land(tmp_path, API_PAGES, [feed_page(change(number, str(number)))])
-        land(tmp_path, RESPONSES, [lookup(str(number))])
+
+def test_a_file_counts_as_read_only_once_its_rows_are_stored(store, landing, tmp_path, stop_at):
+    land(tmp_path, API_PAGES, [feed_page(change(1, "1"))])
+    land(tmp_path, RESPONSES, [lookup("1")])
+    with stop_at(ENTITIES_BEHIND):
         sync_register(store, landing)
-    assert records_read == [1] * 4
-    assert values(store.read(ENTITIES), "org_id") == ["1", "2"]
+    assert store.cursors.read("entities") is None
+    sync_register(store, landing)
+    assert values(store.read(ENTITIES), "org_id") == ["1"]
+    assert values(store.runs(), "status") == ["aborted", "ok"]
+
+
+def test_a_sync_of_one_change_joins_one_company(spark, bucketed, landing, tmp_path, monkeypatch):
+    org_ids = list(map(str, range(60)))
+    bucketed.replace(ENTITIES, frame(spark, ENTITIES, map(company, org_ids)))
+    land(tmp_path, API_PAGES, [feed_page(*map(change, range(60), org_ids))])
+    land(tmp_path, RESPONSES, map(lookup, org_ids))
+    sync_register(bucketed, landing)
+    joined, apply, files_before = [], feed.apply_changes, set(tmp_path.rglob("part-*.parquet"))
+
+    def counting_apply(*tables):
+        joined.append([rows.count() for rows in tables])
+        return apply(*tables)
+
+    monkeypatch.setattr(feed, "apply_changes", counting_apply)
+    land(tmp_path, API_PAGES, [feed_page(change(60, "7", "Sletting"))])
+    for _ in range(2):
+        sync_register(bucketed, landing)
+
+    assert joined == [[1, 1, 1]]
+    written = set(tmp_path.glob("store/tables/entities/**/part-*.parquet")) - files_before
+    assert len(written) == 1
+    assert bucketed.read(ENTITIES_BEHIND).isEmpty()
+    assert values(bucketed.read(ENTITIES).groupBy("deleted").count()) == [(False, 59), (True, 1)]
+
+
+def test_a_response_waits_in_the_inbox_until_its_company_is_due(spark, store, landing, tmp_path):
+    store.replace(SAMPLE, frame(spark, SAMPLE, map(sampled, ("due", "fresh"))))
+    store.replace(FETCH_STATUS, frame(spark, FETCH_STATUS, [status("fresh", when=at(-1))]))
+    answers = [response("accounts", org_id, statement()) for org_id in ("due", "fresh", "stray")]
+    first_file = land(tmp_path, RESPONSES, answers * 2)
+    harvest(store, landing.stream(RESPONSES), "accounts", NOW)
+    assert values(waiting_responses(store)) == [
+        ("fresh", "accounts", 1, NOW, True),
+        ("stray", "accounts", 1, NOW, False),
+    ]
+
+    spoil(first_file)
+    land(tmp_path, RESPONSES, [response("accounts", "due", statement(2026), at(days=39))])
+    harvest(store, landing.stream(RESPONSES), "accounts", at(days=40))
+
+    merged = values(store.read(ACCOUNTS), "org_id", "fiscal_year")
+    assert merged == [("due", 2025), ("due", 2026), ("fresh", 2025)]
+    assert values(waiting_responses(store), "org_id") == ["stray"]
 
 
 def test_filers_stay_listed_until_harvested_or_given_up(spark, store, landing, tmp_path, stop_at):
@@ -131,7 +203,7 @@ def test_a_response_is_parsed_and_counted_once(spark, store, landing, tmp_path,
     late = [response("roles", "1", board("Eva", "Per"), at(days=-3))]
     for landed, now, force in ((first, NOW, False), ([], at(days=40), False), (late, NOW, True)):
         land(tmp_path, RESPONSES, landed)
-        harvest(store, landing.responses(), "roles", now, force=force)
+        harvest(store, landing.stream(RESPONSES), "roles", now, force=force)
 
     assert (len(parses), rows_parsed) == (3, [2, 0, 1])
     runs = values(store.runs(), "run_id", "rows_written", "error_count")
