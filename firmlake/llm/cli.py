@@ -22,6 +22,9 @@ JOBS: dict[str, Job] = {
     "fuzzy-repeats": queries.fuzzy_repeats,
     "exact-repeats": queries.exact_repeats,
     "declared-licenses": queries.declared_licenses,
+    "aligned-tokens": queries.aligned_tokens,
+    "hilbert-shards": queries.hilbert_shards,
+    "vector-codes": queries.vector_codes,
 }
 
 

@@ -1,10 +1,12 @@
 """Each corpus operator, wired to a data folder with its production parameters."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.llm.alignment import align_tokens
 from firmlake.llm.chats import format_chats
 from firmlake.llm.decontamination import flag_contamination
 from firmlake.llm.exact_repeats import remove_exact_repeats
@@ -15,6 +17,9 @@ from firmlake.llm.licenses import scan_licenses
 from firmlake.llm.packing import pack_documents
 from firmlake.llm.pii import BASE_RECOGNIZERS, find_pii
 from firmlake.llm.quality import judge_quality
+from firmlake.llm.sharding import document_size, plan_shards
+from firmlake.llm.vector_codes import compress_vectors
+from firmlake.llm.vocabularies import byte_level_bpe, sentence_pieces
 
 END_OF_DOCUMENT = 2
 
@@ -24,9 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The standard vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +111,36 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licence that it declares, if any, and where."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how the tokens of two vocabularies end together, and a digest of the groups."""
+    a = byte_level_bpe(tokenizer_file(name="byte_bpe_50k.json"))
+    b = sentence_pieces(tokenizer_file(name="piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, data_dir, "documents"), a, b, "end").documents.selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) as n_a",
+        "bigint(size(b_ids)) as n_b",
+        "n_groups",
+        "bigint(size(a_links)) as n_links",
+        "n_best",
+        "count_sum",
+        "if(groups = '', '', sha2(groups, 256)) as groups_sha256",
+    )
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its place in 24 shards of equal bytes, ordered by language, source and size."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_shards(docs, ["lang", "source", document_size()], shards=24)
+    own = "doc_id", "size", "text_crc32"
+    return plan.selectExpr(*own, "'bytes' law", "shard", "slot", "int(null) grown_shard", "curve")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: its code of eight parts with its error, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return codes.selectExpr(
+        "vec_id", "lower(hex(code)) code", "error", "label_error", f"'{digest}' codebooks_sha256"
+    )

@@ -13,7 +13,7 @@ from firmlake.store.location import TemporaryFolder
 from firmlake.store.scratch import shared_folder
 
 BROADCAST_BYTES = 64 << 20
-_SALT = "pmod(hash(doc_id), 64)"
+_SALT = "pmod(hash({}), 64)"
 _SALTS_SEEN = "bit_or(shiftleft(1L, salt)) as salts"
 _EACH_SALT = "explode(filter(sequence(0, 63), salt -> bit_get(salts, salt) = 1))"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -90,24 +90,28 @@ def with_group_measures(
     task: the aggregates shrink before the shuffle, and the join is salted 64 ways by ``doc_id``.
     Adaptive execution splits what is then still too large.
     """
-    salted = rows.withColumn("salt", F.expr(_SALT))
+    salted = rows.withColumn("salt", F.expr(_SALT.format("doc_id")))
     named = (F.expr(measure).alias(name) for name, measure in measures.items())
     groups = salted.groupBy(key).agg(F.expr(_SALTS_SEEN), *named).where(having)
     return _join_by_salt(salted, groups, [key])
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """The inner join of rows about documents with a table, on ``keys`` that may be hot in them."""
-    salted = rows.withColumn("salt", F.expr(_SALT))
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], row_id: str = "doc_id"
+) -> DataFrame:
+    """The inner join of rows with a table on ``keys`` that may be hot, spread by ``row_id``."""
+    salted = rows.withColumn("salt", F.expr(_SALT.format(row_id)))
     wanted = table.join(salted.groupBy(keys).agg(F.expr(_SALTS_SEEN)), keys)
     return _join_by_salt(salted, wanted, keys)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, table_bytes: int, row_id: str = "doc_id"
+) -> DataFrame:
     """A broadcast join if the measured ``table_bytes`` allow it, and else a :func:`salted_join`."""
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key)
-    return salted_join(rows, table, [key])
+    return salted_join(rows, table, [key], row_id)
 
 
 def prefiltered(texts: DataFrame, wanted: Staged) -> DataFrame:
