@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators.frames import measured
@@ -13,10 +13,15 @@ from firmlake.store.location import TemporaryFolder
 from firmlake.store.scratch import shared_folder
 
 BROADCAST_BYTES = 64 << 20
+_BUCKETS_PER_TASK = 4
 _SALT = "pmod(hash({}), 64)"
 _SALTS_SEEN = "bit_or(shiftleft(1L, salt)) as salts"
 _EACH_SALT = "explode(filter(sequence(0, 63), salt -> bit_get(salts, salt) = 1))"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
@@ -40,6 +45,17 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have whole documents read and handed to Python a few at a time, unless the session objects.
+
+    The default batches suit narrow rows. Of documents they hold tens of megabytes, for which every
+    step takes fresh memory.
+    """
+    for key, value in _SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 class Staged(NamedTuple):
     """A written intermediate table, with the number of its rows and other measures of them."""
 
@@ -81,6 +97,13 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(cleanup)
 
 
+def by_bucket(blocks: DataFrame, full_buckets: int) -> GroupedData:
+    """Group blocks by ``bucket``, over enough tasks for data that would fill so many buckets."""
+    configured = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(full_buckets // _BUCKETS_PER_TASK, configured)
+    return blocks.repartition(tasks, "bucket").groupBy("bucket")
+
+
 def with_group_measures(
     rows: DataFrame, key: str, /, having: str = "true", **measures: str
 ) -> DataFrame:
