@@ -3,6 +3,11 @@
 A mask says which words of a window are hashed, so a substituted word under a ``0`` does not change
 the hash (Ma, Tromp and Li, "PatternHunter", 2002). The hashes of both sides are joined, and the
 words around each hit are then compared one by one.
+
+A seed that many items hold, such as one from a shared instruction, is never expanded to them all.
+A hit on it is compared once with each distinct stock wording around it, and with a single item only
+if it also has one of that item's clues: its longest own words, so many that no overlap lacks them
+all.
 """
 
 from collections.abc import Sequence
@@ -11,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.expressions import let
-from firmlake.llm.expressions import gram_hashes, plain_words
-from firmlake.llm.staging import look_up, texts_of, workspace
+from firmlake.llm.expressions import gram_hashes, split_words
+from firmlake.llm.staging import Staged, Workspace, look_up, prefiltered, texts_of, workspace
 from firmlake.store.scratch import materialize
 
 # Wherever two of 13 words are substituted, one of these masks fits on unchanged words.
@@ -21,95 +26,206 @@ MASKS = ("111111", "11001010011")
 # An overlap is so many consecutive words with at most so many substitutions.
 TOLERANCES = ((13, 2), (26, 7))
 
+_ITEM = ["item_id", "words"]
+_TEST = ["key", "seed", "common", "item_id", "n_items", "item_words", "item_at", "item_around"]
+
 
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     masks: Sequence[str] = MASKS,
     tolerances: Sequence[tuple[int, int]] = TOLERANCES,
+    common_holders: int = 8,
 ) -> DataFrame:
     """Where documents repeat the items (``item_id``, ``text``) of a benchmark.
 
     A row has ``doc_id``, ``item_id``, the ``shift`` from a word's index in the item to that in the
-    document, and the ``start`` and ``end`` of the document's words under verified seeds. Words are
-    compared without case and punctuation. An item that is shorter than a tolerance's window must
-    agree in the same share of all its words. With the default masks no overlap of the first
-    tolerance is missed; looser ones are found wherever a seed hits.
-
-    Null and empty texts overlap nothing, nor do items shorter than every mask, which would match by
-    chance. Long texts are searched whole. A repeated item counts once, and a null ``item_id`` is an
-    id like any other. For document ids see ``one_per_id``. Other columns are ignored.
+    document, and the ``start`` and ``end`` of the document's words under verified seeds. Wording
+    that over ``common_holders`` items share gives one row, for the least id of its ``n_items``.
+
+    Words are compared without case and punctuation, and scripts without spaces letter by letter. An
+    item that is shorter than a tolerance's window must agree in the same share of all its words.
+    With the default masks no overlap of the first tolerance is missed; looser ones are found
+    wherever a seed hits. An item shorter than every mask must occur whole. That may be chance, so
+    it ``is_mention`` only, unless it makes up half of the document or more.
+
+    Null and empty texts overlap nothing, and long ones are searched whole. A repeated item counts
+    once, and a null ``item_id`` is an id like any other. For document ids see ``one_per_id``. Other
+    columns are ignored, and no rows on either side give no rows.
     """
     reach = max(window for window, _ in tolerances) - 1
     if reach > 31:
         raise ValueError("a tolerance's window may have at most 32 words")
-    words, seeds = plain_words("text"), _seeds(masks)
-    with_neighbours = let(
-        f"""transform(hits, hit -> named_struct(
-            'seed', hit.seed,
-            'at', hit.at,
-            'span', hit.span,
-            'around', transform(sequence(hit.at - {reach}, hit.at + {reach}), i -> get(codes, i))
-        ))""",
-        codes="transform(words, word -> hash(word))",
-    )
+    words, shortest = split_words("text"), min(map(len, masks))
     with workspace(docs.sparkSession) as work:
-        tests = work.stage(
-            benchmark.selectExpr("item_id", f"{words} as words")
-            .distinct()
-            .selectExpr("item_id", "size(words)", f"inline({let(with_neighbours, hits=seeds)})")
-            .toDF("item_id", "item_words", "seed", "item_at", "item_span", "item_around")
+        items = work.stage(
+            benchmark.selectExpr("item_id", f"{words} as words").distinct(),
+            short=F.expr(f"bit_or(if(size(words) < {shortest}, shiftleft(1L, size(words)), 0L))"),
         )
-        texts = texts_of(docs)
+        whole = ["1" * n for n in range(1, shortest) if (items.measures["short"] or 0) >> n & 1]
+        seeds = _seeds([*masks, *whole])
+        own_seeds = f"filter({seeds}, hit -> hit.span >= least(size(words), {shortest}))"
+        tests = _tests(work, items.rows, own_seeds, tolerances, common_holders)
+
         # Bare hashes are joined first, so that words are gathered only around the few that hit.
+        texts = texts_of(docs)
         training = texts.selectExpr("doc_id", f"inline({let(seeds, words=words)})")
-        hits = look_up(training, tests.rows.select("seed").distinct(), "seed", 32 * tests.size)
+        known = tests.rows.select("seed", "common").distinct()
+        hits = work.stage(
+            look_up(training, known, "seed", 32 * tests.size)
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("seed", "at", "span", "common")).alias("hits"))
+        )
+        clues = f"transform(around, (word, i) -> {_clue('hit.seed', 'i', 'word')})"
         surrounded = (
-            hits.groupBy("doc_id")
-            .agg(F.collect_list(F.struct("seed", "at", "span")).alias("hits"))
-            .join(texts, "doc_id")
-            .selectExpr("doc_id", f"inline({let(with_neighbours, words=words)})")
+            prefiltered(texts, hits)
+            .join(hits.rows.hint("merge"), "doc_id")
+            .selectExpr("doc_id", f"inline({let(_surrounded(reach), words=words)})")
+            .selectExpr("*", f"explode(array(hit.seed) || if(hit.common, {clues}, array())) as key")
         )
-        compared = look_up(surrounded, tests.rows, "seed", (128 + 8 * reach) * tests.size)
+        compared = look_up(surrounded, tests.rows, "key", (160 + 8 * reach) * tests.size)
         return materialize(
             compared.where(_is_overlap(tolerances, reach))
-            .groupBy("doc_id", "item_id", F.expr("at - item_at as shift"))
-            .agg(F.expr("min(at) as start"), F.expr("max(at + span) as end"))
+            .groupBy("doc_id", "item_id", F.expr("hit.at - item_at as shift"))
+            .agg(
+                F.expr("min(hit.at) as start"),
+                F.expr("max(hit.at + hit.span) as end"),
+                F.expr("max(n_items) as n_items"),
+                F.expr(f"every(item_words < {shortest} and 2 * item_words < length) as is_mention"),
+            )
         )
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: whether it is ``contaminated``, by how many items, and its ``overlaps``."""
-    overlap = F.struct("start", "end", "item_id")
+    """Per document: whether it is ``contaminated``, its ``overlaps``, and its mere ``mentions``.
+
+    ``n_items`` counts the items that its overlaps name, or those behind its most widely shared
+    wording if these are more.
+    """
+
+    def listed(wanted: str) -> str:
+        return f"sort_array(collect_set(if({wanted}, struct(start, end, item_id), null)))"
+
     found = (
         benchmark_overlaps(docs, benchmark)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(overlap)).alias("overlaps"))
+        .agg(
+            F.expr(listed("not is_mention")).alias("leaks"),
+            F.expr(listed("is_mention")).alias("mentions"),
+            F.expr("max(if(is_mention, 0, n_items)) as widest"),
+        )
     )
     return (
         texts_of(docs)
         .join(found, "doc_id", "left")
         .selectExpr(
             "doc_id",
-            "`overlaps` is not null as contaminated",
-            "bigint(coalesce(array_size(array_distinct(`overlaps`.item_id)), 0)) as n_items",
-            "coalesce(`overlaps`, array()) as `overlaps`",
+            "coalesce(widest > 0, false) as contaminated",
+            "greatest(array_size(array_distinct(leaks.item_id)), widest, 0L) as n_items",
+            "coalesce(leaks, array()) as `overlaps`",
+            "coalesce(mentions, array()) as mentions",
         )
     )
 
 
+def _tests(
+    work: Workspace,
+    items: DataFrame,
+    seeds: str,
+    tolerances: Sequence[tuple[int, int]],
+    common_holders: int,
+) -> Staged:
+    """What a hit is compared with, by ``key``: a seed, or a ``common`` one together with a clue."""
+    reach = max(window for window, _ in tolerances) - 1
+    seeded = items.withColumns({"item": F.xxhash64(*_ITEM), "hits": F.expr(seeds)})
+    held = seeded.selectExpr("item", "inline(hits)")
+    common = work.stage(held.groupBy("seed").count().where(F.col("count") > common_holders))
+    tests = (
+        seeded.selectExpr("item_id", f"inline({_surrounded(reach)})")
+        .selectExpr("hit.seed", "hit.seed", "false", "item_id", "1L", "length", "hit.at", "around")
+        .toDF(*_TEST)
+    )
+    if not common.size:
+        return work.stage(tests)
+
+    under_common_seeds = """array_distinct(flatten(transform(hits, hit -> filter(
+        sequence(hit.at, hit.at + hit.span - 1), i -> bit_get(hit.shape, i - hit.at) = 1
+    ))))"""
+    stocked = work.stage(
+        held.join(common.rows, "seed", "left_semi")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("seed", "at", "span", "shape")).alias("hits"))
+        .withColumn("stock", F.expr(under_common_seeds))
+        .join(seeded.drop("hits"), "item")
+        .selectExpr("item_id", f"inline({_surrounded(reach, _stock_and_clues(tolerances, reach))})")
+    ).rows
+    by_clue = stocked.selectExpr("*", "explode(clues) as i").selectExpr(
+        _clue("hit.seed", "i", "around[i]"),
+        *("hit.seed", "true", "item_id", "1L", "length", "hit.at", "around"),
+    )
+    by_wording = (
+        stocked.groupBy("hit.seed", "wording", F.least("length", F.lit(reach + 1)).alias("length"))
+        .agg(F.min(F.struct("item_id", "hit.at")).alias("first"), F.count("*").alias("n"))
+        .selectExpr("seed", "seed", "true", "first.item_id", "n", "length", "first.at", "wording")
+    )
+    rare = tests.join(common.rows, "seed", "left_anti").select(_TEST)
+    return work.stage(rare.union(by_clue).union(by_wording))
+
+
 def _seeds(masks: Sequence[str]) -> str:
-    """The hash of ``words`` under each mask at each position."""
+    """The hash of ``words`` under each mask at each position, with the mask's span and bits."""
     spaced = (
         f"""transform(
             {gram_hashes("words", [i for i, sign in enumerate(mask) if sign == "1"])},
-            (seed, i) -> named_struct('seed', seed, 'at', i, 'span', {len(mask)})
+            (seed, i) -> named_struct(
+                'seed', seed, 'at', i, 'span', {len(mask)}, 'shape', {int(mask[::-1], 2)}L
+            )
         )"""
         for mask in masks
     )
     return f"concat({', '.join(spaced)})"
 
 
+def _surrounded(reach: int, more: str = "") -> str:
+    """Each of the ``hits`` in some ``words``, with their ``length`` and the codes ``around`` it."""
+    return let(
+        f"""transform(hits, hit -> named_struct(
+            'hit', hit,
+            'length', size(codes),
+            'around', transform(sequence(hit.at - {reach}, hit.at + {reach}), i -> get(codes, i))
+            {more}
+        ))""",
+        codes="transform(words, word -> hash(word))",
+    )
+
+
+def _stock_and_clues(tolerances: Sequence[tuple[int, int]], reach: int) -> str:
+    """Around a hit: the ``wording`` that is in ``stock``, and which other words are its ``clues``.
+
+    A window gives one more clue than it may have substitutions, or else all its own words. A text
+    that overlaps the item there thus has a clue, or agrees with the stock wording just as well.
+    """
+    places = f"sequence(hit.at - {reach}, hit.at + {reach})"
+    longest_first = f"""array_sort(filter(
+        transform({places}, (at, i) -> named_struct('rank', -length(get(words, at)), 'i', i)),
+        word -> word.rank < 0 and not array_contains(stock, hit.at - {reach} + word.i)
+    )).i"""
+    per_window = ", ".join(
+        f"""transform(
+            sequence({reach - window + 1}, {reach}),
+            low -> slice(filter(own, i -> i >= low and i < low + {window}), 1, {errors + 1})
+        )"""
+        for window, errors in tolerances
+    )
+    return f""",
+        'wording', transform({places}, at -> if(array_contains(stock, at), codes[at], null)),
+        'clues', {let(f"array_distinct(flatten(concat({per_window})))", own=longest_first)}"""
+
+
+def _clue(seed: str, place: str, code: str) -> str:
+    return f"xxhash64({seed}, {place}, {code})"
+
+
 def _is_overlap(tolerances: Sequence[tuple[int, int]], reach: int) -> str:
     """Whether enough words agree in some window that holds the first word of the hit."""
     agreeing = """aggregate(

@@ -4,12 +4,25 @@ from collections.abc import Sequence
 
 from firmlake.functions.expressions import indexes, let
 
+# The blocks of Thai and Lao, Myanmar, Khmer, the Japanese kana and the Han characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+
 
 def plain_words(text: str) -> str:
     """The runs of letters and digits in a text, in lower case; none for null."""
     return rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
 
 
+def split_words(text: str) -> str:
+    """Like :func:`plain_words`, but each letter of a script without spaces is a word of its own."""
+    spaced = f"regexp_replace({text}, r'[{_UNSPACED}]', ' $0 ')"
+    # One range is quicker to rule out than several.
+    return plain_words(rf"if({text} rlike r'[\x{{0E00}}-\x{{3FFFF}}]', {spaced}, {text})")
+
+
 def gram_hashes(words: str, offsets: Sequence[int]) -> str:
     """For each position where they fit, a hash of the words at the given offsets from it."""
     shape = sum(1 << offset for offset in offsets)

@@ -34,12 +34,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that repeat no item of the data folder's benchmark."""
-    return _without(docs, benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark")))
+    overlaps = benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark"))
+    return _without(docs, overlaps.where("not is_mention"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
-    return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders, and bring any ``n_chars`` up to date."""
+    lengths = {n: F.length("text").cast(kind) for n, kind in docs.dtypes if n == "n_chars"}
+    return redact_pii(docs).withColumns(lengths)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise, product
 
 
 def words_of(text: str | None) -> list[str]:
@@ -107,3 +107,56 @@ def edit_distance(a: list, b: list) -> int:
         for j, y in enumerate(b):
             row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
     return row[-1]
+
+
+def has_passage(words: list, source: list, min_words: int, min_identity: float) -> bool:
+    """Whether any range of the words, unchanged at both ends, is close to one of the source."""
+    for start, source_start in product(range(len(words) - min_words + 1), range(len(source))):
+        if words[start] != source[source_start]:
+            continue
+        rest = source[source_start:]
+        row = list(range(len(rest) + 1))
+        for length, word in enumerate(words[start:], 1):
+            above, row = row, [length]
+            allowed = round((1 - min_identity) * length, 9) if length >= min_words else -1
+            for j, other in enumerate(rest):
+                if word == other and above[j] <= allowed:
+                    return True
+                row.append(min(above[j] + (word != other), above[j + 1] + 1, row[j] + 1))
+    return False
+
+
+def leaks(words: list, items: list[list], masks: tuple, tolerances: tuple) -> bool:
+    """Whether, at any shift against any item, a mask fits and a window around it agrees enough."""
+    for item in items:
+        same = defaultdict(set)
+        for (i, a), (j, b) in product(enumerate(words), enumerate(item)):
+            if a == b:
+                same[i - j].add(i)
+        for agreeing, mask, (window, errors) in product(same.values(), masks, tolerances):
+            needed = (window - errors) * min(len(item), window) / window
+            for at in agreeing:
+                if all(at + i in agreeing for i, sign in enumerate(mask) if sign == "1"):
+                    around = (range(at - i, at - i + window) for i in range(window))
+                    if any(len(agreeing.intersection(places)) >= needed for places in around):
+                        return True
+    return False
+
+
+def best_license(text: str, templates: tuple) -> str | None:
+    """The licence with the most evidence in any line, or in any window of its template's length."""
+
+    def bigrams(passage: str) -> list[tuple[str, str]]:
+        return list(pairwise(re.findall(r"[^\W_]+", passage.lower())))
+
+    whole, lines, found = bigrams(text), list(map(bigrams, text.split("\n"))), []
+    present = set(whole)
+    for template in templates:
+        own, naming = bigrams(template.text), {b for name in template.names for b in bigrams(name)}
+        if naming <= present and 3 * len(present & set(own)) >= 2 * len(set(own)):
+            windows = (whole[i : i + len(own)] for i in range(len(whole)))
+            for passage in map(set, [*lines, *windows]):
+                shared, sizes = len(passage & set(own)), len(passage) + len(set(own))
+                if naming <= passage and 2 * shared >= 0.8 * sizes:
+                    found.append((3 * shared - sizes, template.license))
+    return max(found)[1] if found else None

@@ -36,7 +36,7 @@ def data_dir(spark, tmp_path) -> str:
     ],
 )
 def test_each_stage_drops_only_its_own_cases(spark, data_dir, name, dropped):
-    docs = odd_documents(spark, TEXTS).selectExpr("*", "bigint(null) as n_chars")
+    docs = odd_documents(spark, TEXTS)
 
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
 
@@ -44,6 +44,12 @@ def test_each_stage_drops_only_its_own_cases(spark, data_dir, name, dropped):
     assert {row.doc_id for row in kept.collect()} - {None} == TEXTS.keys() - dropped.keys()
 
 
+def test_redaction_brings_a_length_column_up_to_date(spark):
+    docs = frame(spark, [(1, "to anyone@example.org", 21)], "doc_id long, text string, n_chars int")
+
+    assert dict(corpus_pipeline.STAGES)["pii"](spark, docs, "").collect() == [(1, "to [EMAIL]", 10)]
+
+
 def test_decisions_reach_the_packed_ids(spark, data_dir):
     odd_documents(spark, TEXTS).write.parquet(f"{data_dir}/documents.parquet")
 
