@@ -5,8 +5,8 @@ A concentration step refits each estimate to the points nearest to it, which low
 1999). Here a step is one aggregation: the moments of the points are summed per thin shell of
 distance, and the inner shells are added up. No task ever holds the points of a population.
 
-Points are in units of the least spread that matters, and the identity matrix is added to each
-covariance. A coordinate on which most points agree exactly thus leaves the matrix invertible.
+Only a degenerate covariance is altered: no eigenvalue may be less than a 400th of the greatest. A
+coordinate on which all plausible points agree is in the end given the mean variance of the others.
 """
 
 import math
@@ -28,8 +28,11 @@ _PICKED_STARTS = 3
 _SHELLS_PER_DOUBLING = 16
 _REWEIGHTED_COVERAGE = 0.975
 _LEAST_GAIN = 0.01
+_MAX_CONDITION = 400
+# The step to which coordinates are rounded, and so the least spread that can be told from none.
+GRID = 1 / 64
 _ESTIMATE = (
-    "population long, start int, center array<double>, precision array<double>, "
+    "population long, start int, members double, center array<double>, precision array<double>, "
     "log_determinant double, gain double"
 )
 
@@ -52,17 +55,29 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
+def conditioned(covariances: np.ndarray) -> np.ndarray:
+    """Covariance matrices with their degenerate eigenvalues raised, to make them invertible."""
+    values, vectors = np.linalg.eigh(covariances)
+    floors = np.maximum(values[..., -1:] / _MAX_CONDITION, GRID**2)
+    return vectors * np.maximum(values, floors)[..., None, :] @ vectors.mT
+
+
+def small_sample_factor(members: float, dimensions: int) -> float:
+    """By how much to widen a covariance that was chosen as the tightest among few points."""
+    return (1 + 8 * dimensions / members) ** 2
+
+
 def robust_estimates(
-    work: Workspace, points: DataFrame, coordinates: Sequence[str], coverage: float, having: str
+    work: Workspace, points: DataFrame, coordinates: Sequence[str], coverage: float
 ) -> Staged:
-    """The ``center`` and ``precision`` of each ``population`` whose points meet ``having``.
+    """The ``center`` and ``precision`` of each ``population``, and its plausible ``members``.
 
     The search starts from small balls around the median and around a few points picked by hash.
     Each is concentrated twice on a share ``coverage`` of the points, and the best of them until no
     determinant falls by a percent. That is then refitted to all the points that it finds plausible.
 
-    Coordinates should be rounded to binary fractions: the median then needs little memory, and sums
-    do not depend on their order.
+    Coordinates should be rounded to the ``GRID``: the median then needs little memory, and sums do
+    not depend on their order. Spreads of about 1 suit the first balls best.
     """
     dimensions = len(coordinates)
     centers = [f"array({', '.join(f'median({x})' for x in coordinates)})"] + [
@@ -71,8 +86,7 @@ def robust_estimates(
     ]
     balls = work.stage(
         points.groupBy("population")
-        .agg(F.array(*map(F.expr, centers)).alias("centers"), F.expr(having).alias("wanted"))
-        .where("wanted")
+        .agg(F.array(*map(F.expr, centers)).alias("centers"))
         .select(
             "population",
             F.posexplode("centers").alias("start", "center"),
@@ -98,6 +112,25 @@ def robust_estimates(
     return work.stage(_refit(plausible, coordinates, _REWEIGHTED_COVERAGE, trimmed=True))
 
 
+def shrunk_estimates(estimates: DataFrame, lineages: DataFrame, even_at: int) -> DataFrame:
+    """Each population's estimate, drawn towards those of the wider ones that it is a part of.
+
+    A ``lineage`` lists a population and then ever wider ones. An estimate from n members is mixed
+    with that of the next wider population in the ratio of ``n ** 2`` to ``even_at ** 2``.
+    """
+    own = F.struct("breadth", "members", "center", "precision")
+    return (
+        lineages.selectExpr("lineage[0] narrowest", "posexplode(lineage) as (breadth, population)")
+        .join(estimates, "population")
+        .groupBy(F.col("narrowest").alias("population"))
+        .agg(F.sort_array(F.collect_list(own), asc=False).alias("widest_first"))
+        .mapInArrow(
+            partial(_mixtures, even_at),
+            "population long, center array<double>, precision array<double>",
+        )
+    )
+
+
 def with_distances(points: DataFrame, estimates: Staged, coordinates: Sequence[str]) -> DataFrame:
     """Each point with each estimate of its population, and the Mahalanobis ``squared_distance``."""
     size = len(coordinates)
@@ -138,21 +171,27 @@ def _estimates(
     upper = np.triu_indices(dimensions + 1)
     for batch in filter(len, batches):
         moments = np.empty((len(batch), dimensions + 1, dimensions + 1))
+        members = []
         for matrix, shells in zip(moments, batch["shells"]):
             sums = np.array(shells.as_py())[:, 1:]
             counts = sums[:, 0]
+            members.append(counts.sum())
             # The shell in which the share is reached counts in part.
             parts = np.clip((share * counts.sum() - counts.cumsum()) / counts + 1, 0, 1)
             matrix[upper] = matrix.T[upper] = parts @ sums / (parts @ counts)
         centers = moments[:, 0, 1:]
         spreads = moments[:, 1:, 1:] - centers[:, :, None] * centers[:, None, :]
-        covariances = consistency * spreads + np.eye(dimensions)
+        if share == 1:
+            variances = np.einsum("nii->ni", spreads)
+            variances += (variances < GRID**2) * variances.mean(axis=1, keepdims=True)
+        covariances = conditioned(consistency * spreads)
         log_determinants = np.linalg.slogdet(covariances).logabsdet
         before = batch["log_determinant"].to_numpy()
         yield pa.record_batch(
             {
                 "population": batch["population"],
                 "start": batch["start"],
+                "members": members,
                 "center": centers.tolist(),
                 "precision": np.linalg.inv(covariances).reshape(len(batch), -1).tolist(),
                 # The least so far, so that rounding to shells cannot keep the search going.
@@ -160,3 +199,27 @@ def _estimates(
                 "gain": before - log_determinants,
             }
         )
+
+
+def _mixtures(even_at: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mixture(widest_first: list[dict]) -> tuple[list[float], list[float]]:
+        widest, *narrower = widest_first
+        center = np.array(widest["center"])
+
+        def covariance_of(estimate: dict) -> np.ndarray:
+            return np.linalg.inv(np.reshape(estimate["precision"], (len(center), -1)))
+
+        covariance = covariance_of(widest)
+        for own in narrower:
+            weight, offset = 1 / (1 + (even_at / own["members"]) ** 2), own["center"] - center
+            between = weight * np.outer(offset, offset)
+            covariance = weight * covariance_of(own) + (1 - weight) * (covariance + between)
+            center = center + weight * offset
+        covariance *= small_sample_factor(widest["members"], len(center))
+        return center.tolist(), np.linalg.inv(covariance).ravel().tolist()
+
+    for batch in filter(len, batches):
+        centers, precisions = zip(*map(mixture, batch["widest_first"].to_pylist()), strict=True)
+        yield pa.record_batch(
+            {"population": batch["population"], "center": centers, "precision": precisions}
+        )

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.covariance import chi_square_quantile, robust_estimates, with_distances
+from firmlake.llm.covariance import (
+    GRID,
+    chi_square_quantile,
+    robust_estimates,
+    shrunk_estimates,
+    with_distances,
+)
 from firmlake.llm.staging import texts_of, workspace
 from firmlake.llm.text_counts import COUNTS, count_text
 from firmlake.store.scratch import materialize
@@ -16,34 +22,42 @@ def _angle(part: str, whole: str) -> str:
     return f"asin(sqrt({part} / greatest({whole}, 1)))"
 
 
-# Each transformed statistic, and the spread that ordinary prose has in it at the least.
-_STATISTICS = {
-    "word_length": ("ln(greatest(word_chars, 1) / greatest(n_words, 1))", 0.1),
-    "symbols": (_angle("n_symbols", "word_chars"), 0.04),
-    "punctuation": (_angle("n_punctuation", "word_chars"), 0.05),
-    "capitals": (_angle("n_capitals", "word_chars"), 0.06),
-    "digits": (_angle("n_digits", "word_chars"), 0.1),
-    "repeated_lines": (_angle("n_dup_lines", "n_lines"), 0.25),
-    "repeated_words": (_angle("n_repeat_words", "n_words"), 0.2),
+# The transformed statistics. All of them vary in ordinary prose, so their spreads can be estimated.
+STATISTICS = {
+    "word_length": "ln(greatest(word_chars, 1) / greatest(n_words, 1))",
+    "short_words": _angle("n_short_words", "n_words"),
+    "echoes": _angle("n_echoes", "n_words"),
+    "marks": _angle("(n_symbols + n_punctuation)", "word_chars"),
+    "capitals": _angle("n_capitals", "word_chars"),
 }
+# A common scale, on which their spreads are about 1. It has no effect on distances.
+_SCALE = 64
 
 
 def judge_quality(
-    docs: DataFrame, coverage: float = 0.6, tail: float = 1e-4, min_population: int = 50
+    docs: DataFrame,
+    coverage: float = 0.6,
+    tail: float = 1e-4,
+    even_at: int = 30,
+    noise_words: int = 300,
 ) -> DataFrame:
     """Each document's ``doc_id``, text counts, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails the base rules if it has under 50 words or over half of them are repeated. The
     others give a minimum-covariance-determinant estimate per ``lang`` and ``source``, which up to
-    ``1 - coverage`` of junk cannot drag along. A document is kept unless its Mahalanobis
-    ``distance`` is in the outer ``tail`` of a normal population. Where a source has fewer than
-    ``min_population`` such texts, its whole language judges them, or else the whole corpus.
+    ``1 - coverage`` of junk cannot drag along. The fewer texts a source has, the more its estimate
+    leans on that of its language, and that on the corpus; by half with ``even_at`` texts.
+
+    A document is kept unless its Mahalanobis ``distance`` is in the outer ``tail`` of a normal
+    population. Shares are less certain in short texts, so the covariance is widened for each text:
+    twofold at ``noise_words``, and hardly at all for a long one.
 
     Null and empty texts fail the base rules, and a text that fails them has no distance. Long texts
-    are counted whole, equal ones are judged alike, and a null language or source is a value of its
-    own. For null and repeated ids see ``one_per_id``. Other columns are ignored.
+    are counted whole. Copies are judged alike and count once in an estimate, and a distance just at
+    the limit is kept. A null language or source is a value of its own. For null and repeated ids
+    see ``one_per_id``. Other columns are ignored, and no rows give no rows.
     """
-    coordinates = list(_STATISTICS)
+    coordinates = list(STATISTICS)
     with workspace(docs.sparkSession) as work:
         counts = count_text(texts_of(docs, "lang", "source"))
         counted = work.stage(counts.withColumn("base_failed", F.expr(_FAILS_BASE_RULES))).rows
@@ -51,19 +65,24 @@ def judge_quality(
             f"xxhash64(to_json(array({columns})))"
             for columns in ("string(lang), string(source)", "string(lang)")
         )
-        points = counted.where("not base_failed").selectExpr(
+        described = counted.where("not base_failed").selectExpr(
             "doc_id",
-            *(f"rint({x} / {unit} * 64) / 64 as {name}" for name, (x, unit) in _STATISTICS.items()),
-            f"posexplode(array({', '.join(populations)}, 0L)) as (breadth, population)",
+            "n_words",
+            *(f"rint({x} * {_SCALE / GRID}) * {GRID}d as {name}" for name, x in STATISTICS.items()),
+            f"array({', '.join(populations)}, 0L) as lineage",
+        )
+        points = work.stage(
+            described.withColumn("population", F.explode("lineage"))
+            .groupBy("population", "n_words", *coordinates)
+            .agg(F.min("doc_id").alias("doc_id"))
         )
-        large_enough = f"count(*) >= {min_population} or max(breadth) = 2"
-        estimates = robust_estimates(work, points, coordinates, coverage, large_enough)
-        distances = (
-            with_distances(points, estimates, coordinates)
-            .groupBy("doc_id")
-            .agg(F.sqrt(F.min_by("squared_distance", "breadth")).alias("distance"))
+        own = robust_estimates(work, points.rows, coordinates, coverage).rows
+        shrunk = work.stage(shrunk_estimates(own, described.select("lineage").distinct(), even_at))
+        placed = described.withColumn("population", F.col("lineage")[0])
+        distances = with_distances(placed, shrunk, coordinates).selectExpr(
+            "doc_id", f"sqrt(squared_distance / (1 + {noise_words} / n_words)) as distance"
         )
         limit = chi_square_quantile(1 - tail, len(coordinates)) ** 0.5
         kept = F.coalesce(F.col("distance") <= limit, F.lit(False)).alias("kept")
-        judged = counted.join(distances, "doc_id", "left")
+        judged = counted.join(distances.hint("merge"), "doc_id", "left")
         return materialize(judged.select("doc_id", *COUNTS, "base_failed", "distance", kept))

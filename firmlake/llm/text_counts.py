@@ -12,6 +12,7 @@ from firmlake.llm.arrays import (
     Words,
     hash_ranges,
     mix,
+    owners,
     range_sums,
     text_portions,
     window_hashes,
@@ -24,12 +25,22 @@ _CHARACTERS = {
     "n_symbols": b"#*$%&|<>",
     "n_punctuation": b"!\"'()+,-./:;=?@[\\]^_`{}~",
     "n_capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "n_digits": b"0123456789",
 }
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 3
-
-COUNTS = ("n_words", "word_chars", *_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words")
+_SHORT_WORD_BYTES = 3
+_ECHO_REACH = 16
+
+COUNTS = (
+    "n_words",
+    "word_chars",
+    *_CHARACTERS,
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_short_words",
+    "n_echoes",
+)
 
 
 def count_text(texts: DataFrame) -> DataFrame:
@@ -38,6 +49,7 @@ def count_text(texts: DataFrame) -> DataFrame:
     Words are runs of anything but ASCII white space, and ``word_chars`` counts their code points.
     ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those that equal an earlier one.
     ``n_repeat_words`` counts the words in three-word windows that occur twice or more in the text.
+    ``n_short_words`` have up to three bytes, and ``n_echoes`` equal one of the last 16 words.
     """
     counts = [StructField(name, LongType()) for name in COUNTS]
     return texts.mapInArrow(_counted, StructType([*texts.drop("text").schema, *counts]))
@@ -47,12 +59,15 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_portions(batches):
         words = Words.of(texts["text"])
         word_bytes = range_sums(words.ends - words.starts, words.bounds)
+        hashes = words.hashes()
         counts = (
             np.diff(words.bounds),
             word_bytes - _occurrences(words, _UTF8_CONTINUATIONS),
             *(_occurrences(words, members) for members in _CHARACTERS.values()),
             *_line_counts(words),
-            _repeated_words(words),
+            _repeated_words(words, hashes),
+            range_sums(words.ends - words.starts <= _SHORT_WORD_BYTES, words.bounds),
+            _echoes(words, hashes),
         )
         others = texts.drop_columns("text")
         yield pa.record_batch([*others.columns, *counts], [*others.schema.names, *COUNTS])
@@ -77,9 +92,17 @@ def _line_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return lines, lines - np.bincount(rows[firsts], minlength=len(lines))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _echoes(words: Words, hashes: np.ndarray) -> np.ndarray:
+    keys = hashes + owners(words.bounds).view(np.uint64)
+    echoed = np.zeros(len(keys), bool)
+    for back in range(1, _ECHO_REACH + 1):
+        echoed[back:] |= keys[back:] == keys[:-back]
+    return range_sums(echoed, words.bounds)
+
+
+def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     starts, rows = window_starts(words.bounds, _REPEAT_WINDOW)
-    keys = window_hashes(words.hashes(), _REPEAT_WINDOW)[starts] + mix(rows)
+    keys = window_hashes(hashes, _REPEAT_WINDOW)[starts] + mix(rows)
     order = np.argsort(keys)
     twice = np.flatnonzero(np.diff(keys[order]) == 0)
     repeated = starts[order[np.concatenate([twice, twice + 1])]]

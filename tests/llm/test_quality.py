@@ -1,10 +1,18 @@
 """Text counts, robust estimates and the verdicts that follow from them."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from firmlake.llm.covariance import chi_square_quantile, robust_estimates
-from firmlake.llm.quality import judge_quality
+from firmlake.llm.covariance import (
+    chi_square_quantile,
+    chi_square_share,
+    conditioned,
+    robust_estimates,
+    small_sample_factor,
+)
+from firmlake.llm.quality import STATISTICS, judge_quality
 from firmlake.llm.staging import workspace
 from tests.llm import brute_force
 from tests.llm.made_up import DOCUMENTS, Writer, documents, frame, odd_documents
@@ -57,6 +65,49 @@ def test_each_source_has_its_own_norm_and_small_ones_borrow(spark):
     assert verdicts == {(name, name not in rejected) for name in groups}
 
 
+def marked_text(writer: Writer, stops: int, capitals: int) -> str:
+    words = writer.words(1200)
+    ended = [f"{word}." for word in words[:stops]]
+    return " ".join([*ended, *words[stops:-capitals], *(f"A{word}" for word in words[-capitals:])])
+
+
+def test_an_odd_combination_of_ordinary_values_is_rejected_only_where_they_go_together(spark):
+    writer = Writer(4)
+    counts = [writer.randint(60, 240) for _ in range(400)]
+    odd = marked_text(writer, 210, 80)
+    rows = [(odd, "en", "strict"), (odd, "fr", "loose")]
+    rows += [(marked_text(writer, count, count), "en", "strict") for count in counts]
+    rows += [(marked_text(writer, count, writer.choice(counts)), "fr", "loose") for count in counts]
+
+    judged = judge_quality(frame(spark, [(i, *row) for i, row in enumerate(rows)], DOCUMENTS))
+
+    assert [row.doc_id for row in judged.collect() if not row.kept] == [0]
+
+
+def test_verdicts_agree_with_an_exhaustive_search_and_copies_do_not_sway_them(spark):
+    writer = Writer(5)
+    texts = [marked_text(writer, *writer.sample(range(90, 130), 2)) for _ in range(16)]
+    texts += [marked_text(writer, *odd) for odd in ((900, 100), (100, 900), (1, 1), (590, 590))]
+
+    judged = judge_quality(documents(spark, dict(enumerate(texts + texts[-1:] * 60))), 0.75)
+
+    rows = sorted(judged.selectExpr("doc_id", "kept", *STATISTICS.values()).collect())[:20]
+    points = 64 * np.array([row[2:] for row in rows])
+
+    def squared_distances(fitted: np.ndarray, share: float) -> np.ndarray:
+        consistency = share / chi_square_share(chi_square_quantile(share, 5), 7)
+        precision = np.linalg.inv(conditioned(consistency * np.cov(fitted.T, bias=True)))
+        offsets = points - fitted.mean(axis=0)
+        return (offsets @ precision * offsets).sum(axis=1)
+
+    subsets = (points[list(chosen)] for chosen in combinations(range(20), 15))
+    tightest = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+    plausible = points[squared_distances(tightest, 0.75) <= chi_square_quantile(0.975, 5)]
+    widening = small_sample_factor(len(plausible), 5) * (1 + 300 / 1200)
+    expected = squared_distances(plausible, 0.975) / widening <= chi_square_quantile(1 - 1e-4, 5)
+    assert [row.kept for row in rows] == expected.tolist() == [True] * 16 + [False] * 4
+
+
 def test_estimate_ignores_a_third_of_outliers(spark, without_broadcasts):
     generator = np.random.default_rng(3)
     covariance = np.array([[400.0, 360.0], [360.0, 400.0]])
@@ -67,7 +118,7 @@ def test_estimate_ignores_a_third_of_outliers(spark, without_broadcasts):
     points = frame(spark, rows, "doc_id long, population long, x double, y double")
 
     with workspace(spark) as work:
-        (estimate,) = robust_estimates(work, points, ["x", "y"], 0.6, "true").rows.collect()
+        (estimate,) = robust_estimates(work, points, ["x", "y"], 0.6).rows.collect()
 
     assert estimate.center == pytest.approx([100, -50], abs=1.5)
     found = np.linalg.inv(np.reshape(estimate.precision, (2, 2)))
