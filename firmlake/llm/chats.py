@@ -4,7 +4,7 @@ A service that logs the whole history at each request stores one conversation ma
 turn or two longer. Rolling hashes of the turns tell which conversations are the beginning of
 another, and only the maximal ones are rendered.
 
-A conversation is handled in parts of ``part_turns`` turn numbers, so that none has to fit one task.
+A conversation is hashed in slices of ``slice_turns`` turn numbers, so none has to fit one task.
 """
 
 import operator
@@ -16,37 +16,54 @@ from pyspark.sql import functions as F
 from firmlake.llm.staging import workspace
 from firmlake.store.scratch import materialize
 
-PART_TURNS = 1024
+SLICE_TURNS = 1024
+# About as much text as one row can safely hold.
+PART_BYTES = 1 << 27
 
 # The markers of the ChatML format.
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
-_PART = ["conv_id", "part"]
+_SLICE = ["conv_id", "slice"]
 _ORDER = ["turn", "speaker", "digest"]
 _PREFIX = ["length", "hash_a", "hash_b"]
 
 
-def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def format_chats(
+    turns: DataFrame, slice_turns: int = SLICE_TURNS, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Render the :func:`maximal_conversations` of (``conv_id``, ``turn``, ``role``, ``text``).
 
     A row has ``conv_id``, ``part``, ``n_turns``, ``n_copies`` and the ChatML ``text``. There is one
-    per conversation, unless its turn numbers span several parts; the texts of these, in the order
-    of ``part``, then make up the conversation. Markers inside a turn are defused with a space.
+    per conversation, however its turns are numbered. Only one of over ``part_bytes`` may come as
+    several, whose texts make it up in the order of ``part``. Markers inside a turn are defused with
+    a space.
     """
-    kept = maximal_conversations(turns, part_turns)
-    parts = kept.select("conv_id", "n_copies", F.posexplode("parts").alias("ordinal", "part"))
+    kept = maximal_conversations(turns, slice_turns)
+    # Of the slices that begin within the same so many bytes, the first is the home of them all.
+    in_order = Window.partitionBy("conv_id").orderBy("slice")
+    stretch = F.floor((F.sum("bytes").over(in_order) - F.col("bytes")) / part_bytes)
+    slices = kept.select("conv_id", "n_copies", F.inline("slices")).withColumn("stretch", stretch)
+    slices = slices.withColumns(
+        {
+            "home": F.min("slice").over(Window.partitionBy("conv_id", "stretch")),
+            "part": F.dense_rank().over(Window.partitionBy("conv_id").orderBy("stretch")) - 1,
+        }
+    )
+    moved = materialize(slices.where("slice <> home").select(*_SLICE, "home"))
     said = F.concat_ws("\n", "role", "text")
     defused = F.regexp_replace(said, r"<(?=\|im_(?:start|end)\|>)", "< ")
     rendered = F.concat(F.lit(_TURN_START), defused, F.lit(f"{_TURN_END}\n"))
-    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, rendered.alias("text"))))
+    listed = F.sort_array(F.collect_set(F.struct(*_ORDER, rendered.alias("text"))))
     return (
-        _normalized(turns, part_turns)
-        .join(parts, _PART)
-        .groupBy(*_PART, "ordinal", "n_copies")
-        .agg(in_order.alias("turns"))
+        _normalized(turns, slice_turns)
+        .join(moved, _SLICE, "left")
+        .withColumn("slice", F.coalesce("home", "slice"))
+        .join(slices.where("slice = home").select(*_SLICE, "part", "n_copies"), _SLICE)
+        .groupBy(*_SLICE, "part", "n_copies")
+        .agg(listed.alias("turns"))
         .select(
             "conv_id",
-            F.col("ordinal").alias("part"),
+            "part",
             F.size("turns").cast("long").alias("n_turns"),
             "n_copies",
             F.array_join("turns.text", "").alias("text"),
@@ -54,8 +71,8 @@ def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     )
 
 
-def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """``conv_id``, ``n_copies`` and ``parts`` of the conversations that begin no longer one.
+def maximal_conversations(turns: DataFrame, slice_turns: int = SLICE_TURNS) -> DataFrame:
+    """``conv_id``, ``n_copies`` and ``slices`` of the conversations that begin no longer one.
 
     Roles and texts are compared in the order of ``turn``, whatever the numbers are. Of equal
     conversations the one with the least id stays, and ``n_copies`` counts them all.
@@ -65,7 +82,7 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     A row without ``conv_id`` is left out. Other columns are ignored; no rows give no rows.
     """
     with workspace(turns.sparkSession) as work:
-        digests = _normalized(turns, part_turns).select(*_PART, *_ORDER).distinct()
+        digests = _normalized(turns, slice_turns).select(*_SLICE, *_ORDER, "bytes").distinct()
         numbered = _running(work.stage(digests).rows, F.sum, operator.add, length=F.lit(1))
         # A turn is hashed with its position, so the running XOR depends on the order of the turns.
         terms = {name: F.xxhash64(F.lit(name), "length", "digest") for name in _PREFIX[1:]}
@@ -73,27 +90,32 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
         before = (F.col(name).bitwiseXOR(term).alias(name) for name, term in terms.items())
         prefixes = work.stage(
             rolled.select(
-                *_PART,
+                *_SLICE,
+                "bytes",
                 F.struct(*_PREFIX).alias("prefix"),
                 F.struct((F.col("length") - 1).alias("length"), *before).alias("continues"),
             )
         ).rows
 
-        whole = prefixes.groupBy("conv_id").agg(
-            F.max("prefix").alias("prefix"), F.sort_array(F.collect_set("part")).alias("parts")
+        slices = F.sort_array(F.collect_list(F.struct("slice", "bytes"))).alias("slices")
+        whole = (
+            prefixes.groupBy(_SLICE)
+            .agg(F.max("prefix").alias("prefix"), F.sum("bytes").alias("bytes"))
+            .groupBy("conv_id")
+            .agg(F.max("prefix").alias("prefix"), slices)
         )
         # Both sides are reduced to one row per hash, so a common opening is no hot key in the join.
         different = whole.groupBy("prefix").agg(
             F.min("conv_id").alias("conv_id"),
             F.count("*").alias("n_copies"),
-            F.min_by("parts", "conv_id").alias("parts"),
+            F.min_by("slices", "conv_id").alias("slices"),
         )
         continued = prefixes.select(F.col("continues").alias("prefix")).distinct()
         return materialize(different.join(continued, "prefix", "left_anti").drop("prefix"))
 
 
-def _normalized(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The turns without nulls, each with its ``part`` and the columns that order it."""
+def _normalized(turns: DataFrame, slice_turns: int) -> DataFrame:
+    """The turns without nulls, each with its ``slice`` and the columns that order it."""
     filled = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
@@ -102,7 +124,8 @@ def _normalized(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     return filled.withColumns(
         {
-            "part": F.call_function("div", F.col("turn"), F.lit(part_turns)),
+            "slice": F.call_function("div", F.col("turn"), F.lit(slice_turns)),
+            "bytes": F.octet_length("role") + F.octet_length("text"),
             "speaker": -F.find_in_set("role", F.lit("assistant,user,system")),
             "digest": F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)),
         }
@@ -115,13 +138,13 @@ def _running(
     combine: Callable[[Column, Column], Column],
     **terms: Column,
 ) -> DataFrame:
-    """Add each term's aggregate over the conversation so far: its part, and the totals before."""
-    so_far = Window.partitionBy(_PART).orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    by_part = Window.partitionBy("conv_id").orderBy("part")
-    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy(_PART).agg(*(aggregate(terms[name]).alias(name) for name in terms))
+    """Add each term's aggregate over the conversation so far: its slice, and the totals before."""
+    so_far = Window.partitionBy(_SLICE).orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    by_slice = Window.partitionBy("conv_id").orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    totals = turns.groupBy(_SLICE).agg(*(aggregate(terms[name]).alias(name) for name in terms))
     carried = (F.coalesce(aggregate(name).over(earlier), F.lit(0)).alias(name) for name in terms)
-    joined = turns.join(totals.select(*_PART, F.struct(*carried).alias("carried")), _PART)
+    joined = turns.join(totals.select(*_SLICE, F.struct(*carried).alias("carried")), _SLICE)
     combined = {
         name: combine(F.col("carried")[name], aggregate(term).over(so_far))
         for name, term in terms.items()

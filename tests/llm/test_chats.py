@@ -22,17 +22,26 @@ def test_equals_brute_force_across_parts(spark):
         for number in sorted(generator.sample(range(-4, 12), generator.randint(1, 7)))
     ]
 
-    rows = format_chats(frame(spark, turns[::-1] + turns[:50], TURNS), part_turns=3).collect()
+    logged = frame(spark, turns[::-1] + turns[:50], TURNS)
+    rows = format_chats(logged, slice_turns=3, part_bytes=12).collect()
 
     expected = brute_force.maximal_conversations(turns)
     assert {row.conv_id: row.n_copies for row in rows} == expected
     assert len(expected) < 300 and max(expected.values()) > 1
+    assert {row.part for row in rows} == {0, 1, 2}
     texts = defaultdict(str)
     for row in sorted(rows):
         texts[row.conv_id] += row.text
     assert texts == {i: rendered(*(turn[2:] for turn in turns if turn[0] == i)) for i in expected}
 
 
+def test_a_short_chat_is_one_row_whatever_its_numbers(spark):
+    said = [("user", "Why?"), ("assistant", "Because."), ("user", "Thanks.")]
+    turns = [(1, number, *turn) for number, turn in zip((1023, 1024, 10**15), said)]
+
+    assert format_chats(frame(spark, turns, TURNS)).collect() == [(1, 0, 3, 1, rendered(*said))]
+
+
 def test_odd_turns(spark):
     long_text = "word " * 300_000
     turns = [
