@@ -100,6 +100,9 @@ _CARD_WORDS = ("card", "visa", "mastercard", "amex", "kreditkarte", "carte", "ta
 _ARTICLE_WORDS = ("order", "invoice", "tracking", "serial", "isbn", "sku")
 # A card number in one piece, or in the groups in which it is printed.
 _PRINTED_CARD = "[3-6][0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
+_YEAR, _DAY_AND_MONTH = "(19|20)[0-9]{2}", "[0-3]?[0-9][.-][0-3]?[0-9]"
+# A date, perhaps with the hour that follows it.
+_DATE = f"^({_YEAR}[.-]{_DAY_AND_MONTH}|{_DAY_AND_MONTH}[.-]{_YEAR})([.]? [0-9.]{{1,5}})?$"
 _KEY_LABEL = "[A-Z ]{1,20}PRIVATE KEY(?: BLOCK)?-----"
 
 # Possessive quantifiers and look-behinds keep the patterns linear, and off the JVM's stack, on long
@@ -140,6 +143,25 @@ BASE_RECOGNIZERS = (
 
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    Recognizer(
+        "unicode_email",
+        r"(?<![\p{L}\p{M}0-9._%+-])[\p{L}\p{M}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)++",
+        score=90,
+        confirm="octet_length(candidate) > length(candidate) and instr(candidate, '@') <= 65",
+        needs="@",
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\p{L}0-9])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){1,7}+(?![\p{L}0-9])",
+        score=70,
+        confirm="""length(digits) > 2 and if(
+            contains(candidate, '::'),
+            regexp_count(candidate, '::') = 1,
+            regexp_count(candidate, ':') = 7
+        )""",
+        supporting=("ip", "ipv6", "host", "server", "client"),
+        needs=":[0-9A-Fa-f]{0,4}:",
+    ),
     # Beside an expiry date or another card, the base pattern proposes both as one long number.
     Recognizer(
         "listed_card",
@@ -176,7 +198,10 @@ RECOGNIZERS = (
         "local_phone",
         r"(?<![0-9+().-])(?<![0-9)] )\(?[0-9](?:[\x20().-]{0,2}[0-9])++",
         score=30,
-        confirm="length(digits) between 7 and 12",
+        # Numbers that follow each other are proposed as one.
+        confirm=f"""candidate not rlike '{_DATE}' and (
+            length(digits) between 7 and 12 or length(digits) >= 14 and contains(candidate, ' ')
+        )""",
         supporting=_PHONE_WORDS,
         contrary=_ARTICLE_WORDS,
     ),
@@ -213,7 +238,8 @@ def find_pii(
     kinds may overlap.
 
     Rows are independent, so repeated rows and null ids stay as they are. Null and empty texts have
-    no spans, texts of any length are searched whole, and other columns are ignored.
+    no spans, texts of any length are searched whole, and other columns are ignored. No rows give no
+    rows.
     """
     return docs.selectExpr("doc_id", f"{_spans(recognizers, min_score)} as spans")
 

@@ -113,3 +113,18 @@ def test_redaction_keeps_every_row_and_other_columns(spark):
 
 def test_no_documents(spark):
     assert spans_of(spark, []) == []
+
+
+def test_dates_stay_while_listed_phones_ipv6_and_unicode_addresses_go(spark):
+    # All numbers and addresses are made up for the test.
+    cases = {
+        "Call me on 2024-01-15, or call on 15.01.2024 10:30": None,
+        "Tel 555-123-4567 555-987-6543.": "Tel [LOCAL_PHONE].",
+        "From 2001:db8::8a2e:370:7334 and 2001:db8:0:0:0:0:2:1.": "From [IPV6] and [IPV6].",
+        "At 10:30:15, see Face::add and list[1::2]": None,
+        "Ask bjørn.ås@example.no or bo@example.no": "Ask [UNICODE_EMAIL] or [EMAIL]",
+    }
+
+    rows = sorted(redact_pii(documents(spark, dict(enumerate(cases)))).collect())
+
+    assert [row.text for row in rows] == [after or before for before, after in cases.items()]
