@@ -3,7 +3,8 @@
 A page is stripped to lines, in which markup leaves blank lines behind. The lengths of the lines are
 summed over a sliding window. Running text makes that sum surge, the markup around it makes it dive,
 and what lies between a surge and the next dive is kept (Chen, "General Web Page Content Extraction
-Based on the Line Block Distribution Function", 2010).
+Based on the Line Block Distribution Function", 2010). Tags and class names only set the weights
+of the lines, and a page that has none of them is read by lengths alone.
 """
 
 import html
@@ -11,7 +12,7 @@ import re
 import string
 from collections import Counter
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,21 +39,27 @@ _FURNITURE = frozenset("header footer aside dialog menu button select svg templa
 # Furniture too, but some sites wrap the whole page in a form, or never close their menu.
 _WRAPPING_FURNITURE = frozenset(["form", "nav"])
 
-# The words by which classes, ids and roles name page furniture.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|breadcrumbs?|masthead|footer"
-    r"|contentinfo|copyright|pagination|complementary|related|share|social|comments?|replies"
-    r"|cookies?|consent|notice|alert|dialog|popup|modal|newsletter|subscribe)(?![a-z])"
+# A class, id or role names page furniture if it has a word for that, and else only words of layout.
+_LAYOUT_WORD = (
+    "area|bar|block|body|bottom|box|buttons?|col|container|content|form|global|icons|inner|item"
+    "|left|links|list|main|media|page|panel|posts|primary|reader|right|section|site|slot|stories"
+    "|articles|thread|top|unit|user|widget|wrap|wrapper|[0-9_-]"
+)
+
+
+def _name_pattern(words: str) -> re.Pattern:
+    before, after = f"(?:{_LAYOUT_WORD}){{0,8}}", f"(?:{_LAYOUT_WORD}|{words}){{0,16}}"
+    return re.compile(rf"(?<!\S){before}(?:{words}){after}(?!\S)")
+
+
+_FURNITURE_NAME = _name_pattern(
+    "ads?|advert(?:s|ising|isement)?|sponsor(?:s|ed)?|promo|banner|breadcrumbs?|masthead|footer"
+    "|contentinfo|copyright|pagination|complementary|related|share|social|comments?|replies|disqus"
+    "|cookies?|consent|notice|alert|dialog|popup|modal|newsletter|subscribe"
 )
 # These also name the layout of a whole page, as in "sidebar-right".
-_WRAPPING_NAME = re.compile(r"(?<![a-z])(?:nav|navbar|navigation|menu|side-?bar)(?![a-z])")
+_WRAPPING_NAME = _name_pattern("nav|navigation|menu|side-?bar")
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:site|main|global)[-_]?)?(?:header|top-?bar)(?!\S)")
-# A class such as "has-sidebar" describes what is beside an element, not the element itself.
-_DESCRIPTIVE_NAME = re.compile(
-    r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*"
-    r"|(?<![a-z])[a-z]++[-_](?:open|closed|enabled|disabled)(?![a-z])"
-)
-_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Markup that is never closed runs to the end of the page, which also keeps the scan linear.
 _MARKUP = re.compile(
@@ -65,12 +72,15 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _CONTENT, _LIKELY_FURNITURE, _SURE_FURNITURE = range(3)
 
+# The weights of a line of furniture, and of one that holds nothing but links.
+_AGAINST, _LINKS_ONLY = -1, 0.01
+
 
 class _Context(NamedTuple):
     """An open element, and what it and the elements around it make of the text inside.
 
     ``label`` is its class or id without a final number, and ``depth`` the number of open blocks.
-    Prominence is 2 in an article, 1 in the main part, else 0.
+    Prominence is 2 in an article, 1 in the main part, else 0. ``article`` numbers the articles.
     """
 
     name: str = ""
@@ -79,25 +89,26 @@ class _Context(NamedTuple):
     furniture: int = _CONTENT
     link: bool = False
     prominence: int = 0
+    article: int = 0
 
 
 class _Line(NamedTuple):
-    """A block of text, whose ``weight`` is its number of characters outside links."""
+    """A block of text, its number of ``plain`` characters outside links, and where it stands."""
 
     text: str = ""
-    weight: int = 0
-    prominence: int = 0
-    headline: bool = False
+    plain: int = 0
+    at: _Context = _Context()
+    heading: str = ""
 
 
 class _Stripper:
     """Turns a page into lines: one for each block of text, and blank ones where layout was.
 
-    With ``unwrap``, likely furniture counts as content from an article or headline inside it on.
+    Likely furniture counts as content from a headline inside it on.
     """
 
-    def __init__(self, window: int, unwrap: bool = False) -> None:
-        self._window, self._unwrap = window, unwrap
+    def __init__(self, window: int) -> None:
+        self._window = window
         self._open = [_Context()]
         self._open_names = Counter()
         self._lines: list[_Line] = []
@@ -122,7 +133,7 @@ class _Stripper:
         return self._lines
 
     def _add_text(self, raw: str) -> None:
-        if raw and not self._open[-1].furniture:
+        if raw:
             text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw))
             self._pieces.append((text, self._open[-1]))
 
@@ -131,11 +142,11 @@ class _Stripper:
             self._close("p")
         elif name in _NOT_NESTING and self._open[-1].name == name:
             self._close(name)
-        if self._unwrap and name in ("article", "h1"):
+        if name == "h1":
             self._clear_wrappers()
         outer = inner = self._open[-1]
         if name not in _VOID and (name in _BLOCKS or not attributes.endswith("/")):
-            inner = _inside(outer, name, attributes)
+            inner = _inside(outer, name, attributes, len(self._lines) + 1)
             self._open.append(inner)
             self._open_names[name] += 1
         self._cross(name, outer, inner)
@@ -162,139 +173,180 @@ class _Stripper:
 
     def _cross(self, name: str, outer: _Context, inner: _Context) -> None:
         """Note the edge of an element. Markup within an article leaves no blank lines."""
-        if name not in _BLOCKS or outer.furniture and inner.furniture:
+        if name not in _BLOCKS:
             return
-        self._end_line(headline=name in ("h1", "h2") and inner is not self._open[-1])
-        if outer.prominence < 2:
+        self._end_line(name if name in ("h1", "h2") and inner is not self._open[-1] else "")
+        if outer.prominence < 2 and not (outer.furniture and inner.furniture):
             apart = name in _LANDMARKS or inner.prominence > outer.prominence
             blanks = self._window if apart else name in _LAYOUT and not inner.furniture
             self._lines += [_Line()] * blanks
 
-    def _end_line(self, headline: bool = False) -> None:
-        pieces, self._pieces = self._pieces, []
+    def _end_line(self, heading: str = "") -> None:
+        if not self._pieces:
+            return
+        # A button or the like within a line of text is no part of that line.
+        least = min(at.furniture for _, at in self._pieces)
+        pieces, self._pieces = [each for each in self._pieces if each[1].furniture == least], []
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
-            plain = sum(len(word) for piece, at in pieces if not at.link for word in piece.split())
-            depth, prominence = pieces[-1][1].depth, max(at.prominence for _, at in pieces)
-            if not prominence and self._changes_box(depth):
-                self._lines += [_Line()] * self._window
-            self._lines.append(_Line(text, plain, prominence, headline))
-            self._depth, self._left, self._entered = depth, None, None
+            plain = sum(len("".join(piece.split())) for piece, at in pieces if not at.link)
+            at = pieces[-1][1]
+            if not at.furniture:
+                if not at.prominence and self._changes_box(at.depth):
+                    self._lines += [_Line()] * self._window
+                self._depth, self._left, self._entered = at.depth, None, None
+            self._lines.append(_Line(text, plain, at, heading))
 
     def _changes_box(self, depth: int) -> bool:
         """Whether a line lies in a box of another kind than the last, and either holds blocks."""
         left, entered = self._left, self._entered
         if not entered or entered.name not in _BOXES:
             return False
+        hold_blocks = self._depth > left.depth, depth > left.depth
         alike = (left.name, left.label) == (entered.name, entered.label) and left.name != "td"
-        return not alike and max(self._depth, depth) > left.depth
+        return any(hold_blocks) and not (alike and all(hold_blocks))
 
 
-def _inside(outer: _Context, name: str, attributes: str) -> _Context:
-    """The context within an element."""
+def _inside(outer: _Context, name: str, attributes: str, number: int) -> _Context:
+    """The context within an element, which gets the given number if it is an article."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     depth = outer.depth + (name in _BLOCKS)
     if name == "main" or values.get("role", "").lower() == "main":
-        return _Context(name, depth=depth, prominence=max(outer.prominence, 1))
+        prominence = max(outer.prominence, 1)
+        return _Context(name, depth=depth, prominence=prominence, article=outer.article)
     is_article = name == "article" or values.get("itemprop", "").lower() == "articlebody"
     return _Context(
         name,
         (values.get("class") or values.get("id", "")).rstrip(string.digits),
         depth,
-        max(outer.furniture, _furniture(name, values, outer.prominence)),
+        max(outer.furniture, _furniture(name, values, outer)),
         outer.link or name == "a" and "href" in values,
         2 if is_article else outer.prominence,
+        outer.article or number * is_article,
     )
 
 
-def _furniture(name: str, values: dict[str, str], prominence: int) -> int:
+def _furniture(name: str, values: dict[str, str], outer: _Context) -> int:
     """How surely an element is furniture. In an article or main part, a header is the headline."""
-    if name in _FURNITURE and not (name == "header" and prominence):
+    if name in _FURNITURE and not (name == "header" and outer.prominence):
         return _SURE_FURNITURE
-    if values and name not in ("html", "body"):
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        names = _DESCRIPTIVE_NAME.sub("", _CAMEL_HUMP.sub("-", names).lower())
-        style = values.get("style", "").lower().replace(" ", "")
-        hidden = "hidden" in values or "display:none" in style
-        if hidden or _FURNITURE_NAME.search(names) or not prominence and _HEADER_NAME.search(names):
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+        return _SURE_FURNITURE
+    if values and name not in ("html", "body") and outer.name not in ("pre", "code"):
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role")).lower()
+        if _FURNITURE_NAME.search(names) or not outer.prominence and _HEADER_NAME.search(names):
             return _SURE_FURNITURE
         if _WRAPPING_NAME.search(names):
             return _LIKELY_FURNITURE
     return _LIKELY_FURNITURE if name in _WRAPPING_FURNITURE else _CONTENT
 
 
-def dense_stretches(weights: list[int], window: int, surge: int, min_share: float) -> list[range]:
+def dense_stretches(weights: list[float], window: int, surge: int) -> list[range]:
     """The lines between each surge of the sliding sum of ``weights`` and the dive that follows.
 
     The sum surges where it climbs from zero to at least ``surge``, or to the page's peak if that is
-    lower, and dives where it is back at zero. A stretch with less than ``min_share`` of the weight
-    of the heaviest is dropped, unless it lies between two that are kept.
-    """
-    padding = [0] * window
-    totals = list(accumulate([*padding, *weights, *padding]))
-    sums = [later - earlier for earlier, later in zip(totals, totals[window:])]
-    level = min(surge, max(sums))
-    stretches, surging = [], {}
-    for has_text, run in groupby(range(len(sums)), lambda line: sums[line] > 0):
-        if has_text:
-            lines = list(run)
-            stretch = range(lines[0], lines[-1] + 2 - window)
-            if max(sums[line] for line in lines) >= level:
-                surging[len(stretches)] = sum(weights[line] for line in stretch)
-            stretches.append(stretch)
-    least = min_share * max(surging.values(), default=0)
-    kept = [number for number, weight in surging.items() if weight >= least]
-    return stretches[kept[0] : kept[-1] + 1] if kept else []
-
-
-def main_text(page: str, window: int = 3, surge: int = 80, min_share: float = 0.5) -> str:
-    """The main text of one page. Where it marks an article, the lines outside weigh nothing.
-
-    A light article that opens with a link only advertises another page, and does not count as one.
-    A page with neither an article nor a surge is read again, for text in a mistaken wrapper.
+    lower, and dives where it is back at zero. Between the first surge and the last, a stretch need
+    only reach 1. The window passes over lines of negative weight, and no range includes them.
     """
-    dense = partial(_dense_lines, window=window, surge=surge, min_share=min_share)
+    counted = [line for line, weight in enumerate(weights) if weight >= 0]
+    stretches = _stretches([weights[line] for line in counted], window)
+    level = max(min(surge, max((peak for _, peak in stretches), default=0)), 1)
+    surging = [number for number, (_, peak) in enumerate(stretches) if peak >= level]
+    inner = stretches[surging[0] : surging[-1] + 1] if surging else []
+    kept = (counted[line] for lines, peak in inner if peak >= 1 for line in lines)
+    runs = ([line for _, line in run] for _, run in groupby(enumerate(kept), lambda n: n[1] - n[0]))
+    return [range(run[0], run[-1] + 1) for run in runs]
+
+
+def _stretches(weights: list[float], window: int) -> list[tuple[range, float]]:
+    """The lines from each dive to the next, with the peak of the sliding sum there."""
+    padded = [0] * (window - 1) + weights
+    sums = [sum(padded[line : line + window]) for line in range(len(padded))]
+    runs = (list(run) for filled, run in groupby(range(len(sums)), lambda n: sums[n] > 0) if filled)
+    return [(range(run[0], run[-1] + 2 - window), max(sums[n] for n in run)) for run in runs]
+
+
+def main_text(page: str, window: int = 3, surge: int = 120) -> str:
+    """The main text of one page."""
     lines = _Stripper(window).lines(page)
-    kept = dense(lines)
-    if kept and kept[0].prominence == 2 and not kept[0].weight:
-        outside = dense([_Line() if line.prominence == 2 else line for line in lines])
-        kept = outside if _weight(kept) < min_share * _weight(outside) else kept
-    elif _weight(kept) < surge and not any(line.prominence for line in kept):
-        kept = max(kept, dense(_Stripper(window, unwrap=True).lines(page)), key=_weight)
-    return "\n".join(line.text for line in kept)
-
-
-def _dense_lines(lines: list[_Line], window: int, surge: int, min_share: float) -> list[_Line]:
-    """The most prominent lines from the first surge to the last dive, under their headline."""
-    top = max((line.prominence for line in lines), default=0)
-    lines = [line if line.prominence == top else _Line() for line in lines]
-    # Lines of links hold an article together; elsewhere a run of them is a menu, and a dive.
-    weights = [line.weight or int(top == 2 and bool(line.text)) for line in lines]
-    if not (stretches := dense_stretches(weights, window, surge, min_share)):
-        return []
-    kept = [line for line in lines[stretches[0].start : stretches[-1].stop] if line.text]
-    before = [line for line in lines[: stretches[0].start] if line.text][-1:]
-    if before and before[0].headline and not kept[0].headline:
-        return before + kept
-    return kept
-
-
-def _weight(lines: list[_Line]) -> int:
-    return sum(line.weight for line in lines)
-
-
-def extract_main_text(
-    pages: DataFrame, window: int = 3, surge: int = 80, min_share: float = 0.5
-) -> DataFrame:
+    weights = _weights(lines, window, surge)
+    _bridge_headline(lines, weights, window, surge)
+    kept = (lines[line] for run in dense_stretches(weights, window, surge) for line in run)
+    return "\n".join(line.text for line in kept if line.text)
+
+
+def _weights(lines: list[_Line], window: int, surge: int) -> list[float]:
+    """What each line counts for: its plain length, as modified by the elements around it.
+
+    Furniture counts against itself. Text beside the marked story, and teasers for other stories,
+    are damped so that they surge only on a page with nothing better. A headline gets a start.
+    """
+    sure = [line for line in lines if line.text and not line.at.furniture]
+    wrapped = [line for line in lines if line.at.furniture == _LIKELY_FURNITURE]
+    is_marked = any(line.at.prominence or line.heading for line in sure)
+    is_wrapped = not is_marked and 3 * _length(wrapped) > 2 * _length(lines)
+    content = sure + wrapped * is_wrapped
+
+    openings = {line.at.article: line for line in reversed(content) if line.at.article}
+    teasers = {key for key, line in openings.items() if not line.plain and line.heading != "h1"}
+    told = [line for line in content if line.at.article not in teasers]
+    if 3 * _length(told) < _length(content):
+        teasers, told = set(), content
+    focus = next((level for level in (2, 1) if _holds_story(told, level)), 0)
+
+    def weight(line: _Line) -> float:
+        if not line.text:
+            return 0
+        if line.at.furniture > is_wrapped:
+            return _AGAINST
+        if line.at.prominence != focus or line.at.article in teasers:
+            return max(min(line.plain, surge) / (4 * window), _LINKS_ONLY)
+        return line.plain + (line.heading == "h1") * surge / 3 or _LINKS_ONLY
+
+    # Lines of links hold a story together. Those with blank markup on both sides are a menu.
+    weights = list(map(weight, lines))
+    for light, run in groupby(range(len(lines)), lambda n: 0 <= weights[n] <= _LINKS_ONLY):
+        run = list(run)
+        if light and not lines[run[0]].text and not lines[run[-1]].text:
+            weights[run[0] : run[-1]] = [0] * (len(run) - 1)
+    return weights
+
+
+def _holds_story(lines: list[_Line], prominence: int) -> bool:
+    """Whether the lines of a prominence have half the text, or a tenth and every headline."""
+    inside = [line for line in lines if line.at.prominence == prominence]
+    headlines = {line.at.prominence for line in lines if line.heading == "h1"}
+    return (10 if headlines == {prominence} else 2) * _length(inside) >= max(_length(lines), 1)
+
+
+def _bridge_headline(lines: list[_Line], weights: list[float], window: int, surge: int) -> None:
+    """Pass over the markup between a headline or its lead and a story without one."""
+    counted = [line for line, weight in enumerate(weights) if weight >= 0]
+    stretches = _stretches([weights[line] for line in counted], window)
+    for (before, peak_before), (story, peak) in pairwise(stretches):
+        if peak_before >= surge:
+            return
+        if peak >= surge:
+            if lines[counted[before[0]]].heading and not lines[counted[story[0]]].heading:
+                for line in counted[before.stop : story.start]:
+                    weights[line] = _AGAINST
+            return
+
+
+def _length(lines: list[_Line]) -> int:
+    return sum(line.plain for line in lines)
+
+
+def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120) -> DataFrame:
     """Replace each row's ``html`` by its main ``text``: one line per block, references decoded.
 
-    Scripts, styles, forms, hidden elements and those named as menus, adverts, notices or comments
-    go with the markup; :func:`dense_stretches` chooses among the rest. Nothing is shuffled.
+    Scripts and styles go with the markup, and :func:`dense_stretches` chooses among the rest.
+    Stretches that are equally dense are all kept. Nothing is shuffled.
 
     A null or empty page, or one without text, gives an empty text. Pages of any length or depth are
     read whole, and a cut-off one as far as it goes. Repeated rows and nulls in other columns stay
-    as they are; an existing column ``text`` is replaced.
+    as they are; an existing column ``text`` is replaced. No rows give no rows.
     """
-    extract = partial(main_text, window=window, surge=surge, min_share=min_share)
+    extract = partial(main_text, window=window, surge=surge)
 
     @F.arrow_udf("string")
     def main_texts(column: pa.Array) -> pa.Array:
