@@ -1,14 +1,21 @@
-"""The built-in licence templates: short licences, standard headers and one-line notices."""
+"""The built-in licence templates: short licences, titles, headers, notices and SPDX tags."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that declares a licence, which is named by its SPDX identifier where it has one."""
+    """A text that declares a licence, which is named by its SPDX identifier where it has one.
+
+    ``names`` are the phrases of the text that say which licence and version it is. A passage that
+    lacks one of them is no match, however much of the other wording it has.
+    """
 
     license: str
     category: str
     text: str
+    names: tuple[str, ...] = ()
 
 
 # Licences by category, each with the names by which notices refer to it.
@@ -28,6 +35,7 @@ _NAMES = {
         "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
         "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
         "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+        "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
         "MPL-2.0": ["the Mozilla Public License, version 2.0"],
         "CC-BY-SA-4.0": [
             "CC BY-SA 4.0",
@@ -55,12 +63,21 @@ _NAMES = {
     },
 }
 
-_NOTICES = (
-    "Licensed under {}.",
-    "Released under {}.",
-    "Distributed under {}.",
-    "This work is licensed under {}.",
-)
+_OPENINGS = ("Licensed", "Released", "Distributed", "This work is licensed")
+_LINKS = ("under", "under the terms of")
+
+# The titles with which the full texts of the longer licences begin.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-2.0": "Mozilla Public License Version 2.0. 1. Definitions",
+}
 
 # The published wording of the licences and of their standard file headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -120,28 +137,60 @@ _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozill
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+_GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the
+terms of the GNU Free Documentation License, Version 1.3 or any later version published by the Free
+Software Foundation"""
+
+_CC0_PURPOSE = """The laws of most jurisdictions throughout the world automatically confer exclusive
+Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all,
+an "owner") of an original work of authorship and/or a database (each, a "Work")."""
+
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
+
+def _gnu_header(kind: str, version: str, work: str = "program") -> tuple[str, ...]:
+    text = _GNU_HEADER.format(kind, version).replace("program", work)
+    return text, f"GNU {kind} Public", f"version {version} of"
+
+
+# Each wording is followed by the phrases that a match must have.
 _WORDINGS = {
-    "MIT": [_MIT],
-    "ISC": [_ISC],
-    "BSD-2-Clause": [_BSD.format("")],
-    "BSD-3-Clause": [_BSD.format(_BSD_THIRD_CLAUSE)],
-    "Apache-2.0": [_APACHE_HEADER],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "GPL-2.0": [_GNU_HEADER.format("General", "2")],
-    "GPL-3.0": [_GNU_HEADER.format("General", "3")],
-    "LGPL-2.1": [_GNU_HEADER.format("Lesser General", "2.1").replace("program", "library")],
-    "LGPL-3.0": [_GNU_HEADER.format("Lesser General", "3")],
-    "AGPL-3.0": [_GNU_HEADER.format("Affero General", "3")],
-    "MPL-2.0": [_MOZILLA_HEADER],
-    "All-Rights-Reserved": ["All rights reserved."],
+    "MIT": [(_MIT, "without restriction")],
+    "ISC": [(_ISC, "for any purpose with or without fee")],
+    "BSD-2-Clause": [(_BSD.format(""), "are permitted provided")],
+    "BSD-3-Clause": [(_BSD.format(_BSD_THIRD_CLAUSE), "are permitted provided", "to endorse")],
+    "Apache-2.0": [(_APACHE_HEADER, "under the Apache License, Version 2.0")],
+    "CC0-1.0": [(_CC0_PURPOSE, "Related Rights")],
+    "Unlicense": [(_UNLICENSE, "is free and unencumbered", "public domain")],
+    "GPL-2.0": [_gnu_header("General", "2")],
+    "GPL-3.0": [_gnu_header("General", "3")],
+    "LGPL-2.1": [_gnu_header("Lesser General", "2.1", "library")],
+    "LGPL-3.0": [_gnu_header("Lesser General", "3")],
+    "AGPL-3.0": [_gnu_header("Affero General", "3")],
+    "GFDL-1.3": [(_GFDL_HEADER, "Free Documentation License, Version 1.3")],
+    "MPL-2.0": [(_MOZILLA_HEADER, "Mozilla Public License, v. 2.0")],
+    "All-Rights-Reserved": [("All rights reserved.",)],
 }
 
-TEMPLATES = tuple(
-    Template(identifier, category, text)
-    for category, licenses in _NAMES.items()
-    for identifier, names in licenses.items()
-    for text in (
-        *_WORDINGS.get(identifier, ()),
-        *(notice.format(name) for notice in _NOTICES for name in names),
-    )
+_SPDX_TAG = "SPDX-License-Identifier:"
+UNKNOWN = "Unknown"
+
+
+def _wordings(identifier: str, names: list[str]) -> Iterator[tuple[str, ...]]:
+    yield from _WORDINGS.get(identifier, ())
+    for opening, link, name in product(_OPENINGS, _LINKS, names):
+        yield f"{opening} {link} {name}.", f"{link} {name}"
+    for literal in filter(None, (_TITLES.get(identifier), names and f"{_SPDX_TAG} {identifier}")):
+        yield literal, literal
+
+
+TEMPLATES = (
+    *(
+        Template(identifier, category, text, tuple(phrases))
+        for category, licenses in _NAMES.items()
+        for identifier, names in licenses.items()
+        for text, *phrases in _wordings(identifier, names)
+    ),
+    # Any known licence that follows these words outweighs them.
+    *(Template(UNKNOWN, "unknown", text, (text,)) for text in ("Licensed under", _SPDX_TAG)),
 )

@@ -2,7 +2,8 @@
 
 The passages of a text are its lines, its paragraphs, the whole of it, and each stretch that a
 template would fill around one of its anchors: so many of its bigrams that no match can lack them
-all. The bigrams of the passages are looked up in an index of the templates' bigrams.
+all. The bigrams of the passages are looked up in an index of the templates' bigrams. Notices for
+different licences share most of their words, so a match must also have those that name its licence.
 """
 
 from collections import defaultdict
@@ -12,12 +13,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from firmlake.functions.expressions import indexes, let, running
+from firmlake.functions.expressions import indexes, let, quoted, running
 from firmlake.llm.expressions import gram_hashes, plain_words
-from firmlake.llm.license_texts import TEMPLATES, Template
+from firmlake.llm.license_texts import TEMPLATES, UNKNOWN, Template
 from firmlake.llm.staging import look_up, texts_of
 from firmlake.operators.frames import literal_frame
 
+_DENIAL = (
+    r"((?:\bnot|\bcannot|\bnever|\bno longer|n['’]t)\W+(?:\w+ +)?"
+    r"(?:licensed|released|distributed)\W+)under\b"
+)
+
 
 def license_matches(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_percent: int = 80
@@ -27,21 +33,24 @@ def license_matches(
     A row has ``doc_id``, the ``start`` and ``end`` of the passage in words, ``license``,
     ``category``, ``dice`` and ``evidence``: the shared bigrams less those that only one side has.
     Of matches that overlap in more than their unmatched ends, the one with the most evidence stays;
-    ties go by the licence's name.
+    ties go to the last licence by name. A notice of a licence or version that has no template is
+    ``Unknown``, and a denial such as "not licensed under" is no notice.
 
     Case, punctuation, comment markers and the spelling of "licence" make no difference. Null and
     empty texts match nothing, and long ones are searched whole. For null and repeated ids see
-    ``one_per_id``. Other columns are ignored.
+    ``one_per_id``. Other columns are ignored, and no rows give no rows.
     """
     columns = {"template": "int", "license": "string", "category": "string", "text": "string"}
-    numbered = ((number, *template) for number, template in enumerate(templates))
+    numbered = ((i, *each[:3], "|".join(each.names)) for i, each in enumerate(templates))
+    naming = f"transform(split(names, '[|]'), name -> {gram_hashes(_words('name'), (0, 1))})"
     known = (
-        literal_frame(docs.sparkSession, numbered, columns)
+        literal_frame(docs.sparkSession, numbered, columns | {"names": "string"})
+        .withColumn("naming", F.expr(f"array_distinct(flatten({naming}))"))
         .withColumn("words", F.expr(_words("text")))
         .withColumn("bigrams", F.expr(gram_hashes("words", (0, 1))))
         .withColumn("template_size", F.size(F.array_distinct("bigrams")))
     )
-    outlines = known.select("words", "bigrams", "template_size").collect()
+    outlines = known.select("words", "bigrams", "naming", "template_size").collect()
     sizes = [outline.template_size for outline in outlines]
     if min(sizes, default=0) == 0:
         raise ValueError("there must be templates, each of at least two words")
@@ -54,14 +63,23 @@ def license_matches(
         .withColumn("size", F.size("bigrams"))
         .selectExpr("doc_id", "start", "end", "size", "posexplode_outer(bigrams) as (nth, bigram)")
     )
-    described = ["template", "license", "category", "template_size"]
-    index = known.select(*described, F.explode(F.array_distinct("bigrams")).alias("bigram"))
+    described = ["template", "license", "category", "template_size", "to_name"]
+    index = (
+        known.withColumn("to_name", F.size("naming"))
+        .withColumn("bigram", F.explode(F.array_distinct("bigrams")))
+        .select(*described, "bigram", F.array_contains("naming", F.col("bigram")).alias("names"))
+    )
     matches = (
         look_up(bigrams, index, "bigram", 128 * sum(sizes))
         .where(_sizes_allow("size", "template_size", "template_size", min_percent))
         .groupBy("doc_id", "start", "end", "size", *described)
-        .agg(F.count("*").alias("shared"), F.min("nth").alias("head"), F.max("nth").alias("tail"))
-        .where(f"200 * shared >= {min_percent} * (size + template_size)")
+        .agg(
+            F.count("*").alias("shared"),
+            F.count_if("names").alias("named"),
+            F.min("nth").alias("head"),
+            F.max("nth").alias("tail"),
+        )
+        .where(f"named = to_name and 200 * shared >= {min_percent} * (size + template_size)")
         .withColumn("dice", F.expr("2 * shared / (size + template_size)"))
         .withColumn("evidence", F.expr("3 * shared - size - template_size"))
     )
@@ -73,13 +91,15 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document, with all its :func:`license_matches` as ``matches``.
 
-    ``license``, ``category`` and ``dice`` are those of the match with the most evidence, or null.
+    ``license``, ``category`` and ``dice`` are those of the match with the most evidence, or null. A
+    known licence goes before an unknown one.
     """
+    is_known = F.col("license") != UNKNOWN
     found = (
         license_matches(docs, templates, min_percent)
         .groupBy("doc_id")
         .agg(
-            F.max(F.struct("evidence", "license", "category", "dice")).alias("best"),
+            F.max(F.struct(is_known, "evidence", "license", "category", "dice")).alias("best"),
             F.collect_list(F.struct("start", "end", "license", "category", "dice")).alias("every"),
         )
     )
@@ -96,8 +116,17 @@ def scan_licenses(
     )
 
 
+def _normalized(text: str) -> str:
+    """A text in one case and spelling. A denial loses its "under", and so names no licence."""
+    undenied = f"regexp_replace(plain, {quoted(_DENIAL)}, '$1beyond')"
+    return let(
+        f"if(contains(plain, 'under'), {undenied}, plain)",
+        plain=f"replace(replace(lower({text}), 'licence', 'license'), 'https:', 'http:')",
+    )
+
+
 def _words(text: str) -> str:
-    return plain_words(f"replace(replace(lower({text}), 'licence', 'license'), 'https:', 'http:')")
+    return plain_words(_normalized(text))
 
 
 def _sizes_allow(size: str, smallest: int | str, largest: int | str, percent: int) -> str:
@@ -109,14 +138,16 @@ def _sizes_allow(size: str, smallest: int | str, largest: int | str, percent: in
 
 
 def _anchors(outline: Row, percent: int) -> set[int]:
-    """A template's opening, and one more of its bigrams than a match can lack.
+    """A template's opening, and bigrams of which no match can lack all.
 
-    Those of the longest words are taken, since they are the rarest in other text.
+    Those of the longest words are taken, since they are the rarest in other text: one of its names,
+    or else one more than a match can lack.
     """
     least_shared = -(-percent * outline.template_size // (200 - percent))
     letters = {key: len(a + b) for key, (a, b) in zip(outline.bigrams, pairwise(outline.words))}
     rarest = sorted(letters, key=letters.get, reverse=True)
-    return {outline.bigrams[0], *rarest[: outline.template_size - least_shared + 1]}
+    named = [bigram for bigram in rarest if bigram in outline.naming]
+    return {outline.bigrams[0], *(named[:1] or rarest[: outline.template_size - least_shared + 1])}
 
 
 def _passages(outlines: list[Row], percent: int) -> str:
@@ -154,7 +185,7 @@ def _passages(outlines: list[Row], percent: int) -> str:
     )
     return let(
         f"transform({ranges}, range -> {passage})",
-        lines=rf"transform(split(text, '\n'), line -> {_words('line')})",
+        lines=rf"transform(split({_normalized('text')}, '\n'), line -> {plain_words('line')})",
         ends=running("transform(lines, line -> size(line))", "a + b"),
         total="array_max(ends)",
         breaks="array_append(filter(ends, (last, i) -> size(lines[i]) = 0), total)",

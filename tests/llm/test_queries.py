@@ -12,6 +12,8 @@ from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from firmlake.llm import queries
+from firmlake.llm.html_text import main_text
+from firmlake.llm.license_texts import TEMPLATES
 from tests.llm import brute_force
 
 
@@ -84,7 +86,9 @@ def test_benchmark_leaks(result, folder, texts):
 
 
 def test_declared_licenses(result, texts):
-    declared = {doc_id for doc_id, row in result(queries.declared_licenses).items() if row[0]}
+    found = {doc_id: row[0] for doc_id, row in result(queries.declared_licenses).items()}
+    assert found == {i: brute_force.best_license(texts[i], TEMPLATES) for i in texts}
+    declared = {doc_id for doc_id, name in found.items() if name}
     assert declared == {i for i in texts if re.search("(?i)license|rights reserved", texts[i])}
 
 
@@ -111,8 +115,18 @@ def test_page_texts(result, folder):
     assert result(queries.page_texts) == expected
 
 
+def test_the_distribution_alone_finds_the_articles(folder):
+    pages = pq.read_table(folder / "pages.parquet")["html"].to_pylist()
+    landmark = re.compile(r"<(/?)(?:article|main|nav|header|footer|aside|div)\b[^>]*>")
+
+    alike = sum(main_text(landmark.sub(r"<\1div>", page)) == main_text(page) for page in pages)
+
+    assert alike >= 0.9 * len(pages)
+
+
 @pytest.mark.parametrize(
-    "name", ["personal_data", "maximal_chats", "benchmark_leaks", "declared_licenses"]
+    "name",
+    ["personal_data", "maximal_chats", "benchmark_leaks", "declared_licenses", "hilbert_shards"],
 )
 def test_no_step_leaves_the_jvm_or_compares_all_pairs(spark, folder, monkeypatch, name):
     steps, write = [], DataFrameWriter.parquet
