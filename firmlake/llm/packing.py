@@ -51,7 +51,8 @@ def pack_documents(
     does not depend on partitioning or row order.
 
     A null or empty text is ``end_id`` alone, a long one is packed whole, and equal texts are packed
-    once each. For null and repeated ids see ``one_per_id``. Other columns are ignored.
+    once each; pieces of equal length are taken in an order fixed by id and start. For null and
+    repeated ids see ``one_per_id``. Other columns are ignored, and no rows give no rows.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     greatest_id = max(end_id, *tokenizer.get_vocab().values())
