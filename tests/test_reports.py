@@ -1,10 +1,23 @@
 """The reports on rows that sit at their boundaries, against results worked out by hand."""
 
-from datetime import date
-
-from firmlake.reports import accounts, companies, filings, rates, register, roles
-from firmlake.tables import ACCOUNTS, ENTITIES, FILING_YEARS, FX_RATES, ROLES, SAMPLE, SUB_ENTITIES
-from tests.made_up import NOW, at, company, figures, frame, records, role, sampled, values
+from datetime import UTC, date, datetime
+
+import pytest
+
+from firmlake.operators.entities import filter_entities
+from firmlake.reports import accounts, companies, filings, overview, rates, register, roles
+from firmlake.tables import (
+    ACCOUNTS,
+    ENTITIES,
+    FETCH_STATUS,
+    FILING_YEARS,
+    FX_RATES,
+    ROLES,
+    RUNS,
+    SAMPLE,
+    SUB_ENTITIES,
+)
+from tests.made_up import NOW, at, company, figures, frame, records, role, sampled, status, values
 
 OLD, NEW = date(2025, 12, 31), date(2026, 1, 5)
 
@@ -178,3 +191,145 @@ def test_companies_without_filings_lower_the_mean_depth(spark):
     depths = frame(spark, "stratum string, year_count long, first_year int", rows)
     expected = [("a", 2, 0.5, 1.5, 3, 2019), ("b", 1, 0, 0, 0, None)]
     assert values(filings.filing_depth_by_stratum(depths)) == expected
+
+
+@pytest.fixture
+def statuses(spark):
+    """Company 4 of the sample is untried, and company 9 has left the sample and the register."""
+    given_up = {"state": "failed", "permanent": True, "http_status": 500, "error": "HTTP 500"}
+    rows = [
+        status("1"),
+        status("2", **given_up),
+        status("3", state="failed"),
+        status("9", **given_up),
+        status("1", "roles", "empty"),
+        status("2", "roles"),
+        status("3", "roles"),
+    ]
+    return frame(spark, FETCH_STATUS, rows)
+
+
+def test_coverage_counts_the_untried_but_not_those_who_left(spark, statuses):
+    sample = frame(spark, SAMPLE, [sampled("1", "asa"), *map(sampled, "234")])
+    assert values(overview.harvest_coverage(sample, statuses)) == [
+        ("accounts", 4, 0.25, 1),
+        ("filing_years", 4, 0, 0),
+        ("roles", 4, 0.5, 0),
+    ]
+    assert values(overview.status_by_stratum(sample, statuses)) == [
+        ("as-0", "failed", 1),
+        ("as-0", "not attempted", 1),
+        ("as-0", "permanent failure", 1),
+        ("asa", "ok", 1),
+    ]
+    assert values(overview.fetch_status_counts(statuses)) == [
+        ("accounts", "failed", False, 1),
+        ("accounts", "failed", True, 2),
+        ("accounts", "ok", False, 1),
+        ("roles", "empty", False, 1),
+        ("roles", "ok", False, 2),
+    ]
+
+
+def test_failures_are_listed_even_without_a_register_entry(spark, statuses):
+    entities = companies_with(spark, "industry_code", None, "64.190", "64.201", None)
+    assert values(overview.permanent_failures(statuses, entities)) == [
+        ("accounts", "2", "PRØVE AS", "64.201", 500, "HTTP 500"),
+        ("accounts", "9", None, None, 500, "HTTP 500"),
+    ]
+    assert overview.permanent_failures(statuses, entities, "roles").isEmpty()
+    assert values(overview.failures_by_industry(statuses, entities)) == [
+        ("accounts", "64", 2, 1, 1, 0.5),
+        ("accounts", "unknown", 2, 2, 1, 1),
+        ("roles", "64", 2, 0, 0, 0),
+        ("roles", "unknown", 1, 0, 0, 0),
+    ]
+
+
+def test_recent_runs_are_in_local_time_and_ties_go_to_the_later_run(spark):
+    winter, summer = datetime(2025, 12, 31, 23, 30, tzinfo=UTC), at()
+    starts = {1: winter, 2: summer, 3: summer, 4: at(days=-999)}
+    runs = frame(spark, RUNS, [{"run_id": i, "started_at": start} for i, start in starts.items()])
+    shown = "rank", "run_id", "started_local", "finished_local"
+    assert values(overview.recent_runs(runs, 3), *shown) == [
+        (1, 3, "21.08.2026 14:00", None),
+        (2, 2, "21.08.2026 14:00", None),
+        (3, 1, "01.01.2026 00:30", None),
+    ]
+
+
+def test_only_limited_companies_are_sized_by_staff(spark):
+    limited = companies_with(spark, "employees", None, 0, 9, 10, 250)
+    others = companies_with(spark, "employees", 60, legal_form="ENK")
+    sizes = register.population_by_stratum(limited.union(others), ["AS", "ENK", "NUF"])
+    by_staff = {"AS 0": 2, "AS 1-9": 1, "AS 10-49": 1, "AS 50-249": 0, "AS 250+": 1}
+    assert dict(values(sizes)) == {"AS": 5, "ENK": 1, "NUF": 0, **by_staff}
+
+
+@pytest.mark.parametrize(
+    ("conditions", "found"),
+    [
+        ({}, "123"),
+        ({"name": "sjømat"}, "12"),
+        ({"name": "100%"}, "3"),
+        ({"name": "sjømat", "legal_forms": ["ENK", "SA"]}, "2"),
+        ({"legal_forms": []}, ""),
+        ({"min_employees": 10, "max_employees": 10}, "1"),
+        ({"max_employees": 0}, "2"),
+        ({"industry_prefix": "03"}, "1"),
+        ({"municipality_code": "0301"}, "2"),
+        ({"registered_from": OLD, "registered_to": OLD}, "1"),
+    ],
+)
+def test_search_conditions(spark, conditions, found):
+    rows = [
+        company("1", "NORD SJØMAT AS", employees=10, industry_code="03.211", registered_on=OLD),
+        company("2", "Sjømatbua", "ENK", municipality_code="0301"),
+        company("3", "100% FISK AS", employees=11, industry_code="10.030", registered_on=NEW),
+    ]
+    hits = filter_entities(frame(spark, ENTITIES, rows), **conditions)
+    assert sorted(row.org_id for row in hits.collect()) == list(found)
+
+
+def test_equal_roles_each_count_within_their_own_snapshot(spark):
+    held = [(OLD, "MEDL"), (NEW, "MEDL"), (NEW, "MEDL"), (NEW, "LEDE")]
+    rows = frame(spark, ROLES, (role("1", day, role_type=kind) for day, kind in held))
+    assert roles.role_type_counts(rows).collect() == [
+        (OLD, "STYR", "MEDL", 1),
+        (NEW, "STYR", "MEDL", 2),
+        (NEW, "STYR", "LEDE", 1),
+    ]
+
+
+def test_industry_totals_take_only_sound_company_accounts_with_a_rate(spark):
+    sound = {"revenue": 100.0, "assets": 50.0, "equity": 20.0, "liabilities": 30.0}
+    cases = [
+        ("0", {"currency": "NOK"}),
+        ("0", {"currency": "NOK", "accounts_type": "KONSERN"}),
+        ("1", {"currency": "EUR"}),
+        ("2", {"currency": "XXX"}),
+        ("3", {"currency": "NOK", "assets": 99.0}),
+        ("unregistered", {"currency": "XXX"}),
+    ]
+    rows = frame(spark, ACCOUNTS, (figures(i, period_end=OLD, **sound | own) for i, own in cases))
+    entities = companies_with(spark, "industry_code", "68.1", "68.2", "68.2", "68.3")
+    quotes = [("EUR", date(2025, 12, 30), 12.0, NOW), ("EUR", NEW, 99.0, NOW)]
+
+    totals = accounts.industry_financials(rows, entities, frame(spark, FX_RATES, quotes))
+
+    assert values(totals, "division", "statements", "usable", "revenue_nok", "assets_nok") == [
+        ("68", 4, 2, 1300, 650),
+        ("unknown", 1, 0, None, None),
+    ]
+
+
+def test_balance_verdicts_change_at_one_unit_and_at_a_thousandth(spark):
+    parts = {"assets": 10_000.0, "equity": 4000.0, "fixed_assets": 9000.0, "current_assets": 500.0}
+    rows = accounts_with(spark, "liabilities", 6000.0, 5999.0, 5990.0, 5989.0, None, **parts)
+    shown = "verdict", "statements", "assets_off", "equity_off"
+    assert values(accounts.balance_diagnosis(rows), *shown) == [
+        ("exact", 2, 2, 0),
+        ("incomplete", 1, 1, 0),
+        ("material", 1, 1, 0),
+        ("rounded", 1, 1, 0),
+    ]
