@@ -44,7 +44,7 @@ _ALIGNED = (
 _SCORES = "n_best long, count_sum long"
 # Small enough for the matrices of a portion to stay in the processor's cache.
 _ID_BYTES_PER_PORTION = 1 << 15
-_PAIRS_PER_TALLY = 1 << 21
+_PAIRS_PER_TALLY = 1 << 18
 
 
 class Alignment(NamedTuple):
@@ -73,6 +73,7 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, rule: Rule = "en
     """
     if rule not in ("overlap", "group", "end"):
         raise ValueError(f"unknown rule {rule!r}; choose from overlap, group and end")
+    staging.small_batches(docs.sparkSession)
     sides = a, b
     encoded = materialize(staging.texts_of(docs).mapInArrow(partial(_encode, sides), _ENCODED))
     tallies = encoded.mapInArrow(partial(_tally, sides, rule), "pair long, links long")

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 from firmlake.functions.shipping import ship_with_tasks
-from firmlake.llm.arrays import bounds_of, owners, run_bounds, spread
+from firmlake.llm.arrays import bounds_of, owners, range_sums, run_bounds, spread
 
 ship_with_tasks(__name__)
 
@@ -40,17 +40,18 @@ class Csr(NamedTuple):
         Each of its rows is the sum of the rows of ``other`` that the entries of this row name, each
         scaled by that entry. The work thus follows the products that are not zero.
         """
-        starts = other.bounds[self.columns]
-        lengths = other.bounds[self.columns + 1] - starts
-        named = spread(starts, lengths)
-        rows, columns = np.repeat(self.rows(), lengths), other.columns[named]
-        products = np.repeat(self.values, lengths) * other.values[named]
+        starts, lengths = other.bounds[self.columns], np.diff(other.bounds)[self.columns]
+        rows, scales, named = self.rows(), self.values, starts
+        if (lengths != 1).any():
+            rows, scales = np.repeat(rows, lengths), np.repeat(scales, lengths)
+            named = spread(starts, lengths)
+        columns, products = other.columns[named], scales * other.values[named]
         cells = rows * other.width + columns
         order = _sorting_order(cells)
-        firsts = run_bounds(cells[order])[:-1]
-        bounds = bounds_of(np.bincount(rows[firsts], minlength=len(self.bounds) - 1))
-        sums = np.add.reduceat(products[order], firsts)
-        return Csr(bounds, columns[order][firsts], sums, other.width)
+        runs = run_bounds(cells[order])
+        bounds = bounds_of(np.bincount(rows[runs[:-1]], minlength=len(self.bounds) - 1))
+        sums = range_sums(products[order], runs)
+        return Csr(bounds, columns[order][runs[:-1]], sums, other.width)
 
 
 def _sorting_order(keys: np.ndarray) -> np.ndarray | slice:

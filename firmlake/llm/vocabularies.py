@@ -7,18 +7,20 @@ such tokens within a text as plain text.
 import json
 import os
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from firmlake.functions.shipping import ship_with_tasks
-from firmlake.llm.arrays import binary_column, bounds_of, byte_view
+from firmlake.llm.arrays import binary_column, bounds_of, byte_view, hash_ranges, range_sums
 
 ship_with_tasks(__name__)
 
@@ -27,17 +29,24 @@ Encode = Callable[[list[str]], list[list[int]]]
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 _STARTS_NO_SPACE = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+# The first byte of U+0180, from which on tokenizers may differ by their version of Unicode.
+_FIRST_BEYOND_LATIN = 0xC6
+_LONGEST_JOINED_WORD = 256
+# How byte-level tokenizers split a text before they merge.
+_SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Vocabulary(NamedTuple):
     """The bytes of each id, and a way to ``open`` the tokenizer within a task.
 
-    ``by_word`` says that no token reaches from a word into the space after it.
+    ``by_word`` says that no token reaches from a word into the space after it. ``open_latin``, if
+    given, opens a faster encoder that gives the same ids for one text in the Latin script.
     """
 
     spellings: pa.Array
     open: Callable[[], Encode]
     by_word: bool
+    open_latin: Callable[[], Callable[[str], np.ndarray]] | None = None
 
     @property
     def id_type(self) -> np.dtype:
@@ -69,8 +78,10 @@ def byte_level_bpe(path: str) -> Vocabulary:
     }
     splitter = settings["pre_tokenizer"] or {}
     by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spellings = [spelt.get(number, b"") for number in range(max(spelt) + 1)]
-    return Vocabulary(pa.array(spellings), partial(_open_byte_level, definition), by_word)
+    spellings = pa.array([spelt.get(number, b"") for number in range(max(spelt) + 1)])
+    ranked = partial(_open_ranked, spellings, set(added))
+    faster = ranked if by_word and _merges_by_id(settings) else None
+    return Vocabulary(spellings, partial(_open_byte_level, definition), by_word, faster)
 
 
 def sentence_pieces(path: str) -> Vocabulary:
@@ -98,7 +109,7 @@ class JointEncoder:
 
     def __init__(self, vocabularies: Sequence[Vocabulary], capacity: int = 6 << 20) -> None:
         self._vocabularies, self._capacity = vocabularies, capacity
-        self._encoders = [vocabulary.open() for vocabulary in vocabularies]
+        self._encoders = list(map(_WordEncoder, vocabularies))
         self._by_word = all(vocabulary.by_word for vocabulary in vocabularies)
         self._forget()
 
@@ -112,7 +123,7 @@ class JointEncoder:
         data, bounds = np.insert(data, bounds[:-1][filled], 0x20), bounds + bounds_of(filled)
         cuts = _word_bounds(data, bounds) if self._by_word else np.unique(bounds)
         words = binary_column(data, cuts).dictionary_encode()
-        places = self._places_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        places = self._places_of(words.dictionary)[words.indices.to_numpy()]
 
         word_bounds = np.searchsorted(cuts, bounds)
         is_spelt = np.diff(bounds_of(~self._is_spelt[places])[word_bounds]) == 0
@@ -122,35 +133,81 @@ class JointEncoder:
         return [binary_column(ids, id_bounds[word_bounds]) for ids, id_bounds in gathered]
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._ids = [pa.array([], pa.binary())] * len(self._vocabularies)
-        self._is_spelt, self._size = np.zeros(0, bool), 0
+        self._words = pa.array([], pa.binary())
+        self._ids = [self._words] * len(self._vocabularies)
+        self._is_spelt = np.zeros(0, bool)
+        # The sorted hashes of the words, and the place of each one's word.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def _places_of(self, words: list[bytes]) -> np.ndarray:
+    def _places_of(self, words: pa.Array) -> np.ndarray:
         """Where each of some distinct words is remembered, after encoding those that were not."""
-        if self._size > self._capacity:
+        if self._words.nbytes > self._capacity:
             self._forget()
-        places = np.array([self._places.get(word, -1) for word in words], np.int64)
-        missed = np.flatnonzero(places < 0)
-        places[missed] = len(self._places) + np.arange(len(missed))
-        new = [words[index] for index in missed.tolist()]
-        self._places.update(zip(new, places[missed].tolist(), strict=True))
-        self._size += sum(map(len, new))
-
-        bare = [word[1:].decode(errors="replace") for word in new]
-        is_spelt = np.ones(len(new), bool)
-        for side, (vocabulary, encode) in enumerate(zip(self._vocabularies, self._encoders)):
-            lists = pa.array(encode(bare), pa.large_list(pa.uint32()))
-            ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-            letters, letter_bounds = byte_view(vocabulary.spellings.take(ids))
-            spelt = binary_column(letters, letter_bounds[bounds]).to_pylist()
-            is_spelt &= np.fromiter(map(bytes.__eq__, spelt, new), bool, len(new))
-            packed = binary_column(ids.astype(vocabulary.id_type), bounds)
-            self._ids[side] = pa.concat_arrays([self._ids[side], packed])
-        self._is_spelt = np.append(self._is_spelt, is_spelt)
+        data, bounds = byte_view(words)
+        hashes = hash_ranges(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places, is_new = np.zeros(len(words), np.int64), np.ones(len(words), bool)
+        if len(self._words):
+            places = self._places.take(slots, mode="clip")
+            is_new = ~_equal(self._words.take(places), words)
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+        self._places = np.insert(self._places, slots[is_new], places[is_new])
+
+        new = words.filter(is_new)
+        ids, is_spelt = zip(*(encoder.encode(new) for encoder in self._encoders), strict=True)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = [pa.concat_arrays(both) for both in zip(self._ids, ids, strict=True)]
+        self._is_spelt = np.append(self._is_spelt, np.all(is_spelt, axis=0))
+        places[order] = places.copy()
         return places
 
 
+class _WordEncoder:
+    """Encodes words, each with its space, and opens only the tokenizers that they need."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._lengths = vocabulary, vocabulary.lengths()
+        self._open = cache(vocabulary.open)
+        self._open_latin = vocabulary.open_latin and cache(vocabulary.open_latin)
+
+    def encode(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of each word, and whether they spell it."""
+        data, bounds = byte_view(words)
+        is_latin = (range_sums(data >= _FIRST_BEYOND_LATIN, bounds) == 0) & bool(self._open_latin)
+        # Only a word with no white space but its first can be joined to others and keep its tokens.
+        is_latin &= range_sums((data <= 0x20) | (data == 0xC2), bounds) == 1
+        is_latin &= np.diff(bounds) <= _LONGEST_JOINED_WORD
+        both = self._joined(words.filter(is_latin)), self._one_by_one(words.filter(~is_latin))
+        places = np.where(is_latin, is_latin.cumsum(), len(both[0]) + (~is_latin).cumsum()) - 1
+        packed = pa.concat_arrays(both).take(places)
+        ids, id_bounds = self._vocabulary.unpack(packed)
+        letters, letter_bounds = byte_view(self._vocabulary.spellings.take(ids))
+        return packed, _equal(binary_column(letters, letter_bounds[id_bounds]), words)
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return words
+        data, bounds = byte_view(words)
+        ids = self._open_latin()(data.tobytes().decode(errors="replace"))
+        id_bounds = np.searchsorted(bounds_of(self._lengths[ids]), bounds)
+        return binary_column(ids.astype(self._vocabulary.id_type), id_bounds)
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return words
+        bare = [word[1:].decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        lists = pa.array(self._open()(bare), pa.large_list(pa.uint32()))
+        ids = lists.values.to_numpy().astype(self._vocabulary.id_type)
+        return binary_column(ids, lists.offsets.to_numpy())
+
+
+def _equal(a: pa.Array, b: pa.Array) -> np.ndarray:
+    return pc.equal(a, b).to_numpy(zero_copy_only=False)
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut texts before each first space of a run, unless white space may be on both its sides."""
     before, here, after = data[:-2], data[1:-1], data[2:]
@@ -163,6 +220,25 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _merges_by_id(settings: dict) -> bool:
+    """Whether a tokenizer is plain BPE whose entries are numbered in the order of their merges."""
+    model = settings["model"]
+    options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+    if settings["normalizer"] or "merges" not in model or any(map(model.get, options)):
+        return False
+    merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model["merges"]]
+    special = {token["id"] for token in settings["added_tokens"] if token["special"]}
+    entries = sorted({*model["vocab"].values()} - special)
+    return len(special) == len(settings["added_tokens"]) and entries == [*range(256), *merged]
+
+
+def _open_ranked(spellings: pa.Array, added: set[int]) -> Callable[[str], np.ndarray]:
+    entries = enumerate(spellings.to_numpy(zero_copy_only=False))
+    ranks = {spelling: number for number, spelling in entries if number not in added}
+    encoding = Encoding("ranked", pat_str=_SPLITS, mergeable_ranks=ranks, special_tokens={})
+    return partial(encoding.encode_to_numpy, disallowed_special=())
+
+
 def _open_byte_level(definition: str) -> Encode:
     # A task has one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
