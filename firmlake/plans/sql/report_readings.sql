@@ -43,7 +43,7 @@ WITH forms AS (
         cells[if(unit IS NULL, 1, 2):] AS rest, rest[1] = 'n0te' AS has_note,
         rest[if(has_note, 2, 1):] AS dates,
         CASE WHEN list_bool_and([regexp_full_match(d, '(\d\d\.\d\d\.)?\d{4}') FOR d IN dates])
-            THEN struct_pack(has_note, years := [TRY_CAST(d[-4:] AS INTEGER) FOR d IN dates])
+            THEN {'has_note': has_note, 'years': [TRY_CAST(d[-4:] AS INTEGER) FOR d IN dates]}
         END AS heading
     FROM lines
     LEFT JOIN forms ON forms.form = cells[1]

@@ -14,7 +14,7 @@ from firmlake import tables
 from firmlake.plans import named_queries
 from firmlake.plans.dataset import STORED_FILES
 from firmlake.plans.sql import stated_names, statement
-from firmlake.sources.landing import FX_FILES, ISSUER_QUOTES
+from firmlake.sources.landing import FX_FILES, ISSUER_QUOTES, REPORT_PAGES
 from tests.comparison import assert_same_table, run_selected_queries, run_sql
 from tests.made_up import at, land, rate_file
 
@@ -55,6 +55,14 @@ BY_COLUMN = {
     "person_name": [f"Person {number}" for number in range(15)],
 }
 
+PAGE_HEADS = [
+    ["Balanse", "KONSERNBALANSE", "Resu1tatregnskap konsern", "Noter"],
+    ["Beløp i tusen kroner", "Belop i: EUR", "Beløp i mill. USD", ""],
+    ["Note  2024  2023", "31.12.2023\t31.12.2024", "2025  2024", "Beløp i NOK  2O23"],
+]
+PAGE_LABELS = ["Sum eiendeler", "Surn gjeld", " SUM EGENKAPITAL", "Arsresultat", "Sum eiendeler i"]
+PAGE_CELLS = ["7", "1O l2O", "1.234 567,5", "(300)", "−45", "-", "12 34", "n/a"]
+
 REPORT_MODULES = ("accounts", "filings", "markets", "overview", "register", "roles")
 REPORTS = {
     name: query
@@ -99,6 +107,14 @@ def odd_data(spark, tmp_path_factory):
         (f"T{n}", name, chance.sample(bars, n)) for n, name in enumerate([*NAMES, "NORD ASA"])
     ]
     land(folder, ISSUER_QUOTES, quotes)
+
+    def page(number: int) -> dict:
+        labels = chance.choices(PAGE_LABELS, k=6)
+        cells = ([label, *chance.choices(PAGE_CELLS, k=chance.randint(1, 3))] for label in labels)
+        text = "\r\n".join([*map(chance.choice, PAGE_HEADS), *map("  ".join, cells)])
+        return row(REPORT_PAGES) | {"page_id": number, "page_no": number % 3 + 1, "text": text}
+
+    land(folder, REPORT_PAGES, map(page, range(600)))
     return folder
 
 
