@@ -5,6 +5,10 @@ into a forest first. Two similar sets have one of their rarest tokens in common
 Srikant, "Scaling Up All Pairs Similarity Search", 2007). A document enters the tree of each such
 token, and all tokens with the same first holder share a tree, so that it enters only a few.
 Every link is then found by traversing a tree; see :mod:`firmlake.llm.signature_tree`.
+
+A link in a tree has no more overlap than its sets have left from that tree's token on. A member
+with enough left for a set of its own size is in the tree's core, and every link has such a member.
+Near misses, such as pages of one template, are outside the core and never meet each other.
 """
 
 from collections.abc import Iterator
@@ -16,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.expressions import indexes
 from firmlake.functions.shipping import ship_with_tasks
 from firmlake.llm.arrays import bounds_of, whole_groups
 from firmlake.llm.shingles import shared_tokens
@@ -53,11 +58,11 @@ def near_copy_groups(
 
     The last two parameters only bound the memory of a task. A tree beyond ``block_shingles`` is
     first traversed in overlapping blocks. Those of its documents that are then outside its largest
-    group are compared with all of its blocks, unless they are in a large group themselves and the
-    signatures of the other large groups rule out a link.
+    group are compared with those of its blocks whose overlap and sizes allow a link, unless they
+    are in a large group themselves and the signatures of the other large groups rule one out.
 
     A null text or one without words has no shingles and no links. Long texts count whole. For null
-    and repeated ids see ``one_per_id``. Other columns are ignored.
+    and repeated ids see ``one_per_id``. Other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as work:
         sizes, tokens = shared_tokens(work, texts_of(docs), shingle_words, bucket_shingles)
@@ -84,31 +89,47 @@ def near_copy_groups(
 
 
 def _tree_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """The documents of each ``tree`` whose root allows a link, and its number of ``blocks``.
+    """The documents whose link with the ``core`` of a ``tree`` its root allows, and its ``blocks``.
 
     Documents with equal sets have the same ``identity``.
     """
-    prefix_tokens = f"""aggregate(
-        tokens,
-        named_struct('tokens', 0, 'left', shared),
-        (prefix, token) -> if(
-            100 * prefix.left >= {percent} * size,
-            named_struct('tokens', prefix.tokens + 1, 'left', prefix.left - token.weight),
-            prefix
-        )
-    ).tokens"""
-    trees = f"explode(array_distinct(slice(tokens.first_holder, 1, {prefix_tokens}))) as tree"
-    identity = "if(shared = size, md5(string(tokens.token)), string(doc_id)) as identity"
-    return with_group_measures(
-        sets.selectExpr("doc_id", "size", "shared", identity, trees),
+
+    def prefix(enough: str) -> str:
+        return f"""aggregate(
+            tokens,
+            named_struct('tokens', 0, 'left', shared),
+            (prefix, token) -> if(
+                {enough},
+                named_struct('tokens', prefix.tokens + 1, 'left', prefix.left - token.weight),
+                prefix
+            )
+        )"""
+
+    def trees(prefix: str) -> str:
+        return f"array_distinct(slice(tokens.first_holder, 1, {prefix}.tokens))"
+
+    for_any_size = prefix(f"100 * prefix.left >= {percent} * size")
+    for_own_size = prefix(f"{100 + percent} * prefix.left >= {2 * percent} * size")
+    described = sets.withColumn("inner", F.expr(for_own_size)).selectExpr(
+        "doc_id",
+        "size",
+        "shared",
+        "if(shared = size, md5(string(tokens.token)), string(doc_id)) as identity",
+        "`inner`.left as beyond_core",
+        f"size({trees('`inner`')}) as core_trees",
+        f"{trees(for_any_size)} as trees",
+    )
+    entered = described.selectExpr("* except (trees)", "posexplode_outer(trees) as (nth, tree)")
+    rooted = with_group_measures(
+        entered.withColumn("core", F.expr("nth < core_trees")).drop("nth", "core_trees"),
         "tree",
-        having="may_link",
-        may_link=(
-            f"count(*) > 1 and max({100 + percent} * shared - {percent} * size) "
-            f">= {percent} * min(size)"
-        ),
+        having="members > 1 and smallest is not null",
+        members="count(*)",
+        smallest="min(if(core, size, null))",
         blocks=f"ceil(sum({_LOAD}) / {block_shingles})",
-    ).select("tree", "blocks", "doc_id", "shared", "identity")
+    )
+    may_link = f"core or {100 + percent} * beyond_core >= {percent} * (size + smallest)"
+    return rooted.where(may_link).select("tree", "blocks", "doc_id", "shared", "identity", "core")
 
 
 def _overlapping_blocks(members: DataFrame) -> DataFrame:
@@ -122,7 +143,8 @@ def _members_of_split_trees(members: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         members.where("blocks > 1")
         .join(labels, "doc_id", "left")
-        .groupBy("tree", "blocks", "identity", "shared", F.expr("coalesce(label, doc_id) as label"))
+        .withColumn("label", F.coalesce("label", "doc_id"))
+        .groupBy("tree", "blocks", "identity", "shared", "core", "label")
         .agg(F.min("doc_id").alias("doc_id"))
         .drop("identity")
     )
@@ -162,28 +184,45 @@ def _with_settled(
 
 
 def _blocks_for_strays(labelled: DataFrame, block_shingles: int) -> DataFrame:
-    """Blocks in which each stray of a split tree meets every other member.
+    """Blocks in which each stray of a split tree meets every member that it could link with.
 
-    A stray is neither in the tree's largest group nor settled, so each missing link has one.
+    A stray is neither in the tree's largest group nor settled, so each missing link has one. Strays
+    of the core meet all blocks, and the others only those of the core.
     """
+    loads = {
+        "all": "true",
+        "core": "core",
+        "inner": "core and not settled",
+        "outer": "not core and not settled",
+    }
     groups = labelled.groupBy("tree", "label").agg(
-        F.expr(f"sum({_LOAD}) as load"), F.expr(f"sum(if(settled, 0, {_LOAD})) as unsettled")
+        *(F.expr(f"sum(if({rule}, {_LOAD}, 0)) as {name}_load") for name, rule in loads.items())
     )
-    largest = "max(struct(load, label, unsettled))"
+    largest = "max(struct(all_load, label, inner_load, outer_load))"
     trees = groups.groupBy("tree").agg(
         F.expr(f"{largest}.label as largest"),
-        F.expr(f"ceil((sum(unsettled) - {largest}.unsettled) / {block_shingles}) as stray_blocks"),
+        F.expr(f"ceil(sum(core_load) / {block_shingles}) as core_blocks"),
+        *(
+            F.expr(f"ceil((sum({n}_load) - {largest}.{n}_load) / {block_shingles}) as {n}_blocks")
+            for n in ("inner", "outer")
+        ),
     )
     # Joining by block keeps a huge tree from becoming a hot key.
     placed = labelled.withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
-    by_block = trees.where("stray_blocks > 0").join(placed.select("tree", "own").distinct(), "tree")
-    meetings = """concat(
-        transform(sequence(0, stray_blocks - 1), strays -> xxhash64(tree, strays, own)),
-        if(label = largest or settled, array(), transform(
-            sequence(0, blocks - 1),
-            others -> xxhash64(tree, pmod(xxhash64(doc_id), stray_blocks), others)
-        ))
-    )"""
+    with_strays = trees.where("inner_blocks + outer_blocks > 0")
+    by_block = with_strays.join(placed.select("tree", "own").distinct(), "tree")
+
+    def grid(is_stray: str, strays: str, is_host: str, hosts: str) -> str:
+        """A host is in each block of its column, and a stray in each block of its row."""
+        row, column = (f"pmod(xxhash64(doc_id), {count})" for count in (strays, hosts))
+        cell = f"xxhash64(tree, '{strays}', {{}}, {{}})"
+        hosting = f"transform({indexes(strays)}, n -> {cell.format('n', column)})"
+        straying = f"transform({indexes(hosts)}, n -> {cell.format(row, 'n')})"
+        strays_here = f"{is_stray} and label <> largest and not settled"
+        return f"if({is_host}, {hosting}, array()) || if({strays_here}, {straying}, array())"
+
+    inner = grid("core", "inner_blocks", "true", "blocks")
+    meetings = f"{inner} || {grid('not core', 'outer_blocks', 'core', 'core_blocks')}"
     return placed.join(by_block, ["tree", "own"]).selectExpr(
         "doc_id", "label", f"explode(array_distinct({meetings})) as block"
     )

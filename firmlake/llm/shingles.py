@@ -30,7 +30,7 @@ from firmlake.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from firmlake.llm.staging import Workspace, with_group_measures
+from firmlake.llm.staging import Workspace, by_bucket, with_group_measures
 
 ship_with_tasks(__name__)
 
@@ -55,7 +55,8 @@ def shared_tokens(
     stride = max(bucket_shingles // _LOAD_PROBES_PER_BUCKET, 1)
     sizes = texts.mapInArrow(partial(_sizes, width, stride), _SIZES)
     sized = work.stage(sizes, shingles=F.sum("size"))
-    buckets = max(_LEAST_BUCKETS, (sized.measures["shingles"] or 0) // bucket_shingles + 1)
+    full_buckets = (sized.measures["shingles"] or 0) // bucket_shingles + 1
+    buckets = max(_LEAST_BUCKETS, full_buckets)
     loads = sized.rows.select(F.explode("load")).groupBy(F.pmod("col", F.lit(buckets))).count()
     overfull = loads.where(F.col("count") * stride > 2 * bucket_shingles)
     crowded = np.array([row[0] for row in overfull.collect()], np.int64)
@@ -64,7 +65,7 @@ def shared_tokens(
         partial(_packed_postings, width, buckets, crowded),
         "bucket long, shingles binary, id_steps binary",
     )
-    tokens = blocks.groupBy("bucket").applyInArrow(_tokens_of_bucket, _TOKENS)
+    tokens = by_bucket(blocks, full_buckets).applyInArrow(_tokens_of_bucket, _TOKENS)
     if len(crowded):
         postings = partial(_loose_postings, width, buckets, crowded)
         counted = with_group_measures(

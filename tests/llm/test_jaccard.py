@@ -135,3 +135,22 @@ def test_large_groups_are_not_compared_pair_by_pair():
 
 def test_no_documents(spark):
     assert groups_of(documents(spark, {})) == {}
+
+
+def test_near_misses_of_one_template_never_meet_each_other(spark, monkeypatch):
+    writer, dealt, links = Writer(31), [], jaccard._links
+    template = writer.words(104)
+    # Only the shortest page, and those that are nearly as short, are close enough to link.
+    own_words = [10, 20, 22, *[25] * 1500]
+    texts = {i: " ".join(template + writer.words(count)) for i, count in enumerate(own_words)}
+    texts |= {5000 + i: texts[i] for i in range(0, 1500, 100)}
+
+    def counting(work, blocks, *rest):
+        dealt.append(blocks.count())
+        return links(work, blocks, *rest)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    rows = jaccard.near_copy_groups(documents(spark, texts), block_shingles=3000).collect()
+
+    assert {row[0]: row[1:] for row in rows} == brute_force.near_copy_groups(texts)
+    assert sum(dealt) < 4 * len(texts)
