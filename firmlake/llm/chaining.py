@@ -4,9 +4,11 @@ Chaining follows Abouelhoda and Ohlebusch, "Chaining Algorithms for Multiple Gen
 (2005), and alignment Ukkonen, "Algorithms for Approximate String Matching" (1985).
 """
 
+import operator
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from functools import cache
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 from firmlake.functions.shipping import ship_with_tasks
@@ -15,10 +17,6 @@ ship_with_tasks(__name__)
 
 # A matched word earns this much, and each word skipped on either side costs 1.
 _MATCH_SCORE = 8
-# In an extension a matched word earns 1 and an edit costs this much.
-_EDIT_COST = 3
-# An alignment does not reach across more edits in a row than this.
-_MAX_BREAK = 8
 
 
 class Match(NamedTuple):
@@ -60,11 +58,12 @@ class PrefixMaxima:
         return best
 
 
-def chain_scores(matches: Sequence[Match]) -> tuple[list[int], list[int]]:
+def chain_scores(matches: Sequence[Match], stride: int = 1) -> tuple[list[int], list[int]]:
     """For sorted matches: the best score of a chain that ends in each, and the one before, or -1.
 
     The cost of a gap splits into a part for the match before and one for the match after. So a
     sweep along the text finds the best predecessor as a prefix maximum over ends in the source.
+    If only one seed in ``stride`` was looked up, each match stands for that many.
     """
     ends = sorted((at + length, there + length, i) for i, (at, there, length) in enumerate(matches))
     source_ends = sorted(end[1] for end in ends)
@@ -77,15 +76,15 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[int], list[int]]:
             done += 1
         value, before = finished.greatest(bisect_right(source_ends, source_at))
         inherited = max(value - at - source_at, 0)
-        scores.append(_MATCH_SCORE * length + inherited)
+        scores.append(_MATCH_SCORE * stride * length + inherited)
         previous.append(before if inherited else -1)
     return scores, previous
 
 
-def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
+def chains(matches: Sequence[Match], max_gap: int, stride: int = 1) -> Iterator[list[Match]]:
     """Deal the matches into chains, best first. A gap beyond ``max_gap`` words ends a chain."""
     matches = sorted(matches)
-    scores, previous = chain_scores(matches)
+    scores, previous = chain_scores(matches, stride)
     used = {-1}
     for i in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
         chain = []
@@ -100,42 +99,63 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def margin_words(min_words: int, min_identity: float) -> int:
+    """How far a chain's ends are extended: by ``min_words`` and the edits that these allow."""
+    return int(round(min_words / min_identity, 9))
+
+
 def align(
     chain: Sequence[Match], words: list, source: list, min_words: int, min_identity: float
 ) -> Iterator[Passage]:
     """The passages along a chain that are long and similar enough.
 
-    The gaps are aligned by edit distance and the ends extended as far as that pays. A stretch that
-    is too dissimilar, or has a gap of too many edits, is split at its worst gap. A single match
-    that only its extensions make too dissimilar counts without them.
+    The gaps are aligned by edit distance. Of all ways to extend the ends that make a passage, the
+    one counts that has the most unchanged words over edits. A stretch without one is split at its
+    worst gap. A gap with more edits than ``min_words`` unchanged words allow is new text: it counts
+    against the passage, which is then reported as the parts around it.
     """
     # An edit spoils at most two bigrams, which rules out most chance matches without aligning them.
     shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
     if shared < int((2 * min_identity - 1) * min_words) - 1:
         return
-    gaps = [
-        edit_distance(
-            words[a.at + a.length : b.at], source[a.source_at + a.length : b.source_at], _MAX_BREAK
-        )
-        for a, b in pairwise(chain)
+    reach = margin_words(min_words, min_identity)
+    patience = reach - min_words
+    exact = [Passage(at, at + length, there, there + length, 0) for at, there, length in chain]
+    between = [
+        (words[a.end : b.start], source[a.source_end : b.source_start]) for a, b in pairwise(exact)
     ]
-    breaks = [i + 1 for i, edits in enumerate(gaps) if edits > _MAX_BREAK]
-    stretches = list(pairwise([0, *breaks, len(chain)]))
+    gaps = [_gap_edits(*sides, patience) for sides in between]
+    edits_before = [0, *accumulate(gaps)]
+
+    @cache
+    def before(i: int) -> list[_Reach]:
+        return _reaches(words, source, exact[i].start, exact[i].source_start, -reach, patience)
+
+    @cache
+    def after(i: int) -> list[_Reach]:
+        return _reaches(words, source, exact[i].end, exact[i].source_end, reach, patience)
+
+    def stretch(first: int, last: int, left: _Reach, right: _Reach) -> Passage:
+        return Passage(
+            exact[first].start - left.words,
+            exact[last].end + right.words,
+            exact[first].source_start - left.source_words,
+            exact[last].source_end + right.source_words,
+            edits_before[last] - edits_before[first] + left.edits + right.edits,
+        )
+
+    stretches = [(0, len(chain) - 1)]
     while stretches:
         first, last = stretches.pop()
-        inner = gaps[first : last - 1]
-        passage = _extended(chain[first], chain[last - 1], sum(inner), words, source, 2 * min_words)
-        length = passage.end - passage.start
-        if length < min_words:
-            continue
-        if length - passage.edits >= min_identity * length:
-            yield passage
-        elif inner:
-            worst = first + inner.index(max(inner)) + 1
-            stretches += [(first, worst), (worst, last)]
-        elif chain[first].length >= min_words:
-            at, source_at, length = chain[first]
-            yield Passage(at, at + length, source_at, source_at + length, 0)
+        core = stretch(first, last, _Reach(), _Reach())
+        if ends := _best_ends(core, before(first), after(last), min_words, min_identity):
+            breaks = [i for i in range(first, last) if gaps[i] > patience]
+            for head, tail in zip([first, *(i + 1 for i in breaks)], [*breaks, last], strict=True):
+                left = ends[0] if head == first else max(before(head))
+                yield stretch(head, tail, left, ends[1] if tail == last else max(after(tail)))
+        elif first < last:
+            worst = max(range(first, last), key=lambda i: (gaps[i], -abs(2 * i - first - last)))
+            stretches += [(first, worst), (worst + 1, last)]
 
 
 def edit_distance(a: list, b: list, limit: int) -> int:
@@ -148,38 +168,57 @@ def edit_distance(a: list, b: list, limit: int) -> int:
     return edits
 
 
-def _extended(
-    first: Match, last: Match, edits: int, words: list, source: list, reach: int
-) -> Passage:
-    end, source_end = last.at + last.length, last.source_at + last.length
-    left, source_left, left_edits = _extension(
-        words[max(first.at - reach, 0) : first.at][::-1],
-        source[max(first.source_at - reach, 0) : first.source_at][::-1],
-    )
-    right, source_right, right_edits = _extension(
-        words[end : end + reach], source[source_end : source_end + reach]
-    )
-    return Passage(
-        first.at - left,
-        end + right,
-        first.source_at - source_left,
-        source_end + source_right,
-        edits + left_edits + right_edits,
-    )
+class _Reach(NamedTuple):
+    """An extension that ends on an unchanged word. Its ``gain`` is those words less its edits."""
+
+    gain: int = 0
+    words: int = 0
+    source_words: int = 0
+    edits: int = 0
 
 
-def _extension(a: list, b: list) -> tuple[int, int, int]:
-    """How far into ``a`` and ``b`` the best alignment of their beginnings goes, and its edits."""
-    best_score, best = 0, (0, 0, 0)
+def _gap_edits(a: list, b: list, patience: int) -> int:
+    """The edit distance if it is within ``patience``, and else the edits of a plainer alignment."""
+    edits = edit_distance(a, b, patience)
+    return edits if edits <= patience else max(len(a), len(b)) - sum(map(operator.eq, a, b))
+
+
+def _reaches(
+    words: list, source: list, at: int, source_at: int, reach: int, patience: int
+) -> list[_Reach]:
+    """The longest extension for each number of edits, backwards if ``reach`` is negative."""
+    a, b = (
+        side[place : place + reach] if reach > 0 else side[max(place + reach, 0) : place][::-1]
+        for side, place in ((words, at), (source, source_at))
+    )
+    found, best = [_Reach()], _Reach()
     for edits, front in enumerate(_wavefronts(a, b)):
-        for diagonal, i in front.items():
-            score = min(i, i + diagonal) - _EDIT_COST * edits
-            if score > best_score:
-                best_score, best = score, (i, i + diagonal, edits)
-        hopeless = min(len(a), len(b)) - _EDIT_COST * (edits + 1) <= best_score
-        if hopeless or edits - best[2] >= _MAX_BREAK:
+        done = found[-1].words
+        ends = [(i, i + d) for d, i in front.items() if i > done and i + d > 0]
+        if ends := [(i, j) for i, j in ends if a[i - 1] == b[j - 1]]:
+            i, j = max(ends)
+            found.append(_Reach(i - 2 * edits, i, j, edits))
+            best = max(best, found[-1])
+        exhausted = found[-1].words == len(a) or found[-1].source_words == len(b)
+        if exhausted or edits - best.edits >= patience:
             break
-    return best
+    return found
+
+
+def _best_ends(
+    core: Passage, lefts: list[_Reach], rights: list[_Reach], min_words: int, min_identity: float
+) -> tuple[_Reach, _Reach] | None:
+    """The extensions with the most gain that make a passage of the core, if any do."""
+
+    def makes_passage(ends: tuple[_Reach, _Reach]) -> bool:
+        length = core.end - core.start + ends[0].words + ends[1].words
+        edits = core.edits + ends[0].edits + ends[1].edits
+        return length >= min_words and length - edits >= round(min_identity * length, 9)
+
+    if makes_passage(greediest := (max(lefts), max(rights))):
+        return greediest
+    allowed = filter(makes_passage, product(lefts, rights))
+    return max(allowed, key=lambda ends: ends[0].gain + ends[1].gain, default=None)
 
 
 def _wavefronts(a: list, b: list) -> Iterator[dict[int, int]]:
