@@ -48,7 +48,7 @@ def reports_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures read from the filed reports, which also extend the accounts history."""
     data = Dataset(spark, data_dir)
-    return extend_accounts_from_reports(data.store, data.landing.report_pages())
+    return extend_accounts_from_reports(data.store, data.landing.report_pages()).drop("fetched_at")
 
 
 def audit_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
