@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.expressions import let
-from firmlake.llm.expressions import gram_hashes, split_words
+from firmlake.llm.expressions import gram_hash, gram_hashes, split_words
 from firmlake.llm.staging import Staged, Workspace, look_up, prefiltered, texts_of, workspace
 from firmlake.store.scratch import materialize
 
@@ -69,7 +69,7 @@ def benchmark_overlaps(
 
         # Bare hashes are joined first, so that words are gathered only around the few that hit.
         texts = texts_of(docs)
-        training = texts.selectExpr("doc_id", f"inline({let(seeds, words=words)})")
+        training = _seed_rows(texts.selectExpr("doc_id", f"{words} as words"), [*masks, *whole])
         known = tests.rows.select("seed", "common").distinct()
         hits = work.stage(
             look_up(training, known, "seed", 32 * tests.size)
@@ -172,11 +172,15 @@ def _tests(
     return work.stage(rare.union(by_clue).union(by_wording))
 
 
+def _offsets(mask: str) -> list[int]:
+    return [i for i, sign in enumerate(mask) if sign == "1"]
+
+
 def _seeds(masks: Sequence[str]) -> str:
     """The hash of ``words`` under each mask at each position, with the mask's span and bits."""
     spaced = (
         f"""transform(
-            {gram_hashes("words", [i for i, sign in enumerate(mask) if sign == "1"])},
+            {gram_hashes("words", _offsets(mask))},
             (seed, i) -> named_struct(
                 'seed', seed, 'at', i, 'span', {len(mask)}, 'shape', {int(mask[::-1], 2)}L
             )
@@ -186,6 +190,27 @@ def _seeds(masks: Sequence[str]) -> str:
     return f"concat({', '.join(spaced)})"
 
 
+def _seed_rows(docs: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """The :func:`_seeds` of some documents' ``words``, each as a row with ``at`` and ``span``.
+
+    Spark interprets lambdas, which is too slow for a corpus. With a row for each window, hashing
+    and joining run as one compiled loop instead.
+    """
+    needed = sorted({offset for mask in masks for offset in _offsets(mask)})
+    shifted = (F.slice("words", i + 1, F.size("words")).alias(f"word_{i}") for i in needed)
+    seeds = ", ".join(
+        f"if(ahead.word_{offsets[-1]} is null, null, {gram_hash('ahead.word_{}', offsets)})"
+        for offsets in map(_offsets, masks)
+    )
+    span = F.lit([len(mask) for mask in masks])[F.col("mask")]
+    return (
+        docs.select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("at", "ahead"))
+        .selectExpr("doc_id", "at", f"posexplode(array({seeds})) as (mask, seed)")
+        .where("seed is not null")
+        .select("doc_id", "seed", "at", span.alias("span"))
+    )
+
+
 def _surrounded(reach: int, more: str = "") -> str:
     """Each of the ``hits`` in some ``words``, with their ``length`` and the codes ``around`` it."""
     return let(

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from firmlake.functions.expressions import indexes, let
 
+# What words are made of, as the inside of a character class: letters, their marks, and digits.
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # The blocks of Thai and Lao, Myanmar, Khmer, the Japanese kana and the Han characters.
 _UNSPACED = (
     r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
@@ -13,7 +15,7 @@ _UNSPACED = (
 
 def plain_words(text: str) -> str:
     """The runs of letters and digits in a text, in lower case; none for null."""
-    return rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    return f"regexp_extract_all(lower(coalesce({text}, '')), r'[{WORD_CHARACTERS}]+', 0)"
 
 
 def split_words(text: str) -> str:
@@ -23,9 +25,14 @@ def split_words(text: str) -> str:
     return plain_words(rf"if({text} rlike r'[\x{{0E00}}-\x{{3FFFF}}]', {spaced}, {text})")
 
 
+def gram_hash(word: str, offsets: Sequence[int]) -> str:
+    """A hash of some offsets and of the words there. ``word`` has a ``{}`` for the offset."""
+    shape = sum(1 << offset for offset in offsets)
+    return f"xxhash64({shape}, {', '.join(map(word.format, offsets))})"
+
+
 def gram_hashes(words: str, offsets: Sequence[int]) -> str:
     """For each position where they fit, a hash of the words at the given offsets from it."""
-    shape = sum(1 << offset for offset in offsets)
-    picked = ", ".join(f"tokens[i + {offset}]" for offset in offsets)
+    hashed = gram_hash("tokens[i + {}]", offsets)
     positions = indexes(f"size(tokens) - {max(offsets)}")
-    return let(f"transform({positions}, i -> xxhash64({shape}, {picked}))", tokens=words)
+    return let(f"transform({positions}, i -> {hashed})", tokens=words)
