@@ -2,7 +2,9 @@
 
 The passages of a text are its lines, its paragraphs, the whole of it, and each stretch that a
 template would fill around one of its anchors: so many of its bigrams that no match can lack them
-all. The bigrams of the passages are looked up in an index of the templates' bigrams. Notices for
+all. A text without any of those cannot match, and is not cut into passages at all.
+
+The bigrams of the passages are looked up in an index of the templates' bigrams. Notices for
 different licences share most of their words, so a match must also have those that name its licence.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.expressions import indexes, let, quoted, running
-from firmlake.llm.expressions import gram_hashes, plain_words
+from firmlake.llm.expressions import WORD_CHARACTERS, gram_hashes, plain_words
 from firmlake.llm.license_texts import TEMPLATES, UNKNOWN, Template
 from firmlake.llm.staging import look_up, texts_of
 from firmlake.operators.frames import literal_frame
@@ -59,6 +61,7 @@ def license_matches(
     passages = _passages(outlines, min_percent)
     bigrams = (
         texts_of(docs)
+        .where(_could_match(outlines, min_percent))
         .selectExpr("doc_id", f"inline(filter({passages}, passage -> {fits_any}))")
         .withColumn("size", F.size("bigrams"))
         .selectExpr("doc_id", "start", "end", "size", "posexplode_outer(bigrams) as (nth, bigram)")
@@ -120,7 +123,7 @@ def _normalized(text: str) -> str:
     """A text in one case and spelling. A denial loses its "under", and so names no licence."""
     undenied = f"regexp_replace(plain, {quoted(_DENIAL)}, '$1beyond')"
     return let(
-        f"if(contains(plain, 'under'), {undenied}, plain)",
+        rf"if(contains(plain, 'under') and plain rlike r'ed\W++under', {undenied}, plain)",
         plain=f"replace(replace(lower({text}), 'licence', 'license'), 'https:', 'http:')",
     )
 
@@ -137,8 +140,8 @@ def _sizes_allow(size: str, smallest: int | str, largest: int | str, percent: in
     )
 
 
-def _anchors(outline: Row, percent: int) -> set[int]:
-    """A template's opening, and bigrams of which no match can lack all.
+def _anchors(outline: Row, percent: int) -> list[int]:
+    """Bigrams of a template of which no match can lack all.
 
     Those of the longest words are taken, since they are the rarest in other text: one of its names,
     or else one more than a match can lack.
@@ -147,14 +150,29 @@ def _anchors(outline: Row, percent: int) -> set[int]:
     letters = {key: len(a + b) for key, (a, b) in zip(outline.bigrams, pairwise(outline.words))}
     rarest = sorted(letters, key=letters.get, reverse=True)
     named = [bigram for bigram in rarest if bigram in outline.naming]
-    return {outline.bigrams[0], *(named[:1] or rarest[: outline.template_size - least_shared + 1])}
+    return named[:1] or rarest[: outline.template_size - least_shared + 1]
+
+
+def _could_match(outlines: list[Row], percent: int) -> str:
+    """Whether ``text`` has any anchor. Each is first looked for by its longer word alone."""
+    by_word = defaultdict(set)
+    for outline in outlines:
+        spelled = dict(zip(outline.bigrams, pairwise(outline.words)))
+        for pair in map(spelled.get, _anchors(outline, percent)):
+            by_word[max(pair, key=len)].add(f"[^{WORD_CHARACTERS}]++".join(pair))
+    anchors = ", ".join(
+        f"struct({quoted(word)} as word, {quoted('|'.join(sorted(patterns)))} as pattern)"
+        for word, patterns in by_word.items()
+    )
+    occurs = "contains(normal, anchor.word) and normal rlike anchor.pattern"
+    return let(f"exists(array({anchors}), anchor -> {occurs})", normal=_normalized("text"))
 
 
 def _passages(outlines: list[Row], percent: int) -> str:
     """The ``start``, ``end`` and distinct ``bigrams`` of each passage of ``text``."""
     reaches = defaultdict(set)
     for outline in outlines:
-        anchors = _anchors(outline, percent)
+        anchors = {outline.bigrams[0], *_anchors(outline, percent)}
         for offset, bigram in enumerate(outline.bigrams):
             if bigram in anchors:
                 reaches[f"{bigram}L"].add(f"array({offset}, {len(outline.words) - offset})")
