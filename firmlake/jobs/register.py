@@ -45,12 +45,12 @@ def load_register(
     """Replace the register with the newest sound dump, and log one run per dump that is new.
 
     A dump is not opened until it is complete. One with a repeated company, a missing mandatory
-    field or another number of documents than its manifest gives is rejected whole. Since each sound
-    dump would replace the one before, all are checked in one pass and only the last is written.
+    field, no documents or another number than its manifest gives is rejected whole. Since each
+    sound dump would replace the one before, all are checked in one pass and the last is written.
 
     A dump of which more lands is checked again. If the loaded one then fails, it is withdrawn: the
-    register goes back to the newest sound dump that is still landed, and the run names the date as
-    ``withdrawn``. With nothing new, nothing is written or logged.
+    register goes back to the newest sound dump that is still landed or was loaded just before, and
+    the run names the date as ``withdrawn``. With nothing new, nothing is written or logged.
     """
     ledger = store.ledger(register.landed_dumps)
     deliveries, read = landing.landed_dumps(register.landed_dumps)
@@ -62,17 +62,20 @@ def load_register(
     for dump in deliveries:
         if not dump.complete:
             _log.warning("the dump of %s is not known to be complete, and waits", dump.dump_date)
+    if ledger.previous and ledger.previous not in _sound_dumps(ledger, deliveries):
+        ledger.record_previous(None)
     if not new and not ledger.unsettled and _newest_sound(ledger, deliveries) == ledger.loaded:
         return
 
     with store.journal.run(register.table.name, origin=register.landed_dumps.name) as results:
         if new:
             checked = materialize(flatten_entities(read(new), register.fields))
-            for audit in sorted(flat_dump_violations(checked, register).collect()):
-                dump = new[audit.dump_date]
-                results.append(_dump_result(audit, dump))
-                is_sound = results[-1].status == "ok"
-                ledger.add([Verdict(dump.dump_date, dump.receipt, is_sound, audit.documents)])
+            audits = {a.dump_date: a for a in flat_dump_violations(checked, register).collect()}
+            for day, dump in new.items():
+                result = _dump_result(audits.get(day), dump)
+                results.append(result)
+                is_sound = result.status == "ok"
+                ledger.add([Verdict(day, dump.receipt, is_sound, result.details["documents"])])
 
         loaded, wanted = ledger.loaded, _newest_sound(ledger, deliveries)
         is_new = wanted is not None and wanted.dump_date in new
@@ -81,8 +84,13 @@ def load_register(
                 rows = _before_dumps(store, register)
             elif is_new:
                 rows = _as_loaded(checked.where(F.col("dump_date") == wanted.dump_date), now)
+            elif wanted == ledger.previous:
+                rows = store.read(register.previous)
             else:
                 rows = _as_loaded(flatten_entities(read([wanted.dump_date]), register.fields), now)
+            is_superseded = loaded != wanted and loaded in _sound_dumps(ledger, deliveries)
+            if is_superseded and not ledger.unsettled:
+                _keep_as_previous(store, ledger, register)
             rows_written = _put_in_place(store, ledger, wanted, rows, register)
             details = {"dump_date": wanted and wanted.dump_date}
             if loaded and (wanted is None or wanted.dump_date < loaded.dump_date):
@@ -135,13 +143,25 @@ def load_sub_entities(store: Store, landing: Landing, now: datetime) -> DataFram
     return store.outputs.publish("workplaces", ordered).rows
 
 
-def _newest_sound(ledger: Ledger, deliveries: list[Delivery]) -> Verdict | None:
-    """The dump that the register should hold. The loaded one need not stay in the landing."""
+def _sound_dumps(ledger: Ledger, deliveries: list[Delivery]) -> list[Verdict]:
+    """The dumps that the register could hold. Those in the store need not stay in the landing."""
     known = [ledger.verdict(dump.dump_date, dump.receipt) for dump in deliveries if dump.complete]
     landed = {dump.dump_date for dump in deliveries}
-    if ledger.loaded and ledger.loaded.dump_date not in landed and not ledger.unsettled:
-        known.append(ledger.loaded)
-    return max((verdict for verdict in known if verdict and verdict.sound), default=None)
+    stored = ledger.previous, None if ledger.unsettled else ledger.loaded
+    known += [dump for dump in stored if dump and dump.dump_date not in landed]
+    return [verdict for verdict in known if verdict and verdict.sound]
+
+
+def _newest_sound(ledger: Ledger, deliveries: list[Delivery]) -> Verdict | None:
+    """The dump that the register should hold."""
+    return max(_sound_dumps(ledger, deliveries), default=None)
+
+
+def _keep_as_previous(store: Store, ledger: Ledger, register: Register) -> None:
+    """Copy the register. The ledger names no copy meanwhile, so a stop cannot mislabel one."""
+    ledger.record_previous(None)
+    store.replace(register.previous, store.read(register.table))
+    ledger.record_previous(ledger.loaded)
 
 
 def _put_in_place(
@@ -177,7 +197,11 @@ def _as_loaded(documents: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _dump_result(audit: Row, dump: Delivery) -> RunResult:
+def _dump_result(audit: Row | None, dump: Delivery) -> RunResult:
+    """How the check of a dump went. One without documents has no ``audit``."""
+    if audit is None:
+        details = {"dump_date": dump.dump_date, "documents": 0}
+        return RunResult("failed", 0, dump.documents or 1, details=details)
     details = audit.asDict()
     span = {"min_date": details.pop("min_date"), "max_date": details.pop("max_date")}
     missing = sum(count for name, count in details.items() if name.startswith("missing_"))

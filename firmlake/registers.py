@@ -22,6 +22,7 @@ class Register:
     lookups: Table
     behind: Table
     before_dumps: Table
+    previous: Table
     fields: tuple[Field, ...]
     dated_by: str
     landed_dumps: Table
@@ -42,6 +43,7 @@ COMPANIES = Register(
     lookups=tables.ENTITY_LOOKUPS,
     behind=tables.ENTITIES_BEHIND,
     before_dumps=tables.ENTITIES_BEFORE_DUMPS,
+    previous=tables.PREVIOUS_ENTITIES,
     fields=documents.ENTITY,
     dated_by="registered_on",
     landed_dumps=landing.ENTITY_DUMP,
@@ -57,6 +59,7 @@ WORKPLACES = Register(
     lookups=tables.SUB_ENTITY_LOOKUPS,
     behind=tables.SUB_ENTITIES_BEHIND,
     before_dumps=tables.SUB_ENTITIES_BEFORE_DUMPS,
+    previous=tables.PREVIOUS_SUB_ENTITIES,
     fields=documents.SUB_ENTITY,
     dated_by="started_on",
     landed_dumps=landing.SUB_ENTITY_DUMP,

@@ -21,6 +21,7 @@ class Verdict(NamedTuple):
 class Ledger:
     """The verdicts on one kind of dump, and the dump that is ``loaded``, if any.
 
+    ``previous`` is an earlier dump of whose rows the store has a copy, if there is one.
     ``unsettled`` is true from just before a table is replaced until that is recorded. A job that
     finds it so cannot know what the table holds, and must replace it again.
     """
@@ -30,6 +31,7 @@ class Ledger:
         saved = next((json.loads(note_of(version)) for version in complete_versions(folder)), {})
         self._verdicts = {each.dump_date: each for each in map(_read, saved.get("verdicts", []))}
         self.loaded: Verdict | None = saved.get("loaded") and _read(saved["loaded"])
+        self.previous: Verdict | None = saved.get("previous") and _read(saved["previous"])
         self.unsettled: bool = saved.get("unsettled", False)
 
     def verdict(self, dump_date: date, receipt: int) -> Verdict | None:
@@ -47,10 +49,17 @@ class Ledger:
         saved.unsettled = True
         saved.save(saved._verdicts)
 
+    def record_previous(self, dump: Verdict | None) -> None:
+        """Record which dump the store has a copy of, and nothing else."""
+        saved = Ledger(self._folder)
+        saved.previous = self.previous = dump
+        saved.save(saved._verdicts)
+
     def save(self, landed: Iterable[date]) -> None:
         """Record everything but the verdicts on dumps that are no longer ``landed``."""
         verdicts = [self._verdicts[day] for day in landed if day in self._verdicts]
-        state = {"verdicts": verdicts, "loaded": self.loaded, "unsettled": self.unsettled}
+        dumps = {"loaded": self.loaded, "previous": self.previous}
+        state = {"verdicts": verdicts, **dumps, "unsettled": self.unsettled}
         write_empty_version(self._folder, "ledger", json.dumps(state, default=date.isoformat))
 
 

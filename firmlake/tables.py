@@ -67,6 +67,10 @@ SUB_ENTITIES_BEFORE_DUMPS = replace(
     SUB_ENTITIES, name="sub_entities_before_dumps", by_company=False
 )
 
+# A register as the dump before the loaded one left it, since that dump's files may be archived.
+PREVIOUS_ENTITIES = replace(ENTITIES_BEFORE_DUMPS, name="previous_entities")
+PREVIOUS_SUB_ENTITIES = replace(SUB_ENTITIES_BEFORE_DUMPS, name="previous_sub_entities")
+
 # The register as it was when its changes were last reported.
 REPORTED_ENTITIES = Table(
     "reported_entities", {**column_types(documents.ENTITY), "deleted": "boolean"}, key=("org_id",)
@@ -350,6 +354,8 @@ ALL_TABLES = (
     SUB_ENTITIES_BEHIND,
     ENTITIES_BEFORE_DUMPS,
     SUB_ENTITIES_BEFORE_DUMPS,
+    PREVIOUS_ENTITIES,
+    PREVIOUS_SUB_ENTITIES,
     REPORTED_ENTITIES,
     ACCOUNTS_TO_FETCH,
     *INBOXES.values(),

@@ -104,6 +104,30 @@ def test_the_loaded_dump_may_be_archived(after, tmp_path):
     assert after({}) == "2"
 
 
+def test_a_withdrawal_goes_back_to_a_dump_that_has_been_archived(store, after, tmp_path):
+    assert after({"2026-08-19.jsonl": lines("123")}) == "123"
+    assert after({"2026-08-20/a.jsonl": lines("1"), "2026-08-20/_SUCCESS": ""}) == "1"
+    (tmp_path / "entity_dump/2026-08-19.jsonl").rename(tmp_path / "archived")
+    assert after({"2026-08-20/b.jsonl": CUT_OFF}) == after({}) == "123"
+    assert loaded_dump_date(store) == date(2026, 8, 19)
+    assert logged(store)[2:] == [("failed", 0, None), ("ok", 3, "2026-08-20")]
+
+
+def test_an_archived_dump_that_had_turned_unsound_does_not_come_back(after, tmp_path):
+    assert after({"2026-08-19/a.jsonl": lines("1"), "2026-08-19/_SUCCESS": ""}) == "1"
+    assert after({"2026-08-20/a.jsonl": lines("2"), "2026-08-20/_SUCCESS": ""}) == "2"
+    assert after({"2026-08-19/b.jsonl": CUT_OFF}) == "2"
+    (tmp_path / "entity_dump/2026-08-19").rename(tmp_path / "archived")
+    assert after({"2026-08-20/b.jsonl": CUT_OFF}) == ""
+
+
+def test_a_dump_without_documents_is_rejected_once(store, landing, after):
+    assert after({"2026-08-19.jsonl": lines("12"), "2026-08-20.json": "[]"}) == after({}) == "12"
+    assert logged(store) == [("ok", 2, None), ("failed", 0, None)]
+    states = values(dump_states(store, landing), "state", "documents")
+    assert states == [("loaded", 2), ("rejected", 0)]
+
+
 def test_a_load_that_stops_after_its_write_is_not_trusted(store, after, monkeypatch):
     def replace_and_stop(*args):
         replace(*args)
