@@ -4,12 +4,12 @@ The passages of a text are its lines, its paragraphs, the whole of it, and each
 template would fill around one of its anchors: so many of its bigrams that no match can lack them
 all. A text without any of those cannot match, and is not cut into passages at all.
 
-The bigrams of the passages are looked up in an index of the templates' bigrams. Notices for
+A passage is compared with the templates of its anchors whose size allows a match. Notices for
 different licences share most of their words, so a match must also have those that name its licence.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, Window
@@ -52,37 +52,42 @@ def license_matches(
         .withColumn("bigrams", F.expr(gram_hashes("words", (0, 1))))
         .withColumn("template_size", F.size(F.array_distinct("bigrams")))
     )
-    outlines = known.select("words", "bigrams", "naming", "template_size").collect()
+    outlines = known.select("template", "words", "bigrams", "naming", "template_size").collect()
     sizes = [outline.template_size for outline in outlines]
     if min(sizes, default=0) == 0:
         raise ValueError("there must be templates, each of at least two words")
 
     fits_any = _sizes_allow("size(passage.bigrams)", min(sizes), max(sizes), min_percent)
     passages = _passages(outlines, min_percent)
-    bigrams = (
+    anchors = {outline.template: _anchors(outline, min_percent) for outline in outlines}
+    any_anchor = _hashes(set().union(*anchors.values()))
+    anchored = (
         texts_of(docs)
         .where(_could_match(outlines, min_percent))
         .selectExpr("doc_id", f"inline(filter({passages}, passage -> {fits_any}))")
         .withColumn("size", F.size("bigrams"))
-        .selectExpr("doc_id", "start", "end", "size", "posexplode_outer(bigrams) as (nth, bigram)")
-    )
-    described = ["template", "license", "category", "template_size", "to_name"]
-    index = (
-        known.withColumn("to_name", F.size("naming"))
-        .withColumn("bigram", F.explode(F.array_distinct("bigrams")))
-        .select(*described, "bigram", F.array_contains("naming", F.col("bigram")).alias("names"))
+        .withColumn("anchor", F.expr(f"explode(array_intersect(bigrams, {any_anchor}))"))
     )
+    by_template = ", ".join(f"{number}, {_hashes(own)}" for number, own in anchors.items())
+    index = known.selectExpr(
+        *("template", "license", "category", "template_size", "naming", "bigrams as wording"),
+        f"map({by_template})[template] as anchors",
+    ).withColumn("anchor", F.explode("anchors"))
+    index_bytes = sum(len(anchors[each.template]) * 32 * (8 + len(each.words)) for each in outlines)
     matches = (
-        look_up(bigrams, index, "bigram", 128 * sum(sizes))
+        look_up(anchored, index, "anchor", index_bytes)
         .where(_sizes_allow("size", "template_size", "template_size", min_percent))
-        .groupBy("doc_id", "start", "end", "size", *described)
-        .agg(
-            F.count("*").alias("shared"),
-            F.count_if("names").alias("named"),
-            F.min("nth").alias("head"),
-            F.max("nth").alias("tail"),
+        # A passage that holds several anchors of a template is compared with it once.
+        .where("anchor = get(array_intersect(anchors, bigrams), 0)")
+        .where("size(array_except(naming, bigrams)) = 0")
+        .withColumn("common", F.array_intersect("bigrams", "wording"))
+        .selectExpr(
+            "*",
+            "bigint(size(common)) as shared",
+            "array_position(bigrams, common[0]) - 1 as head",
+            "array_position(bigrams, element_at(common, -1)) - 1 as tail",
         )
-        .where(f"named = to_name and 200 * shared >= {min_percent} * (size + template_size)")
+        .where(f"200 * shared >= {min_percent} * (size + template_size)")
         .withColumn("dice", F.expr("2 * shared / (size + template_size)"))
         .withColumn("evidence", F.expr("3 * shared - size - template_size"))
     )
@@ -132,6 +137,10 @@ def _words(text: str) -> str:
     return plain_words(_normalized(text))
 
 
+def _hashes(bigrams: Iterable[int]) -> str:
+    return f"array({', '.join(f'{bigram}L' for bigram in sorted(bigrams))})"
+
+
 def _sizes_allow(size: str, smallest: int | str, largest: int | str, percent: int) -> str:
     """Whether a set could reach the threshold with some set of a size in the given range."""
     return (
