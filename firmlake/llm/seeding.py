@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from firmlake.functions.shipping import ship_with_tasks
-from firmlake.llm.arrays import byte_view, mix, owners, run_bounds, spread
+from firmlake.llm.arrays import byte_view, mix, owners, range_sums, run_bounds, spread
 from firmlake.llm.staging import by_bucket
 
 ship_with_tasks(__name__)
@@ -181,13 +182,12 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
 
 
 def _matches(search: Search, blocks: pa.Table) -> pa.Table:
-    records = _shared_records(blocks["records"])
+    records = _shared_records(blocks["records"], search.partners)
     keys, holders = _keys(records, search.width)
     sizes = np.diff(run_bounds(keys))
     phrases = records["seed"].astype(np.int64) << 8 | records["after"] & 0xFF
-    _, phrase, alike = np.unique(phrases, return_inverse=True, return_counts=True)
     salted = records["seed"] & (_SALTED >> 32) > 0
-    crowded = salted | (alike[phrase] > search.partners + 1)
+    crowded = salted | _occurs_over(phrases, search.partners + 1)
     crowded[holders[np.repeat(sizes > search.partners + 1, sizes)]] = True
 
     earlier, doc_ids = spread(0, sizes), records["doc_id"][holders]
@@ -222,18 +222,40 @@ def _matches(search: Search, blocks: pa.Table) -> pa.Table:
     )
 
 
-def _shared_records(blocks: pa.ChunkedArray) -> np.ndarray:
-    """The records of the seeds that have several holders, one of which asks, in corpus order."""
-    planes = (np.frombuffer(block.as_buffer(), np.uint8) for block in blocks)
+def _occurs_over(values: np.ndarray, times: int) -> np.ndarray:
+    """For each value, whether it occurs more than so many times."""
+    ordered = np.sort(values)
+    frequent = ordered[times:][ordered[times:] == ordered[:-times]]
+    return pc.is_in(values, pa.array(frequent)).to_numpy(zero_copy_only=False)
+
+
+def _has_equal(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, whether a neighbour equals it."""
+    equal = np.zeros(len(ordered) + 1, bool)
+    equal[1:-1] = ordered[1:] == ordered[:-1]
+    return equal[1:] | equal[:-1]
+
+
+def _shared_records(blocks: pa.ChunkedArray, partners: int) -> np.ndarray:
+    """The records that can be in a match or a crowd, with those of each seed in corpus order.
+
+    Some holder must ask, and those after the last one that does matter only to make up a crowd.
+    """
+    planes = [np.frombuffer(each, np.uint8) for each in blocks.to_pylist()]
     rows = np.concatenate([each.reshape(_RECORD.itemsize, -1).T.copy() for each in planes])
     records = rows.view(_RECORD).ravel()
-    order = _stable_order(records["seed"])
-    seeds = run_bounds(records["seed"][order])
-    asked = np.maximum.reduceat(records["at"][order], seeds[:-1]) >= _ASKING
-    shared = order[np.repeat(asked & (np.diff(seeds) > 1), np.diff(seeds))]
-    shared.sort()
-    places = records["at"][shared] & ~_ASKING, records["doc_id"][shared]
-    return records.take(shared[np.lexsort(places)])
+    seeds = records["seed"].copy()
+    order = _stable_order(seeds)
+    order = order.compress(_has_equal(seeds.take(order)))
+    held = records.take(order)
+    bounds, doc_ids, asks = run_bounds(held["seed"]), held["doc_id"], held["at"] >= _ASKING
+    sizes, asking_ids = np.diff(bounds), np.where(asks, doc_ids, np.iinfo(np.int64).min)
+    in_time = doc_ids <= np.repeat(np.maximum.reduceat(asking_ids, bounds[:-1]), sizes)
+    can_match = in_time & np.repeat(range_sums(in_time, bounds) > 1, sizes)
+    can_crowd = np.repeat((sizes > partners + 1) & (range_sums(asks, bounds) > 0), sizes)
+    # A document's records are in one block, which has those of each seed in order.
+    shared = np.sort(order.compress(can_match | can_crowd))
+    return records.take(shared[np.argsort(records["doc_id"][shared], kind="stable")])
 
 
 def _keys(records: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -241,11 +263,12 @@ def _keys(records: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     seeds, after = records["seed"].astype(np.uint64) << 32, records["after"].astype(np.uint64)
     choices = [after >> cut + 8 << cut | after & (1 << cut) - 1 for cut in range(0, 8 * width, 8)]
     keys = np.column_stack([seeds | choice for choice in choices]).ravel()
-    # Nearly all keys occur once, which their hashes show at less cost than a stable sort.
-    hashed = mix(keys) >> 32
-    order = _stable_order(hashed)
-    sizes = np.diff(run_bounds(hashed[order]))
-    order = order[np.repeat(sizes > 1, sizes)]
-    order = order[np.argsort(keys[order], kind="stable")]
+    # Sorting hashes together with their places groups the keys at less cost than a stable sort.
+    place_bits = len(keys).bit_length()
+    hashed = np.sort(mix(keys) << place_bits | np.arange(len(keys), dtype=np.uint64))
+    hashed = hashed.compress(_has_equal(hashed >> place_bits))
+    order = hashed.view(np.int64) & (1 << place_bits) - 1
+    if len(run_bounds(keys[order])) > len(run_bounds(hashed >> place_bits)):
+        order = order[np.argsort(keys[order], kind="stable")]
     distinct = order[run_bounds(keys[order], order // width)[:-1]]
     return keys[distinct], distinct // width
