@@ -114,10 +114,6 @@ def align(
     worst gap. A gap with more edits than ``min_words`` unchanged words allow is new text: it counts
     against the passage, which is then reported as the parts around it.
     """
-    # An edit spoils at most two bigrams, which rules out most chance matches without aligning them.
-    shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
-    if shared < int((2 * min_identity - 1) * min_words) - 1:
-        return
     reach = margin_words(min_words, min_identity)
     patience = reach - min_words
     exact = [Passage(at, at + length, there, there + length, 0) for at, there, length in chain]
@@ -163,7 +159,7 @@ def edit_distance(a: list, b: list, limit: int) -> int:
     if a == b:
         return 0
     for edits, front in enumerate(_wavefronts(a, b)):
-        if edits > limit or front.get(len(b) - len(a)) == len(a):
+        if edits > limit or (len(a), len(b)) in front:
             break
     return edits
 
@@ -194,8 +190,7 @@ def _reaches(
     found, best = [_Reach()], _Reach()
     for edits, front in enumerate(_wavefronts(a, b)):
         done = found[-1].words
-        ends = [(i, i + d) for d, i in front.items() if i > done and i + d > 0]
-        if ends := [(i, j) for i, j in ends if a[i - 1] == b[j - 1]]:
+        if ends := [(i, j) for i, j in front if i > done and j and a[i - 1] == b[j - 1]]:
             i, j = max(ends)
             found.append(_Reach(i - 2 * edits, i, j, edits))
             best = max(best, found[-1])
@@ -221,18 +216,23 @@ def _best_ends(
     return max(allowed, key=lambda ends: ends[0].gain + ends[1].gain, default=None)
 
 
-def _wavefronts(a: list, b: list) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits: how far into ``a`` an alignment can get on each diagonal."""
-    front = {0: 0}
+def _wavefronts(a: list, b: list) -> Iterator[list[tuple[int, int]]]:
+    """For 0, 1, 2... edits: how far into ``a`` and ``b`` an alignment can get on each diagonal."""
+    a_size, b_size = len(a), len(b)
+    lowest, starts = 0, [0]
     while True:
-        for diagonal, i in front.items():
-            stop = min(len(a), len(b) - diagonal)
+        front = []
+        for diagonal, i in enumerate(starts, lowest):
+            stop = a_size if a_size + diagonal < b_size else b_size - diagonal
             while i < stop and a[i] == b[i + diagonal]:
                 i += 1
-            front[diagonal] = min(i, stop)
+            front.append((i, i + diagonal) if i < stop else (stop, stop + diagonal))
         yield front
-        reached = front.get
-        front = {
-            d: max(reached(d, -1) + 1, reached(d + 1, -1) + 1, reached(d - 1, -1))
-            for d in range(max(min(front) - 1, -len(a)), min(max(front) + 1, len(b)) + 1)
-        }
+        # A substitution keeps the diagonal, a deletion lowers it and an insertion raises it.
+        further, inserted = [i + 1 for i, _ in front], [i for i, _ in front]
+        starts = list(map(max, [0, *further, 0], [*further, 0, 0], [0, 0, *inserted]))
+        if lowest > -a_size:
+            lowest -= 1
+        else:
+            del starts[0]
+        del starts[b_size - lowest + 1 :]
