@@ -146,6 +146,51 @@ def test_an_edited_copy_is_found_behind_any_number_of_holders_of_its_parts(spark
     assert [row.n_removed_words for row in sorted(rows)] == [0] * (len(texts) - 1) + [66]
 
 
+@pytest.mark.parametrize("block", [20, 10_000])
+def test_a_copy_is_found_whose_only_match_is_a_stock_phrase(spark, monkeypatch, block):
+    monkeypatch.setattr("firmlake.llm.crowds._EXCERPTS_PER_BLOCK", block)
+    writer = Writer(33)
+    phrase = writer.words(14)
+    texts = [writer.words(20) + phrase + writer.words(20) for _ in range(60)]
+    # Made-up damage: ten edits that leave no four words in a row outside the phrase.
+    texts += [writer.substituted(text, [*range(3, 20, 4), *range(34, 54, 4)]) for text in texts]
+
+    rows = repeated_passages(documents(spark, dict(enumerate(map(" ".join, texts))))).collect()
+
+    assert sorted(rows) == [(60 + i, i, 0, 54, 0, 54, 10) for i in range(60)]
+
+
+def test_a_stock_phrase_at_the_edge_of_a_passage_meets_all_its_holders(spark):
+    writer = Writer(34)
+    passage, phrase = writer.words(200), writer.words(12)
+    edges = [writer.words(40) + passage[-8:] + phrase for _ in range(300)]
+    texts = [passage, *edges, passage + phrase, passage + phrase]
+
+    rows = remove_fuzzy_repeats(documents(spark, dict(enumerate(map(" ".join, texts))))).collect()
+
+    assert [row.n_removed_words for row in sorted(rows)] == [0] * 301 + [200, 212]
+
+
+def test_the_holders_of_a_stock_phrase_with_a_passage_are_those_that_full_alignment_finds(spark):
+    writer = Writer(35)
+    phrases, words = [writer.words(size) for size in (12, 24, 33)], []
+    for phrase in phrases * 30:
+        at = writer.randint(0, 52 - len(phrase))
+        text = writer.words(at) + phrase + writer.words(52 - len(phrase) - at)
+        edited = [[word] for word in text]
+        around = [*range(at), *range(at + len(phrase), 52)]
+        for i in writer.sample(around, writer.randint(8, 13)):
+            edited[i] = writer.choice([[], writer.words(1), [*writer.words(1), text[i]]])
+        words += [writer.words(5) + each + writer.words(5) for each in (sum(edited, []), text)]
+
+    rows = repeated_passages(documents(spark, dict(enumerate(map(" ".join, words))))).collect()
+
+    copies = range(1, len(words), 2)
+    expected = {i for i in copies if brute_force.has_passage(words[i], words[i - 1], 50, 0.8)}
+    assert len(expected) == 70
+    assert {row.doc_id for row in rows} == expected
+
+
 def test_identity_alone_bounds_a_run_of_changed_words(spark):
     writer = Writer(28)
     texts = []
