@@ -5,6 +5,7 @@ import json
 import os
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from firmlake.operators.entities import flatten_entities
 from firmlake.operators.rates import daily_rates, parse_rate_files
 from firmlake.operators.search import unwrap_search_pages
 from firmlake.sources.dumps import read_json_dump
+from firmlake.sources.json_blocks import _cut_blocks, materialize_blocks
 from firmlake.sources.landing import API_PAGES, FX_FILES, RESPONSES, Landing
 from firmlake.tables import ENTITIES, ROLES
 from tests.made_up import (
@@ -110,6 +112,27 @@ def test_no_document_is_too_large_or_too_deep_for_an_array(spark, tmp_path):
     assert values(read_json_dump(spark, str(tmp_path)), "doc") == sorted(docs)
 
 
+def test_python_gets_a_few_blocks_at_a_time_and_the_session_keeps_its_settings(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    session = spark.newSession()
+    blocks = session.range(1000, numPartitions=1).selectExpr("lpad(id, 20000, ' ') as text")
+    found = values(materialize_blocks(blocks.mapInArrow(sizes, "size long")), "size")
+    assert sum(found) > 20e6 and max(found) < 3e6
+    assert session.conf.get(limit, None) is None
+
+
+def test_a_large_batch_of_blocks_is_cut_in_small_portions():
+    text = AS_LINES.encode()
+    block = {"block": {"is_array": False}, "item": 0, "text": text, "inside": 0, "depth": 0}
+    copies = 12_000_000 // len(text)
+    cut = [batch["text"] for batch in _cut_blocks([pa.RecordBatch.from_pylist([block] * copies)])]
+    assert max(parts.nbytes for parts in cut) < 3e6
+    assert b"".join(pa.concat_arrays(cut).to_pylist()) == text * copies
+
+
 def test_a_role_dump_that_lands_late_is_stored(store, landing, tmp_path):
     for day in ("2026-08-20", "2026-08-19"):
         doc = {"organisasjonsnummer": "1", **board("Eva")}
