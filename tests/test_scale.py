@@ -35,6 +35,8 @@ from tests.made_up import (
 
 QUERIES = named_queries()
 ROWS = 60_000
+# The keys of an aggregate that has an entry for each role on each date.
+SIGHTING_KEYS = r"keys=\[(?=[^]]*person_name)(?=[^]]*snapshot_date)"
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -93,6 +95,11 @@ def test_a_huge_snapshot_is_split_in_the_role_history(skewed):
     assert "skew=true" in executed_plan(role_history(as_roles(skewed)))
 
 
+def test_the_role_history_keeps_no_hash_table_of_sightings(skewed):
+    plan = executed_plan(role_history(as_roles(skewed)))
+    assert not re.search(SIGHTING_KEYS, plan)
+
+
 def test_a_huge_snapshot_is_split_when_its_partition_is_rewritten(spark, tmp_path, skewed):
     store = Store(spark, str(tmp_path), buckets=1)
     store.replace(ROLES, as_roles(skewed))
