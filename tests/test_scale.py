@@ -100,6 +100,21 @@ def test_the_role_history_keeps_no_hash_table_of_sightings(skewed):
     assert not re.search(SIGHTING_KEYS, plan)
 
 
+def test_the_streamed_role_history_keeps_no_hash_table_of_sightings(
+    store, landing, tmp_path, monkeypatch
+):
+    def note_and_replace(self, table, rows):
+        plans[table] = executed_plan(rows)
+        return replace(self, table, rows)
+
+    plans, replace = {}, Store.replace
+    monkeypatch.setattr(Store, "replace", note_and_replace)
+    land(tmp_path, RESPONSES, [response("roles", "7", board("Per"))])
+    stream_role_history(store, landing).awaitTermination()
+    assert values(store.read(ROLE_HISTORY), "org_id") == ["7"]
+    assert not re.search(SIGHTING_KEYS, plans[ROLE_HISTORY])
+
+
 def test_a_huge_snapshot_is_split_when_its_partition_is_rewritten(spark, tmp_path, skewed):
     store = Store(spark, str(tmp_path), buckets=1)
     store.replace(ROLES, as_roles(skewed))
