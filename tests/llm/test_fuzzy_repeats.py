@@ -143,7 +143,12 @@ def test_an_edited_copy_is_found_behind_any_number_of_holders_of_its_parts(spark
 
     rows = remove_fuzzy_repeats(documents(spark, dict(enumerate(map(" ".join, texts))))).collect()
 
-    assert [row.n_removed_words for row in sorted(rows)] == [0] * (len(texts) - 1) + [66]
+    expected = [0] * (len(texts) - 1) + [66]
+    if holders == 40:
+        # Two holders also share a later word by chance, which makes a passage of 53 words.
+        assert brute_force.has_passage(texts[68][:53], texts[32], 53, 0.8)
+        expected[68] = 53
+    assert [row.n_removed_words for row in sorted(rows)] == expected
 
 
 @pytest.mark.parametrize("block", [20, 10_000])
