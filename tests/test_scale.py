@@ -12,15 +12,17 @@ from firmlake.jobs.roles import rebuild_role_history
 from firmlake.operators.fetch_status import advance_fetch_status
 from firmlake.operators.frames import count_by, empty_frame
 from firmlake.operators.joins import join_summary
-from firmlake.operators.roles import newest_roles, role_history
+from firmlake.operators.responses import answers
+from firmlake.operators.roles import newer_snapshots, newest_roles, role_history
 from firmlake.plans import named_queries
 from firmlake.sources.landing import API_PAGES, RESPONSES
 from firmlake.store.store import Store
 from firmlake.streaming.feed import stream_change_counts
 from firmlake.streaming.harvest import stream_role_history
 from firmlake.streaming.runner import catch_up
-from firmlake.tables import ENTITIES, FETCH_STATUS, ROLE_HISTORY, ROLES
+from firmlake.tables import ENTITIES, FETCH_STATUS, ROLE_HISTORY, ROLES, ROLES_RAW
 from tests.made_up import (
+    at,
     board,
     change,
     feed_page,
@@ -115,6 +117,25 @@ def test_the_streamed_role_history_keeps_no_hash_table_of_sightings(
     assert not re.search(SIGHTING_KEYS, plans[ROLE_HISTORY])
 
 
+def test_no_document_is_sorted_to_pick_the_snapshot_of_a_day(spark, spark_conf, capsys):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    newest, other = response("roles", "1", board("Eva")), response("roles", "2", board("Ola"))
+    older = response("roles", "1", board("Per"), at(hours=-1))
+    no_snapshot = response("roles", "1", {"rollegrupper": []}, at(hours=1))
+    too_late = response("roles", "3", board("Liv"), at(hours=-7))
+    landed = frame(spark, RESPONSES, [newest, other, older, no_snapshot, too_late] * 3)
+    stored = frame(spark, ROLES, [role("3", at().date())]), frame(spark, ROLES_RAW)
+
+    snapshots = newer_snapshots(*stored, answers(landed.repartition(4), "roles"))
+
+    expected = [(each["org_id"], each["response_id"], each["body"]) for each in (newest, other)]
+    assert values(snapshots, "org_id", "response_id", "body") == expected
+    snapshots.explain("formatted")
+    sorted_columns = re.findall(r"\(\d+\) Sort\w*\nInput .*", capsys.readouterr().out)
+    assert sorted_columns
+    assert not re.search(r"\b(body|roles)#", "".join(sorted_columns))
+
+
 def test_a_huge_snapshot_is_split_when_its_partition_is_rewritten(spark, tmp_path, skewed):
     store = Store(spark, str(tmp_path), buckets=1)
     store.replace(ROLES, as_roles(skewed))
